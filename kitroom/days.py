@@ -1,4 +1,4 @@
-"""The cutoff argument of the reports."""
+"""Dates given as arguments, such as the cutoff of the reports."""
 
 import re
 from datetime import date
@@ -6,15 +6,15 @@ from datetime import date
 from kitroom.functions.conversion import DAY_FIRST_DATE, ISO_DATE
 
 
-def parse_cutoff(text: str) -> date:
+def parse_day(text: str) -> date:
     """Read a date as roster files spell it: day first, or ISO. Anything else is an error."""
     if found := re.fullmatch(DAY_FIRST_DATE, text):
         day, month, year = map(int, found.groups())
     elif found := re.fullmatch(ISO_DATE, text):
         year, month, day = map(int, found.groups())
     else:
-        raise ValueError(f"The cutoff {text!r} is neither day/month/year nor year-month-day")
+        raise ValueError(f"{text!r} is neither day/month/year nor year-month-day")
     try:
         return date(year, month, day)
     except ValueError as error:
-        raise ValueError(f"The cutoff {text!r} is no existing date (the day comes first)") from error
+        raise ValueError(f"{text!r} is no existing date (the day comes first)") from error

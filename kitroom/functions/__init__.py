@@ -1 +1,5 @@
-"""Column expressions. They run no job and never look beyond the current row or group."""
+"""Column expressions. They run no job and never look beyond the current row or group.
+
+Most take column names and are written in Spark SQL, which is built in one call to the JVM. That
+matters to streams, which plan afresh for every micro-batch.
+"""

@@ -6,73 +6,57 @@ because Spark's casts also accept tabs, other scripts' digits and dates with tra
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DecimalType, IntegerType, StringType
+from pyspark.sql.types import DataType, DateType, DecimalType, IntegerType
 
-DAY_FIRST_DATE = r" *([0-9]{1,2})[/.-]([0-9]{1,2})[/.-]([0-9]{4}) *"
-ISO_DATE = r" *([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) *"
+# Spark has a year 0, but the calendar does not.
+DAY_FIRST_DATE = r" *([0-9]{1,2})[/.-]([0-9]{1,2})[/.-](?!0000)([0-9]{4}) *"
+ISO_DATE = r" *(?!0000)([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) *"
 _INTEGER = r" *[+-]?[0-9]+ *"
 _DECIMAL = r" *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *"
 
 DATE_STYLES = ("missing", "iso", "ambiguous", "day_first", "month_first", "unreadable")
 
 
-def _whole(pattern: str) -> str:
-    return rf"\A{pattern}\z"
+def _if_matches(text: str, form: str, value: str) -> str:
+    return rf"if({text} RLIKE r'\A{form}\z', {value}, NULL)"
 
 
-def to_integer(text: Column) -> Column:
+def to_integer(text: str) -> Column:
     """An optional sign and digits, fitting 32 bits."""
-    return F.when(text.rlike(_whole(_INTEGER)), text.try_cast("int"))
+    return F.expr(_if_matches(text, _INTEGER, f"try_cast({text} AS int)"))
 
 
-def to_decimal(text: Column, target: DecimalType) -> Column:
+def to_decimal(text: str, target: DecimalType) -> Column:
     """A numeral with optional sign, point and exponent, rounded half away from zero to fit."""
-    return F.when(
-        text.rlike(_whole(_DECIMAL)),
-        F.when(_vanishes(text, target.scale), "0").otherwise(text).try_cast(target),
-    )
-
-
-def _vanishes(numeral: Column, scale: int) -> Column:
-    """Zeros such as ``0e50`` and ``1e-999999999``, which a cast refuses or labours over."""
-    shift = F.regexp_extract(numeral, "[eE]-([0-9]+)", 1).try_cast("double")
-    return (numeral.contains("e") | numeral.contains("E")) & (
-        numeral.rlike(r"\A[ +.0-]+[eE]") | (shift > F.length(numeral) + scale)
-    )
-
-
-def _date(text: Column, form: str, as_iso: str) -> Column:
-    reordered = F.regexp_replace(text, _whole(form), as_iso)
-    return F.when(text.rlike(_whole(form)), reordered.try_cast("date"))
-
-
-def _iso(text: Column) -> Column:
-    return _date(text, ISO_DATE, "$1-$2-$3")
-
-
-def _day_first(text: Column) -> Column:
-    return _date(text, DAY_FIRST_DATE, "$3-$2-$1")
+    # A cast refuses zeros such as 0e50, and labours over those such as 1e-999999999.
+    vanishes = f"""
+        (contains({text}, 'e') OR contains({text}, 'E')) AND (
+          {text} RLIKE '^[ +.0-]+[eE]'
+          OR try_cast(regexp_extract({text}, '[eE]-([0-9]+)') AS double)
+            > length({text}) + {target.scale})
+    """
+    value = f"try_cast(if({vanishes}, '0', {text}) AS {target.simpleString()})"
+    return F.expr(_if_matches(text, _DECIMAL, value))
 
 
-def _month_first(text: Column) -> Column:
-    return _date(text, DAY_FIRST_DATE, "$3-$1-$2")
+def _iso(text: str) -> str:
+    return _if_matches(text, ISO_DATE, f"try_cast({text} AS date)")
 
 
-def _in_year_zero(text: Column) -> Column:
-    """Spark has a year 0 but the calendar does not. No other field has four digits."""
-    return text.contains("0000")
+def _year_last(text: str, month: int, day: int) -> str:
+    """The date whose month and day are the given fields of the text, counted from 1."""
+    as_iso = f"regexp_replace({text}, r'{DAY_FIRST_DATE}', '$3-${month}-${day}')"
+    return _if_matches(text, DAY_FIRST_DATE, f"try_cast({as_iso} AS date)")
 
 
-def to_date(text: Column) -> Column:
+def to_date(text: str) -> Column:
     """An existing date with a four-digit year: day first with ``/``, ``-`` or ``.``, or ISO."""
-    return F.when(~_in_year_zero(text), F.coalesce(_day_first(text), _iso(text)))
+    return F.expr(f"coalesce({_year_last(text, day=1, month=2)}, {_iso(text)})")
 
 
-def convert(text: Column, target: DataType) -> Column:
+def convert(text: str, target: DataType) -> Column:
     """Text as a value of the declared type, or null if it cannot be read as one."""
     match target:
-        case StringType():
-            return text
         case IntegerType():
             return to_integer(text)
         case DecimalType():
@@ -82,19 +66,20 @@ def convert(text: Column, target: DataType) -> Column:
     raise TypeError(f"No conversion from text to {target.simpleString()}")
 
 
-def date_style(text: Column) -> Column:
+def date_style(text: str) -> Column:
     """How a date is written, as one of :data:`DATE_STYLES`.
 
     A date is ambiguous if swapping day and month gives another existing date, and month first if
-    it exists only that way round.
+    it exists only when they are swapped.
     """
-    day_first, month_first = _day_first(text), _month_first(text)
-    return (
-        F.when(text.isNull(), "missing")
-        .when(_in_year_zero(text), "unreadable")
-        .when(_iso(text).isNotNull(), "iso")
-        .when(day_first != month_first, "ambiguous")
-        .when(day_first.isNotNull(), "day_first")
-        .when(month_first.isNotNull(), "month_first")
-        .otherwise("unreadable")
-    )
+    day_first, month_first = _year_last(text, day=1, month=2), _year_last(text, month=1, day=2)
+    return F.expr(f"""
+        CASE
+          WHEN {text} IS NULL THEN 'missing'
+          WHEN {_iso(text)} IS NOT NULL THEN 'iso'
+          WHEN {day_first} != {month_first} THEN 'ambiguous'
+          WHEN {day_first} IS NOT NULL THEN 'day_first'
+          WHEN {month_first} IS NOT NULL THEN 'month_first'
+          ELSE 'unreadable'
+        END
+    """)

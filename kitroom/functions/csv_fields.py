@@ -2,30 +2,31 @@
 
 Roster files may open a quoted stretch anywhere in a field, and they tell a missing value (no
 characters) from the empty string (``""``). Spark's CSV reader does neither, so lines are split
-with regular expressions instead.
+with regular expressions instead. Lines and fields without a quote skip them.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SEPARATOR = ";"
-QUOTE = '"'
-
 # Possessive quantifiers keep matching linear and off the stack, however long the line.
 _TERMINATED_FIELD = r'\G((?:[^;"]++|"[^"]*+")*+);'
 _QUOTED_STRETCH = r'"((?:[^"]++|"")*+)"'
 
 
-def split_fields(line: Column) -> Column:
-    """The line's fields, still quoted; null if a quote is left open."""
-    quotes = F.regexp_count(line, F.lit(QUOTE))
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(SEPARATOR)), F.lit(_TERMINATED_FIELD))
-    return F.when(~line.contains(QUOTE), F.split(line, SEPARATOR)).when(quotes % 2 == 0, quoted)
-
-
-def field_text(field: Column) -> Column:
-    """The text of a field without its quoting; null for a field with no characters."""
-    unquoted = F.replace(
-        F.regexp_replace(field, _QUOTED_STRETCH, "$1"), F.lit(QUOTE * 2), F.lit(QUOTE)
-    )
-    return F.when(field.contains(QUOTE), unquoted).when(field != "", field)
+def split_fields(line: str) -> Column:
+    """The line's fields without their quoting; null if a quote is left open."""
+    still_quoted = f"""
+        CASE
+          WHEN NOT contains({line}, '"') THEN split({line}, ';')
+          WHEN regexp_count({line}, '"') % 2 = 0
+            THEN regexp_extract_all({line} || ';', r'{_TERMINATED_FIELD}')
+        END
+    """
+    unquoted = f"""
+        CASE
+          WHEN contains(field, '"')
+            THEN replace(regexp_replace(field, r'{_QUOTED_STRETCH}', '$1'), '""', '"')
+          WHEN field != '' THEN field
+        END
+    """
+    return F.expr(f"transform({still_quoted}, field -> {unquoted})")

@@ -5,30 +5,30 @@ happens once, when totals become measures.
 """
 
 from datetime import date
-from decimal import Decimal
 
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
-
-_MERGE = {
-    "qty": F.sum,
-    "years": F.sum,
-    "centimetres": F.sum,
-    "top_value": F.max,
-    "fecha_min": F.min,
-}
+
 MEASURES = ("qty", "prom_edad", "prom_alt", "max_valor")
 
+# Each total, with one player's contribution to it and the aggregate that merges it.
+_TOTALS = {
+    "qty": ("1", "sum"),
+    "years": ("edad", "sum"),
+    "centimetres": ("CAST(altura * 100 AS int)", "sum"),
+    "top_value": ("valor_mercado", "max"),
+    "fecha_min": ("fichado", "min"),
+}
+
 
 def signed_since(cutoff: date | None) -> Column:
     """Signed on or after the cutoff. A missing date on either side never qualifies."""
-    return F.col("fichado") >= F.lit(cutoff and cutoff.isoformat()).cast("date")
+    return F.lit(False) if cutoff is None else F.expr(f"fichado >= DATE '{cutoff.isoformat()}'")
 
 
 def is_measurable() -> Column:
     """The player has every value that the measures need."""
-    return F.isnotnull("edad") & F.isnotnull("altura") & F.isnotnull("valor_mercado")
+    return F.expr("edad IS NOT NULL AND altura IS NOT NULL AND valor_mercado IS NOT NULL")
 
 
 def signing_month() -> Column:
@@ -38,44 +38,31 @@ def signing_month() -> Column:
 
 def player_totals() -> list[Column]:
     """One player's contribution to each total."""
-    return [
-        F.lit(1).alias("qty"),
-        F.col("edad").alias("years"),
-        (F.col("altura") * 100).cast("int").alias("centimetres"),
-        F.col("valor_mercado").alias("top_value"),
-        F.col("fichado").alias("fecha_min"),
-    ]
+    return [F.expr(f"{value} AS {name}") for name, (value, _) in _TOTALS.items()]
 
 
 def merged_totals(window: WindowSpec | None = None) -> list[Column]:
     """Aggregates that combine totals, over a group or over a window."""
-    return [
-        (merge(name) if window is None else merge(name).over(window)).alias(name)
-        for name, merge in _MERGE.items()
-    ]
+    merged = {name: F.expr(f"{merge}({name})") for name, (_, merge) in _TOTALS.items()}
+    return [(total.over(window) if window else total).alias(name) for name, total in merged.items()]
 
 
-def rounded_quotient(total: Column, count: Column) -> Column:
-    """``total / count`` to the nearest whole number, halves away from zero.
+def _mean(total_in_last_place: str, places: int) -> Column:
+    """The mean to so many places, halves away from zero.
 
-    Integer arithmetic rounds once. A decimal division would round to its own scale first, which
-    can lift a quotient just below one half onto it.
+    Integer arithmetic needs only one rounding. A decimal division would first be rounded to its own
+    scale, which can lift a quotient just below one half onto it.
     """
-    exact = total.cast("decimal(30, 0)")
-    half = F.when(exact < 0, -count).otherwise(count)
-    return F.call_function("div", exact * 2 + half, count * 2)
-
-
-def _mean(total_in_last_place: Column, places: int) -> Column:
-    units = rounded_quotient(total_in_last_place, F.col("qty"))
-    return (units * Decimal(1).scaleb(-places)).cast(DecimalType(5, places))
+    total = f"CAST({total_in_last_place} AS decimal(30, 0))"
+    units = f"(2 * {total} + if({total} < 0, -qty, qty)) div (2 * qty)"
+    return F.expr(f"CAST(({units}) * 1e-{places}BD AS decimal(5, {places}))")
 
 
 def measures() -> list[Column]:
     """The :data:`MEASURES` of a row of merged totals."""
     return [
         F.col("qty"),
-        _mean(F.col("years") * 10, places=1).alias("prom_edad"),
-        _mean(F.col("centimetres"), places=2).alias("prom_alt"),
+        _mean("years * 10", places=1).alias("prom_edad"),
+        _mean("centimetres", places=2).alias("prom_alt"),
         F.round("top_value").cast("decimal(15, 0)").alias("max_valor"),
     ]

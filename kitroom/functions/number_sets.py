@@ -1,51 +1,42 @@
 """Sets of shirt numbers as two 64-bit words.
 
 A team's numbers fit 16 bytes this way. They aggregate in generated code with a fixed-size buffer,
-and can be joined to every player of the team without widening the rows much.
+and can be joined to every player of the team without widening the rows much. Null, which is what
+an outer join gives, counts as the empty set.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from kitroom.functions.positions import NUMBERS_BY_POOL
 from kitroom.league import SHIRT_NUMBERS
 
-_WORD_BITS = 64
-
-
-def number_range(numbers: range) -> Column:
-    """A range of numbers as an ascending array."""
-    return F.sequence(F.lit(numbers[0]), F.lit(numbers[-1]))
-
-
-def no_numbers() -> Column:
-    """An empty list of numbers."""
-    return F.array().cast("array<int>")
-
 
 def empty_set() -> Column:
-    """The set without numbers. It is null, which is also what an outer join gives."""
-    return F.lit(None).cast("struct<low: bigint, high: bigint>")
+    """The set without numbers."""
+    return F.expr("CAST(NULL AS struct<low: bigint, high: bigint>)")
 
 
-def set_of(number: Column) -> Column:
+def set_of(number: str) -> Column:
     """Aggregate a group's valid shirt numbers into a set."""
-    # A shift uses only the low six bits of its distance, so one expression serves both words.
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), number)
 
-    def word(first: int, last: int) -> Column:
-        return F.bit_or(F.when(number.between(first, last), bit).otherwise(0))
+    def word(first: int, last: int) -> str:
+        return f"bit_or(if({number} BETWEEN {first} AND {last}, shiftleft(1L, {number} % 64), 0L))"
+
+    low, high = word(SHIRT_NUMBERS[0], 63), word(64, SHIRT_NUMBERS[-1])
+    return F.expr(f"named_struct('low', {low}, 'high', {high})")
+
 
-    return F.struct(
-        word(SHIRT_NUMBERS[0], _WORD_BITS - 1).alias("low"),
-        word(_WORD_BITS, SHIRT_NUMBERS[-1]).alias("high"),
-    )
+def _not_in(numbers: str, held: str) -> Column:
+    is_free = f"bit_get(if(n < 64, {held}.low, {held}.high), n % 64) = 0"
+    return F.expr(f"if({held} IS NULL, {numbers}, filter({numbers}, n -> {is_free}))")
 
 
-def not_in_set(numbers: Column, held: Column) -> Column:
-    """The shirt numbers of a list that are not in the set ``held``, in the list's order."""
+def free_in_range(numbers: range, held: str = "held") -> Column:
+    """The numbers of a range that are not in the set ``held``, ascending."""
+    return _not_in(f"sequence({numbers[0]}, {numbers[-1]})", held)
 
-    def is_free(number: Column) -> Column:
-        word = F.when(number < _WORD_BITS, held["low"]).otherwise(held["high"])
-        return F.bit_get(word, number % _WORD_BITS) == 0
 
-    return F.when(held.isNull(), numbers).otherwise(F.filter(numbers, is_free))
+def free_in_pool(pool: str, held: str = "held") -> Column:
+    """The numbers of a pool that are not in the set ``held``, best first."""
+    return _not_in(f"{NUMBERS_BY_POOL}[{pool}]", held)

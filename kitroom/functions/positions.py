@@ -3,37 +3,43 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kitroom.league import POOLS, PREFERRED_NUMBERS
+from kitroom.league import NO_POOL, POOLS, PREFERRED_NUMBERS
 
-NO_POOL = 0
 
-_POOL_BY_POSITION = "map({})".format(
-    ", ".join(f"'{name.lower()}', {numbers[0]}" for name, numbers in PREFERRED_NUMBERS.items())
-)
-_NUMBERS_BY_POOL = "map({})".format(
-    ", ".join(
-        f"{pool}, array({', '.join(map(str, numbers))})"
-        for pool, numbers in {**POOLS, NO_POOL: ()}.items()
-    )
+def _sql_map(entries: dict) -> str:
+    return f"map({', '.join(f'{key!r}, {value}' for key, value in entries.items())})"
+
+
+_POOLS = {position: numbers[0] for position, numbers in PREFERRED_NUMBERS.items()}
+_POOL_BY_POSITION = _sql_map(_POOLS)
+_POOL_BY_NORMALIZED = _sql_map({position.lower(): pool for position, pool in _POOLS.items()})
+NUMBERS_BY_POOL = _sql_map(
+    {pool: f"array({', '.join(map(str, POOLS.get(pool, ())))})" for pool in (*POOLS, NO_POOL)}
 )
 
 
-def normalize_position(position: Column | str) -> Column:
+def normalize_position(position: str) -> Column:
     """The position in lower case, without outer spaces."""
     return F.trim(F.lower(position))
 
 
-def pool_of(position: Column | str) -> Column:
-    """The pool a position draws from; :data:`NO_POOL` if the position is null or unknown."""
-    pool = F.try_element_at(F.expr(_POOL_BY_POSITION), normalize_position(position))
-    return F.coalesce(pool, F.lit(NO_POOL))
+def pool_of(position: str) -> Column:
+    """The pool a position draws from; ``NO_POOL`` if the position is null or unknown.
+
+    Nearly every position is spelt exactly, and only the others pay for normalizing.
+    """
+    return F.coalesce(
+        F.try_element_at(F.expr(_POOL_BY_POSITION), position),
+        F.try_element_at(F.expr(_POOL_BY_NORMALIZED), normalize_position(position)),
+        F.lit(NO_POOL),
+    )
 
 
 def pool_numbers(pool: Column | str) -> Column:
-    """A pool's numbers, best first; empty for :data:`NO_POOL`."""
-    return F.try_element_at(F.expr(_NUMBERS_BY_POOL), pool)
+    """A pool's numbers, best first; empty for ``NO_POOL``."""
+    return F.try_element_at(F.expr(NUMBERS_BY_POOL), pool)
 
 
-def preferred_numbers(position: Column | str) -> Column:
+def preferred_numbers(position: str) -> Column:
     """A position's preferred numbers, best first; empty if the position is null or unknown."""
     return pool_numbers(pool_of(position))

@@ -1,9 +1,7 @@
 """Column rules: what a single row must satisfy before it may be stored."""
 
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
-from functools import reduce
-from operator import or_
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,32 +9,30 @@ from pyspark.sql import functions as F
 from kitroom.league import FEET, POSITIONS, SHIRT_NUMBERS
 
 
-@dataclass(frozen=True)
-class Rule:
-    """A condition on one column. It is broken only when false, so a null passes most rules."""
+class Rule(NamedTuple):
+    """A rule of some ``kind`` about a ``column``, and the SQL condition of rows that break it.
+
+    Where the condition is null the rule is kept, so a missing value breaks only ``not_null``.
+    """
 
     kind: str
     column: str
-    condition: Callable[[Column], Column]
-
-    def broken(self) -> Column:
-        """Whether the row breaks the rule; never null."""
-        return self.condition(F.col(self.column)).eqNullSafe(False)
+    broken_if: str
 
 
 def required(column: str) -> Rule:
     """The column must have a value."""
-    return Rule("not_null", column, F.isnotnull)
+    return Rule("not_null", column, f"{column} IS NULL")
 
 
 def one_of(column: str, values: Sequence[str]) -> Rule:
     """The column must be exactly one of ``values``."""
-    return Rule("domain", column, lambda value: value.isin(*values))
+    return Rule("domain", column, f"{column} NOT IN ({', '.join(map(repr, values))})")
 
 
-def in_range(column: str, condition: Callable[[Column], Column]) -> Rule:
-    """The column must lie within the bounds that ``condition`` tests."""
-    return Rule("range", column, condition)
+def in_range(column: str, *bounds: str) -> Rule:
+    """The column must keep every bound, each written like ``"> 0"``."""
+    return Rule("range", column, f"NOT ({' AND '.join(f'{column} {bound}' for bound in bounds)})")
 
 
 PLAYER_RULES = (
@@ -44,19 +40,20 @@ PLAYER_RULES = (
     required("posicion"),
     one_of("posicion", POSITIONS),
     required("edad"),
-    in_range("edad", lambda age: age.between(1, 99)),
-    in_range("altura", lambda height: (height > 0) & (height < 3)),
+    in_range("edad", "> 0", "< 100"),
+    in_range("altura", "> 0", "< 3"),
     one_of("pie", FEET),
-    in_range("valor_mercado", lambda value: value >= 0),
+    in_range("valor_mercado", ">= 0"),
 )
 
 NUMBER_RULES = (
     required("jugador"),
     required("dorsal"),
-    in_range("dorsal", lambda number: number.between(SHIRT_NUMBERS[0], SHIRT_NUMBERS[-1])),
+    in_range("dorsal", f">= {SHIRT_NUMBERS[0]}", f"<= {SHIRT_NUMBERS[-1]}"),
 )
 
 
 def breaks_any(rules: Iterable[Rule], kind: str | None = None) -> Column:
-    """Whether the row breaks one of the rules, or one of those of the given kind."""
-    return reduce(or_, (rule.broken() for rule in rules if kind in (None, rule.kind)))
+    """Whether the row breaks one of the rules, or one of those of the given kind; never null."""
+    broken = " OR ".join(f"({rule.broken_if})" for rule in rules if kind in (None, rule.kind))
+    return F.expr(f"({broken}) IS TRUE")

@@ -32,10 +32,15 @@ LOW_NUMBERS = range(SHIRT_NUMBERS.start, FALLBACK_NUMBERS.start)
 # A pool is a distinct preference list, named after its first number. Pools overlap neither each
 # other nor the fallback numbers, which is what lets allocation rank players instead of searching.
 POOLS = {numbers[0]: numbers for numbers in PREFERRED_NUMBERS.values()}
+NO_POOL = 0
 
 # The largest squad that finds numbers whatever its mix of valid positions.
 SAFE_SQUAD_SIZE = len(FALLBACK_NUMBERS) + min(map(len, POOLS.values()))
 
+# The messages of the two refusals: given a player and a team, and given a number and a team.
+NO_NUMBER_MESSAGE = "No hay dorsales disponibles para el jugador %s en el equipo %s"
+NUMBER_TAKEN_MESSAGE = "El dorsal %s ya está asignado a otro jugador en el equipo %s"
+
 # Team values that stand for "no club" in the signing network.
 NOT_CLUBS = ("", "Sin club")
 

@@ -11,18 +11,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kitroom.functions.number_sets import empty_set, not_in_set, number_range
+from kitroom.functions.number_sets import empty_set, free_in_pool, free_in_range
 from kitroom.functions.positions import pool_numbers, pool_of, preferred_numbers
-from kitroom.league import FALLBACK_NUMBERS, POOLS
+from kitroom.league import FALLBACK_NUMBERS, NO_NUMBER_MESSAGE, POOLS
 from kitroom.operators.skew import matching
 from kitroom.operators.squads import with_numbers
 from kitroom.scratch import materialize
 from kitroom.session import shuffle_partitions
 
 _MOST_NUMBERS_PER_POOL = max(map(len, POOLS.values())) + len(FALLBACK_NUMBERS)
-
-# The message for a player who finds no number, given the player and the team.
-NO_NUMBER_MESSAGE = "No hay dorsales disponibles para el jugador %s en el equipo %s"
+_WHOLE_FALLBACK = f"sequence({FALLBACK_NUMBERS[0]}Y, {FALLBACK_NUMBERS[-1]}Y)"
 
 
 def first_candidate(preferred: Column) -> Column:
@@ -34,7 +32,7 @@ def allocate(
     newcomers: DataFrame,
     order: Sequence[str] = ("seq",),
     held: DataFrame | None = None,
-    takes: Column | None = None,
+    takes: str = "true",
 ) -> DataFrame:
     """Add ``dorsal`` to every newcomer: their shirt number, or null if none is left.
 
@@ -42,38 +40,39 @@ def allocate(
         newcomers: rows with ``equipo`` and ``posicion``.
         order: columns that identify a row and give its order of arrival.
         held: the numbers that teams hold already, from ``squads.held_numbers``.
-        takes: which rows keep their number; by default all. The others are told the number they
-            would get, which stays free for those behind them.
+        takes: the SQL condition of rows that keep their number. The others are told the number
+            they would get, which stays free for those behind them.
     """
-    takes = F.lit(True) if takes is None else takes
     queues = _form_queues(newcomers.withColumn("_pool", pool_of("posicion")), order, takes)
     if held is None:
-        queues = queues.withColumn("held", empty_set())
+        queues = queues.withColumns({"held": empty_set(), "_fallback": F.lit(None)})
     else:
-        held = held.withColumn("_queue", F.xxhash64("equipo"))
+        fallback_left = free_in_range(FALLBACK_NUMBERS).cast("array<tinyint>")
+        held = held.withColumns({"_queue": F.xxhash64("equipo"), "_fallback": fallback_left})
         queues = queues.join(held, ["_queue", "equipo"], "left")
 
-    free_in_pool = not_in_set(pool_numbers("_pool"), F.col("held"))
-    free_fallback = not_in_set(number_range(FALLBACK_NUMBERS), F.col("held"))
-    missed_out = takes & F.isnull("_preferred")
-    number = (
-        F.when(F.isnull("equipo"), first_candidate(pool_numbers("_pool")))
-        .when(F.col("_in_time"), F.coalesce("_preferred", F.get(free_fallback, "_missed_ahead")))
+    fallback = F.get(F.coalesce("_fallback", F.expr(_WHOLE_FALLBACK)), "_missed_ahead")
+    missed_out = f"({takes}) AND _preferred IS NULL"
+    number = F.when(F.isnull("equipo"), first_candidate(pool_numbers("_pool"))).when(
+        F.col("_in_time"), F.coalesce("_preferred", fallback)
     )
     return (
         queues.withColumn("_pool_ahead", _count_ahead(takes, order, "_queue", "equipo", "_pool"))
-        .withColumn("_preferred", F.get(free_in_pool, "_pool_ahead"))
+        .withColumn("_preferred", F.get(free_in_pool("_pool"), "_pool_ahead"))
         .withColumn("_missed_ahead", _count_ahead(missed_out, order, "_queue", "equipo"))
         .select(*newcomers.columns, number.alias("dorsal"))
     )
 
 
-def _count_ahead(condition: Column, order: Sequence[str], *group: str) -> Column:
-    ahead = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return F.count_if(condition).over(ahead)
+def _count_ahead(condition: str, order: Sequence[str], *group: str) -> Column:
+    return F.expr(f"""
+        count_if({condition}) OVER (
+          PARTITION BY {", ".join(group)} ORDER BY {", ".join(order)}
+          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    """)
 
 
-def _form_queues(newcomers: DataFrame, order: Sequence[str], takes: Column) -> DataFrame:
+def _form_queues(newcomers: DataFrame, order: Sequence[str], takes: str) -> DataFrame:
     """Bring together those teammates who can still get a number, and leave the rest spread out.
 
     Each team and pool is first dealt into one lane per shuffle partition. A player who is too late
@@ -84,6 +83,7 @@ def _form_queues(newcomers: DataFrame, order: Sequence[str], takes: Column) -> D
     ahead = _count_ahead(takes, order, "_lane", "equipo", "_pool")
     return (
         newcomers.withColumn("_lane", F.xxhash64("equipo", "_pool", lane))
+        .repartition("_lane")
         .withColumn("_in_time", F.isnotnull("equipo") & (ahead < _MOST_NUMBERS_PER_POOL))
         .withColumn(
             "_queue", F.when(F.col("_in_time"), F.xxhash64("equipo")).otherwise(F.col("_lane"))
@@ -110,6 +110,20 @@ def exhausted_teams(players: DataFrame) -> DataFrame:
     )
 
 
+def allocation_by_pool(players: DataFrame) -> DataFrame:
+    """Per team and pool, how many players a bulk load serves from the pool, later, or not at all."""
+    number = F.col("dorsal")
+    return (
+        allocate(players.where(F.isnotnull("equipo")))
+        .groupBy("equipo", pool_of("posicion").alias("pool"))
+        .agg(
+            F.count_if(number < FALLBACK_NUMBERS[0]).alias("preferred"),
+            F.count_if(number >= FALLBACK_NUMBERS[0]).alias("fallback"),
+            F.count_if(number.isNull()).alias("unnumbered"),
+        )
+    )
+
+
 def preference_fit(players: DataFrame, numbers: DataFrame) -> DataFrame:
     """Per position, what kind of number players wear and how many wear the rule's number."""
     stored, preferred = F.col("dorsal"), preferred_numbers("posicion")

@@ -11,12 +11,12 @@ Each pass settles at least the earliest open file and usually nearly all. The pa
 only, never records, and a name or pool has at most one claim per file.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kitroom.functions.number_sets import not_in_set, number_range
-from kitroom.functions.positions import NO_POOL, pool_numbers, pool_of
-from kitroom.league import FALLBACK_NUMBERS
+from kitroom.functions.number_sets import free_in_pool, free_in_range
+from kitroom.functions.positions import pool_of
+from kitroom.league import FALLBACK_NUMBERS, NO_POOL
 from kitroom.operators.records import is_record
 from kitroom.operators.skew import matching
 from kitroom.scratch import materialize
@@ -26,6 +26,10 @@ BAD_RECORD = "bad_record"
 DUPLICATE = "duplicate"
 NO_NUMBER = "no_number"
 
+# A file wants so many units of a subject, which is a name or a team. It draws first on the units
+# in its pool, then on the spare units that all pools of the subject share.
+_CLAIM = ("file_id", "refusal", "subject", "pool", "wanted", "in_pool", "spare")
+
 
 def judge_files(lines: DataFrame, players: DataFrame, held: DataFrame) -> DataFrame:
     """One row per file: its number of ``records``, its ``outcome`` and the ``cause`` of a refusal.
@@ -53,49 +57,36 @@ def judge_files(lines: DataFrame, players: DataFrame, held: DataFrame) -> DataFr
     )
 
 
-def _claim(refusal: str, subject: str, pool: Column, in_pool: Column, spare: Column) -> list[Column]:
-    """The columns of a claim.
-
-    A file ``wanted`` so many units of a ``subject``. It draws first on the ``in_pool`` units of its
-    ``pool``, then on the ``spare`` units that all pools of the subject share. A name is a subject
-    with nothing in its pool and one spare unit, or none if it is stored.
-    """
-    return [
-        F.col("file_id"),
-        F.col("count").alias("wanted"),
-        F.lit(refusal).alias("refusal"),
-        F.col(subject).alias("subject"),
-        pool.alias("pool"),
-        in_pool.alias("in_pool"),
-        spare.alias("spare"),
-    ]
-
-
 def _name_claims(records: DataFrame, players: DataFrame) -> DataFrame:
+    """A name has nothing in its pool and one spare unit, or none if it is stored."""
     stored = matching(players.select("nombre"), records, "nombre").withColumn("spare", F.lit(0))
-    spare = F.coalesce("spare", F.lit(1))
     return (
         records.groupBy("nombre", "file_id")
-        .count()
-        .withColumn("demand", F.sum("count").over(Window.partitionBy("nombre")))
+        .agg(F.count("*").alias("wanted"))
+        .selectExpr("*", "sum(wanted) OVER (PARTITION BY nombre) AS demand")
         .join(stored, "nombre", "left")
-        .where(F.col("demand") > spare)
-        .select(_claim(DUPLICATE, "nombre", F.lit(NO_POOL), F.lit(0), spare))
+        .fillna({"spare": 1})
+        .where("demand > spare")
+        .withColumns({"refusal": F.lit(DUPLICATE), "pool": F.lit(NO_POOL), "in_pool": F.lit(0)})
+        .withColumnRenamed("nombre", "subject")
+        .selectExpr(*_CLAIM)
     )
 
 
 def _number_claims(records: DataFrame, held: DataFrame) -> DataFrame:
-    room = held.withColumn("spare", F.size(not_in_set(number_range(FALLBACK_NUMBERS), held["held"])))
-    spare = F.coalesce("spare", F.lit(len(FALLBACK_NUMBERS)))
-    in_pool = F.size(not_in_set(pool_numbers("pool"), F.col("held")))
+    """A team's spare units are its free fallback numbers."""
+    room = held.withColumn("spare", F.size(free_in_range(FALLBACK_NUMBERS)))
     return (
         records.where(F.isnotnull("equipo"))
         .groupBy("equipo", pool_of("posicion").alias("pool"), "file_id")
-        .count()
-        .withColumn("demand", F.sum("count").over(Window.partitionBy("equipo")))
+        .agg(F.count("*").alias("wanted"))
+        .selectExpr("*", "sum(wanted) OVER (PARTITION BY equipo) AS demand")
         .join(room, "equipo", "left")
-        .where(F.col("demand") > spare)
-        .select(_claim(NO_NUMBER, "equipo", F.col("pool"), in_pool, spare))
+        .fillna({"spare": len(FALLBACK_NUMBERS)})
+        .where("demand > spare")
+        .withColumns({"refusal": F.lit(NO_NUMBER), "in_pool": F.size(free_in_pool("pool"))})
+        .withColumnRenamed("equipo", "subject")
+        .selectExpr(*_CLAIM)
     )
 
 
@@ -110,50 +101,47 @@ def _settle(claims: DataFrame) -> DataFrame:
 
 def _judge(claims: DataFrame) -> DataFrame:
     """One pass. A file short of numbers stays open while it may still prove a duplicate."""
-    loads = F.col("outcome").eqNullSafe(LOADED)
-    shortages = _with_shortages(claims, surely=loads, perhaps=loads | F.isnull("outcome"))
-
-    def first_subject(certainty: str, refusal: str) -> Column:
-        return F.min(F.when(F.col(certainty) & (F.col("refusal") == refusal), F.col("subject")))
-
-    lost_name, lost_team = first_subject("surely", DUPLICATE), first_subject("surely", NO_NUMBER)
-    names_safe = first_subject("perhaps", DUPLICATE).isNull()
-    teams_safe = first_subject("perhaps", NO_NUMBER).isNull()
-    outcome = (
-        F.when(lost_name.isNotNull(), DUPLICATE)
-        .when(lost_team.isNotNull(), NO_NUMBER)
-        .when(names_safe & teams_safe, LOADED)
+    shortages = _with_shortages(
+        claims, surely=f"outcome = '{LOADED}'", perhaps=f"outcome = '{LOADED}' OR outcome IS NULL"
+    )
+    lost_subjects = shortages.groupBy("file_id").agg(
+        F.expr(f"min(subject) FILTER (WHERE surely AND refusal = '{DUPLICATE}') AS lost_name"),
+        F.expr(f"min(subject) FILTER (WHERE surely AND refusal = '{NO_NUMBER}') AS full_team"),
+        F.expr(f"any(perhaps AND refusal = '{DUPLICATE}') AS may_lose_name"),
+        F.expr("any(perhaps) AS may_fall_short"),
     )
-    return shortages.groupBy("file_id").agg(
-        outcome.alias("outcome"),
-        F.coalesce(lost_name, lost_team).alias("cause"),
-        (outcome.isNull() | (lost_name.isNull() & ~names_safe)).alias("is_open"),
+    return lost_subjects.selectExpr(
+        "file_id",
+        f"""CASE
+              WHEN lost_name IS NOT NULL THEN '{DUPLICATE}'
+              WHEN full_team IS NOT NULL THEN '{NO_NUMBER}'
+              WHEN NOT may_fall_short THEN '{LOADED}'
+            END AS outcome""",
+        "coalesce(lost_name, full_team) AS cause",
+        "lost_name IS NULL AND if(full_team IS NULL, may_fall_short, may_lose_name) AS is_open",
     )
 
 
-def _with_shortages(claims: DataFrame, **assumed_to_load: Column) -> DataFrame:
-    """Add one flag per keyword: the claim cannot be met if those earlier files load."""
-    subject = Window.partitionBy("refusal", "subject").orderBy("file_id")
-    this_file = subject.rangeBetween(Window.currentRow, Window.currentRow)
-    earlier_in_pool = (
-        Window.partitionBy("refusal", "subject", "pool")
-        .orderBy("file_id")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+def _with_shortages(claims: DataFrame, **assumed_to_load: str) -> DataFrame:
+    """Add one flag per keyword: the claim cannot be met if the earlier files of that kind load."""
 
-    def beyond_pool(loads: Column) -> Column:
-        used = F.zeroifnull(F.sum(F.when(loads, F.col("wanted"))).over(earlier_in_pool))
-        left = F.greatest(F.col("in_pool") - used, F.lit(0))
-        return F.greatest(F.col("wanted") - left, F.lit(0))
+    def beyond_pool(loads: str) -> Column:
+        used_earlier = f"""
+            sum(if({loads}, wanted, 0)) OVER (
+              PARTITION BY refusal, subject, pool ORDER BY file_id
+              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+        """
+        return F.expr(f"greatest(wanted - greatest(in_pool - nvl({used_earlier}, 0), 0), 0)")
 
-    def falls_short(needed: Column, loads: Column) -> Column:
-        by_loading_files = F.sum(F.when(loads, needed).otherwise(0)).over(subject)
-        by_this_file = F.sum(F.when(loads, 0).otherwise(needed)).over(this_file)
-        return (needed > 0) & (by_loading_files + by_this_file > F.col("spare"))
+    def falls_short(needed: str, loads: str) -> Column:
+        files = "PARTITION BY refusal, subject ORDER BY file_id"
+        by_loading_files = f"sum(if({loads}, {needed}, 0)) OVER ({files} RANGE UNBOUNDED PRECEDING)"
+        by_this_file_too = f"sum(if({loads}, 0, {needed})) OVER ({files} RANGE CURRENT ROW)"
+        return F.expr(f"{needed} > 0 AND {by_loading_files} + {by_this_file_too} > spare")
 
     scenarios = assumed_to_load.items()
     return (
         claims.repartition("refusal", "subject")
-        .withColumns({name: beyond_pool(loads) for name, loads in scenarios})
-        .withColumns({name: falls_short(F.col(name), loads) for name, loads in scenarios})
+        .withColumns({f"{name}_needed": beyond_pool(loads) for name, loads in scenarios})
+        .withColumns({name: falls_short(f"{name}_needed", loads) for name, loads in scenarios})
     )

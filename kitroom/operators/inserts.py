@@ -41,7 +41,7 @@ def judge_inserts(inserts: DataFrame, players: DataFrame, held: DataFrame) -> Da
         .withColumn("refusal", F.when(invalid, "invalid").when(F.col("is_stored"), "duplicate"))
         .withColumn("takes", F.isnull("refusal") & ~F.col("is_repeat"))
     )
-    numbered = materialize(allocate(flagged, held=held, takes=F.col("takes")))
+    numbered = materialize(allocate(flagged, held=held, takes="takes"))
     while True:
         viable = materialize(_first_viable_of_contested_names(numbered))
         new_takers = viable.where(~F.col("takes") & F.isnotnull("equipo"))
@@ -79,7 +79,7 @@ def _add_takers(numbered: DataFrame, new_takers: DataFrame, held: DataFrame) ->
         .withColumn("takes", F.coalesce("promoted", "takes"))
         .drop("promoted", "dorsal")
     )
-    renumbered = allocate(affected, held=held, takes=F.col("takes"))
+    renumbered = allocate(affected, held=held, takes="takes")
     return not_matching(numbered, new_takers, "equipo").unionByName(renumbered)
 
 

@@ -1,14 +1,12 @@
 """Shirt numbers supplied from outside, which no teammate may hold."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kitroom.functions.rules import NUMBER_RULES, breaks_any
+from kitroom.functions.rules import NUMBER_RULES, Rule, breaks_any
 from kitroom.league import SHIRT_NUMBERS
 from kitroom.operators.skew import first_rows, join_aggregate, matching
-from kitroom.operators.validation import Check, rule_checks, violations
+from kitroom.operators.validation import violations
 from kitroom.scratch import materialize
 
 
@@ -61,16 +59,14 @@ def request_violations(
         .groupBy("equipo", "dorsal")
         .agg(F.collect_list(F.struct("seq", "jugador")).alias("rivals"))
     )
-    player, number = F.col("jugador"), F.col("dorsal")
-    asked_before = _any_earlier("rivals", lambda rival: rival["jugador"] != player)
-    is_repeat = F.col("seq") > F.col("first_seq")
-    checks = [
-        *rule_checks(NUMBER_RULES),
-        Check("primary_key", "jugador", F.col("has_number") | is_repeat, player),
-        Check("foreign_key", "jugador", player.isNotNull() & ~F.col("is_known"), player),
-        Check("taken", "dorsal", F.col("is_taken") | asked_before, number),
+    asked_before = _any_earlier("rivals", "other.jugador != jugador")
+    rules = [
+        *NUMBER_RULES,
+        Rule("primary_key", "jugador", "has_number OR seq > first_seq"),
+        Rule("foreign_key", "jugador", "jugador IS NOT NULL AND NOT is_known"),
+        Rule("taken", "dorsal", f"is_taken OR {asked_before}"),
     ]
-    return violations(join_aggregate(facts, rivals, "equipo", "dorsal"), ["seq"], checks)
+    return violations(join_aggregate(facts, rivals, "equipo", "dorsal"), ["seq"], rules)
 
 
 def judge_requests(
@@ -80,21 +76,18 @@ def judge_requests(
 
     Requests compete only within a *contest*: a team, or a teamless player on their own.
     """
-    player, number = F.col("jugador"), F.col("dorsal")
-    contest = F.struct("equipo", F.when(F.isnull("equipo"), player).alias("teamless"))
+    contest = F.struct("equipo", F.when(F.isnull("equipo"), F.col("jugador")).alias("teamless"))
     facts = _with_stored_facts(requests, players, numbers, worn).withColumn("contest", contest)
     blocked = breaks_any(NUMBER_RULES) | F.col("has_number") | F.col("is_taken")
     grants = _grant_in_order(facts.where(F.col("is_known") & ~blocked))
 
-    number_gone = _any_earlier(
-        "grants", lambda grant: (grant["dorsal"] == number) & (grant["jugador"] != player)
-    )
-    player_served = _any_earlier("grants", lambda grant: grant["jugador"] == player)
+    number_gone = _any_earlier("grants", "other.dorsal = dorsal AND other.jugador != jugador")
+    player_served = _any_earlier("grants", "other.jugador = jugador")
     outcome = (
-        F.when(F.col("is_taken") | number_gone, "taken")
+        F.when(F.expr(f"is_taken OR {number_gone}"), "taken")
         .when(breaks_any(NUMBER_RULES, "not_null"), "not_null")
         .when(breaks_any(NUMBER_RULES, "range"), "range")
-        .when(F.col("has_number") | player_served, "primary_key")
+        .when(F.expr(f"has_number OR {player_served}"), "primary_key")
         .when(~F.col("is_known"), "foreign_key")
         .otherwise("stored")
     )
@@ -103,9 +96,9 @@ def judge_requests(
     )
 
 
-def _any_earlier(requests: str, condition: Callable[[Column], Column]) -> Column:
-    """Some element of the array ``requests`` precedes this row and meets the condition."""
-    return F.exists(requests, lambda other: (other["seq"] < F.col("seq")) & condition(other))
+def _any_earlier(requests: str, condition: str) -> str:
+    """Some ``other`` element of the array ``requests`` precedes this row and meets the condition."""
+    return f"exists({requests}, other -> other.seq < seq AND {condition})"
 
 
 def _grant_in_order(eligible: DataFrame) -> DataFrame:

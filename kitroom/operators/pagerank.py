@@ -30,11 +30,13 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
         .agg(F.sum("weight").alias("outflow"), F.count("*").alias("degree"))
         .withColumn("lanes", F.ceil(F.col("degree") / max_group_rows(links.sparkSession)))
     )
-    routes = materialize(_routes(links, nodes, damping)).repartition("node", "lane").persist()
+    # Without lanes, each step's scores already lie where the next step's join needs them.
+    keys = ["node"] if nodes.where("lanes > 1").isEmpty() else ["node", "lane"]
+    routes = materialize(_routes(links, nodes, damping)).repartition(*keys).persist()
     try:
         scores, error = nodes.select("node", "lanes", F.lit(1.0).alias("x0")), float("inf")
         while error > tolerance:
-            scores, error = _extrapolate(materialize(_run_block(routes, scores)))
+            scores, error = _extrapolate(materialize(_run_block(routes, scores, keys)))
     finally:
         routes.unpersist()
     (total,) = scores.agg(F.sum("x0")).first()
@@ -58,17 +60,17 @@ def _routes(links: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
     )
 
 
-def _run_block(routes: DataFrame, scores: DataFrame) -> DataFrame:
+def _run_block(routes: DataFrame, scores: DataFrame, keys: list[str]) -> DataFrame:
     """From ``x0``, compute ``x1``, ``x2`` and so on. Earlier iterates travel on the self-links."""
-    is_self_link = F.col("node") == F.col("target")
+    kept = [F.max("target_lanes").alias("lanes")]
     for step in range(_STEPS_PER_BLOCK):
-        per_lane = scores.withColumn("lane", F.explode(F.sequence(F.lit(1), "lanes")))
-        kept = [F.max(F.when(is_self_link, F.col(f"x{n}"))).alias(f"x{n}") for n in range(step + 1)]
+        kept.append(F.expr(f"max(if(node = target, x{step}, NULL)) AS x{step}"))
+        per_lane = scores.selectExpr("*", "explode(sequence(1, lanes)) AS lane")
         scores = (
-            routes.join(per_lane.hint("shuffle_hash"), ["node", "lane"])
-            .groupBy("target", "target_lanes")
-            .agg(*kept, F.expr(f"1 + sum(share * x{step})").alias(f"x{step + 1}"))
-            .withColumnsRenamed({"target": "node", "target_lanes": "lanes"})
+            routes.join(per_lane.hint("shuffle_hash"), keys)
+            .groupBy("target")
+            .agg(*kept, F.expr(f"1 + sum(share * x{step}) AS x{step + 1}"))
+            .withColumnRenamed("target", "node")
         )
     return scores
 

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kitroom.operators import windows
-from kitroom.operators.skew import matching
 from kitroom.scratch import materialize
 
 
@@ -37,7 +36,7 @@ def match_requests(requests: DataFrame, inserts: DataFrame, within: timedelta) -
     probes = requests.select(
         F.col("jugador").alias("nombre"), "seq", positions(sent - reach, sent + reach)
     )
-    events = matching(inserts, requests.withColumnRenamed("jugador", "nombre"), "nombre").select(
+    events = inserts.where(F.isnotnull("nombre")).select(
         "nombre", F.struct("seq", "equipo").alias("insert"), positions(sent, sent)
     )
     # Inserts have no seq here and so sort before probes at the same instant: bounds are included.

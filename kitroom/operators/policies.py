@@ -8,7 +8,6 @@ one, and those few are served in order with an array fold.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kitroom.functions.number_sets import no_numbers, number_range
 from kitroom.functions.positions import normalize_position
 from kitroom.league import FALLBACK_NUMBERS, SHIRT_NUMBERS
 from kitroom.operators.allocation import first_candidate
@@ -48,17 +47,18 @@ def allocate_under_policies(players: DataFrame, policies: DataFrame) -> DataFram
     members = players.where(F.isnotnull("equipo"))
     early = materialize(first_rows(members, ["equipo", "posicion"], ["seq"], len(SHIRT_NUMBERS)))
 
+    preferred = F.try_element_at("lists", "posicion")
     queue = F.sort_array(F.collect_list(F.struct("seq", "nombre", "posicion")))
     served = (
         under_each_policy(early.groupBy("equipo").agg(queue.alias("queue")))
-        .withColumns({"nombre": F.col("queue.nombre"), "dorsal": _serve(F.col("queue.posicion"))})
+        .withColumns({"nombre": F.col("queue.nombre"), "dorsal": _serve_queue()})
         .select("policy_name", "equipo", F.inline(F.arrays_zip("nombre", "dorsal")))
     )
     unqueued = under_each_policy(players.join(early, "seq", "left_anti")).select(
         "policy_name",
         "nombre",
         "equipo",
-        F.when(F.isnull("equipo"), first_candidate(_list_of(F.col("posicion")))).alias("dorsal"),
+        F.when(F.isnull("equipo"), first_candidate(preferred)).alias("dorsal"),
     )
     return unqueued.unionByName(served)
 
@@ -70,15 +70,15 @@ def _with_listed_position(players: DataFrame, policies: DataFrame) -> DataFrame:
     return join_aggregate(players, listed, "normalized").drop("normalized")
 
 
-def _list_of(position: Column) -> Column:
-    return F.coalesce(F.try_element_at("lists", position), no_numbers())
+def _serve_queue() -> Column:
+    """The numbers of the players in ``queue``, under the policy in ``lists``.
 
-
-def _serve(positions: Column) -> Column:
-    """The numbers of a team's players, from their positions in order of arrival."""
-
-    def serve_next(given: Column, position: Column) -> Column:
-        candidates = F.concat(_list_of(position), number_range(FALLBACK_NUMBERS))
-        return F.array_append(given, F.get(F.array_except(candidates, given), 0))
-
-    return F.aggregate(positions, no_numbers(), serve_next)
+    With *n* numbers given, the lowest free fallback number is among the first *n* + 1.
+    """
+    first, last = FALLBACK_NUMBERS[0], FALLBACK_NUMBERS[-1]
+    free_preferred = "filter(lists[position], n -> array_position(given, n) = 0)"
+    free_fallback = f"array_except(sequence({first}, least({first} + size(given), {last})), given)"
+    return F.expr(f"""
+        aggregate(queue.posicion, CAST(array() AS array<int>), (given, position) ->
+          array_append(given, coalesce(get({free_preferred}, 0), get({free_fallback}, 0))))
+    """)

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kitroom.functions.rules import PLAYER_RULES
+from kitroom.functions.csv_fields import split_fields
+from kitroom.functions.rules import PLAYER_RULES, Rule
 from kitroom.operators.allocation import allocate
-from kitroom.operators.records import RECORD_ORDER, with_field_text
-from kitroom.operators.validation import Check, violations, with_name_clashes
+from kitroom.operators.records import CONVERTED_COLUMNS, RECORD_ORDER
+from kitroom.operators.validation import violations, with_name_clashes
 from kitroom.schema import PLAYER_COLUMNS
 
 
@@ -29,30 +30,27 @@ def judge_records(
     )
     admitted = F.isnull("outcome")
     numbering = F.when(F.isnull("dorsal"), "no_number").otherwise("stored")
-    return allocate(flagged, RECORD_ORDER, held, takes=admitted).withColumns(
+    return allocate(flagged, RECORD_ORDER, held, takes="outcome IS NULL").withColumns(
         {"dorsal": F.when(admitted, F.col("dorsal")), "outcome": F.coalesce("outcome", numbering)}
     )
 
 
 def record_violations(judged: DataFrame) -> DataFrame:
     """Every rule that each judged record breaks, with the offending text as it was delivered."""
-    text = {column: F.col(f"text.{column}") for column in PLAYER_COLUMNS}
-    unreadable = {column: F.array_contains("failed", column) for column in PLAYER_COLUMNS}
-    malformed = F.col("malformed")
-    checks = [
-        Check("malformed", "line", malformed, F.col("line")),
-        *(Check("type", column, unreadable[column], text[column]) for column in PLAYER_COLUMNS),
-        *(
-            Check(
-                rule.kind,
-                rule.column,
-                ~malformed & ~unreadable[rule.column] & rule.broken(),
-                text[rule.column],
-            )
-            for rule in PLAYER_RULES
-        ),
-        Check("primary_key", "nombre", F.col("is_duplicate"), text["nombre"]),
-        Check("no_number", "dorsal", F.col("outcome") == "no_number", F.lit(None)),
+    column_rules = [
+        rule._replace(
+            broken_if=f"NOT malformed AND NOT array_contains(failed, '{rule.column}')"
+            f" AND ({rule.broken_if})"
+        )
+        for rule in PLAYER_RULES
     ]
-    refused = judged.where(F.col("outcome") != "stored")
-    return violations(with_field_text(refused), RECORD_ORDER, checks)
+    rules = [
+        Rule("malformed", "line", "malformed"),
+        *(Rule("type", name, f"array_contains(failed, '{name}')") for name in CONVERTED_COLUMNS),
+        *column_rules,
+        Rule("primary_key", "nombre", "is_duplicate"),
+        Rule("no_number", "dorsal", "outcome = 'no_number'"),
+    ]
+    refused = judged.where(F.col("outcome") != "stored").withColumn("fields", split_fields("line"))
+    as_delivered = {name: f"get(fields, {index})" for index, name in enumerate(PLAYER_COLUMNS)}
+    return violations(refused, RECORD_ORDER, rules, shown_as=as_delivered)

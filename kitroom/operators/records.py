@@ -5,51 +5,48 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from kitroom.functions.conversion import DATE_STYLES, convert, date_style
-from kitroom.functions.csv_fields import field_text, split_fields
+from kitroom.functions.csv_fields import split_fields
 from kitroom.functions.rules import PLAYER_RULES, breaks_any
 from kitroom.schema import PLAYER_COLUMNS, PLAYER_TYPES
 
 RECORD_ORDER = ("file_id", "line_no")
 HEADER_LINE = 1
 
-_CONVERTED = {name: kind for name, kind in PLAYER_TYPES.items() if kind != StringType()}
+CONVERTED_COLUMNS = tuple(name for name, kind in PLAYER_TYPES.items() if kind != StringType())
 
 
 def is_record() -> Column:
     """The line is neither its file's header nor empty."""
-    return (F.col("line_no") != HEADER_LINE) & (F.col("line") != "")
-
-
-def with_field_text(lines: DataFrame) -> DataFrame:
-    """Add ``text``, a struct of the line's nine fields; null if the line is malformed."""
-    fields = F.col("_fields")
-    text = F.struct(
-        *(field_text(fields[index]).alias(name) for index, name in enumerate(PLAYER_COLUMNS))
-    )
-    return lines.withColumn("_fields", split_fields(F.col("line"))).select(
-        *lines.columns, F.when(F.size(fields) == len(PLAYER_COLUMNS), text).alias("text")
-    )
+    return F.expr(f"line_no != {HEADER_LINE} AND line != ''")
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
     """Add the nine player columns as text, and ``malformed``, in which case all nine are null."""
-    malformed = F.isnull("text").alias("malformed")
-    return with_field_text(lines).select(*lines.columns, "text.*", malformed)
+    return (
+        lines.withColumn("_fields", split_fields("line"))
+        .withColumn("malformed", ~F.array_size("_fields").eqNullSafe(len(PLAYER_COLUMNS)))
+        .withColumn("_fields", F.when(~F.col("malformed"), F.col("_fields")))
+        .selectExpr(
+            *lines.columns,
+            *(f"get(_fields, {index}) AS {name}" for index, name in enumerate(PLAYER_COLUMNS)),
+            "malformed",
+        )
+    )
 
 
 def convert_lines(lines: DataFrame) -> DataFrame:
     """Like :func:`split_lines`, but typed. ``failed`` names the fields that could not be read."""
     converted = split_lines(lines).withColumns(
-        {f"_{name}": convert(F.col(name), kind) for name, kind in _CONVERTED.items()}
+        {f"_{name}": convert(name, PLAYER_TYPES[name]) for name in CONVERTED_COLUMNS}
+    )
+    failures = ", ".join(
+        f"if({name} IS NOT NULL AND _{name} IS NULL, '{name}', '')" for name in CONVERTED_COLUMNS
     )
-    failures = [
-        F.when(F.isnotnull(name) & F.isnull(f"_{name}"), name).otherwise("") for name in _CONVERTED
-    ]
-    return converted.select(
+    return converted.selectExpr(
         *lines.columns,
-        *(F.col(f"_{name}").alias(name) if name in _CONVERTED else name for name in PLAYER_COLUMNS),
+        *(f"_{name} AS {name}" if name in CONVERTED_COLUMNS else name for name in PLAYER_COLUMNS),
         "malformed",
-        F.array_remove(F.array(*failures), "").alias("failed"),
+        f"array_remove(array({failures}), '') AS failed",
     )
 
 
@@ -65,7 +62,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
 def date_styles(lines: DataFrame) -> DataFrame:
     """Per file, how many well-formed records write their signing date in each style."""
-    style = F.when(~F.col("malformed"), date_style(F.col("fichado")))
+    style = F.when(~F.col("malformed"), date_style("fichado"))
     return (
         split_lines(lines.where(is_record()))
         .select("file_id", style.alias("style"))

@@ -10,14 +10,18 @@ opening. The first stretch is right from the start and every pass corrects at le
 practice two or three passes do, since a busy team soon either fills up or forgets its past.
 """
 
+from collections.abc import Iterable
 from decimal import Decimal
+from itertools import islice
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kitroom.functions.positions import NO_POOL, pool_numbers, pool_of
-from kitroom.league import FALLBACK_NUMBERS, POOLS, SHIRT_NUMBERS
+from kitroom.functions.positions import pool_numbers, pool_of
+from kitroom.league import FALLBACK_NUMBERS, NO_POOL, POOLS, SHIRT_NUMBERS
 from kitroom.operators import windows
 from kitroom.operators.allocation import first_candidate
 from kitroom.operators.skew import join_aggregate
@@ -63,17 +67,14 @@ def replay_transfers(players: DataFrame, numbers: DataFrame, transfers: DataFram
     )
 
 
-def after_replay(players: DataFrame, numbers: DataFrame, moves: DataFrame) -> DataFrame:
-    """The players with their final team and ``dorsal``, given :func:`replay_transfers`."""
-    last_moves = moves.where("is_last").select(
-        "nombre", F.struct("old_equipo", "equipo", "dorsal").alias("move")
-    )
-    sources = {"equipo_anterior": "old_equipo", "equipo": "equipo", "dorsal": "dorsal"}
+def with_final_teams(players: DataFrame, last_moves: DataFrame) -> DataFrame:
+    """The players with their final and previous team, given each mover's last move."""
+    teams = F.struct("equipo", F.col("old_equipo").alias("equipo_anterior")).alias("move")
     final = {
-        column: F.when(F.isnull("move"), F.col(column)).otherwise(F.col(f"move.{source}"))
-        for column, source in sources.items()
+        column: F.when(F.isnull("move"), F.col(column)).otherwise(F.col(f"move.{column}"))
+        for column in ("equipo", "equipo_anterior")
     }
-    moved = with_numbers(players, numbers).join(last_moves, "nombre", "left")
+    moved = players.join(last_moves.select("nombre", teams), "nombre", "left")
     return moved.withColumns(final).drop("move")
 
 
@@ -193,19 +194,32 @@ def _play(stretches: DataFrame) -> DataFrame:
         pool: (*numbers, *FALLBACK_NUMBERS) for pool, numbers in {**POOLS, NO_POOL: ()}.items()
     }
 
-    def serve(stays: list[dict], opening: list[dict] | None) -> list[int | None]:
-        released = {worn["dorsal"]: worn["leaves"] for worn in opening or ()}
+    def serve(stays: Iterable[tuple[int, int, int]], released: dict) -> list[int | None]:
         numbers = []
-        for stay in stays:
-            now = stay["arrives"]
-            free = (each for each in candidates[stay["pool"]] if released.get(each, now) <= now)
-            numbers.append(number := next(free, None))
-            released[number] = stay["leaves"]
+        for arrives, leaves, pool in stays:
+            free = (number for number in candidates[pool] if released.get(number, 0) < arrives)
+            numbers.append(next(free, None))
+            released[numbers[-1]] = leaves
         return numbers
 
+    def as_ranks(*moments: pa.Array) -> list[list[int]]:
+        """Only their order matters, and small integers are far cheaper than Python decimals."""
+        ranks = pc.rank(pa.concat_arrays(moments), tiebreaker="dense").to_numpy()
+        ends = np.cumsum([len(part) for part in moments])
+        return [part.tolist() for part in np.split(ranks, ends[:-1])]
+
     @F.arrow_udf("array<int>")
     def serve_stretches(stays: pa.Array, openings: pa.Array) -> pa.Array:
-        served = [serve(one.as_py(), opening.as_py()) for one, opening in zip(stays, openings)]
+        arrives, leaves, pools = stays.flatten().flatten()
+        numbers, releases = openings.flatten().flatten()
+        arrives, leaves, releases = as_ranks(arrives, leaves, releases)
+        all_stays = zip(arrives, leaves, pools.to_numpy().tolist())
+        all_worn = zip(numbers.to_numpy().tolist(), releases)
+        sizes = zip(stays.value_lengths().to_pylist(), openings.value_lengths().to_pylist())
+        served = [
+            serve(islice(all_stays, arrivals), dict(islice(all_worn, worn or 0)))
+            for arrivals, worn in sizes
+        ]
         return pa.array(served, pa.list_(pa.int32()))
 
     return stretches.withColumn("dorsal", serve_stretches("stays", "opening"))

@@ -37,23 +37,19 @@ def recent_signings(players: DataFrame, cutoff: date | None) -> DataFrame:
 
 
 def _entries(
-    signings: DataFrame,
-    section: int,
-    label: str,
-    month: Column | None = None,
-    number: Column | None = None,
+    signings: DataFrame, section: int, label: str, month: str = "NULL", number: str = "NULL"
 ) -> DataFrame:
     return signings.where(F.isnotnull(label)).select(
-        F.lit(section).alias("section"),
-        F.col(label).cast("string").alias("label"),
-        F.lit(month).cast("date").alias("mes_fichaje"),
-        F.lit(number).cast("int").alias("dorsal"),
+        F.expr(f"{section} AS section"),
+        F.expr(f"CAST({label} AS string) AS label"),
+        F.expr(f"CAST({month} AS date) AS mes_fichaje"),
+        F.expr(f"CAST({number} AS int) AS dorsal"),
         *player_totals(),
     )
 
 
 def _foot_entries(signings: DataFrame) -> DataFrame:
-    return _entries(signings, BY_FOOT, "pie", month=signing_month())
+    return _entries(signings.withColumn("month", signing_month()), BY_FOOT, "pie", month="month")
 
 
 def _team_entries(signings: DataFrame) -> DataFrame:
@@ -62,7 +58,7 @@ def _team_entries(signings: DataFrame) -> DataFrame:
 
 def _number_entries(numbered_signings: DataFrame) -> DataFrame:
     low = numbered_signings.where(F.col("dorsal") < FALLBACK_NUMBERS[0])
-    return _entries(low, BY_NUMBER, "dorsal", number=F.col("dorsal"))
+    return _entries(low, BY_NUMBER, "dorsal", number="dorsal")
 
 
 def section_entries(signings: DataFrame, numbers: DataFrame) -> DataFrame:

@@ -5,16 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kitroom.session import shuffle_partitions
+
 
 def join_aggregate(rows: DataFrame, per_key: DataFrame, *key: str, how: str = "left") -> DataFrame:
     """Join an aggregate with one row per ``key`` onto ``rows``, where a key may be very frequent.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and an
-    aggregate on the join key does not: it hands its own partitioning on. Spreading it by another
-    expression gives the join a shuffle of its own, whose measured size also tells Spark whether a
-    broadcast is safe.
+    aggregate on the join key does not: it hands its own partitioning on. A coalesce that moves
+    nothing makes Spark forget that partitioning, so a join too large to broadcast can be split.
     """
-    return rows.join(per_key.repartition(F.xxhash64(*key)), list(key), how)
+    unpartitioned = per_key.coalesce(shuffle_partitions(rows.sparkSession))
+    return rows.join(unpartitioned, list(key), how)
 
 
 def matching(table: DataFrame, rows: DataFrame, *key: str) -> DataFrame:
@@ -23,13 +25,13 @@ def matching(table: DataFrame, rows: DataFrame, *key: str) -> DataFrame:
     If ``rows`` is small, Spark filters the table as it scans and never shuffles it.
     """
     keys = rows.select(*key).distinct()
-    return join_aggregate(table, keys, *key, how="left_semi").select(table.columns)
+    return join_aggregate(table, keys, *key, how="left_semi").selectExpr(table.columns)
 
 
 def not_matching(table: DataFrame, rows: DataFrame, *key: str) -> DataFrame:
     """The rest of ``table`` beside :func:`matching`, including rows with a null key."""
     keys = rows.select(*key).distinct()
-    return join_aggregate(table, keys, *key, how="left_anti").select(table.columns)
+    return join_aggregate(table, keys, *key, how="left_anti").selectExpr(table.columns)
 
 
 def first_rows(

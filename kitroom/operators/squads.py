@@ -6,8 +6,7 @@ The number table has no team, so every question about a team's numbers goes thro
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kitroom.functions.number_sets import not_in_set, number_range, set_of
-from kitroom.functions.positions import pool_numbers
+from kitroom.functions.number_sets import free_in_pool, free_in_range, set_of
 from kitroom.league import FALLBACK_NUMBERS, LOW_NUMBERS, POOLS
 from kitroom.operators import windows
 from kitroom.scratch import materialize
@@ -15,7 +14,7 @@ from kitroom.scratch import materialize
 
 def with_numbers(players: DataFrame, numbers: DataFrame, how: str = "left") -> DataFrame:
     """Players with their ``dorsal``. It is null for the unnumbered, whom an inner join drops."""
-    return players.join(numbers.select(F.col("jugador").alias("nombre"), "dorsal"), "nombre", how)
+    return players.join(numbers.selectExpr("jugador AS nombre", "dorsal"), "nombre", how)
 
 
 def as_number_table(numbered: DataFrame, *extra_columns: str) -> DataFrame:
@@ -25,16 +24,22 @@ def as_number_table(numbered: DataFrame, *extra_columns: str) -> DataFrame:
     )
 
 
+def with_numbers_replaced(numbers: DataFrame, renumbered: DataFrame) -> DataFrame:
+    """The number table once these players have their new ``dorsal``, or none where it is null."""
+    kept = numbers.join(renumbered.withColumnRenamed("nombre", "jugador"), "jugador", "left_anti")
+    return kept.unionByName(as_number_table(renumbered), allowMissingColumns=True)
+
+
 def worn_numbers(players: DataFrame, numbers: DataFrame) -> DataFrame:
     """``(equipo, dorsal, holders)`` rows that add up to how often each team holds each number."""
     in_teams = with_numbers(players.where(F.isnotnull("equipo")), numbers, "inner")
-    return in_teams.select("equipo", "dorsal", F.lit(1).cast("long").alias("holders"))
+    return in_teams.selectExpr("equipo", "dorsal", "1L AS holders")
 
 
 def held_numbers(worn: DataFrame) -> DataFrame:
     """One row per team with the set of numbers it holds, from rows with a team and a number."""
     in_teams = worn.where(F.isnotnull("equipo"))
-    return in_teams.groupBy("equipo").agg(set_of(F.col("dorsal")).alias("held"))
+    return in_teams.groupBy("equipo").agg(set_of("dorsal").alias("held"))
 
 
 def _squads(players: DataFrame, numbers: DataFrame) -> DataFrame:
@@ -44,7 +49,7 @@ def _squads(players: DataFrame, numbers: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("squad"),
             F.count_if(F.isnull("dorsal")).alias("unnumbered"),
-            set_of(F.col("dorsal")).alias("held"),
+            set_of("dorsal").alias("held"),
         )
     )
 
@@ -55,15 +60,13 @@ def free_numbers(players: DataFrame, numbers: DataFrame) -> DataFrame:
         "equipo",
         "squad",
         "unnumbered",
-        not_in_set(number_range(LOW_NUMBERS), F.col("held")).alias("free_low"),
-        not_in_set(number_range(FALLBACK_NUMBERS), F.col("held")).alias("free_high"),
+        free_in_range(LOW_NUMBERS).alias("free_low"),
+        free_in_range(FALLBACK_NUMBERS).alias("free_high"),
     )
 
 
 def first_free_numbers(players: DataFrame, numbers: DataFrame) -> DataFrame:
     """Per team and pool, the number that the next signing would get and what kind it is."""
-    held = F.col("held")
-    fallback = F.get(not_in_set(number_range(FALLBACK_NUMBERS), held), 0)
     kind = (
         F.when(F.isnotnull("preferred"), "preferred")
         .when(F.isnotnull("fallback"), "fallback")
@@ -71,9 +74,9 @@ def first_free_numbers(players: DataFrame, numbers: DataFrame) -> DataFrame:
     )
     return (
         _squads(players, numbers)
-        .withColumn("fallback", fallback)
+        .withColumn("fallback", F.get(free_in_range(FALLBACK_NUMBERS), 0))
         .withColumn("pool", F.explode(F.lit(sorted(POOLS))))
-        .withColumn("preferred", F.get(not_in_set(pool_numbers("pool"), held), 0))
+        .withColumn("preferred", F.get(free_in_pool("pool"), 0))
         .withColumns({"dorsal": F.coalesce("preferred", "fallback"), "kind": kind})
         .select("equipo", "pool", "dorsal", "kind")
     )

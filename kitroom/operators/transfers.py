@@ -3,6 +3,8 @@
 They take effect in the order of their date, then of their report. Copies count once.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -144,3 +146,11 @@ def team_history(players: DataFrame, transfers: DataFrame) -> DataFrame:
             F.lead("valid_from").over(timeline).alias("valid_to"),
         )
     )
+
+
+def squads_on(history: DataFrame, day: date) -> DataFrame:
+    """Everyone who belongs to a team on the given day, from :func:`team_history`."""
+    on = f"DATE '{day.isoformat()}'"
+    return history.where(
+        f"equipo IS NOT NULL AND (valid_from > {on} OR valid_to <= {on}) IS NOT TRUE"
+    ).select("equipo", "nombre", "valid_from", "valid_to")

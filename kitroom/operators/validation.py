@@ -1,58 +1,44 @@
 """Data-quality checks: column rules, the name key, the foreign key and one holder per number."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
-from operator import or_
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kitroom.functions.rules import Rule
+from kitroom.functions.rules import NUMBER_RULES, PLAYER_RULES, Rule, breaks_any
+from kitroom.league import NUMBER_TAKEN_MESSAGE
 from kitroom.operators.skew import join_aggregate
-from kitroom.operators.squads import with_numbers
+from kitroom.operators.squads import with_numbers, worn_numbers
 from kitroom.schema import PLAYER_COLUMNS
 
-# The message for a number that a teammate holds, given the number and the team.
-NUMBER_TAKEN_MESSAGE = "El dorsal %s ya está asignado a otro jugador en el equipo %s"
-
 
 class SharedNumberError(RuntimeError):
     """Teammates share a shirt number where none may."""
 
 
-class Check(NamedTuple):
-    """One way in which a row can fail, and the value to show if it does."""
-
-    rule: str
-    column_name: str
-    failed: Column
-    bad_value: Column
-
-
-def rule_checks(rules: Iterable[Rule]) -> list[Check]:
-    """Column rules as checks that show the offending value."""
-    return [Check(rule.kind, rule.column, rule.broken(), F.col(rule.column)) for rule in rules]
-
+def violations(
+    rows: DataFrame,
+    row_key: Sequence[str],
+    rules: Sequence[Rule],
+    shown_as: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """One row per row and broken rule, found in a single pass without a shuffle.
 
-def violations(rows: DataFrame, row_key: Sequence[str], checks: Sequence[Check]) -> DataFrame:
-    """One row per row and failed check, found in a single pass without a shuffle."""
-    findings = [
-        F.when(
-            check.failed,
-            F.struct(
-                F.lit(check.rule).alias("rule"),
-                F.lit(check.column_name).alias("column_name"),
-                check.bad_value.cast("string").alias("bad_value"),
-            ),
-        )
-        for check in checks
-    ]
+    ``bad_value`` is the rule's column as text, or the SQL expression it is to be ``shown_as``.
+    """
+    shown_as = shown_as or {}
+    findings = ", ".join(
+        f"""if({rule.broken_if}, named_struct(
+              'rule', '{rule.kind}',
+              'column_name', '{rule.column}',
+              'bad_value', CAST({shown_as.get(rule.column, rule.column)} AS string)), NULL)"""
+        for rule in rules
+    )
     return (
-        rows.where(reduce(or_, (check.failed for check in checks)))
-        .select(*row_key, F.explode(F.array(*findings)).alias("finding"))
-        .where(F.isnotnull("finding"))
-        .select(*row_key, "finding.*")
+        rows.where(breaks_any(rules))
+        .selectExpr(*row_key, f"inline(array({findings}))")
+        .where(F.isnotnull("rule"))
     )
 
 
@@ -69,7 +55,7 @@ def with_name_clashes(
     ``is_contested`` (it is stored or comes more than once). Only ``eligible`` rows claim a name,
     and the flags of the others mean nothing.
     """
-    arrival = F.struct(*order)
+    arrival = F.struct(*order) if len(order) > 1 else F.col(*order)
     claims = rows.where(F.isnotnull(name) if eligible is None else F.isnotnull(name) & eligible)
     contested = (
         claims.groupBy(name)
@@ -138,6 +124,39 @@ def shared_numbers(players: DataFrame, numbers: DataFrame) -> DataFrame:
     )
 
 
+def registry_faults(players: DataFrame, numbers: DataFrame) -> DataFrame:
+    """Per table, rule and column, the number of stored rows that break it.
+
+    Of rows that share a key, or a number within a team, all but one count.
+    """
+
+    def column_rules(table: str, rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+        return violations(rows, [], rules).select(F.lit(table), "rule", "column_name", F.lit(1))
+
+    def surplus(rows: DataFrame, *key: str) -> DataFrame:
+        return rows.dropna(subset=key).groupBy(*key).agg((F.count("*") - 1).alias("n_rows"))
+
+    worn = worn_numbers(players, numbers)
+    keys = {
+        ("players", "primary_key", "nombre"): surplus(players, "nombre"),
+        ("shirt_numbers", "primary_key", "jugador"): surplus(numbers, "jugador"),
+        ("shirt_numbers", "foreign_key", "jugador"): unknown_names(numbers, "jugador", players),
+        ("shirt_numbers", "taken", "dorsal"): surplus(worn, "equipo", "dorsal"),
+    }
+    findings = [
+        column_rules("players", players, PLAYER_RULES),
+        column_rules("shirt_numbers", numbers, NUMBER_RULES),
+        *(rows.select(*map(F.lit, labels), "n_rows") for labels, rows in keys.items()),
+    ]
+    return (
+        reduce(DataFrame.union, findings)
+        .toDF("table_name", "rule", "column_name", "n_rows")
+        .where(F.col("n_rows") > 0)
+        .groupBy("table_name", "rule", "column_name")
+        .agg(F.sum("n_rows").alias("n_rows"))
+    )
+
+
 def require_no_shared_numbers(players: DataFrame, numbers: DataFrame) -> None:
     """Raise :class:`SharedNumberError` unless team and number determine the player."""
     for clash in shared_numbers(players, numbers).select("dorsal", "equipo").take(1):

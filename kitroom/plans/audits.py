@@ -21,7 +21,7 @@ _NAME_COLUMNS = {"shirt_numbers": "jugador", "number_requests": "jugador", "tran
 def check_column_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every missing, unknown or out-of-range value in the insert feed."""
     inserts = read_table(spark, data_dir, "player_inserts")
-    return validation.violations(inserts, ["seq"], validation.rule_checks(PLAYER_RULES))
+    return validation.violations(inserts, ["seq"], PLAYER_RULES)
 
 
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +49,11 @@ def check_functional_dependency(spark: SparkSession, data_dir: str) -> DataFrame
     return validation.shared_numbers(*read_tables(spark, data_dir, "players", "shirt_numbers"))
 
 
+def audit_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the stored rows that break each constraint. No rows means that all of them hold."""
+    return validation.registry_faults(*read_tables(spark, data_dir, "players", "shirt_numbers"))
+
+
 def position_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the feed's position spellings, showing which fail only for case or padding."""
     return spellings.position_spellings(read_table(spark, data_dir, "player_inserts"))

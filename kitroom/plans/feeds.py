@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from kitroom.functions.rules import PLAYER_RULES, breaks_any
 from kitroom.operators.inserts import merge_inserts
 from kitroom.operators.number_requests import request_violations
-from kitroom.plans.intake import REFUSED_INSERTS, take_in_inserts, take_in_requests
+from kitroom.plans.intake import take_in_inserts, take_in_requests
 from kitroom.schema import PLAYER_COLUMNS
 from kitroom.scratch import output_folder
 from kitroom.sources.registry import PLAYERS, Registry
@@ -59,6 +59,6 @@ def upsert_players(spark: SparkSession, data_dir: str, output: str | None = None
     with registry.transaction() as changes:
         registry.rewrite(changes, PLAYERS, known)
         registry.add_players(changes, numbered.withColumn("insert_seq", F.col("seq")), ["seq"])
-        changes.append(REFUSED_INSERTS, invalid.unionByName(left_out.select(invalid.columns)))
+        changes.append("refused_upserts", invalid.unionByName(left_out.select(invalid.columns)))
     shown = [*PLAYER_COLUMNS, "dorsal", "action"]
     return known.select(shown).unionByName(numbered.select(shown))

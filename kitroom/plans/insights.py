@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kitroom.cutoff import parse_cutoff
+from kitroom.days import parse_day
 from kitroom.league import DEFAULT_CUTOFF
 from kitroom.operators import clustering, estimation, network, reports, sketches
 from kitroom.schema import PLAYER_COLUMNS
@@ -23,7 +23,7 @@ def approx_value_quantiles(
     spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Estimate typical and high values of recent signings, which outliers do not sway."""
-    return sketches.value_quantiles(read_table(spark, data_dir, "players"), parse_cutoff(cutoff))
+    return sketches.value_quantiles(read_table(spark, data_dir, "players"), parse_day(cutoff))
 
 
 def approx_teams_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def squad_clusters(
     spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF, clusters: int = 6
 ) -> DataFrame:
     """Group the teams of the team report into signing profiles by age, height and top value."""
-    teams = reports.team_measures(read_table(spark, data_dir, "players"), parse_cutoff(cutoff))
+    teams = reports.team_measures(read_table(spark, data_dir, "players"), parse_day(cutoff))
     return clustering.cluster_teams(teams.select("equipo", *clustering.PROFILE), clusters)
 
 

@@ -4,9 +4,10 @@ Each judges one batch against the registry as last committed, and adds both what
 what it refuses to the transaction ``changes``.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kitroom.league import NO_NUMBER_MESSAGE, NUMBER_TAKEN_MESSAGE
 from kitroom.operators.allocation import allocate
 from kitroom.operators.file_admission import LOADED, judge_files
 from kitroom.operators.inserts import judge_inserts
@@ -40,7 +41,8 @@ def take_in_inserts(registry: Registry, changes: Transaction, inserts: DataFrame
     is_stored = F.col("outcome") == "stored"
     stored = judged.where(is_stored).withColumn("insert_seq", F.col("seq"))
     registry.add_players(changes, stored, ["insert_seq"])
-    changes.append(REFUSED_INSERTS, judged.where(~is_stored).drop("dorsal"))
+    message = _message("no_number", NO_NUMBER_MESSAGE, "nombre", "equipo")
+    changes.append(REFUSED_INSERTS, judged.where(~is_stored).drop("dorsal").select("*", message))
     return judged
 
 
@@ -50,10 +52,15 @@ def take_in_requests(registry: Registry, changes: Transaction, requests: DataFra
     judged = materialize(judge_requests(requests, *stored_state))
     is_stored = F.col("outcome") == "stored"
     registry.add_numbers(changes, judged.where(is_stored).withColumnRenamed("seq", "request_seq"))
-    changes.append(REFUSED_REQUESTS, judged.where(~is_stored))
+    message = _message("taken", NUMBER_TAKEN_MESSAGE, "dorsal", "equipo")
+    changes.append(REFUSED_REQUESTS, judged.where(~is_stored).select("*", message))
     return judged
 
 
+def _message(outcome: str, template: str, *values: str) -> Column:
+    return F.when(F.col("outcome") == outcome, F.format_string(template, *values)).alias("message")
+
+
 def delivery_outcomes(registry: Registry) -> DataFrame:
     """One row for every file that has been judged, loaded or not."""
     schema = "file_id bigint, records bigint, outcome string, cause string"

@@ -7,7 +7,7 @@ it a new registry starts empty, and a registry that already exists in ``output``
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kitroom.cutoff import parse_cutoff
+from kitroom.days import parse_day
 from kitroom.league import DEFAULT_CUTOFF
 from kitroom.operators import reports
 from kitroom.operators.record_admission import judge_records, record_violations
@@ -24,7 +24,7 @@ from kitroom.operators.validation import require_no_shared_numbers
 from kitroom.plans.intake import delivery_outcomes, take_in_files
 from kitroom.schema import PLAYER_COLUMNS
 from kitroom.scratch import materialize, scratch_scope
-from kitroom.sources.deliveries import delivered_files, number_lines, scan_deliveries
+from kitroom.sources.deliveries import delivered_files, number_lines, only_files, scan_deliveries
 from kitroom.sources.exports import write_text
 from kitroom.sources.registry import NUMBERS, PLAYERS, Registry
 
@@ -56,13 +56,14 @@ def load_files(
     picks up files delivered since. A stop loses at most the commit that was under way.
     """
     registry = Registry(spark, output, start_from)
-    delivered = delivered_files(spark, deliveries)
+    scanned = scan_deliveries(spark.read, deliveries)
+    delivered = delivered_files(scanned)
     while True:
         pending = delivered.join(delivery_outcomes(registry), "file_id", "left_anti")
         file_ids = [row.file_id for row in pending.orderBy("file_id").take(files_per_commit)]
         if file_ids:
             with scratch_scope(spark), registry.transaction() as changes:
-                take_in_files(registry, changes, scan_deliveries(spark.read, deliveries, file_ids))
+                take_in_files(registry, changes, only_files(scanned, file_ids))
         if len(file_ids) < files_per_commit:
             return players_from_files(registry)
 
@@ -103,7 +104,7 @@ def load_and_analyse(
     The analysis is returned and kept as a table. Its text goes to a new subfolder of
     ``<output>/report_text`` that is named after the commit.
     """
-    day = parse_cutoff(cutoff)
+    day = parse_day(cutoff)
     load_files(spark, deliveries, output)
     registry = Registry(spark, output)
     players, numbers = registry.players(), registry.numbers()

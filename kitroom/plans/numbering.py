@@ -39,6 +39,11 @@ def allocate_exhausted(spark: SparkSession, data_dir: str) -> DataFrame:
     return allocation.exhausted_teams(read_table(spark, data_dir, "players"))
 
 
+def allocate_by_pool(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per team which groups of positions outgrow their numbers and use up the fallback."""
+    return allocation.allocation_by_pool(read_table(spark, data_dir, "players"))
+
+
 def allocate_custom_policies(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -68,10 +73,8 @@ def repair_number_conflicts(
     registry = Registry(spark, output_folder(spark, output), data_dir)
     players, numbers = registry.players(), registry.numbers()
     losers = materialize(repairs.renumber_later_holders(players, numbers))
-    kept = numbers.join(losers.withColumnRenamed("nombre", "jugador"), "jugador", "left_anti")
-    repaired = kept.unionByName(squads.as_number_table(losers), allowMissingColumns=True)
     with registry.transaction() as changes:
-        registry.rewrite(changes, NUMBERS, repaired)
+        registry.rewrite(changes, NUMBERS, squads.with_numbers_replaced(numbers, losers))
         require_no_shared_numbers(players, changes.read(NUMBERS))
     return losers
 

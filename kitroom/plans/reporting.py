@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kitroom.cutoff import parse_cutoff
+from kitroom.days import parse_day
 from kitroom.functions.conversion import to_date
 from kitroom.league import DEFAULT_CUTOFF
 from kitroom.operators import reports, signings
@@ -23,7 +23,7 @@ logger = logging.getLogger(__name__)
 def player_analysis(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Summarise recent signings by foot and month, by team and by shirt number."""
     players, numbers = read_tables(spark, data_dir, "players", "shirt_numbers")
-    return reports.analysis(players, numbers, parse_cutoff(cutoff))
+    return reports.analysis(players, numbers, parse_day(cutoff))
 
 
 def report_text(
@@ -39,25 +39,25 @@ def report_by_foot_month(
     spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Summarise recent signings by dominant foot and signing month."""
-    return reports.by_foot_and_month(read_table(spark, data_dir, "players"), parse_cutoff(cutoff))
+    return reports.by_foot_and_month(read_table(spark, data_dir, "players"), parse_day(cutoff))
 
 
 def report_by_team(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Summarise recent signings per team, ranking the teams by their most valuable one."""
-    return reports.by_team(read_table(spark, data_dir, "players"), parse_cutoff(cutoff))
+    return reports.by_team(read_table(spark, data_dir, "players"), parse_day(cutoff))
 
 
 def report_by_number(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Summarise recent signings per shirt number 1 to 12, ranked by top value."""
     players, numbers = read_tables(spark, data_dir, "players", "shirt_numbers")
-    return reports.by_number(with_numbers(players, numbers, "inner"), parse_cutoff(cutoff))
+    return reports.by_number(with_numbers(players, numbers, "inner"), parse_day(cutoff))
 
 
 def allocate_and_report(
     spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Show the number report as it would be if all players were numbered afresh."""
-    return reports.by_number(allocate(read_table(spark, data_dir, "players")), parse_cutoff(cutoff))
+    return reports.by_number(allocate(read_table(spark, data_dir, "players")), parse_day(cutoff))
 
 
 def analysis_for_many_cutoffs(
@@ -67,7 +67,7 @@ def analysis_for_many_cutoffs(
     requests, players, numbers = read_tables(
         spark, data_dir, "report_cutoffs", "players", "shirt_numbers"
     )
-    requests = requests.withColumn("cutoff", to_date(F.col("dia")))
+    requests = requests.withColumn("cutoff", to_date("dia"))
     unreadable = requests.where(F.isnull("cutoff")).drop("cutoff")
     store = Store(spark, output_folder(spark, output))
     if not store.save("unreadable_cutoffs", unreadable).isEmpty():
@@ -80,7 +80,7 @@ def report_exclusions(
 ) -> DataFrame:
     """Account for everyone whom each section of the analysis counts or leaves out."""
     players, numbers = read_tables(spark, data_dir, "players", "shirt_numbers")
-    return reports.exclusions(players, numbers, parse_cutoff(cutoff))
+    return reports.exclusions(players, numbers, parse_day(cutoff))
 
 
 def signed_since_extract(
@@ -88,7 +88,7 @@ def signed_since_extract(
 ) -> DataFrame:
     """Export the signings behind the analysis to ``<output>/signings``, one folder per month."""
     players, numbers = read_tables(spark, data_dir, "players", "shirt_numbers")
-    extract = signings.signings_with_numbers(players, numbers, parse_cutoff(cutoff))
+    extract = signings.signings_with_numbers(players, numbers, parse_day(cutoff))
     return write_by_month(extract, f"{output_folder(spark, output)}/signings")
 
 
@@ -97,9 +97,9 @@ def top_valued_players(
 ) -> DataFrame:
     """Name each team's most valuable recent signings, with their shirt numbers."""
     players, numbers = read_tables(spark, data_dir, "players", "shirt_numbers")
-    return signings.most_valuable(players, numbers, parse_cutoff(cutoff), per_team)
+    return signings.most_valuable(players, numbers, parse_day(cutoff), per_team)
 
 
 def signing_balance(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Set each team's recent signings against the players it lost."""
-    return signings.balance(read_table(spark, data_dir, "players"), parse_cutoff(cutoff))
+    return signings.balance(read_table(spark, data_dir, "players"), parse_day(cutoff))

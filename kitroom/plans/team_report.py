@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kitroom.cutoff import parse_cutoff
+from kitroom.days import parse_day
 from kitroom.league import DEFAULT_CUTOFF
 from kitroom.operators.batches import cut_into_batches
 from kitroom.operators.reports import rank_teams, recent_signings, team_totals
@@ -82,7 +82,7 @@ def refresh_team_report(
 ) -> DataFrame:
     """Store the team report, take in the transfers batch by batch, and show how ranks moved."""
     players, transfers = read_tables(spark, data_dir, "players", "transfers")
-    report = TeamReport(Store(spark, output_folder(spark, output)), players, parse_cutoff(cutoff))
+    report = TeamReport(Store(spark, output_folder(spark, output)), players, parse_day(cutoff))
     for batch in cut_into_batches(transfers, "seq", batches):
         report.take_in(batch)
     return report.with_opening_ranks()

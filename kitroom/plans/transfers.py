@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kitroom.days import parse_day
 from kitroom.operators import renumbering, transfers
-from kitroom.operators.squads import as_number_table
+from kitroom.operators.squads import with_numbers_replaced
 from kitroom.schema import PLAYER_COLUMNS
 from kitroom.scratch import materialize, output_folder
 from kitroom.sources.registry import NUMBERS, PLAYERS, Registry
@@ -40,10 +41,10 @@ def transfer_and_renumber(
     players, numbers = registry.players(), registry.numbers()
     reported = read_table(spark, data_dir, "transfers")
     moves = materialize(renumbering.replay_transfers(players, numbers, reported))
-    final = materialize(renumbering.after_replay(players, numbers, moves))
+    last_moves = moves.where("is_last")
     with registry.transaction() as changes:
-        registry.rewrite(changes, PLAYERS, final)
-        registry.rewrite(changes, NUMBERS, as_number_table(final))
+        registry.rewrite(changes, PLAYERS, renumbering.with_final_teams(players, last_moves))
+        registry.rewrite(changes, NUMBERS, with_numbers_replaced(numbers, last_moves))
     return moves.drop("is_last")
 
 
@@ -51,3 +52,9 @@ def player_team_history(spark: SparkSession, data_dir: str, output: str | None =
     """Keep each player's spells in ``team_history``, so squads can be looked up as of any day."""
     history = transfers.team_history(*read_tables(spark, data_dir, "players", "transfers"))
     return Store(spark, output_folder(spark, output)).save("team_history", history)
+
+
+def squads_as_of(spark: SparkSession, data_dir: str, day: str = "01/01/2024") -> DataFrame:
+    """List every team's players as they stood on a day, given day first or in ISO form."""
+    history = transfers.team_history(*read_tables(spark, data_dir, "players", "transfers"))
+    return transfers.squads_on(history, parse_day(day))

@@ -7,14 +7,15 @@ A delivery restored from the ``roster_lines`` archive is written by many tasks,
 parts, each in a subfolder named after the file and the number of the part's first line.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from kitroom.scratch import materialize
-from kitroom.session import max_group_rows
+from kitroom.session import max_group_rows, shuffle_partitions
 
 _PART_FOLDER = r"/delivery=(-?[0-9]+)_from_(-?[0-9]+)/[^/]+\z"
 _NUMBER_IN_NAME = r"([0-9]+)(?:\.[A-Za-z][A-Za-z0-9]*)*\z"
@@ -25,38 +26,38 @@ _INNER_LINE_FEED = "\ufdd0"
 _SPLIT = ["path", "split_start"]
 
 
-def _file_id(path: Column) -> Column:
-    in_part = F.regexp_extract(path, _PART_FOLDER, 1).try_cast("long")
-    in_name = F.regexp_extract(F.url_decode(path), _NUMBER_IN_NAME, 1).try_cast("long")
-    unnumbered = F.raise_error(F.concat(F.lit("The name does not end in a file number: "), path))
-    return F.coalesce(in_part, in_name, unnumbered)
+def _file_id() -> Column:
+    return F.expr(f"""
+        coalesce(
+          try_cast(regexp_extract(path, r'{_PART_FOLDER}', 1) AS bigint),
+          try_cast(regexp_extract(url_decode(path), r'{_NUMBER_IN_NAME}', 1) AS bigint),
+          raise_error('The name does not end in a file number: ' || path))
+    """)
 
 
-def _first_line(path: Column) -> Column:
-    return F.coalesce(F.regexp_extract(path, _PART_FOLDER, 2).try_cast("long"), F.lit(1))
+def _first_line() -> Column:
+    return F.expr(f"nvl(try_cast(regexp_extract(path, r'{_PART_FOLDER}', 2) AS bigint), 1)")
 
 
-def delivered_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The distinct ``file_id`` values in a folder, found without opening any file."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return files.select(_file_id(F.col("_metadata.file_path")).alias("file_id")).distinct()
+def delivered_files(scanned: DataFrame) -> DataFrame:
+    """The distinct ``file_id`` values of a scan, from its listing and without opening any file."""
+    listing = pa.table({"path": pa.array(scanned.inputFiles(), pa.string())})
+    paths = scanned.sparkSession.createDataFrame(listing)
+    return paths.select(_file_id().alias("file_id")).distinct()
 
 
-def scan_deliveries(
-    reader: DataFrameReader | DataStreamReader, folder: str, file_ids: list[int] | None = None
-) -> DataFrame:
-    """The lines of a folder's files, as a batch or a stream, ready for :func:`number_lines`.
+def only_files(scanned: DataFrame, file_ids: Sequence[int]) -> DataFrame:
+    """A scan of just these files. Spark leaves out the others when it plans the scan."""
+    is_wanted = f"file_id IN ({', '.join(map(str, file_ids))})"
+    return scanned.withColumn("file_id", _file_id()).where(is_wanted).drop("file_id")
 
-    Given ``file_ids``, Spark skips all other files when it plans the scan.
-    """
-    text = reader.text(folder, lineSep="\n", recursiveFileLookup=True)
-    path = F.col("_metadata.file_path")
-    if file_ids is not None:
-        text = text.where(_file_id(path).isin(file_ids))
+
+def scan_deliveries(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """The lines of a folder's files, as a batch or a stream, ready for :func:`number_lines`."""
     value = F.col("value")
     line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
-    return text.select(
-        path.alias("path"),
+    return reader.text(folder, lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.replace(line, F.lit(_INNER_LINE_FEED), F.lit("\n")).alias("line"),
     )
@@ -69,22 +70,20 @@ def number_lines(scanned: DataFrame, parse: Callable[[DataFrame], DataFrame]) ->
     step ``parse``, and a table with one row per split then shifts them into place.
     """
     lines = materialize(parse(scanned.withColumn("ordinal", F.monotonically_increasing_id())))
-    part = Window.partitionBy("file_id", "first_line")
-    earlier_splits = part.orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
-    shift = F.col("first_line") + F.zeroifnull(F.sum("lines").over(earlier_splits)) - F.col("first")
-    number_reused = F.raise_error(F.concat(F.lit("Another file has the number of "), "path"))
+    shift = """
+        if(path = min(path) OVER (PARTITION BY file_id, first_line),
+           first_line - first_ordinal - line_count
+             + sum(line_count) OVER (PARTITION BY file_id, first_line ORDER BY split_start),
+           raise_error('Another file has the number of ' || path))
+    """
     splits = (
         lines.groupBy(*_SPLIT)
-        .agg(F.min("ordinal").alias("first"), F.count("*").alias("lines"))
-        .withColumns({"file_id": _file_id(F.col("path")), "first_line": _first_line(F.col("path"))})
-        .withColumns({"shift": shift, "is_alone": F.col("path") == F.min("path").over(part)})
-        .withColumn("shift", F.when(F.col("is_alone"), F.col("shift")).otherwise(number_reused))
-        .select(*_SPLIT, "file_id", "shift")
+        .agg(F.min("ordinal").alias("first_ordinal"), F.count("*").alias("line_count"))
+        .withColumns({"file_id": _file_id(), "first_line": _first_line()})
+        .selectExpr(*_SPLIT, "file_id", f"{shift} AS shift")
     )
-    return lines.join(materialize(splits), _SPLIT).select(
-        "file_id",
-        (F.col("ordinal") + F.col("shift")).alias("line_no"),
-        *lines.drop(*_SPLIT, "ordinal").columns,
+    return lines.join(materialize(splits), _SPLIT).selectExpr(
+        "file_id", "ordinal + shift AS line_no", *lines.drop(*_SPLIT, "ordinal").columns
     )
 
 
@@ -104,6 +103,7 @@ def restore_deliveries(roster_lines: DataFrame, folder: str) -> None:
     )
     (
         roster_lines.withColumn("delivery", F.concat_ws("_from_", "file_id", first_line))
+        .repartition(shuffle_partitions(roster_lines.sparkSession), "delivery")
         .withColumn("text", text)
         .sortWithinPartitions("delivery", "line_no")
         .select("delivery", "text")

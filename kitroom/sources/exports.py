@@ -4,16 +4,17 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kitroom.functions.csv_fields import QUOTE, SEPARATOR
 from kitroom.schema import PLAYER_COLUMNS, PLAYER_TYPES, columns
 
 # The CSV dialect of roster files.
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
-    "sep": SEPARATOR,
-    "quote": QUOTE,
-    "escape": QUOTE,
+    "sep": ";",
+    "quote": '"',
+    "escape": '"',
+    # Left unset, this is the NUL character, which would then be lost next to a quote.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "dateFormat": "dd/MM/yyyy",
     "ignoreLeadingWhiteSpace": False,
@@ -26,7 +27,7 @@ _PLAYERS_PER_FILE = 1_000_000
 def write_players_csv(players: DataFrame, folder: str) -> None:
     """Write the nine player columns to a new folder of CSV files, each with a header."""
     writer = players.select(*PLAYER_COLUMNS).write.options(**_DIALECT)
-    writer.option("maxRecordsPerFile", _PLAYERS_PER_FILE).csv(folder, emptyValue=QUOTE * 2)
+    writer.option("maxRecordsPerFile", _PLAYERS_PER_FILE).csv(folder, emptyValue='""')
 
 
 def read_players_csv(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kitroom.cutoff import parse_cutoff
+from kitroom.days import parse_day
 from kitroom.functions.rules import PLAYER_RULES, breaks_any
 from kitroom.league import DEFAULT_CUTOFF
 from kitroom.operators import reports
@@ -29,7 +29,7 @@ def follow_analysis(
     ranks and stores all groups.
     """
     store = Store(spark, output)
-    signings = reports.recent_signings(read_feed(spark, inbox, "players"), parse_cutoff(cutoff))
+    signings = reports.recent_signings(read_feed(spark, inbox, "players"), parse_day(cutoff))
     numbers = read_table(spark, data_dir, "shirt_numbers")
     totals = reports.group_totals(reports.section_entries(signings, numbers))
 

@@ -33,12 +33,9 @@ def follow_capacity(
 
 def _raise_alerts(members: DataFrame, changes: Transaction, inserts: DataFrame) -> None:
     """A team is alerted by its 89th distinct name at the latest, so only those are followed."""
-    first_inserts = (
-        not_matching(inserts, changes.read(ALERTS, if_new=_ALERT_SCHEMA), "equipo")
-        .groupBy("equipo", "nombre")
-        .agg(F.min("seq").alias("seq"))
-    )
-    early = materialize(first_rows(first_inserts, ["equipo"], ["seq"], SAFE_SQUAD_SIZE + 1))
+    first_inserts = inserts.groupBy("equipo", "nombre").agg(F.min("seq").alias("seq"))
+    early = first_rows(first_inserts, ["equipo"], ["seq"], SAFE_SQUAD_SIZE + 1)
+    early = materialize(not_matching(early, changes.read(ALERTS, if_new=_ALERT_SCHEMA), "equipo"))
 
     registered = changes.read(_REGISTRATIONS, if_new=_ALERT_SCHEMA)
     known = members.unionByName(registered.select(members.columns))

@@ -45,9 +45,9 @@ def follow_request_matches(
 def _pair(stored_names: DataFrame, changes: Transaction, batch: DataFrame) -> None:
     fresh = materialize(not_matching(batch, matching(stored_names, batch, "nombre"), "nombre"))
     changes.append(_MESSAGES, fresh)
-    messages = changes.read(_MESSAGES, only=fresh.select("nombre"))
-    requests = messages.where("is_request").select(
-        "seq", "sent_at", F.col("nombre").alias("jugador"), "dorsal"
-    )
-    paired = match_requests(requests, messages.where(~F.col("is_request")), MATCH_WITHIN)
+    messages, is_request = changes.read(_MESSAGES), F.col("is_request")
+    requests = materialize(matching(messages.where(is_request), fresh, "nombre"))
+    inserts = matching(messages.where(~is_request), requests, "nombre")
+    requests = requests.selectExpr("seq", "sent_at", "nombre AS jugador", "dorsal")
+    paired = match_requests(requests, inserts, MATCH_WITHIN)
     changes.upsert(MATCHES, paired.drop("sent_at"), "seq")

@@ -64,6 +64,19 @@ def check_functional_dependency(tables):
             yield pick(rows[0], "equipo", "dorsal", holders=len(rows), **ends)
 
 
+def audit_registry(tables):
+    numbers, clashes = tables["shirt_numbers"], check_functional_dependency(tables)
+    counts = Counter(("players", *rule) for row in tables["players"] for rule in broken_rules(row))
+    in_number_table = {
+        ("range", "dorsal"): sum(row["dorsal"] not in range(1, 100) for row in numbers),
+        ("foreign_key", "jugador"): _unknown(tables, "shirt_numbers", "jugador").total(),
+        ("taken", "dorsal"): sum(clash["holders"] - 1 for clash in clashes),
+    }
+    counts.update({("shirt_numbers", *rule): count for rule, count in in_number_table.items()})
+    for (table, rule, column), count in (+counts).items():
+        yield {"table_name": table, "rule": rule, "column_name": column, "n_rows": count}
+
+
 def position_preferences(tables):
     rows = complete(tables["player_inserts"], "posicion")
     for position, count in Counter(row["posicion"] for row in rows).items():

@@ -186,3 +186,7 @@ def load_violations(tables):
         shown = row["text"] | {"line": row["line"], "dorsal": None}
         for rule, column in found:
             yield pick(row, *PLACE, rule=rule, column_name=column, bad_value=shown[column])
+
+
+def csv_multiline_round_trip(tables):
+    return [pick(player, *COLUMNS) for player in tables["players"]]

@@ -44,6 +44,19 @@ def allocate_exhausted(tables):
             }
 
 
+def allocate_by_pool(tables):
+    for team, squad in _teams(afresh(tables)):
+        for pool, rows in grouped(squad, lambda row: (*preferred(row["posicion"]), 0)[0]).items():
+            numbers = [row["dorsal"] for row in rows]
+            yield {
+                "equipo": team,
+                "pool": pool,
+                "preferred": sum(number in range(13) for number in numbers),
+                "fallback": sum(number in FALLBACK for number in numbers),
+                "unnumbered": numbers.count(None),
+            }
+
+
 def allocate_custom_policies(tables):
     for name, rows in grouped(tables["number_policies"], "policy_name").items():
         if all(number in range(1, 100) for row in rows for number in row["preferred"]):

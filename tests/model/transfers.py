@@ -1,6 +1,7 @@
 """Applying transfers one after another."""
 
 from collections import Counter, defaultdict
+from datetime import date
 
 from tests.model.reports import report_by_team
 from tests.model.rules import COLUMNS, complete, first_free, grouped, numbered, pick
@@ -60,6 +61,12 @@ def player_team_history(tables):
             yield pick(player, "nombre", spell=spell, equipo=team, valid_from=start, valid_to=end)
 
 
+def squads_as_of(tables, day=date(2024, 1, 1)):
+    for spell in complete(player_team_history(tables), "equipo"):
+        if (spell["valid_from"] or date.min) <= day < (spell["valid_to"] or date.max):
+            yield pick(spell, "equipo", "nombre", "valid_from", "valid_to")
+
+
 def transfer_and_renumber(tables):
     players = {player["nombre"]: player for player in numbered(tables)}
     holders = defaultdict(Counter)

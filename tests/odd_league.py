@@ -119,7 +119,7 @@ class _League:
 
     def transfer(self):
         name = self.sometimes(self.random.choice(self.stored[:200]), "a", share=0.3)
-        day = date(2023, 7, 1) + timedelta(days=self.random.randrange(30))
+        day = date(2023, 12, 15) + timedelta(days=self.random.randrange(30))
         return {
             "nombre": self.sometimes(name, None, "New 1", share=0.05),
             "fichado": self.sometimes(day, None, date(1960, 1, 1)),

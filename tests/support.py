@@ -13,8 +13,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from kitroom.schema import TABLES
+from kitroom.schema import PLAYER_COLUMNS, TABLES
 
 
 def sample_dir(name: str = "sf0.001") -> str:
@@ -53,9 +54,35 @@ def player(seq: int, **changes) -> dict:
     } | changes
 
 
-def rows_of(frame: DataFrame) -> list[dict]:
+def write_deliveries(folder: Path, files: dict[int, Iterable[str]]) -> str:
+    """Write roster files by number, each with a header before the given lines."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for file_id, lines in files.items():
+        text = "\n".join([";".join(PLAYER_COLUMNS), *lines, ""])
+        (folder / f"roster-{file_id}.csv").write_bytes(text.encode())
+    return str(folder)
+
+
+def line(name: str, team: str = "Norte", position: str = "Pivote") -> str:
+    """The roster line of a valid player."""
+    return f"{name};{position};25;1.80;derecho;01/08/2022;;1000;{team}"
+
+
+def frame(spark: SparkSession, schema: StructType | str, rows: Iterable[dict | tuple]) -> DataFrame:
+    """A DataFrame of dictionaries or tuples."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+
+
+def values(rows: DataFrame, column: str, order: str | None = None) -> list:
+    """One column's values, sorted by themselves or by another column."""
+    return [row[column] for row in sorted(rows_of(rows), key=lambda row: row[order or column])]
+
+
+def rows_of(rows: DataFrame) -> list[dict]:
     """A DataFrame's rows as dictionaries."""
-    return frame.toArrow().to_pylist()
+    return rows.toArrow().to_pylist()
 
 
 def assert_same_rows(actual: DataFrame | Iterable[dict], expected: Iterable[dict]) -> None:
