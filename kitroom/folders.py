@@ -15,11 +15,9 @@ class Folder:
         self._location = self._files.makeQualified(location)
         self.path = self._location.toString()
 
-    def names(self) -> list[str]:
-        """The sorted names of the folder's entries; none if the folder is missing."""
-        if not self._files.exists(self._location):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
+    def has(self, name: str) -> bool:
+        """Whether the folder has an entry of this name."""
+        return self._files.exists(self._child(name))
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

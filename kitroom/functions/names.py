@@ -5,6 +5,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from kitroom.league import NOT_CLUBS
+
 
 def _decompose(text: Column | str) -> Column:
     """Unicode form NFD, which Spark has no function for. Arrow does it a batch at a time."""
@@ -22,6 +24,11 @@ def fold(name: Column | str) -> Column:
     return F.trim(F.regexp_replace(F.lower(unaccented), r"\p{IsWhite_Space}+", " "))
 
 
-def cut_out(name: Column, start: Column, end: Column) -> Column:
-    """The name without the code points from offset ``start`` up to, but not including, ``end``."""
-    return F.concat(F.left(name, start), F.substr(name, end + 1))
+def without_character(name: Column, offset: Column) -> Column:
+    """The name without the code point at ``offset``, counted from 0; past the end, unchanged."""
+    return F.concat(F.left(name, offset), F.substr(name, offset + 2))
+
+
+def club_of(team: str) -> Column:
+    """The team, or null if it only stands for having no club."""
+    return F.when(~F.col(team).isin(*NOT_CLUBS), F.col(team))

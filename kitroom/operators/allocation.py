@@ -8,11 +8,11 @@ free fallback number.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kitroom.functions.number_sets import empty_set, free_in_pool, free_in_range
-from kitroom.functions.positions import pool_numbers, pool_of, preferred_numbers
+from kitroom.functions.positions import NUMBERS_BY_POOL, pool_numbers, pool_of, preferred_numbers
 from kitroom.league import FALLBACK_NUMBERS, NO_NUMBER_MESSAGE, POOLS
 from kitroom.operators.skew import matching
 from kitroom.operators.squads import with_numbers
@@ -28,11 +28,17 @@ def first_candidate(preferred: Column) -> Column:
     return F.coalesce(F.get(preferred, 0), F.lit(FALLBACK_NUMBERS[0]))
 
 
+def teamless_number() -> Column:
+    """The number of a player without a team, which never depends on others; null for the rest."""
+    return F.when(F.isnull("equipo"), first_candidate(preferred_numbers("posicion")))
+
+
 def allocate(
     newcomers: DataFrame,
     order: Sequence[str] = ("seq",),
     held: DataFrame | None = None,
-    takes: str = "true",
+    eligible: Column | None = None,
+    all_fit: bool = False,
 ) -> DataFrame:
     """Add ``dorsal`` to every newcomer: their shirt number, or null if none is left.
 
@@ -40,10 +46,11 @@ def allocate(
         newcomers: rows with ``equipo`` and ``posicion``.
         order: columns that identify a row and give its order of arrival.
         held: the numbers that teams hold already, from ``squads.held_numbers``.
-        takes: the SQL condition of rows that keep their number. The others are told the number
-            they would get, which stays free for those behind them.
+        eligible: which rows are numbered; by default all. The others pass through without one.
+        all_fit: no team overflows, so none is large and one shuffle can be saved.
     """
-    queues = _form_queues(newcomers.withColumn("_pool", pool_of("posicion")), order, takes)
+    pool = pool_of("posicion") if eligible is None else F.when(eligible, pool_of("posicion"))
+    queues = _form_queues(newcomers.withColumn("_pool", pool), order, screen=not all_fit)
     if held is None:
         queues = queues.withColumns({"held": empty_set(), "_fallback": F.lit(None)})
     else:
@@ -52,19 +59,20 @@ def allocate(
         queues = queues.join(held, ["_queue", "equipo"], "left")
 
     fallback = F.get(F.coalesce("_fallback", F.expr(_WHOLE_FALLBACK)), "_missed_ahead")
-    missed_out = f"({takes}) AND _preferred IS NULL"
-    number = F.when(F.isnull("equipo"), first_candidate(pool_numbers("_pool"))).when(
+    is_teamless = F.isnull("equipo") & F.isnotnull("_pool")
+    number = F.when(is_teamless, first_candidate(pool_numbers("_pool"))).when(
         F.col("_in_time"), F.coalesce("_preferred", fallback)
     )
+    team = ("_queue", "equipo")
     return (
-        queues.withColumn("_pool_ahead", _count_ahead(takes, order, "_queue", "equipo", "_pool"))
+        queues.withColumn("_pool_ahead", _count_ahead([*team, "_pool"], order))
         .withColumn("_preferred", F.get(free_in_pool("_pool"), "_pool_ahead"))
-        .withColumn("_missed_ahead", _count_ahead(missed_out, order, "_queue", "equipo"))
+        .withColumn("_missed_ahead", _count_ahead(team, order, "_preferred IS NULL"))
         .select(*newcomers.columns, number.alias("dorsal"))
     )
 
 
-def _count_ahead(condition: str, order: Sequence[str], *group: str) -> Column:
+def _count_ahead(group: Sequence[str], order: Sequence[str], condition: str = "true") -> Column:
     return F.expr(f"""
         count_if({condition}) OVER (
           PARTITION BY {", ".join(group)} ORDER BY {", ".join(order)}
@@ -72,7 +80,7 @@ def _count_ahead(condition: str, order: Sequence[str], *group: str) -> Column:
     """)
 
 
-def _form_queues(newcomers: DataFrame, order: Sequence[str], takes: str) -> DataFrame:
+def _form_queues(newcomers: DataFrame, order: Sequence[str], screen: bool) -> DataFrame:
     """Bring together those teammates who can still get a number, and leave the rest spread out.
 
     Each team and pool is first dealt into one lane per shuffle partition. A player who is too late
@@ -80,18 +88,43 @@ def _form_queues(newcomers: DataFrame, order: Sequence[str], takes: str) -> Data
     queue, however large the team. The leading hash also makes the sorts compare numbers, not names.
     """
     lane = F.pmod(F.xxhash64(*order), F.lit(shuffle_partitions(newcomers.sparkSession)))
-    ahead = _count_ahead(takes, order, "_lane", "equipo", "_pool")
+    lanes = newcomers.withColumn("_lane", F.xxhash64("equipo", "_pool", lane))
+    in_time = F.isnotnull("equipo") & F.isnotnull("_pool")
+    if screen:
+        lanes = lanes.repartition("_lane")
+        in_time &= _count_ahead(["_lane", "equipo", "_pool"], order) < _MOST_NUMBERS_PER_POOL
     return (
-        newcomers.withColumn("_lane", F.xxhash64("equipo", "_pool", lane))
-        .repartition("_lane")
-        .withColumn("_in_time", F.isnotnull("equipo") & (ahead < _MOST_NUMBERS_PER_POOL))
-        .withColumn(
-            "_queue", F.when(F.col("_in_time"), F.xxhash64("equipo")).otherwise(F.col("_lane"))
-        )
+        lanes.withColumn("_in_time", in_time)
+        .withColumn("_queue", F.expr("if(_in_time, xxhash64(equipo), _lane)"))
         .repartition("_queue", "equipo")
     )
 
 
+def closed_pools(numbered: DataFrame, held: DataFrame) -> DataFrame:
+    """The pools for which a team has no number left after allocating to ``numbered``.
+
+    ``closed_at`` is the ``seq`` of the player who took the last one, null if there never was any.
+    """
+    given = (
+        numbered.dropna(subset=["equipo", "dorsal"])
+        .groupBy("equipo")
+        .agg(F.collect_list(F.struct("dorsal", "seq")).alias("given"))
+    )
+    is_fallback = f"shirt.dorsal >= {FALLBACK_NUMBERS[0]}"
+    is_candidate = f"{is_fallback} OR array_contains(own, shirt.dorsal)"
+    return (
+        held.join(given, "equipo", "full")
+        .withColumn("given", F.coalesce("given", F.array()))
+        .withColumn("spare", F.size(free_in_range(FALLBACK_NUMBERS)))
+        .where(f"size(filter(given, shirt -> {is_fallback})) = spare")
+        .withColumn("pool", F.explode(F.map_keys(F.expr(NUMBERS_BY_POOL))))
+        .withColumn("own", free_in_pool("pool"))
+        .withColumn("taken", F.expr(f"filter(given, shirt -> {is_candidate})"))
+        .where("size(taken) = size(own) + spare")
+        .selectExpr("equipo", "pool", "array_max(taken.seq) AS closed_at")
+    )
+
+
 def exhausted_teams(players: DataFrame) -> DataFrame:
     """The teams that run out of numbers in a bulk load, with the first player left without one."""
     sizes = players.groupBy("equipo").count()
@@ -111,7 +144,7 @@ def exhausted_teams(players: DataFrame) -> DataFrame:
 
 
 def allocation_by_pool(players: DataFrame) -> DataFrame:
-    """Per team and pool, how many players a bulk load serves from the pool, later, or not at all."""
+    """Per team and pool, how many players get a preferred number, a fallback number or none."""
     number = F.col("dorsal")
     return (
         allocate(players.where(F.isnotnull("equipo")))

@@ -7,6 +7,7 @@ on average, so the number of passes grows only with the logarithm of its size.
 """
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,9 @@ from pyspark.sql import functions as F
 from kitroom.operators.skew import join_aggregate
 from kitroom.scratch import materialize
 
+# At Spark's default Arrow batch size, a task holds at most a million links at a time.
+_BATCHES_IN_MEMORY = 100
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For text links ``(a, b)``: every ``node``, the least node of its ``component``, its ``size``.
@@ -35,7 +39,9 @@ def connected_components(links: DataFrame) -> DataFrame:
                 "node", F.coalesce("final_name", "name").alias("name")
             )
         )
-    summary = final.groupBy("name").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    summary = final.groupBy("name").agg(
+        F.min("node").alias("component"), F.count("*").alias("size")
+    )
     return join_aggregate(final, summary, "name").select("node", "component", "size")
 
 
@@ -58,23 +64,24 @@ def _piece_names(links: DataFrame, seed: int) -> DataFrame:
                 root = root[root]
         return root
 
-    def name_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (batches := list(batches)):
-            return
-        held = pa.Table.from_batches(batches)
+    def name_pieces(held: pa.Table) -> pa.RecordBatch:
         ends = pa.concat_arrays(held["a"].chunks + held["b"].chunks).dictionary_encode()
         codes, hashes = ends.indices.to_numpy(), np.empty(len(ends.dictionary), np.int64)
         hashes[codes] = np.concatenate([held["hash_a"], held["hash_b"]])
         by_hash = np.argsort(hashes)
         nodes = ends.dictionary.take(by_hash)
         root = least_connected(*np.split(np.argsort(by_hash)[codes], 2), len(nodes))
-        yield pa.record_batch({"node": nodes, "name": nodes.take(root)})
+        return pa.record_batch({"node": nodes, "name": nodes.take(root)})
+
+    def name_in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while portion := list(islice(batches, _BATCHES_IN_MEMORY)):
+            yield name_pieces(pa.Table.from_batches(portion))
 
     hashed = links.select(
         "a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"hash_{end}") for end in "ab")
     )
     return (
-        hashed.mapInArrow(name_pieces, "node string, name string")
+        hashed.mapInArrow(name_in_portions, "node string, name string")
         .groupBy("node")
         .agg(F.min_by("name", F.xxhash64(F.lit(seed), "name")).alias("name"))
     )

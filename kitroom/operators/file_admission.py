@@ -52,7 +52,7 @@ def judge_files(lines: DataFrame, players: DataFrame, held: DataFrame) -> DataFr
     return files.join(_settle(materialize(claims)), "file_id", "left").select(
         "file_id",
         "records",
-        F.when(is_sound, F.coalesce("outcome", F.lit(LOADED))).otherwise(BAD_RECORD).alias("outcome"),
+        F.coalesce(F.when(~is_sound, BAD_RECORD), "outcome", F.lit(LOADED)).alias("outcome"),
         F.when(is_sound, F.col("cause")).otherwise(bad_line).alias("cause"),
     )
 

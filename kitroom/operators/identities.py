@@ -10,8 +10,8 @@ records are linked if one of these holds:
   - all five of those traits are equal, missing values included;
 * their names differ by a slip in one word, and position, age, height and signing date all agree.
 
-Each rule is a *match key*. Records with the same key are linked to the least of them, never to
-each other, and a person is a connected component of the links.
+Each rule is a *match key* of two hashes. Records with the same key are linked to the least of them,
+never to each other, and a person is a connected component of the links.
 """
 
 from itertools import combinations
@@ -19,8 +19,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kitroom.functions.names import cut_out, fold
-from kitroom.league import NOT_CLUBS
+from kitroom.functions.names import club_of, fold, without_character
 from kitroom.operators.components import connected_components
 from kitroom.operators.skew import join_aggregate
 from kitroom.scratch import materialize
@@ -40,9 +39,9 @@ def resolve_identities(records: DataFrame) -> DataFrame:
     described = materialize(records.withColumn("words", F.sort_array(words)))
     named = described.where(F.size("words") > 0)
     keys = materialize(_same_name_keys(named).unionByName(_slip_keys(named)))
-    leaders = keys.groupBy("key").agg(F.min("record_id").alias("leader"))
+    leaders = keys.groupBy("block", "key").agg(F.min("record_id").alias("leader"))
     links = (
-        join_aggregate(keys, leaders, "key")
+        join_aggregate(keys, leaders, "block", "key")
         .where(F.col("record_id") != F.col("leader"))
         .select(F.col("record_id").alias("a"), F.col("leader").alias("b"))
         .distinct()
@@ -55,15 +54,10 @@ def resolve_identities(records: DataFrame) -> DataFrame:
     )
 
 
-def _key(rule: str, *values: Column | str) -> Column:
-    parts = (F.col(value) if isinstance(value, str) else value for value in values)
-    return F.to_json(F.array(F.lit(rule), *(part.cast("string") for part in parts)))
-
-
-def _full_key(rule: str, name: Column | str, *values: Column | str) -> Column:
-    """A key that exists only if none of its values is missing."""
-    is_complete = F.least(F.lit(True), *map(F.isnotnull, values))
-    return F.when(is_complete, _key(rule, name, *values))
+def _key(rule: int, *values: str) -> str:
+    """A hash that exists only if none of its values is missing."""
+    is_complete = " AND ".join(f"{value} IS NOT NULL" for value in values)
+    return f"if({is_complete}, xxhash64({rule}, {', '.join(values)}), NULL)"
 
 
 def _with_company(rows: DataFrame, block: Column, differing: Column) -> DataFrame:
@@ -78,18 +72,18 @@ def _with_company(rows: DataFrame, block: Column, differing: Column) -> DataFram
 
 
 def _same_name_keys(named: DataFrame) -> DataFrame:
-    clubs = [F.when(~F.col(c).isin(*NOT_CLUBS), F.col(c)) for c in ("equipo", "equipo_anterior")]
-    keys = [
-        *(
-            _full_key(str(index), "words", *traits)
-            for index, traits in enumerate(combinations(_TRAITS, _TRAITS_TO_AGREE))
-        ),
-        *(_full_key("club", "words", "posicion", "altura", club) for club in clubs),
-        _key("copy", "words", *_TRAITS),
-    ]
+    rules = [*combinations(_TRAITS, _TRAITS_TO_AGREE), ("all_traits",)]
+    keys = [_key(index, *traits) for index, traits in enumerate(rules)]
+    keys += [_key(len(rules), "posicion", "altura", club) for club in ("club", "previous_club")]
+    derived = {
+        "all_traits": F.to_json(F.struct(*_TRAITS)),
+        "club": club_of("equipo"),
+        "previous_club": club_of("equipo_anterior"),
+    }
     return (
         _with_company(named, F.col("words"), F.col("record_id"))
-        .select("record_id", F.explode(F.array(*keys)).alias("key"))
+        .withColumns(derived)
+        .selectExpr("record_id", "block", f"explode(array({', '.join(keys)})) AS key")
         .where(F.isnotnull("key"))
     )
 
@@ -101,13 +95,9 @@ def _slip_keys(named: DataFrame) -> DataFrame:
         named.where(F.size("words") > 1)
         .dropna(subset=list(_PROFILE))
         .withColumn("word", F.explode("words"))
-        .withColumn("others", F.md5(F.array_join(F.array_remove("words", word), " ")))
     )
     return (
-        _with_company(per_word, F.struct("others", *_PROFILE), word)
+        _with_company(per_word, F.struct(F.array_remove("words", word), *_PROFILE), word)
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.length(word))))
-        .select(
-            "record_id",
-            _key("slip", "others", cut_out(word, offset, offset + 1), *_PROFILE).alias("key"),
-        )
+        .select("record_id", "block", F.xxhash64(without_character(word, offset)).alias("key"))
     )

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kitroom.functions.positions import pool_of
 from kitroom.functions.rules import PLAYER_RULES, breaks_any
-from kitroom.operators.allocation import allocate
-from kitroom.operators.skew import matching, not_matching
+from kitroom.operators.allocation import allocate, closed_pools, teamless_number
+from kitroom.operators.skew import join_aggregate, matching, not_matching
 from kitroom.operators.squads import held_numbers, with_numbers
 from kitroom.operators.validation import with_name_clashes
 from kitroom.schema import PLAYER_COLUMNS
@@ -35,15 +36,14 @@ def judge_inserts(inserts: DataFrame, players: DataFrame, held: DataFrame) -> Da
     Only teams that gain a taker are numbered again.
     """
     invalid = breaks_any(PLAYER_RULES)
-    stored = matching(players.select("nombre"), inserts, "nombre")
     flagged = (
-        with_name_clashes(inserts, stored, ["seq"], eligible=~invalid)
+        with_name_clashes(inserts, players, ["seq"], eligible=~invalid)
         .withColumn("refusal", F.when(invalid, "invalid").when(F.col("is_stored"), "duplicate"))
         .withColumn("takes", F.isnull("refusal") & ~F.col("is_repeat"))
     )
-    numbered = materialize(allocate(flagged, held=held, takes="takes"))
+    numbered = materialize(allocate(flagged, held=held, eligible=F.col("takes")))
     while True:
-        viable = materialize(_first_viable_of_contested_names(numbered))
+        viable = materialize(_first_viable(numbered, held))
         new_takers = viable.where(~F.col("takes") & F.isnotnull("equipo"))
         if new_takers.isEmpty():
             break
@@ -57,15 +57,20 @@ def judge_inserts(inserts: DataFrame, players: DataFrame, held: DataFrame) -> Da
     )
     return (
         numbered.join(viable.select("nombre", F.col("seq").alias("stored_seq")), "nombre", "left")
+        .withColumn("dorsal", F.coalesce("dorsal", teamless_number()))
         .withColumn("outcome", outcome)
         .withColumn("dorsal", F.when(F.col("outcome") == "stored", F.col("dorsal")))
         .select(*inserts.columns, "outcome", "dorsal")
     )
 
 
-def _first_viable_of_contested_names(numbered: DataFrame) -> DataFrame:
+def _first_viable(numbered: DataFrame, held: DataFrame) -> DataFrame:
+    """Per contested name, the first insert that has a number or would get one by taking."""
+    contested = numbered.where("is_contested AND refusal IS NULL")
+    closed = closed_pools(numbered, held).withColumn("is_closed", F.lit(True))
     return (
-        numbered.where(F.col("is_contested") & F.isnull("refusal") & F.isnotnull("dorsal"))
+        join_aggregate(contested.withColumn("pool", pool_of("posicion")), closed, "equipo", "pool")
+        .where("if(takes, dorsal IS NOT NULL, is_closed IS NULL OR seq < closed_at)")
         .groupBy("nombre")
         .agg(F.min(F.struct("seq", "takes", "equipo")).alias("first"))
         .select("nombre", "first.*")
@@ -79,7 +84,7 @@ def _add_takers(numbered: DataFrame, new_takers: DataFrame, held: DataFrame) ->
         .withColumn("takes", F.coalesce("promoted", "takes"))
         .drop("promoted", "dorsal")
     )
-    renumbered = allocate(affected, held=held, takes="takes")
+    renumbered = allocate(affected, held=held, eligible=F.col("takes"))
     return not_matching(numbered, new_takers, "equipo").unionByName(renumbered)
 
 

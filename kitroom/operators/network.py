@@ -1,21 +1,17 @@
 """The signing network: clubs, linked by the players who moved between them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kitroom.league import NOT_CLUBS
+from kitroom.functions.names import club_of
 from kitroom.operators.components import connected_components
 from kitroom.operators.pagerank import pagerank
 from kitroom.scratch import materialize
 
 
-def _club(team: str) -> Column:
-    return F.when(~F.col(team).isin(*NOT_CLUBS), F.col(team))
-
-
 def club_links(players: DataFrame) -> DataFrame:
     """The number of moves from ``origin`` to ``target``, and a weightless self-link per club."""
-    old, new = _club("equipo_anterior"), _club("equipo")
+    old, new = club_of("equipo_anterior"), club_of("equipo")
     links = (
         F.struct(origin.alias("origin"), target.alias("target"))
         for origin, target in ((old, new), (old, old), (new, new))

@@ -1,6 +1,6 @@
 """Shirt numbers supplied from outside, which no teammate may hold."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kitroom.functions.rules import NUMBER_RULES, Rule, breaks_any
@@ -16,22 +16,21 @@ def _with_stored_facts(
     """What the stored tables say about each request, and the first request of its player."""
     teams = players.select(F.col("nombre").alias("jugador"), "equipo", F.lit(True).alias("known"))
     own_numbers = numbers.select("jugador", F.col("dorsal").alias("own_number"))
-    requesters = (
+    requesters = materialize(
         requests.groupBy("jugador")
         .agg(F.min("seq").alias("first_seq"))
         .join(matching(teams, requests, "jugador"), "jugador", "left")
         .join(matching(own_numbers, requests, "jugador"), "jugador", "left")
     )
-    requesters = materialize(requesters)
     holders = (
         matching(worn, requesters, "equipo")
         .groupBy("equipo", "dorsal")
         .agg(F.sum("holders").alias("holders"))
     )
     holds_it = F.col("own_number").eqNullSafe(F.col("dorsal")).cast("int")
-    facts = join_aggregate(requests.join(requesters, "jugador", "left"), holders, "equipo", "dorsal")
+    with_teams = requests.join(requesters, "jugador", "left")
     return materialize(
-        facts.select(
+        join_aggregate(with_teams, holders, "equipo", "dorsal").select(
             *requests.columns,
             "equipo",
             "first_seq",
@@ -97,7 +96,7 @@ def judge_requests(
 
 
 def _any_earlier(requests: str, condition: str) -> str:
-    """Some ``other`` element of the array ``requests`` precedes this row and meets the condition."""
+    """Some ``other`` in the array ``requests`` precedes this row and meets the condition."""
     return f"exists({requests}, other -> other.seq < seq AND {condition})"
 
 
@@ -107,16 +106,17 @@ def _grant_in_order(eligible: DataFrame) -> DataFrame:
     At most 98 players can have been given another number, so a number always goes to one of the
     first 99 to ask for it. That bounds each contest at 99 x 99 requests, however many were sent.
     """
-
-    def grant_if_free(grants: Column, request: Column) -> Column:
-        player_served = F.array_contains(grants["jugador"], request["jugador"])
-        number_gone = F.array_contains(grants["dorsal"], request["dorsal"])
-        return F.when(player_served | number_gone, grants).otherwise(F.array_append(grants, request))
-
+    grant_if_free = """
+        aggregate(queue, slice(queue, 1, 0), (grants, request) ->
+          if(array_contains(grants.jugador, request.jugador)
+               OR array_contains(grants.dorsal, request.dorsal),
+             grants,
+             array_append(grants, request)))
+    """
     queue = F.sort_array(F.collect_list(F.struct("seq", "jugador", "dorsal")))
     return (
         _first_askers(eligible, "contest", len(SHIRT_NUMBERS))
         .groupBy("contest")
         .agg(queue.alias("queue"))
-        .select("contest", F.aggregate("queue", F.slice("queue", 1, 0), grant_if_free).alias("grants"))
+        .selectExpr("contest", f"{grant_if_free} AS grants")
     )

@@ -93,7 +93,8 @@ def _extrapolate(iterates: DataFrame) -> tuple[DataFrame, float]:
     # The plain last step competes too, since only that is certain to make progress.
     choices = [best / best.sum(), np.eye(len(steps))[-1]]
     mixed = [F.expr(mix(weights, changes)) for weights in choices]
-    summaries = iterates.agg(*(F.struct(F.sum(F.abs(x)), F.min(x), F.max(x)) for x in mixed)).first()
+    extents = [F.struct(F.sum(F.abs(change)), F.min(change), F.max(change)) for change in mixed]
+    summaries = iterates.agg(*extents).first()
     weights, (_, low, high) = min(zip(choices, summaries), key=lambda pair: pair[1][0] or 0.0)
     low, high = min(low or 0.0, 0.0), max(high or 0.0, 0.0)
     start = F.expr(mix(weights, [f"x{step + 1}" for step in steps])).alias("x0")

@@ -30,7 +30,7 @@ def allocate_under_policies(players: DataFrame, policies: DataFrame) -> DataFram
     """One row per usable policy and player, with the number that a bulk load would give them.
 
     Teams are queued once. Only then are they repeated per policy, so no shuffle grows with the
-    number of policies.
+    number of policies. Each policy multiplies the result, so they are few enough to list in order.
     """
     usable = materialize(
         not_matching(policies, policy_faults(policies), "policy_name")

@@ -28,11 +28,9 @@ def judge_records(
         is_duplicate.alias("is_duplicate"),
         F.coalesce("defect", F.when(is_duplicate, "duplicate")).alias("outcome"),
     )
-    admitted = F.isnull("outcome")
     numbering = F.when(F.isnull("dorsal"), "no_number").otherwise("stored")
-    return allocate(flagged, RECORD_ORDER, held, takes="outcome IS NULL").withColumns(
-        {"dorsal": F.when(admitted, F.col("dorsal")), "outcome": F.coalesce("outcome", numbering)}
-    )
+    numbered = allocate(flagged, RECORD_ORDER, held, eligible=F.isnull("outcome"))
+    return numbered.withColumn("outcome", F.coalesce("outcome", numbering))
 
 
 def record_violations(judged: DataFrame) -> DataFrame:

@@ -168,10 +168,10 @@ def analysis_per_request(players: DataFrame, numbers: DataFrame, requests: DataF
 
     backwards = Window.partitionBy(*_GROUP).orderBy(F.desc("period"))
     # A group's totals also stand for the periods before it in which the group has no signing.
-    unchanged_from = F.lead("period", 1, 0).over(backwards) + 1
+    span = F.sequence(F.lead("period", 1, 0).over(backwards) + 1, "period")
     totals = (
         group_totals(entries, "period")
-        .select(*_GROUP, *merged_totals(backwards), F.sequence(unchanged_from, "period").alias("span"))
+        .select(*_GROUP, *merged_totals(backwards), span.alias("span"))
         .withColumn("period", F.explode("span"))
     )
     return (
@@ -195,9 +195,12 @@ def exclusions(players: DataFrame, numbers: DataFrame, cutoff: date) -> DataFram
         BY_TEAM: common.when(F.isnull("equipo"), "no_team"),
         BY_NUMBER: common.when(F.isnull("dorsal"), "no_number").when(is_high, "high_number"),
     }
+    per_section = [why.otherwise("counted").alias(str(section)) for section, why in reasons.items()]
+    # Only those whom no common reason excludes need their number looked up.
     return (
-        with_numbers(players, numbers)
-        .groupBy(*(reasons[section].otherwise("counted").alias(str(section)) for section in SECTIONS))
+        with_numbers(players.where(common.isNull()), numbers)
+        .unionByName(players.where(common.isNotNull()), allowMissingColumns=True)
+        .groupBy(*per_section)
         .count()
         .unpivot("count", None, "section", "reason")
         .groupBy(F.col("section").cast("int").alias("section"), "reason")

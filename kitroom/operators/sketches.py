@@ -37,7 +37,10 @@ def value_quantiles(players: DataFrame, cutoff: date) -> DataFrame:
 
 
 def teams_by_month(players: DataFrame) -> DataFrame:
-    """Per signing month, the number of teams that signed in it, and in it or later."""
+    """Per signing month, the number of teams that signed in it, and in it or later.
+
+    The running union sees one sketch per calendar month, which one task can always take.
+    """
     this_and_later_months = Window.orderBy(F.desc("mes_fichaje"))
     since = F.hll_union_agg("sketch").over(this_and_later_months)
     return (

@@ -8,7 +8,7 @@ have in common; every candidate fits exactly one.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kitroom.functions.names import cut_out
+from kitroom.functions.names import without_character
 from kitroom.operators.skew import matching
 
 # How the stored name differs from the unknown one, as the difference of their lengths.
@@ -18,7 +18,7 @@ _PATTERN = ("edit", "at", "common")
 
 
 def with_suggestions(unknown: DataFrame, name: str, players: DataFrame) -> DataFrame:
-    """Add the number of ``candidates`` and the least as ``suggestion`` to distinct unknown names."""
+    """For distinct unknown names, count the ``candidates`` and add the least as ``suggestion``."""
     per_pattern = (
         _patterns(_plausible_names(players, unknown, name), "nombre", longer=_LONGER)
         .groupBy(*_PATTERN)
@@ -41,7 +41,7 @@ def _patterns(names: DataFrame, column: str, longer: int) -> DataFrame:
 
     # Dropping any one of a run of equal characters gives the same text, so only its last counts.
     ends_run = F.substring(name, offset + 1, 1) != F.substring(name, offset + 2, 1)
-    shortened = cut_out(name, offset, offset + 1)
+    shortened = without_character(name, offset)
     patterns = F.when(offset == F.length(name), F.array(pattern(-longer, 0, name))).otherwise(
         F.array(
             pattern(_REPLACED, offset, shortened), F.when(ends_run, pattern(longer, 0, shortened))
@@ -61,7 +61,7 @@ def _plausible_names(players: DataFrame, unknown: DataFrame, column: str) -> Dat
     where patterns cost two texts per character.
     """
 
-    def outside_part(name: str, edit: Column) -> Column:
+    def outside_part(name: str, edit: Column | int = 0) -> Column:
         stored_length, part = F.length(name) + edit, F.col("part")
         start = F.floor(stored_length * part / _PARTS)
         end = F.floor(stored_length * (part + 1) / _PARTS)
@@ -69,7 +69,7 @@ def _plausible_names(players: DataFrame, unknown: DataFrame, column: str) -> Dat
         return F.xxhash64(stored_length, part, before, after).alias("key")
 
     each_part = F.explode(F.lit(list(range(_PARTS))))
-    stored = players.withColumn("part", each_part).select("nombre", outside_part("nombre", F.lit(0)))
+    stored = players.withColumn("part", each_part).select("nombre", outside_part("nombre"))
     wanted = (
         unknown.withColumn("part", each_part)
         .withColumn("edit", F.explode(F.lit(list(_EDITS))))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kitroom.functions.rules import NUMBER_RULES, PLAYER_RULES, Rule, breaks_any
 from kitroom.league import NUMBER_TAKEN_MESSAGE
-from kitroom.operators.skew import join_aggregate
+from kitroom.operators.skew import join_aggregate, matching
 from kitroom.operators.squads import with_numbers, worn_numbers
 from kitroom.schema import PLAYER_COLUMNS
 
@@ -43,27 +43,24 @@ def violations(
 
 
 def with_name_clashes(
-    rows: DataFrame,
-    stored: DataFrame,
-    order: Sequence[str],
-    name: str = "nombre",
-    eligible: Column | None = None,
+    rows: DataFrame, players: DataFrame, order: Sequence[str], eligible: Column
 ) -> DataFrame:
-    """Flag incoming rows that break a unique name key.
+    """Flag incoming rows that break the name key.
 
-    Adds ``is_stored`` (the name is in ``stored``), ``is_repeat`` (an earlier row has it) and
+    Adds ``is_stored`` (the name is in ``players``), ``is_repeat`` (an earlier row has it) and
     ``is_contested`` (it is stored or comes more than once). Only ``eligible`` rows claim a name,
     and the flags of the others mean nothing.
     """
     arrival = F.struct(*order) if len(order) > 1 else F.col(*order)
-    claims = rows.where(F.isnotnull(name) if eligible is None else F.isnotnull(name) & eligible)
+    stored = matching(players.select("nombre"), rows, "nombre").withColumn("_stored", F.lit(True))
     contested = (
-        claims.groupBy(name)
+        rows.where(F.isnotnull("nombre") & eligible)
+        .groupBy("nombre")
         .agg(F.min(arrival).alias("_first"), F.count("*").alias("_claims"))
-        .join(stored.select(name, F.lit(True).alias("_stored")), name, "left")
-        .where(F.isnotnull("_stored") | (F.col("_claims") > 1))
+        .join(stored, "nombre", "left")
+        .where("_stored OR _claims > 1")
     )
-    return join_aggregate(rows, contested, name).select(
+    return join_aggregate(rows, contested, "nombre").select(
         *rows.columns,
         F.isnotnull("_stored").alias("is_stored"),
         (arrival > F.col("_first")).eqNullSafe(True).alias("is_repeat"),

@@ -13,6 +13,7 @@ from kitroom.operators.file_admission import LOADED, judge_files
 from kitroom.operators.inserts import judge_inserts
 from kitroom.operators.number_requests import judge_requests
 from kitroom.operators.records import RECORD_ORDER, check_lines, is_record
+from kitroom.schema import PLAYER_COLUMNS
 from kitroom.scratch import materialize
 from kitroom.sources.deliveries import number_lines
 from kitroom.sources.registry import Registry
@@ -24,13 +25,15 @@ REFUSED_REQUESTS = "refused_requests"
 
 
 def take_in_files(registry: Registry, changes: Transaction, scanned: DataFrame) -> None:
-    """Store each scanned file whole or not at all, and record its outcome in ``deliveries``."""
-    lines = number_lines(scanned, check_lines)
+    """Store each new file whole or not at all, and record its outcome in ``deliveries``."""
+    lines = number_lines(scanned, check_lines, skip=delivery_outcomes(registry))
     held = registry.held_by_teams_of(lines)
     files = materialize(judge_files(lines, registry.players(), held))
     loaded = files.where(F.col("outcome") == LOADED)
-    records = lines.where(is_record()).join(loaded, "file_id", "left_semi").drop("line")
-    registry.add_players(changes, materialize(allocate(records, RECORD_ORDER, held)), RECORD_ORDER)
+    records = lines.where(is_record()).selectExpr(*RECORD_ORDER, *PLAYER_COLUMNS)
+    records = records.join(loaded, "file_id", "left_semi")
+    numbered = allocate(records, RECORD_ORDER, held, all_fit=True)
+    registry.add_players(changes, materialize(numbered), RECORD_ORDER)
     changes.append(DELIVERIES, files)
 
 

@@ -110,7 +110,7 @@ def load_and_analyse(
     players, numbers = registry.players(), registry.numbers()
     require_no_shared_numbers(players, numbers)
     analysis = registry.save("analysis", reports.analysis(players, numbers, day))
-    write_text(render(analysis), f"{output}/report_text/{registry.manifest['version']:08d}")
+    write_text(render(analysis), f"{output}/report_text/{registry.version:08d}")
     return analysis
 
 

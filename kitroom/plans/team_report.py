@@ -35,7 +35,8 @@ class TeamReport:
             with scratch_scope(store.spark), store.transaction() as changes:
                 changes.replace(_TOTALS, team_totals(players, cutoff))
                 changes.replace(_REPORT, rank_teams(changes.read(_TOTALS)))
-                changes.create(_OPENING_REPORT, changes.read(_REPORT).schema, changes.paths(_REPORT))
+                schema = changes.read(_REPORT).schema
+                changes.create(_OPENING_REPORT, schema, changes.paths(_REPORT))
 
     def take_in(self, transfers: DataFrame) -> None:
         """Update, add and remove rows for one batch of transfers."""
@@ -60,7 +61,7 @@ class TeamReport:
         """The batch's players with their new state, and the team that earlier batches gave them."""
         arriving = as_states(transfers).select("nombre", "last_move", "last_value")
         earlier = self._store.read(_MOVERS, only=arriving.select("nombre"), if_new=arriving.schema)
-        earlier = earlier.select(*arriving.columns, F.col("last_move.equipo").alias("previous_team"))
+        earlier = earlier.selectExpr(*arriving.columns, "last_move.equipo AS previous_team")
         states = merge_states(
             earlier.unionByName(arriving, allowMissingColumns=True),
             F.max("previous_team").alias("previous_team"),

@@ -63,11 +63,14 @@ def scan_deliveries(reader: DataFrameReader | DataStreamReader, folder: str) ->
     )
 
 
-def number_lines(scanned: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def number_lines(
+    scanned: DataFrame, parse: Callable[[DataFrame], DataFrame], skip: DataFrame | None = None
+) -> DataFrame:
     """Give scanned lines their ``file_id`` and their ``line_no``, counted from 1 in each file.
 
     A task knows a line's place only within its split. The lines are stored once, after the row-wise
-    step ``parse``, and a table with one row per split then shifts them into place.
+    step ``parse``, and a table with one row per split then shifts them into place. Files whose
+    ``file_id`` is in ``skip`` are left out.
     """
     lines = materialize(parse(scanned.withColumn("ordinal", F.monotonically_increasing_id())))
     shift = """
@@ -82,6 +85,8 @@ def number_lines(scanned: DataFrame, parse: Callable[[DataFrame], DataFrame]) ->
         .withColumns({"file_id": _file_id(), "first_line": _first_line()})
         .selectExpr(*_SPLIT, "file_id", f"{shift} AS shift")
     )
+    if skip is not None:
+        splits = splits.join(skip, "file_id", "left_anti")
     return lines.join(materialize(splits), _SPLIT).selectExpr(
         "file_id", "ordinal + shift AS line_no", *lines.drop(*_SPLIT, "ordinal").columns
     )

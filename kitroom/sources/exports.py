@@ -44,9 +44,10 @@ def write_by_month(signings: DataFrame, folder: str) -> DataFrame:
     Rebalancing gives a quiet month one file and splits a busy month over many tasks.
     """
     signings.hint("rebalance", "mes_fichaje").write.partitionBy("mes_fichaje").parquet(folder)
-    return signings.sparkSession.read.schema(signings.schema).parquet(folder).select(signings.columns)
+    written = signings.sparkSession.read.schema(signings.schema).parquet(folder)
+    return written.select(signings.columns)
 
 
 def write_text(lines: DataFrame, folder: str) -> None:
-    """Write ``(line_no, line)`` rows as UTF-8 text. The files, in name order, are the whole text."""
+    """Write ``(line_no, line)`` rows as UTF-8 files that, in name order, make the text."""
     lines.orderBy("line_no").select("line").write.text(folder)

@@ -86,12 +86,13 @@ class Registry(Store):
         """Append ``(jugador, dorsal)`` rows, which must come with the player's ``equipo``."""
         changes.append(NUMBERS, _conformed(numbers, NUMBERS))
         if _WORN in changes:
-            worn = numbers.select("equipo", "dorsal", F.lit(1).cast("long").alias("holders"))
+            worn = numbers.selectExpr("equipo", "dorsal", "1L AS holders")
             changes.append(_WORN, worn.where(F.isnotnull("equipo")))
 
     def rewrite(self, changes: Transaction, table: str, rows: DataFrame) -> None:
         """Replace all rows of one of the two tables."""
-        changes.replace(table, _conformed(rows, table))
+        changes.create(table, _SCHEMAS[table])
+        changes.append(table, _conformed(rows, table))
         changes.drop(_WORN)
 
 
@@ -114,10 +115,6 @@ def _with_arrival_offsets(rows: DataFrame, order: Sequence[str]) -> tuple[DataFr
 
 
 def _conformed(rows: DataFrame, table: str) -> DataFrame:
-    return rows.select(
-        *TABLES[table].names,
-        *(
-            name if name in rows.columns else F.lit(None).cast("long").alias(name)
-            for name in _ORIGINS[table].names
-        ),
-    )
+    """The declared columns and whichever origins the rows have. The others read as null."""
+    origins = [name for name in _ORIGINS[table].names if name in rows.columns]
+    return rows.selectExpr(*TABLES[table].names, *origins)

@@ -6,6 +6,7 @@ Work that stopped halfway is therefore never seen, and nothing is ever overwritt
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
@@ -36,6 +37,11 @@ class Snapshot:
         self.path = path
         self.manifest = manifest
 
+    @property
+    def version(self) -> int:
+        """The number of commits up to and including this one."""
+        return self.manifest["version"]
+
     def __contains__(self, table: str) -> bool:
         return table in self.manifest["tables"]
 
@@ -85,7 +91,7 @@ class Transaction(Snapshot):
         """Add rows to a table, creating it if need be."""
         if table not in self:
             self.create(table, rows.schema)
-        path = f"{self.path}/{table}/{self.manifest['version']:08d}-{uuid4().hex}"
+        path = f"{self.path}/{table}/{self.version:08d}-{uuid4().hex}"
         rows.write.parquet(path)
         self.manifest["tables"][table]["paths"].append(path)
 
@@ -99,7 +105,7 @@ class Transaction(Snapshot):
 
         Only the new rows are written; readers pick the latest of each key.
         """
-        self.append(table, rows.withColumn(_VERSION, F.lit(self.manifest["version"])))
+        self.append(table, rows.withColumn(_VERSION, F.lit(self.version)))
         self.manifest["tables"][table]["key"] = key
 
     def compact(self, table: str) -> None:
@@ -126,8 +132,8 @@ class Store(Snapshot):
     def __init__(self, spark: SparkSession, path: str):
         self._manifests = Folder(spark, f"{path}/_manifests")
         manifest = {"version": 0, "tables": {}, "marks": {}}
-        if published := [name for name in self._manifests.names() if name.endswith(".json")]:
-            manifest = json.loads(self._manifests.read_text(published[-1]))
+        if version := _latest_version(self._manifests):
+            manifest = json.loads(self._manifests.read_text(_manifest_name(version)))
         super().__init__(spark, self._manifests.path.rpartition("/")[0], manifest)
 
     @contextmanager
@@ -139,8 +145,7 @@ class Store(Snapshot):
         """
         changes = Transaction(self)
         yield changes
-        name = f"{changes.manifest['version']:012d}.json"
-        self._manifests.publish_text(name, json.dumps(changes.manifest))
+        self._manifests.publish_text(_manifest_name(changes.version), json.dumps(changes.manifest))
         self.manifest = changes.manifest
 
     def save(self, table: str, rows: DataFrame) -> DataFrame:
@@ -148,3 +153,19 @@ class Store(Snapshot):
         with self.transaction() as changes:
             changes.replace(table, rows)
         return self.read(table)
+
+
+def _manifest_name(version: int) -> str:
+    return f"{version:08d}.json"
+
+
+def _latest_version(manifests: Folder) -> int:
+    """Versions have no gaps, so a search finds the latest without listing a stream's thousands."""
+
+    def is_missing(version: int) -> bool:
+        return not manifests.has(_manifest_name(version))
+
+    missing = 1
+    while not is_missing(missing):
+        missing *= 2
+    return bisect_left(range(1, missing), True, key=is_missing)

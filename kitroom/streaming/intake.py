@@ -16,7 +16,7 @@ from kitroom.plans.loading import players_from_files
 from kitroom.schema import PLAYER_COLUMNS
 from kitroom.sources.deliveries import scan_deliveries
 from kitroom.sources.registry import NUMBERS, PLAYERS, Registry
-from kitroom.streaming.runner import read_feed, run_stream
+from kitroom.streaming.runner import inbox_reader, read_feed, run_stream
 
 
 def _open_registry(spark: SparkSession, output: str, data_dir: str | None) -> Registry:
@@ -68,6 +68,6 @@ def follow_roster_files(
     Files must be moved in complete. Returns the players added so far.
     """
     registry = _open_registry(spark, output, data_dir)
-    scanned = scan_deliveries(spark.readStream, f"{inbox}/roster_files")
+    scanned = scan_deliveries(inbox_reader(spark), f"{inbox}/roster_files")
     run_stream(scanned, registry, "roster_files", partial(take_in_files, registry), every)
     return players_from_files(registry).select(*RECORD_ORDER, "nombre", "equipo", "dorsal")

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from kitroom.schema import TABLES
 from kitroom.scratch import scratch_scope
@@ -11,9 +12,14 @@ from kitroom.sources.store import Store, Transaction
 BatchStep = Callable[[Transaction, DataFrame], object]
 
 
+def inbox_reader(spark: SparkSession) -> DataStreamReader:
+    """A stream reader that takes files of any age. A file that is moved in keeps its old date."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def read_feed(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     """The Parquet files that land under ``<inbox>/<table>``, with the table's declared schema."""
-    reader = spark.readStream.schema(TABLES[table])
+    reader = inbox_reader(spark).schema(TABLES[table])
     return reader.parquet(f"{inbox}/{table}", recursiveFileLookup=True)
 
 

@@ -32,7 +32,7 @@ def follow_transfers(
 def _apply(players: DataFrame, changes: Transaction, batch: DataFrame) -> None:
     seen = changes.read(_SEEN, only=batch.select("seq"), if_new="seq bigint")
     fresh = materialize(distinct_moves(batch).join(seen, "seq", "left_anti"))
-    arriving = as_states(fresh).select("nombre", "last_move", "last_value", F.lit(1).alias("applied"))
+    arriving = as_states(fresh).selectExpr("nombre", "last_move", "last_value", "1 AS applied")
     earlier = changes.read(CURRENT_TEAMS, only=fresh.select("nombre"), if_new=arriving.schema)
     states = merge_states(
         earlier.select(arriving.columns).unionByName(arriving), F.sum("applied").alias("applied")

@@ -7,6 +7,9 @@ from kitroom.session import session_builder
 from tests.odd_league import odd_league
 from tests.support import write_tables
 
+# The tables are tiny, so the JVM's optimizing compiler would never repay its own time.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,6 +18,9 @@ def spark(tmp_path_factory):
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.extraJavaOptions", QUICK_JVM)
+        .config("spark.driver.memory", "4g")
+        .config("spark.buffer.pageSize", "1m")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

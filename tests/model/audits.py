@@ -1,9 +1,9 @@
 """Checks and monitors of the stored tables and the feeds."""
 
-import unicodedata
 from collections import Counter, defaultdict
 from datetime import timedelta
 from os.path import commonprefix
+from unicodedata import category, normalize
 
 from tests.model.rules import (
     COLUMNS,
@@ -90,7 +90,7 @@ def position_preferences(tables):
 
 
 def fold(name):
-    plain = "".join(c for c in unicodedata.normalize("NFD", name) if unicodedata.category(c) != "Mn")
+    plain = "".join(c for c in normalize("NFD", name) if category(c) != "Mn")
     spaced = "".join(" " if c.isspace() and c not in NOT_WHITE_SPACE else c for c in plain.lower())
     return " ".join(filter(None, spaced.split(" ")))
 
@@ -104,7 +104,8 @@ def name_variants(tables):
 
 def team_spelling_conflicts(tables):
     holders = complete(numbered(tables), "equipo", "dorsal")
-    for (team, number), rows in grouped(holders, lambda r: (fold(r["equipo"]), r["dorsal"])).items():
+    groups = grouped(holders, lambda row: (fold(row["equipo"]), row["dorsal"]))
+    for (team, number), rows in groups.items():
         if (spellings := len({row["equipo"] for row in rows})) > 1:
             yield {"folded": team, "dorsal": number, "spellings": spellings, "holders": len(rows)}
 

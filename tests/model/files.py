@@ -43,11 +43,11 @@ def read_decimal(text, limit):
 
 
 def _existing_date(year, month, day):
-    parts = year + month + day
-    if not (len(year) == 4 and len(month) in (1, 2) and len(day) in (1, 2)):
+    is_numeric = all(part.isascii() and part.isdigit() for part in (year, month, day))
+    if not (is_numeric and len(year) == 4 and len(month) <= 2 and len(day) <= 2):
         return None
     try:
-        return date(int(year), int(month), int(day)) if parts.isascii() and parts.isdigit() else None
+        return date(int(year), int(month), int(day))
     except ValueError:
         return None
 

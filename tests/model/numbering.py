@@ -34,13 +34,13 @@ def allocate_numbers(tables):
 def allocate_exhausted(tables):
     for team, squad in _teams(afresh(tables)):
         if left_out := [player["nombre"] for player in squad if player["dorsal"] is None]:
-            name = left_out[0]
+            whom = f"el jugador {left_out[0]} en el equipo {team}"
             yield {
                 "equipo": team,
                 "squad": len(squad),
                 "unnumbered": len(left_out),
-                "nombre": name,
-                "message": f"No hay dorsales disponibles para el jugador {name} en el equipo {team}",
+                "nombre": left_out[0],
+                "message": f"No hay dorsales disponibles para {whom}",
             }
 
 

@@ -11,13 +11,13 @@ from tests.model.rules import COLUMNS, FEET, POSITIONS
 
 ODD_NAMES = [
     *("", " ", "a", "b", "ab", "aab", "ba", "NULL", "\\N", "#1", "back\\slash\\", '"', '""'),
-    *("José Núñez", "jose  nunez ", "José Núñez", "JOSÉ\tNÚÑEZ", "Ｊose Nunez"),
-    *('Ana "La Zurda"; hija', "two\nlines", "cr\rand\r\nlf\r", "﻿mark", "nul\x00inside"),
+    *("José Núñez", "jose  nunez ", "Jose\u0301\u00a0Nu\u0301ñez", "JOSÉ\tNÚÑEZ", "Ｊose Nunez"),
+    *('Ana "La Zurda"; hija', "two\nlines", "cr\rand\r\nlf\r", "\ufeffmark", "nul\x00inside"),
     *("𝒜𝒷𝒸", "𝒜𝒷", "Иван Ёлкин", "한국", "long " * 90),
 ]
 ODD_TEAMS = [
-    *(None, "", " ", "Sin club", "Peña Sur", "pena  sur", "PEÑA SUR", 'Club; "B"'),
-    *("😀 United", "￮ United", "A name that is longer than the label column", "x\ny"),
+    *(None, "", " ", "Sin club", "Peña Sur", "pena  sur", "PEN\u0303A SUR", 'Club; "B"'),
+    *("😀 United", "\uffee United", "A name that is longer than the label column", "x\ny"),
 ]
 ODD_FIELDS = {
     "nombre": ["", '""', 'mid"dle;"quote', 'a""b'],
@@ -34,7 +34,7 @@ ODD_FIELDS = {
         *("1e999999", "1_000", "1e", ".", "1.5E+3", "5\n"),
     ],
 }
-ODD_LINES = ["", " ", ";" * 8, ";" * 9, 'open;"quote;;;;;;;', "﻿;Pivote;20;;;;;;Return\r"]
+ODD_LINES = ["", " ", ";" * 8, ";" * 9, 'open;"quote;;;;;;;', "\ufeff;Pivote;20;;;;;;Return\r"]
 POLICIES = {
     "overlapping": {"portero": [1, 13, 1], "pivote": [99, 14, 1], "libero": [5], "defensa": []},
     "bare": {"nobody": []},
@@ -64,10 +64,8 @@ class _League:
 
     def feed(self, rows):
         """Sending times fall on a coarse grid, so that many are exactly a day apart."""
-        sent = [
-            START + timedelta(hours=6 * self.random.randrange(24), microseconds=self.sometimes(0, 1))
-            for _ in rows
-        ]
+        grid = [START + timedelta(hours=6 * self.random.randrange(24)) for _ in rows]
+        sent = [time + timedelta(microseconds=self.sometimes(0, 1)) for time in grid]
         return self.numbered([row | {"sent_at": time} for row, time in zip(rows, sent)])
 
     def team(self):
@@ -145,7 +143,7 @@ class _League:
             team = self.random.choice(["Tight A", "Tight B", "Fresh", "Fresh"])
             lines = [self.line(name, self.sometimes(team, *ODD_TEAMS), is_dirty) for name in names]
             line_no = self.sometimes(0, 3)
-            for line in [self.sometimes("﻿nombre;posicion", "", share=0.3), *lines]:
+            for line in [self.sometimes("\ufeffnombre;posicion", "", share=0.3), *lines]:
                 line_no += self.sometimes(1, 2, 40)
                 yield {"file_id": 7 * index - 20, "line_no": line_no, "line": line}
 

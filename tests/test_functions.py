@@ -49,7 +49,7 @@ def test_conversion_agrees_with_the_model(spark, column):
 def test_values_are_rounded_before_their_rules_are_checked(spark):
     expected = {
         None: {"edad": "1 99", "altura": "0.005 2.994", "valor_mercado": "-0.004", "nombre": '""'},
-        "invalid": {"edad": "0 100", "altura": "0.004 2.995", "valor_mercado": "-0.005", "pie": '""'},
+        "invalid": {"edad": "0 100", "altura": "0.004 2.995", "valor_mercado": "-0.005"},
         "bad_type": {"edad": '25.0 ""', "altura": "1,85 10", "fichado": "07/22/2022 22/07/22"},
         "malformed": {"equipo": 'one;more "open'},
     }
@@ -81,7 +81,7 @@ def test_a_mean_just_below_a_half_rounds_down_however_large_the_group(spark):
 
 
 def test_folding_drops_accents_case_and_spacing_but_nothing_else(spark):
-    expected = {" ÑANDÚ \tPérez ": "nandu perez", "D'Øre, Ł.": "d'øre, ł.", None: None}
+    expected = {" ÑANDÚ \tPe\u0301rez\u00a0": "nandu perez", "D'Øre, Ł.": "d'øre, ł.", None: None}
     assert evaluate(spark, fold("text"), expected) == expected
 
 

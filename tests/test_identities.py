@@ -48,7 +48,8 @@ def test_planted_respellings_are_found_and_planted_namesakes_are_not(spark, tmp_
 
     def respelt(name):
         at = chance.choice([at for at, letter in enumerate(name) if letter.isalpha()])
-        return chance.choice([name.upper(), name[:at] + name[at + 1 :], name[:at] + "x" + name[at:]])
+        start, end = name[:at], name[at:]
+        return chance.choice([name.upper(), start + end[1:], start + "x" + end])
 
     described = complete(players, "altura", "fichado")
     same = [row | {"nombre": respelt(row["nombre"]), "equipo": "Moved"} for row in described[:300]]

@@ -42,7 +42,7 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_
 
 
 def test_windows_line_ends_compression_and_odd_names_are_read(spark, tmp_path):
-    text = f"﻿header\r\n{line('Ana')}\r\n{line('Bea')}".encode()
+    text = f"\ufeffheader\r\n{line('Ana')}\r\n{line('Bea')}".encode()
     (tmp_path / "plantilla 100% 2022 007.csv").write_bytes(text)
     (tmp_path / "roster-8.csv.gz").write_bytes(gzip.compress(text.replace(b"a;", b"o;")))
     loaded = loading.load_files(spark, str(tmp_path), f"{tmp_path}-registry")
@@ -117,7 +117,7 @@ def test_a_load_stopped_between_two_writes_resumes(spark, tmp_path, monkeypatch,
 
 def test_one_violation_blocks_the_whole_load_and_none_lets_it_through(spark, tmp_path):
     output = str(tmp_path / "registry")
-    dirty = write_deliveries(tmp_path / "dirty", {1: [line("A")], 2: [line("B", position="Libero")]})
+    dirty = write_deliveries(tmp_path / "dirty", {1: [line("A")], 2: [line("B", "Sur", "Libero")]})
     assert values(loading.load_all_or_nothing(spark, dirty, output), "bad_value") == ["Libero"]
     assert stored_names(spark, output) == []
     clean = write_deliveries(tmp_path / "clean", {1: [line("A")], 2: [line("B")]})
@@ -137,7 +137,7 @@ def test_every_record_is_either_stored_or_in_quarantine(spark, tmp_path):
 
 
 def test_every_short_text_survives_the_csv_export(spark, tmp_path):
-    alphabet = 'a ";\\\r\n\t#\x00﻿'
+    alphabet = 'a ";\\\r\n\t#\x00\ufeff'
     texts = ["".join(text) for size in range(5) for text in product(alphabet, repeat=size)]
     players = [player(seq, nombre=text, equipo=text) for seq, text in enumerate(texts)]
     data_dir = write_tables(tmp_path, players=players)

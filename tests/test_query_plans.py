@@ -46,10 +46,11 @@ def test_the_top_of_each_team_is_cut_before_the_shuffle(spark, plan_of):
     assert "row_number(), 3, Partial" in plan_of(reporting.top_valued_players(spark, sample_dir()))
 
 
-def test_allocation_spreads_a_team_that_holds_every_row(spark):
-    one_team = spark.range(50_000).selectExpr("id AS seq", "'Pivote' AS posicion", "'Sur' AS equipo")
+@pytest.mark.parametrize("eligible", ["true", "seq < 10"])
+def test_allocation_spreads_a_team_that_holds_every_row(spark, eligible):
+    team = spark.range(50_000).selectExpr("id AS seq", "'Pivote' AS posicion", "'Sur' AS equipo")
     with settings(spark, NEVER_MERGE_TASKS):
-        numbered = allocate(one_team.repartition("equipo"))
+        numbered = allocate(team, eligible=F.expr(eligible))
         assert largest_task_share(numbered.withColumn("task", F.spark_partition_id())) < 0.5
 
 

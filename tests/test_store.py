@@ -49,9 +49,9 @@ def test_upserts_supersede_by_key_before_and_after_compaction(spark, tmp_path):
 def test_new_players_come_after_stored_ones_in_their_order_of_arrival(spark, tmp_path, arrivals):
     registry = Registry(spark, str(tmp_path))
     for batch in ([1000, 2000], arrivals, [1]):
-        numbered = frame(spark, TABLES["players"], map(player, batch)).selectExpr("*", "5 AS dorsal")
+        players = frame(spark, TABLES["players"], map(player, batch))
         with registry.transaction() as changes:
-            registry.add_players(changes, numbered, ["seq"])
+            registry.add_players(changes, players.selectExpr("*", "5 AS dorsal"), ["seq"])
     names = [f"Player {seq}" for seq in (1000, 2000, *arrivals, 1)]
     assert values(registry.players(), "nombre", order="seq") == names
     assert len(set(values(registry.players(), "seq"))) == len(names)

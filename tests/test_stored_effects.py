@@ -111,7 +111,7 @@ def test_renumbering_stores_final_teams_and_numbers(spark, odd_dir, output):
 
 def test_the_team_report_takes_batches_late_twice_and_after_a_restart(spark, odd_dir, output):
     players, reported = read_tables(spark, odd_dir, "players", "transfers")
-    later, earlier = reported.where("fichado >= '2024-01-01'"), reported.where("year(fichado) < 2024")
+    later, earlier = reported.where("year(fichado) >= 2024"), reported.where("year(fichado) < 2024")
     for batch in (later, earlier.where("nombre = 'a'"), earlier, later.where("nombre = 'a'")):
         report = TeamReport(Store(spark, output), players, date(2022, 7, 22))
         report.take_in(batch)

@@ -1,5 +1,6 @@
 """Streams that are stopped at the worst moments, or fed out of order."""
 
+import os
 from datetime import datetime, timedelta
 
 import pytest
@@ -14,7 +15,15 @@ from kitroom.streaming.intake import follow_inserts, follow_roster_files
 from kitroom.streaming.pairing import follow_request_matches
 from kitroom.streaming.transfers import follow_transfers
 from tests.model import transfers as transfer_model
-from tests.support import assert_same_rows, frame, line, load_tables, player, values, write_deliveries
+from tests.support import (
+    assert_same_rows,
+    frame,
+    line,
+    load_tables,
+    player,
+    values,
+    write_deliveries,
+)
 
 SENT = datetime(2024, 1, 1)
 
@@ -69,11 +78,13 @@ def test_running_counts_survive_a_stop(spark, folders, land, stop_at_commit, com
     assert values(follow_feed_quality(spark, *folders), "n_rows", order="sent_day") == [2, 1]
 
 
-def test_a_corrected_file_loads_after_its_refused_original(spark, tmp_path, folders):
+def test_a_corrected_file_loads_whatever_its_age_and_no_number_twice(spark, tmp_path, folders):
     watched = tmp_path / "inbox" / "roster_files"
     write_deliveries(watched, {1: [line("A"), line("B", position="Libero")], 2: [line("C")]})
     assert values(follow_roster_files(spark, *folders), "nombre") == ["C"]
     write_deliveries(watched, {3: [line("A"), line("B")]})
+    os.utime(watched / "roster-3.csv", (0, SENT.timestamp()))
+    write_deliveries(watched / "sent again", {2: [line("D")]})
     assert values(follow_roster_files(spark, *folders), "dorsal", order="nombre") == [13, 14, 5]
 
 
