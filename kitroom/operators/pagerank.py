@@ -1,13 +1,19 @@
 """Weighted PageRank with a guaranteed relative error for every node.
 
 Scores are proportional to the solution of ``x = 1 + A x``, where ``A`` holds each link's damped
-share of its origin. If one step changes every ``x`` by between ``low`` and ``high``, each is within
-the factors ``1 - high`` and ``1 - low`` of that solution, which gives an exact stopping rule.
+share of its origin. One *stride* applies that equation twice. If it changes every ``x`` by between
+``low <= 0`` and ``high >= 0``, each is within the factors ``1 - high`` and ``1 - low`` of the
+solution, which gives an exact stopping rule.
 
-Steps run in blocks. After each, the mix of its iterates with the smallest change is taken as the
-next start (reduced-rank extrapolation), which saves more than half of the passes over the links.
+Strides run in blocks. After each, the mix of its iterates with the smallest change is taken as the
+next start (reduced-rank extrapolation), which can save more than half of the strides.
+
+The links are partitioned once and only the scores travel: by broadcast if they fit the session's
+limit, and otherwise by a shuffle in which a node with very many links is spread over *lanes*.
 """
 
+from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -15,9 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kitroom.scratch import materialize
-from kitroom.session import max_group_rows
+from kitroom.session import broadcast_limit, max_group_rows
 
-_STEPS_PER_BLOCK = 8
+_STRIDES = range(6)
+_RESULTS = [f"x{stride + 1}" for stride in _STRIDES]
+_CHANGES = [f"(x{stride + 1} - x{stride})" for stride in _STRIDES]
+_BYTES_PER_SCORE = 24
 
 
 def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
@@ -25,77 +34,96 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
 
     Every node must also have a link to itself with weight 0, which carries no score.
     """
+    spark = links.sparkSession
     nodes = materialize(
         links.groupBy(F.col("origin").alias("node"))
-        .agg(F.sum("weight").alias("outflow"), F.count("*").alias("degree"))
-        .withColumn("lanes", F.ceil(F.col("degree") / max_group_rows(links.sparkSession)))
+        .agg(
+            F.sum("weight").alias("outflow"),
+            F.ceil(F.count("*") / max_group_rows(spark)).alias("lanes"),
+        )
+        .withColumn("id", F.monotonically_increasing_id())
     )
-    # Without lanes, each step's scores already lie where the next step's join needs them.
-    keys = ["node"] if nodes.where("lanes > 1").isEmpty() else ["node", "lane"]
-    routes = materialize(_routes(links, nodes, damping)).repartition(*keys).persist()
+    node_count = nodes.count()
+    if node_count == 0:
+        return nodes.select("node", F.lit(0.0).alias("score"))
+
+    by_broadcast = node_count * _BYTES_PER_SCORE <= broadcast_limit(spark)
+    placement = ["to_id"] if by_broadcast else ["id", "lane"]
+    routes = materialize(_routes(links, nodes, damping)).repartition(*placement).persist()
     try:
-        scores, error = nodes.select("node", "lanes", F.lit(1.0).alias("x0")), float("inf")
+        scores, error = nodes.select("id", "lanes", F.lit(1.0).alias("x")), float("inf")
         while error > tolerance:
-            scores, error = _extrapolate(materialize(_run_block(routes, scores, keys)))
+            iterates = [scores]
+            for _ in _STRIDES:
+                halfway = _step(routes, iterates[-1], by_broadcast)
+                iterates.append(materialize(_step(routes, halfway, by_broadcast)))
+            scores, error = _extrapolate(materialize(_side_by_side(iterates)))
     finally:
         routes.unpersist()
-    (total,) = scores.agg(F.sum("x0")).first()
-    return scores.select("node", (F.col("x0") / F.lit(total or 1.0)).alias("score"))
+    (total,) = scores.agg(F.sum("x")).first()
+    return nodes.join(scores, "id").select("node", (F.col("x") / total).alias("score"))
 
 
 def _routes(links: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
-    """Links with their share of the origin's score. An origin with many is dealt into lanes."""
-    targets = nodes.select(F.col("node").alias("target"), F.col("lanes").alias("target_lanes"))
+    """Links from ``id`` to ``to_id``, with their lane and their share of the origin's score."""
+    targets = nodes.selectExpr("node AS target", "id AS to_id", "lanes AS to_lanes")
     return (
-        links.withColumnRenamed("origin", "node")
-        .join(nodes, "node")
+        links.join(nodes.withColumnRenamed("node", "origin"), "origin")
         .join(targets, "target")
         .select(
-            "node",
-            (F.pmod(F.xxhash64("target"), "lanes") + 1).alias("lane"),
-            "target",
-            "target_lanes",
+            "id",
+            (F.pmod(F.xxhash64("to_id"), "lanes") + 1).alias("lane"),
+            "to_id",
+            "to_lanes",
             (damping * F.zeroifnull(F.try_divide("weight", "outflow"))).alias("share"),
         )
     )
 
 
-def _run_block(routes: DataFrame, scores: DataFrame, keys: list[str]) -> DataFrame:
-    """From ``x0``, compute ``x1``, ``x2`` and so on. Earlier iterates travel on the self-links."""
-    kept = [F.max("target_lanes").alias("lanes")]
-    for step in range(_STEPS_PER_BLOCK):
-        kept.append(F.expr(f"max(if(node = target, x{step}, NULL)) AS x{step}"))
+def _step(routes: DataFrame, scores: DataFrame, by_broadcast: bool) -> DataFrame:
+    if by_broadcast:
+        flows = routes.join(F.broadcast(scores), "id")
+    else:
         per_lane = scores.selectExpr("*", "explode(sequence(1, lanes)) AS lane")
-        scores = (
-            routes.join(per_lane.hint("shuffle_hash"), keys)
-            .groupBy("target")
-            .agg(*kept, F.expr(f"1 + sum(share * x{step}) AS x{step + 1}"))
-            .withColumnRenamed("target", "node")
-        )
-    return scores
+        flows = routes.join(per_lane.hint("shuffle_hash"), ["id", "lane"])
+    return flows.groupBy(F.expr("to_id AS id")).agg(
+        F.expr("max(to_lanes) AS lanes"), F.expr("1 + sum(share * x) AS x")
+    )
+
+
+def _side_by_side(iterates: Sequence[DataFrame]) -> DataFrame:
+    """One row per node, with its iterates as ``x0``, ``x1`` and so on."""
+    labelled = (scores.withColumn("step", F.lit(step)) for step, scores in enumerate(iterates))
+    columns = (F.expr(f"max(x) FILTER (WHERE step = {n}) AS x{n}") for n in range(len(iterates)))
+    return reduce(DataFrame.unionByName, labelled).groupBy("id", "lanes").agg(*columns)
+
+
+def _mix(weights: np.ndarray, terms: Sequence[str]) -> str:
+    return " + ".join(f"{weight:.17e} * {term}" for weight, term in zip(weights, terms))
+
+
+def _least_changing_weights(iterates: DataFrame) -> np.ndarray:
+    """The weights, adding up to 1, whose mix of the changes has the least sum of squares."""
+    pairs = list(combinations_with_replacement(_STRIDES, 2))
+    products = iterates.selectExpr(*(f"sum({_CHANGES[i]} * {_CHANGES[j]})" for i, j in pairs))
+    gram = np.zeros((len(_STRIDES), len(_STRIDES)))
+    for (i, j), product in zip(pairs, products.first()):
+        gram[i, j] = gram[j, i] = product
+    ridge = 1e-13 * (gram.trace() or 1.0) * np.eye(len(_STRIDES))
+    weights = np.linalg.solve(gram + ridge, np.ones(len(_STRIDES)))
+    return weights / weights.sum()
 
 
 def _extrapolate(iterates: DataFrame) -> tuple[DataFrame, float]:
-    """The best start for the next block, and a bound on its relative error once normalized."""
-    steps = range(_STEPS_PER_BLOCK)
-    changes = [f"(x{step + 1} - x{step})" for step in steps]
-    pairs = list(combinations_with_replacement(steps, 2))
-    products = iterates.selectExpr(*(f"sum({changes[i]} * {changes[j]})" for i, j in pairs)).first()
-    gram = np.zeros((len(steps), len(steps)))
-    for (i, j), product in zip(pairs, products):
-        gram[i, j] = gram[j, i] = product or 0.0
-    ridge = 1e-13 * (gram.trace() or 1.0) * np.eye(len(steps))
-    best = np.linalg.solve(gram + ridge, np.ones(len(steps)))
-
-    def mix(weights: np.ndarray, terms: list[str]) -> str:
-        return " + ".join(f"{weight:.17e} * {term}" for weight, term in zip(weights, terms))
-
-    # The plain last step competes too, since only that is certain to make progress.
-    choices = [best / best.sum(), np.eye(len(steps))[-1]]
-    mixed = [F.expr(mix(weights, changes)) for weights in choices]
-    extents = [F.struct(F.sum(F.abs(change)), F.min(change), F.max(change)) for change in mixed]
-    summaries = iterates.agg(*extents).first()
-    weights, (_, low, high) = min(zip(choices, summaries), key=lambda pair: pair[1][0] or 0.0)
-    low, high = min(low or 0.0, 0.0), max(high or 0.0, 0.0)
-    start = F.expr(mix(weights, [f"x{step + 1}" for step in steps])).alias("x0")
-    return iterates.select("node", "lanes", start), (high - low) / max(1.0 - high, 1e-12)
+    """The best start for the next block, and a bound on its relative error once normalized.
+
+    The plain last stride competes with the mix, because only it is certain to make progress.
+    """
+    choices = [_least_changing_weights(iterates), np.eye(len(_STRIDES))[-1]]
+    changes = [F.expr(_mix(weights, _CHANGES)) for weights in choices]
+    extents = iterates.agg(
+        *(F.struct(F.sum(F.abs(change)), F.min(change), F.max(change)) for change in changes)
+    ).first()
+    (_, low, high), weights = min(zip(extents, choices), key=lambda pair: pair[0])
+    error = (max(high, 0.0) - min(low, 0.0)) / (1.0 - max(high, 0.0)) if high < 1 else float("inf")
+    return iterates.selectExpr("id", "lanes", f"{_mix(weights, _RESULTS)} AS x"), error

@@ -30,3 +30,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def max_group_rows(spark: SparkSession) -> int:
     """The size above which one team, name or file is spread over several tasks."""
     return int(spark.conf.get(MAX_GROUP_ROWS, str(_DEFAULT_MAX_GROUP_ROWS)))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session allows a join to broadcast; negative if none."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

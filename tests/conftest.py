@@ -1,14 +1,9 @@
-import os
-
 import pytest
 
 from kitroom.scratch import CHECKPOINT_DIR
 from kitroom.session import session_builder
 from tests.odd_league import odd_league
-from tests.support import write_tables
-
-# The tables are tiny, so the JVM's optimizing compiler would never repay its own time.
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+from tests.support import SEED, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -18,7 +13,6 @@ def spark(tmp_path_factory):
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.extraJavaOptions", QUICK_JVM)
         .config("spark.driver.memory", "4g")
         .config("spark.buffer.pageSize", "1m")
         .getOrCreate()
@@ -32,5 +26,4 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory):
-    seed = int(os.environ.get("KITROOM_TEST_SEED", "1"))
-    return write_tables(tmp_path_factory.mktemp("odd_league"), **odd_league(seed))
+    return write_tables(tmp_path_factory.mktemp("odd_league"), **odd_league(SEED))

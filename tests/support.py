@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 
 from kitroom.schema import PLAYER_COLUMNS, TABLES
 
+SEED = int(os.environ.get("KITROOM_TEST_SEED", "1"))
+
 
 def sample_dir(name: str = "sf0.001") -> str:
     """A folder of sample tables."""

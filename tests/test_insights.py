@@ -184,5 +184,5 @@ def test_club_scores_hold_for_hubs_chains_and_cycles(spark, tmp_path):
     moves += [(f"Chain {index}", f"Chain {index + 1}") for index in range(12)]
     moves += [("Chain 12", "Ping"), ("Ping", "Pong"), ("Pong", "Ping"), (None, "Alone")]
     players = [player(seq, equipo_anterior=old, equipo=new) for seq, (old, new) in enumerate(moves)]
-    with settings(spark, {MAX_GROUP_ROWS: 10}):
+    with settings(spark, {MAX_GROUP_ROWS: 10, "spark.sql.autoBroadcastJoinThreshold": -1}):
         assert_scores_solve_their_equation(spark, write_tables(tmp_path, players=players))
