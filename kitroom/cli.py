@@ -26,6 +26,7 @@ from kitroom.streaming import transfers as transfer_stream
 
 _BATCH = (loading, archive, feeds, numbering, audits, reporting, transfers, team_report, insights)
 _STREAMING = (intake, aggregates, capacity, pairing, transfer_stream, replay)
+_OPTION_KINDS = {int: {"type": int}, bool: {"action": "store_true"}}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -52,9 +53,9 @@ def _parser() -> argparse.ArgumentParser:
         for parameter in parameters:
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
-                type=int if parameter.annotation is int else str,
                 required=parameter.default is parameter.empty,
                 default=parameter.default,
+                **_OPTION_KINDS.get(parameter.annotation, {}),
             )
         command.add_argument("--save", metavar="FOLDER", help="write the result here as Parquet")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")

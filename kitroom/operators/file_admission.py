@@ -2,7 +2,7 @@
 
 A file's fate depends on earlier files only through the names they share and the numbers of teams
 that could overflow. Records are therefore reduced to *claims* on just those, one per file, and
-all files are judged at once, in passes:
+all files are decided at once, in passes:
 
 * a file is refused if it falls short even when only the files known to load come before it;
 * a file loads if it fits even when every earlier file not yet refused comes before it.
@@ -31,7 +31,7 @@ NO_NUMBER = "no_number"
 _CLAIM = ("file_id", "refusal", "subject", "pool", "wanted", "in_pool", "spare")
 
 
-def judge_files(lines: DataFrame, players: DataFrame, held: DataFrame) -> DataFrame:
+def file_outcomes(lines: DataFrame, players: DataFrame, held: DataFrame) -> DataFrame:
     """One row per file: its number of ``records``, its ``outcome`` and the ``cause`` of a refusal.
 
     Args:
@@ -93,13 +93,13 @@ def _number_claims(records: DataFrame, held: DataFrame) -> DataFrame:
 def _settle(claims: DataFrame) -> DataFrame:
     known = claims.withColumn("outcome", F.lit(None).cast("string"))
     while True:
-        verdicts = materialize(_judge(known))
-        if verdicts.where("is_open").isEmpty():
-            return verdicts
-        known = claims.join(verdicts.select("file_id", "outcome"), "file_id")
+        decisions = materialize(_decide(known))
+        if decisions.where("is_open").isEmpty():
+            return decisions
+        known = claims.join(decisions.select("file_id", "outcome"), "file_id")
 
 
-def _judge(claims: DataFrame) -> DataFrame:
+def _decide(claims: DataFrame) -> DataFrame:
     """One pass. A file short of numbers stays open while it may still prove a duplicate."""
     shortages = _with_shortages(
         claims, surely=f"outcome = '{LOADED}'", perhaps=f"outcome = '{LOADED}' OR outcome IS NULL"

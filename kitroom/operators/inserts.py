@@ -26,8 +26,23 @@ def first_arrivals(inserts: DataFrame, players: DataFrame) -> DataFrame:
     )
 
 
-def judge_inserts(inserts: DataFrame, players: DataFrame, held: DataFrame) -> DataFrame:
-    """Add the ``outcome`` and ``dorsal`` that applying the inserts one at a time would give.
+def insert_outcomes(inserts: DataFrame, players: DataFrame, held: DataFrame) -> DataFrame:
+    """Add the ``outcome`` and ``dorsal`` that applying the inserts one at a time would give."""
+    invalid = breaks_any(PLAYER_RULES)
+    valid = inserts.where(~invalid).select("seq", "nombre", "equipo", "posicion")
+    candidates = (
+        with_name_clashes(valid, players, ["seq"])
+        .where("NOT is_stored")
+        .selectExpr(*valid.columns, "is_contested", "NOT is_repeat AS takes")
+    )
+    outcome = F.coalesce("outcome", F.when(invalid, "invalid").otherwise("duplicate"))
+    return inserts.join(_settle(candidates, held), "seq", "left").select(
+        *inserts.columns, outcome.alias("outcome"), "dorsal"
+    )
+
+
+def _settle(candidates: DataFrame, held: DataFrame) -> DataFrame:
+    """The ``outcome`` and ``dorsal`` of each valid insert of a new name.
 
     An insert that finds no number frees its name for a later one, perhaps in another team, where
     that one may in turn displace somebody. This is deferred acceptance: each name starts with its
@@ -35,38 +50,30 @@ def judge_inserts(inserts: DataFrame, players: DataFrame, held: DataFrame) -> Da
     that could get one. More takers only ever leave fewer numbers, so no refusal is ever revised.
     Only teams that gain a taker are numbered again.
     """
-    invalid = breaks_any(PLAYER_RULES)
-    flagged = (
-        with_name_clashes(inserts, players, ["seq"], eligible=~invalid)
-        .withColumn("refusal", F.when(invalid, "invalid").when(F.col("is_stored"), "duplicate"))
-        .withColumn("takes", F.isnull("refusal") & ~F.col("is_repeat"))
-    )
-    numbered = materialize(allocate(flagged, held=held, eligible=F.col("takes")))
+    numbered = materialize(allocate(candidates, held=held, eligible=F.col("takes")))
     while True:
         viable = materialize(_first_viable(numbered, held))
-        new_takers = viable.where(~F.col("takes") & F.isnotnull("equipo"))
+        new_takers = viable.where("NOT takes AND equipo IS NOT NULL")
         if new_takers.isEmpty():
             break
         numbered = materialize(_add_takers(numbered, new_takers, held))
 
-    outcome = F.coalesce(
-        "refusal",
+    outcome = (
         F.when(F.col("seq") > F.col("stored_seq"), "duplicate")
         .when(F.isnull("dorsal"), "no_number")
-        .otherwise("stored"),
+        .otherwise("stored")
     )
     return (
-        numbered.join(viable.select("nombre", F.col("seq").alias("stored_seq")), "nombre", "left")
+        numbered.join(viable.selectExpr("nombre", "seq AS stored_seq"), "nombre", "left")
         .withColumn("dorsal", F.coalesce("dorsal", teamless_number()))
         .withColumn("outcome", outcome)
-        .withColumn("dorsal", F.when(F.col("outcome") == "stored", F.col("dorsal")))
-        .select(*inserts.columns, "outcome", "dorsal")
+        .selectExpr("seq", "outcome", "if(outcome = 'stored', dorsal, NULL) AS dorsal")
     )
 
 
 def _first_viable(numbered: DataFrame, held: DataFrame) -> DataFrame:
     """Per contested name, the first insert that has a number or would get one by taking."""
-    contested = numbered.where("is_contested AND refusal IS NULL")
+    contested = numbered.where("is_contested")
     closed = closed_pools(numbered, held).withColumn("is_closed", F.lit(True))
     return (
         join_aggregate(contested.withColumn("pool", pool_of("posicion")), closed, "equipo", "pool")

@@ -68,7 +68,7 @@ def request_violations(
     return violations(join_aggregate(facts, rivals, "equipo", "dorsal"), ["seq"], rules)
 
 
-def judge_requests(
+def request_outcomes(
     requests: DataFrame, players: DataFrame, numbers: DataFrame, worn: DataFrame
 ) -> DataFrame:
     """Add ``equipo`` and the ``outcome`` that applying the requests one at a time would give.

@@ -1,4 +1,4 @@
-"""Judging the records of roster files one by one, as a single load."""
+"""Admitting the records of roster files one by one, as a single load."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from kitroom.operators.validation import violations, with_name_clashes
 from kitroom.schema import PLAYER_COLUMNS
 
 
-def judge_records(
+def record_outcomes(
     records: DataFrame, players: DataFrame, held: DataFrame, claims_name: Column
 ) -> DataFrame:
     """Add ``outcome``, ``is_duplicate`` and, for those that can be stored, ``dorsal``.
@@ -22,19 +22,21 @@ def judge_records(
         held: the numbers that teams hold already.
         claims_name: which records make later ones of the same name duplicates.
     """
-    is_duplicate = F.col("is_stored") | F.col("is_repeat")
-    flagged = with_name_clashes(records, players, RECORD_ORDER, eligible=claims_name).select(
-        *records.columns,
-        is_duplicate.alias("is_duplicate"),
-        F.coalesce("defect", F.when(is_duplicate, "duplicate")).alias("outcome"),
+    is_duplicate = F.expr("is_stored OR is_repeat")
+    flagged = with_name_clashes(records.where(claims_name), players, RECORD_ORDER)
+    numbered = allocate(flagged, RECORD_ORDER, held, eligible=F.isnull("defect") & ~is_duplicate)
+    decisions = numbered.select(*RECORD_ORDER, is_duplicate.alias("is_duplicate"), "dorsal")
+    outcome = (
+        F.when(F.isnotnull("defect"), F.col("defect"))
+        .when(F.col("is_duplicate"), "duplicate")
+        .when(F.isnull("dorsal"), "no_number")
+        .otherwise("stored")
     )
-    numbering = F.when(F.isnull("dorsal"), "no_number").otherwise("stored")
-    numbered = allocate(flagged, RECORD_ORDER, held, eligible=F.isnull("outcome"))
-    return numbered.withColumn("outcome", F.coalesce("outcome", numbering))
+    return records.join(decisions, list(RECORD_ORDER), "left").withColumn("outcome", outcome)
 
 
-def record_violations(judged: DataFrame) -> DataFrame:
-    """Every rule that each judged record breaks, with the offending text as it was delivered."""
+def record_violations(decided: DataFrame) -> DataFrame:
+    """Every rule that each decided record breaks, with the offending text as it was delivered."""
     column_rules = [
         rule._replace(
             broken_if=f"NOT malformed AND NOT array_contains(failed, '{rule.column}')"
@@ -49,6 +51,6 @@ def record_violations(judged: DataFrame) -> DataFrame:
         Rule("primary_key", "nombre", "is_duplicate"),
         Rule("no_number", "dorsal", "outcome = 'no_number'"),
     ]
-    refused = judged.where(F.col("outcome") != "stored").withColumn("fields", split_fields("line"))
+    refused = decided.where(F.col("outcome") != "stored").withColumn("fields", split_fields("line"))
     as_delivered = {name: f"get(fields, {index})" for index, name in enumerate(PLAYER_COLUMNS)}
     return violations(refused, RECORD_ORDER, rules, shown_as=as_delivered)

@@ -26,6 +26,10 @@ from kitroom.operators.squads import with_numbers
 from kitroom.scratch import materialize
 
 BY_FOOT, BY_TEAM, BY_NUMBER = SECTIONS = (1, 2, 3)
+ANALYSIS_SCHEMA = (
+    "section int, label string, fecha date, qty bigint, prom_edad decimal(5, 1),"
+    " prom_alt decimal(5, 2), max_valor decimal(15, 0), line_num bigint"
+)
 ANALYSIS_COLUMNS = ("section", "label", "fecha", *MEASURES, "line_num")
 
 _GROUP = ("section", "label", "mes_fichaje", "dorsal")

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kitroom.functions.rules import NUMBER_RULES, PLAYER_RULES, Rule, breaks_any
@@ -42,19 +42,16 @@ def violations(
     )
 
 
-def with_name_clashes(
-    rows: DataFrame, players: DataFrame, order: Sequence[str], eligible: Column
-) -> DataFrame:
-    """Flag incoming rows that break the name key.
+def with_name_clashes(rows: DataFrame, players: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Flag incoming rows that break the name key. A null name never does.
 
     Adds ``is_stored`` (the name is in ``players``), ``is_repeat`` (an earlier row has it) and
-    ``is_contested`` (it is stored or comes more than once). Only ``eligible`` rows claim a name,
-    and the flags of the others mean nothing.
+    ``is_contested`` (it is stored or comes more than once).
     """
     arrival = F.struct(*order) if len(order) > 1 else F.col(*order)
     stored = matching(players.select("nombre"), rows, "nombre").withColumn("_stored", F.lit(True))
     contested = (
-        rows.where(F.isnotnull("nombre") & eligible)
+        rows.where(F.isnotnull("nombre"))
         .groupBy("nombre")
         .agg(F.min(arrival).alias("_first"), F.count("*").alias("_claims"))
         .join(stored, "nombre", "left")

@@ -21,7 +21,14 @@ _UNSLICED = -1
 
 @dataclass(frozen=True)
 class SlicedFunction:
-    """A window function in a form that can be computed slice by slice."""
+    """A window function in a form that can be computed slice by slice.
+
+    Attributes:
+        within_slice: the function over the rows of one slice.
+        summary: the aggregate of a slice that other slices need.
+        across_slices: what a slice takes from the summaries, over the slices of its group.
+        combine: the final value, from that within the slice and that carried in, which may be null.
+    """
 
     within_slice: Callable[[WindowSpec], Column]
     summary: Column
@@ -61,6 +68,16 @@ def running_min(value: Column) -> SlicedFunction:
     )
 
 
+def running_max(value: Column) -> SlicedFunction:
+    """The greatest value up to and including the row."""
+    return SlicedFunction(
+        within_slice=lambda rows: F.max(value).over(_so_far(rows)),
+        summary=F.max(value),
+        across_slices=lambda greatest, slices: F.max(greatest).over(_before(slices)),
+        combine=F.greatest,
+    )
+
+
 def row_number() -> SlicedFunction:
     """The row's position in its group, from 1, as a 64-bit number."""
     return running_sum(F.lit(1))

@@ -19,17 +19,19 @@ from kitroom.sources.tables import read_table
 def insert_players(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Check, number and store each insert in turn. A refused one takes no name and no number."""
     registry = Registry(spark, output_folder(spark, output), data_dir)
+    inserts = read_table(spark, data_dir, "player_inserts")
     with registry.transaction() as changes:
-        judged = take_in_inserts(registry, changes, read_table(spark, data_dir, "player_inserts"))
-    return judged.select("seq", "nombre", "equipo", "outcome", "dorsal")
+        decided = take_in_inserts(registry, changes, inserts)
+    return decided.select("seq", "nombre", "equipo", "outcome", "dorsal")
 
 
 def insert_numbers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each requested number in turn, unless a teammate holds it or it breaks a rule."""
     registry = Registry(spark, output_folder(spark, output), data_dir)
+    requests = read_table(spark, data_dir, "number_requests")
     with registry.transaction() as changes:
-        judged = take_in_requests(registry, changes, read_table(spark, data_dir, "number_requests"))
-    return judged.select("seq", "jugador", "dorsal", "equipo", "outcome")
+        decided = take_in_requests(registry, changes, requests)
+    return decided.select("seq", "jugador", "dorsal", "equipo", "outcome")
 
 
 def check_number_requests(

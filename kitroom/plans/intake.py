@@ -1,6 +1,6 @@
 """The three ways into the registry, shared by the batch and the streaming jobs.
 
-Each judges one batch against the registry as last committed, and adds both what it accepts and
+Each checks one batch against the registry as last committed, and adds both what it accepts and
 what it refuses to the transaction ``changes``.
 """
 
@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from kitroom.league import NO_NUMBER_MESSAGE, NUMBER_TAKEN_MESSAGE
 from kitroom.operators.allocation import allocate
-from kitroom.operators.file_admission import LOADED, judge_files
-from kitroom.operators.inserts import judge_inserts
-from kitroom.operators.number_requests import judge_requests
+from kitroom.operators.file_admission import LOADED, file_outcomes
+from kitroom.operators.inserts import insert_outcomes
+from kitroom.operators.number_requests import request_outcomes
+from kitroom.operators.quoted_lines import join_quoted_lines
 from kitroom.operators.records import RECORD_ORDER, check_lines, is_record
 from kitroom.schema import PLAYER_COLUMNS
 from kitroom.scratch import materialize
@@ -24,11 +25,20 @@ REFUSED_INSERTS = "refused_inserts"
 REFUSED_REQUESTS = "refused_requests"
 
 
-def take_in_files(registry: Registry, changes: Transaction, scanned: DataFrame) -> None:
-    """Store each new file whole or not at all, and record its outcome in ``deliveries``."""
-    lines = number_lines(scanned, check_lines, skip=delivery_outcomes(registry))
+def take_in_files(
+    registry: Registry, changes: Transaction, scanned: DataFrame, multi_line: bool = False
+) -> None:
+    """Store each new file whole or not at all, and record its outcome in ``deliveries``.
+
+    With ``multi_line``, a quoted field may span lines, at the cost of two more passes over them.
+    """
+    known_files = delivery_outcomes(registry)
+    if multi_line:
+        lines = materialize(check_lines(join_quoted_lines(number_lines(scanned, skip=known_files))))
+    else:
+        lines = number_lines(scanned, check_lines, skip=known_files)
     held = registry.held_by_teams_of(lines)
-    files = materialize(judge_files(lines, registry.players(), held))
+    files = materialize(file_outcomes(lines, registry.players(), held))
     loaded = files.where(F.col("outcome") == LOADED)
     records = lines.where(is_record()).selectExpr(*RECORD_ORDER, *PLAYER_COLUMNS)
     records = records.join(loaded, "file_id", "left_semi")
@@ -40,24 +50,24 @@ def take_in_files(registry: Registry, changes: Transaction, scanned: DataFrame)
 def take_in_inserts(registry: Registry, changes: Transaction, inserts: DataFrame) -> DataFrame:
     """Check, number and store single players. Returns each insert with its outcome."""
     held = registry.held_by_teams_of(inserts)
-    judged = materialize(judge_inserts(inserts, registry.players(), held))
+    decided = materialize(insert_outcomes(inserts, registry.players(), held))
     is_stored = F.col("outcome") == "stored"
-    stored = judged.where(is_stored).withColumn("insert_seq", F.col("seq"))
+    stored = decided.where(is_stored).withColumn("insert_seq", F.col("seq"))
     registry.add_players(changes, stored, ["insert_seq"])
     message = _message("no_number", NO_NUMBER_MESSAGE, "nombre", "equipo")
-    changes.append(REFUSED_INSERTS, judged.where(~is_stored).drop("dorsal").select("*", message))
-    return judged
+    changes.append(REFUSED_INSERTS, decided.where(~is_stored).drop("dorsal").select("*", message))
+    return decided
 
 
 def take_in_requests(registry: Registry, changes: Transaction, requests: DataFrame) -> DataFrame:
     """Check and store outside shirt numbers. Returns each request with its team and outcome."""
     stored_state = registry.players(), registry.numbers(), registry.worn()
-    judged = materialize(judge_requests(requests, *stored_state))
+    decided = materialize(request_outcomes(requests, *stored_state))
     is_stored = F.col("outcome") == "stored"
-    registry.add_numbers(changes, judged.where(is_stored).withColumnRenamed("seq", "request_seq"))
+    registry.add_numbers(changes, decided.where(is_stored).withColumnRenamed("seq", "request_seq"))
     message = _message("taken", NUMBER_TAKEN_MESSAGE, "dorsal", "equipo")
-    changes.append(REFUSED_REQUESTS, judged.where(~is_stored).select("*", message))
-    return judged
+    changes.append(REFUSED_REQUESTS, decided.where(~is_stored).select("*", message))
+    return decided
 
 
 def _message(outcome: str, template: str, *values: str) -> Column:
@@ -65,6 +75,6 @@ def _message(outcome: str, template: str, *values: str) -> Column:
 
 
 def delivery_outcomes(registry: Registry) -> DataFrame:
-    """One row for every file that has been judged, loaded or not."""
+    """One row for every file that has been decided, loaded or not."""
     schema = "file_id bigint, records bigint, outcome string, cause string"
     return registry.read(DELIVERIES, if_new=schema)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kitroom.days import parse_day
 from kitroom.league import DEFAULT_CUTOFF
 from kitroom.operators import reports
-from kitroom.operators.record_admission import judge_records, record_violations
+from kitroom.operators.record_admission import record_outcomes, record_violations
 from kitroom.operators.records import (
     RECORD_ORDER,
     check_lines,
@@ -49,11 +49,13 @@ def load_files(
     output: str,
     start_from: str | None = None,
     files_per_commit: int = FILES_PER_COMMIT,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Load each file whole or not at all, in order. Returns the players that files have added.
 
     Files with a recorded outcome are skipped, so the same call resumes a load that stopped and
-    picks up files delivered since. A stop loses at most the commit that was under way.
+    picks up files delivered since. A stop loses at most the commit that was under way. With
+    ``multi_line``, quoted fields may hold line breaks.
     """
     registry = Registry(spark, output, start_from)
     scanned = scan_deliveries(spark.read, deliveries)
@@ -63,7 +65,7 @@ def load_files(
         file_ids = [row.file_id for row in pending.orderBy("file_id").take(files_per_commit)]
         if file_ids:
             with scratch_scope(spark), registry.transaction() as changes:
-                take_in_files(registry, changes, only_files(scanned, file_ids))
+                take_in_files(registry, changes, only_files(scanned, file_ids), multi_line)
         if len(file_ids) < files_per_commit:
             return players_from_files(registry)
 
@@ -97,7 +99,11 @@ def account_for_files(spark: SparkSession, registry_dir: str) -> DataFrame:
 
 
 def load_and_analyse(
-    spark: SparkSession, deliveries: str, output: str, cutoff: str = DEFAULT_CUTOFF
+    spark: SparkSession,
+    deliveries: str,
+    output: str,
+    cutoff: str = DEFAULT_CUTOFF,
+    multi_line: bool = False,
 ) -> DataFrame:
     """The whole run: create the tables, load and number the files, and analyse what was stored.
 
@@ -105,7 +111,7 @@ def load_and_analyse(
     ``<output>/report_text`` that is named after the commit.
     """
     day = parse_day(cutoff)
-    load_files(spark, deliveries, output)
+    load_files(spark, deliveries, output, multi_line=multi_line)
     registry = Registry(spark, output)
     players, numbers = registry.players(), registry.numbers()
     require_no_shared_numbers(players, numbers)
@@ -119,13 +125,13 @@ def load_sound_records(
 ) -> DataFrame:
     """Store every sound record and put the others in ``quarantine``. Returns all outcomes."""
     registry = Registry(spark, output, start_from)
-    judged = _judge_as_one_load(registry, deliveries, claims_name=F.isnull("defect"))
+    decided = _outcomes_as_one_load(registry, deliveries, claims_name=F.isnull("defect"))
     is_stored = F.col("outcome") == "stored"
     with registry.transaction() as changes:
-        registry.add_players(changes, judged.where(is_stored), RECORD_ORDER)
-        refused = judged.where(~is_stored).select(*RECORD_ORDER, "line", "outcome")
+        registry.add_players(changes, decided.where(is_stored), RECORD_ORDER)
+        refused = decided.where(~is_stored).select(*RECORD_ORDER, "line", "outcome")
         changes.append("quarantine", refused)
-    return judged.select(*RECORD_ORDER, "nombre", "equipo", "outcome", "dorsal")
+    return decided.select(*RECORD_ORDER, "nombre", "equipo", "outcome", "dorsal")
 
 
 def load_all_or_nothing(
@@ -133,16 +139,16 @@ def load_all_or_nothing(
 ) -> DataFrame:
     """Store all files only if no record breaks any rule. Returns and keeps every violation."""
     registry = Registry(spark, output, start_from)
-    judged = _judge_as_one_load(registry, deliveries, claims_name=~F.col("malformed"))
+    decided = _outcomes_as_one_load(registry, deliveries, claims_name=~F.col("malformed"))
     with registry.transaction() as changes:
-        changes.replace("load_violations", record_violations(judged))
+        changes.replace("load_violations", record_violations(decided))
         if changes.read("load_violations").isEmpty():
-            registry.add_players(changes, judged, RECORD_ORDER)
+            registry.add_players(changes, decided, RECORD_ORDER)
     return registry.read("load_violations")
 
 
-def _judge_as_one_load(registry: Registry, deliveries: str, claims_name: Column) -> DataFrame:
+def _outcomes_as_one_load(registry: Registry, deliveries: str, claims_name: Column) -> DataFrame:
     lines = number_lines(scan_deliveries(registry.spark.read, deliveries), check_lines)
     records = lines.where(is_record())
     held = registry.held_by_teams_of(records)
-    return materialize(judge_records(records, registry.players(), held, claims_name))
+    return materialize(record_outcomes(records, registry.players(), held, claims_name))

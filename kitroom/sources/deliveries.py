@@ -64,7 +64,9 @@ def scan_deliveries(reader: DataFrameReader | DataStreamReader, folder: str) ->
 
 
 def number_lines(
-    scanned: DataFrame, parse: Callable[[DataFrame], DataFrame], skip: DataFrame | None = None
+    scanned: DataFrame,
+    parse: Callable[[DataFrame], DataFrame] = lambda lines: lines,
+    skip: DataFrame | None = None,
 ) -> DataFrame:
     """Give scanned lines their ``file_id`` and their ``line_no``, counted from 1 in each file.
 

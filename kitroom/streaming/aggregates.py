@@ -13,6 +13,7 @@ from kitroom.streaming.runner import read_feed, run_stream
 
 ANALYSIS = "analysis"
 DAILY_QUALITY = "daily_quality"
+_TOTALS = "analysis_totals"
 
 
 def follow_analysis(
@@ -34,10 +35,11 @@ def follow_analysis(
     totals = reports.group_totals(reports.section_entries(signings, numbers))
 
     def publish(changes: Transaction, all_totals: DataFrame) -> None:
-        changes.replace(ANALYSIS, reports.ranked_lines(all_totals))
+        changes.replace(_TOTALS, all_totals)
+        changes.replace(ANALYSIS, reports.ranked_lines(changes.read(_TOTALS)))
 
     run_stream(totals, store, ANALYSIS, publish, every, output_mode="complete")
-    return store.read(ANALYSIS)
+    return store.read(ANALYSIS, if_new=reports.ANALYSIS_SCHEMA)
 
 
 def follow_feed_quality(

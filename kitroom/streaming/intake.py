@@ -62,6 +62,7 @@ def follow_roster_files(
     output: str,
     data_dir: str | None = None,
     every: str | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Load each file that lands in ``<inbox>/roster_files``, whole or not at all.
 
@@ -69,5 +70,6 @@ def follow_roster_files(
     """
     registry = _open_registry(spark, output, data_dir)
     scanned = scan_deliveries(inbox_reader(spark), f"{inbox}/roster_files")
-    run_stream(scanned, registry, "roster_files", partial(take_in_files, registry), every)
+    load = partial(take_in_files, registry, multi_line=multi_line)
+    run_stream(scanned, registry, "roster_files", load, every)
     return players_from_files(registry).select(*RECORD_ORDER, "nombre", "equipo", "dorsal")

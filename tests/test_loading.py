@@ -9,6 +9,7 @@ from pyspark.errors import SparkRuntimeException
 from kitroom.plans import loading
 from kitroom.plans.intake import DELIVERIES
 from kitroom.plans.upkeep import csv_multiline_round_trip
+from kitroom.session import MAX_GROUP_ROWS
 from kitroom.sources.registry import NUMBERS, PLAYERS, Registry
 from kitroom.sources.store import Transaction
 from tests.model import files
@@ -62,7 +63,26 @@ def test_files_without_a_number_of_their_own_are_an_error(spark, tmp_path, names
         loading.read_text_records(spark, str(tmp_path))
 
 
-def test_each_file_is_judged_against_the_loaded_files_only(spark, tmp_path):
+def test_quoted_line_breaks_are_joined_across_splits_and_slices(spark, tmp_path):
+    names = ['Ana "La; Zurda"' + "\n" * (number % 4) + str(number) for number in range(400)]
+    records = [line('"' + name.replace('"', '""') + '"', team="") for name in names]
+    stray = ['"' + line("Stray"), *(line(f"After {number}", team="") for number in range(60))]
+    deliveries = write_deliveries(tmp_path / "in", {1: records, 2: stray, 3: stray[:5]})
+    small_tasks = {
+        MAX_GROUP_ROWS: 50,
+        "spark.sql.files.maxPartitionBytes": "4k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
+    output = str(tmp_path / "registry")
+    with settings(spark, small_tasks):
+        loaded = loading.load_files(spark, deliveries, output, multi_line=True)
+    assert values(loaded, "nombre", order="line_no") == names
+    assert values(loaded, "line_no")[:5] == [2, 3, 5, 8, 12]
+    causes = values(Registry(spark, output).read(DELIVERIES), "cause", order="file_id")
+    assert causes == [None, "line 2: malformed", "line 2: malformed"]
+
+
+def test_each_file_is_checked_against_the_loaded_files_only(spark, tmp_path):
     squad = [line(f"Player {number}", "Sur") for number in range(89)]
     deliveries = {
         1: [line("A"), line("B")],

@@ -8,6 +8,9 @@ from kitroom.schema import TABLES
 from kitroom.statements import stated_jobs, statement
 from tests.support import assert_same_rows, sample_dir
 
+STATEMENTS = {name: statement(name) for name in stated_jobs()}
+STATEMENTS["stream_player_analysis"] = STATEMENTS["player_analysis"]
+
 
 @pytest.fixture(scope="module")
 def database():
@@ -17,9 +20,9 @@ def database():
         yield connection
 
 
-@pytest.mark.parametrize("name", stated_jobs())
+@pytest.mark.parametrize("name", STATEMENTS)
 def test_job_returns_what_its_statement_does(spark, database, name):
-    expected = database.sql(statement(name)).to_arrow_table()
+    expected = database.sql(STATEMENTS[name]).to_arrow_table()
     actual = jobs()[name](spark, sample_dir()).toArrow()
     assert expected.num_rows > 0
     assert actual.schema.types == expected.schema.types

@@ -32,13 +32,13 @@ def changed(numbers, rows, name="nombre"):
 
 
 def test_inserts_are_stored_with_their_numbers_or_refused(spark, odd_dir, output):
-    judged = rows_of(feeds.insert_players(spark, odd_dir, output))
-    stored = [row for row in judged if row["outcome"] == "stored"]
+    decided = rows_of(feeds.insert_players(spark, odd_dir, output))
+    stored = [row for row in decided if row["outcome"] == "stored"]
     names = [row["nombre"] for row in load_tables(odd_dir)["players"] + stored]
     assert values(read_table(spark, output, "players"), "nombre") == sorted(names)
     assert numbers_in(spark, output) == changed(numbers_in(spark, odd_dir), stored)
     refused = Counter(values(Store(spark, output).read("refused_inserts"), "outcome"))
-    assert refused + Counter(stored=len(stored)) == Counter(row["outcome"] for row in judged)
+    assert refused + Counter(stored=len(stored)) == Counter(row["outcome"] for row in decided)
 
 
 def test_requests_are_stored_or_refused_with_a_message(spark, odd_dir, output):

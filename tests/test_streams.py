@@ -10,7 +10,7 @@ from kitroom.folders import Folder
 from kitroom.schema import TABLES
 from kitroom.sources.store import Store
 from kitroom.sources.tables import read_table
-from kitroom.streaming.aggregates import follow_feed_quality
+from kitroom.streaming.aggregates import follow_analysis, follow_feed_quality
 from kitroom.streaming.intake import follow_inserts, follow_roster_files
 from kitroom.streaming.pairing import follow_request_matches
 from kitroom.streaming.transfers import follow_transfers
@@ -88,6 +88,15 @@ def test_a_corrected_file_loads_whatever_its_age_and_no_number_twice(spark, tmp_
     assert values(follow_roster_files(spark, *folders), "dorsal", order="nombre") == [13, 14, 5]
 
 
+def test_the_analysis_is_empty_until_a_player_arrives(spark, tmp_path, folders, land, odd_dir):
+    (tmp_path / "inbox" / "players").mkdir(parents=True)
+    before = follow_analysis(spark, *folders, odd_dir)
+    land("players", player(1))
+    after = follow_analysis(spark, *folders, odd_dir)
+    assert (before.count(), values(after, "label")) == (0, ["Norte", "derecho"])
+    assert before.dtypes == after.dtypes
+
+
 def test_requests_and_inserts_meet_whichever_comes_first(spark, folders, land, odd_dir):
     day = timedelta(hours=24)
     land("number_requests", {"seq": 1, "sent_at": SENT, "jugador": "Ana", "dorsal": 7})

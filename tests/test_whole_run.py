@@ -5,9 +5,10 @@ from pathlib import Path
 import pytest
 
 from kitroom.cli import main
+from kitroom.operators.reports import analysis
 from kitroom.plans.loading import load_and_analyse
 from kitroom.plans.reporting import report_text
-from kitroom.sources.tables import read_table
+from kitroom.sources.tables import read_table, read_tables
 from tests.support import rows_of, values, write_deliveries
 
 # These players and clubs are made up for the test.
@@ -87,6 +88,10 @@ def test_a_cutoff_after_every_signing_leaves_the_fixed_lines(spark, registry_dir
     assert values(lines, "line", order="line_no") == [line for line in REPORT if "---" in line]
 
 
+def test_no_cutoff_counts_nobody(spark, registry_dir):
+    assert analysis(*read_tables(spark, registry_dir, "players", "shirt_numbers"), None).isEmpty()
+
+
 def test_the_command_line_runs_a_job_on_an_earlier_jobs_output(spark, registry_dir, tmp_path):
     result = str(tmp_path / "result")
     main(["report_by_team", "--data-dir", registry_dir, "--cutoff", "1.1.2023", "--save", result])

@@ -26,6 +26,7 @@ def test_slicing_does_not_change_any_function(spark, limit):
         "count(*) OVER (PARTITION BY team) AS size",
         f"sum(value) {over} AS total",
         f"min(value) {over} AS least",
+        f"max(-value) {over} AS greatest",
         f"lag(value) {over} AS before",
         f"lead(value) {over} AS after",
     )
@@ -39,6 +40,7 @@ def test_slicing_does_not_change_any_function(spark, limit):
             size=windows.group_size(),
             total=windows.running_sum(F.col("value")),
             least=windows.running_min(F.col("value")),
+            greatest=windows.running_max(-F.col("value")),
             before=windows.previous_row("value"),
             after=windows.next_row("value"),
         )
