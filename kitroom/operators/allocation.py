@@ -20,6 +20,7 @@ from kitroom.scratch import materialize
 from kitroom.session import shuffle_partitions
 
 _MOST_NUMBERS_PER_POOL = max(map(len, POOLS.values())) + len(FALLBACK_NUMBERS)
+_FEWEST_LANES = 8
 _WHOLE_FALLBACK = f"sequence({FALLBACK_NUMBERS[0]}Y, {FALLBACK_NUMBERS[-1]}Y)"
 
 
@@ -83,11 +84,13 @@ def _count_ahead(group: Sequence[str], order: Sequence[str], condition: str = "t
 def _form_queues(newcomers: DataFrame, order: Sequence[str], screen: bool) -> DataFrame:
     """Bring together those teammates who can still get a number, and leave the rest spread out.
 
-    Each team and pool is first dealt into one lane per shuffle partition. A player who is too late
-    within their lane is too late in their team, so only the head of each lane joins the team's
-    queue, however large the team. The leading hash also makes the sorts compare numbers, not names.
+    Each team and pool is first dealt into lanes. A player who is too late within their lane is too
+    late in their team, so only the head of each lane joins the team's queue, however large the
+    team. More lanes spread it better but lengthen the queue; a lane for every fourth partition
+    keeps both small. The leading hash also makes the sorts compare numbers instead of names.
     """
-    lane = F.pmod(F.xxhash64(*order), F.lit(shuffle_partitions(newcomers.sparkSession)))
+    lane_count = max(shuffle_partitions(newcomers.sparkSession) // 4, _FEWEST_LANES)
+    lane = F.pmod(F.xxhash64(*order), F.lit(lane_count))
     lanes = newcomers.withColumn("_lane", F.xxhash64("equipo", "_pool", lane))
     in_time = F.isnotnull("equipo") & F.isnotnull("_pool")
     if screen:

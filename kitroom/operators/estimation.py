@@ -44,12 +44,8 @@ def estimate_values(players: DataFrame) -> DataFrame:
     The logarithm of the value is an overall level plus effects of age, position and team. Each
     effect is the shrunken mean of what the effects before it leave unexplained.
     """
-    factors = {
-        "everyone": F.lit(0),
-        "age": _band("edad", 16, 40, 12),
-        "position": _position(),
-        "team": F.xxhash64("equipo"),
-    }
+    fixed_levels = {"everyone": F.lit(0), "age": _band("edad", 16, 40, 12), "position": _position()}
+    factors = {**fixed_levels, "team": F.xxhash64("equipo")}
     rows = materialize(
         players.select(
             "nombre",
@@ -64,6 +60,8 @@ def estimate_values(players: DataFrame) -> DataFrame:
     for factor in factors:
         effects = F.array(*(_effect(fit, fold) for fold, fit in enumerate(fits)))
         per_level = materialize(rows.groupBy(factor).agg(effects.alias("effects")))
+        if factor in fixed_levels:
+            per_level = F.broadcast(per_level)
         improved = {
             fit: F.col(fit) + F.zeroifnull(F.get("effects", fold)) for fold, fit in enumerate(fits)
         }

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from kitroom.functions.number_sets import free_in_pool, free_in_range
 from kitroom.functions.positions import pool_of
 from kitroom.league import FALLBACK_NUMBERS, NO_POOL
-from kitroom.operators.records import is_record
-from kitroom.operators.skew import matching
+from kitroom.operators.records import RECORD_ORDER, is_record
+from kitroom.operators.skew import broadcast_if_few, forget_partitioning, matching
+from kitroom.schema import PLAYER_COLUMNS
 from kitroom.scratch import materialize
 
 LOADED = "loaded"
@@ -29,6 +30,7 @@ NO_NUMBER = "no_number"
 # A file wants so many units of a subject, which is a name or a team. It draws first on the units
 # in its pool, then on the spare units that all pools of the subject share.
 _CLAIM = ("file_id", "refusal", "subject", "pool", "wanted", "in_pool", "spare")
+_FILES_TO_BROADCAST = 5_000_000
 
 
 def file_outcomes(lines: DataFrame, players: DataFrame, held: DataFrame) -> DataFrame:
@@ -46,7 +48,7 @@ def file_outcomes(lines: DataFrame, players: DataFrame, held: DataFrame) -> Data
         )
     )
     is_sound = F.isnull("first_bad")
-    records = lines.where(is_record()).join(files.where(is_sound), "file_id", "left_semi")
+    records = records_of(files.where(is_sound), lines)
     claims = _name_claims(records, players).unionByName(_number_claims(records, held))
     bad_line = F.format_string("line %d: %s", "first_bad.line_no", "first_bad.defect")
     return files.join(_settle(materialize(claims)), "file_id", "left").select(
@@ -57,6 +59,13 @@ def file_outcomes(lines: DataFrame, players: DataFrame, held: DataFrame) -> Data
     )
 
 
+def records_of(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """The place and the player columns of every record of the given files."""
+    file_ids = broadcast_if_few(files.select("file_id"), _FILES_TO_BROADCAST)
+    records = lines.where(is_record()).selectExpr(*RECORD_ORDER, *PLAYER_COLUMNS)
+    return forget_partitioning(records.join(file_ids, "file_id", "left_semi"))
+
+
 def _name_claims(records: DataFrame, players: DataFrame) -> DataFrame:
     """A name has nothing in its pool and one spare unit, or none if it is stored."""
     stored = matching(players.select("nombre"), records, "nombre").withColumn("spare", F.lit(0))

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from kitroom.functions.positions import normalize_position
 from kitroom.league import FALLBACK_NUMBERS, SHIRT_NUMBERS
 from kitroom.operators.allocation import first_candidate
-from kitroom.operators.skew import first_rows, join_aggregate, not_matching
+from kitroom.operators.skew import broadcast_if_few, first_rows, not_matching
 from kitroom.scratch import materialize
 
+_ROWS_TO_BROADCAST = 10_000
+
 
 def policy_faults(policies: DataFrame) -> DataFrame:
     """The lists that make their policy unusable, with the elements that are no shirt number."""
@@ -39,12 +41,13 @@ def allocate_under_policies(players: DataFrame, policies: DataFrame) -> DataFram
         .withColumn("policy", F.row_number().over(Window.orderBy("policy_name")))
     )
     every_policy = F.explode(F.sequence(F.lit(1), F.lit(usable.count())))
+    usable = broadcast_if_few(usable, _ROWS_TO_BROADCAST)
 
     def under_each_policy(rows: DataFrame) -> DataFrame:
         return rows.withColumn("policy", every_policy).join(usable, "policy")
 
-    players = _with_listed_position(players.select("seq", "nombre", "equipo", "posicion"), policies)
-    members = players.where(F.isnotnull("equipo"))
+    players = _with_listed_position(players, policies)
+    members = players.where(F.isnotnull("equipo")).select("seq", "nombre", "equipo", "posicion")
     early = materialize(first_rows(members, ["equipo", "posicion"], ["seq"], len(SHIRT_NUMBERS)))
 
     preferred = F.try_element_at("lists", "posicion")
@@ -67,7 +70,7 @@ def _with_listed_position(players: DataFrame, policies: DataFrame) -> DataFrame:
     """Normalize ``posicion``. All those that no policy lists behave alike, and become null."""
     listed = policies.select("posicion", F.col("posicion").alias("normalized")).distinct()
     players = players.withColumn("normalized", normalize_position("posicion")).drop("posicion")
-    return join_aggregate(players, listed, "normalized").drop("normalized")
+    return players.join(broadcast_if_few(listed, _ROWS_TO_BROADCAST), "normalized", "left")
 
 
 def _serve_queue() -> Column:

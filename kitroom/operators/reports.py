@@ -22,6 +22,7 @@ from kitroom.functions.measures import (
 )
 from kitroom.league import FALLBACK_NUMBERS
 from kitroom.operators import windows
+from kitroom.operators.skew import broadcast_if_few
 from kitroom.operators.squads import with_numbers
 from kitroom.scratch import materialize
 
@@ -180,7 +181,8 @@ def analysis_per_request(players: DataFrame, numbers: DataFrame, requests: DataF
     )
     return (
         ranked_lines(totals, within=["period"])
-        .join(requests.join(periods, "cutoff"), "period")
+        .join(F.broadcast(periods), "period")
+        .join(broadcast_if_few(requests.select("cutoff_id", "cutoff"), 1_000_000), "cutoff")
         .select("cutoff_id", "cutoff", *ANALYSIS_COLUMNS)
     )
 

@@ -8,15 +8,32 @@ from pyspark.sql import functions as F
 from kitroom.session import shuffle_partitions
 
 
+def broadcast_if_few(rows: DataFrame, limit: int) -> DataFrame:
+    """Mark narrow rows for broadcast if there are at most ``limit``. More are joined by shuffle."""
+    return F.broadcast(rows) if rows.count() <= limit else rows
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a scan out to all cores ahead of costly row-wise work, unless it has splits enough."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
+
+
+def forget_partitioning(rows: DataFrame) -> DataFrame:
+    """Make the next join or aggregation shuffle for itself. This moves no data.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle and
+    nothing after the join relies on its partitioning.
+    """
+    return rows.coalesce(shuffle_partitions(rows.sparkSession))
+
+
 def join_aggregate(rows: DataFrame, per_key: DataFrame, *key: str, how: str = "left") -> DataFrame:
     """Join an aggregate with one row per ``key`` onto ``rows``, where a key may be very frequent.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and an
-    aggregate on the join key does not: it hands its own partitioning on. A coalesce that moves
-    nothing makes Spark forget that partitioning, so a join too large to broadcast can be split.
+    Spark broadcasts the aggregate if it is small, and otherwise splits the frequent key's rows.
     """
-    unpartitioned = per_key.coalesce(shuffle_partitions(rows.sparkSession))
-    return rows.join(unpartitioned, list(key), how)
+    return rows.join(forget_partitioning(per_key), list(key), how)
 
 
 def matching(table: DataFrame, rows: DataFrame, *key: str) -> DataFrame:

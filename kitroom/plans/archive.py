@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kitroom.league import DEFAULT_CUTOFF
 from kitroom.operators.records import date_styles
+from kitroom.operators.skew import spread
 from kitroom.plans import loading
 from kitroom.scratch import new_folder, output_folder
 from kitroom.sources.deliveries import restore_deliveries
@@ -32,7 +33,7 @@ def typed_coercion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each file's date styles, to expose month-first files before they are misread."""
-    return date_styles(read_table(spark, data_dir, "roster_lines"))
+    return date_styles(spread(read_table(spark, data_dir, "roster_lines")))
 
 
 def load_roster_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

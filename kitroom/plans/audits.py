@@ -9,6 +9,7 @@ from kitroom.functions.rules import PLAYER_RULES
 from kitroom.operators import spellings, validation
 from kitroom.operators.identities import resolve_identities
 from kitroom.operators.records import RECORD_ORDER, convert_lines, is_record
+from kitroom.operators.skew import spread
 from kitroom.operators.typos import with_suggestions
 from kitroom.schema import PLAYER_COLUMNS
 from kitroom.scratch import materialize
@@ -61,7 +62,7 @@ def position_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find stored names that slipped past the key by differing in case, spacing or accents."""
-    return spellings.name_variants(read_table(spark, data_dir, "players"))
+    return spellings.name_variants(spread(read_table(spark, data_dir, "players")))
 
 
 def team_spelling_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,9 +84,8 @@ def resolve_player_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     There is one row per stored player, insert and well-formed record. Its ``record_id`` is the
     source followed by the row's ``seq``, or by its file and line.
     """
-    players, inserts, lines = read_tables(
-        spark, data_dir, "players", "player_inserts", "roster_lines"
-    )
+    tables = read_tables(spark, data_dir, "players", "player_inserts", "roster_lines")
+    players, inserts, lines = map(spread, tables)
     in_files = convert_lines(lines.where(is_record())).where(~F.col("malformed"))
     records = (
         _as_records(players, "players", "seq")

@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from kitroom.league import NO_NUMBER_MESSAGE, NUMBER_TAKEN_MESSAGE
 from kitroom.operators.allocation import allocate
-from kitroom.operators.file_admission import LOADED, file_outcomes
+from kitroom.operators.file_admission import LOADED, file_outcomes, records_of
 from kitroom.operators.inserts import insert_outcomes
 from kitroom.operators.number_requests import request_outcomes
 from kitroom.operators.quoted_lines import join_quoted_lines
-from kitroom.operators.records import RECORD_ORDER, check_lines, is_record
-from kitroom.schema import PLAYER_COLUMNS
+from kitroom.operators.records import RECORD_ORDER, check_lines
 from kitroom.scratch import materialize
 from kitroom.sources.deliveries import number_lines
 from kitroom.sources.registry import Registry
@@ -39,9 +38,7 @@ def take_in_files(
         lines = number_lines(scanned, check_lines, skip=known_files)
     held = registry.held_by_teams_of(lines)
     files = materialize(file_outcomes(lines, registry.players(), held))
-    loaded = files.where(F.col("outcome") == LOADED)
-    records = lines.where(is_record()).selectExpr(*RECORD_ORDER, *PLAYER_COLUMNS)
-    records = records.join(loaded, "file_id", "left_semi")
+    records = records_of(files.where(F.col("outcome") == LOADED), lines)
     numbered = allocate(records, RECORD_ORDER, held, all_fit=True)
     registry.add_players(changes, materialize(numbered), RECORD_ORDER)
     changes.append(DELIVERIES, files)

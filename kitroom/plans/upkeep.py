@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kitroom.operators.skew import spread
 from kitroom.scratch import output_folder
 from kitroom.sources.exports import read_players_csv, write_players_csv
 from kitroom.sources.store import Store
@@ -13,7 +14,7 @@ def csv_multiline_round_trip(
 ) -> DataFrame:
     """Export all players to ``<output>/players_csv`` and return what reading it back gives."""
     folder = f"{output_folder(spark, output)}/players_csv"
-    write_players_csv(read_table(spark, data_dir, "players"), folder)
+    write_players_csv(spread(read_table(spark, data_dir, "players")), folder)
     return read_players_csv(spark, folder)
 
 

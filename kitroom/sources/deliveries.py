@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from kitroom.operators.skew import broadcast_if_few
 from kitroom.scratch import materialize
 from kitroom.session import max_group_rows, shuffle_partitions
 
@@ -24,6 +25,7 @@ _BYTE_ORDER_MARK = "\ufeff"
 _INNER_LINE_FEED = "\ufdd0"
 
 _SPLIT = ["path", "split_start"]
+_SPLITS_TO_BROADCAST = 1_000_000
 
 
 def _file_id() -> Column:
@@ -89,7 +91,8 @@ def number_lines(
     )
     if skip is not None:
         splits = splits.join(skip, "file_id", "left_anti")
-    return lines.join(materialize(splits), _SPLIT).selectExpr(
+    splits = broadcast_if_few(materialize(splits), _SPLITS_TO_BROADCAST)
+    return lines.join(splits, _SPLIT).selectExpr(
         "file_id", "ordinal + shift AS line_no", *lines.drop(*_SPLIT, "ordinal").columns
     )
 
