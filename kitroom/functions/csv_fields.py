@@ -14,9 +14,10 @@ _QUOTED_STRETCH = r'"((?:[^"]++|"")*+)"'
 
 
 def split_fields(line: str) -> Column:
-    """The line's fields without their quoting; null if a quote is left open."""
+    """The line's fields without their quoting; null if a quote is left open or it is not UTF-8."""
     still_quoted = f"""
         CASE
+          WHEN NOT is_valid_utf8({line}) THEN NULL
           WHEN NOT contains({line}, '"') THEN split({line}, ';')
           WHEN regexp_count({line}, '"') % 2 = 0
             THEN regexp_extract_all({line} || ';', r'{_TERMINATED_FIELD}')

@@ -4,6 +4,8 @@ Those that store take ``start_from``, a data folder with the opening players and
 it a new registry starts empty, and a registry that already exists in ``output`` just carries on.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,15 +61,20 @@ def load_files(
     """
     registry = Registry(spark, output, start_from)
     scanned = scan_deliveries(spark.read, deliveries)
-    delivered = delivered_files(scanned)
-    while True:
-        pending = delivered.join(delivery_outcomes(registry), "file_id", "left_anti")
-        file_ids = [row.file_id for row in pending.orderBy("file_id").take(files_per_commit)]
-        if file_ids:
-            with scratch_scope(spark), registry.transaction() as changes:
-                take_in_files(registry, changes, only_files(scanned, file_ids), multi_line)
-        if len(file_ids) < files_per_commit:
-            return players_from_files(registry)
+    pending = delivered_files(scanned).join(delivery_outcomes(registry), "file_id", "left_anti")
+    for file_ids in _in_portions(pending, files_per_commit):
+        with scratch_scope(spark), registry.transaction() as changes:
+            take_in_files(registry, changes, only_files(scanned, file_ids), multi_line)
+    return players_from_files(registry)
+
+
+def _in_portions(files: DataFrame, size: int) -> Iterator[list[int]]:
+    remaining = files
+    while portion := [row.file_id for row in remaining.orderBy("file_id").take(size)]:
+        yield portion
+        if len(portion) < size:
+            return
+        remaining = files.where(F.col("file_id") > portion[-1])
 
 
 def players_from_files(registry: Registry) -> DataFrame:

@@ -57,7 +57,8 @@ def only_files(scanned: DataFrame, file_ids: Sequence[int]) -> DataFrame:
 def scan_deliveries(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """The lines of a folder's files, as a batch or a stream, ready for :func:`number_lines`."""
     value = F.col("value")
-    line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+    without_last_byte = F.left(value.cast("binary"), F.octet_length(value) - 1).cast("string")
+    line = F.when(value.endswith("\r"), without_last_byte).otherwise(value)
     return reader.text(folder, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split_start"),

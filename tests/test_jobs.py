@@ -1,6 +1,6 @@
 """Every job with an exact result, against the row-at-a-time model."""
 
-import inspect
+from inspect import getfullargspec
 
 import pytest
 
@@ -9,12 +9,12 @@ from kitroom.session import MAX_GROUP_ROWS
 from tests.model import audits, files, numbering, reports, transfers
 from tests.support import assert_same_rows, load_tables, settings
 
-JOBS = jobs()
+JOBS = {name: job for name, job in jobs().items() if getfullargspec(job).args[1] == "data_dir"}
 MODELS = {
     name: getattr(module, name)
     for module in (files, numbering, audits, reports, transfers)
-    for name, job in JOBS.items()
-    if hasattr(module, name) and "data_dir" in inspect.signature(job).parameters
+    for name in JOBS
+    if hasattr(module, name)
 }
 
 # Small limits send a small league down the paths that are meant for huge teams and files. The time
@@ -32,3 +32,8 @@ def test_job_agrees_with_the_model_on_odd_rows(spark, odd_dir, name):
     assert expected
     with settings(spark, AS_IF_HUGE):
         assert_same_rows(JOBS[name](spark, odd_dir), expected)
+
+
+def test_only_jobs_without_one_exact_result_lack_a_model():
+    inexact = ("approx_", "estimate_", "squad_clusters", "signing_network_rank", "resolve_")
+    assert set(MODELS) == {name for name in JOBS if not name.startswith(inexact)}

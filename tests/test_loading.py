@@ -8,7 +8,7 @@ from pyspark.errors import SparkRuntimeException
 
 from kitroom.plans import loading
 from kitroom.plans.intake import DELIVERIES
-from kitroom.plans.upkeep import csv_multiline_round_trip
+from kitroom.plans.upkeep import compact_table, csv_multiline_round_trip
 from kitroom.session import MAX_GROUP_ROWS
 from kitroom.sources.registry import NUMBERS, PLAYERS, Registry
 from kitroom.sources.store import Transaction
@@ -55,6 +55,14 @@ def test_windows_line_ends_compression_and_odd_names_are_read(spark, tmp_path):
     ]
 
 
+def test_an_empty_file_is_passed_over_and_another_encoding_is_refused(spark, tmp_path):
+    (tmp_path / "1.csv").touch()
+    (tmp_path / "2.csv").write_bytes(f"header\r\n{line('Ana', 'San José')}\r\n".encode("latin-1"))
+    output = f"{tmp_path}-registry"
+    assert loading.load_files(spark, str(tmp_path), output, files_per_commit=1).isEmpty()
+    assert values(compact_table(spark, output, DELIVERIES), "cause") == ["line 2: malformed"]
+
+
 @pytest.mark.parametrize("names", [["roster.csv"], ["north-1.csv", "south-01.csv"]])
 def test_files_without_a_number_of_their_own_are_an_error(spark, tmp_path, names):
     for name in names:
