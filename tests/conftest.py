@@ -1,5 +1,8 @@
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from kitroom.cli import jobs
 from kitroom.scratch import CHECKPOINT_DIR
 from kitroom.session import session_builder
 from tests.odd_league import odd_league
@@ -27,3 +30,23 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd_league"), **odd_league(SEED))
+
+
+@pytest.fixture(scope="module")
+def run_jobs(spark, request):
+    """Run the jobs that a module's selected tests have as their ``name``, side by side.
+
+    On tables this small a job mostly waits, so this saves minutes. Each test gets its job's
+    finished future, and with it either the Arrow table or the error.
+    """
+    tests = [test for test in request.session.items if test.module is request.module]
+    names = {test.callspec.params["name"] for test in tests if "name" in test.fixturenames}
+
+    def run(data_dir):
+        def result_of(name):
+            return jobs()[name](spark, data_dir).toArrow()
+
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            return {name: pool.submit(result_of, name) for name in sorted(names, reverse=True)}
+
+    return run

@@ -6,11 +6,18 @@ from datetime import date, datetime
 
 import pytest
 
-from kitroom.plans import archive, feeds, loading, transfers
-from tests.model import files, numbering
-from tests.model import transfers as transfer_model
+from kitroom.plans import archive, loading
+from tests.model import files, numbering, transfers
 from tests.support import SEED, assert_same_rows, line, load_tables, player, write_tables
 
+MODELS = {
+    "insert_players": numbering.insert_players,
+    "upsert_players": numbering.upsert_players,
+    "insert_numbers": numbering.insert_numbers,
+    "check_number_requests": numbering.check_number_requests,
+    "stream_number_guard": numbering.stream_number_guard,
+    "transfer_and_renumber": transfers.transfer_and_renumber,
+}
 LEAGUES = 60
 POSITIONS = ["Portero", "Pivote", "Delantero"]
 CONTESTED_NUMBERS = [1, 12, 5, 9, 13, 63, 64, 99]
@@ -58,18 +65,14 @@ def tight_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("tight_leagues"), **tables)
 
 
-@pytest.mark.parametrize(
-    ("job", "model"),
-    [
-        (feeds.insert_players, numbering.insert_players),
-        (feeds.upsert_players, numbering.upsert_players),
-        (feeds.insert_numbers, numbering.insert_numbers),
-        (feeds.check_number_requests, numbering.check_number_requests),
-        (transfers.transfer_and_renumber, transfer_model.transfer_and_renumber),
-    ],
-)
-def test_feeds_end_as_if_applied_one_row_at_a_time(spark, tight_dir, job, model):
-    assert_same_rows(job(spark, tight_dir), model(load_tables(tight_dir)))
+@pytest.fixture(scope="module")
+def results(run_jobs, tight_dir):
+    return run_jobs(tight_dir)
+
+
+@pytest.mark.parametrize("name", MODELS)
+def test_feeds_end_as_if_applied_one_row_at_a_time(results, tight_dir, name):
+    assert_same_rows(results[name].result().to_pylist(), MODELS[name](load_tables(tight_dir)))
 
 
 def test_files_end_as_if_loaded_one_at_a_time(spark, tight_dir, tmp_path):

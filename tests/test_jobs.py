@@ -26,12 +26,17 @@ AS_IF_HUGE = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, run_jobs, odd_dir):
+    with settings(spark, AS_IF_HUGE):
+        return run_jobs(odd_dir)
+
+
 @pytest.mark.parametrize("name", MODELS)
-def test_job_agrees_with_the_model_on_odd_rows(spark, odd_dir, name):
+def test_job_agrees_with_the_model_on_odd_rows(results, odd_dir, name):
     expected = list(MODELS[name](load_tables(odd_dir)))
     assert expected
-    with settings(spark, AS_IF_HUGE):
-        assert_same_rows(JOBS[name](spark, odd_dir), expected)
+    assert_same_rows(results[name].result().to_pylist(), expected)
 
 
 def test_only_jobs_without_one_exact_result_lack_a_model():

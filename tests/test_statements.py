@@ -3,7 +3,6 @@
 import duckdb
 import pytest
 
-from kitroom.cli import jobs
 from kitroom.schema import TABLES
 from kitroom.statements import stated_jobs, statement
 from tests.support import assert_same_rows, sample_dir
@@ -20,10 +19,15 @@ def database():
         yield connection
 
 
+@pytest.fixture(scope="module")
+def results(run_jobs):
+    return run_jobs(sample_dir())
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_returns_what_its_statement_does(spark, database, name):
+def test_job_returns_what_its_statement_does(results, database, name):
     expected = database.sql(STATEMENTS[name]).to_arrow_table()
-    actual = jobs()[name](spark, sample_dir()).toArrow()
+    actual = results[name].result()
     assert expected.num_rows > 0
     assert actual.schema.types == expected.schema.types
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
