@@ -9,14 +9,14 @@ from kitroom.league import DEFAULT_CUTOFF
 from kitroom.operators.records import date_styles
 from kitroom.operators.skew import spread
 from kitroom.plans import loading
-from kitroom.scratch import new_folder, output_folder
+from kitroom.scratch import output_folder, scratch_folder, scratch_scope
 from kitroom.sources.deliveries import restore_deliveries
 from kitroom.sources.tables import read_table
 
 
 def restored_deliveries(spark: SparkSession, data_dir: str) -> str:
     """Restore the archived files to a new folder in shared storage, and return its path."""
-    folder = new_folder(spark, "deliveries")
+    folder = scratch_folder(spark, "deliveries")
     restore_deliveries(read_table(spark, data_dir, "roster_lines"), folder)
     return folder
 
@@ -38,8 +38,9 @@ def date_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_roster_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the files onto the stored tables, each all or nothing, numbering every new player."""
-    deliveries = restored_deliveries(spark, data_dir)
-    return loading.load_files(spark, deliveries, output_folder(spark, output), data_dir)
+    with scratch_scope(spark):
+        deliveries = restored_deliveries(spark, data_dir)
+        return loading.load_files(spark, deliveries, output_folder(spark, output), data_dir)
 
 
 def load_with_quarantine(
@@ -52,13 +53,15 @@ def load_with_quarantine(
 
 def load_violations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Attempt all files as one load and list every violation that blocks it."""
-    deliveries = restored_deliveries(spark, data_dir)
-    return loading.load_all_or_nothing(spark, deliveries, output_folder(spark, output), data_dir)
+    with scratch_scope(spark):
+        deliveries, output = restored_deliveries(spark, data_dir), output_folder(spark, output)
+        return loading.load_all_or_nothing(spark, deliveries, output, data_dir)
 
 
 def load_and_report(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: str = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Build a registry from the files alone, then analyse it and write the text report."""
-    deliveries = restored_deliveries(spark, data_dir)
-    return loading.load_and_analyse(spark, deliveries, output_folder(spark, output), cutoff)
+    with scratch_scope(spark):
+        deliveries = restored_deliveries(spark, data_dir)
+        return loading.load_and_analyse(spark, deliveries, output_folder(spark, output), cutoff)

@@ -8,7 +8,7 @@ from kitroom.days import parse_day
 from kitroom.league import DEFAULT_CUTOFF
 from kitroom.operators import clustering, estimation, network, reports, sketches
 from kitroom.schema import PLAYER_COLUMNS
-from kitroom.scratch import output_folder
+from kitroom.scratch import output_folder, scratch_scope
 from kitroom.sources.store import Store
 from kitroom.sources.tables import read_table
 
@@ -48,7 +48,8 @@ def estimate_market_value(
     """Estimate every player's market value. The held-out error goes to ``value_model_quality``."""
     store = Store(spark, output_folder(spark, output))
     players = read_table(spark, data_dir, "players")
-    estimates = store.save("value_estimates", estimation.estimate_values(players))
+    with scratch_scope(spark):
+        estimates = store.save("value_estimates", estimation.estimate_values(players))
     quality = store.save("value_model_quality", estimation.value_errors(estimates))
     logger.info("Market value model: %s", quality.first().asDict())
     return estimates

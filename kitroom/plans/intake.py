@@ -14,7 +14,7 @@ from kitroom.operators.inserts import insert_outcomes
 from kitroom.operators.number_requests import request_outcomes
 from kitroom.operators.quoted_lines import join_quoted_lines
 from kitroom.operators.records import RECORD_ORDER, check_lines
-from kitroom.scratch import materialize
+from kitroom.scratch import materialize, materialize_result
 from kitroom.sources.deliveries import number_lines
 from kitroom.sources.registry import Registry
 from kitroom.sources.store import Transaction
@@ -37,7 +37,7 @@ def take_in_files(
     else:
         lines = number_lines(scanned, check_lines, skip=known_files)
     held = registry.held_by_teams_of(lines)
-    files = materialize(file_outcomes(lines, registry.players(), held))
+    files = materialize_result(file_outcomes, lines, registry.players(), held)
     records = records_of(files.where(F.col("outcome") == LOADED), lines)
     numbered = allocate(records, RECORD_ORDER, held, all_fit=True)
     registry.add_players(changes, materialize(numbered), RECORD_ORDER)
@@ -47,7 +47,7 @@ def take_in_files(
 def take_in_inserts(registry: Registry, changes: Transaction, inserts: DataFrame) -> DataFrame:
     """Check, number and store single players. Returns each insert with its outcome."""
     held = registry.held_by_teams_of(inserts)
-    decided = materialize(insert_outcomes(inserts, registry.players(), held))
+    decided = materialize_result(insert_outcomes, inserts, registry.players(), held)
     is_stored = F.col("outcome") == "stored"
     stored = decided.where(is_stored).withColumn("insert_seq", F.col("seq"))
     registry.add_players(changes, stored, ["insert_seq"])
@@ -59,7 +59,7 @@ def take_in_inserts(registry: Registry, changes: Transaction, inserts: DataFrame
 def take_in_requests(registry: Registry, changes: Transaction, requests: DataFrame) -> DataFrame:
     """Check and store outside shirt numbers. Returns each request with its team and outcome."""
     stored_state = registry.players(), registry.numbers(), registry.worn()
-    decided = materialize(request_outcomes(requests, *stored_state))
+    decided = materialize_result(request_outcomes, requests, *stored_state)
     is_stored = F.col("outcome") == "stored"
     registry.add_numbers(changes, decided.where(is_stored).withColumnRenamed("seq", "request_seq"))
     message = _message("taken", NUMBER_TAKEN_MESSAGE, "dorsal", "equipo")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kitroom.operators import allocation, policies, repairs, squads
 from kitroom.operators.inserts import first_arrivals
 from kitroom.operators.validation import require_no_shared_numbers
-from kitroom.scratch import materialize, output_folder
+from kitroom.scratch import materialize, materialize_result, output_folder
 from kitroom.sources.registry import NUMBERS, Registry
 from kitroom.sources.store import Store
 from kitroom.sources.tables import read_table, read_tables
@@ -60,7 +60,8 @@ def backfill_missing_numbers(
 ) -> DataFrame:
     """Give every unnumbered player a number if one is left, without touching held numbers."""
     registry = Registry(spark, output_folder(spark, output), data_dir)
-    numbered = materialize(repairs.number_the_unnumbered(registry.players(), registry.numbers()))
+    players, numbers = registry.players(), registry.numbers()
+    numbered = materialize_result(repairs.number_the_unnumbered, players, numbers)
     with registry.transaction() as changes:
         registry.add_numbers(changes, squads.as_number_table(numbered, "equipo"))
     return numbered
@@ -72,7 +73,7 @@ def repair_number_conflicts(
     """Renumber all but the earliest holder of each shared number, and verify before committing."""
     registry = Registry(spark, output_folder(spark, output), data_dir)
     players, numbers = registry.players(), registry.numbers()
-    losers = materialize(repairs.renumber_later_holders(players, numbers))
+    losers = materialize_result(repairs.renumber_later_holders, players, numbers)
     with registry.transaction() as changes:
         registry.rewrite(changes, NUMBERS, squads.with_numbers_replaced(numbers, losers))
         require_no_shared_numbers(players, changes.read(NUMBERS))

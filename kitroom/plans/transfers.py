@@ -6,7 +6,7 @@ from kitroom.days import parse_day
 from kitroom.operators import renumbering, transfers
 from kitroom.operators.squads import with_numbers_replaced
 from kitroom.schema import PLAYER_COLUMNS
-from kitroom.scratch import materialize, output_folder
+from kitroom.scratch import materialize_result, output_folder
 from kitroom.sources.registry import NUMBERS, PLAYERS, Registry
 from kitroom.sources.store import Store
 from kitroom.sources.tables import read_table, read_tables
@@ -19,7 +19,7 @@ def merge_transfers(spark: SparkSession, data_dir: str, output: str | None = Non
     """
     registry = Registry(spark, output_folder(spark, output), data_dir)
     players, reported = registry.players(), read_table(spark, data_dir, "transfers")
-    merged = materialize(transfers.apply_transfers(players, reported))
+    merged = materialize_result(transfers.apply_transfers, players, reported)
     with registry.transaction() as changes:
         registry.rewrite(changes, PLAYERS, merged)
         changes.append("ignored_transfers", transfers.ignored_transfers(reported, players))
@@ -40,7 +40,7 @@ def transfer_and_renumber(
     registry = Registry(spark, output_folder(spark, output), data_dir)
     players, numbers = registry.players(), registry.numbers()
     reported = read_table(spark, data_dir, "transfers")
-    moves = materialize(renumbering.replay_transfers(players, numbers, reported))
+    moves = materialize_result(renumbering.replay_transfers, players, numbers, reported)
     last_moves = moves.where("is_last")
     with registry.transaction() as changes:
         registry.rewrite(changes, PLAYERS, renumbering.with_final_teams(players, last_moves))

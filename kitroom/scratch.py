@@ -5,7 +5,7 @@ column by column, and has a true size by which Spark decides whether it is safe
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-_tables_in_scope: ContextVar[list[str] | None] = ContextVar("tables_in_scope", default=None)
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -28,34 +28,49 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of a folder in shared storage that nothing else uses."""
+def _unused_path(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_root(spark).rstrip('/')}/kitroom-{purpose}-{uuid4().hex}"
 
 
-def output_folder(spark: SparkSession, output: str | None) -> str:
-    """The folder a job writes to: the one it was given, else a new one in shared storage."""
-    return output or new_folder(spark, "output")
+def output_folder(spark: SparkSession, output: str | None = None) -> str:
+    """The folder a job writes to: the one it was given, else a lasting one in shared storage."""
+    return output or _unused_path(spark, "output")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a table of their own, and read them from there."""
-    spark = rows.sparkSession
-    path = new_folder(spark, "table")
-    if (tables := _tables_in_scope.get()) is not None:
-        tables.append(path)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """The path of a new folder in shared storage, kept until the current scratch scope ends."""
+    path = _unused_path(spark, purpose)
+    if (made := _made_in_scope.get()) is not None:
+        made.append(path)
+    return path
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove, on leaving the block, the tables that :func:`materialize` wrote inside it."""
-    tables: list[str] = []
-    token = _tables_in_scope.set(tables)
+    """Remove, on leaving the block, the scratch folders and tables that were made inside it."""
+    made: list[str] = []
+    token = _made_in_scope.set(made)
     try:
         yield
     finally:
-        _tables_in_scope.reset(token)
-        for table in map(spark._jvm.org.apache.hadoop.fs.Path, tables):
-            table.getFileSystem(spark._jsc.hadoopConfiguration()).delete(table, True)
+        _made_in_scope.reset(token)
+        for folder in map(spark._jvm.org.apache.hadoop.fs.Path, made):
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, into a table of their own, and read them from there."""
+    return _stored_at(scratch_folder(rows.sparkSession, "table"), rows)
+
+
+def materialize_result(operator: Callable[..., DataFrame], *inputs: DataFrame) -> DataFrame:
+    """Materialize what an operator returns, and remove the tables that it needed on the way."""
+    spark = inputs[0].sparkSession
+    path = scratch_folder(spark, "table")
+    with scratch_scope(spark):
+        return _stored_at(path, operator(*inputs))
+
+
+def _stored_at(path: str, rows: DataFrame) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -5,7 +5,13 @@ from types import SimpleNamespace
 import pytest
 
 from kitroom.schema import TABLES
-from kitroom.scratch import CHECKPOINT_DIR, materialize, new_folder, scratch_scope
+from kitroom.scratch import (
+    CHECKPOINT_DIR,
+    materialize,
+    materialize_result,
+    scratch_folder,
+    scratch_scope,
+)
 from kitroom.sources.registry import Registry
 from kitroom.sources.store import Store
 from tests.support import frame, player, settings, values
@@ -64,7 +70,7 @@ def test_a_scope_removes_its_own_scratch_tables_and_nothing_else(spark, tmp_path
             kept = materialize(spark.range(3))
             before = set(tmp_path.iterdir())
             with scratch_scope(spark):
-                materialize(kept)
+                assert materialize_result(materialize, kept).count() == 3
                 assert len(set(tmp_path.iterdir()) - before) == 1
     assert set(tmp_path.iterdir()) == before
     assert kept.count() == 3
@@ -73,4 +79,4 @@ def test_a_scope_removes_its_own_scratch_tables_and_nothing_else(spark, tmp_path
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
-        new_folder(SimpleNamespace(sparkContext=context, conf={}), "table")
+        scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "table")
