@@ -26,6 +26,7 @@ _INNER_LINE_FEED = "\ufdd0"
 
 _SPLIT = ["path", "split_start"]
 _SPLITS_TO_BROADCAST = 1_000_000
+_SHARDS_PER_TASK = 8
 
 
 def _file_id() -> Column:
@@ -99,10 +100,15 @@ def number_lines(
 
 
 def restore_deliveries(roster_lines: DataFrame, folder: str) -> None:
-    """Write archived lines back to a new folder of files. Missing lines come back empty."""
+    """Write archived lines back to a new folder of files. Missing lines come back empty.
+
+    Parts are grouped into a few shards per task, because Spark lists each subfolder of a large
+    folder in a task of its own.
+    """
+    tasks = shuffle_partitions(roster_lines.sparkSession)
     line_no, line = F.col("line_no"), F.col("line")
     first_line = line_no - F.pmod(line_no - 1, F.lit(max_group_rows(roster_lines.sparkSession)))
-    previous = F.lag(line_no).over(Window.partitionBy("delivery").orderBy(line_no))
+    previous = F.lag(line_no).over(Window.partitionBy("shard", "delivery").orderBy(line_no))
     missing = (line_no - F.coalesce(previous + 1, first_line)).cast("int")
     # Reading drops a byte order mark that starts a part and a carriage return that ends a line.
     text = F.concat_ws(
@@ -114,11 +120,12 @@ def restore_deliveries(roster_lines: DataFrame, folder: str) -> None:
     )
     (
         roster_lines.withColumn("delivery", F.concat_ws("_from_", "file_id", first_line))
-        .repartition(shuffle_partitions(roster_lines.sparkSession), "delivery")
+        .withColumn("shard", F.pmod(F.xxhash64("delivery"), F.lit(_SHARDS_PER_TASK * tasks)))
+        .repartition(tasks, "shard")
         .withColumn("text", text)
-        .sortWithinPartitions("delivery", "line_no")
-        .select("delivery", "text")
-        .write.partitionBy("delivery")
+        .sortWithinPartitions("shard", "delivery", "line_no")
+        .select("shard", "delivery", "text")
+        .write.partitionBy("shard", "delivery")
         .option("maxRecordsPerFile", 0)
         .text(folder)
     )
