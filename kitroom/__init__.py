@@ -9,4 +9,11 @@ built on the ones before it:
 * ``plans`` and ``streaming``: complete batch and streaming jobs.
 """
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Tasks carry the helpers they call, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

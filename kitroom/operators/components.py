@@ -15,34 +15,55 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kitroom.operators.skew import join_aggregate
-from kitroom.scratch import materialize
+from kitroom.scratch import materialize, release
 
 # At Spark's default Arrow batch size, a task holds at most a million links at a time.
 _BATCHES_IN_MEMORY = 100
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For text links ``(a, b)``: every ``node``, the least node of its ``component``, its ``size``.
+    """For links ``(a, b)``: every ``node``, the least node of its ``component``, and its ``size``.
 
     A link from a node to itself introduces the node and nothing else.
     """
-    namings = []
-    while not namings or not links.isEmpty():
-        names = materialize(_piece_names(links, seed=len(namings)))
-        namings.append(names)
-        links = materialize(_renamed_links(links, names))
+    names = component_names(links)
+    summary = names.groupBy("name").agg(
+        F.min("node").alias("component"), F.count("*").alias("size")
+    )
+    return join_aggregate(names, summary, "name").select("node", "component", "size")
+
+
+def component_names(links: DataFrame) -> DataFrame:
+    """Every ``node`` of the links ``(a, b)`` with a ``name`` that just its component shares."""
+    namings = [materialize(_piece_names(links, seed=0))]
+    between = materialize(_renamed_links(links, namings[0]))
+    while not between.isEmpty():
+        namings.append(materialize(_piece_names(between, seed=len(namings))))
+        contracted = materialize(_renamed_links(between, namings[-1]))
+        release(between)
+        between = contracted
+    release(between)
 
     final = namings.pop()
     for names in reversed(namings):
-        final = materialize(
+        expanded = materialize(
             names.join(final.toDF("name", "final_name"), "name", "left").select(
                 "node", F.coalesce("final_name", "name").alias("name")
             )
         )
-    summary = final.groupBy("name").agg(
-        F.min("node").alias("component"), F.count("*").alias("size")
-    )
-    return join_aggregate(final, summary, "name").select("node", "component", "size")
+        release(names, final)
+        final = expanded
+    return final
+
+
+def least_connected(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
+    """For each of ``count`` nodes in memory, the least that the links ``a[i]-b[i]`` lead to."""
+    root = np.arange(count)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
 
 
 def _renamed_links(links: DataFrame, names: DataFrame) -> DataFrame:
@@ -56,32 +77,27 @@ def _renamed_links(links: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def _piece_names(links: DataFrame, seed: int) -> DataFrame:
-    def least_connected(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
-        root = np.arange(count)
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root[root] != root).any():
-                root = root[root]
-        return root
-
-    def name_pieces(held: pa.Table) -> pa.RecordBatch:
-        ends = pa.concat_arrays(held["a"].chunks + held["b"].chunks).dictionary_encode()
-        codes, hashes = ends.indices.to_numpy(), np.empty(len(ends.dictionary), np.int64)
-        hashes[codes] = np.concatenate([held["hash_a"], held["hash_b"]])
-        by_hash = np.argsort(hashes)
-        nodes = ends.dictionary.take(by_hash)
-        root = least_connected(*np.split(np.argsort(by_hash)[codes], 2), len(nodes))
-        return pa.record_batch({"node": nodes, "name": nodes.take(root)})
-
-    def name_in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while portion := list(islice(batches, _BATCHES_IN_MEMORY)):
-            yield name_pieces(pa.Table.from_batches(portion))
-
+    node_type = links.schema["a"].dataType.simpleString()
     hashed = links.select(
         "a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"hash_{end}") for end in "ab")
     )
     return (
-        hashed.mapInArrow(name_in_portions, "node string, name string")
+        hashed.mapInArrow(_name_in_portions, f"node {node_type}, name {node_type}")
         .groupBy("node")
         .agg(F.min_by("name", F.xxhash64(F.lit(seed), "name")).alias("name"))
     )
+
+
+def _name_in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    while portion := list(islice(batches, _BATCHES_IN_MEMORY)):
+        yield _name_pieces(pa.Table.from_batches(portion))
+
+
+def _name_pieces(held: pa.Table) -> pa.RecordBatch:
+    ends = pa.concat_arrays(held["a"].chunks + held["b"].chunks).dictionary_encode()
+    codes, hashes = ends.indices.to_numpy(), np.empty(len(ends.dictionary), np.int64)
+    hashes[codes] = np.concatenate([held["hash_a"], held["hash_b"]])
+    by_hash = np.argsort(hashes)
+    nodes = ends.dictionary.take(by_hash)
+    root = least_connected(*np.split(np.argsort(by_hash)[codes], 2), len(nodes))
+    return pa.record_batch({"node": nodes, "name": nodes.take(root)})

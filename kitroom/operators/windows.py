@@ -16,7 +16,6 @@ from kitroom.session import max_group_rows, shuffle_partitions
 
 _SLICE = "_slice"
 _RANK = "_rank_in_slice"
-_UNSLICED = -1
 
 
 @dataclass(frozen=True)
@@ -130,16 +129,25 @@ def over_groups(
         return _within_slices(rows, group, order, functions)
 
     is_large = F.xxhash64(*group).isin(large)
+    whole = _within_slices(rows.where(~is_large), group, order, functions)
+    return whole.unionByName(over_slices(rows.where(is_large), group, order, **functions))
+
+
+def over_slices(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str | Column],
+    **functions: SlicedFunction,
+) -> DataFrame:
+    """:func:`over_groups` without the count, for when most rows are known to be in large groups."""
     sliced = materialize(
-        rows.where(is_large)
-        .orderBy(*group, *order)
-        .withColumns({_SLICE: F.spark_partition_id(), _RANK: F.monotonically_increasing_id()})
+        rows.orderBy(*group, *order).withColumns(
+            {_SLICE: F.spark_partition_id(), _RANK: F.monotonically_increasing_id()}
+        )
     )
-    every_row = rows.where(~is_large).withColumn(_SLICE, F.lit(_UNSLICED))
-    every_row = every_row.unionByName(sliced.drop(_RANK))
-    local = _within_slices(every_row, [*group, _SLICE], order, functions)
     return (
-        local.withColumn(_SLICE, F.struct(*group, _SLICE))
+        _within_slices(sliced.drop(_RANK), [*group, _SLICE], order, functions)
+        .withColumn(_SLICE, F.struct(*group, _SLICE))
         .join(_carried_values(sliced, group, functions), _SLICE, "left")
         .select(
             *rows.columns,
@@ -184,15 +192,17 @@ def _carried_values(
 ) -> DataFrame:
     """What each slice needs from the others of its group.
 
-    Range partitions and large groups each number at most the shuffle partitions, so there are
-    fewer than twice that many slices whatever the data, and they can be broadcast.
+    Only groups that straddle a border between range partitions need anything. Whatever the data,
+    their slices are fewer than twice the shuffle partitions, and can be broadcast.
     """
     slices = Window.partitionBy(*group).orderBy(_SLICE)
     summaries = sliced.groupBy(*group, _SLICE).agg(
         *(function.summary.alias(name) for name, function in functions.items())
     )
     return F.broadcast(
-        summaries.select(
+        summaries.withColumn("_slices", F.count("*").over(_whole(slices)))
+        .where(F.col("_slices") > 1)
+        .select(
             *(
                 function.across_slices(F.col(name), slices).alias(f"_carried_{name}")
                 for name, function in functions.items()

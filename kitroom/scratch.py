@@ -9,12 +9,14 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+_table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -54,8 +56,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _made_in_scope.reset(token)
-        for folder in map(spark._jvm.org.apache.hadoop.fs.Path, made):
-            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        for folder in made:
+            _remove(spark, folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -71,6 +73,29 @@ def materialize_result(operator: Callable[..., DataFrame], *inputs: DataFrame) -
         return _stored_at(path, operator(*inputs))
 
 
+def release(*tables: DataFrame) -> None:
+    """Remove materialized tables that nothing will read again. Other DataFrames are ignored."""
+    for table in tables:
+        if folder := _table_folders.pop(table, None):
+            _remove(table.sparkSession, folder)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Free the executors' disks of finished shuffles before the next large one.
+
+    Spark drops a shuffle's files once its plan is garbage collected, which it otherwise provokes
+    only every half hour.
+    """
+    spark._jvm.System.gc()
+
+
 def _stored_at(path: str, rows: DataFrame) -> DataFrame:
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _table_folders[table] = path
+    return table
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(own_folder)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
