@@ -1,0 +1,181 @@
+"""Scanning texts for credentials, without ever scanning the same content twice by the same rule.
+
+Every version of every file is addressed by the SHA-256 of its content, its blob. A lasting ledger
+holds what each version of each rule found in each blob, nothing included. A run scans only the
+pairs that the ledger lacks, and joins the findings back to all paths that have the blob. The ledger
+holds positions only, never a secret.
+"""
+
+from collections.abc import Sequence
+from dataclasses import astuple, dataclass
+from hashlib import sha256
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from kitroom.llm.corpus import lookup_table, text_or_empty
+from kitroom.operators.skew import join_aggregate
+from kitroom.scratch import materialize, release
+from kitroom.sources.store import Store
+
+LEDGER = "scanned_blobs"
+_LEDGER_SCHEMA = "blob binary, rule_version string, spans array<struct<start:long,end:long>>"
+
+
+@dataclass(frozen=True)
+class SecretRule:
+    """A kind of secret: the leftmost non-overlapping matches of a Java regular expression.
+
+    A match is dropped if its capturing ``group`` has fewer than ``min_length`` characters. The
+    pattern must not match the empty string.
+    """
+
+    kind: str
+    pattern: str
+    group: int = 0
+    min_length: int = 1
+
+    @property
+    def version(self) -> str:
+        """A digest of the rule, so that any edit has all blobs scanned again by this rule alone."""
+        return sha256(repr(astuple(self)).encode()).hexdigest()[:16]
+
+
+# Assigned passwords and keys, cloud access key ids, and long hexadecimal strings.
+BASE_RULES = (
+    SecretRule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+        r"([A-Za-z0-9+/_.=-]+)",
+        group=2,
+        min_length=12,
+    ),
+    SecretRule("access", r"AKIA[A-Z0-9]{14,}"),
+    SecretRule("hex", r"[0-9a-f]{16,}"),
+)
+# Credentials that can be told by their published formats.
+FORMAT_RULES = (
+    SecretRule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    SecretRule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
+    SecretRule("url_login", r"://[^\s/:@]++:[^\s/@]++@"),
+    SecretRule("service_token", r"(?=[gxs])(?:gh[opsur]_|xox[abpr]-|sk_live_)[A-Za-z0-9-]{20,}"),
+)
+DEFAULT_RULES = BASE_RULES + FORMAT_RULES
+
+
+def scan_secrets(
+    versions: DataFrame,
+    ledger_dir: str,
+    path_columns: Sequence[str] = ("doc_id",),
+    rules: Sequence[SecretRule] = DEFAULT_RULES,
+) -> DataFrame:
+    """The ``path_columns`` of every row, and the ``findings`` in its ``text``.
+
+    A finding has ``kind``, ``start`` and ``end``, in code points with the end excluded. They are
+    sorted by start, then in the order of ``rules``. A null text is empty. Repeated rows are scanned
+    once and all reported. A run adds to the ledger in ``ledger_dir`` whole or not at all.
+    """
+    store = Store(versions.sparkSession, ledger_dir)
+    blobs = versions.select(
+        F.struct(*path_columns).alias("path"),
+        F.unhex(F.sha2(text_or_empty(), 256)).alias("blob"),
+        text_or_empty(),
+    )
+    paths = materialize(blobs.drop("text"))
+    unseen = materialize(_unseen_pairs(paths, _entries(store, rules), rules))
+    if not unseen.isEmpty():
+        texts = blobs.join(lookup_table(unseen.select("blob")), "blob", "left_semi")
+        with store.transaction() as changes:
+            changes.append(LEDGER, _scan(texts.select("blob", "text"), unseen, rules))
+    release(unseen)
+    return join_aggregate(paths, _findings(_entries(store, rules), rules), "blob").select(
+        "path.*", F.coalesce("findings", F.array()).alias("findings")
+    )
+
+
+def _versions(rules: Sequence[SecretRule]) -> list[str]:
+    return [rule.version for rule in rules]
+
+
+def _entries(store: Store, rules: Sequence[SecretRule]) -> DataFrame:
+    ledger = store.read(LEDGER, if_new=_LEDGER_SCHEMA)
+    return ledger.where(F.col("rule_version").isin(_versions(rules)))
+
+
+def _unseen_pairs(paths: DataFrame, entries: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
+    """Each ``blob`` that some rules have not seen, with these ``pending`` rule versions."""
+    seen = entries.groupBy("blob").agg(F.collect_list("rule_version").alias("seen"))
+    pending = F.array_except(F.lit(_versions(rules)), F.coalesce("seen", F.array()))
+    return (
+        paths.select("blob")
+        .distinct()
+        .join(seen, "blob", "left")
+        .select("blob", pending.alias("pending"))
+        .where(F.size("pending") > 0)
+    )
+
+
+def _scan(texts: DataFrame, unseen: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
+    """One ledger entry per pending pair. All steps share one partitioning by blob."""
+    scans = F.array(
+        *(
+            F.when(
+                F.array_contains("pending", rule.version),
+                F.struct(F.lit(rule.version).alias("rule_version"), _hits(rule).alias("hits")),
+            )
+            for rule in dict.fromkeys(rules)
+        )
+    )
+    so_far = (
+        Window.partitionBy("blob", "rule_version")
+        .orderBy("number")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    span = F.struct((F.col("end") - F.col("hit.length")).alias("start"), "end")
+    return (
+        texts.dropDuplicates(["blob"])
+        .join(unseen, "blob")
+        .select("blob", F.inline(F.array_compact(scans)))
+        .select("blob", "rule_version", F.posexplode_outer("hits").alias("number", "hit"))
+        .withColumn("end", F.sum(F.col("hit.gap") + F.col("hit.length")).over(so_far))
+        .groupBy("blob", "rule_version")
+        .agg(F.sort_array(F.collect_list(F.when(F.col("hit.counts"), span))).alias("spans"))
+    )
+
+
+def _hits(rule: SecretRule) -> Column:
+    """Per match, the ``gap`` since the last one, its ``length`` and whether it ``counts``."""
+    pattern = F.lit(rule.pattern)
+    parts = F.arrays_zip(
+        F.split("text", rule.pattern).alias("gap"),
+        F.regexp_extract_all("text", pattern, 0).alias("match"),
+        F.regexp_extract_all("text", pattern, rule.group).alias("secret"),
+    )
+    hits = F.transform(
+        parts,
+        lambda part: F.struct(
+            F.length(part["gap"]).alias("gap"),
+            F.length(part["match"]).alias("length"),
+            (F.length(part["secret"]) >= rule.min_length).alias("counts"),
+        ),
+    )
+    return F.when(F.col("text").rlike(rule.pattern), hits)
+
+
+def _findings(entries: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
+    kinds = F.lit([rule.kind for rule in rules])
+    rank = (F.array_position(F.lit(_versions(rules)), F.col("rule_version")) - 1).cast("int")
+    in_order = F.sort_array(F.collect_list(F.struct("start", "rank", "end")))
+    findings = F.transform(
+        in_order,
+        lambda span: F.struct(
+            kinds[span["rank"]].alias("kind"),
+            span["start"].alias("start"),
+            span["end"].alias("end"),
+        ),
+    )
+    return (
+        entries.select("blob", rank.alias("rank"), F.inline("spans"))
+        .groupBy("blob")
+        .agg(findings.alias("findings"))
+    )
