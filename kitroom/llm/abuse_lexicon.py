@@ -5,7 +5,6 @@ its match weights. The hazard of a text is a base rate plus each term's weight t
 and the text is toxic with probability ``1 - exp(-hazard)``.
 """
 
-import heapq
 import re
 from bisect import bisect_right
 from collections import Counter
@@ -33,7 +32,11 @@ _STEM_LENGTHS = range(4, 8)
 _TOKEN = re.compile(r"[^\W_]+(?:'[^\W_]+)?|[\"“”«»,]")
 _CLAUSE_END = re.compile(r"[.!?;\n]+[\"”»]?")
 _WEIGHT_GRID = np.append(0, np.geomspace(0.02, 10, 40))
-_MIN_LOG_LIKELIHOOD_GAIN = 10.0
+# Before any evidence, about one word in ten thousand is taken to be abusive.
+_PRIOR_LOG_ODDS = -9.0
+_DECISIVE_WEIGHT = 1.2
+_LEAST_WEIGHT = 0.005
+_FOLLOWER_SHARE = 0.75
 
 
 def terms_in(text: str) -> set[str]:
@@ -85,47 +88,49 @@ def fit_weights(
 ) -> dict[str, float]:
     """Term weights for labelled examples, given in which of them each term has what exposure.
 
-    Known terms are weighed anew if there are examples enough. Others join one by one, the most
-    telling first, while they explain toxic examples that are not yet explained. That keeps out
-    harmless words that merely keep company with abuse.
+    A term that nearly always comes with abuse is weighed on its own, and a vaguer one only for
+    what surer terms leave unexplained. A new term's weight is scaled down by the chance that its
+    record is luck, or is owed to the company of one other term, as in many copies of a toxic text.
     """
-    fitted = {
-        term: _likeliest_weight(toxic[rows], exposure)
-        for term, (rows, exposure) in sorted(occurrences.items())
+    base = np.full(len(toxic), BASE_HAZARD)
+    alone = {
+        term: _likeliest_weight(toxic[rows], base[rows], exposure)
+        for term, (rows, exposure) in occurrences.items()
         if len(rows) >= MIN_EXAMPLES
     }
-    weights, hazard = dict(PRIOR_WEIGHTS), np.full(len(toxic), BASE_HAZARD)
-
-    def admit(term: str) -> None:
-        rows, exposure = occurrences[term]
-        weights[term] = fitted[term]
-        hazard[rows] += fitted[term] * exposure
-
-    def gain(term: str) -> float:
+    weights, hazard = dict(PRIOR_WEIGHTS), base.copy()
+    explained_by = np.zeros((len(alone), len(toxic)), bool)
+    surest_first = sorted(alone, key=lambda term: (term not in PRIOR_WEIGHTS, -alone[term], term))
+    for number, term in enumerate(surest_first):
         rows, exposure = occurrences[term]
-        with_term = _log_likelihood(toxic[rows], hazard[rows] + fitted[term] * exposure)
-        return with_term - _log_likelihood(toxic[rows], hazard[rows])
-
-    for term in PRIOR_WEIGHTS:
-        if term in fitted:
-            admit(term)
-    # Gains only shrink as terms join, so a term is re-examined only when it heads the queue.
-    queue = sorted((-gain(term), term) for term in fitted if term not in weights)
-    while queue and -queue[0][0] >= _MIN_LOG_LIKELIHOOD_GAIN:
-        queued, term = heapq.heappop(queue)
-        if (current := gain(term)) >= -queued:
-            admit(term)
-        else:
-            heapq.heappush(queue, (-current, term))
+        weight = alone[term]
+        if weight < _DECISIVE_WEIGHT:
+            weight = _likeliest_weight(toxic[rows], hazard[rows], exposure)
+        if term not in PRIOR_WEIGHTS:
+            company = explained_by[explained_by[:, rows].sum(axis=1).argmax(), rows]
+            is_follower = company.sum() >= _FOLLOWER_SHARE * toxic[rows].sum()
+            weight *= _credibility(toxic[rows[~(company & is_follower)]], toxic)
+        if weight >= _LEAST_WEIGHT or term in PRIOR_WEIGHTS:
+            weights[term] = weight
+            hazard[rows] += weight * exposure
+            explained_by[number, rows] = toxic[rows] & (weight * exposure >= _DECISIVE_WEIGHT)
     return weights
 
 
-def _likeliest_weight(toxic: np.ndarray, exposure: np.ndarray) -> float:
+def _likeliest_weight(toxic: np.ndarray, hazard: np.ndarray, exposure: np.ndarray) -> float:
     """One imagined clean example keeps the weight finite where all real ones are toxic."""
-    hazards = BASE_HAZARD + _WEIGHT_GRID[:, None] * exposure
+    hazards = hazard + _WEIGHT_GRID[:, None] * exposure
     return float(_WEIGHT_GRID[np.argmax(_log_likelihood(toxic, hazards) - _WEIGHT_GRID)])
 
 
+def _credibility(with_term: np.ndarray, overall: np.ndarray) -> float:
+    """The probability that a term's examples are toxic more often than all, and not by chance."""
+    usual = (overall.sum() + 1) / (len(overall) + 2)
+    own = max(usual, (with_term.sum() + usual / 10) / (len(with_term) + 1 / 10))
+    if_real, by_chance = _log_likelihood(with_term, -np.log1p([[-own], [-usual]]))
+    return float(1 / (1 + np.exp(by_chance - if_real - _PRIOR_LOG_ODDS)))
+
+
 def _log_likelihood(toxic: np.ndarray, hazard: np.ndarray) -> np.ndarray:
     return np.where(toxic, np.log(-np.expm1(-hazard)), -hazard).sum(axis=-1)
 
