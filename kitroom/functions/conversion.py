@@ -28,14 +28,17 @@ def to_integer(text: str) -> Column:
 
 def to_decimal(text: str, target: DecimalType) -> Column:
     """A numeral with optional sign, point and exponent, rounded half away from zero to fit."""
-    # A cast refuses zeros such as 0e50, and labours over those such as 1e-999999999.
-    vanishes = f"""
-        (contains({text}, 'e') OR contains({text}, 'E')) AND (
-          {text} RLIKE '^[ +.0-]+[eE]'
-          OR try_cast(regexp_extract({text}, '[eE]-([0-9]+)') AS double)
-            > length({text}) + {target.scale})
+    # A cast refuses zeros such as 0e50, labours over 1e-999999999 and throws on 1e2147483647. The
+    # digits shift a value by less than the text's length, so a far exponent decides on its own.
+    exponent = f"try_cast(regexp_extract({text}, '[eE]([+-]?[0-9]+)') AS double)"
+    castable = f"""
+        CASE
+          WHEN NOT (contains({text}, 'e') OR contains({text}, 'E')) THEN {text}
+          WHEN {text} RLIKE '^[ +.0-]+[eE]' OR -{exponent} > length({text}) + {target.scale} THEN '0'
+          WHEN {exponent} <= length({text}) + {target.precision} THEN {text}
+        END
     """
-    value = f"try_cast(if({vanishes}, '0', {text}) AS {target.simpleString()})"
+    value = f"try_cast({castable} AS {target.simpleString()})"
     return F.expr(_if_matches(text, _DECIMAL, value))
 
 
