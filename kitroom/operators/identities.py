@@ -10,8 +10,10 @@ records are linked if one of these holds:
   - all five of those traits are equal, missing values included;
 * their names differ by a slip in one word, and position, age, height and signing date all agree.
 
-Each rule is a *match key* of two hashes. Records with the same key are linked to the least of them,
-never to each other, and a person is a connected component of the links.
+No rule links records whose heights clearly differ, and a placeholder is no previous team.
+
+Each rule is a *match key* of two hashes. Records with the same key and height are linked to the
+least of them, never to each other, and a person is a connected component of the links.
 """
 
 from itertools import combinations
@@ -25,8 +27,10 @@ from kitroom.operators.skew import join_aggregate
 from kitroom.scratch import materialize
 
 _PROFILE = ("posicion", "edad", "altura", "fichado")
-_TRAITS = (*_PROFILE, "equipo_anterior")
+_TRAITS = (*_PROFILE, "previous_club")
 _TRAITS_TO_AGREE = 3
+# Two measurements of one person differ by no more than so many metres.
+_HEIGHT_TOLERANCE = 0.04
 
 
 def resolve_identities(records: DataFrame) -> DataFrame:
@@ -39,13 +43,7 @@ def resolve_identities(records: DataFrame) -> DataFrame:
     described = materialize(records.withColumn("words", F.sort_array(words)))
     named = described.where(F.size("words") > 0)
     keys = materialize(_same_name_keys(named).unionByName(_slip_keys(named)))
-    leaders = keys.groupBy("block", "key").agg(F.min("record_id").alias("leader"))
-    links = (
-        join_aggregate(keys, leaders, "block", "key")
-        .where(F.col("record_id") != F.col("leader"))
-        .select(F.col("record_id").alias("a"), F.col("leader").alias("b"))
-        .distinct()
-    )
+    links = _links(keys).where("a != b").distinct()
     persons = connected_components(materialize(links)).withColumnRenamed("node", "record_id")
     return described.join(persons, "record_id", "left").select(
         *records.columns,
@@ -54,6 +52,35 @@ def resolve_identities(records: DataFrame) -> DataFrame:
     )
 
 
+def _links(keys: DataFrame) -> DataFrame:
+    """Link each record to the leader of every height that is near its own under one of its keys.
+
+    A record without a height could join two namesakes. It therefore follows only the one leader
+    with whom it shares the most keys, preferably a measured one.
+    """
+    leaders = (
+        keys.groupBy("block", "key", "altura")
+        .agg(F.min("record_id").alias("b"))
+        .groupBy("block", "key")
+        .agg(F.collect_list(F.struct(F.col("altura").alias("height"), "b")).alias("leaders"))
+    )
+    near = f"filter(leaders, leader -> abs(leader.height - altura) <= {_HEIGHT_TOLERANCE})"
+    offers = materialize(
+        join_aggregate(keys, leaders, "block", "key").selectExpr(
+            "record_id AS a", "altura", f"inline(nvl2(altura, {near}, array(array_max(leaders))))"
+        )
+    )
+    merit = F.struct(F.isnotnull("height"), "count", "b")
+    unmeasured = (
+        offers.where("altura IS NULL AND a != b")
+        .groupBy("a", "b", "height")
+        .count()
+        .groupBy("a")
+        .agg(F.max_by("b", merit).alias("b"))
+    )
+    return offers.where("altura IS NOT NULL").select("a", "b").unionByName(unmeasured)
+
+
 def _key(rule: int, *values: str) -> str:
     """A hash that exists only if none of its values is missing."""
     is_complete = " AND ".join(f"{value} IS NOT NULL" for value in values)
@@ -76,14 +103,14 @@ def _same_name_keys(named: DataFrame) -> DataFrame:
     keys = [_key(index, *traits) for index, traits in enumerate(rules)]
     keys += [_key(len(rules), "posicion", "altura", club) for club in ("club", "previous_club")]
     derived = {
-        "all_traits": F.to_json(F.struct(*_TRAITS)),
+        "all_traits": F.to_json(F.struct(*_PROFILE, "equipo_anterior")),
         "club": club_of("equipo"),
         "previous_club": club_of("equipo_anterior"),
     }
     return (
         _with_company(named, F.col("words"), F.col("record_id"))
         .withColumns(derived)
-        .selectExpr("record_id", "block", f"explode(array({', '.join(keys)})) AS key")
+        .selectExpr("record_id", "altura", "block", f"explode(array({', '.join(keys)})) AS key")
         .where(F.isnotnull("key"))
     )
 
@@ -99,5 +126,6 @@ def _slip_keys(named: DataFrame) -> DataFrame:
     return (
         _with_company(per_word, F.struct(F.array_remove("words", word), *_PROFILE), word)
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.length(word))))
-        .select("record_id", "block", F.xxhash64(without_character(word, offset)).alias("key"))
+        .withColumn("key", F.xxhash64(without_character(word, offset)))
+        .select("record_id", "altura", "block", "key")
     )

@@ -67,3 +67,19 @@ def test_planted_respellings_are_found_and_planted_namesakes_are_not(spark, tmp_
 
     assert share_linked(same) >= 0.98
     assert share_linked(namesakes) <= 0.02
+
+
+def test_namesakes_of_clearly_different_height_stay_apart(spark, tmp_path):
+    def bearer(seq, height, previous="Sur", **changes):
+        traits = dict(altura=height and Decimal(height), equipo_anterior=previous, equipo=str(seq))
+        return player(seq, nombre=NAME, fichado=date(2020, 1, seq), sent_at=SENT, **traits) | changes
+
+    inserts = [
+        *(bearer(1, "1.62"), bearer(2, "1.64"), bearer(3, "2.01"), bearer(4, None)),
+        bearer(5, "1.62", "Sin club", nombre="Juan Pérez"),
+        bearer(6, "2.01", "Sin club", nombre="Juan Pérez"),
+        bearer(7, None, "Sin club", nombre="Juan Pérez"),
+    ]
+    resolved = resolve_player_identities(spark, write_tables(tmp_path, player_inserts=inserts))
+    persons = values(resolved, "person_id", order="record_id")
+    assert persons == [f"player_inserts:{seq}" for seq in (1, 1, 3, 3, 5, 6, 7)]
