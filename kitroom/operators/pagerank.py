@@ -20,7 +20,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kitroom.scratch import materialize
+from kitroom.scratch import materialize, release
 from kitroom.session import broadcast_limit, max_group_rows
 
 _STRIDES = range(6)
@@ -49,7 +49,8 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
 
     by_broadcast = node_count * _BYTES_PER_SCORE <= broadcast_limit(spark)
     placement = ["to_id"] if by_broadcast else ["id", "lane"]
-    routes = materialize(_routes(links, nodes, damping)).repartition(*placement).persist()
+    stored_routes = materialize(_routes(links, nodes, damping))
+    routes, last_block = stored_routes.repartition(*placement).persist(), []
     try:
         scores, error = nodes.select("id", "lanes", F.lit(1.0).alias("x")), float("inf")
         while error > tolerance:
@@ -57,9 +58,12 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
             for _ in _STRIDES:
                 halfway = _step(routes, iterates[-1], by_broadcast)
                 iterates.append(materialize(_step(routes, halfway, by_broadcast)))
-            scores, error = _extrapolate(materialize(_side_by_side(iterates)))
+            block = materialize(_side_by_side(iterates))
+            release(*iterates, *last_block)
+            (scores, error), last_block = _extrapolate(block), [block]
     finally:
         routes.unpersist()
+        release(stored_routes)
     (total,) = scores.agg(F.sum("x")).first()
     return nodes.join(scores, "id").select("node", (F.col("x") / total).alias("score"))
 

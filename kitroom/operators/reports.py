@@ -22,7 +22,6 @@ from kitroom.functions.measures import (
 )
 from kitroom.league import FALLBACK_NUMBERS
 from kitroom.operators import windows
-from kitroom.operators.skew import broadcast_if_few
 from kitroom.operators.squads import with_numbers
 from kitroom.scratch import materialize
 
@@ -33,6 +32,7 @@ ANALYSIS_SCHEMA = (
 )
 ANALYSIS_COLUMNS = ("section", "label", "fecha", *MEASURES, "line_num")
 
+_ROWS_TO_BROADCAST = 500_000
 _GROUP = ("section", "label", "mes_fichaje", "dorsal")
 
 
@@ -152,8 +152,8 @@ def analysis_per_request(players: DataFrame, numbers: DataFrame, requests: DataF
     """The analysis for every ``(cutoff_id, cutoff)`` request, aggregating each player only once.
 
     The cutoffs divide the calendar into periods. Players are totalled per period, and a running
-    total from the latest period backwards gives the totals since each cutoff. Periods and their
-    days are limited by the calendar, so they can be ordered in one task and broadcast.
+    total from the latest period backwards gives the totals since each cutoff. Periods are
+    limited by the calendar, so they can be ordered in one task.
     """
     by_date = Window.orderBy("cutoff")
     periods = (
@@ -164,11 +164,17 @@ def analysis_per_request(players: DataFrame, numbers: DataFrame, requests: DataF
         .withColumn("last_day", F.coalesce(F.date_sub(F.lead("cutoff").over(by_date), 1), "cutoff"))
     )
     days = periods.select("period", F.explode(F.sequence("cutoff", "last_day")).alias("day"))
-    earliest, latest = requests.agg(F.min("cutoff"), F.max("cutoff").cast("string")).first()
+    first, last = F.min("cutoff"), F.max("cutoff")
+    earliest, latest, day_count, request_count = requests.agg(
+        first, last.cast("string"), F.zeroifnull(F.date_diff(last, first)), F.count("*")
+    ).first()
+    asked = periods.join(requests, "cutoff").select("period", "cutoff_id", "cutoff")
+    days = F.broadcast(days) if day_count < _ROWS_TO_BROADCAST else days
+    asked = F.broadcast(asked) if request_count < _ROWS_TO_BROADCAST else asked
     entries = (
         section_entries(recent_signings(players, earliest), numbers)
         .withColumn("day", F.least("fecha_min", F.lit(latest).cast("date")))
-        .join(F.broadcast(days), "day")
+        .join(days, "day")
     )
 
     backwards = Window.partitionBy(*_GROUP).orderBy(F.desc("period"))
@@ -181,8 +187,7 @@ def analysis_per_request(players: DataFrame, numbers: DataFrame, requests: DataF
     )
     return (
         ranked_lines(totals, within=["period"])
-        .join(F.broadcast(periods), "period")
-        .join(broadcast_if_few(requests.select("cutoff_id", "cutoff"), 1_000_000), "cutoff")
+        .join(asked, "period")
         .select("cutoff_id", "cutoff", *ANALYSIS_COLUMNS)
     )
 

@@ -7,12 +7,24 @@ from pyspark.sql import functions as F
 
 from kitroom.session import shuffle_partitions
 
+_MAX_BROADCAST_FILE_BYTES = 16 << 20
+
 
 def broadcast_if_few(rows: DataFrame, limit: int) -> DataFrame:
     """Mark narrow rows for broadcast if there are at most ``limit``. More are joined by shuffle."""
     return F.broadcast(rows) if rows.count() <= limit else rows
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """The same by the size of a stored table's files, which takes no job to find."""
+    return F.broadcast(stored) if estimated_bytes(stored) <= _MAX_BROADCAST_FILE_BYTES else stored
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of some rows. For a stored table, it is that of the files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan out to all cores ahead of costly row-wise work, unless it has splits enough."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -1,15 +1,16 @@
 """Finding the stored names that are exactly one edit away from an unknown name.
 
 Names are never compared in pairs. Stored names are counted per *pattern*, and each unknown name
-adds up the patterns that fit it. A pattern is an edit, its offset, and the text that both names
-have in common; every candidate fits exactly one.
+adds up the patterns that fit it. A pattern is an edit, its offset, and a 128-bit hash of the
+text that both names have in common; every candidate fits exactly one.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kitroom.functions.names import without_character
-from kitroom.operators.skew import matching
+from kitroom.operators.skew import join_aggregate, matching
+from kitroom.scratch import materialize
 
 # How the stored name differs from the unknown one, as the difference of their lengths.
 _SHORTER, _REPLACED, _LONGER = _EDITS = (-1, 0, 1)
@@ -19,16 +20,23 @@ _PATTERN = ("edit", "at", "common")
 
 def with_suggestions(unknown: DataFrame, name: str, players: DataFrame) -> DataFrame:
     """For distinct unknown names, count the ``candidates`` and add the least as ``suggestion``."""
+    # Patterns carry a number in place of their name. Those of stored names rise with the name.
+    plausible = _plausible_names(players, unknown, name).orderBy("nombre")
+    stored = materialize(plausible.withColumn("number", F.monotonically_increasing_id()))
+    asked = materialize(unknown.withColumn("number", F.monotonically_increasing_id()))
     per_pattern = (
-        _patterns(_plausible_names(players, unknown, name), "nombre", longer=_LONGER)
+        _patterns(stored, "nombre", longer=_LONGER)
         .groupBy(*_PATTERN)
-        .agg(F.count("*").alias("names"), F.min("nombre").alias("least"))
+        .agg(F.count("*").alias("names"), F.min("number").alias("least"))
     )
-    return (
-        _patterns(unknown, name, longer=_SHORTER)
-        .join(per_pattern, list(_PATTERN), "left")
-        .groupBy(*unknown.columns)
-        .agg(F.zeroifnull(F.sum("names")).alias("candidates"), F.min("least").alias("suggestion"))
+    found = (
+        join_aggregate(_patterns(asked, name, longer=_SHORTER), per_pattern, *_PATTERN, how="inner")
+        .groupBy("number")
+        .agg(F.sum("names").alias("candidates"), F.min("least").alias("least"))
+        .join(stored.toDF("suggestion", "least"), "least")
+    )
+    return asked.join(found, "number", "left").select(
+        *unknown.columns, F.zeroifnull("candidates").alias("candidates"), "suggestion"
     )
 
 
@@ -37,7 +45,8 @@ def _patterns(names: DataFrame, column: str, longer: int) -> DataFrame:
     name, offset = F.col(column), F.col("offset")
 
     def pattern(edit: int, at: Column | int, common: Column) -> Column:
-        return F.struct(*(F.lit(v).alias(n) for n, v in zip(_PATTERN, (edit, at, common))))
+        parts = edit, at, F.unhex(F.md5(common))
+        return F.struct(*(F.lit(part).alias(field) for field, part in zip(_PATTERN, parts)))
 
     # Dropping any one of a run of equal characters gives the same text, so only its last counts.
     ends_run = F.substring(name, offset + 1, 1) != F.substring(name, offset + 2, 1)
@@ -49,7 +58,7 @@ def _patterns(names: DataFrame, column: str, longer: int) -> DataFrame:
     )
     return (
         names.withColumn("offset", F.explode(F.sequence(F.lit(0), F.length(name))))
-        .select(*names.columns, F.inline(patterns))
+        .select("number", F.inline(patterns))
         .where(F.isnotnull("edit"))
     )
 
@@ -58,7 +67,7 @@ def _plausible_names(players: DataFrame, unknown: DataFrame, column: str) -> Dat
     """Stored names that equal an unknown one outside of one of their thirds.
 
     One edit touches one third, so this loses no candidate. It costs three hashes per stored name,
-    where patterns cost two texts per character.
+    where patterns cost two per character.
     """
 
     def outside_part(name: str, edit: Column | int = 0) -> Column:
