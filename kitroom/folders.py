@@ -1,5 +1,7 @@
 """Folders on whatever file system the session can reach: local, HDFS or an object store."""
 
+from bisect import bisect_left
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -14,11 +16,23 @@ class Folder:
         self._files = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self._location = self._files.makeQualified(location)
         self.path = self._location.toString()
+        self.depth = self._location.depth()
 
     def has(self, name: str) -> bool:
         """Whether the folder has an entry of this name."""
         return self._files.exists(self._child(name))
 
+    def last_number(self, name_of: Callable[[int], str]) -> int:
+        """How far entries numbered from 1 without gaps go, found without listing thousands."""
+
+        def is_missing(number: int) -> bool:
+            return not self.has(name_of(number))
+
+        missing = 1
+        while not is_missing(missing):
+            missing *= 2
+        return bisect_left(range(1, missing), True, key=is_missing)
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._child(name))
@@ -29,13 +43,22 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a small file that readers see whole or not at all. It must not exist yet."""
-        draft, target = self._child(f".{uuid4().hex}.draft"), self._child(name)
+        draft = self._child(f".{uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
+        self._publish(draft, name)
+
+    def publish_folder(self, name: str, write: Callable[[str], None]) -> None:
+        """The same for a subfolder, which ``write`` first fills under a name that Spark ignores."""
+        draft = self._child(f".{uuid4().hex}.draft")
+        write(draft.toString())
+        self._publish(draft, name)
+
+    def _publish(self, draft, name: str) -> None:
+        if self.has(name) or not self._files.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.path}/{name} was created by another writer")
 
     def _child(self, name: str):

@@ -12,8 +12,8 @@ from kitroom.operators import reports, signings
 from kitroom.operators.allocation import allocate
 from kitroom.operators.rendering import render
 from kitroom.operators.squads import with_numbers
-from kitroom.scratch import materialize, output_folder
-from kitroom.sources.exports import write_by_month, write_text
+from kitroom.scratch import output_folder
+from kitroom.sources.exports import next_edition, write_by_month, write_text
 from kitroom.sources.store import Store
 from kitroom.sources.tables import read_table, read_tables
 
@@ -29,9 +29,9 @@ def player_analysis(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CU
 def report_text(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: str = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Render the analysis as fixed-width text and write it to ``<output>/report_text``."""
-    lines = render(materialize(player_analysis(spark, data_dir, cutoff)))
-    write_text(lines, f"{output_folder(spark, output)}/report_text")
+    """Render the analysis as fixed-width text, into a new edition of ``<output>/report_text``."""
+    lines = render(player_analysis(spark, data_dir, cutoff))
+    write_text(lines, next_edition(spark, f"{output_folder(spark, output)}/report_text"))
     return lines
 
 
@@ -86,10 +86,10 @@ def report_exclusions(
 def signed_since_extract(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: str = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Export the signings behind the analysis to ``<output>/signings``, one folder per month."""
+    """Export the signings behind the analysis to a new edition of ``<output>/signings``, by month."""
     players, numbers = read_tables(spark, data_dir, "players", "shirt_numbers")
     extract = signings.signings_with_numbers(players, numbers, parse_day(cutoff))
-    return write_by_month(extract, f"{output_folder(spark, output)}/signings")
+    return write_by_month(extract, next_edition(spark, f"{output_folder(spark, output)}/signings"))
 
 
 def top_valued_players(

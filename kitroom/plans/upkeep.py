@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kitroom.operators.skew import spread
 from kitroom.scratch import output_folder
-from kitroom.sources.exports import read_players_csv, write_players_csv
+from kitroom.sources.exports import next_edition, read_players_csv, write_players_csv
 from kitroom.sources.store import Store
 from kitroom.sources.tables import read_table
 
@@ -12,8 +12,8 @@ from kitroom.sources.tables import read_table
 def csv_multiline_round_trip(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Export all players to ``<output>/players_csv`` and return what reading it back gives."""
-    folder = f"{output_folder(spark, output)}/players_csv"
+    """Export all players to a new edition of ``<output>/players_csv``, and read them back."""
+    folder = next_edition(spark, f"{output_folder(spark, output)}/players_csv")
     write_players_csv(spread(read_table(spark, data_dir, "players")), folder)
     return read_players_csv(spark, folder)
 

@@ -4,6 +4,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kitroom.folders import Folder
 from kitroom.schema import PLAYER_COLUMNS, PLAYER_TYPES, columns
 
 # The CSV dialect of roster files.
@@ -24,6 +25,12 @@ _DIALECT = {
 _PLAYERS_PER_FILE = 1_000_000
 
 
+def next_edition(spark: SparkSession, folder: str) -> str:
+    """The next numbered subfolder, so that exporting again neither fails nor overwrites."""
+    name_of = "{:08d}".format
+    return f"{folder}/{name_of(Folder(spark, folder).last_number(name_of) + 1)}"
+
+
 def write_players_csv(players: DataFrame, folder: str) -> None:
     """Write the nine player columns to a new folder of CSV files, each with a header."""
     writer = players.select(*PLAYER_COLUMNS).write.options(**_DIALECT)

@@ -3,10 +3,10 @@
 Every write goes to a new subfolder that no reader knows of. A transaction ends by publishing one
 small manifest that lists the subfolders of every table, and readers go by the latest manifest.
 Work that stopped halfway is therefore never seen, and nothing is ever overwritten or removed.
+Appends are merged as they pile up, so a table lists few subfolders however long a stream runs.
 """
 
 import json
-from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
@@ -20,6 +20,7 @@ from kitroom.folders import Folder
 from kitroom.operators.skew import matching
 
 _VERSION = "_version"
+_MERGE_FAN_IN = 8
 
 
 def read_parquet(spark: SparkSession, schema: StructType | str, paths: Sequence[str]) -> DataFrame:
@@ -70,10 +71,7 @@ class Snapshot:
         rows = read_parquet(self.spark, StructType.fromJson(entry["schema"]), entry["paths"])
         if only is not None:
             rows = matching(rows, only, *only.columns)
-        if "key" not in entry:
-            return rows
-        latest = F.max_by(F.struct(*rows.drop(_VERSION).columns), _VERSION)
-        return rows.groupBy(entry["key"]).agg(latest.alias("row")).select("row.*")
+        return _latest(rows, entry["key"]).drop(_VERSION) if "key" in entry else rows
 
 
 class Transaction(Snapshot):
@@ -91,9 +89,10 @@ class Transaction(Snapshot):
         """Add rows to a table, creating it if need be."""
         if table not in self:
             self.create(table, rows.schema)
-        path = f"{self.path}/{table}/{self.version:08d}-{uuid4().hex}"
-        rows.write.parquet(path)
-        self.manifest["tables"][table]["paths"].append(path)
+        entry = self.manifest["tables"][table]
+        entry["paths"].append(self._written(table, rows))
+        entry["appends"] = entry.get("appends", 0) + 1
+        self._merge_newest(table)
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of a table."""
@@ -121,10 +120,30 @@ class Transaction(Snapshot):
         """Take a table out of the store, if it is there. Its files stay."""
         self.manifest["tables"].pop(table, None)
 
-    def set_mark(self, name: str, value: int) -> None:
+    def set_mark(self, name: str, value: int | None) -> None:
         """Commit a number along with the data, such as the last batch applied."""
         self.manifest["marks"][name] = value
 
+    def _written(self, table: str, rows: DataFrame) -> str:
+        path = f"{self.path}/{table}/{self.version:08d}-{uuid4().hex}"
+        rows.write.parquet(path)
+        return path
+
+    def _merge_newest(self, table: str) -> None:
+        """Every 8th append merges the last 8, every 64th the last 64, and so on.
+
+        Both the subfolders of a table and the rewrites of a row thus grow only logarithmically.
+        """
+        entry = self.manifest["tables"][table]
+        appends, newest = entry["appends"], 1
+        while appends % _MERGE_FAN_IN == 0:
+            appends, newest = appends // _MERGE_FAN_IN, newest + _MERGE_FAN_IN - 1
+        if newest > 1:
+            schema, paths = StructType.fromJson(entry["schema"]), entry["paths"]
+            rows = read_parquet(self.spark, schema, paths[-newest:])
+            rows = _latest(rows, entry["key"]) if "key" in entry else rows.hint("rebalance")
+            paths[-newest:] = [self._written(table, rows)]
+
 
 class Store(Snapshot):
     """The tables of a folder, as of the last commit that this object has seen."""
@@ -132,7 +151,7 @@ class Store(Snapshot):
     def __init__(self, spark: SparkSession, path: str):
         self._manifests = Folder(spark, f"{path}/_manifests")
         manifest = {"version": 0, "tables": {}, "marks": {}}
-        if version := _latest_version(self._manifests):
+        if version := self._manifests.last_number(_manifest_name):
             manifest = json.loads(self._manifests.read_text(_manifest_name(version)))
         super().__init__(spark, self._manifests.path.rpartition("/")[0], manifest)
 
@@ -159,13 +178,5 @@ def _manifest_name(version: int) -> str:
     return f"{version:08d}.json"
 
 
-def _latest_version(manifests: Folder) -> int:
-    """Versions have no gaps, so a search finds the latest without listing a stream's thousands."""
-
-    def is_missing(version: int) -> bool:
-        return not manifests.has(_manifest_name(version))
-
-    missing = 1
-    while not is_missing(missing):
-        missing *= 2
-    return bisect_left(range(1, missing), True, key=is_missing)
+def _latest(rows: DataFrame, key: str) -> DataFrame:
+    return rows.groupBy(key).agg(F.max_by(F.struct("*"), _VERSION).alias("row")).select("row.*")

@@ -51,6 +51,23 @@ def test_upserts_supersede_by_key_before_and_after_compaction(spark, tmp_path):
     assert values(store.read("table"), "text", order="id") == [None, "kept", "newer"]
 
 
+def test_many_small_commits_leave_few_folders_and_the_same_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("kitroom.sources.store._MERGE_FAN_IN", 3)
+    store, opening = Store(spark, str(tmp_path)), str(tmp_path / "opening")
+    spark.range(-1, 0).write.parquet(opening)
+    with store.transaction() as changes:
+        changes.create("log", spark.range(0).schema, [opening])
+    for number in range(20):
+        row = spark.range(number, number + 1, numPartitions=1)
+        with store.transaction() as changes:
+            changes.append("log", row)
+            changes.upsert("latest", row.selectExpr("id", "id % 7 AS key"), "key")
+        assert len(store.paths("log")) - 1 == len(store.paths("latest")) <= 5
+    assert store.paths("log")[0] == opening
+    assert values(store.read("log"), "id") == list(range(-1, 20))
+    assert values(store.read("latest"), "id") == list(range(13, 20))
+
+
 @pytest.mark.parametrize("arrivals", [[-5, 0, 7], [-(2**63), 0, 2**63 - 1]])
 def test_new_players_come_after_stored_ones_in_their_order_of_arrival(spark, tmp_path, arrivals):
     registry = Registry(spark, str(tmp_path))

@@ -5,7 +5,7 @@ from datetime import date, datetime
 
 import pytest
 
-from kitroom.plans import audits, feeds, numbering, reporting, transfers
+from kitroom.plans import audits, feeds, numbering, reporting, transfers, upkeep
 from kitroom.plans.team_report import TeamReport
 from kitroom.sources.store import Store
 from kitroom.sources.tables import read_table, read_tables
@@ -129,5 +129,14 @@ def test_refused_policies_and_unreadable_cutoffs_are_reported(spark, odd_dir, ou
 
 def test_the_extract_has_one_folder_per_month(spark, odd_dir, tmp_path):
     months = values(reporting.signed_since_extract(spark, odd_dir, str(tmp_path)), "mes_fichaje")
-    folders = {folder.name for folder in (tmp_path / "signings").iterdir() if folder.is_dir()}
+    folders = {folder.name for folder in tmp_path.glob("signings/00000001/*") if folder.is_dir()}
     assert folders == {f"mes_fichaje={month}" for month in months}
+
+
+@pytest.mark.parametrize(
+    "export", [reporting.report_text, reporting.signed_since_extract, upkeep.csv_multiline_round_trip]
+)
+def test_exporting_again_makes_a_new_edition_with_the_same_rows(spark, odd_dir, tmp_path, export):
+    first = rows_of(export(spark, odd_dir, str(tmp_path)))
+    assert_same_rows(export(spark, odd_dir, str(tmp_path)), first)
+    assert sorted(edition.name for edition in tmp_path.glob("*/*")) == ["00000001", "00000002"]
