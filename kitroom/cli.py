@@ -26,7 +26,7 @@ from kitroom.streaming import transfers as transfer_stream
 
 _BATCH = (loading, archive, feeds, numbering, audits, reporting, transfers, team_report, insights)
 _STREAMING = (intake, aggregates, capacity, pairing, transfer_stream, replay)
-_OPTION_KINDS = {int: {"type": int}, bool: {"action": "store_true"}}
+_OPTION_KINDS = {int: {"type": int}, int | None: {"type": int}, bool: {"action": "store_true"}}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

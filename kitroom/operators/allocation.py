@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from kitroom.functions.number_sets import empty_set, free_in_pool, free_in_range
 from kitroom.functions.positions import NUMBERS_BY_POOL, pool_numbers, pool_of, preferred_numbers
-from kitroom.league import FALLBACK_NUMBERS, NO_NUMBER_MESSAGE, POOLS
-from kitroom.operators.skew import matching
+from kitroom.league import FALLBACK_NUMBERS, NO_NUMBER_MESSAGE, POOLS, SHIRT_NUMBERS
+from kitroom.operators.skew import first_rows, matching
 from kitroom.operators.squads import with_numbers
 from kitroom.scratch import materialize
 from kitroom.session import shuffle_partitions
@@ -103,6 +103,43 @@ def _form_queues(newcomers: DataFrame, order: Sequence[str], screen: bool) -> Da
     )
 
 
+def allocate_between_requests(
+    newcomers: DataFrame, held: DataFrame, eligible: Column, requests: DataFrame
+) -> DataFrame:
+    """Like :func:`allocate`, while ``requests`` for single numbers arrive in the same ``seq`` order.
+
+    A granted request leaves a gap that ranks cannot express, so each team's queue is played through.
+    That queue is bounded if ``requests`` is per team. Granted requests come back as extra rows that
+    have only ``seq``, ``equipo`` and ``dorsal``.
+    """
+    in_teams = newcomers.where(eligible & F.isnotnull("equipo"))
+    takers = in_teams.select("equipo", "seq", pool_of("posicion").alias("pool"))
+    turns = first_rows(takers, ["equipo", "pool"], ["seq"], _MOST_NUMBERS_PER_POOL).unionByName(
+        matching(requests, newcomers, "equipo"), allowMissingColumns=True
+    )
+    wanted = f"nvl2(turn.pool, {NUMBERS_BY_POOL}[turn.pool] || {_WHOLE_FALLBACK}, array(turn.dorsal))"
+    first_free = f"slice(array_intersect({wanted}, array_except(free, given.dorsal)), 1, 1)"
+    play_through = f"""
+        aggregate(queue, CAST(array() AS array<struct<seq: bigint, jugador: string, dorsal: int>>),
+          (given, turn) -> if(array_contains(given.jugador, turn.jugador), given,
+            given || transform({first_free}, dorsal ->
+              named_struct('seq', turn.seq, 'jugador', turn.jugador, 'dorsal', dorsal))))
+    """
+    queue = F.sort_array(F.collect_list(F.struct("seq", "pool", "jugador", "dorsal")))
+    given = (
+        turns.groupBy("equipo")
+        .agg(queue.alias("queue"))
+        .join(held, "equipo", "left")
+        .withColumn("free", free_in_range(SHIRT_NUMBERS))
+        .selectExpr("equipo AS given_in", f"inline({play_through})")
+    )
+    merged = {
+        "equipo": F.coalesce("equipo", "given_in"),
+        "dorsal": F.coalesce("dorsal", F.when(eligible, teamless_number())),
+    }
+    return newcomers.join(given, "seq", "full").withColumns(merged)[[*newcomers.columns, "dorsal"]]
+
+
 def closed_pools(numbered: DataFrame, held: DataFrame) -> DataFrame:
     """The pools for which a team has no number left after allocating to ``numbered``.
 

@@ -1,14 +1,19 @@
-"""Cutting an archived feed into consecutive batches."""
+"""Cutting a feed into consecutive batches."""
 
+from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def cut_into_batches(rows: DataFrame, column: str, count: int) -> list[DataFrame]:
-    """``count`` batches of similar size with rising values of a non-null integer column."""
+def batch_starts(rows: DataFrame, column: str, count: int) -> list[int]:
+    """Where a non-null integer column starts the second to last of ``count`` similar batches."""
     quantiles = F.percentile_approx(column, [part / count for part in range(count)])
-    starts = rows.agg(quantiles).first()[0] or [0] * count
-    reached = [F.lit(True), *(F.col(column) >= start for start in starts[1:]), F.lit(False)]
+    return (rows.agg(quantiles).first()[0] or [0] * count)[1:]
+
+
+def cut_at(rows: DataFrame, column: str, starts: Sequence[int]) -> list[DataFrame]:
+    """The rows before the first start, and those from each start up to the next."""
+    reached = [F.lit(True), *(F.col(column) >= start for start in starts), F.lit(False)]
     return [rows.where(own & ~following) for own, following in pairwise(reached)]

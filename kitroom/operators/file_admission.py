@@ -7,20 +7,22 @@ all files are decided at once, in passes:
 * a file is refused if it falls short even when only the files known to load come before it;
 * a file loads if it fits even when every earlier file not yet refused comes before it.
 
-Each pass settles at least the earliest open file and usually nearly all. The passes touch claims
-only, never records, and a name or pool has at most one claim per file.
+Each pass settles at least the earliest open file and usually nearly all. What loaded files take is
+then deducted, and the next pass sees only the claims of files that are still open.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kitroom.functions.number_sets import free_in_pool, free_in_range
 from kitroom.functions.positions import pool_of
 from kitroom.league import FALLBACK_NUMBERS, NO_POOL
-from kitroom.operators.records import RECORD_ORDER, is_record
-from kitroom.operators.skew import broadcast_if_few, forget_partitioning, matching
+from kitroom.operators.records import RECORD_ORDER
+from kitroom.operators.skew import broadcast_if_small, forget_partitioning, matching
 from kitroom.schema import PLAYER_COLUMNS
-from kitroom.scratch import materialize
+from kitroom.scratch import materialize, release
 
 LOADED = "loaded"
 BAD_RECORD = "bad_record"
@@ -29,48 +31,46 @@ NO_NUMBER = "no_number"
 
 # A file wants so many units of a subject, which is a name or a team. It draws first on the units
 # in its pool, then on the spare units that all pools of the subject share.
-_CLAIM = ("file_id", "refusal", "subject", "pool", "wanted", "in_pool", "spare")
-_FILES_TO_BROADCAST = 5_000_000
+_CLAIM = ("attempt", "refusal", "subject", "pool", "wanted", "in_pool", "spare")
 
 
-def file_outcomes(lines: DataFrame, players: DataFrame, held: DataFrame) -> DataFrame:
-    """One row per file: its number of ``records``, its ``outcome`` and the ``cause`` of a refusal.
+def file_outcomes(records: DataFrame, players: DataFrame, held: DataFrame) -> DataFrame:
+    """Per ``attempt``: its number of ``records``, its ``outcome`` and the ``cause`` of a refusal.
 
     Args:
-        lines: every line of the files, from ``records.check_lines``.
+        records: every record of the files, from ``records.check_lines``.
         players: the stored players.
         held: the numbers that teams hold already.
     """
-    defect = F.when(is_record() & F.isnotnull("defect"), F.struct("line_no", "defect"))
+    defect = F.when(F.isnotnull("defect"), F.struct("line_no", "defect"))
     files = materialize(
-        lines.groupBy("file_id").agg(
-            F.count_if(is_record()).alias("records"), F.min(defect).alias("first_bad")
+        records.groupBy("attempt").agg(
+            F.count("*").alias("records"), F.min(defect).alias("first_bad")
         )
     )
     is_sound = F.isnull("first_bad")
-    records = records_of(files.where(is_sound), lines)
+    records = records_of(files.where(is_sound), records)
     claims = _name_claims(records, players).unionByName(_number_claims(records, held))
     bad_line = F.format_string("line %d: %s", "first_bad.line_no", "first_bad.defect")
-    return files.join(_settle(materialize(claims)), "file_id", "left").select(
-        "file_id",
+    return files.join(_settle(claims), "attempt", "left").select(
+        "attempt",
         "records",
         F.coalesce(F.when(~is_sound, BAD_RECORD), "outcome", F.lit(LOADED)).alias("outcome"),
         F.when(is_sound, F.col("cause")).otherwise(bad_line).alias("cause"),
     )
 
 
-def records_of(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """The place and the player columns of every record of the given files."""
-    file_ids = broadcast_if_few(files.select("file_id"), _FILES_TO_BROADCAST)
-    records = lines.where(is_record()).selectExpr(*RECORD_ORDER, *PLAYER_COLUMNS)
-    return forget_partitioning(records.join(file_ids, "file_id", "left_semi"))
+def records_of(files: DataFrame, records: DataFrame) -> DataFrame:
+    """The order and the player columns of every record of the files in a stored table."""
+    wanted = records.join(broadcast_if_small(files.select("attempt")), "attempt", "left_semi")
+    return forget_partitioning(wanted.selectExpr(*RECORD_ORDER, *PLAYER_COLUMNS))
 
 
 def _name_claims(records: DataFrame, players: DataFrame) -> DataFrame:
     """A name has nothing in its pool and one spare unit, or none if it is stored."""
     stored = matching(players.select("nombre"), records, "nombre").withColumn("spare", F.lit(0))
     return (
-        records.groupBy("nombre", "file_id")
+        records.groupBy("nombre", "attempt")
         .agg(F.count("*").alias("wanted"))
         .selectExpr("*", "sum(wanted) OVER (PARTITION BY nombre) AS demand")
         .join(stored, "nombre", "left")
@@ -87,7 +87,7 @@ def _number_claims(records: DataFrame, held: DataFrame) -> DataFrame:
     room = held.withColumn("spare", F.size(free_in_range(FALLBACK_NUMBERS)))
     return (
         records.where(F.isnotnull("equipo"))
-        .groupBy("equipo", pool_of("posicion").alias("pool"), "file_id")
+        .groupBy("equipo", pool_of("posicion").alias("pool"), "attempt")
         .agg(F.count("*").alias("wanted"))
         .selectExpr("*", "sum(wanted) OVER (PARTITION BY equipo) AS demand")
         .join(room, "equipo", "left")
@@ -100,27 +100,67 @@ def _number_claims(records: DataFrame, held: DataFrame) -> DataFrame:
 
 
 def _settle(claims: DataFrame) -> DataFrame:
-    known = claims.withColumn("outcome", F.lit(None).cast("string"))
+    claims = _by_subject(claims.selectExpr("*", "string(NULL) AS full_team"))
+    settled, last_pass = [], []
     while True:
-        decisions = materialize(_decide(known))
+        shortages = materialize(_with_shortages(claims))
+        release(*last_pass)
+        decisions, last_pass = materialize(_decide(shortages)), [shortages]
+        settled.append(decisions.where("NOT is_open"))
         if decisions.where("is_open").isEmpty():
-            return decisions
-        known = claims.join(decisions.select("file_id", "outcome"), "file_id")
+            release(shortages)
+            return reduce(DataFrame.unionByName, settled)
+        claims = _open_claims(shortages.selectExpr(*_CLAIM).join(decisions, "attempt"))
 
 
-def _decide(claims: DataFrame) -> DataFrame:
-    """One pass. A file short of numbers stays open while it may still prove a duplicate."""
-    shortages = _with_shortages(
-        claims, surely=f"outcome = '{LOADED}'", perhaps=f"outcome = '{LOADED}' OR outcome IS NULL"
+def _by_subject(claims: DataFrame) -> DataFrame:
+    """One shuffle that serves all the windows of a pass."""
+    return claims.repartition("refusal", "subject")
+
+
+def _open_claims(decided: DataFrame) -> DataFrame:
+    """The claims that can still change an outcome, less the units that loaded files have taken.
+
+    A file loads only if it leaves enough for the open files before it, so its units can be deducted
+    for all. The exception is a file already short of numbers, which loses names only to earlier ones.
+    """
+    loads, subject = f"outcome = '{LOADED}'", "PARTITION BY refusal, subject"
+    matters = f"is_open AND (outcome IS NULL OR refusal = '{DUPLICATE}')"
+    pool = f"{subject}, pool"
+    return (
+        _by_subject(decided.where(f"{loads} OR {matters}"))
+        .selectExpr(
+            "*",
+            f"sum(if({loads}, wanted, 0)) OVER ({pool}) AS taken",
+            f"attempt = min(attempt) OVER ({pool}) AS stands_for_pool",
+        )
+        .selectExpr(
+            "*",
+            f"sum(if(stands_for_pool, greatest(taken - in_pool, 0), 0)) OVER ({subject}) AS spent",
+            f"outcome IS NULL OR attempt > min(if({loads}, attempt, NULL)) OVER ({subject}) AS pays",
+        )
+        .where("is_open")
+        .withColumns(
+            {
+                "in_pool": F.expr("greatest(in_pool - taken, 0)"),
+                "spare": F.expr("spare - if(pays, spent, 0)"),
+            }
+        )
+        .selectExpr(*_CLAIM, "cause AS full_team")
     )
-    lost_subjects = shortages.groupBy("file_id").agg(
+
+
+def _decide(shortages: DataFrame) -> DataFrame:
+    """One pass. A file short of numbers stays open while it may still prove a duplicate."""
+    short_team = f"min(subject) FILTER (WHERE surely AND refusal = '{NO_NUMBER}')"
+    lost_subjects = shortages.groupBy("attempt").agg(
         F.expr(f"min(subject) FILTER (WHERE surely AND refusal = '{DUPLICATE}') AS lost_name"),
-        F.expr(f"min(subject) FILTER (WHERE surely AND refusal = '{NO_NUMBER}') AS full_team"),
+        F.expr(f"coalesce(min(full_team), {short_team}) AS full_team"),
         F.expr(f"any(perhaps AND refusal = '{DUPLICATE}') AS may_lose_name"),
         F.expr("any(perhaps) AS may_fall_short"),
     )
     return lost_subjects.selectExpr(
-        "file_id",
+        "attempt",
         f"""CASE
               WHEN lost_name IS NOT NULL THEN '{DUPLICATE}'
               WHEN full_team IS NOT NULL THEN '{NO_NUMBER}'
@@ -131,26 +171,22 @@ def _decide(claims: DataFrame) -> DataFrame:
     )
 
 
-def _with_shortages(claims: DataFrame, **assumed_to_load: str) -> DataFrame:
-    """Add one flag per keyword: the claim cannot be met if the earlier files of that kind load."""
-
-    def beyond_pool(loads: str) -> Column:
-        used_earlier = f"""
-            sum(if({loads}, wanted, 0)) OVER (
-              PARTITION BY refusal, subject, pool ORDER BY file_id
-              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
-        """
-        return F.expr(f"greatest(wanted - greatest(in_pool - nvl({used_earlier}, 0), 0), 0)")
-
-    def falls_short(needed: str, loads: str) -> Column:
-        files = "PARTITION BY refusal, subject ORDER BY file_id"
-        by_loading_files = f"sum(if({loads}, {needed}, 0)) OVER ({files} RANGE UNBOUNDED PRECEDING)"
-        by_this_file_too = f"sum(if({loads}, 0, {needed})) OVER ({files} RANGE CURRENT ROW)"
-        return F.expr(f"{needed} > 0 AND {by_loading_files} + {by_this_file_too} > spare")
-
-    scenarios = assumed_to_load.items()
-    return (
-        claims.repartition("refusal", "subject")
-        .withColumns({f"{name}_needed": beyond_pool(loads) for name, loads in scenarios})
-        .withColumns({name: falls_short(f"{name}_needed", loads) for name, loads in scenarios})
+def _with_shortages(claims: DataFrame) -> DataFrame:
+    """Flag claims that ``surely`` fail, on their own, or ``perhaps``, if all earlier hopefuls load."""
+    hopeful, files = "full_team IS NULL", "PARTITION BY refusal, subject ORDER BY attempt"
+    used_earlier = f"""
+        sum(if({hopeful}, wanted, 0)) OVER (
+          PARTITION BY refusal, subject, pool ORDER BY attempt
+          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    """
+    by_hopefuls = f"sum(if({hopeful}, at_most, 0)) OVER ({files} RANGE UNBOUNDED PRECEDING)"
+    by_this_file_too = f"sum(if({hopeful}, 0, at_most)) OVER ({files} RANGE CURRENT ROW)"
+    return claims.selectExpr(
+        "*",
+        "greatest(wanted - in_pool, 0) AS at_least",
+        f"greatest(wanted - greatest(in_pool - nvl({used_earlier}, 0), 0), 0) AS at_most",
+    ).selectExpr(
+        *claims.columns,
+        f"at_least > 0 AND sum(at_least) OVER ({files} RANGE CURRENT ROW) > spare AS surely",
+        f"at_most > 0 AND {by_hopefuls} + {by_this_file_too} > spare AS perhaps",
     )

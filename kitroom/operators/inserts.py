@@ -1,17 +1,22 @@
 """Applying a feed of single players to the registry."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kitroom.functions.number_sets import free_in_range
 from kitroom.functions.positions import pool_of
 from kitroom.functions.rules import PLAYER_RULES, breaks_any
-from kitroom.operators.allocation import allocate, closed_pools, teamless_number
-from kitroom.operators.skew import join_aggregate, matching, not_matching
+from kitroom.league import FALLBACK_NUMBERS
+from kitroom.operators.allocation import allocate, allocate_between_requests, closed_pools
+from kitroom.operators.skew import join_aggregate
 from kitroom.operators.squads import held_numbers, with_numbers
 from kitroom.operators.validation import with_name_clashes
 from kitroom.schema import PLAYER_COLUMNS
-from kitroom.scratch import materialize
+from kitroom.scratch import materialize, release
 
+_CANDIDATE = ("seq", "nombre", "equipo", "posicion")
 _DETAILS = [column for column in PLAYER_COLUMNS if column != "nombre"]
 
 
@@ -26,73 +31,102 @@ def first_arrivals(inserts: DataFrame, players: DataFrame) -> DataFrame:
     )
 
 
-def insert_outcomes(inserts: DataFrame, players: DataFrame, held: DataFrame) -> DataFrame:
-    """Add the ``outcome`` and ``dorsal`` that applying the inserts one at a time would give."""
+def insert_outcomes(
+    inserts: DataFrame, players: DataFrame, held: DataFrame, requests: DataFrame | None = None
+) -> DataFrame:
+    """Add the ``outcome`` and ``dorsal`` that applying the inserts one at a time would give.
+
+    ``requests`` are stored players' ``(equipo, seq, jugador, dorsal)`` that compete in between.
+    """
     invalid = breaks_any(PLAYER_RULES)
-    valid = inserts.where(~invalid).select("seq", "nombre", "equipo", "posicion")
-    candidates = (
-        with_name_clashes(valid, players, ["seq"])
-        .where("NOT is_stored")
-        .selectExpr(*valid.columns, "is_contested", "NOT is_repeat AS takes")
-    )
-    outcome = F.coalesce("outcome", F.when(invalid, "invalid").otherwise("duplicate"))
-    return inserts.join(_settle(candidates, held), "seq", "left").select(
-        *inserts.columns, outcome.alias("outcome"), "dorsal"
+    valid = inserts.where(~invalid).select(*_CANDIDATE)
+    candidates = with_name_clashes(valid, players, ["seq"]).where("NOT is_stored")
+    candidates = materialize(candidates.select(*_CANDIDATE, "is_contested"))
+
+    decided = join_aggregate(candidates, _storing_inserts(candidates, held, requests), "nombre")
+    numbered = _numbered(decided, held, F.expr("NOT is_contested OR seq = stored_seq"), requests)
+    outcome = F.expr("if(seq > stored_seq, 'duplicate', nvl2(dorsal, 'stored', 'no_number'))")
+    refusal = F.when(invalid, "invalid").otherwise("duplicate")
+    return inserts.join(numbered["seq", outcome.alias("outcome"), "dorsal"], "seq", "left").select(
+        *inserts.columns, F.coalesce("outcome", refusal).alias("outcome"), "dorsal"
     )
 
 
-def _settle(candidates: DataFrame, held: DataFrame) -> DataFrame:
-    """The ``outcome`` and ``dorsal`` of each valid insert of a new name.
+def _numbered(
+    rows: DataFrame, held: DataFrame, takes: Column, requests: DataFrame | None
+) -> DataFrame:
+    if requests is None:
+        return allocate(rows, held=held, eligible=takes)
+    return allocate_between_requests(rows, held, takes, requests)
+
+
+def _storing_inserts(
+    candidates: DataFrame, held: DataFrame, requests: DataFrame | None
+) -> DataFrame:
+    """For each name with several inserts, the ``stored_seq`` of the one that gets a number.
 
     An insert that finds no number frees its name for a later one, perhaps in another team, where
-    that one may in turn displace somebody. This is deferred acceptance: each name starts with its
-    first insert, and whenever that is left without a number the name moves on to the next insert
-    that could get one. More takers only ever leave fewer numbers, so no refusal is ever revised.
-    Only teams that gain a taker are numbered again.
+    that one may in turn displace somebody. This is deferred acceptance: each name's first insert
+    takes, and whenever it is left without a number the next one that could get one does. More
+    takers only ever leave fewer numbers, so no refusal is ever revised.
+
+    Only teams that can run out take part. Each pass drops the inserts that are too late, and the
+    teams in which no insert is waiting for its turn.
     """
-    numbered = materialize(allocate(candidates, held=held, eligible=F.col("takes")))
+    tight = materialize(_tight_teams(candidates, held, requests))
+    settled = [_first_per_name(candidates.join(tight, "equipo", "left_anti"))]
+    live = join_aggregate(candidates.join(tight, "equipo", "left_semi"), settled[0], "nombre")
+    live = live.where("stored_seq IS NULL OR seq < stored_seq").select(candidates.columns)
+    live = _with_turns(materialize(live))
     while True:
-        viable = materialize(_first_viable(numbered, held))
-        new_takers = viable.where("NOT takes AND equipo IS NOT NULL")
-        if new_takers.isEmpty():
+        numbered = materialize(_numbered(live, tight, F.col("takes"), requests))
+        in_time = materialize(_with_turns(_in_time(numbered, tight)))
+        release(numbered)
+        waiting = in_time.where("NOT has_number")
+        if waiting.where("takes").isEmpty():
+            settled.append(_first_per_name(in_time))
             break
-        numbered = materialize(_add_takers(numbered, new_takers, held))
-
-    outcome = (
-        F.when(F.col("seq") > F.col("stored_seq"), "duplicate")
-        .when(F.isnull("dorsal"), "no_number")
-        .otherwise("stored")
-    )
+        settled.append(_first_per_name(in_time.join(waiting, "equipo", "left_anti")))
+        live = in_time.join(waiting, "equipo", "left_semi").drop("has_number")
+        live = live.join(settled[-1], "nombre", "left_anti")
+    per_name = reduce(DataFrame.unionByName, settled).groupBy("nombre")
+    return per_name.agg(F.min("stored_seq").alias("stored_seq"))
+
+
+def _tight_teams(candidates: DataFrame, held: DataFrame, requests: DataFrame | None) -> DataFrame:
+    """The teams with more comers than free fallback numbers, and the numbers they hold."""
+    comers = candidates.select("equipo")
+    if requests is not None:
+        comers = comers.unionByName(requests.select("equipo"))
     return (
-        numbered.join(viable.selectExpr("nombre", "seq AS stored_seq"), "nombre", "left")
-        .withColumn("dorsal", F.coalesce("dorsal", teamless_number()))
-        .withColumn("outcome", outcome)
-        .selectExpr("seq", "outcome", "if(outcome = 'stored', dorsal, NULL) AS dorsal")
+        comers.dropna()
+        .groupBy("equipo")
+        .count()
+        .join(held, "equipo", "left")
+        .where(F.col("count") > F.size(free_in_range(FALLBACK_NUMBERS)))
+        .select("equipo", "held")
     )
 
 
-def _first_viable(numbered: DataFrame, held: DataFrame) -> DataFrame:
-    """Per contested name, the first insert that has a number or would get one by taking."""
-    contested = numbered.where("is_contested")
+def _first_per_name(rows: DataFrame) -> DataFrame:
+    return rows.where("is_contested").groupBy("nombre").agg(F.min("seq").alias("stored_seq"))
+
+
+def _with_turns(rows: DataFrame) -> DataFrame:
+    """Add whether the insert ``takes``, being the first of its name among these."""
+    firsts = join_aggregate(rows, _first_per_name(rows), "nombre")
+    return firsts.selectExpr(*rows.columns, "seq = nvl(stored_seq, seq) AS takes")
+
+
+def _in_time(numbered: DataFrame, held: DataFrame) -> DataFrame:
+    """The inserts that have a number, or would get one by taking."""
     closed = closed_pools(numbered, held).withColumn("is_closed", F.lit(True))
+    inserts = numbered.where("takes IS NOT NULL").withColumn("pool", pool_of("posicion"))
     return (
-        join_aggregate(contested.withColumn("pool", pool_of("posicion")), closed, "equipo", "pool")
+        join_aggregate(inserts, closed, "equipo", "pool")
         .where("if(takes, dorsal IS NOT NULL, is_closed IS NULL OR seq < closed_at)")
-        .groupBy("nombre")
-        .agg(F.min(F.struct("seq", "takes", "equipo")).alias("first"))
-        .select("nombre", "first.*")
-    )
-
-
-def _add_takers(numbered: DataFrame, new_takers: DataFrame, held: DataFrame) -> DataFrame:
-    affected = (
-        matching(numbered, new_takers, "equipo")
-        .join(new_takers.select("seq", F.lit(True).alias("promoted")), "seq", "left")
-        .withColumn("takes", F.coalesce("promoted", "takes"))
-        .drop("promoted", "dorsal")
+        .selectExpr(*_CANDIDATE, "is_contested", "takes AS has_number")
     )
-    renumbered = allocate(affected, held=held, eligible=F.col("takes"))
-    return not_matching(numbered, new_takers, "equipo").unionByName(renumbered)
 
 
 def merge_inserts(

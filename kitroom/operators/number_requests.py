@@ -1,6 +1,8 @@
 """Shirt numbers supplied from outside, which no teammate may hold."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kitroom.functions.rules import NUMBER_RULES, Rule, breaks_any
@@ -9,11 +11,16 @@ from kitroom.operators.skew import first_rows, join_aggregate, matching
 from kitroom.operators.validation import violations
 from kitroom.scratch import materialize
 
+# Gives the numbers worn in the teams that occur in some rows.
+WornIn = Callable[[DataFrame], DataFrame]
+
+_FACTS = ("first_seq", "is_known", "has_number", "is_taken")
 
-def _with_stored_facts(
-    requests: DataFrame, players: DataFrame, numbers: DataFrame, worn: DataFrame
+
+def request_facts(
+    requests: DataFrame, players: DataFrame, numbers: DataFrame, worn_in: WornIn
 ) -> DataFrame:
-    """What the stored tables say about each request, and the first request of its player."""
+    """Add ``equipo``, what the stored tables say about each request, and its player's first one."""
     teams = players.select(F.col("nombre").alias("jugador"), "equipo", F.lit(True).alias("known"))
     own_numbers = numbers.select("jugador", F.col("dorsal").alias("own_number"))
     requesters = materialize(
@@ -23,7 +30,7 @@ def _with_stored_facts(
         .join(matching(own_numbers, requests, "jugador"), "jugador", "left")
     )
     holders = (
-        matching(worn, requesters, "equipo")
+        worn_in(requesters)
         .groupBy("equipo", "dorsal")
         .agg(F.sum("holders").alias("holders"))
     )
@@ -47,11 +54,8 @@ def _first_askers(requests: DataFrame, group: str, count: int) -> DataFrame:
     return first_rows(first_requests, [group, "dorsal"], ["seq"], count)
 
 
-def request_violations(
-    requests: DataFrame, players: DataFrame, numbers: DataFrame, worn: DataFrame
-) -> DataFrame:
+def request_violations(facts: DataFrame) -> DataFrame:
     """Every rule that each request breaks when all of them, valid or not, form one batch."""
-    facts = _with_stored_facts(requests, players, numbers, worn)
     # Of the first two players to ask for a number, at least one is not the requester.
     rivals = (
         _first_askers(facts.dropna(subset=["equipo", "dorsal"]), "equipo", 2)
@@ -68,17 +72,32 @@ def request_violations(
     return violations(join_aggregate(facts, rivals, "equipo", "dorsal"), ["seq"], rules)
 
 
-def request_outcomes(
-    requests: DataFrame, players: DataFrame, numbers: DataFrame, worn: DataFrame
-) -> DataFrame:
-    """Add ``equipo`` and the ``outcome`` that applying the requests one at a time would give.
+def contending_requests(facts: DataFrame) -> DataFrame:
+    """The requests that can be granted, as ``(contest, seq, jugador, dorsal)``.
 
-    Requests compete only within a *contest*: a team, or a teamless player on their own.
+    Requests compete only within a *contest*: a team, or a teamless player on their own. At most 98
+    players can have been given another number, so a number always goes to one of the first 99 to
+    ask for it. That bounds each contest at 99 x 99 requests, however many were sent.
     """
-    contest = F.struct("equipo", F.when(F.isnull("equipo"), F.col("jugador")).alias("teamless"))
-    facts = _with_stored_facts(requests, players, numbers, worn).withColumn("contest", contest)
     blocked = breaks_any(NUMBER_RULES) | F.col("has_number") | F.col("is_taken")
-    grants = _grant_in_order(facts.where(F.col("is_known") & ~blocked))
+    eligible = facts.where(F.col("is_known") & ~blocked).select("*", _contest())
+    return _first_askers(eligible, "contest", len(SHIRT_NUMBERS)).drop("place")
+
+
+def _contest() -> Column:
+    teamless = F.when(F.isnull("equipo"), F.col("jugador"))
+    return F.struct("equipo", teamless.alias("teamless")).alias("contest")
+
+
+def request_outcomes(facts: DataFrame, given: DataFrame | None = None) -> DataFrame:
+    """Each request with ``equipo`` and the ``outcome`` of applying them one at a time.
+
+    ``given`` has the ``seq``, ``jugador``, ``equipo`` and ``dorsal`` of numbers that were handed
+    out in between by other means.
+    """
+    contending = contending_requests(facts)
+    if given is not None:
+        contending = contending.unionByName(given.select(_contest(), "seq", "jugador", "dorsal"))
 
     number_gone = _any_earlier("grants", "other.dorsal = dorsal AND other.jugador != jugador")
     player_served = _any_earlier("grants", "other.jugador = jugador")
@@ -90,9 +109,8 @@ def request_outcomes(
         .when(~F.col("is_known"), "foreign_key")
         .otherwise("stored")
     )
-    return join_aggregate(facts, grants, "contest").select(
-        *requests.columns, "equipo", outcome.alias("outcome")
-    )
+    judged = join_aggregate(facts.select("*", _contest()), _grant_in_order(contending), "contest")
+    return judged.select(*facts.drop(*_FACTS).columns, outcome.alias("outcome"))
 
 
 def _any_earlier(requests: str, condition: str) -> str:
@@ -100,12 +118,8 @@ def _any_earlier(requests: str, condition: str) -> str:
     return f"exists({requests}, other -> other.seq < seq AND {condition})"
 
 
-def _grant_in_order(eligible: DataFrame) -> DataFrame:
-    """Per contest, the requests that find both their player and their number still free.
-
-    At most 98 players can have been given another number, so a number always goes to one of the
-    first 99 to ask for it. That bounds each contest at 99 x 99 requests, however many were sent.
-    """
+def _grant_in_order(contending: DataFrame) -> DataFrame:
+    """Per contest, the requests that find both their player and their number still free."""
     grant_if_free = """
         aggregate(queue, slice(queue, 1, 0), (grants, request) ->
           if(array_contains(grants.jugador, request.jugador)
@@ -115,8 +129,7 @@ def _grant_in_order(eligible: DataFrame) -> DataFrame:
     """
     queue = F.sort_array(F.collect_list(F.struct("seq", "jugador", "dorsal")))
     return (
-        _first_askers(eligible, "contest", len(SHIRT_NUMBERS))
-        .groupBy("contest")
+        contending.groupBy("contest")
         .agg(queue.alias("queue"))
         .selectExpr("contest", f"{grant_if_free} AS grants")
     )

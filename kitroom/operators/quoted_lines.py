@@ -1,44 +1,53 @@
 """Records whose quoted fields span several lines.
 
 A line starts inside quotes exactly if the lines before it hold an odd number of them. That is a
-running sum, so even such a file can be read by many tasks.
+running sum, so even such a file can be read by many tasks. Whether a record is well formed is a
+sum over its lines, too, so the lines after a stray quote are never gathered.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kitroom.operators import windows
-from kitroom.operators.records import HEADER_LINE
+from kitroom.operators.records import HEADER_LINE, is_record
 from kitroom.operators.skew import join_aggregate
+from kitroom.schema import PLAYER_COLUMNS
 from kitroom.scratch import materialize
-from kitroom.session import max_group_rows
+
+_QUOTED_STRETCH = r'"[^"]*+"?'
 
 
 def join_quoted_lines(lines: DataFrame) -> DataFrame:
-    """Join the lines of each record with line feeds, under the ``line_no`` of its first.
+    """The records after each file's header, each as one ``line`` under its first ``line_no``.
 
-    A quote that stays open for more lines than one task should hold is a stray one. Those lines are
-    left as they are, so the first of them is reported as malformed. The header is always one line.
+    A record whose quote never closes, or that lacks exactly nine fields, is left as single lines.
+    The first of them has an open quote and so proves malformed, even if it is the header.
     """
-    quotes = F.regexp_count("line", F.lit('"'))
-    flips = F.when(F.col("line_no") == HEADER_LINE, 0).otherwise(quotes % 2)
-    counted = materialize(
-        windows.over_groups(lines, ["file_id"], ["line_no"], flipped=windows.running_sum(flips))
-    )
+    in_file = ["file_name"], ["line_no"]
+    flips = F.regexp_count("line", F.lit('"')) % 2
+    counted = materialize(windows.over_groups(lines, *in_file, flipped=windows.running_sum(flips)))
     starts_record = (F.col("flipped") - flips) % 2 == 0
     is_whole = starts_record & (flips == 0)
 
     start = windows.running_max(F.when(starts_record, F.col("line_no")))
-    pieces = windows.over_groups(counted.where(~is_whole), ["file_id"], ["line_no"], start=start)
-    pieces = materialize(pieces)
-    pieces = join_aggregate(pieces, pieces.groupBy("file_id", "start").count(), "file_id", "start")
-    is_stray = F.col("count") > max_group_rows(lines.sparkSession)
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))
+    pieces = materialize(windows.over_groups(counted.where(~is_whole), *in_file, start=start))
+    reopened = F.concat(F.when(starts_record, "").otherwise('"'), "line")
+    separators = F.regexp_count(F.regexp_replace(reopened, _QUOTED_STRETCH, ""), F.lit(";"))
+    shapes = pieces.groupBy("file_name", "start").agg(
+        (F.sum(flips) % 2 == 0).alias("is_closed"), (F.sum(separators) + 1).alias("fields")
+    )
+    is_header = F.col("is_closed") & (F.col("start") == HEADER_LINE)
+    pieces = join_aggregate(pieces, shapes, "file_name", "start").where(~is_header)
+
+    is_sound = F.col("is_closed") & (F.col("fields") == len(PLAYER_COLUMNS))
+    text = F.concat("line", F.when(F.col("flipped") % 2 == 1, F.col("line_end")).otherwise(""))
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", text.alias("text"))))
     joined = (
-        pieces.where(~is_stray)
-        .groupBy("file_id", "start")
-        .agg(F.array_join(in_order["line"], "\n").alias("line"))
+        pieces.where(is_sound)
+        .groupBy(*lines.drop("line_no", "line", "line_end").columns, "start")
+        .agg(F.array_join(in_order["text"], "").alias("line"))
         .withColumnRenamed("start", "line_no")
     )
-    unchanged = counted.where(is_whole).unionByName(pieces.where(is_stray).select(counted.columns))
-    return unchanged.select(joined.columns).unionByName(joined)
+    single = counted.where(is_whole & is_record()).select(joined.columns)
+    broken = pieces.where(~is_sound & (F.col("line") != "")).select(joined.columns)
+    return single.unionByName(broken).unionByName(joined)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kitroom.functions.csv_fields import split_fields
 from kitroom.functions.rules import PLAYER_RULES, Rule
 from kitroom.operators.allocation import allocate
-from kitroom.operators.records import CONVERTED_COLUMNS, RECORD_ORDER
+from kitroom.operators.records import CONVERTED_COLUMNS, RECORD_ORDER, RECORD_PLACE
 from kitroom.operators.validation import violations, with_name_clashes
 from kitroom.schema import PLAYER_COLUMNS
 
@@ -53,4 +53,4 @@ def record_violations(decided: DataFrame) -> DataFrame:
     ]
     refused = decided.where(F.col("outcome") != "stored").withColumn("fields", split_fields("line"))
     as_delivered = {name: f"get(fields, {index})" for index, name in enumerate(PLAYER_COLUMNS)}
-    return violations(refused, RECORD_ORDER, rules, shown_as=as_delivered)
+    return violations(refused, RECORD_PLACE, rules, shown_as=as_delivered)

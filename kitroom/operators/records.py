@@ -9,7 +9,9 @@ from kitroom.functions.csv_fields import split_fields
 from kitroom.functions.rules import PLAYER_RULES, breaks_any
 from kitroom.schema import PLAYER_COLUMNS, PLAYER_TYPES
 
-RECORD_ORDER = ("file_id", "line_no")
+# Every time a file is judged is an attempt, and attempts are numbered in order.
+RECORD_ORDER = ("attempt", "line_no")
+RECORD_PLACE = ("file_name", "file_id", "line_no")
 HEADER_LINE = 1
 
 CONVERTED_COLUMNS = tuple(name for name, kind in PLAYER_TYPES.items() if kind != StringType())

@@ -23,12 +23,12 @@ def restored_deliveries(spark: SparkSession, data_dir: str) -> str:
 
 def csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the roster files into nine text columns, flagging malformed records."""
-    return loading.read_text_records(spark, restored_deliveries(spark, data_dir))
+    return loading.read_text_records(spark, restored_deliveries(spark, data_dir)).drop("file_name")
 
 
 def typed_coercion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert well-formed records to the declared types and name the fields that fail."""
-    return loading.read_typed_records(spark, restored_deliveries(spark, data_dir))
+    return loading.read_typed_records(spark, restored_deliveries(spark, data_dir)).drop("file_name")
 
 
 def date_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,23 +39,24 @@ def date_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_roster_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the files onto the stored tables, each all or nothing, numbering every new player."""
     with scratch_scope(spark):
-        deliveries = restored_deliveries(spark, data_dir)
-        return loading.load_files(spark, deliveries, output_folder(spark, output), data_dir)
+        deliveries, output = restored_deliveries(spark, data_dir), output_folder(spark, output)
+        return loading.load_files(spark, deliveries, output, data_dir).drop("run", "file_name")
 
 
 def load_with_quarantine(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Load every sound record onto the stored tables and set the others aside with the reason."""
-    deliveries = restored_deliveries(spark, data_dir)
-    return loading.load_sound_records(spark, deliveries, output_folder(spark, output), data_dir)
+    with scratch_scope(spark):
+        deliveries, output = restored_deliveries(spark, data_dir), output_folder(spark, output)
+        return loading.load_sound_records(spark, deliveries, output, data_dir).drop("file_name")
 
 
 def load_violations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Attempt all files as one load and list every violation that blocks it."""
     with scratch_scope(spark):
         deliveries, output = restored_deliveries(spark, data_dir), output_folder(spark, output)
-        return loading.load_all_or_nothing(spark, deliveries, output, data_dir)
+        return loading.load_all_or_nothing(spark, deliveries, output, data_dir).drop("file_name")
 
 
 def load_and_report(

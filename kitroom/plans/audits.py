@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kitroom.functions.rules import PLAYER_RULES
 from kitroom.operators import spellings, validation
 from kitroom.operators.identities import resolve_identities
-from kitroom.operators.records import RECORD_ORDER, convert_lines, is_record
+from kitroom.operators.records import convert_lines, is_record
 from kitroom.operators.skew import spread
 from kitroom.operators.typos import with_suggestions
 from kitroom.schema import PLAYER_COLUMNS
@@ -90,7 +90,7 @@ def resolve_player_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     records = (
         _as_records(players, "players", "seq")
         .unionByName(_as_records(inserts, "player_inserts", "seq"))
-        .unionByName(_as_records(in_files, "roster_lines", *RECORD_ORDER))
+        .unionByName(_as_records(in_files, "roster_lines", "file_id", "line_no"))
     )
     return resolve_identities(records).select(
         "source", "record_id", "nombre", "equipo", "person_id", "records"

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from kitroom.functions.rules import PLAYER_RULES, breaks_any
 from kitroom.operators.inserts import merge_inserts
-from kitroom.operators.number_requests import request_violations
-from kitroom.plans.intake import take_in_inserts, take_in_requests
+from kitroom.operators.number_requests import request_facts, request_violations
+from kitroom.plans.intake import take_in_both, take_in_inserts, take_in_requests
 from kitroom.schema import PLAYER_COLUMNS
 from kitroom.scratch import output_folder
 from kitroom.sources.registry import PLAYERS, Registry
-from kitroom.sources.tables import read_table
+from kitroom.sources.tables import read_table, read_tables
 
 
 def insert_players(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -34,15 +34,32 @@ def insert_numbers(spark: SparkSession, data_dir: str, output: str | None = None
     return decided.select("seq", "jugador", "dorsal", "equipo", "outcome")
 
 
+def apply_both_feeds(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Apply inserts and requested numbers in the order of sending, each seeing the other's effects.
+
+    At equal times inserts go first, and then ``seq`` decides.
+    """
+    registry = Registry(spark, output_folder(spark, output), data_dir)
+    feeds = read_tables(spark, data_dir, "player_inserts", "number_requests")
+    with registry.transaction() as changes:
+        decided = take_in_both(registry, changes, *feeds)
+    return decided.selectExpr(
+        "if(is_request, 'number_requests', 'player_inserts') AS source",
+        "seq",
+        "if(is_request, jugador, nombre) AS nombre",
+        *("equipo", "outcome", "dorsal"),
+    )
+
+
 def check_number_requests(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Store all requested numbers only if none breaks any rule, and list every violation."""
     registry = Registry(spark, output_folder(spark, output), data_dir)
     requests, players = read_table(spark, data_dir, "number_requests"), registry.players()
-    violations = request_violations(requests, players, registry.numbers(), registry.worn())
+    facts = request_facts(requests, players, registry.numbers(), registry.worn_in_teams_of)
     with registry.transaction() as changes:
-        changes.replace("request_violations", violations)
+        changes.replace("request_violations", request_violations(facts))
         if changes.read("request_violations").isEmpty():
             teams = players.select(F.col("nombre").alias("jugador"), "equipo")
             numbers = requests.withColumnRenamed("seq", "request_seq").join(teams, "jugador")

@@ -1,4 +1,4 @@
-"""The three ways into the registry, shared by the batch and the streaming jobs.
+"""Bringing the feeds into the registry, shared by the batch and the streaming jobs.
 
 Each checks one batch against the registry as last committed, and adds both what it accepts and
 what it refuses to the transaction ``changes``.
@@ -8,70 +8,73 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kitroom.league import NO_NUMBER_MESSAGE, NUMBER_TAKEN_MESSAGE
-from kitroom.operators.allocation import allocate
-from kitroom.operators.file_admission import LOADED, file_outcomes, records_of
+from kitroom.operators.both_feeds import outcomes_in_time_order
 from kitroom.operators.inserts import insert_outcomes
-from kitroom.operators.number_requests import request_outcomes
-from kitroom.operators.quoted_lines import join_quoted_lines
-from kitroom.operators.records import RECORD_ORDER, check_lines
-from kitroom.scratch import materialize, materialize_result
-from kitroom.sources.deliveries import number_lines
+from kitroom.operators.number_requests import request_facts, request_outcomes
+from kitroom.scratch import materialize_result
 from kitroom.sources.registry import Registry
 from kitroom.sources.store import Transaction
 
-DELIVERIES = "deliveries"
 REFUSED_INSERTS = "refused_inserts"
 REFUSED_REQUESTS = "refused_requests"
 
 
-def take_in_files(
-    registry: Registry, changes: Transaction, scanned: DataFrame, multi_line: bool = False
-) -> None:
-    """Store each new file whole or not at all, and record its outcome in ``deliveries``.
+def take_in_inserts(registry: Registry, changes: Transaction, inserts: DataFrame) -> DataFrame:
+    """Check, number and store single players. Returns each insert with its outcome."""
 
-    With ``multi_line``, a quoted field may span lines, at the cost of two more passes over them.
-    """
-    known_files = delivery_outcomes(registry)
-    if multi_line:
-        lines = materialize(check_lines(join_quoted_lines(number_lines(scanned, skip=known_files))))
-    else:
-        lines = number_lines(scanned, check_lines, skip=known_files)
-    held = registry.held_by_teams_of(lines)
-    files = materialize_result(file_outcomes, lines, registry.players(), held)
-    records = records_of(files.where(F.col("outcome") == LOADED), lines)
-    numbered = allocate(records, RECORD_ORDER, held, all_fit=True)
-    registry.add_players(changes, materialize(numbered), RECORD_ORDER)
-    changes.append(DELIVERIES, files)
+    def judge(rows: DataFrame) -> DataFrame:
+        return insert_outcomes(rows, registry.players(), registry.held_by_teams_of(rows))
 
+    decided = materialize_result(judge, inserts)
+    _store_inserts(registry, changes, decided)
+    return decided
 
-def take_in_inserts(registry: Registry, changes: Transaction, inserts: DataFrame) -> DataFrame:
-    """Check, number and store single players. Returns each insert with its outcome."""
-    held = registry.held_by_teams_of(inserts)
-    decided = materialize_result(insert_outcomes, inserts, registry.players(), held)
+
+def take_in_requests(registry: Registry, changes: Transaction, requests: DataFrame) -> DataFrame:
+    """Check and store outside shirt numbers. Returns each request with its team and outcome."""
+
+    def judge(rows: DataFrame) -> DataFrame:
+        return request_outcomes(request_facts(rows, *_stored_state(registry)))
+
+    decided = materialize_result(judge, requests)
+    _store_requests(registry, changes, decided)
+    return decided
+
+
+def take_in_both(
+    registry: Registry, changes: Transaction, inserts: DataFrame, requests: DataFrame
+) -> DataFrame:
+    """Apply both feeds in the order of sending. Returns each row with its source and outcome."""
+
+    def judge(*feeds: DataFrame) -> DataFrame:
+        return outcomes_in_time_order(*feeds, *_stored_state(registry))
+
+    decided, is_request = materialize_result(judge, inserts, requests), F.col("is_request")
+    as_inserts = decided.where(~is_request).select(*inserts.columns, "outcome", "dorsal")
+    as_requests = decided.where(is_request).select(*requests.columns, "equipo", "outcome")
+    _store_inserts(registry, changes, as_inserts)
+    _store_requests(registry, changes, as_requests)
+    return decided
+
+
+def _stored_state(registry: Registry) -> tuple:
+    return registry.players(), registry.numbers(), registry.worn_in_teams_of
+
+
+def _store_inserts(registry: Registry, changes: Transaction, decided: DataFrame) -> None:
     is_stored = F.col("outcome") == "stored"
     stored = decided.where(is_stored).withColumn("insert_seq", F.col("seq"))
     registry.add_players(changes, stored, ["insert_seq"])
     message = _message("no_number", NO_NUMBER_MESSAGE, "nombre", "equipo")
     changes.append(REFUSED_INSERTS, decided.where(~is_stored).drop("dorsal").select("*", message))
-    return decided
 
 
-def take_in_requests(registry: Registry, changes: Transaction, requests: DataFrame) -> DataFrame:
-    """Check and store outside shirt numbers. Returns each request with its team and outcome."""
-    stored_state = registry.players(), registry.numbers(), registry.worn()
-    decided = materialize_result(request_outcomes, requests, *stored_state)
+def _store_requests(registry: Registry, changes: Transaction, decided: DataFrame) -> None:
     is_stored = F.col("outcome") == "stored"
     registry.add_numbers(changes, decided.where(is_stored).withColumnRenamed("seq", "request_seq"))
     message = _message("taken", NUMBER_TAKEN_MESSAGE, "dorsal", "equipo")
     changes.append(REFUSED_REQUESTS, decided.where(~is_stored).select("*", message))
-    return decided
 
 
 def _message(outcome: str, template: str, *values: str) -> Column:
     return F.when(F.col("outcome") == outcome, F.format_string(template, *values)).alias("message")
-
-
-def delivery_outcomes(registry: Registry) -> DataFrame:
-    """One row for every file that has been decided, loaded or not."""
-    schema = "file_id bigint, records bigint, outcome string, cause string"
-    return registry.read(DELIVERIES, if_new=schema)

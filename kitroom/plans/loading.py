@@ -2,47 +2,70 @@
 
 Those that store take ``start_from``, a data folder with the opening players and numbers. Without
 it a new registry starts empty, and a registry that already exists in ``output`` just carries on.
+``multi_line`` and ``by_name`` are as in ``file_intake.LoadOptions``.
 """
 
-from collections.abc import Iterator
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kitroom.days import parse_day
 from kitroom.league import DEFAULT_CUTOFF
 from kitroom.operators import reports
+from kitroom.operators.file_admission import LOADED
 from kitroom.operators.record_admission import record_outcomes, record_violations
 from kitroom.operators.records import (
     RECORD_ORDER,
+    RECORD_PLACE,
     check_lines,
     convert_lines,
-    is_record,
     split_lines,
 )
 from kitroom.operators.rendering import render
+from kitroom.operators.skew import broadcast_if_small
 from kitroom.operators.squads import with_numbers
 from kitroom.operators.validation import require_no_shared_numbers
-from kitroom.plans.intake import delivery_outcomes, take_in_files
+from kitroom.plans.file_intake import (
+    BYTES_PER_COMMIT,
+    FILES_PER_COMMIT,
+    RESENT,
+    SIFTED,
+    LoadOptions,
+    Parser,
+    Portion,
+    delivery_ledger,
+    load_new_files,
+    new_portions,
+    read_records,
+)
 from kitroom.schema import PLAYER_COLUMNS
 from kitroom.scratch import materialize, scratch_scope
-from kitroom.sources.deliveries import delivered_files, number_lines, only_files, scan_deliveries
-from kitroom.sources.exports import write_text
+from kitroom.sources.deliveries import DeliveryFolder
+from kitroom.sources.exports import next_edition, write_text
 from kitroom.sources.registry import NUMBERS, PLAYERS, Registry
 
-FILES_PER_COMMIT = 10_000
+QUARANTINE = "quarantine"
+VIOLATIONS = "load_violations"
 
+_PLACE_SCHEMA = "file_name string, file_id bigint, line_no bigint"
+_QUARANTINE_SCHEMA = f"{_PLACE_SCHEMA}, line string, nombre string, equipo string, outcome string"
+_VIOLATION_SCHEMA = f"{_PLACE_SCHEMA}, rule string, column_name string, bad_value string"
 
-def read_text_records(spark: SparkSession, deliveries: str) -> DataFrame:
+
+def read_text_records(spark: SparkSession, deliveries: str, multi_line: bool = False) -> DataFrame:
     """Every record as nine text fields, with its file and line and whether it is malformed."""
-    lines = number_lines(scan_deliveries(spark.read, deliveries), split_lines)
-    return lines.where(is_record()).drop("line")
+    records = _all_records(spark, deliveries, split_lines, multi_line)
+    return records.select(*RECORD_PLACE, *PLAYER_COLUMNS, "malformed")
 
 
-def read_typed_records(spark: SparkSession, deliveries: str) -> DataFrame:
+def read_typed_records(spark: SparkSession, deliveries: str, multi_line: bool = False) -> DataFrame:
     """Every well-formed record in the declared types, with the fields that failed conversion."""
-    lines = number_lines(scan_deliveries(spark.read, deliveries), convert_lines)
-    return lines.where(is_record() & ~F.col("malformed")).drop("line", "malformed")
+    records = _all_records(spark, deliveries, convert_lines, multi_line)
+    return records.where("NOT malformed").select(*RECORD_PLACE, *PLAYER_COLUMNS, "failed")
+
+
+def _all_records(spark: SparkSession, deliveries: str, parse: Parser, multi_line: bool) -> DataFrame:
+    folder = DeliveryFolder(spark, deliveries)
+    return read_records(folder, folder.scan(), lambda lines: parse(lines).drop("line"), multi_line)
 
 
 def load_files(
@@ -50,55 +73,47 @@ def load_files(
     deliveries: str,
     output: str,
     start_from: str | None = None,
-    files_per_commit: int = FILES_PER_COMMIT,
     multi_line: bool = False,
+    by_name: bool = False,
+    files_per_commit: int = FILES_PER_COMMIT,
+    bytes_per_commit: int = BYTES_PER_COMMIT,
 ) -> DataFrame:
     """Load each file whole or not at all, in order. Returns the players that files have added.
 
-    Files with a recorded outcome are skipped, so the same call resumes a load that stopped and
-    picks up files delivered since. A stop loses at most the commit that was under way. With
-    ``multi_line``, quoted fields may hold line breaks.
+    The same call resumes a load that stopped, picks up files delivered since, and judges a refused
+    file again once it has changed. A stop loses at most the commit that was under way.
     """
     registry = Registry(spark, output, start_from)
-    scanned = scan_deliveries(spark.read, deliveries)
-    pending = delivered_files(scanned).join(delivery_outcomes(registry), "file_id", "left_anti")
-    for file_ids in _in_portions(pending, files_per_commit):
-        with scratch_scope(spark), registry.transaction() as changes:
-            take_in_files(registry, changes, only_files(scanned, file_ids), multi_line)
+    options = LoadOptions(multi_line, by_name, files_per_commit, bytes_per_commit)
+    load_new_files(registry, DeliveryFolder(spark, deliveries), options)
     return players_from_files(registry)
 
 
-def _in_portions(files: DataFrame, size: int) -> Iterator[list[int]]:
-    remaining = files
-    while portion := [row.file_id for row in remaining.orderBy("file_id").take(size)]:
-        yield portion
-        if len(portion) < size:
-            return
-        remaining = files.where(F.col("file_id") > portion[-1])
-
-
 def players_from_files(registry: Registry) -> DataFrame:
     """The players that files have added to a registry, with their origin and their number."""
-    players = registry.written(PLAYERS).where(F.isnotnull("file_id"))
-    numbered = with_numbers(players, registry.written(NUMBERS))
-    return numbered.select(*RECORD_ORDER, *PLAYER_COLUMNS, "dorsal")
+    origins = broadcast_if_small(delivery_ledger(registry)["attempt", "run", "file_name", "file_id"])
+    players = registry.written(PLAYERS).where(F.isnotnull("attempt"))
+    numbered = with_numbers(players, registry.written(NUMBERS)).join(origins, "attempt")
+    return numbered.select("run", *RECORD_PLACE, *PLAYER_COLUMNS, "dorsal")
 
 
 def account_for_files(spark: SparkSession, registry_dir: str) -> DataFrame:
-    """Each file's recorded outcome, beside the rows of it that the two tables really hold."""
+    """How each file was last judged, beside the rows of it that the two tables really hold."""
     registry = Registry(spark, registry_dir)
     found = (
         players_from_files(registry)
-        .groupBy("file_id")
+        .groupBy("file_name")
         .agg(F.count("*").alias("players"), F.count("dorsal").alias("numbers"))
     )
     return (
-        delivery_outcomes(registry)
-        .join(found, "file_id", "left")
+        delivery_ledger(registry)
+        .where(F.col("outcome") != RESENT)
+        .groupBy("file_name")
+        .agg(F.max_by(F.struct("file_id", "records", "outcome"), "attempt").alias("last"))
+        .join(found, "file_name", "left")
         .select(
-            "file_id",
-            "records",
-            "outcome",
+            "file_name",
+            "last.*",
             F.zeroifnull("players").alias("players_added"),
             F.zeroifnull("numbers").alias("numbers_added"),
         )
@@ -111,51 +126,83 @@ def load_and_analyse(
     output: str,
     cutoff: str = DEFAULT_CUTOFF,
     multi_line: bool = False,
+    by_name: bool = False,
 ) -> DataFrame:
     """The whole run: create the tables, load and number the files, and analyse what was stored.
 
-    The analysis is returned and kept as a table. Its text goes to a new subfolder of
-    ``<output>/report_text`` that is named after the commit.
+    The analysis is returned and kept as a table. Its text goes to a new edition of
+    ``<output>/report_text``.
     """
-    day = parse_day(cutoff)
-    load_files(spark, deliveries, output, multi_line=multi_line)
-    registry = Registry(spark, output)
+    day, registry = parse_day(cutoff), Registry(spark, output)
+    options = LoadOptions(multi_line, by_name, FILES_PER_COMMIT, BYTES_PER_COMMIT)
+    load_new_files(registry, DeliveryFolder(spark, deliveries), options)
     players, numbers = registry.players(), registry.numbers()
     require_no_shared_numbers(players, numbers)
     analysis = registry.save("analysis", reports.analysis(players, numbers, day))
-    write_text(render(analysis), f"{output}/report_text/{registry.version:08d}")
+    write_text(render(analysis), next_edition(spark, f"{output}/report_text"))
     return analysis
 
 
 def load_sound_records(
-    spark: SparkSession, deliveries: str, output: str, start_from: str | None = None
+    spark: SparkSession,
+    deliveries: str,
+    output: str,
+    start_from: str | None = None,
+    multi_line: bool = False,
+    by_name: bool = False,
 ) -> DataFrame:
-    """Store every sound record and put the others in ``quarantine``. Returns all outcomes."""
-    registry = Registry(spark, output, start_from)
-    decided = _outcomes_as_one_load(registry, deliveries, claims_name=F.isnull("defect"))
-    is_stored = F.col("outcome") == "stored"
-    with registry.transaction() as changes:
-        registry.add_players(changes, decided.where(is_stored), RECORD_ORDER)
-        refused = decided.where(~is_stored).select(*RECORD_ORDER, "line", "outcome")
-        changes.append("quarantine", refused)
-    return decided.select(*RECORD_ORDER, "nombre", "equipo", "outcome", "dorsal")
+    """Store every sound record of the new files and put the others in ``quarantine``.
+
+    Returns the outcome of every record in either place. A file is sifted only once.
+    """
+    registry, folder = Registry(spark, output, start_from), DeliveryFolder(spark, deliveries)
+    is_stored, shown = F.col("outcome") == "stored", ("nombre", "equipo", "outcome")
+    with scratch_scope(spark):
+        for portion in new_portions(registry, folder, LoadOptions(multi_line, by_name)):
+            decided = _outcomes_as_one_load(registry, portion, claims_name=F.isnull("defect"))
+            refused = decided.where(~is_stored).select(*RECORD_PLACE, "line", *shown)
+            with registry.transaction() as changes:
+                registry.add_players(changes, decided.where(is_stored), RECORD_ORDER)
+                changes.append(QUARANTINE, refused)
+                portion.enter(changes, _per_file(decided, SIFTED))
+    return (
+        players_from_files(registry)
+        .withColumn("outcome", F.lit("stored"))
+        .unionByName(registry.read(QUARANTINE, if_new=_QUARANTINE_SCHEMA), allowMissingColumns=True)
+        .select(*RECORD_PLACE, *shown, "dorsal")
+    )
 
 
 def load_all_or_nothing(
-    spark: SparkSession, deliveries: str, output: str, start_from: str | None = None
+    spark: SparkSession,
+    deliveries: str,
+    output: str,
+    start_from: str | None = None,
+    multi_line: bool = False,
+    by_name: bool = False,
 ) -> DataFrame:
-    """Store all files only if no record breaks any rule. Returns and keeps every violation."""
-    registry = Registry(spark, output, start_from)
-    decided = _outcomes_as_one_load(registry, deliveries, claims_name=~F.col("malformed"))
-    with registry.transaction() as changes:
-        changes.replace("load_violations", record_violations(decided))
-        if changes.read("load_violations").isEmpty():
-            registry.add_players(changes, decided, RECORD_ORDER)
-    return registry.read("load_violations")
-
+    """Store all new files only if no record breaks any rule. Returns and keeps every violation.
 
-def _outcomes_as_one_load(registry: Registry, deliveries: str, claims_name: Column) -> DataFrame:
-    lines = number_lines(scan_deliveries(registry.spark.read, deliveries), check_lines)
-    records = lines.where(is_record())
+    A blocked load leaves its files out of the ledger, so the next run takes them all up again.
+    """
+    registry, folder = Registry(spark, output, start_from), DeliveryFolder(spark, deliveries)
+    with scratch_scope(spark), registry.transaction() as changes:
+        changes.drop(VIOLATIONS)
+        for portion in new_portions(registry, folder, LoadOptions(multi_line, by_name)):
+            decided = _outcomes_as_one_load(registry, portion, claims_name=~F.col("malformed"))
+            changes.append(VIOLATIONS, record_violations(decided))
+            if changes.read(VIOLATIONS).isEmpty():
+                registry.add_players(changes, decided, RECORD_ORDER)
+                portion.enter(changes, _per_file(decided, LOADED))
+    return registry.read(VIOLATIONS, if_new=_VIOLATION_SCHEMA)
+
+
+def _outcomes_as_one_load(registry: Registry, portion: Portion, claims_name: Column) -> DataFrame:
+    records = portion.records(check_lines)
     held = registry.held_by_teams_of(records)
     return materialize(record_outcomes(records, registry.players(), held, claims_name))
+
+
+def _per_file(records: DataFrame, outcome: str) -> DataFrame:
+    counted = records.groupBy("attempt").agg(F.count("*").alias("records"))
+    return counted.selectExpr("*", f"'{outcome}' AS outcome", "string(NULL) AS cause")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kitroom.days import parse_day
 from kitroom.league import DEFAULT_CUTOFF
-from kitroom.operators.batches import cut_into_batches
+from kitroom.operators.batches import batch_starts, cut_at
 from kitroom.operators.reports import rank_teams, recent_signings, team_totals
 from kitroom.operators.skew import matching, not_matching
 from kitroom.operators.transfers import after_moves, as_states, merge_states
@@ -84,6 +84,6 @@ def refresh_team_report(
     """Store the team report, take in the transfers batch by batch, and show how ranks moved."""
     players, transfers = read_tables(spark, data_dir, "players", "transfers")
     report = TeamReport(Store(spark, output_folder(spark, output)), players, parse_day(cutoff))
-    for batch in cut_into_batches(transfers, "seq", batches):
+    for batch in cut_at(transfers, "seq", batch_starts(transfers, "seq", batches)):
         report.take_in(batch)
     return report.with_opening_ranks()

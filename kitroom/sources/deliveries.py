@@ -1,102 +1,139 @@
 """Folders of delivered roster files.
 
-A delivery is a UTF-8 file whose name ends in its ``file_id``, such as ``roster-0042.csv``. Files
-are read as text and split like any other, so one huge file is still read by many tasks.
+A delivery is a UTF-8 file of any name. It is known by its ``file_name``, the path below the folder,
+and its ``file_id`` is the number that the name ends in, if any. Files are read as text and split
+like any other, so one huge file is still read by many tasks.
 
 A delivery restored from the ``roster_lines`` archive is written by many tasks, too. It consists of
 parts, each in a subfolder named after the file and the number of the part's first line.
 """
 
-from collections.abc import Callable, Sequence
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from kitroom.operators.skew import broadcast_if_few
+from kitroom.folders import Folder
+from kitroom.operators.skew import broadcast_if_small
 from kitroom.scratch import materialize
 from kitroom.session import max_group_rows, shuffle_partitions
 
 _PART_FOLDER = r"/delivery=(-?[0-9]+)_from_(-?[0-9]+)/[^/]+\z"
 _NUMBER_IN_NAME = r"([0-9]+)(?:\.[A-Za-z][A-Za-z0-9]*)*\z"
 _BYTE_ORDER_MARK = "\ufeff"
-# A line feed inside an archived line travels as a Unicode noncharacter, so that it ends no line.
-_INNER_LINE_FEED = "\ufdd0"
-
+# In restored parts only, a line feed inside an archived line is escaped, so that it ends no line.
+_ESCAPE = "\ufdd0"
+_ESCAPED = {_ESCAPE: f"{_ESCAPE}e", "\n": f"{_ESCAPE}n"}
+
+_FILE_FACTS = (
+    "_metadata.file_path AS path",
+    "_metadata.file_size AS bytes",
+    "_metadata.file_modification_time AS modified",
+)
 _SPLIT = ["path", "split_start"]
-_SPLITS_TO_BROADCAST = 1_000_000
-_SHARDS_PER_TASK = 8
-
-
-def _file_id() -> Column:
-    return F.expr(f"""
-        coalesce(
-          try_cast(regexp_extract(path, r'{_PART_FOLDER}', 1) AS bigint),
-          try_cast(regexp_extract(url_decode(path), r'{_NUMBER_IN_NAME}', 1) AS bigint),
-          raise_error('The name does not end in a file number: ' || path))
-    """)
-
-
-def _first_line() -> Column:
-    return F.expr(f"nvl(try_cast(regexp_extract(path, r'{_PART_FOLDER}', 2) AS bigint), 1)")
-
-
-def delivered_files(scanned: DataFrame) -> DataFrame:
-    """The distinct ``file_id`` values of a scan, from its listing and without opening any file."""
-    listing = pa.table({"path": pa.array(scanned.inputFiles(), pa.string())})
-    paths = scanned.sparkSession.createDataFrame(listing)
-    return paths.select(_file_id().alias("file_id")).distinct()
-
-
-def only_files(scanned: DataFrame, file_ids: Sequence[int]) -> DataFrame:
-    """A scan of just these files. Spark leaves out the others when it plans the scan."""
-    is_wanted = f"file_id IN ({', '.join(map(str, file_ids))})"
-    return scanned.withColumn("file_id", _file_id()).where(is_wanted).drop("file_id")
-
-
-def scan_deliveries(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The lines of a folder's files, as a batch or a stream, ready for :func:`number_lines`."""
-    value = F.col("value")
-    without_last_byte = F.left(value.cast("binary"), F.octet_length(value) - 1).cast("string")
-    line = F.when(value.endswith("\r"), without_last_byte).otherwise(value)
-    return reader.text(folder, lineSep="\n", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.replace(line, F.lit(_INNER_LINE_FEED), F.lit("\n")).alias("line"),
-    )
-
-
-def number_lines(
-    scanned: DataFrame,
-    parse: Callable[[DataFrame], DataFrame] = lambda lines: lines,
-    skip: DataFrame | None = None,
-) -> DataFrame:
-    """Give scanned lines their ``file_id`` and their ``line_no``, counted from 1 in each file.
-
-    A task knows a line's place only within its split. The lines are stored once, after the row-wise
-    step ``parse``, and a table with one row per split then shifts them into place. Files whose
-    ``file_id`` is in ``skip`` are left out.
-    """
-    lines = materialize(parse(scanned.withColumn("ordinal", F.monotonically_increasing_id())))
-    shift = """
-        if(path = min(path) OVER (PARTITION BY file_id, first_line),
-           first_line - first_ordinal - line_count
-             + sum(line_count) OVER (PARTITION BY file_id, first_line ORDER BY split_start),
-           raise_error('Another file has the number of ' || path))
-    """
-    splits = (
-        lines.groupBy(*_SPLIT)
-        .agg(F.min("ordinal").alias("first_ordinal"), F.count("*").alias("line_count"))
-        .withColumns({"file_id": _file_id(), "first_line": _first_line()})
-        .selectExpr(*_SPLIT, "file_id", f"{shift} AS shift")
-    )
-    if skip is not None:
-        splits = splits.join(skip, "file_id", "left_anti")
-    splits = broadcast_if_few(materialize(splits), _SPLITS_TO_BROADCAST)
-    return lines.join(splits, _SPLIT).selectExpr(
-        "file_id", "ordinal + shift AS line_no", *lines.drop(*_SPLIT, "ordinal").columns
-    )
+_SHARDS_PER_TASK = 4
+
+
+class DeliveryFolder:
+    """The deliveries in a folder and its subfolders."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+        above = rf"^[^/]*(?://[^/]*)?+(?:/[^/]+){{0,{Folder(spark, path).depth}}}/"
+        below = f"url_decode(replace(regexp_replace(path, r'{above}', ''), '+', '%2B'))"
+        restored = f"try_cast(regexp_extract(path, r'{_PART_FOLDER}', 1) AS bigint)"
+        numbered = f"try_cast(regexp_extract({below}, r'{_NUMBER_IN_NAME}', 1) AS bigint)"
+        self._identity = {
+            "file_name": F.expr(f"coalesce('roster-' || {restored} || '.csv', {below})"),
+            "file_id": F.expr(f"coalesce({restored}, {numbered})"),
+        }
+
+    def files(self, scanned: DataFrame | None = None) -> DataFrame:
+        """Each file's name and id, its ``bytes``, and when it was ``begun`` and last ``modified``.
+
+        These are the files that ``scanned`` has lines of, or else all, without opening any.
+        """
+        parts = self._listing() if scanned is None else scanned["path", "bytes", "modified"].distinct()
+        return (
+            parts.withColumns(self._identity)
+            .groupBy(*self._identity)
+            .agg(
+                F.zeroifnull(F.sum("bytes")).alias("bytes"),
+                F.min("modified").alias("begun"),
+                F.max("modified").alias("modified"),
+            )
+        )
+
+    def scan(self, reader: DataFrameReader | DataStreamReader | None = None) -> DataFrame:
+        """Every ``line`` with its ``line_end`` and where it was read, as a batch or a stream."""
+        value = F.col("value")
+        without_last_byte = F.left(value.cast("binary"), F.octet_length(value) - 1).cast("string")
+        lines = (reader or self.spark.read).text(self.path, lineSep="\n", recursiveFileLookup=True)
+        return lines.select(
+            *map(F.expr, _FILE_FACTS),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.when(value.endswith("\r"), without_last_byte).otherwise(value).alias("line"),
+            F.when(value.endswith("\r"), "\r\n").otherwise("\n").alias("line_end"),
+        ).withColumn("line", _unescaped())
+
+    def only(self, scanned: DataFrame, condition: Column) -> DataFrame:
+        """Narrow a scan by ``file_name``, ``file_id`` or ``modified``. Other files stay unopened."""
+        return scanned.withColumns(self._identity).where(condition).drop(*self._identity)
+
+    def numbered(self, lines: DataFrame, attempts: DataFrame | None = None) -> DataFrame:
+        """Give the lines of :func:`with_ordinals` their file's name and id, and a ``line_no``.
+
+        A task knows a line's place only within its split. The lines are stored once, and a table
+        with one row per split then shifts them into place. Given ``attempts``, only lines of these
+        files are kept, and they get the file's ``attempt``.
+        """
+        lines = materialize(lines)
+        shift = """
+            first_line - first_ordinal - line_count
+              + sum(line_count) OVER (PARTITION BY path ORDER BY split_start)
+        """
+        first_line = f"nvl(try_cast(regexp_extract(path, r'{_PART_FOLDER}', 2) AS bigint), 1)"
+        splits = (
+            lines.groupBy(*_SPLIT)
+            .agg(F.min("ordinal").alias("first_ordinal"), F.count("*").alias("line_count"))
+            .withColumns(self._identity | {"first_line": F.expr(first_line)})
+            .selectExpr(*_SPLIT, *self._identity, f"{shift} AS shift")
+        )
+        if attempts is not None:
+            splits = splits.join(attempts.select("file_name", "attempt"), "file_name")
+        return (
+            lines.join(broadcast_if_small(materialize(splits)), _SPLIT)
+            .withColumn("line_no", F.expr("ordinal + shift"))
+            .drop(*_SPLIT, "ordinal", "shift")
+        )
+
+    def _listing(self) -> DataFrame:
+        listed = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        # No scan has a row for an empty file, so all listed paths are added, without leaving the JVM.
+        jvm = self.spark._jvm
+        paths = self.spark._jsparkSession.createDataset(
+            jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(listed._jdf.inputFiles()),
+            jvm.org.apache.spark.sql.Encoders.STRING(),
+        )
+        all_paths = DataFrame(paths.toDF(), self.spark).toDF("path")
+        return listed.selectExpr(*_FILE_FACTS).unionByName(all_paths, allowMissingColumns=True)
+
+
+def with_ordinals(scanned: DataFrame) -> DataFrame:
+    """Count scanned lines within each task. Only row-wise steps may lie between this and numbering."""
+    return scanned.drop("bytes", "modified").withColumn("ordinal", F.monotonically_increasing_id())
+
+
+def _escaped(line: Column) -> Column:
+    for character, escaped in _ESCAPED.items():
+        line = F.replace(line, F.lit(character), F.lit(escaped))
+    return line
+
+
+def _unescaped() -> Column:
+    line = plain = F.col("line")
+    for character, escaped in reversed(_ESCAPED.items()):
+        plain = F.replace(plain, F.lit(escaped), F.lit(character))
+    return F.when(line.contains(_ESCAPE) & F.col("path").rlike(_PART_FOLDER), plain).otherwise(line)
 
 
 def restore_deliveries(roster_lines: DataFrame, folder: str) -> None:
@@ -115,7 +152,7 @@ def restore_deliveries(roster_lines: DataFrame, folder: str) -> None:
         "",
         F.when((line_no == first_line) & line.startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK),
         F.repeat(F.lit("\n"), missing),
-        F.replace(line, F.lit("\n"), F.lit(_INNER_LINE_FEED)),
+        _escaped(line),
         F.when(line.endswith("\r"), "\r"),
     )
     (

@@ -22,7 +22,7 @@ _WIDEST_SPAN = 2**48
 
 # Beyond the declared columns, each row records where it came from; null for the opening rows.
 _ORIGINS = {
-    PLAYERS: columns(file_id=LongType(), line_no=LongType(), insert_seq=LongType()),
+    PLAYERS: columns(attempt=LongType(), line_no=LongType(), insert_seq=LongType()),
     NUMBERS: columns(request_seq=LongType()),
 }
 _SCHEMAS = {table: StructType([*TABLES[table], *origin]) for table, origin in _ORIGINS.items()}
@@ -57,19 +57,22 @@ class Registry(Store):
         own = [path for path in self.paths(table) if path.startswith(f"{self.path}/{table}/")]
         return read_parquet(self.spark, _SCHEMAS[table], own)
 
-    def worn(self) -> DataFrame:
-        """The numbers worn in each team, as ``squads.worn_numbers`` gives them."""
-        return self.read(_WORN) if _WORN in self else worn_numbers(self.players(), self.numbers())
+    def worn_in_teams_of(self, rows: DataFrame) -> DataFrame:
+        """The numbers worn in the teams that occur in ``rows``, as in ``squads.worn_numbers``."""
+        if _WORN in self:
+            return matching(self.read(_WORN), rows, "equipo")
+        return worn_numbers(matching(self.players(), rows, "equipo"), self.numbers())
 
     def held_by_teams_of(self, rows: DataFrame) -> DataFrame:
         """The sets of numbers held by the teams that occur in ``rows``."""
-        return materialize(held_numbers(matching(self.worn(), rows, "equipo")))
+        held = held_numbers(self.worn_in_teams_of(rows))
+        return materialize(held) if self.paths(NUMBERS) else read_parquet(self.spark, held.schema, [])
 
     def keep_worn_numbers(self) -> None:
-        """Keep :meth:`worn` as a table from now on, so that small batches need not join for it."""
+        """Keep each team's numbers as a table from now on, so that no later commit joins for them."""
         if _WORN not in self:
-            counted = self.worn().groupBy("equipo", "dorsal").agg(F.sum("holders").alias("holders"))
-            self.save(_WORN, counted)
+            worn = worn_numbers(self.players(), self.numbers()).groupBy("equipo", "dorsal")
+            self.save(_WORN, worn.agg(F.sum("holders").alias("holders")))
 
     def add_players(self, changes: Transaction, numbered: DataFrame, order: Sequence[str]) -> None:
         """Append players and their ``dorsal`` to both tables, after all others and in ``order``."""

@@ -2,6 +2,7 @@
 
 A ``follow_*`` job reads the files that land in ``<inbox>/<table>`` and keeps its tables and its
 checkpoint in ``output``. By default it takes in what has landed and returns, so it can be run on a
-schedule; given ``every``, such as ``"1 minute"``, it keeps running. ``replay`` feeds the archived
-tables of a data folder through the same jobs.
+schedule; given ``every``, such as ``"1 minute"``, it keeps running. Given ``rows_per_commit``, it
+drains a backlog in several ordered commits. ``replay`` feeds the archived tables of a data folder
+through the same jobs.
 """

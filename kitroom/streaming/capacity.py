@@ -19,7 +19,12 @@ _REGISTRATIONS = "registrations"
 
 
 def follow_capacity(
-    spark: SparkSession, inbox: str, output: str, data_dir: str, every: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    output: str,
+    data_dir: str,
+    every: str | None = None,
+    rows_per_commit: int | None = None,
 ) -> DataFrame:
     """Alert each team at the insert that takes it past 88 names, counting its stored players."""
     store = Store(spark, output)
@@ -27,7 +32,7 @@ def follow_capacity(
     if _OPENING_SIZES not in store:
         store.save(_OPENING_SIZES, members.groupBy("equipo").agg(F.count("*").alias("squad")))
     inserts = read_feed(spark, inbox, "player_inserts").select("equipo", "seq", "nombre").dropna()
-    run_stream(inserts, store, ALERTS, partial(_raise_alerts, members), every)
+    run_stream(inserts, store, ALERTS, partial(_raise_alerts, members), every, rows_per_commit)
     return store.read(ALERTS, if_new=_ALERT_SCHEMA)
 
 

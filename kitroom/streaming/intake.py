@@ -9,14 +9,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kitroom.operators.records import RECORD_ORDER
+from kitroom.operators.records import RECORD_PLACE
 from kitroom.operators.squads import with_numbers
-from kitroom.plans.intake import take_in_files, take_in_inserts, take_in_requests
+from kitroom.plans.file_intake import (
+    BYTES_PER_COMMIT,
+    FILES_PER_COMMIT,
+    LoadOptions,
+    load_new_files,
+)
+from kitroom.plans.intake import take_in_inserts, take_in_requests
 from kitroom.plans.loading import players_from_files
 from kitroom.schema import PLAYER_COLUMNS
-from kitroom.sources.deliveries import scan_deliveries
+from kitroom.sources.deliveries import DeliveryFolder
 from kitroom.sources.registry import NUMBERS, PLAYERS, Registry
-from kitroom.streaming.runner import inbox_reader, read_feed, run_stream
+from kitroom.streaming.runner import for_each_batch, inbox_reader, read_feed, run_stream
 
 
 def _open_registry(spark: SparkSession, output: str, data_dir: str | None) -> Registry:
@@ -31,11 +37,13 @@ def follow_inserts(
     output: str,
     data_dir: str | None = None,
     every: str | None = None,
+    rows_per_commit: int | None = None,
 ) -> DataFrame:
     """Check, number and store players as they arrive. Returns the players added so far."""
     registry = _open_registry(spark, output, data_dir)
     inserts = read_feed(spark, inbox, "player_inserts")
-    run_stream(inserts, registry, "inserts", partial(take_in_inserts, registry), every)
+    take_in = partial(take_in_inserts, registry)
+    run_stream(inserts, registry, "inserts", take_in, every, rows_per_commit)
     added = registry.written(PLAYERS).where(F.isnotnull("insert_seq"))
     return with_numbers(added, registry.written(NUMBERS)).select(
         F.col("insert_seq").alias("seq"), *PLAYER_COLUMNS, "dorsal"
@@ -48,11 +56,13 @@ def follow_number_requests(
     output: str,
     data_dir: str | None = None,
     every: str | None = None,
+    rows_per_commit: int | None = None,
 ) -> DataFrame:
     """Store requested numbers as they arrive, guarding each team's. Returns the number table."""
     registry = _open_registry(spark, output, data_dir)
     requests = read_feed(spark, inbox, "number_requests")
-    run_stream(requests, registry, "number_requests", partial(take_in_requests, registry), every)
+    take_in = partial(take_in_requests, registry)
+    run_stream(requests, registry, "number_requests", take_in, every, rows_per_commit)
     return registry.numbers()
 
 
@@ -63,13 +73,21 @@ def follow_roster_files(
     data_dir: str | None = None,
     every: str | None = None,
     multi_line: bool = False,
+    by_name: bool = False,
+    files_per_commit: int = FILES_PER_COMMIT,
+    bytes_per_commit: int = BYTES_PER_COMMIT,
 ) -> DataFrame:
     """Load each file that lands in ``<inbox>/roster_files``, whole or not at all.
 
-    Files must be moved in complete. Returns the players added so far.
+    Files must be moved in complete. A stream notices neither empty files nor changes in place;
+    ``load_files`` on the same folders takes those up. Returns the players added so far.
     """
     registry = _open_registry(spark, output, data_dir)
-    scanned = scan_deliveries(inbox_reader(spark), f"{inbox}/roster_files")
-    load = partial(take_in_files, registry, multi_line=multi_line)
-    run_stream(scanned, registry, "roster_files", load, every)
-    return players_from_files(registry).select(*RECORD_ORDER, "nombre", "equipo", "dorsal")
+    folder = DeliveryFolder(spark, f"{inbox}/roster_files")
+    options = LoadOptions(multi_line, by_name, files_per_commit, bytes_per_commit)
+
+    def load(landed: DataFrame, batch_id: int) -> None:
+        load_new_files(registry, folder, options, landed)
+
+    for_each_batch(folder.scan(inbox_reader(spark)), registry, "roster_files", load, every)
+    return players_from_files(registry).select(*RECORD_PLACE, "nombre", "equipo", "dorsal")

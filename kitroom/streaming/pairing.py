@@ -26,7 +26,12 @@ _MESSAGES = "messages_on_unknown_players"
 
 
 def follow_request_matches(
-    spark: SparkSession, inbox: str, output: str, data_dir: str, every: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    output: str,
+    data_dir: str,
+    every: str | None = None,
+    rows_per_commit: int | None = None,
 ) -> DataFrame:
     """Pair each request for an unknown player with the inserts of that name within 24 hours."""
     store = Store(spark, output)
@@ -38,7 +43,7 @@ def follow_request_matches(
         .where(F.isnotnull("nombre"))
     )
     stored_names = read_table(spark, data_dir, "players").select("nombre")
-    run_stream(messages, store, MATCHES, partial(_pair, stored_names), every)
+    run_stream(messages, store, MATCHES, partial(_pair, stored_names), every, rows_per_commit)
     return store.read(MATCHES, if_new=_MATCH_SCHEMA)
 
 

@@ -1,16 +1,19 @@
 """Replaying the archived feeds of a data folder through the streaming jobs, as in a backfill.
 
 Each feed lands in an inbox in consecutive batches. The job is started anew for every batch, so it
-resumes each time from nothing but its checkpoint and its tables.
+resumes each time from nothing but its checkpoint and its tables. A batch lands whole or not at all,
+so a replay that was stopped is finished by running it again.
 """
 
+import json
 from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kitroom.folders import Folder
 from kitroom.league import DEFAULT_CUTOFF
-from kitroom.operators.batches import cut_into_batches
+from kitroom.operators.batches import batch_starts, cut_at
 from kitroom.scratch import output_folder
 from kitroom.sources.deliveries import restore_deliveries
 from kitroom.sources.tables import read_table
@@ -21,6 +24,7 @@ from kitroom.streaming.pairing import follow_request_matches
 from kitroom.streaming.transfers import follow_transfers
 
 BATCHES = 3
+_CUTS = "_cuts.json"
 
 
 def _replay(
@@ -32,24 +36,33 @@ def _replay(
 ) -> DataFrame:
     output = output_folder(spark, output)
     inbox = f"{output}/inbox"
-    feeds = {
-        table: cut_into_batches(
-            read_table(spark, data_dir, table),
-            "file_id" if table == "roster_lines" else "seq",
-            BATCHES,
-        )
-        for table in tables
-    }
+    feeds = [_ArchivedFeed(read_table(spark, data_dir, table), table, inbox) for table in tables]
     for number in range(BATCHES):
-        for table, batches in feeds.items():
-            if table == "roster_lines":
-                restore_deliveries(batches[number], f"{inbox}/roster_files/batch-{number}")
-            else:
-                batches[number].write.parquet(f"{inbox}/{table}/batch-{number}")
+        for feed in feeds:
+            feed.land(number)
         result = job(spark, inbox, output)
     return result
 
 
+class _ArchivedFeed:
+    """A table cut into batches. The cuts are approximate, so they are kept for the next run."""
+
+    def __init__(self, rows: DataFrame, table: str, inbox: str):
+        self._as_files = table == "roster_lines"
+        column, name = ("file_id", "roster_files") if self._as_files else ("seq", table)
+        self._folder = Folder(rows.sparkSession, f"{inbox}/{name}")
+        if not self._folder.has(_CUTS):
+            self._folder.publish_text(_CUTS, json.dumps(batch_starts(rows, column, BATCHES)))
+        self._batches = cut_at(rows, column, json.loads(self._folder.read_text(_CUTS)))
+
+    def land(self, number: int) -> None:
+        """Put a batch in the inbox, unless it is there already."""
+        name, batch = f"batch-{number}", self._batches[number]
+        if not self._folder.has(name):
+            write = partial(restore_deliveries, batch) if self._as_files else batch.write.parquet
+            self._folder.publish_folder(name, write)
+
+
 def stream_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replay the insert feed onto the stored tables. Returns the players it adds."""
     job = partial(follow_inserts, data_dir=data_dir)
@@ -64,7 +77,7 @@ def stream_number_guard(spark: SparkSession, data_dir: str, output: str | None =
 
 def stream_roster_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replay the delivered files into an empty registry. Returns the players they add."""
-    return _replay(follow_roster_files, ["roster_lines"], spark, data_dir, output)
+    return _replay(follow_roster_files, ["roster_lines"], spark, data_dir, output).drop("file_name")
 
 
 def stream_player_analysis(

@@ -1,12 +1,15 @@
 """Running a stream into a store, so that every micro-batch takes effect exactly once."""
 
+import math
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from kitroom.operators.batches import batch_starts, cut_at
 from kitroom.schema import TABLES
-from kitroom.scratch import scratch_scope
+from kitroom.scratch import materialize, scratch_scope
 from kitroom.sources.store import Store, Transaction
 
 BatchStep = Callable[[Transaction, DataFrame], object]
@@ -23,32 +26,38 @@ def read_feed(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     return reader.parquet(f"{inbox}/{table}", recursiveFileLookup=True)
 
 
-def commit_batch(store: Store, name: str, step: BatchStep, batch: DataFrame, batch_id: int) -> None:
-    """Commit a batch's writes together with its id, unless that id is committed already."""
-    last_committed = store.mark(name)
-    if last_committed is not None and batch_id <= last_committed:
-        # Spark saves a stream's own state only while the batch is read, so a replay must read it.
-        batch.write.format("noop").mode("append").save()
-        return
-    with scratch_scope(store.spark), store.transaction() as changes:
-        step(changes, batch)
-        changes.set_mark(name, batch_id)
-
-
 def run_stream(
     stream: DataFrame,
     store: Store,
     name: str,
     step: BatchStep,
     every: str | None = None,
+    rows_per_commit: int | None = None,
     output_mode: str = "append",
 ) -> None:
-    """Apply ``step`` to each micro-batch: until none is left, or forever at the given interval."""
+    """Commit what ``step`` makes of each micro-batch, together with the batch's id.
+
+    With ``rows_per_commit``, a larger batch is committed in portions of rising ``seq``. Unlike a
+    limit on files per trigger, this keeps the order however a backlog is spread over files.
+    """
+    commit = partial(_commit_batch, store, name, step, rows_per_commit)
+    for_each_batch(stream, store, name, commit, every, output_mode)
+
+
+def for_each_batch(
+    stream: DataFrame,
+    store: Store,
+    name: str,
+    handle: Callable[[DataFrame, int], None],
+    every: str | None = None,
+    output_mode: str = "append",
+) -> None:
+    """Handle each micro-batch at least once: until none is left, or forever at the interval."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{store.path}/_checkpoints/{name}")
-        .foreachBatch(lambda batch, batch_id: commit_batch(store, name, step, batch, batch_id))
+        .foreachBatch(handle)
         .trigger(**trigger)
         .start()
     )
@@ -56,3 +65,37 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def _commit_batch(
+    store: Store,
+    name: str,
+    step: BatchStep,
+    rows_per_commit: int | None,
+    batch: DataFrame,
+    batch_id: int,
+) -> None:
+    last_committed, resume_mark = store.mark(name), f"{name}_resumes_at"
+    if last_committed is not None and batch_id <= last_committed:
+        # Spark saves a stream's own state only while the batch is read, so a replay must read it.
+        batch.write.format("noop").mode("append").save()
+        return
+    if (resumes_at := store.mark(resume_mark)) is not None:
+        batch = batch.where(batch["seq"] >= resumes_at)
+    with scratch_scope(store.spark):
+        for portion, next_start in _portions(batch, rows_per_commit):
+            with scratch_scope(store.spark), store.transaction() as changes:
+                step(changes, portion)
+                changes.set_mark(resume_mark, next_start)
+                if next_start is None:
+                    changes.set_mark(name, batch_id)
+
+
+def _portions(batch: DataFrame, rows_per_commit: int | None) -> list[tuple[DataFrame, int | None]]:
+    """Each portion, and the ``seq`` at which the next one starts."""
+    count = math.ceil(batch.count() / rows_per_commit) if rows_per_commit else 1
+    if count <= 1:
+        return [(batch, None)]
+    in_order = materialize(batch.orderBy("seq"))
+    starts = batch_starts(in_order, "seq", count)
+    return list(zip(cut_at(in_order, "seq", starts), [*starts, None]))

@@ -18,13 +18,18 @@ _SHOWN = ("nombre", "equipo", "fichado", "valor_mercado")
 
 
 def follow_transfers(
-    spark: SparkSession, inbox: str, output: str, data_dir: str, every: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    output: str,
+    data_dir: str,
+    every: str | None = None,
+    rows_per_commit: int | None = None,
 ) -> DataFrame:
     """Keep the current team and value of the players of ``data_dir`` who have been transferred."""
     store = Store(spark, output)
     players = read_table(spark, data_dir, "players").select(*_SHOWN)
     transfers = read_feed(spark, inbox, "transfers")
-    run_stream(transfers, store, CURRENT_TEAMS, partial(_apply, players), every)
+    run_stream(transfers, store, CURRENT_TEAMS, partial(_apply, players), every, rows_per_commit)
     shown = players.withColumn("applied", F.lit(0).cast("long")).schema
     return store.read(CURRENT_TEAMS, if_new=shown).select(shown.names)
 

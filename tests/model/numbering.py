@@ -181,22 +181,50 @@ def _holders(tables):
     return holders
 
 
+def _judge_request(row, teams, holders, served):
+    name, number, team = row["jugador"], row["dorsal"], teams.get(row["jugador"])
+    refusals = {
+        "taken": team is not None and holders[team, number] - {name},
+        "not_null": name is None or number is None,
+        "range": number not in range(1, 100),
+        "primary_key": name in served,
+        "foreign_key": name not in teams,
+    }
+    outcome = next((rule for rule, broken in refusals.items() if broken), "stored")
+    if outcome == "stored":
+        served.add(name)
+        holders[team, number].add(name)
+    return team, outcome
+
+
+def apply_both_feeds(tables):
+    teams = {player["nombre"]: player["equipo"] for player in tables["players"]}
+    holders, served = _holders(tables), {row["jugador"] for row in tables["shirt_numbers"]}
+    sources = "player_inserts", "number_requests"
+    rows = [row | {"source": source} for source in sources for row in by_seq(tables[source])]
+    for row in sorted(rows, key=lambda row: row["sent_at"]):
+        if row["source"] == "number_requests":
+            name, number = row["jugador"], row["dorsal"]
+            team, outcome = _judge_request(row, teams, holders, served)
+        else:
+            name, team, number = row["nombre"], row["equipo"], None
+            outcome = "invalid" if broken_rules(row) else "duplicate" if name in teams else None
+            if not outcome:
+                number = first_free(row["posicion"], {n for n in range(100) if holders[team, n]})
+                number = first_free(row["posicion"], ()) if team is None else number
+                outcome = "stored" if number else "no_number"
+            if number:
+                teams[name] = team
+                served.add(name)
+                holders[team, number].add(name)
+        yield pick(row, "source", "seq", nombre=name, equipo=team, outcome=outcome, dorsal=number)
+
+
 def insert_numbers(tables):
     teams = {player["nombre"]: player["equipo"] for player in tables["players"]}
     holders, served = _holders(tables), {row["jugador"] for row in tables["shirt_numbers"]}
     for row in by_seq(tables["number_requests"]):
-        name, number, team = row["jugador"], row["dorsal"], teams.get(row["jugador"])
-        refusals = {
-            "taken": team is not None and holders[team, number] - {name},
-            "not_null": name is None or number is None,
-            "range": number not in range(1, 100),
-            "primary_key": name in served,
-            "foreign_key": name not in teams,
-        }
-        outcome = next((rule for rule, broken in refusals.items() if broken), "stored")
-        if outcome == "stored":
-            served.add(name)
-            holders[team, number].add(name)
+        team, outcome = _judge_request(row, teams, holders, served)
         yield pick(row, "seq", "jugador", "dorsal", equipo=team, outcome=outcome)
 
 

@@ -12,6 +12,7 @@ from tests.support import SEED, assert_same_rows, line, load_tables, player, wri
 
 MODELS = {
     "insert_players": numbering.insert_players,
+    "apply_both_feeds": numbering.apply_both_feeds,
     "upsert_players": numbering.upsert_players,
     "insert_numbers": numbering.insert_numbers,
     "check_number_requests": numbering.check_number_requests,
@@ -26,7 +27,7 @@ CONTESTED_NUMBERS = [1, 12, 5, 9, 13, 63, 64, 99]
 def add_league(tables, league, chance):
     def add(table, row):
         seq = chance.getrandbits(40)
-        tables[table].append(player(seq, sent_at=datetime(2024, 1, 1)) | row)
+        tables[table].append(player(seq, sent_at=datetime(2024, 1, 1 + seq % 9)) | row)
 
     def newcomer(names):
         name, team = f"New {league}.{chance.randrange(names)}", chance.choice(teams)
@@ -50,6 +51,9 @@ def add_league(tables, league, chance):
     for _ in range(80):
         request = {"jugador": chance.choice(movers), "dorsal": chance.choice(CONTESTED_NUMBERS)}
         add("number_requests", request)
+    for _ in range(15):
+        name, number = newcomer(names=9)["nombre"], chance.choice(CONTESTED_NUMBERS)
+        add("number_requests", {"jugador": name, "dorsal": number})
     for file_id in range(league, 9 * LEAGUES, LEAGUES):
         records = [newcomer(names=25) for _ in range(chance.randrange(1, 4))]
         lines = [line(row["nombre"], row["equipo"] or "", row["posicion"]) for row in records]
@@ -79,4 +83,5 @@ def test_files_end_as_if_loaded_one_at_a_time(spark, tight_dir, tmp_path):
     tables, output = load_tables(tight_dir), str(tmp_path)
     loaded = archive.load_roster_files(spark, tight_dir, output)
     assert_same_rows(loaded, files.load_roster_files(tables))
-    assert_same_rows(loading.account_for_files(spark, output), files.account_for_files(tables))
+    accounts = loading.account_for_files(spark, output).drop("file_name")
+    assert_same_rows(accounts, files.account_for_files(tables))

@@ -4,12 +4,12 @@ import gzip
 from itertools import product
 
 import pytest
-from pyspark.errors import SparkRuntimeException
 
-from kitroom.plans import loading
-from kitroom.plans.intake import DELIVERIES
+from kitroom.plans import archive, loading
+from kitroom.plans.file_intake import DELIVERIES
 from kitroom.plans.upkeep import compact_table, csv_multiline_round_trip
 from kitroom.session import MAX_GROUP_ROWS
+from kitroom.sources import registry as registry_module
 from kitroom.sources.registry import NUMBERS, PLAYERS, Registry
 from kitroom.sources.store import Transaction
 from tests.model import files
@@ -33,6 +33,11 @@ def stored_names(spark, output):
     return names
 
 
+def ledger(spark, output, *columns):
+    entries = Registry(spark, output).read(DELIVERIES).orderBy("attempt")
+    return [tuple(entry) for entry in entries.select(*columns).collect()]
+
+
 def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_path):
     lines = [line(str(number)) if number % 7 else "" for number in range(2, 2000)]
     folder = write_deliveries(tmp_path, {1: lines, 2: lines[:50]})
@@ -55,20 +60,91 @@ def test_windows_line_ends_compression_and_odd_names_are_read(spark, tmp_path):
     ]
 
 
-def test_an_empty_file_is_passed_over_and_another_encoding_is_refused(spark, tmp_path):
+def test_an_empty_file_is_accounted_for_and_another_encoding_is_refused(spark, tmp_path):
     (tmp_path / "1.csv").touch()
     (tmp_path / "2.csv").write_bytes(f"header\r\n{line('Ana', 'San José')}\r\n".encode("latin-1"))
     output = f"{tmp_path}-registry"
     assert loading.load_files(spark, str(tmp_path), output, files_per_commit=1).isEmpty()
-    assert values(compact_table(spark, output, DELIVERIES), "cause") == ["line 2: malformed"]
+    assert sorted(compact_table(spark, output, DELIVERIES)["records", "outcome", "cause"].collect()) == [
+        (0, "loaded", None),
+        (1, "bad_record", "line 2: malformed"),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("by_name", "order"),
+    [
+        (False, ["north-9.csv", "old/north-9.csv", "south-09.csv", "a+b 10.csv", "jugadores.csv"]),
+        (True, ["a+b 10.csv", "jugadores.csv", "north-9.csv", "old/north-9.csv", "south-09.csv"]),
+    ],
+)
+def test_files_of_any_name_load_in_order(spark, tmp_path, by_name, order):
+    folder, output = tmp_path / "in box", str(tmp_path / "registry")
+    (folder / "old").mkdir(parents=True)
+    for name in order:
+        (folder / name).write_text(f"header\n{line(name)}")
+    loaded = loading.load_files(spark, str(folder), output, by_name=by_name, bytes_per_commit=200)
+    assert values(loaded, "nombre", order="dorsal") == order
+    assert ledger(spark, output, "file_name", "outcome") == [(name, "loaded") for name in order]
+
+
+def test_a_refused_file_loads_once_corrected_and_a_resend_is_only_noted(spark, tmp_path):
+    output, first = str(tmp_path / "registry"), {1: [line("A"), "?"], 2: [line("B")], 3: ["?"]}
+    loading.load_files(spark, write_deliveries(tmp_path / "in", first), output)
+    deliveries = write_deliveries(tmp_path / "in", {1: [line("A")], 2: [line("B"), line("C")]})
+    for _ in range(2):
+        loaded = loading.load_files(spark, deliveries, output)
+    assert sorted(loaded["run", "nombre", "dorsal"].collect()) == [(1, "B", 5), (2, "A", 13)]
+    assert ledger(spark, output, "run", "file_id", "outcome") == [
+        *[(1, 1, "bad_record"), (1, 2, "loaded"), (1, 3, "bad_record")],
+        *[(2, 1, "loaded"), (2, 2, "resent")],
+    ]
+
+
+def test_a_load_in_five_commits_joins_players_to_numbers_once(spark, tmp_path, monkeypatch):
+    joins, join = [], registry_module.worn_numbers
+    monkeypatch.setattr(registry_module, "worn_numbers", lambda *ts: joins.append(1) or join(*ts))
+    opening = write_tables(
+        tmp_path / "opening",
+        players=[player(0)],
+        shirt_numbers=[{"jugador": "Player 0", "dorsal": 14}],
+    )
+    deliveries = write_deliveries(tmp_path / "in", {n: [line(f"New {n}")] for n in range(5)})
+    output = str(tmp_path / "registry")
+    loaded = loading.load_files(spark, deliveries, output, opening, files_per_commit=1)
+    assert (values(loaded, "dorsal", order="file_id"), len(joins)) == ([5, 13, 15, 16, 17], 1)
+
+
+def test_delivered_text_is_kept_exactly(spark, tmp_path):
+    names = ["A\ufdd0B", "A\ufdd0nB", "A\ufdd0eB", "A\nB", "A\ufdd0\nB"]
+    lines = enumerate(["header", *map(line, names)], start=1)
+    rows = [{"file_id": 1, "line_no": number, "line": text} for number, text in lines]
+    data_dir = write_tables(tmp_path / "archive", roster_lines=rows)
+    for job in (archive.csv_load, archive.load_roster_files):
+        assert values(job(spark, data_dir), "nombre", order="line_no") == names
+    real = write_deliveries(tmp_path / "in", {1: map(line, names[:3])})
+    assert values(loading.read_text_records(spark, real), "nombre", order="line_no") == names[:3]
+
+
+@pytest.mark.parametrize("group_rows", [50, 50_000])
+def test_a_quoted_field_may_span_any_number_of_lines(spark, tmp_path, group_rows):
+    name = "Ana" + ";\r\n\n" * 40
+    (tmp_path / "1.csv").write_bytes(('"two\nlines"\n' + line(f'"{name}"')).encode())
+    (tmp_path / "2.csv").write_text('an "open header')
+    with settings(spark, {MAX_GROUP_ROWS: group_rows}):
+        records = loading.read_text_records(spark, str(tmp_path), multi_line=True)
+    assert sorted(records["file_id", "line_no", "nombre", "malformed"].collect()) == [
+        (1, 3, name, False),
+        (2, 1, None, True),
+    ]
 
 
-@pytest.mark.parametrize("names", [["roster.csv"], ["north-1.csv", "south-01.csv"]])
-def test_files_without_a_number_of_their_own_are_an_error(spark, tmp_path, names):
-    for name in names:
-        (tmp_path / name).write_text("header\n")
-    with pytest.raises(SparkRuntimeException, match=names[-1]):
-        loading.read_text_records(spark, str(tmp_path))
+def test_every_loader_accepts_quoted_line_breaks(spark, tmp_path):
+    deliveries = write_deliveries(tmp_path / "in", {1: [line('"A\nB"')]})
+    assert values(loading.read_typed_records(spark, deliveries, multi_line=True), "edad") == [25]
+    for job in (loading.load_sound_records, loading.load_all_or_nothing):
+        job(spark, deliveries, str(tmp_path / job.__name__), multi_line=True)
+        assert stored_names(spark, str(tmp_path / job.__name__)) == ["A\nB"]
 
 
 def test_quoted_line_breaks_are_joined_across_splits_and_slices(spark, tmp_path):
@@ -105,8 +181,7 @@ def test_each_file_is_checked_against_the_loaded_files_only(spark, tmp_path):
     }
     output = str(tmp_path / "registry")
     loading.load_files(spark, write_deliveries(tmp_path / "in", deliveries), output)
-    ledger = sorted(Registry(spark, output).read(DELIVERIES).collect())
-    assert [(file.outcome, file.cause) for file in ledger] == [
+    assert ledger(spark, output, "outcome", "cause") == [
         ("loaded", None),
         ("duplicate", "B"),
         ("loaded", None),
@@ -136,7 +211,7 @@ def test_a_load_stopped_between_two_writes_resumes(spark, tmp_path, monkeypatch,
     finished = Registry(spark, output).manifest
     loading.load_files(spark, deliveries, output)
     assert Registry(spark, output).manifest == finished
-    assert sorted(loading.account_for_files(spark, output).collect()) == [
+    assert sorted(loading.account_for_files(spark, output).drop("file_name").collect()) == [
         (1, 1, "loaded", 1, 1),
         (2, 1, "duplicate", 0, 0),
         (3, 1, "loaded", 1, 1),
@@ -149,16 +224,19 @@ def test_one_violation_blocks_the_whole_load_and_none_lets_it_through(spark, tmp
     assert values(loading.load_all_or_nothing(spark, dirty, output), "bad_value") == ["Libero"]
     assert stored_names(spark, output) == []
     clean = write_deliveries(tmp_path / "clean", {1: [line("A")], 2: [line("B")]})
-    assert loading.load_all_or_nothing(spark, clean, output).isEmpty()
+    for _ in range(2):
+        assert loading.load_all_or_nothing(spark, clean, output).isEmpty()
     assert stored_names(spark, output) == ["A", "B"]
 
 
-def test_every_record_is_either_stored_or_in_quarantine(spark, tmp_path):
+def test_every_record_is_either_stored_or_in_quarantine_once(spark, tmp_path):
     output = str(tmp_path / "registry")
     deliveries = write_deliveries(tmp_path / "in", {1: [line("A"), "broken", line("A"), line("B")]})
-    loading.load_sound_records(spark, deliveries, output)
+    for _ in range(2):
+        assert loading.load_sound_records(spark, deliveries, output).count() == 4
     assert stored_names(spark, output) == ["A", "B"]
-    assert sorted(Registry(spark, output).read("quarantine").collect()) == [
+    quarantine = Registry(spark, output).read(loading.QUARANTINE)
+    assert sorted(quarantine["file_id", "line_no", "line", "outcome"].collect()) == [
         (1, 3, "broken", "malformed"),
         (1, 4, line("A"), "duplicate"),
     ]

@@ -13,7 +13,9 @@ from kitroom.sources.tables import read_table
 from kitroom.streaming.aggregates import follow_analysis, follow_feed_quality
 from kitroom.streaming.intake import follow_inserts, follow_roster_files
 from kitroom.streaming.pairing import follow_request_matches
+from kitroom.streaming.replay import stream_violation_windows
 from kitroom.streaming.transfers import follow_transfers
+from tests.model import audits as audit_model
 from tests.model import transfers as transfer_model
 from tests.support import (
     assert_same_rows,
@@ -78,14 +80,40 @@ def test_running_counts_survive_a_stop(spark, folders, land, stop_at_commit, com
     assert values(follow_feed_quality(spark, *folders), "n_rows", order="sent_day") == [2, 1]
 
 
-def test_a_corrected_file_loads_whatever_its_age_and_no_number_twice(spark, tmp_path, folders):
-    watched = tmp_path / "inbox" / "roster_files"
-    write_deliveries(watched, {1: [line("A"), line("B", position="Libero")], 2: [line("C")]})
+def test_a_corrected_file_loads_whatever_its_age_and_no_player_twice(spark, tmp_path, folders):
+    watched, huge = tmp_path / "inbox" / "roster_files", line("B").replace("1000", "1e2147483647")
+    write_deliveries(watched, {1: [line("A"), huge], 2: [line("C")]})
     assert values(follow_roster_files(spark, *folders), "nombre") == ["C"]
     write_deliveries(watched, {3: [line("A"), line("B")]})
     os.utime(watched / "roster-3.csv", (0, SENT.timestamp()))
-    write_deliveries(watched / "sent again", {2: [line("D")]})
-    assert values(follow_roster_files(spark, *folders), "dorsal", order="nombre") == [13, 14, 5]
+    write_deliveries(watched / "sent again", {2: [line("C"), line("D")]})
+    loaded = follow_roster_files(spark, *folders, files_per_commit=1)
+    assert values(loaded, "dorsal", order="nombre") == [13, 14, 5]
+
+
+def test_a_backlog_is_drained_in_order_across_a_stop(spark, folders, land, stop_at_commit):
+    land("player_inserts", player(0, sent_at=SENT))
+    follow_inserts(spark, *folders)
+    for arrivals in ([6, 1, 4], [2, 5, 3]):
+        land("player_inserts", *(player(seq, sent_at=SENT) for seq in arrivals))
+    stop_at_commit(lambda: follow_inserts(spark, *folders, rows_per_commit=3), committed=True)
+    assert 1 < read_table(spark, folders[1], "players").count() < 7
+    added = follow_inserts(spark, *folders, rows_per_commit=4)
+    assert values(added, "dorsal", order="seq") == [5, *range(13, 19)]
+
+
+def test_a_stopped_replay_is_finished_by_running_it_again(spark, tmp_path, odd_dir, monkeypatch):
+    publish = Folder.publish_folder
+
+    def die_in_the_second_landing(folder, name, write):
+        publish(folder, name, write if name == "batch-0" else lambda draft: write(draft) or 1 / 0)
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Folder, "publish_folder", die_in_the_second_landing)
+        stream_violation_windows(spark, odd_dir, str(tmp_path))
+    for _ in range(2):
+        counts = stream_violation_windows(spark, odd_dir, str(tmp_path))
+        assert_same_rows(counts, audit_model.stream_violation_windows(load_tables(odd_dir)))
 
 
 def test_the_analysis_is_empty_until_a_player_arrives(spark, tmp_path, folders, land, odd_dir):
