@@ -12,14 +12,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kitroom.llm.arrays import common_counts
-from kitroom.llm.linking import link_within_groups, with_classes
+from kitroom.llm.linking import Similarity, link_within_groups, with_classes
 from kitroom.scratch import materialize, materialize_result
 
 _SCORES_AT_ONCE = 1 << 22
+_ROUNDING = 1e-12
 
 
 @dataclass(frozen=True)
@@ -40,7 +41,7 @@ class PivotIndex:
     permutation_length: int = 16
     lists: int = 4
     min_shared: int = 4
-    tile_rows: int = 1024
+    tile_rows: int = 1536
 
 
 def embedding_classes(
@@ -72,6 +73,10 @@ def embedding_classes(
         linked[np.ix_(ours, theirs)] &= cosines >= min_cosine
         return linked
 
+    def is_close(ours: Column, theirs: Column) -> Column:
+        cosine = F.try_divide(_dot(ours, theirs), F.sqrt(_dot(ours, ours) * _dot(theirs, theirs)))
+        return F.nanvl(cosine, F.lit(0)) > math.sqrt((1 + min_cosine) / 2) + _ROUNDING
+
     def classify(rows: DataFrame) -> DataFrame:
         nodes = materialize(
             rows.where(F.col("node").isNotNull())
@@ -79,13 +84,19 @@ def embedding_classes(
             .agg(F.count("*").alias("copies"), F.first(embedding).alias("embedding"))
         )
         posted = materialize(_posted(nodes, _pivots(nodes, min_cosine, index), index))
-        links = link_within_groups(posted, verify, index.tile_rows)
+        links = link_within_groups(posted, similarity, index.tile_rows)
         return with_classes(rows.drop("embedding"), links, "vec_id").drop("node")
 
+    similarity = Similarity("embedding", verify, is_close)
     classes = materialize_result(classify, keyed)
     return classes.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
+def _dot(ours: Column, theirs: Column) -> Column:
+    products = F.zip_with(ours, theirs, lambda a, b: a.cast("double") * b)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+
 def _pivots(nodes: DataFrame, min_cosine: float, index: PivotIndex) -> dict[int, np.ndarray]:
     """Unit pivots for each vector length, from a sample that depends only on the vectors.
 

@@ -12,13 +12,13 @@ Shingles are compared by their 64-bit hashes. Apart from that, no link is lost o
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from kitroom.llm.arrays import DOCUMENT_KEY, common_counts, map_portions
 from kitroom.llm.corpus import document_key, lookup_table, text_or_empty, whole_row
-from kitroom.llm.linking import link_within_groups, with_classes
+from kitroom.llm.linking import Similarity, link_within_groups, with_classes
 from kitroom.llm.parity_sketches import Sketcher, set_sizes, shingle_sets
 from kitroom.operators.skew import join_aggregate
 from kitroom.scratch import materialize, materialize_result, release_shuffles
@@ -33,7 +33,7 @@ _MAX_BANDS = 8
 
 
 def jaccard_classes(
-    docs: DataFrame, percent: int = 80, width: int = 5, tile_rows: int = 512
+    docs: DataFrame, percent: int = 80, width: int = 5, tile_rows: int = 1536
 ) -> DataFrame:
     """Each ``doc_id`` with ``n_shingles``, ``component_id`` and ``n_links``.
 
@@ -49,7 +49,7 @@ def jaccard_classes(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, percent: int = 80, width: int = 5, tile_rows: int = 512
+    docs: DataFrame, percent: int = 80, width: int = 5, tile_rows: int = 1536
 ) -> DataFrame:
     """One row, with the least id, of each class that :func:`jaccard_classes` finds.
 
@@ -85,11 +85,15 @@ def _classes(docs: DataFrame, percent: int, width: int, tile_rows: int) -> DataF
     def verify(left: pa.RecordBatch, right: pa.RecordBatch, asked: np.ndarray) -> np.ndarray:
         return _similar(left["shingles"], right["shingles"], asked, sketcher)
 
+    def is_close(ours: Column, theirs: Column) -> Column:
+        common, total = F.size(F.array_intersect(ours, theirs)), F.size(ours) + F.size(theirs)
+        return common.cast("long") * (300 + percent) >= total.cast("long") * (100 + percent)
+
     def classify(texts: DataFrame) -> DataFrame:
         screened = materialize_result(lambda rows: _screened(rows, sketcher, width), texts)
         release_shuffles(texts.sparkSession)
         candidates = materialize_result(_grouped, _open_sets(texts, screened, sketcher, width))
-        links = link_within_groups(candidates, verify, tile_rows)
+        links = link_within_groups(candidates, Similarity("shingles", verify, is_close), tile_rows)
         return with_classes(screened, links, "doc").select(
             "doc",
             "doc.doc_id",

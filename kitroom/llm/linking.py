@@ -3,53 +3,69 @@
 Equal items are one ``node`` with a number of ``copies``. Nodes that share a group are compared in
 memory, and a large group is first cut into tiles, so that a task holds two tiles at most. What
 leaves the task is a row per linked node: how many links it has, and one node it is connected to.
+
+A crowd of near copies is not compared at all. Nodes within half the linking distance of one centre
+form a *clique*: by the triangle inequality they all link, so their links follow from their number.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kitroom.llm.arrays import common_counts
 from kitroom.llm.corpus import lookup_table
 from kitroom.operators.components import component_names, least_connected
-from kitroom.operators.skew import join_aggregate
+from kitroom.operators.skew import broadcast_if_small, join_aggregate
 from kitroom.scratch import materialize
 
-# Given two batches of nodes and a matrix of the pairs in question, tells which of these link.
-Verifier = Callable[[pa.RecordBatch, pa.RecordBatch, np.ndarray], np.ndarray]
+_TILE_BYTES = 16 << 20
+# Groups of middling size get tiles this many times smaller, to be shared among more tasks.
+_FINER = 8
+
+
+@dataclass(frozen=True)
+class Similarity:
+    """What makes two nodes link.
+
+    Attributes:
+        column: the array that is compared.
+        verify: given two batches of nodes and a matrix of the pairs in question, those that link.
+        is_close: whether two values of ``column`` are within half the linking distance.
+    """
 
-_TILE_BYTES = 8 << 20
+    column: str
+    verify: Callable[[pa.RecordBatch, pa.RecordBatch, np.ndarray], np.ndarray]
+    is_close: Callable[[Column, Column], Column]
 
 
-def link_within_groups(nodes: DataFrame, verify: Verifier, tile_rows: int) -> DataFrame:
-    """Verify, exactly once, each pair of nodes that have a group in common.
+def link_within_groups(nodes: DataFrame, similarity: Similarity, tile_rows: int) -> DataFrame:
+    """Decide, exactly once, each pair of nodes that have a group in common.
 
     ``nodes`` is a stored table of ``node``, ``copies``, ``groups``, the row's size in ``n_bytes``,
-    and whatever ``verify`` needs. Each result row gives a ``node`` some of its ``n_links``, copies
-    counted, and a ``root`` that it is connected to.
+    and whatever ``similarity`` needs. Each result row gives a ``node`` some of its ``n_links``,
+    copies counted, and a ``root`` that it is connected to.
     """
-    memberships = nodes.withColumn("group", F.explode("groups"))
-    tiles = F.ceil(F.greatest(F.count("*") / tile_rows, F.sum("n_bytes") / _TILE_BYTES))
-    large = materialize(memberships.groupBy("group").agg(tiles.alias("tiles")).where("tiles > 1"))
-    tile_count = F.coalesce("tiles", F.lit(1))
+    share_of_tile = F.greatest(F.lit(1 / tile_rows), F.col("n_bytes") / _TILE_BYTES)
+    nodes = nodes.withColumn("load", share_of_tile).drop("n_bytes")
+    cliques = materialize(_cliques(nodes, similarity))
+    sizes = cliques.groupBy("clique").agg(F.sum("copies").alias("size"))
+    within_cliques = join_aggregate(cliques, sizes, "clique").selectExpr(
+        "node", "size - copies AS n_links", "clique AS root"
+    )
 
     def link_tiles(key: tuple, held: pa.Table) -> pa.Table:
         _, low, high = (part.as_py() for part in key)
-        return _link_tiles(held.combine_chunks().to_batches()[0], low, high, verify)
+        return _link_tiles(held.combine_chunks().to_batches()[0], low, high, similarity)
 
     return (
-        memberships.join(lookup_table(large), "group", "left")
-        .withColumn("groups", F.filter("groups", lambda other: other < F.col("group")))
-        .withColumnRenamed("groups", "earlier_groups")
-        .withColumn("tile", F.pmod(F.xxhash64("node"), tile_count))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), tile_count - 1)))
-        .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
-        .drop("n_bytes", "tiles", "other")
+        _tile_pairs(nodes.join(lookup_table(cliques.drop("copies")), "node", "left"))
         .groupBy("group", "low", "high")
         .applyInArrow(link_tiles, "node binary, n_links long, root binary")
+        .unionByName(within_cliques)
     )
 
 
@@ -78,14 +94,72 @@ def with_classes(rows: DataFrame, links: DataFrame, id_column: str) -> DataFrame
     )
 
 
-def _link_tiles(held: pa.RecordBatch, low: int, high: int, verify: Verifier) -> pa.Table:
+def _cliques(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The nodes close to the centre of one of their large groups, with the least such centre."""
+    members, value = nodes.withColumn("group", F.explode("groups")), F.col(similarity.column)
+    centres = materialize(
+        members.groupBy("group")
+        .agg(F.min("node").alias("node"), F.sum("load").alias("load"))
+        .where(F.col("load") > 1 / _FINER)
+        .drop("load")
+    )
+    if centres.isEmpty():
+        return nodes.selectExpr("node", "copies", "node AS clique").limit(0)
+    centres = nodes.join(lookup_table(centres), "node").select("group", "node", value)
+    return (
+        members.join(broadcast_if_small(materialize(centres.toDF("group", "clique", "centre"))), "group")
+        .where(similarity.is_close(value, F.col("centre")))
+        .groupBy("node", "copies")
+        .agg(F.min("clique").alias("clique"))
+    )
+
+
+def _tile_pairs(nodes: DataFrame) -> DataFrame:
+    """A copy of each node for every pair of tiles, ``low`` and ``high``, that it is compared in.
+
+    A group's largest clique gets ``inner`` tiles, which meet only the ``outer`` tiles of the rest.
+    """
+    members = nodes.withColumn("group", F.explode("groups"))
+    crowd = F.max(F.when(F.col("clique").isNotNull(), F.struct("load", "clique")))
+    rest = F.col("load") - F.zeroifnull("crowd.load")
+    layouts = materialize(
+        members.groupBy("group", "clique")
+        .agg(F.sum("load").alias("load"))
+        .groupBy("group")
+        .agg(F.sum("load").alias("load"), crowd.alias("crowd"))
+        .where(F.col("load") > 1 / _FINER)
+        .select(
+            "group",
+            F.col("crowd.clique").alias("crowd"),
+            F.ceil(F.greatest(rest, F.least(rest, F.lit(1)) * _FINER)).alias("outer"),
+            F.ceil(F.zeroifnull("crowd.load")).alias("inner"),
+        )
+    )
+    outer, inner, draw = F.coalesce("outer", F.lit(1)), F.zeroifnull("inner"), F.xxhash64("node")
+    in_crowd = F.col("clique") == F.col("crowd")
+    tile = F.when(in_crowd, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
+    tiles_met = F.when(in_crowd, outer).otherwise(outer + inner)
+    return (
+        members.join(lookup_table(layouts), "group", "left")
+        .where(outer > 0)
+        .withColumn("earlier_groups", F.filter("groups", lambda other: other < F.col("group")))
+        .withColumn("tile", tile)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), tiles_met - 1)))
+        .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
+        .drop("groups", "load", "crowd", "outer", "inner", "other")
+    )
+
+
+def _link_tiles(held: pa.RecordBatch, low: int, high: int, similarity: Similarity) -> pa.Table:
     tile, copies = held["tile"].to_numpy(), held["copies"].to_numpy()
     ours, theirs = np.flatnonzero(tile == low), np.flatnonzero(tile == high)
     left, right = held.take(ours), held.take(theirs)
-    first_meeting = common_counts(left["earlier_groups"], right["earlier_groups"]) == 0
+    clique = held["clique"].dictionary_encode().indices.fill_null(-1).to_numpy()
+    undecided = (clique[ours, None] != clique[theirs]) | (clique[theirs] < 0)
+    undecided &= common_counts(left["earlier_groups"], right["earlier_groups"]) == 0
     if low == high:
-        first_meeting = np.triu(first_meeting, 1)
-    linked = verify(left, right, first_meeting) if first_meeting.any() else first_meeting
+        undecided = np.triu(undecided, 1)
+    linked = similarity.verify(left, right, undecided) if undecided.any() else undecided
 
     n_links = np.zeros(len(held), np.int64)
     n_links[ours] += linked @ copies[theirs]
