@@ -3,7 +3,8 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,16 +25,23 @@ from kitroom.session import session_builder
 from kitroom.streaming import aggregates, capacity, intake, pairing, replay
 from kitroom.streaming import transfers as transfer_stream
 
+Job = Callable[..., DataFrame]
+
 _BATCH = (loading, archive, feeds, numbering, audits, reporting, transfers, team_report, insights)
 _STREAMING = (intake, aggregates, capacity, pairing, transfer_stream, replay)
 _OPTION_KINDS = {int: {"type": int}, int | None: {"type": int}, bool: {"action": "store_true"}}
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by name: the public functions that take a session and return a DataFrame."""
+def jobs() -> dict[str, Job]:
+    """Every job of the registry by name."""
+    return jobs_in(*_BATCH, *_STREAMING, upkeep)
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The modules' public functions that take a session and return a DataFrame."""
     return {
         name: function
-        for module in (*_BATCH, *_STREAMING, upkeep)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -43,10 +51,10 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="kitroom", description="A player registry on Spark.")
+def _parser(offered: Mapping[str, Job]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="kitroom", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         _, *parameters = inspect.signature(job).parameters.values()
@@ -62,10 +70,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and save or show its result."""
-    options = vars(_parser().parse_args(arguments))
-    job, save_to, rows_shown = jobs()[options.pop("job")], options.pop("save"), options.pop("show")
+def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> None:
+    """Run one of the offered jobs, by default the registry's, and save or show its result."""
+    offered = offered or jobs()
+    options = vars(_parser(offered).parse_args(arguments))
+    job, save_to, rows_shown = offered[options.pop("job")], options.pop("save"), options.pop("show")
     logging.basicConfig()
     logging.getLogger("kitroom").setLevel(logging.INFO)
     spark = session_builder(f"kitroom {job.__name__}").getOrCreate()

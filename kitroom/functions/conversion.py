@@ -34,7 +34,8 @@ def to_decimal(text: str, target: DecimalType) -> Column:
     castable = f"""
         CASE
           WHEN NOT (contains({text}, 'e') OR contains({text}, 'E')) THEN {text}
-          WHEN {text} RLIKE '^[ +.0-]+[eE]' OR -{exponent} > length({text}) + {target.scale} THEN '0'
+          WHEN {text} RLIKE '^[ +.0-]+[eE]' THEN '0'
+          WHEN -{exponent} > length({text}) + {target.scale} THEN '0'
           WHEN {exponent} <= length({text}) + {target.precision} THEN {text}
         END
     """

@@ -106,18 +106,18 @@ def _form_queues(newcomers: DataFrame, order: Sequence[str], screen: bool) -> Da
 def allocate_between_requests(
     newcomers: DataFrame, held: DataFrame, eligible: Column, requests: DataFrame
 ) -> DataFrame:
-    """Like :func:`allocate`, while ``requests`` for single numbers arrive in the same ``seq`` order.
+    """Like :func:`allocate`, while ``requests`` for single numbers arrive in between by ``seq``.
 
-    A granted request leaves a gap that ranks cannot express, so each team's queue is played through.
-    That queue is bounded if ``requests`` is per team. Granted requests come back as extra rows that
-    have only ``seq``, ``equipo`` and ``dorsal``.
+    A granted request leaves a gap that ranks cannot express, so each team's queue is played
+    through. The caller bounds each team's requests. Those granted come back as extra rows that have
+    only ``seq``, ``equipo`` and ``dorsal``.
     """
     in_teams = newcomers.where(eligible & F.isnotnull("equipo"))
     takers = in_teams.select("equipo", "seq", pool_of("posicion").alias("pool"))
     turns = first_rows(takers, ["equipo", "pool"], ["seq"], _MOST_NUMBERS_PER_POOL).unionByName(
         matching(requests, newcomers, "equipo"), allowMissingColumns=True
     )
-    wanted = f"nvl2(turn.pool, {NUMBERS_BY_POOL}[turn.pool] || {_WHOLE_FALLBACK}, array(turn.dorsal))"
+    wanted = f"nvl({NUMBERS_BY_POOL}[turn.pool] || {_WHOLE_FALLBACK}, array(turn.dorsal))"
     first_free = f"slice(array_intersect({wanted}, array_except(free, given.dorsal)), 1, 1)"
     play_through = f"""
         aggregate(queue, CAST(array() AS array<struct<seq: bigint, jugador: string, dorsal: int>>),

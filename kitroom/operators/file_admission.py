@@ -122,7 +122,7 @@ def _open_claims(decided: DataFrame) -> DataFrame:
     """The claims that can still change an outcome, less the units that loaded files have taken.
 
     A file loads only if it leaves enough for the open files before it, so its units can be deducted
-    for all. The exception is a file already short of numbers, which loses names only to earlier ones.
+    for all. Only a file already short of numbers loses its names to none but earlier files.
     """
     loads, subject = f"outcome = '{LOADED}'", "PARTITION BY refusal, subject"
     matters = f"is_open AND (outcome IS NULL OR refusal = '{DUPLICATE}')"
@@ -137,13 +137,13 @@ def _open_claims(decided: DataFrame) -> DataFrame:
         .selectExpr(
             "*",
             f"sum(if(stands_for_pool, greatest(taken - in_pool, 0), 0)) OVER ({subject}) AS spent",
-            f"outcome IS NULL OR attempt > min(if({loads}, attempt, NULL)) OVER ({subject}) AS pays",
+            f"min(if({loads}, attempt, NULL)) OVER ({subject}) AS first_taker",
         )
         .where("is_open")
         .withColumns(
             {
                 "in_pool": F.expr("greatest(in_pool - taken, 0)"),
-                "spare": F.expr("spare - if(pays, spent, 0)"),
+                "spare": F.expr("spare - if(outcome IS NULL OR attempt > first_taker, spent, 0)"),
             }
         )
         .selectExpr(*_CLAIM, "cause AS full_team")
@@ -172,7 +172,7 @@ def _decide(shortages: DataFrame) -> DataFrame:
 
 
 def _with_shortages(claims: DataFrame) -> DataFrame:
-    """Flag claims that ``surely`` fail, on their own, or ``perhaps``, if all earlier hopefuls load."""
+    """Flag claims that fail alone, ``surely``, or if all earlier hopefuls load, ``perhaps``."""
     hopeful, files = "full_team IS NULL", "PARTITION BY refusal, subject ORDER BY attempt"
     used_earlier = f"""
         sum(if({hopeful}, wanted, 0)) OVER (

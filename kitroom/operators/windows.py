@@ -11,11 +11,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from kitroom.operators.skew import estimated_bytes
 from kitroom.scratch import materialize
 from kitroom.session import max_group_rows, shuffle_partitions
 
 _SLICE = "_slice"
 _RANK = "_rank_in_slice"
+_LEAST_BYTES_PER_ROW = 8
 
 
 @dataclass(frozen=True)
@@ -162,9 +164,12 @@ def over_slices(
 def _large_groups(rows: DataFrame, group: Sequence[str]) -> list[int]:
     """Hashes of the groups to slice: at most one per shuffle partition.
 
-    A group that is not among that many largest is no bigger than an average partition.
+    A group that is not among that many largest is no bigger than an average partition. A table
+    whose files are too small to strain one task is not even counted.
     """
     spark = rows.sparkSession
+    if estimated_bytes(rows) <= _LEAST_BYTES_PER_ROW * max_group_rows(spark):
+        return []
     largest = (
         rows.groupBy(F.xxhash64(*group).alias("hash"))
         .count()

@@ -45,7 +45,7 @@ class LoadOptions:
         multi_line: quoted fields may hold line breaks, at the cost of two more passes.
         by_name: files go in the code point order of their names. Otherwise the number that a name
             ends in comes first, and files without one go last.
-        files_per_commit, bytes_per_commit: bound what one commit takes on, and so what a stop loses.
+        files_per_commit, bytes_per_commit: bound one commit, and so what a stop loses.
     """
 
     multi_line: bool = False
@@ -109,9 +109,12 @@ def read_records(
 
 
 def load_new_files(
-    registry: Registry, folder: DeliveryFolder, options: LoadOptions, landed: DataFrame | None = None
+    registry: Registry,
+    folder: DeliveryFolder,
+    options: LoadOptions,
+    landed: DataFrame | None = None,
 ) -> None:
-    """Store each new or corrected file whole or not at all: all, or those of the scan ``landed``."""
+    """Store each new or corrected file, of the folder or the scan ``landed``, whole or not."""
     with scratch_scope(registry.spark):
         for portion in new_portions(registry, folder, options, landed):
             with scratch_scope(registry.spark), registry.transaction() as changes:
@@ -119,13 +122,16 @@ def load_new_files(
 
 
 def new_portions(
-    registry: Registry, folder: DeliveryFolder, options: LoadOptions, landed: DataFrame | None = None
+    registry: Registry,
+    folder: DeliveryFolder,
+    options: LoadOptions,
+    landed: DataFrame | None = None,
 ) -> Iterator[Portion]:
     """The files to take up, in order. Only the bounds of each portion are collected."""
     run = (registry.mark(_LAST_RUN) or 0) + 1
     attempts = _new_attempts(registry, folder.files(landed), options).withColumn("run", F.lit(run))
     attempts, place = materialize(attempts), options.place()
-    portions = attempts.groupBy("portion").agg(
+    portions = attempts.coalesce(1).groupBy("portion").agg(
         F.max("attempt"), F.min(place), F.max(place), F.unix_micros(F.min("begun"))
     )
     portions = sorted(portions.collect())
@@ -151,11 +157,14 @@ def _as_place(number: int, file_name: str) -> Column:
 
 
 def _new_attempts(registry: Registry, files: DataFrame, options: LoadOptions) -> DataFrame:
-    """The window has a row per file, which is no more than Spark's own listing holds in one place."""
+    """The window has a row per file, no more than Spark's own listing holds in one place."""
     stamp = F.struct("bytes", "modified")
     is_stored = F.col("outcome").isin(LOADED, SIFTED) & (F.col("records") > 0)
-    history = delivery_ledger(registry).groupBy("file_name")
-    history = history.agg(F.max_by(stamp, "attempt").alias("seen"), F.max(is_stored).alias("stored"))
+    history = (
+        delivery_ledger(registry)
+        .groupBy("file_name")
+        .agg(F.max_by(stamp, "attempt").alias("seen"), F.max(is_stored).alias("stored"))
+    )
 
     earlier = Window.orderBy(options.place()).rowsBetween(Window.unboundedPreceding, -1)
     files_before, bytes_before = F.count("*").over(earlier), F.sum("bytes").over(earlier)

@@ -53,17 +53,17 @@ _VIOLATION_SCHEMA = f"{_PLACE_SCHEMA}, rule string, column_name string, bad_valu
 
 def read_text_records(spark: SparkSession, deliveries: str, multi_line: bool = False) -> DataFrame:
     """Every record as nine text fields, with its file and line and whether it is malformed."""
-    records = _all_records(spark, deliveries, split_lines, multi_line)
+    records = _records(spark, deliveries, split_lines, multi_line)
     return records.select(*RECORD_PLACE, *PLAYER_COLUMNS, "malformed")
 
 
 def read_typed_records(spark: SparkSession, deliveries: str, multi_line: bool = False) -> DataFrame:
     """Every well-formed record in the declared types, with the fields that failed conversion."""
-    records = _all_records(spark, deliveries, convert_lines, multi_line)
+    records = _records(spark, deliveries, convert_lines, multi_line)
     return records.where("NOT malformed").select(*RECORD_PLACE, *PLAYER_COLUMNS, "failed")
 
 
-def _all_records(spark: SparkSession, deliveries: str, parse: Parser, multi_line: bool) -> DataFrame:
+def _records(spark: SparkSession, deliveries: str, parse: Parser, multi_line: bool) -> DataFrame:
     folder = DeliveryFolder(spark, deliveries)
     return read_records(folder, folder.scan(), lambda lines: parse(lines).drop("line"), multi_line)
 
@@ -91,7 +91,7 @@ def load_files(
 
 def players_from_files(registry: Registry) -> DataFrame:
     """The players that files have added to a registry, with their origin and their number."""
-    origins = broadcast_if_small(delivery_ledger(registry)["attempt", "run", "file_name", "file_id"])
+    origins = broadcast_if_small(delivery_ledger(registry))
     players = registry.written(PLAYERS).where(F.isnotnull("attempt"))
     numbered = with_numbers(players, registry.written(NUMBERS)).join(origins, "attempt")
     return numbered.select("run", *RECORD_PLACE, *PLAYER_COLUMNS, "dorsal")

@@ -86,7 +86,7 @@ def report_exclusions(
 def signed_since_extract(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: str = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Export the signings behind the analysis to a new edition of ``<output>/signings``, by month."""
+    """Export the analysed signings to a new edition of ``<output>/signings``, by month."""
     players, numbers = read_tables(spark, data_dir, "players", "shirt_numbers")
     extract = signings.signings_with_numbers(players, numbers, parse_day(cutoff))
     return write_by_month(extract, next_edition(spark, f"{output_folder(spark, output)}/signings"))

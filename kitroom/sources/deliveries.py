@@ -24,11 +24,7 @@ _BYTE_ORDER_MARK = "\ufeff"
 _ESCAPE = "\ufdd0"
 _ESCAPED = {_ESCAPE: f"{_ESCAPE}e", "\n": f"{_ESCAPE}n"}
 
-_FILE_FACTS = (
-    "_metadata.file_path AS path",
-    "_metadata.file_size AS bytes",
-    "_metadata.file_modification_time AS modified",
-)
+_FILE_FACTS = {"path": "file_path", "bytes": "file_size", "modified": "file_modification_time"}
 _SPLIT = ["path", "split_start"]
 _SHARDS_PER_TASK = 4
 
@@ -52,7 +48,7 @@ class DeliveryFolder:
 
         These are the files that ``scanned`` has lines of, or else all, without opening any.
         """
-        parts = self._listing() if scanned is None else scanned["path", "bytes", "modified"].distinct()
+        parts = self._listing() if scanned is None else scanned.select(*_FILE_FACTS).distinct()
         return (
             parts.withColumns(self._identity)
             .groupBy(*self._identity)
@@ -69,14 +65,14 @@ class DeliveryFolder:
         without_last_byte = F.left(value.cast("binary"), F.octet_length(value) - 1).cast("string")
         lines = (reader or self.spark.read).text(self.path, lineSep="\n", recursiveFileLookup=True)
         return lines.select(
-            *map(F.expr, _FILE_FACTS),
+            *_file_facts(),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.when(value.endswith("\r"), without_last_byte).otherwise(value).alias("line"),
             F.when(value.endswith("\r"), "\r\n").otherwise("\n").alias("line_end"),
         ).withColumn("line", _unescaped())
 
     def only(self, scanned: DataFrame, condition: Column) -> DataFrame:
-        """Narrow a scan by ``file_name``, ``file_id`` or ``modified``. Other files stay unopened."""
+        """Narrow a scan by ``file_name``, ``file_id`` or ``modified``, opening no other file."""
         return scanned.withColumns(self._identity).where(condition).drop(*self._identity)
 
     def numbered(self, lines: DataFrame, attempts: DataFrame | None = None) -> DataFrame:
@@ -108,21 +104,25 @@ class DeliveryFolder:
 
     def _listing(self) -> DataFrame:
         listed = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
-        # No scan has a row for an empty file, so all listed paths are added, without leaving the JVM.
+        # No scan has a row for an empty file, so all listed paths are added, inside the JVM.
         jvm = self.spark._jvm
         paths = self.spark._jsparkSession.createDataset(
             jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(listed._jdf.inputFiles()),
             jvm.org.apache.spark.sql.Encoders.STRING(),
         )
         all_paths = DataFrame(paths.toDF(), self.spark).toDF("path")
-        return listed.selectExpr(*_FILE_FACTS).unionByName(all_paths, allowMissingColumns=True)
+        return listed.select(*_file_facts()).unionByName(all_paths, allowMissingColumns=True)
 
 
 def with_ordinals(scanned: DataFrame) -> DataFrame:
-    """Count scanned lines within each task. Only row-wise steps may lie between this and numbering."""
+    """Count scanned lines within each task, ahead of any row-wise step that parses them."""
     return scanned.drop("bytes", "modified").withColumn("ordinal", F.monotonically_increasing_id())
 
 
+def _file_facts() -> list[Column]:
+    return [F.col(f"_metadata.{field}").alias(name) for name, field in _FILE_FACTS.items()]
+
+
 def _escaped(line: Column) -> Column:
     for character, escaped in _ESCAPED.items():
         line = F.replace(line, F.lit(character), F.lit(escaped))

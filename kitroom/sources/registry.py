@@ -66,10 +66,12 @@ class Registry(Store):
     def held_by_teams_of(self, rows: DataFrame) -> DataFrame:
         """The sets of numbers held by the teams that occur in ``rows``."""
         held = held_numbers(self.worn_in_teams_of(rows))
-        return materialize(held) if self.paths(NUMBERS) else read_parquet(self.spark, held.schema, [])
+        if not self.paths(NUMBERS):
+            return read_parquet(self.spark, held.schema, [])
+        return materialize(held)
 
     def keep_worn_numbers(self) -> None:
-        """Keep each team's numbers as a table from now on, so that no later commit joins for them."""
+        """Keep each team's numbers as a table from now on, so that no commit joins for them."""
         if _WORN not in self:
             worn = worn_numbers(self.players(), self.numbers()).groupBy("equipo", "dorsal")
             self.save(_WORN, worn.agg(F.sum("holders").alias("holders")))
@@ -77,8 +79,9 @@ class Registry(Store):
     def add_players(self, changes: Transaction, numbered: DataFrame, order: Sequence[str]) -> None:
         """Append players and their ``dorsal`` to both tables, after all others and in ``order``."""
         last_seq = changes.mark(_LAST_SEQ)
-        if last_seq is None:
-            last_seq = self.players().agg(F.max("seq")).first()[0] or 0
+        if last_seq is None and self.paths(PLAYERS):
+            last_seq = self.players().agg(F.max("seq")).first()[0]
+        last_seq = last_seq or 0
         arrivals, span = _with_arrival_offsets(numbered, order)
         arrivals = arrivals.withColumn("seq", F.col("seq") + (last_seq + 1))
         changes.append(PLAYERS, _conformed(arrivals, PLAYERS))

@@ -49,7 +49,7 @@ def test_conversion_agrees_with_the_model(spark, column):
 @pytest.mark.parametrize("column", ["altura", "valor_mercado"])
 def test_no_exponent_makes_a_conversion_throw(spark, column):
     exponents = [*range(2**31 - 4, 2**31 + 3), 2**63, 10**400]
-    expected = {"0." + "0" * 30 + "15e31": Decimal("1.50"), "15" + "0" * 30 + "E-31": Decimal("1.50")}
+    expected = dict.fromkeys([f"0.{'0' * 30}15e31", f"15{'0' * 30}E-31"], Decimal("1.50"))
     for mantissa, exponent in product(["1", "12", "-9.99", ".001", "0.0"], exponents):
         expected[f"{mantissa}e{exponent}"] = None if float(mantissa) else 0
         expected[f"{mantissa}E-{exponent}"] = 0

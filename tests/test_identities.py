@@ -72,7 +72,8 @@ def test_planted_respellings_are_found_and_planted_namesakes_are_not(spark, tmp_
 def test_namesakes_of_clearly_different_height_stay_apart(spark, tmp_path):
     def bearer(seq, height, previous="Sur", **changes):
         traits = dict(altura=height and Decimal(height), equipo_anterior=previous, equipo=str(seq))
-        return player(seq, nombre=NAME, fichado=date(2020, 1, seq), sent_at=SENT, **traits) | changes
+        traits |= {"nombre": NAME, "fichado": date(2020, 1, seq), "sent_at": SENT}
+        return player(seq, **traits | changes)
 
     inserts = [
         *(bearer(1, "1.62"), bearer(2, "1.64"), bearer(3, "2.01"), bearer(4, None)),

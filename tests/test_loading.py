@@ -65,10 +65,8 @@ def test_an_empty_file_is_accounted_for_and_another_encoding_is_refused(spark, t
     (tmp_path / "2.csv").write_bytes(f"header\r\n{line('Ana', 'San José')}\r\n".encode("latin-1"))
     output = f"{tmp_path}-registry"
     assert loading.load_files(spark, str(tmp_path), output, files_per_commit=1).isEmpty()
-    assert sorted(compact_table(spark, output, DELIVERIES)["records", "outcome", "cause"].collect()) == [
-        (0, "loaded", None),
-        (1, "bad_record", "line 2: malformed"),
-    ]
+    entries = compact_table(spark, output, DELIVERIES).select("records", "outcome", "cause")
+    assert set(entries.collect()) == {(0, "loaded", None), (1, "bad_record", "line 2: malformed")}
 
 
 @pytest.mark.parametrize(

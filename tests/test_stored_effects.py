@@ -134,7 +134,8 @@ def test_the_extract_has_one_folder_per_month(spark, odd_dir, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "export", [reporting.report_text, reporting.signed_since_extract, upkeep.csv_multiline_round_trip]
+    "export",
+    [reporting.report_text, reporting.signed_since_extract, upkeep.csv_multiline_round_trip],
 )
 def test_exporting_again_makes_a_new_edition_with_the_same_rows(spark, odd_dir, tmp_path, export):
     first = rows_of(export(spark, odd_dir, str(tmp_path)))
