@@ -10,15 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from kitroom.llm.corpus import read_corpus_table
 from kitroom.llm.decontamination import drop_contaminated
 from kitroom.llm.jaccard_join import drop_near_duplicates
-from kitroom.llm.jobs import store_and_verify_tokens
+from kitroom.llm.jobs import lexicon_for, store_and_verify_tokens
 from kitroom.llm.mixing import mix_sources
-from kitroom.llm.toxicity import drop_toxic, learn_lexicon
+from kitroom.llm.toxicity import drop_toxic
 from kitroom.scratch import materialize_result, output_folder, release
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what scores as toxic under a lexicon learnt from ``labels``. Null texts stay."""
-    return drop_toxic(docs, learn_lexicon(docs, read_corpus_table(spark, sf_dir, "labels")))
+    return drop_toxic(docs, lexicon_for(docs, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

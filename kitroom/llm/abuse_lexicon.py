@@ -17,7 +17,7 @@ from kitroom.llm.clause_grammar import CUES, INSULT, VIOLENCE, WORD, ClauseGramm
 
 # English insults, words that insult only when aimed at someone, and verbs of violence.
 _INSULTS = "asshole bastard bitch cretin dumbass idiot idiots imbecile moron morons scum scumbag"
-_SLIGHTS = "clown creep disgusting dumb fool garbage jerk loser pathetic stupid trash ugly worthless"
+_SLIGHTS = "clown disgusting dumb fool garbage jerk loser pathetic stupid trash ugly worthless"
 _VIOLENT_VERBS = frozenset("behead hurt kill lynch murder punch rape shoot stab strangle".split())
 
 PRIOR_WEIGHTS = (

@@ -50,7 +50,7 @@ def embedding_classes(
     """Each ``vec_id`` with ``n_links``, ``component_id`` and whether it is ``kept``.
 
     Rows link if the cosine of their ``embedding`` reaches ``min_cosine``; repeated rows link with
-    each other. ``component_id`` is the least id within reach, null counting as least, and rows with
+    each other. ``component_id`` is the least id within reach, null counting as last, and rows with
     that id are kept. Vectors that are null, empty or zero, or hold a null or non-finite component,
     link with nothing, and neither do vectors of different lengths.
     """
@@ -58,7 +58,7 @@ def embedding_classes(
     is_usable = F.forall(embedding, lambda x: F.abs(x) < math.inf) & F.exists(
         embedding, lambda x: x != 0
     )
-    digest = F.concat(*(F.lpad(F.hex(F.xxhash64(F.lit(half), embedding)), 16, "0") for half in "ab"))
+    digest = F.format_string("%016x%016x", *(F.xxhash64(F.lit(half), embedding) for half in "ab"))
     keyed = vectors.select(
         F.col("vec_id").cast("long").alias("vec_id"),
         F.when(is_usable, F.unhex(digest)).alias("node"),

@@ -39,7 +39,8 @@ def jaccard_classes(
 
     Two rows link if their sets of ``width``-word shingles share at least ``percent`` of their
     union. ``n_links`` counts the other rows linked directly, repeats of the row included, and
-    ``component_id`` is the least id within reach. Null and blank texts link with nothing.
+    ``component_id`` is the least id within reach, null counting as last. Null and blank texts link
+    with nothing.
 
     Args:
         tile_rows: a task compares at most about so many sets with as many others at a time.
@@ -94,13 +95,14 @@ def _classes(docs: DataFrame, percent: int, width: int, tile_rows: int) -> DataF
         release_shuffles(texts.sparkSession)
         candidates = materialize_result(_grouped, _open_sets(texts, screened, sketcher, width))
         links = link_within_groups(candidates, Similarity("shingles", verify, is_close), tile_rows)
-        return with_classes(screened, links, "doc").select(
+        ranked = screened.withColumn("rank", F.struct(F.isnull("doc.doc_id").alias("last"), "doc"))
+        return with_classes(ranked, links, "rank").select(
             "doc",
             "doc.doc_id",
             "n_shingles",
             "n_links",
-            F.col("component_id.doc_id").alias("component_id"),
-            (F.col("component_id") == F.col("doc")).alias("is_first"),
+            F.col("component_id.doc.doc_id").alias("component_id"),
+            (F.col("component_id") == F.col("rank")).alias("is_first"),
         )
 
     return materialize_result(classify, docs.select(document_key(), text_or_empty()))

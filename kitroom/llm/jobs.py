@@ -17,7 +17,7 @@ from kitroom.llm.jaccard_join import jaccard_classes
 from kitroom.llm.mixing import plan_mix
 from kitroom.llm.personal_data import find_personal_data
 from kitroom.llm.repeated_spans import remove_repeated_spans
-from kitroom.llm.secrets import BASE_RULES, scan_secrets
+from kitroom.llm.secret_scan import BASE_RULES, scan_secrets
 from kitroom.llm.token_store import read_tokens, tokenizer_file, write_tokens
 from kitroom.llm.toxicity import THRESHOLD, learn_lexicon, score_toxicity
 from kitroom.scratch import output_folder
@@ -78,11 +78,9 @@ def token_report(spark: SparkSession, data_dir: str, output: str | None = None)
 def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, and whether its label was held out from learning."""
     docs = _documents(spark, data_dir)
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    lexicon = learn_lexicon(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
-    return score_toxicity(docs, lexicon).select(
+    return score_toxicity(docs, lexicon_for(docs, data_dir)).select(
         "doc_id",
-        held_out.alias("held_out"),
+        _is_held_out().alias("held_out"),
         "score",
         (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
     )
@@ -93,8 +91,14 @@ def embedding_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_classes(read_corpus_table(spark, data_dir, "embeddings"))
 
 
+def lexicon_for(docs: DataFrame, data_dir: str) -> dict[str, float]:
+    """A toxicity lexicon from two thirds of the folder's labels. The rest are left to test it."""
+    labels = read_corpus_table(docs.sparkSession, data_dir, "labels")
+    return learn_lexicon(docs, labels.where(~_is_held_out()))
+
+
 def store_and_verify_tokens(docs: DataFrame, path: str) -> DataFrame:
-    """Write a token store, and read from it each ``doc_id``, ``start``, ``n_tokens``, ``ids_crc32``.
+    """Write a token store, and read back ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32``.
 
     The checksum is over the document's ids as little-endian unsigned 32-bit integers.
     """
@@ -108,6 +112,10 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
 
 
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
 def _with_checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids, bounds = batch["ids"].values.to_numpy(), batch["ids"].offsets.to_numpy()

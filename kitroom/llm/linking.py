@@ -106,8 +106,9 @@ def _cliques(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     if centres.isEmpty():
         return nodes.selectExpr("node", "copies", "node AS clique").limit(0)
     centres = nodes.join(lookup_table(centres), "node").select("group", "node", value)
+    centres = materialize(centres.toDF("group", "clique", "centre"))
     return (
-        members.join(broadcast_if_small(materialize(centres.toDF("group", "clique", "centre"))), "group")
+        members.join(broadcast_if_small(centres), "group")
         .where(similarity.is_close(value, F.col("centre")))
         .groupBy("node", "copies")
         .agg(F.min("clique").alias("clique"))

@@ -125,9 +125,9 @@ def _targets(sized: DataFrame, weights: Weights, max_epochs: int) -> DataFrame:
 def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
     source = F.col("stratum.source")
     listed = list(weights.values() if isinstance(weights, Mapping) else weights)
-    if not listed or min(listed) < 0:
-        raise ValueError("A mix needs at least one weight, and none may be negative")
-    values = F.lit([float(weight) for weight in listed])
+    if not any(listed) or min(listed) < 0:
+        raise ValueError("A mix needs a positive weight, and none may be negative")
+    values = F.lit([weight / max(listed) for weight in listed])
     if isinstance(weights, Mapping):
         names = F.array(*(F.struct(F.lit(name).cast("string").alias("source")) for name in weights))
         weight = F.zeroifnull(F.try_element_at(F.map_from_arrays(names, values), "stratum"))

@@ -23,7 +23,7 @@ _PENALTY = 0.05
 
 
 class _Edges:
-    """Edges with one potential, at most one leaving and one entering any token, and their messages."""
+    """Edges of one potential and their messages. At most one leaves or enters any token."""
 
     def __init__(self, tails, heads, weights: np.ndarray, beliefs: np.ndarray):
         self._tails, self._heads, self._beliefs = tails, heads, beliefs
@@ -55,7 +55,7 @@ class _Edges:
 
 @dataclass(frozen=True)
 class SkipChainTagger:
-    """A trained field: weights per label and feature, and per pair of labels on each kind of edge."""
+    """A trained field: weights per label and feature, and per pair of labels on either edge."""
 
     alphabet: Alphabet
     vocabulary: np.ndarray

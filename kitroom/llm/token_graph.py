@@ -75,7 +75,10 @@ class Tokens:
         word = _places_in(vocabulary, self.form)
         shape = 4 * self._shape + 2 * self._is_attached + (_places_in(given_names, self.form) > 0)
         features, first = [], 0
-        templates = (word, len(vocabulary) + 1, _WORD_WINDOW), (shape, _SHAPE_FEATURES, _SHAPE_WINDOW)
+        templates = [
+            (word, len(vocabulary) + 1, _WORD_WINDOW),
+            (shape, _SHAPE_FEATURES, _SHAPE_WINDOW),
+        ]
         for values, count, window in templates:
             for step in window:
                 features.append(first + np.roll(values, -step))

@@ -50,7 +50,7 @@ def test_any_three_substitutions_are_seen_through_but_not_four(spark):
     item = words(random.Random(SEED), 16)
     swaps = [*combinations(range(16), 3), (0, 1, 2, 3), (3, 7, 11, 15)]
     texts = [
-        "Before: " + ", ".join("x" if at in swapped else word.upper() for at, word in enumerate(item))
+        "So: " + ", ".join("x" if at in swapped else word.upper() for at, word in enumerate(item))
         for swapped in swaps
     ]
     clean = drop_contaminated(documents(spark, texts), benchmark(spark, [" ".join(item)]))

@@ -12,7 +12,7 @@ from kitroom.llm.jaccard_join import jaccard_classes
 from kitroom.llm.mixing import plan_mix
 from kitroom.llm.personal_data import find_personal_data
 from kitroom.llm.repeated_spans import remove_repeated_spans
-from kitroom.llm.secrets import scan_secrets
+from kitroom.llm.secret_scan import scan_secrets
 from kitroom.llm.toxicity import score_toxicity
 from kitroom.scratch import output_folder
 from tests.llm.corpora import DOCUMENTS

@@ -1,4 +1,4 @@
-"""Formatted and tagged personal data. All persons, addresses and numbers are made up for the tests."""
+"""Formatted and tagged personal data. All persons and numbers are made up for the tests."""
 
 import random
 import re
@@ -64,9 +64,12 @@ def test_formatted_kinds_equal_those_of_plain_expressions(spark, tmp_path):
 
 
 def test_the_tagger_leaves_the_nameless_sample_corpus_alone(spark):
-    report, docs = by_id(personal_data_report(spark, sample_dir("sf0.01"))), sample_table("documents")
-    changed = [d for d in docs if report[d["doc_id"]]["spans"] != ",".join(matched_plainly(d["text"]))]
-    assert len(changed) <= 0.005 * len(docs)
+    report = by_id(personal_data_report(spark, sample_dir("sf0.01")))
+    has_tagged_spans = [
+        report[doc["doc_id"]]["spans"] != ",".join(matched_plainly(doc["text"]))
+        for doc in sample_table("documents")
+    ]
+    assert np.mean(has_tagged_spans) <= 0.005
 
 
 def test_unseen_generated_texts_are_tagged_accurately():
