@@ -6,7 +6,7 @@ from decimal import Decimal
 
 from kitroom.plans.audits import resolve_player_identities
 from tests.model.rules import complete, grouped
-from tests.support import line, load_tables, player, rows_of, sample_dir, write_tables
+from tests.support import line, load_tables, player, rows_of, sample_dir, values, write_tables
 
 SENT = datetime(2024, 1, 1)
 NAME = "José Núñez Prado"
