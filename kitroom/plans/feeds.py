@@ -1,6 +1,7 @@
 """Jobs that apply the feeds of single players and of outside shirt numbers.
 
-They change the registry in ``output``, which starts from the stored tables of ``data_dir``.
+They change the registry in ``output``, which starts from the stored tables of ``data_dir``. A row
+that an earlier run has stored or refused there is reported again, but not applied again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,13 @@ from pyspark.sql import functions as F
 from kitroom.functions.rules import PLAYER_RULES, breaks_any
 from kitroom.operators.inserts import merge_inserts
 from kitroom.operators.number_requests import request_facts, request_violations
-from kitroom.plans.intake import take_in_both, take_in_inserts, take_in_requests
+from kitroom.plans.intake import (
+    past_inserts,
+    past_requests,
+    take_in_both,
+    take_in_inserts,
+    take_in_requests,
+)
 from kitroom.schema import PLAYER_COLUMNS
 from kitroom.scratch import output_folder
 from kitroom.sources.registry import PLAYERS, Registry
@@ -19,19 +26,19 @@ from kitroom.sources.tables import read_table, read_tables
 def insert_players(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Check, number and store each insert in turn. A refused one takes no name and no number."""
     registry = Registry(spark, output_folder(spark, output), data_dir)
-    inserts = read_table(spark, data_dir, "player_inserts")
+    inserts, past = read_table(spark, data_dir, "player_inserts"), past_inserts(registry)
     with registry.transaction() as changes:
-        decided = take_in_inserts(registry, changes, inserts)
-    return decided.select("seq", "nombre", "equipo", "outcome", "dorsal")
+        decided = take_in_inserts(registry, changes, _unseen(inserts, past, "nombre"))
+    return past.unionByName(decided.select(past.columns))
 
 
 def insert_numbers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each requested number in turn, unless a teammate holds it or it breaks a rule."""
     registry = Registry(spark, output_folder(spark, output), data_dir)
-    requests = read_table(spark, data_dir, "number_requests")
+    requests, past = read_table(spark, data_dir, "number_requests"), past_requests(registry)
     with registry.transaction() as changes:
-        decided = take_in_requests(registry, changes, requests)
-    return decided.select("seq", "jugador", "dorsal", "equipo", "outcome")
+        decided = take_in_requests(registry, changes, _unseen(requests, past, "jugador"))
+    return past.unionByName(decided.select(past.columns))
 
 
 def apply_both_feeds(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -40,17 +47,24 @@ def apply_both_feeds(spark: SparkSession, data_dir: str, output: str | None = No
     At equal times inserts go first, and then ``seq`` decides.
     """
     registry = Registry(spark, output_folder(spark, output), data_dir)
-    feeds = read_tables(spark, data_dir, "player_inserts", "number_requests")
+    inserts, requests = read_tables(spark, data_dir, "player_inserts", "number_requests")
+    old_inserts, old_requests = past_inserts(registry), past_requests(registry)
+    unseen = _unseen(inserts, old_inserts, "nombre"), _unseen(requests, old_requests, "jugador")
     with registry.transaction() as changes:
-        decided = take_in_both(registry, changes, *feeds)
-    return decided.selectExpr(
-        "if(is_request, 'number_requests', 'player_inserts') AS source",
-        "seq",
-        "if(is_request, jugador, nombre) AS nombre",
-        *("equipo", "outcome", "dorsal"),
+        inserts, requests = take_in_both(registry, changes, *unseen)
+    inserts = old_inserts.unionByName(inserts.select(old_inserts.columns))
+    requests = old_requests.unionByName(requests.select(old_requests.columns))
+    requests = requests.withColumnRenamed("jugador", "nombre")
+    return inserts.selectExpr("'player_inserts' AS source", "*").unionByName(
+        requests.selectExpr("'number_requests' AS source", "*")
     )
 
 
+def _unseen(feed: DataFrame, past: DataFrame, name: str) -> DataFrame:
+    seen = past.selectExpr("seq AS seen_seq", f"{name} AS seen_name")
+    return feed.join(seen, F.expr(f"seq = seen_seq AND {name} <=> seen_name"), "left_anti")
+
+
 def check_number_requests(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -11,8 +11,9 @@ from kitroom.league import NO_NUMBER_MESSAGE, NUMBER_TAKEN_MESSAGE
 from kitroom.operators.both_feeds import outcomes_in_time_order
 from kitroom.operators.inserts import insert_outcomes
 from kitroom.operators.number_requests import request_facts, request_outcomes
+from kitroom.operators.squads import with_numbers
 from kitroom.scratch import materialize_result
-from kitroom.sources.registry import Registry
+from kitroom.sources.registry import NUMBERS, PLAYERS, Registry
 from kitroom.sources.store import Transaction
 
 REFUSED_INSERTS = "refused_inserts"
@@ -43,8 +44,8 @@ def take_in_requests(registry: Registry, changes: Transaction, requests: DataFra
 
 def take_in_both(
     registry: Registry, changes: Transaction, inserts: DataFrame, requests: DataFrame
-) -> DataFrame:
-    """Apply both feeds in the order of sending. Returns each row with its source and outcome."""
+) -> tuple[DataFrame, DataFrame]:
+    """Apply both feeds in the order of sending. Returns the rows of each with their outcomes."""
 
     def judge(*feeds: DataFrame) -> DataFrame:
         return outcomes_in_time_order(*feeds, *_stored_state(registry))
@@ -54,7 +55,29 @@ def take_in_both(
     as_requests = decided.where(is_request).select(*requests.columns, "equipo", "outcome")
     _store_inserts(registry, changes, as_inserts)
     _store_requests(registry, changes, as_requests)
-    return decided
+    return as_inserts, as_requests
+
+
+def past_inserts(registry: Registry) -> DataFrame:
+    """Every insert that the registry has stored or refused, with its outcome and number."""
+    players = registry.written(PLAYERS).where(F.isnotnull("insert_seq"))
+    stored = with_numbers(players, registry.written(NUMBERS)).selectExpr(
+        "insert_seq AS seq", "nombre", "equipo", "'stored' AS outcome", "dorsal"
+    )
+    refused = registry.read(REFUSED_INSERTS, if_new=stored.schema)
+    return stored.unionByName(refused, allowMissingColumns=True).select(stored.columns)
+
+
+def past_requests(registry: Registry) -> DataFrame:
+    """Every number request that the registry has stored or refused, with its team and outcome."""
+    stored = (
+        registry.written(NUMBERS)
+        .where(F.isnotnull("request_seq"))
+        .join(registry.players().selectExpr("nombre AS jugador", "equipo"), "jugador", "left")
+        .selectExpr("request_seq AS seq", "jugador", "dorsal", "equipo", "'stored' AS outcome")
+    )
+    refused = registry.read(REFUSED_REQUESTS, if_new=stored.schema)
+    return stored.unionByName(refused.select(stored.columns))
 
 
 def _stored_state(registry: Registry) -> tuple:

@@ -50,6 +50,15 @@ def test_requests_are_stored_or_refused_with_a_message(spark, odd_dir, output):
     )
 
 
+def test_both_feeds_are_stored_together_and_only_once(spark, odd_dir, output):
+    decided = rows_of(feeds.apply_both_feeds(spark, odd_dir, output))
+    assert_same_rows(feeds.apply_both_feeds(spark, odd_dir, output), decided)
+    stored, store = [row for row in decided if row["outcome"] == "stored"], Store(spark, output)
+    assert numbers_in(spark, output) == changed(numbers_in(spark, odd_dir), stored)
+    refused = store.read("refused_inserts").count() + store.read("refused_requests").count()
+    assert refused == len(decided) - len(stored)
+
+
 @pytest.mark.parametrize(("wanted", "kept"), [((7, 8), [7, 8]), ((7, 7), [])])
 def test_a_batch_of_requests_is_stored_only_if_clean(spark, tmp_path, output, wanted, kept):
     requests = [
