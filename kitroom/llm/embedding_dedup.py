@@ -1,6 +1,6 @@
 """Near-duplicate embeddings, found through a pivot-permutation index.
 
-A vector is described by its nearest reference points, the pivots, in order, and is posted in the
+A vector is described by its nearest sampled points, the pivots, in order, and is posted in the
 inverted lists of the first few. Vectors that meet in a list and share enough pivots have their
 cosine computed exactly. So no link is false, while a few in a thousand of those right at the
 threshold are missed.

@@ -36,7 +36,7 @@ def plan_mix(
 
     Args:
         weights: a weight per source, where a missing source is left out; or a list of weights that
-            is dealt round and round to the sources in code point order, null last.
+            is dealt, repeating, to the sources in code point order, null last.
         max_epochs: no source or document is taken more often. What a source cannot supply is
             shared among the others by weight.
         seed: fixes the offsets and the order among documents of one size.
@@ -99,7 +99,7 @@ def _drawn(docs: DataFrame, weights: Weights, max_epochs: int, seed: int) -> Dat
 
 
 def _targets(sized: DataFrame, weights: Weights, max_epochs: int) -> DataFrame:
-    """Share the corpus's size among the sources, without rounds of resharing.
+    """Share the corpus's size among the sources, without resharing again and again.
 
     Sources fill up in the order of their size per weight. Supposing that all before one are full
     gives a level, in words per weight, for the rest. The levels rise up to the first source that

@@ -15,8 +15,8 @@ from kitroom.llm.token_graph import Alphabet, Tokens, feature_count
 
 LABELS = ("other", "person", "address", "account")
 
-_ROUNDS = 6
-_SKIP_HOPS_PER_ROUND = 6
+_SWEEPS = 6
+_SKIP_HOPS_PER_SWEEP = 6
 _MIN_TEXTS_PER_WORD = 3
 _LEARNING_RATE = 0.6
 _PENALTY = 0.05
@@ -113,8 +113,8 @@ class SkipChainTagger:
         beliefs = np.exp(scores - scores.max(axis=0))
         chain = _Edges(slice(-1), slice(1, None), self.chain_weights, beliefs)
         skip = _Edges(*skips, self.skip_weights, beliefs)
-        for _ in range(_ROUNDS):
-            for edges in (*[skip] * _SKIP_HOPS_PER_ROUND, chain):
+        for _ in range(_SWEEPS):
+            for edges in (*[skip] * _SKIP_HOPS_PER_SWEEP, chain):
                 edges.pass_messages()
         return _normalized(beliefs), chain, skip
 
