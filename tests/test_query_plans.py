@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from kitroom.operators.allocation import allocate
 from kitroom.operators.skew import join_aggregate
 from kitroom.plans import audits, numbering, reporting
+from kitroom.plans.file_intake import LoadOptions, new_portions
 from kitroom.session import MAX_GROUP_ROWS
-from kitroom.sources.deliveries import only_files, scan_deliveries
+from kitroom.sources.deliveries import DeliveryFolder
+from kitroom.sources.registry import Registry
 from tests.support import line, player, sample_dir, settings, write_deliveries, write_tables
 
 NEVER_MERGE_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": False}
@@ -77,6 +79,8 @@ def test_a_skewed_join_to_an_aggregate_is_split(spark, plan_of):
 
 
 def test_files_that_are_not_wanted_are_not_scanned(spark, tmp_path):
-    folder = write_deliveries(tmp_path, {file_id: [line("A")] for file_id in range(6)})
+    folder = write_deliveries(tmp_path / "in", {file_id: [line("A")] for file_id in range(6)})
+    registry, options = Registry(spark, str(tmp_path / "out")), LoadOptions(files_per_commit=2)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
-        assert only_files(scan_deliveries(spark.read, folder), [2, 4]).rdd.getNumPartitions() == 2
+        portions = new_portions(registry, DeliveryFolder(spark, folder), options)
+        assert [portion.scanned.rdd.getNumPartitions() for portion in portions] == [2, 2, 2]
