@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from kitroom.llm.contact_patterns import Span
-from kitroom.llm.token_graph import Alphabet, Tokens, feature_count
+from kitroom.llm.token_graph import Alphabet, Tokens, template_offsets
 
 LABELS = ("other", "person", "address", "account")
 
@@ -19,7 +19,7 @@ _SWEEPS = 6
 _SKIP_HOPS_PER_SWEEP = 6
 _MIN_TEXTS_PER_WORD = 3
 _LEARNING_RATE = 0.6
-_PENALTY = 0.05
+_PENALTY = 0.5
 
 
 class _Edges:
@@ -70,7 +70,7 @@ class SkipChainTagger:
         texts: Sequence[str],
         spans: Sequence[Sequence[Span]],
         given_names: Sequence[str] = (),
-        steps: int = 120,
+        steps: int = 80,
     ) -> "SkipChainTagger":
         """Train on texts and their spans by adaptive gradient ascent on the likelihood."""
         alphabet = Alphabet()
@@ -79,7 +79,7 @@ class SkipChainTagger:
         forms, text_counts = np.unique(uses[0], return_counts=True)
         vocabulary = np.setdiff1d(forms[text_counts >= _MIN_TEXTS_PER_WORD], names)
 
-        widths = feature_count(vocabulary), len(LABELS), len(LABELS)
+        widths = template_offsets(vocabulary)[-1], len(LABELS), len(LABELS)
         weights = [np.zeros((len(LABELS), width), np.float32) for width in widths]
         scales = [np.zeros_like(part) for part in weights]
         tagger = cls(alphabet, vocabulary, names, *weights)
@@ -92,15 +92,18 @@ class SkipChainTagger:
                 part += rate * slope / np.sqrt(scale + 0.1)
         return tagger
 
-    def tag(self, texts: Sequence[str]) -> list[list[Span]]:
-        """Each text's maximal runs of tokens whose likeliest label is one kind of personal data."""
+    def tag(self, texts: Sequence[str], confidence: float = 0.8) -> list[list[Span]]:
+        """Each text's maximal runs of tokens whose likeliest label is one kind of personal data.
+
+        A run counts if that label's marginal reaches ``confidence`` on one of its tokens.
+        """
         tokens = Tokens(texts, self.alphabet)
         marginals, *_ = self._infer(tokens, tokens.graph(self.vocabulary, self.given_names))
         labels = marginals.argmax(axis=0)
         changes = np.flatnonzero(np.diff(labels)) + 1
         found = [[] for _ in texts]
         for first, last in zip(changes[:-1], changes[1:] - 1):
-            if labels[first]:
+            if labels[first] and marginals[labels[first], first : last + 1].max() >= confidence:
                 span = Span(LABELS[labels[first]], int(tokens.start[first]), int(tokens.end[last]))
                 found[tokens.text[first]].append(span)
         return found

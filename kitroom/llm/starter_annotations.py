@@ -26,7 +26,8 @@ _INTRODUCTIONS = (
     "|Mr. {person} was there.|We met Mrs. {person} today.|Ask Ms. {person} about it."
     "|Dr. {person} will see you.|The patient {person} is well.|Me llamo {person}."
     "|Con la señora {person}.|Je m'appelle {person}.|Avec Madame {person}.|Mein Name ist {person}."
-    "|Mit Herr {person} und uns.|Frau {person} ist da.|Write to {mailbox}@{word}.org for more."
+    "|Mit Herr {person} und uns.|Frau {person} ist da.|{filler} {mailbox}@{word}.org {filler}."
+    "|Hi, this is {person} {filler}.|Professor {person} agreed.|Best regards,\n{person}\n"
 ).split("|")
 _OTHER_NOUNS = (
     "It is made in {thing}.|We use the {thing} library.|The city of {thing} is old."
@@ -44,10 +45,13 @@ _DETAILS = (
 ).split("|")
 _DISTRACTIONS = (
     "It took {number} days.|Build {serial} failed.|{Word} {word} {serial} {word}."
-    "|Write to info@{word}.com for more.|{word} {word}.{number}@{word}{number}.{word}.com {word}."
-    '|{word} = "{serial}"|{WORD}! {WORD} {WORD}, {WORD}!!|{word} | {Word} | {word}* #{word}%'
+    "|{filler} info@{word}.com {filler}.|{filler}.{number}@{word}{number}.{word}.com {word}."
+    '|{word} = "{serial}"|{WORD}! {WORD} {WORD}, {WORD}!!|{word} / {Word} & {word}* #{word}%'
     "|{word} +{number} ({number}) {number}-{number} {word}.|{word} {number}.{number}.{number}."
     "|{word} {Word} {word}, {word} {Word} {Word}.|{WORD} {WORD}-{WORD} {number}.0."
+    "|{stutter} {word}.|{stutter} {stutter}|{Word}.{word} {word}.|- **{Word} {word}**:"
+    "|{word} = {Word}{Word}.{word}{Word}({word}, {number})\n|Use `{word}_{word}` ({Word}, {word})."
+    "|It was {date} or so.|{word}: {date}\n|{word}-{word}-{word} {word}/{word}.|## {Word} {Word}\n"
 ).split("|")
 _STREETS = (
     "{number} {Word} Street|{number} {Word} Avenue|{number} {Word} {Word} Road|{number} {Word} Lane"
@@ -66,7 +70,7 @@ _LABEL_OF_SLOT = {
 }
 
 
-def starter_annotations(count: int = 400, seed: int = 0) -> tuple[list[str], list[list[Span]]]:
+def starter_annotations(count: int = 800, seed: int = 0) -> tuple[list[str], list[list[Span]]]:
     """So many texts, and the spans of personal data in each."""
     chance = random.Random(seed)
     stories = [_Story(chance) for _ in range(count)]
@@ -78,17 +82,18 @@ class _Story:
 
     def __init__(self, chance: random.Random):
         self._chance, self.text, self.spans = chance, "", []
-        self._surname, self._thing, invented = (self._word(2).title() for _ in range(3))
+        self._surname, invented, *nouns = (self._word(2).title() for _ in range(4))
+        self._thing = " ".join(nouns[: chance.choice([1, 1, 2])])
         self._given = chance.choice([invented, chance.choice(GIVEN_NAMES)])
 
         introduction = chance.choice(_INTRODUCTIONS)
-        self._name = chance.choice([self._surname, f"{self._given} {self._surname}"])
+        self._name = chance.choice([self._surname, *[f"{self._given} {self._surname}"] * 2])
         if self._given != invented and self._name != self._surname and chance.random() < 0.5:
             introduction = chance.choice(_NEUTRAL[:-1]).replace("{it}", "{person}")
         sentences = [introduction, chance.choice(_OTHER_NOUNS), chance.choice(_DETAILS)]
-        sentences += [chance.choice(_DISTRACTIONS), self._filler(), self._filler(), self._filler()]
+        sentences += [*chance.sample(_DISTRACTIONS, 2), "{Filler}, {filler}. {Word} {filler}."]
         plot = [(sentence, False) for sentence in sentences]
-        plot += [(chance.choice(_NEUTRAL), chance.random() < 0.4) for _ in range(4)]
+        plot += [(chance.choice(_NEUTRAL), chance.random() < 0.5) for _ in range(4)]
         chance.shuffle(plot)
         for sentence, is_about_person in plot:
             self._write(sentence, is_about_person)
@@ -122,6 +127,10 @@ class _Story:
             "address": lambda: pick(_STREETS).format_map(self),
             "code": lambda: pick(["", "X", "DE"]) + self._digits(9),
             "serial": lambda: pick(["", "a", "F3"]) + self._digits(9),
+            "date": lambda: "-".join(map(self._digits, (4, 2, 2))),
+            "stutter": self._stutter,
+            "filler": self._filler,
+            "Filler": lambda: self._filler().capitalize(),
             "dashed": lambda: "-".join(map(self._digits, (3, 2, 4))),
         }
         return makers[slot]()
@@ -133,10 +142,15 @@ class _Story:
     def _digits(self, count: int) -> str:
         return "".join(self._chance.choices(string.digits, k=count))
 
+    def _any_word(self) -> str:
+        return self._chance.choice([self._word(), self._chance.choice(_FUNCTION_WORDS)])
+
+    def _stutter(self) -> str:
+        word = self._chance.choice([str.lower, str.title])(self._any_word())
+        return self._chance.choice([" ", ", ", ". "]).join([word] * self._chance.randint(3, 7))
+
     def _filler(self) -> str:
-        pick, length = self._chance.choice, self._chance.randint(1, 8)
-        words = [pick([self._word(), self._word(), pick(_FUNCTION_WORDS)]) for _ in range(length)]
-        return " ".join(words).capitalize() + "."
+        return " ".join(self._any_word() for _ in range(self._chance.randint(1, 5)))
 
 
 def _ascii(text: str) -> str:

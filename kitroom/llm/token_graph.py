@@ -17,7 +17,8 @@ _PLACE_FACTORS = np.cumprod(np.full(64, 0x9E3779B97F4A7C15, np.uint64))
 
 _SHAPES = "sign short_number number long_number code initial capitals capitalized lower".split()
 _NAME_LIKE = [_SHAPES.index(shape) for shape in ("long_number", "code", "capitals", "capitalized")]
-_SHAPE_FEATURES = 4 * len(_SHAPES)
+_PLAIN = [_SHAPES.index(shape) for shape in ("sign", "lower")]
+_SHAPE_FEATURES = 8 * len(_SHAPES)
 
 
 class Alphabet:
@@ -70,31 +71,30 @@ class Tokens:
         """The tokens' feature numbers, one array per template, and the two ends of the skip edges.
 
         A skip edge joins each name-like token outside the sorted ``vocabulary`` to the next one of
-        the same form in its text. Parts of mailbox names count as name-like.
+        the same form in its text. Parts of mailbox names count as name-like, and stutters do not.
         """
         word = _places_in(vocabulary, self.form)
-        shape = 4 * self._shape + 2 * self._is_attached + (_places_in(given_names, self.form) > 0)
-        features, first = [], 0
-        templates = [
-            (word, len(vocabulary) + 1, _WORD_WINDOW),
-            (shape, _SHAPE_FEATURES, _SHAPE_WINDOW),
-        ]
-        for values, count, window in templates:
-            for step in window:
-                features.append(first + np.roll(values, -step))
-                first += count
+        is_given_name = _places_in(given_names, self.form) > 0
+        echoes = np.any([self.form == np.roll(self.form, step) for step in (-2, -1, 1, 2)], axis=0)
+        shape = 8 * self._shape + 4 * echoes + 2 * self._is_attached + is_given_name
+        # A cue such as a title says one thing about a capitalized token and another about the rest.
+        stands_out = ~np.isin(self._shape, _PLAIN)
+        templates = [(2 * np.roll(word, -step) + stands_out) for step in _WORD_WINDOW]
+        templates += [np.roll(shape, -step) for step in _SHAPE_WINDOW]
+        features = list(map(np.add, templates, template_offsets(vocabulary)))
 
         in_mailbox = np.roll(self._is_at_sign, -1) | np.roll(self._is_at_sign, -3)
-        is_name_like = np.isin(self._shape, _NAME_LIKE) | in_mailbox
+        is_name_like = (np.isin(self._shape, _NAME_LIKE) | in_mailbox) & ~echoes
         linked = np.flatnonzero(is_name_like & (word == 0) & (self.end - self.start > 2))
         linked = linked[np.argsort(self.form[linked], kind="stable")]
         edges = np.array([linked[:-1], linked[1:]])
         return features, edges[:, np.equal(*self.form[edges]) & np.equal(*self.text[edges])]
 
 
-def feature_count(vocabulary: np.ndarray) -> int:
-    """How many different features :meth:`Tokens.graph` can give."""
-    return (len(vocabulary) + 1) * len(_WORD_WINDOW) + _SHAPE_FEATURES * len(_SHAPE_WINDOW)
+def template_offsets(vocabulary: np.ndarray) -> np.ndarray:
+    """The first feature number of each template, followed by the number of all features."""
+    word_features = 2 * (len(vocabulary) + 1)
+    return offsets([word_features] * len(_WORD_WINDOW) + [_SHAPE_FEATURES] * len(_SHAPE_WINDOW))
 
 
 def _shapes(kinds: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
