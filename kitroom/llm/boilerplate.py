@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kitroom.llm.corpus import document_key, lookup_table
-from kitroom.operators.skew import join_aggregate
 from kitroom.scratch import materialize, materialize_result
 
 _WHITE_SPACE = " \t\v\f\r"
@@ -39,7 +38,8 @@ def remove_boilerplate(
         F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "doomed"),
         lambda position: F.col("lines")[position],
     )
-    return join_aggregate(split, doomed, "doc").select(
+    # The positions grow with the corpus and compress too well for their size on disk to be trusted.
+    return split.join(doomed.hint("merge"), "doc", "left").select(
         "doc.doc_id",
         F.zeroifnull(F.array_size("lines")).cast("long").alias("n_lines"),
         F.zeroifnull(F.array_size("doomed")).cast("long").alias("n_removed"),
