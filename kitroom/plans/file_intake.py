@@ -188,6 +188,6 @@ def _take_in(registry: Registry, changes: Transaction, portion: Portion) -> None
     held = registry.held_by_teams_of(records)
     files = materialize_result(file_outcomes, records, registry.players(), held)
     loaded = records_of(files.where(F.col("outcome") == LOADED), records)
-    numbered = materialize(allocate(loaded, RECORD_ORDER, held, all_fit=True))
-    registry.add_players(changes, numbered, RECORD_ORDER)
+    numbered = allocate(loaded, RECORD_ORDER, held, all_fit=True)
+    registry.add_players(changes, numbered, RECORD_ORDER, among=records)
     portion.enter(changes, files)

@@ -11,6 +11,8 @@ def session_builder(app_name: str = "kitroom") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(
         map={
             "spark.ui.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "20",
             "spark.sql.session.timeZone": "UTC",
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -76,17 +76,26 @@ class Registry(Store):
             worn = worn_numbers(self.players(), self.numbers()).groupBy("equipo", "dorsal")
             self.save(_WORN, worn.agg(F.sum("holders").alias("holders")))
 
-    def add_players(self, changes: Transaction, numbered: DataFrame, order: Sequence[str]) -> None:
-        """Append players and their ``dorsal`` to both tables, after all others and in ``order``."""
+    def add_players(
+        self,
+        changes: Transaction,
+        numbered: DataFrame,
+        order: Sequence[str],
+        among: DataFrame | None = None,
+    ) -> None:
+        """Append players and their ``dorsal`` to both tables, after all others and in ``order``.
+
+        Given a stored table that they are ``among``, the players are computed only once.
+        """
         last_seq = changes.mark(_LAST_SEQ)
         if last_seq is None and self.paths(PLAYERS):
             last_seq = self.players().agg(F.max("seq")).first()[0]
         last_seq = last_seq or 0
-        arrivals, span = _with_arrival_offsets(numbered, order)
+        arrivals, span = _with_arrival_offsets(numbered, order, among or numbered)
         arrivals = arrivals.withColumn("seq", F.col("seq") + (last_seq + 1))
-        changes.append(PLAYERS, _conformed(arrivals, PLAYERS))
+        written = changes.append(PLAYERS, _conformed(arrivals, PLAYERS, "dorsal"))
         changes.set_mark(_LAST_SEQ, last_seq + span)
-        self.add_numbers(changes, as_number_table(numbered, "equipo"))
+        self.add_numbers(changes, as_number_table(written, "equipo"))
 
     def add_numbers(self, changes: Transaction, numbers: DataFrame) -> None:
         """Append ``(jugador, dorsal)`` rows, which must come with the player's ``equipo``."""
@@ -102,25 +111,27 @@ class Registry(Store):
         changes.drop(_WORN)
 
 
-def _with_arrival_offsets(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
+def _with_arrival_offsets(
+    rows: DataFrame, order: Sequence[str], among: DataFrame
+) -> tuple[DataFrame, int]:
     """Set ``seq`` to distinct values from 0 that rise with ``order``, and return a bound on them.
 
     Gaps are allowed, so the integer columns can be read as the digits of one number, which takes
     no shuffle. Only values too far apart for that are sorted.
     """
-    bounds = rows.agg(*(F.struct(F.min(name), F.max(name)) for name in order)).first()
+    bounds = among.agg(*(F.struct(F.min(name), F.max(name)) for name in order)).first()
     digits = {name: range(low or 0, (high or 0) + 1) for name, (low, high) in zip(order, bounds)}
     span = prod(values.stop - values.start for values in digits.values())
     if span > _WIDEST_SPAN:
         rows = materialize(rows.orderBy(*order).withColumn("seq", F.monotonically_increasing_id()))
-        return rows, rows.agg(F.max("seq")).first()[0] + 1
+        return rows, (rows.agg(F.max("seq")).first()[0] or 0) + 1
     offset = F.lit(0)
     for name, values in digits.items():
         offset = offset * len(values) + (F.col(name) - values.start)
     return rows.withColumn("seq", offset), span
 
 
-def _conformed(rows: DataFrame, table: str) -> DataFrame:
+def _conformed(rows: DataFrame, table: str, *unlisted: str) -> DataFrame:
     """The declared columns and whichever origins the rows have. The others read as null."""
     origins = [name for name in _ORIGINS[table].names if name in rows.columns]
-    return rows.selectExpr(*TABLES[table].names, *origins)
+    return rows.selectExpr(*TABLES[table].names, *origins, *unlisted)

@@ -85,14 +85,15 @@ class Transaction(Snapshot):
         """Start a table, empty or from Parquet data that stays where it is and is only read."""
         self.manifest["tables"][table] = {"schema": schema.jsonValue(), "paths": list(paths)}
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        """Add rows to a table, creating it if need be."""
+    def append(self, table: str, rows: DataFrame) -> DataFrame:
+        """Add rows to a table, creating it if need be, and return them as read from there."""
         if table not in self:
             self.create(table, rows.schema)
-        entry = self.manifest["tables"][table]
-        entry["paths"].append(self._written(table, rows))
+        entry, path = self.manifest["tables"][table], self._written(table, rows)
+        entry["paths"].append(path)
         entry["appends"] = entry.get("appends", 0) + 1
         self._merge_newest(table)
+        return read_parquet(self.spark, rows.schema, [path])
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of a table."""

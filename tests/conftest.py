@@ -8,6 +8,9 @@ from kitroom.session import session_builder
 from tests.odd_league import odd_league
 from tests.support import SEED, write_tables
 
+# Tiny tables never repay the optimizing compiler.
+SHORT_RUN_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,6 +20,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", SHORT_RUN_JVM)
         .config("spark.buffer.pageSize", "1m")
         .getOrCreate()
     )

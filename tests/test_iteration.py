@@ -72,8 +72,8 @@ def test_a_chain_of_files_does_not_rewrite_the_claims_of_others(spark, tmp_path,
     deliveries = write_deliveries(tmp_path / "in", chain | {100: crowd, 101: crowd})
     loaded = loading.load_files(spark, deliveries, str(tmp_path / "registry"))
     assert set(values(loaded, "file_id")) == {*range(0, LINKS, 2), 100}
-    # The lines, the claims of the two passes that the crowd itself needs, and the players.
-    assert large_tables(written) <= 4
+    # The lines, and the claims of the two passes that the crowd itself needs.
+    assert large_tables(written) <= 3
 
 
 def test_graph_jobs_release_the_tables_of_earlier_passes(spark, written):

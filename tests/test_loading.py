@@ -198,7 +198,7 @@ def test_a_load_stopped_between_two_writes_resumes(spark, tmp_path, monkeypatch,
     def append_until_the_second_commit(changes, table, rows):
         if table == stop_before and len(changes.paths(PLAYERS)) == 2:
             raise ConnectionAbortedError
-        append(changes, table, rows)
+        return append(changes, table, rows)
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionAbortedError):
         patch.setattr(Transaction, "append", append_until_the_second_commit)
