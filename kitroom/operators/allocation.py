@@ -6,6 +6,7 @@ its (n+1)th free number, and whoever has *k* teammates ahead who also missed out
 free fallback number.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,7 @@ from kitroom.session import shuffle_partitions
 
 _MOST_NUMBERS_PER_POOL = max(map(len, POOLS.values())) + len(FALLBACK_NUMBERS)
 _FEWEST_LANES = 8
+_MOST_LANES_PER_QUEUE = 256
 _WHOLE_FALLBACK = f"sequence({FALLBACK_NUMBERS[0]}Y, {FALLBACK_NUMBERS[-1]}Y)"
 
 
@@ -86,21 +88,28 @@ def _form_queues(newcomers: DataFrame, order: Sequence[str], screen: bool) -> Da
 
     Each team and pool is first dealt into lanes. A player who is too late within their lane is too
     late in their team, so only the head of each lane joins the team's queue, however large the
-    team. More lanes spread it better but lengthen the queue; a lane for every fourth partition
-    keeps both small. The leading hash also makes the sorts compare numbers instead of names.
+    team. On a large cluster those heads would still make a long queue, so they pass through fewer
+    lanes once more. The leading hash also makes the sorts compare numbers instead of names.
     """
+
+    def lane_among(count: int) -> Column:
+        return F.xxhash64("equipo", "_pool", F.pmod(F.xxhash64(*order), F.lit(count)))
+
+    def screened(rows: DataFrame) -> DataFrame:
+        ahead = _count_ahead(["_lane", "equipo", "_pool"], order)
+        in_time = F.col("_in_time") & (ahead < _MOST_NUMBERS_PER_POOL)
+        return rows.repartition("_lane").withColumn("_in_time", in_time)
+
     lane_count = max(shuffle_partitions(newcomers.sparkSession) // 4, _FEWEST_LANES)
-    lane = F.pmod(F.xxhash64(*order), F.lit(lane_count))
-    lanes = newcomers.withColumn("_lane", F.xxhash64("equipo", "_pool", lane))
-    in_time = F.isnotnull("equipo") & F.isnotnull("_pool")
+    competes = F.isnotnull("equipo") & F.isnotnull("_pool")
+    lanes = newcomers.withColumns({"_lane": lane_among(lane_count), "_in_time": competes})
     if screen:
-        lanes = lanes.repartition("_lane")
-        in_time &= _count_ahead(["_lane", "equipo", "_pool"], order) < _MOST_NUMBERS_PER_POOL
-    return (
-        lanes.withColumn("_in_time", in_time)
-        .withColumn("_queue", F.expr("if(_in_time, xxhash64(equipo), _lane)"))
-        .repartition("_queue", "equipo")
-    )
+        lanes = screened(lanes)
+    if screen and lane_count > _MOST_LANES_PER_QUEUE:
+        merged = F.when(F.col("_in_time"), lane_among(math.isqrt(lane_count)))
+        lanes = screened(lanes.withColumn("_lane", F.coalesce(merged, "_lane")))
+    queues = lanes.withColumn("_queue", F.expr("if(_in_time, xxhash64(equipo), _lane)"))
+    return queues.repartition("_queue", "equipo")
 
 
 def allocate_between_requests(

@@ -56,6 +56,13 @@ def test_allocation_spreads_a_team_that_holds_every_row(spark, eligible):
         assert largest_task_share(numbered.withColumn("task", F.spark_partition_id())) < 0.5
 
 
+def test_a_second_screening_changes_no_number(spark, monkeypatch):
+    monkeypatch.setattr("kitroom.operators.allocation._MOST_LANES_PER_QUEUE", 1)
+    team = spark.range(5000).selectExpr("id AS seq", "'Pivote' AS posicion", "'Sur' AS equipo")
+    numbered = allocate(team).dropna().select("seq", "dorsal")
+    assert sorted(numbered.collect()) == list(enumerate([5, *range(13, 100)]))
+
+
 def test_a_squad_list_spreads_a_team_that_holds_every_row(spark, tmp_path):
     data_dir = write_tables(tmp_path, players=map(player, range(5000)))
     with settings(spark, NEVER_MERGE_TASKS | {MAX_GROUP_ROWS: 100}):
