@@ -108,11 +108,15 @@ def _classes(docs: DataFrame, percent: int, width: int, tile_rows: int) -> DataF
     return materialize_result(classify, docs.select(document_key(), text_or_empty()))
 
 
+def _sketch() -> Column:
+    """The number of a ``sketch``, which is one ``member`` in the band at some ``place``."""
+    return (F.col("member") * _MAX_BANDS + F.col("place")).alias("sketch")
+
+
 def _blocks(sketches: DataFrame) -> DataFrame:
-    """A row per block ``key`` of every ``sketch``, which is one ``member`` in one band."""
     return sketches.select("member", F.posexplode("bands").alias("place", "band")).select(
         "member",
-        (F.col("member") * _MAX_BANDS + F.col("place")).alias("sketch"),
+        _sketch(),
         (F.size("band.keys") - F.col("band.tolerance")).alias("must_agree"),
         F.explode("band.keys").alias("key"),
     )
@@ -135,30 +139,22 @@ def _screened(texts: DataFrame, sketcher: Sketcher, width: int) -> DataFrame:
         }
 
     sketches = _numbered(map_portions(texts, sketch, _SKETCHES))
-    sketch_number = F.col("sketch")
     unshared = (
         _blocks(sketches)
         .groupBy("key")
         .agg(F.min("sketch").alias("sketch"), F.count("*").alias("holders"))
         .where(F.col("holders") == 1)
-        .groupBy(sketch_number)
-        .count()
-        .groupBy(F.expr(f"sketch div {_MAX_BANDS}").alias("member"))
-        .agg(
-            F.map_from_entries(
-                F.collect_list(F.struct((sketch_number % _MAX_BANDS).cast("int"), "count"))
-            ).alias("unshared")
-        )
-    )
-    open_bands = F.filter(
-        "tolerances",
-        lambda tolerance, place: F.zeroifnull(F.try_element_at("unshared", place)) <= tolerance,
+        .groupBy("sketch")
+        .agg(F.count("*").alias("unshared"))
     )
+    facts = ["member", "doc", "n_shingles", "node"]
     return (
-        sketches.withColumn("tolerances", F.col("bands.tolerance"))
-        .drop("bands")
-        .join(unshared, "member", "left")
-        .select("doc", "n_shingles", "node", (F.size(open_bands) > 0).alias("may_link"))
+        sketches.select(*facts, F.posexplode_outer("bands.tolerance").alias("place", "tolerance"))
+        .select(*facts, _sketch(), "tolerance")
+        .join(unshared, "sketch", "left")
+        .groupBy(*facts)
+        .agg(F.bool_or(F.zeroifnull("unshared") <= F.col("tolerance")).alias("may_link"))
+        .drop("member")
     )
 
 

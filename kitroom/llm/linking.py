@@ -122,7 +122,7 @@ def _tile_pairs(nodes: DataFrame) -> DataFrame:
     """
     members = nodes.withColumn("group", F.explode("groups"))
     crowd = F.max(F.when(F.col("clique").isNotNull(), F.struct("load", "clique")))
-    rest = F.col("load") - F.zeroifnull("crowd.load")
+    crowd_load = F.zeroifnull("crowd.load")
     layouts = materialize(
         members.groupBy("group", "clique")
         .agg(F.sum("load").alias("load"))
@@ -132,8 +132,8 @@ def _tile_pairs(nodes: DataFrame) -> DataFrame:
         .select(
             "group",
             F.col("crowd.clique").alias("crowd"),
-            F.ceil(F.greatest(rest, F.least(rest, F.lit(1)) * _FINER)).alias("outer"),
-            F.ceil(F.zeroifnull("crowd.load")).alias("inner"),
+            _tiles_for(F.col("load") - crowd_load).alias("outer"),
+            _tiles_for(crowd_load).alias("inner"),
         )
     )
     outer, inner, draw = F.coalesce("outer", F.lit(1)), F.zeroifnull("inner"), F.xxhash64("node")
@@ -151,6 +151,10 @@ def _tile_pairs(nodes: DataFrame) -> DataFrame:
     )
 
 
+def _tiles_for(load: Column) -> Column:
+    return F.ceil(F.greatest(load, F.least(load, F.lit(1)) * _FINER))
+
+
 def _link_tiles(held: pa.RecordBatch, low: int, high: int, similarity: Similarity) -> pa.Table:
     tile, copies = held["tile"].to_numpy(), held["copies"].to_numpy()
     ours, theirs = np.flatnonzero(tile == low), np.flatnonzero(tile == high)
