@@ -84,9 +84,11 @@ def scan_secrets(
     paths = materialize(blobs.drop("text"))
     unseen = materialize(_unseen_pairs(paths, _entries(store, rules), rules))
     if not unseen.isEmpty():
-        texts = blobs.join(lookup_table(unseen.select("blob")), "blob", "left_semi")
+        texts = blobs.select("blob", "text")
+        if LEDGER in store:
+            texts = texts.join(lookup_table(unseen.select("blob")), "blob", "left_semi")
         with store.transaction() as changes:
-            changes.append(LEDGER, _scan(texts.select("blob", "text"), unseen, rules))
+            changes.append(LEDGER, _scan(texts, unseen, rules))
     release(unseen)
     return join_aggregate(paths, _findings(_entries(store, rules), rules), "blob").select(
         "path.*", F.coalesce("findings", F.array()).alias("findings")
