@@ -122,7 +122,7 @@ def _open_claims(decided: DataFrame) -> DataFrame:
     """The claims that can still change an outcome, less the units that loaded files have taken.
 
     A file loads only if it leaves enough for the open files before it, so its units can be deducted
-    for all. Only a file already short of numbers loses its names to none but earlier files.
+    for all. The exception is a file already short of numbers, whose names only earlier files take.
     """
     loads, subject = f"outcome = '{LOADED}'", "PARTITION BY refusal, subject"
     matters = f"is_open AND (outcome IS NULL OR refusal = '{DUPLICATE}')"

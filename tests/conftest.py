@@ -1,4 +1,5 @@
 from concurrent.futures import ThreadPoolExecutor
+from inspect import signature
 
 import pytest
 
@@ -21,6 +22,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", SHORT_RUN_JVM)
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.buffer.pageSize", "1m")
         .getOrCreate()
     )
@@ -54,3 +56,42 @@ def run_jobs(spark, request):
             return {name: pool.submit(result_of, name) for name in sorted(names, reverse=True)}
 
     return run
+
+
+@pytest.fixture
+def output(tmp_path):
+    return str(tmp_path / "output")
+
+
+@pytest.fixture(scope="session")
+def early_runs(spark, odd_dir, tmp_path_factory, request):
+    """Run all self-contained Spark tests side by side, each in a session and folder of its own."""
+
+    def run(test, folder):
+        given = {"spark": spark.newSession(), "odd_dir": odd_dir, "tmp_path": folder}
+        given |= {"output": str(folder / "output"), **parameters_of(test)}
+        test.function(*(given[name] for name in signature(test.function).parameters))
+
+    tests = filter(is_self_contained, request.session.items)
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {test: pool.submit(run, test, tmp_path_factory.mktemp("test")) for test in tests}
+
+
+@pytest.fixture(autouse=True)
+def report_early_run(request):
+    """Let a self-contained test end as its early run did, with the same traceback if it failed."""
+    if is_self_contained(request.node):
+        finished = request.getfixturevalue("early_runs")[request.node]
+        request.node.runtest = finished.result
+
+
+def parameters_of(test):
+    """The values that marks, as opposed to fixtures, give a test."""
+    marked = [mark.args[0] for mark in test.iter_markers("parametrize")]
+    names = [name for names in marked for name in ([names] if isinstance(names, str) else names)]
+    return {name: test.callspec.params[name] for name in names}
+
+
+def is_self_contained(test):
+    needs = set(signature(test.function).parameters).difference(parameters_of(test))
+    return {"spark"} <= needs <= {"spark", "odd_dir", "tmp_path", "output"}

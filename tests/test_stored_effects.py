@@ -14,11 +14,6 @@ from tests.model import transfers as transfer_model
 from tests.support import assert_same_rows, load_tables, player, rows_of, values, write_tables
 
 
-@pytest.fixture
-def output(tmp_path):
-    return str(tmp_path / "output")
-
-
 def numbers_in(spark, folder):
     rows = read_table(spark, folder, "shirt_numbers").collect()
     assert len(dict(rows)) == len(rows)
