@@ -13,20 +13,19 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from kitroom.llm.arrays import as_strings, offsets, portions, split_words
+from kitroom.llm.arrays import portions
 from kitroom.llm.corpus import doc_id, lookup_table, text_or_empty
+from kitroom.llm.text_encoder import TextEncoder
+from kitroom.operators.skew import estimated_bytes
 from kitroom.scratch import materialize
+from kitroom.session import shuffle_partitions
 
 _SCHEMA = "doc_id long, shard int, offset long, n_tokens long, ids array<int>"
-_PORTION_BYTES = 8 << 20
-_REMEMBERED_WORDS = 1_000_000
-_WORDS_PER_CALL = 256
-_PROBE = "It's  a test,\n\tof 12 34 spaces . . . Über\r\nall ! "
+_ORDER = ("doc_id", "tie_break")
+_PORTION_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -35,11 +34,14 @@ class TokenLayout:
 
     Attributes:
         encoding: ``dictionary`` or ``delta``. The other columns are always delta encoded.
+        shard_bytes: about how much stored input goes into one file. A shard encodes each of its
+            distinct words once, so larger shards are cheaper.
         row_group_bytes: the unit of parallel reading.
         page_bytes, page_rows: a page, the unit that the page index can skip, ends at either.
     """
 
     encoding: str = "dictionary"
+    shard_bytes: int = 48 << 20
     row_group_bytes: int = 16 << 20
     page_bytes: int = 256 << 10
     page_rows: int = 128
@@ -78,10 +80,11 @@ def write_tokens(
     A null text is empty, and so holds just the end id. Rows that share an id are all written, side
     by side and in a fixed order. Null ids come first.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
+    spark = docs.sparkSession
+    definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
 
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, written = _Encoder(definition.value), 0
+        encoder, written = TextEncoder(definition.value), 0
         for portion in portions(batches, _PORTION_BYTES):
             ids, bounds = encoder.encode(portion["text"])
             ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
@@ -96,9 +99,11 @@ def write_tokens(
             )
             written += len(ids)
 
+    shards = min(estimated_bytes(docs) // layout.shard_bytes + 1, shuffle_partitions(spark))
     (
-        docs.select(doc_id(), text_or_empty())
-        .orderBy("doc_id", F.xxhash64("text"))
+        docs.select(doc_id(), text_or_empty(), F.xxhash64(text_or_empty()).alias("tie_break"))
+        .repartitionByRange(max(shards, spark.sparkContext.defaultParallelism), *_ORDER)
+        .sortWithinPartitions(*_ORDER)
         .withColumn("shard", F.spark_partition_id())
         .mapInArrow(encode_shard, _SCHEMA)
         .write.options(**layout.writer_options())
@@ -123,64 +128,3 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     return stored.join(lookup_table(shards), "shard").select(
         "doc_id", start.alias("start"), "n_tokens", "ids"
     )
-
-
-class _Encoder:
-    """Encodes texts to one array of ids and the offsets at which each text's ids begin.
-
-    A tokenizer that splits at white space and drops it gives a word the same ids everywhere. Each
-    distinct word is then encoded once, which is several times faster than encoding whole texts.
-    """
-
-    def __init__(self, definition: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._by_word = self._drops_white_space()
-        if self._by_word:
-            self._tokenizer.add_special_tokens([" "])
-        self._forget_words()
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if not self._by_word:
-            encoded = [self._ids(text) for text in as_strings(texts)]
-            return np.concatenate(encoded), offsets([len(ids) for ids in encoded])
-        words, word_bounds = split_words(texts)
-        places = self._remember(words.dictionary)
-        encoded = self._word_ids.take(places[words.indices])
-        return encoded.values.to_numpy(), encoded.offsets.to_numpy()[word_bounds]
-
-    def _ids(self, text: str) -> np.ndarray:
-        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoding.ids, np.int32)
-
-    def _drops_white_space(self) -> bool:
-        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        by_word = np.concatenate([self._ids(word) for word in _PROBE.split()])
-        return np.array_equal(self._ids(_PROBE), by_word) and " ".join(added).split() == added
-
-    def _forget_words(self) -> None:
-        self._words = pa.array([], pa.string())
-        self._word_ids = pa.array([], pa.list_(pa.int32()))
-
-    def _remember(self, words: pa.Array) -> np.ndarray:
-        """Encode those of the distinct words that are new, and say where each one's ids are."""
-        if len(self._words) > _REMEMBERED_WORDS:
-            self._forget_words()
-        known = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[known[known >= 0]] = np.flatnonzero(known >= 0)
-        new_words = words.filter(places < 0).cast(pa.string())
-        places[places < 0] = len(self._words) + np.arange(len(new_words))
-        self._words = pa.concat_arrays([self._words, new_words])
-        self._word_ids = pa.concat_arrays([self._word_ids, *self._encode_words(new_words)])
-        return places
-
-    def _encode_words(self, words: pa.Array) -> Iterator[pa.ListArray]:
-        """Many words go into one call. The space, made a token, marks where each of them ends."""
-        space, strings = self._tokenizer.token_to_id(" "), as_strings(words)
-        for first in range(0, len(strings), _WORDS_PER_CALL):
-            ids = self._ids(" ".join(strings[first : first + _WORDS_PER_CALL]) + " ")
-            lengths = np.diff(np.flatnonzero(ids == space), prepend=-1) - 1
-            yield pa.ListArray.from_arrays(offsets(lengths), ids[ids != space])

@@ -2,13 +2,16 @@
 
 import random
 import struct
+from pathlib import Path
 from zlib import crc32
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
 from kitroom.llm.jobs import END_ID, TOKENIZER, token_report
+from kitroom.llm.text_encoder import TextEncoder
 from kitroom.llm.token_store import TokenLayout, read_tokens, tokenizer_file, write_tokens
 from tests.llm.corpora import MANY_TASKS, documents, sample_table
 from tests.support import SEED, assert_same_rows, rows_of, sample_dir, settings
@@ -41,13 +44,22 @@ def test_awkward_texts_come_back_as_if_encoded_whole(spark, tmp_path, name):
     assert_same_rows(stored, encoded_whole(rows_of(docs), name))
 
 
+def test_words_of_any_letters_and_signs_encode_as_in_a_whole_text():
+    chance, path = random.Random(SEED), tokenizer_file(TOKENIZER)
+    characters = [*map(chr, range(0x530)), *" .,;:!?'" * 30]
+    texts = ["".join(chance.choices(characters, k=50)) for _ in range(4000)]
+    ids, _ = TextEncoder(Path(path).read_text("utf-8")).encode(pa.array(texts))
+    whole = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    assert ids.tolist() == [number for encoding in whole for number in encoding.ids]
+
+
 @pytest.mark.parametrize(
     ("encoding", "stored_as"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")]
 )
 def test_files_allow_selective_reads(spark, tmp_path, encoding, stored_as):
     path = tmp_path / "store"
     docs = documents(spark, [doc["text"] for doc in sample_table("documents")])
-    layout = TokenLayout(encoding, row_group_bytes=128 << 10, page_bytes=16 << 10)
+    layout = TokenLayout(encoding, row_group_bytes=32 << 10, page_bytes=8 << 10)
     write_tokens(docs, str(path), tokenizer_file(TOKENIZER), END_ID, layout)
 
     files = [pq.read_metadata(file) for file in sorted(path.glob("*.parquet"))]
