@@ -11,8 +11,9 @@ _SPACE, _SIGN, _LOWER, _UPPER, _DIGIT = range(5)
 _LAST_CODE_POINT = 0xFFFF
 _WORD_WINDOW = (-3, -2, -1, 0, 1, 2)
 _SHAPE_WINDOW = (-2, -1, 0, 1, 2)
+_STUTTER_WINDOW = (-4, -2, -1, 1, 2, 4)
 # Texts are set apart by more border tokens than any feature looks across.
-_BORDER = "\0\0\0"
+_BORDER = "\0" * 4
 _PLACE_FACTORS = np.cumprod(np.full(64, 0x9E3779B97F4A7C15, np.uint64))
 
 _SHAPES = "sign short_number number long_number code initial capitals capitalized lower".split()
@@ -75,7 +76,7 @@ class Tokens:
         """
         word = _places_in(vocabulary, self.form)
         is_given_name = _places_in(given_names, self.form) > 0
-        echoes = np.any([self.form == np.roll(self.form, step) for step in (-2, -1, 1, 2)], axis=0)
+        echoes = sum(self.form == np.roll(self.form, step) for step in _STUTTER_WINDOW) > 1
         shape = 8 * self._shape + 4 * echoes + 2 * self._is_attached + is_given_name
         # A cue such as a title says one thing about a capitalized token and another about the rest.
         stands_out = ~np.isin(self._shape, _PLAIN)
