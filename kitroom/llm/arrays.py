@@ -5,15 +5,25 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 DOCUMENT_KEY = pa.struct({"doc_id": pa.int64(), "text_hash": pa.int32()})
 
-_PORTION_BYTES = 2 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_PORTION_BYTES = 4 << 20
 _VALUES_AT_ONCE = 4096
 
 
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Keep Arrow batches small from now on, unless the session has chosen a limit of its own.
+
+    Ten thousand texts are tens of megabytes, which a task holds several times outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _PORTION_BYTES)
+
+
 def portions(
     batches: Iterator[pa.RecordBatch], text_bytes: int = _PORTION_BYTES
 ) -> Iterator[pa.RecordBatch]:
@@ -24,6 +34,7 @@ def portions(
             (np.cumsum(sizes) - sizes) // text_bytes, return_index=True, return_counts=True
         )
         yield from map(batch.slice, firsts, counts)
+        pa.default_memory_pool().release_unused()
 
 
 def map_portions(
@@ -38,6 +49,7 @@ def map_portions(
         for portion in portions(batches, text_bytes):
             yield pa.RecordBatch.from_pydict(columns_of(portion), schema)
 
+    limit_batch_bytes(rows.sparkSession)
     return rows.mapInArrow(convert, from_arrow_schema(schema))
 
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kitroom.llm.arrays import portions
+from kitroom.llm.arrays import limit_batch_bytes, portions
 from kitroom.llm.corpus import doc_id, lookup_table, text_or_empty
 from kitroom.llm.text_encoder import TextEncoder
 from kitroom.operators.skew import estimated_bytes
@@ -25,7 +25,6 @@ from kitroom.session import shuffle_partitions
 
 _SCHEMA = "doc_id long, shard int, offset long, n_tokens long, ids array<int>"
 _ORDER = ("doc_id", "tie_break")
-_PORTION_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -85,7 +84,7 @@ def write_tokens(
 
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, written = TextEncoder(definition.value), 0
-        for portion in portions(batches, _PORTION_BYTES):
+        for portion in portions(batches):
             ids, bounds = encoder.encode(portion["text"])
             ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
             yield pa.record_batch(
@@ -99,6 +98,7 @@ def write_tokens(
             )
             written += len(ids)
 
+    limit_batch_bytes(spark)
     shards = min(estimated_bytes(docs) // layout.shard_bytes + 1, shuffle_partitions(spark))
     (
         docs.select(doc_id(), text_or_empty(), F.xxhash64(text_or_empty()).alias("tie_break"))

@@ -22,7 +22,7 @@ from kitroom.llm.abuse_lexicon import (
     fit_weights,
     terms_in,
 )
-from kitroom.llm.arrays import as_strings, map_portions
+from kitroom.llm.arrays import as_strings, limit_batch_bytes, map_portions
 from kitroom.llm.clause_grammar import ClauseGrammar
 from kitroom.llm.corpus import doc_id, lookup_table, text_or_empty
 from kitroom.scratch import materialize, scratch_scope
@@ -33,7 +33,6 @@ _COUNTS = pa.schema({"term": pa.string(), "toxic": pa.int64(), "texts": pa.int64
 _MATCHES = pa.schema(
     {"toxic": pa.bool_(), "terms": pa.list_(pa.string()), "exposures": pa.list_(pa.float64())}
 )
-_COUNTED_BYTES = 8 << 20
 
 
 def learn_lexicon(
@@ -83,6 +82,7 @@ def toxicity_score(lexicon: Mapping[str, float] = PRIOR_WEIGHTS) -> Column:
 
 def score_toxicity(docs: DataFrame, lexicon: Mapping[str, float] = PRIOR_WEIGHTS) -> DataFrame:
     """Each ``doc_id`` with its :func:`toxicity_score` as ``score``."""
+    limit_batch_bytes(docs.sparkSession)
     return docs.select(doc_id(), toxicity_score(lexicon).alias("score"))
 
 
@@ -90,6 +90,7 @@ def drop_toxic(
     docs: DataFrame, lexicon: Mapping[str, float] = PRIOR_WEIGHTS, threshold: float = THRESHOLD
 ) -> DataFrame:
     """The rows of ``docs`` that score below ``threshold``."""
+    limit_batch_bytes(docs.sparkSession)
     return docs.where(toxicity_score(lexicon) < threshold)
 
 
@@ -107,7 +108,7 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
 
     surplus = 2 * F.col("toxic") - F.col("texts")
     best = (
-        map_portions(examples, count, _COUNTS, _COUNTED_BYTES)
+        map_portions(examples, count, _COUNTS)
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts"))
         .where((F.col("toxic") >= MIN_EXAMPLES) & (surplus > 0))
