@@ -57,7 +57,7 @@ def remove_repeated_spans(
     texts = docs.select(document_key(), text_or_empty().cast("binary").alias("text"))
     spans = materialize_result(lambda rows: _spans(rows, Windows(min_length), max_bucket), texts)
     release_shuffles(docs.sparkSession)
-    marked = texts.join(spans, "doc", "left").select("doc.doc_id", "text", "spans")
+    marked = texts.join(spans.hint("merge"), "doc", "left").select("doc.doc_id", "text", "spans")
     return map_portions(marked, _cut_out, _RESULT)
 
 
@@ -70,6 +70,7 @@ def _spans(texts: DataFrame, windows: Windows, max_bucket: int) -> DataFrame:
     found, is_large = [copied], F.col("rivals") > max_bucket
     for stride in (math.isqrt(windows.leads), 1):
         contested = materialize(contested)
+        release_shuffles(texts.sparkSession)
         found.append(_sorted_repeats(contested.where(~is_large), windows))
         if contested.where(is_large).isEmpty():
             break
