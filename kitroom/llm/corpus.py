@@ -25,8 +25,12 @@ def text_or_empty() -> Column:
 
 
 def document_key() -> Column:
-    """``doc``: a join key that is never null and tells apart different texts under one id."""
-    return F.struct(doc_id(), F.hash("text").alias("text_hash")).alias("doc")
+    """``doc``: a join key that is never null and tells apart different texts under one id.
+
+    It has exactly the type that it is read back in, or a join would cast it and shuffle anew.
+    """
+    key = F.struct(doc_id(), F.hash("text"))
+    return key.cast("struct<doc_id: long, text_hash: int>").alias("doc")
 
 
 def whole_row() -> Column:

@@ -1,12 +1,14 @@
 """Source targets against repeated resharing, and the guarantees of the systematic draw."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import cycle
 
 import pytest
 
+from kitroom.llm.corpus import read_corpus_table
 from kitroom.llm.jobs import mix_report
 from kitroom.llm.mixing import mix_sources, plan_mix
 from kitroom.session import MAX_GROUP_ROWS
@@ -76,3 +78,11 @@ def test_named_weights_leave_out_the_other_sources(spark):
     rows = [(number, "one two", ["a", "b", None][number % 3]) for number in range(30)]
     mixed = mix_sources(frame(spark, DOCUMENTS, rows), {"a": 0.25, None: 0.5})
     assert Counter(row["source"] for row in rows_of(mixed)) == {"a": 10, None: 20}
+
+
+def test_the_texts_are_shuffled_only_once(spark):
+    with settings(spark, MANY_TASKS):
+        mixed = mix_sources(read_corpus_table(spark, sample_dir(), "documents"))
+        plan = mixed._jdf.queryExecution().executedPlan().toString()
+    # One exchange by document is for the texts, and the other for their numbers of copies.
+    assert len(re.findall(r"Exchange hashpartitioning\((cast\()?doc#", plan)) == 2
