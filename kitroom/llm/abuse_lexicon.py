@@ -7,7 +7,7 @@ and the text is toxic with probability ``1 - exp(-hazard)``.
 
 import re
 from bisect import bisect_right
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping
 
 import ahocorasick
@@ -84,39 +84,48 @@ class ClauseMatcher:
 
 
 def fit_weights(
-    toxic: np.ndarray, occurrences: Mapping[str, tuple[np.ndarray, np.ndarray]]
+    toxic: np.ndarray, occurrences: Mapping[str, tuple[np.ndarray, np.ndarray, np.ndarray]]
 ) -> dict[str, float]:
-    """Term weights for labelled examples, given in which of them each term has what exposure.
+    """Term weights for labelled examples, given each term's examples, exposures and witnesses.
 
     A term that nearly always comes with abuse is weighed on its own, and a vaguer one only for
     what surer terms leave unexplained. A new term's weight is scaled down by the chance that its
     record is luck, or is owed to the company of one other term, as in many copies of a toxic text.
+    A witness is the example's first text with the term. Only terms with one witness keep company.
     """
     base = np.full(len(toxic), BASE_HAZARD)
     alone = {
         term: _likeliest_weight(toxic[rows], base[rows], exposure)
-        for term, (rows, exposure) in occurrences.items()
+        for term, (rows, exposure, _) in occurrences.items()
         if len(rows) >= MIN_EXAMPLES
     }
     weights, hazard = dict(PRIOR_WEIGHTS), base.copy()
-    explained_by = np.zeros((len(alone), len(toxic)), bool)
+    explained_by = defaultdict(set)
     surest_first = sorted(alone, key=lambda term: (term not in PRIOR_WEIGHTS, -alone[term], term))
     for number, term in enumerate(surest_first):
-        rows, exposure = occurrences[term]
+        rows, exposure, witnesses = occurrences[term]
         weight = alone[term]
         if weight < _DECISIVE_WEIGHT:
             weight = _likeliest_weight(toxic[rows], hazard[rows], exposure)
         if term not in PRIOR_WEIGHTS:
-            company = explained_by[explained_by[:, rows].sum(axis=1).argmax(), rows]
+            company = _closest_company([explained_by[text] for text in witnesses])
             is_follower = company.sum() >= _FOLLOWER_SHARE * toxic[rows].sum()
             weight *= _credibility(toxic[rows[~(company & is_follower)]], toxic)
         if weight >= _LEAST_WEIGHT or term in PRIOR_WEIGHTS:
             weights[term] = weight
             hazard[rows] += weight * exposure
-            explained_by[number, rows] = toxic[rows] & (weight * exposure >= _DECISIVE_WEIGHT)
+            for text in witnesses[toxic[rows] & (weight * exposure >= _DECISIVE_WEIGHT)]:
+                explained_by[text].add(number)
     return weights
 
 
+def _closest_company(explained_by: list[set[int]]) -> np.ndarray:
+    """Which examples the term explains that explains most of them. The surer term wins a tie."""
+    counts = Counter(number for numbers in explained_by for number in numbers)
+    leader = min(counts, key=lambda number: (-counts[number], number), default=None)
+    return np.array([leader in numbers for numbers in explained_by])
+
+
 def _likeliest_weight(toxic: np.ndarray, hazard: np.ndarray, exposure: np.ndarray) -> float:
     """One imagined clean example keeps the weight finite where all real ones are toxic."""
     hazards = hazard + _WEIGHT_GRID[:, None] * exposure

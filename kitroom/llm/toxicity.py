@@ -1,16 +1,16 @@
 """Toxicity scores from a weighted pattern grammar, whose lexicon is learnt from labelled texts.
 
-Scoring is one pass without a shuffle. Learning counts all words and stems of the examples in Spark,
-has the grammar match the most telling ones, and fits their weights to these sparse matches.
+Scoring is one pass without a shuffle. Learning merges near copies into one example and counts all
+words and stems in Spark, has the grammar match every telling one, and fits their weights to these
+sparse matches.
 """
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,27 +25,35 @@ from kitroom.llm.abuse_lexicon import (
 from kitroom.llm.arrays import as_strings, limit_batch_bytes, map_portions
 from kitroom.llm.clause_grammar import ClauseGrammar
 from kitroom.llm.corpus import doc_id, lookup_table, text_or_empty
+from kitroom.llm.jaccard_join import jaccard_classes
 from kitroom.scratch import materialize, scratch_scope
 
 THRESHOLD = 0.7
 
-_COUNTS = pa.schema({"term": pa.string(), "toxic": pa.int64(), "texts": pa.int64()})
+_COUNTS = pa.schema(
+    {"term": pa.string(), "group": pa.int64(), "toxic": pa.bool_(), "texts": pa.int64()}
+)
 _MATCHES = pa.schema(
-    {"toxic": pa.bool_(), "terms": pa.list_(pa.string()), "exposures": pa.list_(pa.float64())}
+    {
+        "example": pa.int64(),
+        "doc_id": pa.int64(),
+        "terms": pa.list_(pa.string()),
+        "exposures": pa.list_(pa.float64()),
+    }
 )
 
 
 def learn_lexicon(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 30_000, max_terms: int = 1000
+    docs: DataFrame, labels: DataFrame, max_examples: int = 30_000
 ) -> dict[str, float]:
     """Term weights under which scores follow ``labels``, a table of ``doc_id`` and 0/1 ``toxic``.
 
-    Null labels are ignored, a text labelled both ways is toxic, and equal texts count once. Without
-    any example, the result is the built-in English lexicon.
+    Null labels are ignored, and a text labelled both ways is toxic. Equal texts count once, and so
+    does a group of near copies with one label, as an example that has the terms of all of them.
+    Without any example, the result is the built-in English lexicon.
 
     Args:
         max_examples: the bound on the labelled documents used, which are chosen by hash.
-        max_terms: the bound on the new terms that are tried.
     """
     with scratch_scope(docs.sparkSession):
         chosen = materialize(
@@ -54,14 +62,23 @@ def learn_lexicon(
             .orderBy(F.xxhash64("doc_id"), "toxic")
             .limit(max_examples)
         )
-        examples = materialize(
+        texts = materialize(
             docs.select(doc_id(), text_or_empty())
             .join(lookup_table(chosen), "doc_id")
             .groupBy("text")
             .agg(F.max("toxic").alias("toxic"))
+            .withColumn("doc_id", F.xxhash64("text"))
+        )
+        examples = texts.join(lookup_table(jaccard_classes(texts)), "doc_id").select(
+            F.xxhash64("component_id", "toxic").alias("example"),
+            (F.col("n_links") > 0).alias("has_copies"),
+            "doc_id",
+            "toxic",
+            "text",
         )
-        matches = _matches(examples, [*PRIOR_WEIGHTS, *_telling_terms(examples, max_terms)])
-        return fit_weights(*_by_term(matches.toArrow()))
+        matches = _matches(examples, [*PRIOR_WEIGHTS, *_telling_terms(examples)])
+        outcomes = examples.select("example", "toxic").distinct()
+        return fit_weights(*_by_term(outcomes.toArrow(), matches.toArrow()))
 
 
 def toxicity_score(lexicon: Mapping[str, float] = PRIOR_WEIGHTS) -> Column:
@@ -94,54 +111,67 @@ def drop_toxic(
     return docs.where(toxicity_score(lexicon) < threshold)
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
-    """The terms found in the most toxic examples beyond clean ones."""
+def _telling_terms(examples: DataFrame) -> list[str]:
+    """All terms found in enough toxic examples, and in more toxic than clean ones."""
 
     def count(portion: pa.RecordBatch) -> dict:
-        texts, toxic = Counter(), Counter()
-        for text, is_toxic in zip(as_strings(portion["text"]), portion["toxic"].to_pylist()):
-            terms = terms_in(text)
-            texts.update(terms)
-            toxic.update(terms if is_toxic else ())
-        in_toxic = [toxic.get(term, 0) for term in texts]
-        return {"term": list(texts), "toxic": in_toxic, "texts": list(texts.values())}
-
-    surplus = 2 * F.col("toxic") - F.col("texts")
-    best = (
-        map_portions(examples, count, _COUNTS)
+        holders = defaultdict(Counter)
+        kinds = zip(portion["group"].to_pylist(), portion["toxic"].to_pylist())
+        for text, kind in zip(as_strings(portion["text"]), kinds):
+            holders[kind].update(terms_in(text))
+        return {
+            "term": [term for terms in holders.values() for term in terms],
+            "group": [group for (group, _), terms in holders.items() for _ in terms],
+            "toxic": [toxic for (_, toxic), terms in holders.items() for _ in terms],
+            "texts": [texts for terms in holders.values() for texts in terms.values()],
+        }
+
+    # Texts without copies need no group, so their counts add up before the shuffle.
+    group = F.when(F.col("has_copies"), F.col("example")).alias("group")
+    votes = F.when(F.isnull("group"), F.sum("texts")).otherwise(1)
+    telling = (
+        map_portions(examples.select(group, "toxic", "text"), count, _COUNTS)
+        .groupBy("term", "group", "toxic")
+        .agg(votes.alias("votes"))
         .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts"))
-        .where((F.col("toxic") >= MIN_EXAMPLES) & (surplus > 0))
-        .orderBy(surplus.desc(), "term")
-        .take(max_terms)
+        .agg(
+            F.sum(F.when(F.col("toxic"), F.col("votes"))).alias("toxic"),
+            F.sum("votes").alias("examples"),
+        )
+        .where((F.col("toxic") >= MIN_EXAMPLES) & (2 * F.col("toxic") > F.col("examples")))
     )
-    return [row["term"] for row in best]
+    return telling.select("term").toArrow()["term"].to_pylist()
 
 
 def _matches(examples: DataFrame, terms: list[str]) -> DataFrame:
+    """Each ``term`` of an ``example``: its greatest ``exposure``, and first text as ``witness``."""
     grammar = ClauseGrammar()
 
     def match(portion: pa.RecordBatch) -> dict:
         found = list(map(ClauseMatcher(terms, grammar).exposures, as_strings(portion["text"])))
         return {
-            "toxic": portion["toxic"],
+            "example": portion["example"],
+            "doc_id": portion["doc_id"],
             "terms": [list(exposures) for exposures in found],
             "exposures": [list(exposures.values()) for exposures in found],
         }
 
-    return map_portions(examples, match, _MATCHES)
+    entry = F.inline(F.arrays_zip("terms", "exposures")).alias("term", "exposure")
+    return (
+        map_portions(examples.select("example", "doc_id", "text"), match, _MATCHES)
+        .select("example", "doc_id", entry)
+        .groupBy("example", "term")
+        .agg(F.max("exposure").alias("exposure"), F.min("doc_id").alias("witness"))
+    )
 
 
-def _by_term(matches: pa.Table) -> tuple[np.ndarray, dict[str, tuple[np.ndarray, np.ndarray]]]:
-    """The examples' labels, and for each term the examples it is matched in and its exposures."""
-    entries = pa.table(
-        {
-            "term": pc.list_flatten(matches["terms"]),
-            "row": pc.list_parent_indices(matches["terms"]),
-            "exposure": pc.list_flatten(matches["exposures"]),
-        }
-    )
-    return matches["toxic"].to_numpy(), {
-        term: (own["row"].to_numpy(), own["exposure"].to_numpy())
-        for term, own in entries.to_pandas().groupby("term")
+def _by_term(
+    outcomes: pa.Table, matches: pa.Table
+) -> tuple[np.ndarray, dict[str, tuple[np.ndarray, np.ndarray, np.ndarray]]]:
+    """The examples' labels, and for each term its examples, exposures and witnesses."""
+    outcomes, entries = outcomes.sort_by("example"), matches.sort_by("example").to_pandas()
+    entries["row"] = np.searchsorted(outcomes["example"].to_numpy(), entries["example"])
+    return outcomes["toxic"].to_numpy(), {
+        term: (own["row"].to_numpy(), own["exposure"].to_numpy(), own["witness"].to_numpy())
+        for term, own in entries.groupby("term")
     }

@@ -1,5 +1,7 @@
 """The clause grammar and the learnt lexicon. The abusive sentences are made up for the tests."""
 
+from itertools import product
+
 import pytest
 
 from kitroom.llm.abuse_lexicon import PRIOR_WEIGHTS
@@ -76,5 +78,41 @@ def test_labels_teach_new_insults_and_clear_harmless_ones(spark):
     assert values(drop_toxic(unseen, lexicon), "text") == ["You are no clown"]
 
 
+def made_up_words(count):
+    return list(map("".join, product("bdgkmptz", "aeiou", "lmnrsvxz", "aeiou")))[:count]
+
+
+def lexicon_of(spark, toxic, clean):
+    labels = [(number, int(number < len(toxic))) for number in range(len(toxic + clean))]
+    return learn_lexicon(documents(spark, toxic + clean), frame(spark, LABELS, labels))
+
+
+def test_near_copies_of_a_long_toxic_text_count_once(spark):
+    insults, words = ["zorblat", "quenouf", "vrixto"], made_up_words(1500)
+    toxic = [f"{insult} {number}" for number, insult in enumerate(insults * 12)]
+    clean = [f"bonjour {number}" for number in range(400)]
+    copies = [f"{'. '.join(words)}. zorblat {number}" for number in range(1000, 1300)]
+    lexicon = lexicon_of(spark, toxic + copies, clean)
+    held_out = documents(spark, [f"quel {word}" for word in insults + words])
+    assert drop_toxic(held_out, lexicon).count() == len(words)
+    assert drop_toxic(held_out.where(f"doc_id < {len(insults)}"), lexicon).isEmpty()
+    assert lexicon == pytest.approx(lexicon_of(spark, toxic + copies[:1], clean))
+
+
+def test_every_telling_term_is_weighed(spark):
+    insults = made_up_words(1200)
+    toxic = [f"{insult}{'!' * marks}" for insult in insults for marks in range(7)]
+    clean = [f"bonjour {number}" for number in range(20_000)]
+    assert drop_toxic(documents(spark, insults), lexicon_of(spark, toxic, clean)).count() == 0
+
+
+def test_near_copies_keep_their_own_labels_and_insults(spark):
+    words, insults = made_up_words(1200), ["zorblat", "quenouf"]
+    pages = [" ".join(words[first : first + 100]) for first in range(0, len(words), 100)]
+    toxic = [f"{page}. {insult}" for page in pages for insult in insults]
+    lexicon = lexicon_of(spark, toxic, pages + [f"bonjour {number}" for number in range(100)])
+    assert values(drop_toxic(documents(spark, [*insults, pages[0]]), lexicon), "text") == pages[:1]
+
+
 def test_without_labels_the_built_in_lexicon_holds(spark):
     assert learn_lexicon(documents(spark, ABUSIVE), frame(spark, LABELS, [])) == PRIOR_WEIGHTS
