@@ -1,7 +1,8 @@
 """A skip-chain conditional random field that tags names, street addresses and account numbers.
 
 Neighbouring tokens share one potential and distant tokens of the same form another, so a name that
-is plain to see once is also found where its context says nothing. The skip edges close loops, and
+is plain to see once is also found where its context says nothing. All mentions of a form in a text
+are tied to the clearest one, so none is more than one skip edge from it. The edges close loops, and
 marginals are estimated by loopy belief propagation, over many texts at once.
 """
 
@@ -16,7 +17,6 @@ from kitroom.llm.token_graph import Alphabet, Tokens, template_offsets
 LABELS = ("other", "person", "address", "account")
 
 _SWEEPS = 6
-_SKIP_HOPS_PER_SWEEP = 6
 _MIN_TEXTS_PER_WORD = 3
 _LEARNING_RATE = 0.6
 _PENALTY = 0.5
@@ -53,6 +53,35 @@ class _Edges:
         return self._beliefs[:, self._heads] / self._to_heads
 
 
+class _SkipEdges(_Edges):
+    """Edges from the mention likeliest to be personal data to all others that share its node.
+
+    Nothing is sent back. Repeats of a name are not independent evidence, and those that say next
+    to nothing would otherwise outvote its introduction, or persuade each other without one.
+    """
+
+    def __init__(self, mentions, nodes, weights: np.ndarray, beliefs: np.ndarray):
+        super().__init__(mentions, mentions, weights, beliefs)
+        self._mentions, self._nodes, self._messages = mentions, nodes, self._to_heads
+        _, self._starts, self._sizes = np.unique(nodes, return_index=True, return_counts=True)
+
+    def pass_messages(self) -> None:
+        """Find each node's clearest mention anew, and update the others' beliefs in place."""
+        own = _normalized(self._beliefs[:, self._mentions] / self._messages)
+        ranked = np.lexsort((own[0], self._nodes))
+        clearest = np.repeat(ranked[self._starts], self._sizes - 1)
+        others = np.delete(ranked, self._starts)
+        self._tails, self._heads = self._mentions[clearest], self._mentions[others]
+        self._to_heads = _normalized(self._potential.T @ own[:, clearest])
+        self._to_tails, self._messages = np.ones_like(self._to_heads), np.ones_like(own)
+        self._messages[:, others] = self._to_heads
+        self._beliefs[:, self._mentions] = own * self._messages
+
+    def vouched_for(self, labels: np.ndarray, is_sure: np.ndarray) -> np.ndarray:
+        """The tokens whose clearest mention is sure of the label that they have too."""
+        return self._heads[is_sure[self._tails] & (labels[self._tails] == labels[self._heads])]
+
+
 @dataclass(frozen=True)
 class SkipChainTagger:
     """A trained field: weights per label and feature, and per pair of labels on either edge."""
@@ -95,15 +124,17 @@ class SkipChainTagger:
     def tag(self, texts: Sequence[str], confidence: float = 0.8) -> list[list[Span]]:
         """Each text's maximal runs of tokens whose likeliest label is one kind of personal data.
 
-        A run counts if that label's marginal reaches ``confidence`` on one of its tokens.
+        A run counts if that label's marginal reaches ``confidence`` on one of its tokens, or on the
+        clearest mention of one.
         """
         tokens = Tokens(texts, self.alphabet)
-        marginals, *_ = self._infer(tokens, tokens.graph(self.vocabulary, self.given_names))
-        labels = marginals.argmax(axis=0)
+        marginals, _, skip = self._infer(tokens, tokens.graph(self.vocabulary, self.given_names))
+        labels, is_sure = marginals.argmax(axis=0), marginals.max(axis=0) >= confidence
+        is_sure[skip.vouched_for(labels, is_sure)] = True
         changes = np.flatnonzero(np.diff(labels)) + 1
         found = [[] for _ in texts]
         for first, last in zip(changes[:-1], changes[1:] - 1):
-            if labels[first] and marginals[labels[first], first : last + 1].max() >= confidence:
+            if labels[first] and is_sure[first : last + 1].any():
                 span = Span(LABELS[labels[first]], int(tokens.start[first]), int(tokens.end[last]))
                 found[tokens.text[first]].append(span)
         return found
@@ -115,9 +146,9 @@ class SkipChainTagger:
         scores[1:, tokens.form == 0] = -np.inf
         beliefs = np.exp(scores - scores.max(axis=0))
         chain = _Edges(slice(-1), slice(1, None), self.chain_weights, beliefs)
-        skip = _Edges(*skips, self.skip_weights, beliefs)
+        skip = _SkipEdges(*skips, self.skip_weights, beliefs)
         for _ in range(_SWEEPS):
-            for edges in (*[skip] * _SKIP_HOPS_PER_SWEEP, chain):
+            for edges in (skip, chain):
                 edges.pass_messages()
         return _normalized(beliefs), chain, skip
 

@@ -1,4 +1,4 @@
-"""The tokens of many texts as arrays: their features, and the skip edges between similar ones."""
+"""The tokens of many texts as arrays: their features, and which of them mention one name."""
 
 import unicodedata
 from collections.abc import Sequence
@@ -11,7 +11,7 @@ _SPACE, _SIGN, _LOWER, _UPPER, _DIGIT = range(5)
 _LAST_CODE_POINT = 0xFFFF
 _WORD_WINDOW = (-3, -2, -1, 0, 1, 2)
 _SHAPE_WINDOW = (-2, -1, 0, 1, 2)
-_STUTTER_WINDOW = (-4, -2, -1, 1, 2, 4)
+_STUTTER_WINDOW = (-2, -1, 1, 2)
 # Texts are set apart by more border tokens than any feature looks across.
 _BORDER = "\0" * 4
 _PLACE_FACTORS = np.cumprod(np.full(64, 0x9E3779B97F4A7C15, np.uint64))
@@ -69,14 +69,14 @@ class Tokens:
         self.start, self.end = starts - text_starts[self.text], ends - text_starts[self.text]
 
     def graph(self, vocabulary: np.ndarray, given_names: np.ndarray) -> tuple[list, np.ndarray]:
-        """The tokens' feature numbers, one array per template, and the two ends of the skip edges.
+        """The tokens' feature numbers, one array per template, and the mentions with their nodes.
 
-        A skip edge joins each name-like token outside the sorted ``vocabulary`` to the next one of
-        the same form in its text. Parts of mailbox names count as name-like, and stutters do not.
+        Name-like tokens outside the sorted ``vocabulary`` share a node with all others of the same
+        form in their text. Parts of mailbox names count as name-like; initials and stutters do not.
         """
         word = _places_in(vocabulary, self.form)
         is_given_name = _places_in(given_names, self.form) > 0
-        echoes = sum(self.form == np.roll(self.form, step) for step in _STUTTER_WINDOW) > 1
+        echoes = _stutters(self.form)
         shape = 8 * self._shape + 4 * echoes + 2 * self._is_attached + is_given_name
         # A cue such as a title says one thing about a capitalized token and another about the rest.
         stands_out = ~np.isin(self._shape, _PLAIN)
@@ -86,10 +86,12 @@ class Tokens:
 
         in_mailbox = np.roll(self._is_at_sign, -1) | np.roll(self._is_at_sign, -3)
         is_name_like = (np.isin(self._shape, _NAME_LIKE) | in_mailbox) & ~echoes
-        linked = np.flatnonzero(is_name_like & (word == 0) & (self.end - self.start > 2))
+        linked = np.flatnonzero(is_name_like & (word == 0) & (self.end - self.start > 1))
         linked = linked[np.argsort(self.form[linked], kind="stable")]
-        edges = np.array([linked[:-1], linked[1:]])
-        return features, edges[:, np.equal(*self.form[edges]) & np.equal(*self.text[edges])]
+        is_new = np.ones(len(linked), bool)
+        is_new[1:] = (np.diff(self.form[linked]) != 0) | (np.diff(self.text[linked]) != 0)
+        nodes = np.cumsum(is_new)
+        return features, np.array([linked, nodes])[:, np.bincount(nodes)[nodes] > 1]
 
 
 def template_offsets(vocabulary: np.ndarray) -> np.ndarray:
@@ -98,6 +100,13 @@ def template_offsets(vocabulary: np.ndarray) -> np.ndarray:
     return offsets([word_features] * len(_WORD_WINDOW) + [_SHAPE_FEATURES] * len(_SHAPE_WINDOW))
 
 
+def _stutters(forms: np.ndarray) -> np.ndarray:
+    """Which tokens lie in a run of three or more of one form, with at most one token between."""
+    repeats = {step: forms == np.roll(forms, step) for step in _STUTTER_WINDOW}
+    inside = sum(repeats.values()) > 1
+    return inside | np.any([same & np.roll(inside, step) for step, same in repeats.items()], axis=0)
+
+
 def _shapes(kinds: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     digits = np.add.reduceat(kinds == _DIGIT, starts, dtype=np.int32)
     capitals = np.add.reduceat(kinds == _UPPER, starts, dtype=np.int32)

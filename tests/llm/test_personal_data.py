@@ -6,6 +6,7 @@ from dataclasses import replace
 from hashlib import sha256
 
 import numpy as np
+import pytest
 
 from kitroom.llm.jobs import personal_data_report
 from kitroom.llm.personal_data import find_personal_data, starter_tagger, train_tagger
@@ -90,6 +91,28 @@ def test_one_clear_mention_marks_distant_similar_ones_in_that_text_only(spark):
     assert found_in(spark, texts, without_skips)[0] != names
 
 
+@pytest.mark.parametrize("name", ["Quenvale", "Li", "Wu"])
+@pytest.mark.parametrize("place", [0, 100, 200])
+def test_one_introduction_decides_two_hundred_mentions(name, place):
+    mentions = [f"Nobody had heard of {name}.", f"They liked {name} a lot."] * 100
+    person, city = (
+        " ".join([*mentions[:place], introduction, *mentions[place:]])
+        for introduction in (f"My name is {name}.", f"The city of {name} is old.")
+    )
+    everywhere = [("person", *match.span()) for match in re.finditer(name, person)]
+    assert starter_tagger().tag([person, city]) == [everywhere, []]
+
+
+def test_a_name_in_short_sentences_is_no_stutter():
+    text = "My name is Quenvale. " + "What about Quenvale? " * 200
+    assert len(starter_tagger().tag([text])[0]) == 201
+
+
+def test_a_sure_introduction_vouches_for_a_faint_mention():
+    text = "Dear Quenvale,\n And so on and so on. Quenvale was late."
+    assert len(starter_tagger().tag([text])[0]) == 2
+
+
 def test_tagged_spans_join_the_formatted_ones_without_overlap(spark):
     text = (
         "Dear Laura Brindlewick,\nSend it to 12 Harrowby Street, please. Passport number X123456789"
