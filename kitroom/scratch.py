@@ -11,7 +11,9 @@ from contextvars import ContextVar
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from kitroom.observing import write_observed
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -65,6 +67,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _stored_at(scratch_folder(rows.sparkSession, "table"), rows)
 
 
+def materialize_observed(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Materialize ``rows``, and compute aggregates of them on the way."""
+    return write_observed(rows, materialize, **aggregates)
+
+
 def materialize_result(operator: Callable[..., DataFrame], *inputs: DataFrame) -> DataFrame:
     """Materialize what an operator returns, and remove the tables that it needed on the way."""
     spark = inputs[0].sparkSession
