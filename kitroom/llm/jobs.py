@@ -8,22 +8,35 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kitroom.folders import Folder
 from kitroom.llm.boilerplate import remove_boilerplate
 from kitroom.llm.contact_patterns import PATTERN_KINDS
 from kitroom.llm.corpus import read_corpus_table
 from kitroom.llm.decontamination import find_contamination
 from kitroom.llm.embedding_dedup import embedding_classes
+from kitroom.llm.hard_negatives import mine_hard_negatives
 from kitroom.llm.jaccard_join import jaccard_classes
+from kitroom.llm.merkle_manifest import proof_digest, read_manifest, verify_copy, write_manifest
 from kitroom.llm.mixing import plan_mix
 from kitroom.llm.personal_data import find_personal_data
 from kitroom.llm.repeated_spans import remove_repeated_spans
 from kitroom.llm.secret_scan import BASE_RULES, scan_secrets
+from kitroom.llm.starter_urls import starter_urls
 from kitroom.llm.token_store import read_tokens, tokenizer_file, write_tokens
 from kitroom.llm.toxicity import THRESHOLD, learn_lexicon, score_toxicity
+from kitroom.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls, train_url_model
 from kitroom.scratch import output_folder
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
+URL_RULES = (
+    UrlRule(ALLOW, "org", "/"),
+    UrlRule(BLOCK, "example.org", "/es/"),
+    UrlRule(BLOCK, "example.org", "/en/1"),
+    UrlRule(ALLOW, "com", "/fr/"),
+    UrlRule(BLOCK, "com", "/de/"),
+)
+IDS_PER_ANCHOR = 100
 
 
 def boilerplate_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +104,44 @@ def embedding_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_classes(read_corpus_table(spark, data_dir, "embeddings"))
 
 
+def manifest_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the corpus's Merkle manifest, and list each document's leaf, roots and proof."""
+    return write_manifest(_documents(spark, data_dir), output_folder(spark, output)).proofs()
+
+
+def manifest_audit(spark: SparkSession, data_dir: str, manifest_dir: str) -> DataFrame:
+    """Check, document by document, a copy of a corpus against the manifest of the original."""
+    manifest = read_manifest(spark, manifest_dir)
+    return audit_summary(verify_copy(manifest, _documents(spark, data_dir)))
+
+
+def url_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked, by a rule or else by the classifier.
+
+    The classifier learns from the folder's ``url_labels``, or without them from the starter table.
+    """
+    has_own = Folder(spark, data_dir).has("url_labels.parquet")
+    labelled = read_corpus_table(spark, data_dir, "url_labels") if has_own else starter_urls(spark)
+    pages = read_corpus_table(spark, data_dir, "pages")
+    return judge_urls(pages, train_url_model(labelled), URL_RULES)
+
+
+def hard_negative_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training triplets for every hundredth vector."""
+    return training_triplets(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def training_triplets(vectors: DataFrame) -> DataFrame:
+    """Five positives with five hard negatives each, for the ids that are multiples of 100."""
+    return mine_hard_negatives(vectors, F.col("vec_id") % IDS_PER_ANCHOR == 0)
+
+
+def audit_summary(verified: DataFrame) -> DataFrame:
+    """The result of ``verify_copy`` with a digest in place of each proof."""
+    proof = proof_digest(F.col("proof")).alias("proof_sha256")
+    return verified.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")
+
+
 def lexicon_for(docs: DataFrame, data_dir: str) -> dict[str, float]:
     """A toxicity lexicon from two thirds of the folder's labels. The rest are left to test it."""
     labels = read_corpus_table(docs.sparkSession, data_dir, "labels")
