@@ -13,7 +13,9 @@ records are linked if one of these holds:
 No rule links records whose heights clearly differ, and a placeholder is no previous team.
 
 Each rule is a *match key* of two hashes. Records with the same key and height are linked to the
-least of them, never to each other, and a person is a connected component of the links.
+least of them, never to each other. A person is a connected component of the links, under one
+cannot-link constraint: no chain of small steps may join records whose heights clearly differ. A
+component that spans too much is cut into bands of heights, and only links within a band count.
 """
 
 from itertools import combinations
@@ -24,7 +26,8 @@ from pyspark.sql import functions as F
 from kitroom.functions.names import club_of, fold, without_character
 from kitroom.operators.components import connected_components
 from kitroom.operators.skew import join_aggregate
-from kitroom.scratch import materialize
+from kitroom.schema import HEIGHT
+from kitroom.scratch import materialize, materialize_observed
 
 _PROFILE = ("posicion", "edad", "altura", "fichado")
 _TRAITS = (*_PROFILE, "previous_club")
@@ -43,8 +46,8 @@ def resolve_identities(records: DataFrame) -> DataFrame:
     described = materialize(records.withColumn("words", F.sort_array(words)))
     named = described.where(F.size("words") > 0)
     keys = materialize(_same_name_keys(named).unionByName(_slip_keys(named)))
-    links = _links(keys).where("a != b").distinct()
-    persons = connected_components(materialize(links)).withColumnRenamed("node", "record_id")
+    links = materialize(_links(keys).where("a != b").distinct())
+    persons = _constrained_components(links).withColumnRenamed("node", "record_id")
     return described.join(persons, "record_id", "left").select(
         *records.columns,
         F.coalesce("component", "record_id").alias("person_id"),
@@ -52,6 +55,47 @@ def resolve_identities(records: DataFrame) -> DataFrame:
     )
 
 
+def _constrained_components(links: DataFrame) -> DataFrame:
+    """Components of links ``(a, b)`` with their ends' ``heights``, each within the tolerance."""
+    loose = materialize(connected_components(links))
+    placed = links.join(loose.selectExpr("node AS a", "component"), "a")
+    too_wide, seen = materialize_observed(_height_bands(placed), components=F.count("*"))
+    if not seen["components"]:
+        return loose
+    in_band = "array_min(heights) >= band[0] AND array_max(heights) <= band[1]"
+    allowed = F.expr(f"heights IS NULL OR exists(bands, band -> {in_band})")
+    kept = placed.join(too_wide, "component").where(allowed).select("a", "b")
+    whole = loose.join(too_wide, "component", "left_anti")
+    return whole.unionByName(connected_components(materialize(kept)))
+
+
+def _height_bands(links: DataFrame) -> DataFrame:
+    """The ``bands``, each a least and a greatest height, of every component that needs several.
+
+    The best attested height goes first, and each joins the first band that can still take it. So
+    the cuts fall between persons, rather than through the measurements of one. A component has no
+    more heights than the type has values.
+    """
+    widened = "array(least(band[0], next.height), greatest(band[1], next.height))"
+    fitting = f"transform(bands, band -> {widened}[1] - {widened}[0] <= {_HEIGHT_TOLERANCE})"
+    bands = f"""
+        aggregate(heights, CAST(array() AS array<array<{HEIGHT.simpleString()}>>), (bands, next) ->
+          if(array_contains({fitting}, true),
+             transform(bands, (band, n) ->
+               if(n + 1 = array_position({fitting}, true), {widened}, band)),
+             array_append(bands, array(next.height, next.height))))
+    """
+    return (
+        links.select("component", F.explode("heights").alias("height"))
+        .groupBy("component", "height")
+        .agg((-F.count("*")).alias("rank"))
+        .groupBy("component")
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "height"))).alias("heights"))
+        .selectExpr("component", f"{bands} AS bands")
+        .where(F.size("bands") > 1)
+    )
+
+
 def _links(keys: DataFrame) -> DataFrame:
     """Link each record to the leader of every height that is near its own under one of its keys.
 
@@ -78,7 +122,8 @@ def _links(keys: DataFrame) -> DataFrame:
         .groupBy("a")
         .agg(F.max_by("b", merit).alias("b"))
     )
-    return offers.where("altura IS NOT NULL").select("a", "b").unionByName(unmeasured)
+    measured = offers.dropna().select("a", "b", F.array("altura", "height").alias("heights"))
+    return measured.unionByName(unmeasured, allowMissingColumns=True)
 
 
 def _key(rule: int, *values: str) -> str:

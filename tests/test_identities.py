@@ -84,3 +84,21 @@ def test_namesakes_of_clearly_different_height_stay_apart(spark, tmp_path):
     resolved = resolve_player_identities(spark, write_tables(tmp_path, player_inserts=inserts))
     persons = values(resolved, "person_id", order="record_id")
     assert persons == [f"player_inserts:{seq}" for seq in (1, 1, 3, 3, 5, 6, 7)]
+
+
+def test_a_chain_of_small_steps_joins_no_clearly_different_heights(spark, tmp_path):
+    chain = [("Juan Perez", height) for height in range(160, 201, 4)]
+    pair = [("Ana Prado", height) for height in (170, 172, 172, 172, 174, 178, 180, 180, 180)]
+    bearers = [*chain, *pair, ("ANA  PRADO", 171), ("Ana Prado", None)]
+    inserts = [
+        player(seq, nombre=name, altura=height and Decimal(height) / 100, sent_at=SENT)
+        for seq, (name, height) in enumerate(bearers)
+    ]
+    resolved = resolve_player_identities(spark, write_tables(tmp_path, player_inserts=inserts))
+    persons = [
+        [bearers[int(row["record_id"].partition(":")[2])] for row in records]
+        for records in grouped(rows_of(resolved), "person_id").values()
+    ]
+    heights = [sorted({height for _, height in person if height}) for person in persons]
+    assert all(own[-1] - own[0] <= 4 for own in heights)
+    assert len(heights) == 6 + 2 and [170, 171, 172, 174] in heights and [178, 180] in heights
