@@ -37,6 +37,14 @@ def free_in_range(numbers: range, held: str = "held") -> Column:
     return _not_in(f"sequence({numbers[0]}, {numbers[-1]})", held)
 
 
+def count_free(numbers: range, held: str = "held") -> Column:
+    """How many numbers of a range are not in the set ``held``, without listing them."""
+    high, low = divmod(sum(1 << number for number in numbers), 1 << 64)
+    signed_low = low - (low >> 63 << 64)
+    taken = f"bit_count({held}.low & {signed_low}L) + bit_count({held}.high & {high}L)"
+    return F.expr(f"{len(numbers)} - nvl({taken}, 0)")
+
+
 def free_in_pool(pool: str, held: str = "held") -> Column:
     """The numbers of a pool that are not in the set ``held``, best first."""
     return _not_in(f"{NUMBERS_BY_POOL}[{pool}]", held)

@@ -5,18 +5,18 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kitroom.functions.number_sets import free_in_range
+from kitroom.functions.number_sets import count_free
 from kitroom.functions.positions import pool_of
 from kitroom.functions.rules import PLAYER_RULES, breaks_any
 from kitroom.league import FALLBACK_NUMBERS
 from kitroom.operators.allocation import allocate, allocate_between_requests, closed_pools
-from kitroom.operators.skew import join_aggregate
+from kitroom.operators.skew import join_aggregate, matching
 from kitroom.operators.squads import held_numbers, with_numbers
-from kitroom.operators.validation import with_name_clashes
 from kitroom.schema import PLAYER_COLUMNS
-from kitroom.scratch import materialize, release
+from kitroom.scratch import materialize, materialize_observed, release
 
 _CANDIDATE = ("seq", "nombre", "equipo", "posicion")
+_TURN = ("seq = nvl(first_seq, seq) AS takes", "seq < last_seq AS has_next")
 _DETAILS = [column for column in PLAYER_COLUMNS if column != "nombre"]
 
 
@@ -40,10 +40,15 @@ def insert_outcomes(
     """
     invalid = breaks_any(PLAYER_RULES)
     valid = inserts.where(~invalid).select(*_CANDIDATE)
-    candidates = with_name_clashes(valid, players, ["seq"]).where("NOT is_stored")
-    candidates = materialize(candidates.select(*_CANDIDATE, "is_contested"))
-
-    decided = join_aggregate(candidates, _storing_inserts(candidates, held, requests), "nombre")
+    tight = materialize(_tight_teams(valid, held, requests))
+    candidates, seen = materialize_observed(
+        _candidates(valid, players, tight), unsure=F.count_if(F.expr("is_contested AND is_live"))
+    )
+    decided = candidates.withColumn("stored_seq", F.col("sure_seq"))
+    if seen["unsure"]:
+        winners = _storing_inserts(candidates.where("is_live"), tight, requests)
+        decided = join_aggregate(candidates, winners, "nombre")
+        decided = decided.withColumn("stored_seq", F.coalesce("won_seq", "sure_seq"))
     numbered = _numbered(decided, held, F.expr("NOT is_contested OR seq = stored_seq"), requests)
     outcome = F.expr("if(seq > stored_seq, 'duplicate', nvl2(dorsal, 'stored', 'no_number'))")
     refusal = F.when(invalid, "invalid").otherwise("duplicate")
@@ -60,42 +65,66 @@ def _numbered(
     return allocate_between_requests(rows, held, takes, requests)
 
 
-def _storing_inserts(
-    candidates: DataFrame, held: DataFrame, requests: DataFrame | None
-) -> DataFrame:
-    """For each name with several inserts, the ``stored_seq`` of the one that gets a number.
+def _candidates(valid: DataFrame, players: DataFrame, tight: DataFrame) -> DataFrame:
+    """The inserts of names that are not stored, with what their name's other inserts mean for them.
+
+    For a name that ``is_contested``, ``sure_seq`` is its first insert into a team that cannot run
+    out. An insert ``is_live`` if it comes before that and its team can.
+    """
+    placed = valid.join(tight.selectExpr("equipo", "true AS is_tight"), "equipo", "left")
+    stored = matching(players.selectExpr("nombre", "true AS is_stored"), valid, "nombre")
+    clashes = (
+        placed.unionByName(stored, allowMissingColumns=True)
+        .groupBy("nombre")
+        .agg(
+            F.min("seq").alias("first_seq"),
+            F.max("seq").alias("last_seq"),
+            F.expr("min(if(is_tight, NULL, seq)) AS sure_seq"),
+            F.bool_or("is_stored").alias("is_stored"),
+        )
+        .where("is_stored OR first_seq < last_seq")
+    )
+    return (
+        join_aggregate(placed, clashes, "nombre")
+        .where("is_stored IS NULL")
+        .selectExpr(
+            *_CANDIDATE,
+            *_TURN,
+            "sure_seq",
+            "first_seq IS NOT NULL AS is_contested",
+            "is_tight IS NOT NULL AND nvl(seq < sure_seq, true) AS is_live",
+        )
+    )
+
+
+def _storing_inserts(live: DataFrame, tight: DataFrame, requests: DataFrame | None) -> DataFrame:
+    """For each contested name that gets a number in a tight team, that insert's ``won_seq``.
 
     An insert that finds no number frees its name for a later one, perhaps in another team, where
     that one may in turn displace somebody. This is deferred acceptance: each name's first insert
     takes, and whenever it is left without a number the next one that could get one does. More
     takers only ever leave fewer numbers, so no refusal is ever revised.
 
-    Only teams that can run out take part. Each pass drops the inserts that are too late, and the
-    teams in which no insert is waiting for its turn.
+    Each pass drops the inserts that are too late, and the teams in which none waits for its turn.
     """
-    tight = materialize(_tight_teams(candidates, held, requests))
-    settled = [_first_per_name(candidates.join(tight, "equipo", "left_anti"))]
-    live = join_aggregate(candidates.join(tight, "equipo", "left_semi"), settled[0], "nombre")
-    live = live.where("stored_seq IS NULL OR seq < stored_seq").select(candidates.columns)
-    live = _with_turns(materialize(live))
+    displaced = F.count_if(F.expr("takes AND has_next AND dorsal IS NULL"))
+    winners = []
     while True:
-        numbered = materialize(_numbered(live, tight, F.col("takes"), requests))
-        in_time = materialize(_with_turns(_in_time(numbered, tight)))
-        release(numbered)
-        waiting = in_time.where("NOT has_number")
-        if waiting.where("takes").isEmpty():
-            settled.append(_first_per_name(in_time))
+        numbered = _numbered(live, tight, F.col("takes"), requests)
+        numbered, seen = materialize_observed(numbered, displaced=displaced)
+        if not seen["displaced"]:
             break
-        settled.append(_first_per_name(in_time.join(waiting, "equipo", "left_anti")))
-        live = in_time.join(waiting, "equipo", "left_semi").drop("has_number")
-        live = live.join(settled[-1], "nombre", "left_anti")
-    per_name = reduce(DataFrame.unionByName, settled).groupBy("nombre")
-    return per_name.agg(F.min("stored_seq").alias("stored_seq"))
+        in_time = materialize(_with_open_teams(_in_time(numbered, tight)))
+        release(numbered)
+        winners.append(in_time.where("NOT is_open"))
+        live = _next_turns(in_time)
+    winners.append(numbered.where("is_contested AND takes AND dorsal IS NOT NULL"))
+    return reduce(DataFrame.union, (won.selectExpr("nombre", "seq AS won_seq") for won in winners))
 
 
-def _tight_teams(candidates: DataFrame, held: DataFrame, requests: DataFrame | None) -> DataFrame:
+def _tight_teams(inserts: DataFrame, held: DataFrame, requests: DataFrame | None) -> DataFrame:
     """The teams with more comers than free fallback numbers, and the numbers they hold."""
-    comers = candidates.select("equipo")
+    comers = inserts.select("equipo")
     if requests is not None:
         comers = comers.unionByName(requests.select("equipo"))
     return (
@@ -103,19 +132,34 @@ def _tight_teams(candidates: DataFrame, held: DataFrame, requests: DataFrame | N
         .groupBy("equipo")
         .count()
         .join(held, "equipo", "left")
-        .where(F.col("count") > F.size(free_in_range(FALLBACK_NUMBERS)))
+        .where(F.col("count") > count_free(FALLBACK_NUMBERS))
         .select("equipo", "held")
     )
 
 
-def _first_per_name(rows: DataFrame) -> DataFrame:
-    return rows.where("is_contested").groupBy("nombre").agg(F.min("seq").alias("stored_seq"))
+def _with_open_teams(in_time: DataFrame) -> DataFrame:
+    """Add whether an insert is waiting in the team. Of other teams, only contested names stay."""
+    waiting = in_time.where("NOT has_number").select("equipo").distinct()
+    flagged = join_aggregate(in_time, waiting.withColumn("is_open", F.lit(True)), "equipo")
+    return flagged.fillna({"is_open": False}).where("is_open OR is_contested")
 
 
-def _with_turns(rows: DataFrame) -> DataFrame:
-    """Add whether the insert ``takes``, being the first of its name among these."""
-    firsts = join_aggregate(rows, _first_per_name(rows), "nombre")
-    return firsts.selectExpr(*rows.columns, "seq = nvl(stored_seq, seq) AS takes")
+def _next_turns(in_time: DataFrame) -> DataFrame:
+    """The inserts of open teams whose name has not won elsewhere. Each name's first takes."""
+    turns = (
+        in_time.where("is_contested")
+        .groupBy("nombre")
+        .agg(
+            F.min("seq").alias("first_seq"),
+            F.max("seq").alias("last_seq"),
+            F.bool_and("is_open").alias("is_unsettled"),
+        )
+    )
+    return (
+        join_aggregate(in_time.where("is_open"), turns, "nombre")
+        .where("is_unsettled IS NOT FALSE")
+        .selectExpr(*_CANDIDATE, *_TURN, "is_contested")
+    )
 
 
 def _in_time(numbered: DataFrame, held: DataFrame) -> DataFrame:
