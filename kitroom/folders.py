@@ -22,6 +22,16 @@ class Folder:
         """Whether the folder has an entry of this name."""
         return self._files.exists(self._child(name))
 
+    def subfolders(self) -> list[str]:
+        """The names of the folders directly in this one, in order."""
+        entries = self._files.listStatus(self._location) if self.has(".") else ()
+        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
+    def usage(self) -> tuple[int, int]:
+        """How many files and bytes lie in the folder, at any depth."""
+        summary = self._files.getContentSummary(self._location)
+        return summary.getFileCount(), summary.getLength()
+
     def last_number(self, name_of: Callable[[int], str]) -> int:
         """How far entries numbered from 1 without gaps go, found without listing thousands."""
 

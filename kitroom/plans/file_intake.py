@@ -17,7 +17,7 @@ from kitroom.operators.quoted_lines import join_quoted_lines
 from kitroom.operators.records import HEADER_LINE, RECORD_ORDER, check_lines
 from kitroom.scratch import materialize, materialize_result, scratch_scope
 from kitroom.sources.deliveries import DeliveryFolder, with_ordinals
-from kitroom.sources.registry import Registry
+from kitroom.sources.registry import Registry, extent_of
 from kitroom.sources.store import Transaction
 
 DELIVERIES = "deliveries"
@@ -137,7 +137,7 @@ def new_portions(
     portions = sorted(portions.collect())
     is_cut = len(portions) > 1
     if is_cut:
-        registry.keep_worn_numbers()
+        registry.lay_out()
     scanned = folder.scan() if is_cut or landed is None else landed
     for number, last_attempt, first, last, oldest in portions:
         wanted = F.unix_micros("modified") >= oldest
@@ -186,8 +186,10 @@ def _new_attempts(registry: Registry, files: DataFrame, options: LoadOptions) ->
 def _take_in(registry: Registry, changes: Transaction, portion: Portion) -> None:
     records = portion.records(lambda lines: check_lines(lines).drop("line", "malformed", "failed"))
     held = registry.held_by_teams_of(records)
-    files = materialize_result(file_outcomes, records, registry.players(), held)
+    players = registry.players_among(records.select("nombre"))
+    files = materialize_result(file_outcomes, records, players, held)
     loaded = records_of(files.where(F.col("outcome") == LOADED), records)
     numbered = allocate(loaded, RECORD_ORDER, held, all_fit=True)
-    registry.add_players(changes, numbered, RECORD_ORDER, among=records)
+    extent = records.agg(extent_of(RECORD_ORDER)).first()[0]
+    registry.add_players(changes, numbered, RECORD_ORDER, extent)
     portion.enter(changes, files)

@@ -4,7 +4,7 @@ Each checks one batch against the registry as last committed, and adds both what
 what it refuses to the transaction ``changes``.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from kitroom.league import NO_NUMBER_MESSAGE, NUMBER_TAKEN_MESSAGE
@@ -12,8 +12,8 @@ from kitroom.operators.both_feeds import outcomes_in_time_order
 from kitroom.operators.inserts import insert_outcomes
 from kitroom.operators.number_requests import request_facts, request_outcomes
 from kitroom.operators.squads import with_numbers
-from kitroom.scratch import materialize_result
-from kitroom.sources.registry import NUMBERS, PLAYERS, Registry
+from kitroom.scratch import materialize_result, materialize_result_observed
+from kitroom.sources.registry import NUMBERS, PLAYERS, Registry, extent_of
 from kitroom.sources.store import Transaction
 
 REFUSED_INSERTS = "refused_inserts"
@@ -24,10 +24,11 @@ def take_in_inserts(registry: Registry, changes: Transaction, inserts: DataFrame
     """Check, number and store single players. Returns each insert with its outcome."""
 
     def judge(rows: DataFrame) -> DataFrame:
-        return insert_outcomes(rows, registry.players(), registry.held_by_teams_of(rows))
+        players = registry.players_among(rows.select("nombre"))
+        return insert_outcomes(rows, players, registry.held_by_teams_of(rows))
 
-    decided = materialize_result(judge, inserts)
-    _store_inserts(registry, changes, decided)
+    decided, seen = materialize_result_observed(judge, inserts, extent=extent_of(["seq"]))
+    _store_inserts(registry, changes, decided, seen["extent"])
     return decided
 
 
@@ -35,7 +36,8 @@ def take_in_requests(registry: Registry, changes: Transaction, requests: DataFra
     """Check and store outside shirt numbers. Returns each request with its team and outcome."""
 
     def judge(rows: DataFrame) -> DataFrame:
-        return request_outcomes(request_facts(rows, *_stored_state(registry)))
+        state = _stored_state(registry, rows.select("jugador"))
+        return request_outcomes(request_facts(rows, *state))
 
     decided = materialize_result(judge, requests)
     _store_requests(registry, changes, decided)
@@ -48,12 +50,14 @@ def take_in_both(
     """Apply both feeds in the order of sending. Returns the rows of each with their outcomes."""
 
     def judge(*feeds: DataFrame) -> DataFrame:
-        return outcomes_in_time_order(*feeds, *_stored_state(registry))
+        names = inserts.select("nombre").union(requests.select("jugador"))
+        return outcomes_in_time_order(*feeds, *_stored_state(registry, names))
 
-    decided, is_request = materialize_result(judge, inserts, requests), F.col("is_request")
+    decided, seen = materialize_result_observed(judge, inserts, requests, extent=extent_of(["seq"]))
+    is_request = F.col("is_request")
     as_inserts = decided.where(~is_request).select(*inserts.columns, "outcome", "dorsal")
     as_requests = decided.where(is_request).select(*requests.columns, "equipo", "outcome")
-    _store_inserts(registry, changes, as_inserts)
+    _store_inserts(registry, changes, as_inserts, seen["extent"])
     _store_requests(registry, changes, as_requests)
     return as_inserts, as_requests
 
@@ -80,14 +84,16 @@ def past_requests(registry: Registry) -> DataFrame:
     return stored.unionByName(refused.select(stored.columns))
 
 
-def _stored_state(registry: Registry) -> tuple:
-    return registry.players(), registry.numbers(), registry.worn_in_teams_of
+def _stored_state(registry: Registry, names: DataFrame) -> tuple:
+    return *registry.search(names, PLAYERS, NUMBERS), registry.worn_in_teams_of
 
 
-def _store_inserts(registry: Registry, changes: Transaction, decided: DataFrame) -> None:
+def _store_inserts(
+    registry: Registry, changes: Transaction, decided: DataFrame, extent: Row
+) -> None:
     is_stored = F.col("outcome") == "stored"
     stored = decided.where(is_stored).withColumn("insert_seq", F.col("seq"))
-    registry.add_players(changes, stored, ["insert_seq"])
+    registry.add_players(changes, stored, ["insert_seq"], extent)
     message = _message("no_number", NO_NUMBER_MESSAGE, "nombre", "equipo")
     changes.append(REFUSED_INSERTS, decided.where(~is_stored).drop("dorsal").select("*", message))
 

@@ -200,7 +200,8 @@ def load_all_or_nothing(
 def _outcomes_as_one_load(registry: Registry, portion: Portion, claims_name: Column) -> DataFrame:
     records = portion.records(check_lines)
     held = registry.held_by_teams_of(records)
-    return materialize(record_outcomes(records, registry.players(), held, claims_name))
+    players = registry.players_among(records.select("nombre"))
+    return materialize(record_outcomes(records, players, held, claims_name))
 
 
 def _per_file(records: DataFrame, outcome: str) -> DataFrame:

@@ -8,6 +8,7 @@ import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -80,6 +81,16 @@ def materialize_result(operator: Callable[..., DataFrame], *inputs: DataFrame) -
         return _stored_at(path, operator(*inputs))
 
 
+def materialize_result_observed(
+    operator: Callable[..., DataFrame], /, *inputs: DataFrame, **aggregates: Column
+) -> tuple[DataFrame, dict]:
+    """The same, with aggregates of the result that are computed on the way."""
+    spark = inputs[0].sparkSession
+    write = partial(_stored_at, scratch_folder(spark, "table"))
+    with scratch_scope(spark):
+        return write_observed(operator(*inputs), write, **aggregates)
+
+
 def release(*tables: DataFrame) -> None:
     """Remove materialized tables that nothing will read again. Other DataFrames are ignored."""
     for table in tables:

@@ -3,7 +3,16 @@
 from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.kitroom.maxGroupRows"
-_DEFAULT_MAX_GROUP_ROWS = 50_000
+MAX_LOOKUP_KEYS = "spark.kitroom.maxLookupKeys"
+RETAINED_COMMITS = "spark.kitroom.retainedCommits"
+ROWS_PER_BUCKET = "spark.kitroom.rowsPerBucket"
+
+_DEFAULTS = {
+    MAX_GROUP_ROWS: 50_000,
+    MAX_LOOKUP_KEYS: 1000,
+    RETAINED_COMMITS: 3,
+    ROWS_PER_BUCKET: 2_000_000,
+}
 
 
 def session_builder(app_name: str = "kitroom") -> SparkSession.Builder:
@@ -31,9 +40,28 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def max_group_rows(spark: SparkSession) -> int:
     """The size above which one team, name or file is spread over several tasks."""
-    return int(spark.conf.get(MAX_GROUP_ROWS, str(_DEFAULT_MAX_GROUP_ROWS)))
+    return _setting(spark, MAX_GROUP_ROWS)
+
+
+def max_lookup_keys(spark: SparkSession) -> int:
+    """Up to how many names or teams are looked up page by page, rather than by a scan."""
+    return _setting(spark, MAX_LOOKUP_KEYS)
+
+
+def retained_commits(spark: SparkSession) -> int:
+    """How many of a store's latest commits stay readable."""
+    return _setting(spark, RETAINED_COMMITS)
+
+
+def rows_per_bucket(spark: SparkSession) -> int:
+    """The most rows that a bucket is given when a table is laid out by key."""
+    return _setting(spark, ROWS_PER_BUCKET)
 
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that the session allows a join to broadcast; negative if none."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _setting(spark: SparkSession, name: str) -> int:
+    return int(spark.conf.get(name, str(_DEFAULTS[name])))

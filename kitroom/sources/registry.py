@@ -1,38 +1,57 @@
-"""The registry: the player table and the number table, kept in step in one store."""
+"""The registry: the player table and the number table, kept in step in one store.
 
-from collections.abc import Sequence
+Both are laid out alike by name, so they join without a shuffle, and a third table has the numbers
+worn in each team, laid out by team. A small batch therefore finds all that it must be checked
+against in a few pages, however large the registry is.
+"""
+
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from math import prod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructType
 
 from kitroom.operators.skew import matching
-from kitroom.operators.squads import as_number_table, held_numbers, worn_numbers
+from kitroom.operators.squads import as_number_table, held_numbers, with_numbers, worn_numbers
 from kitroom.schema import TABLES, columns
-from kitroom.scratch import materialize
-from kitroom.sources.store import Store, Transaction, read_parquet
+from kitroom.scratch import materialize, materialize_observed
+from kitroom.sources.layout import KeyLayout, buckets_for
+from kitroom.sources.store import Snapshot, Store, Transaction, read_parquet
 from kitroom.sources.tables import table_paths
 
 PLAYERS = "players"
 NUMBERS = "shirt_numbers"
-_WORN = "worn_numbers"
+WORN = "worn_numbers"
+
 _LAST_SEQ = "last_seq"
+_MOST_PLAYERS = "most_players"
 _WIDEST_SPAN = 2**48
+# The registry is laid out anew once it needs so many times its buckets.
+_OUTGROWN = 4
 
+_KEYS = {PLAYERS: "nombre", NUMBERS: "jugador", WORN: "equipo"}
 # Beyond the declared columns, each row records where it came from; null for the opening rows.
 _ORIGINS = {
     PLAYERS: columns(attempt=LongType(), line_no=LongType(), insert_seq=LongType()),
     NUMBERS: columns(request_seq=LongType()),
 }
 _SCHEMAS = {table: StructType([*TABLES[table], *origin]) for table, origin in _ORIGINS.items()}
+_SCHEMAS[WORN] = columns(equipo=StringType(), dorsal=IntegerType(), holders=LongType())
+
+
+def extent_of(order: Sequence[str]) -> Column:
+    """The aggregate that ``add_players`` needs: the count, and the bounds of each order column."""
+    bounds = (F.array(F.min(name), F.max(name)) for name in order)
+    return F.struct(F.count("*").alias("rows"), F.array(*bounds).alias("bounds"))
 
 
 class Registry(Store):
-    """A store with the two registry tables, which are created if they are not there yet.
+    """A store with the registry's tables, which are created if they are not there yet.
 
-    They start empty, or from those in the data folder ``start_from``, which is read in place and
-    never changed.
+    They start empty, or from those in the data folder ``start_from``. That is never changed, and is
+    read in place until :meth:`lay_out` is called, which a single large batch would not repay.
     """
 
     def __init__(self, spark: SparkSession, path: str, start_from: str | None = None):
@@ -40,9 +59,19 @@ class Registry(Store):
         if PLAYERS in self:
             return
         with self.transaction() as changes:
-            for table, schema in _SCHEMAS.items():
+            for table in _ORIGINS:
                 opening = table_paths(spark, start_from, table) if start_from else []
-                changes.create(table, schema, opening)
+                changes.create(table, _SCHEMAS[table], opening)
+            if not start_from:
+                _lay_out(changes, rows=0)
+
+    @contextmanager
+    def transaction(self) -> Iterator[Transaction]:
+        """Like the store's, and the teams' numbers are right again by the time it commits."""
+        with super().transaction() as changes:
+            yield changes
+            if changes.layout(PLAYERS) and WORN not in changes:
+                _index_teams(changes)
 
     def players(self) -> DataFrame:
         """All stored players."""
@@ -54,13 +83,16 @@ class Registry(Store):
 
     def written(self, table: str) -> DataFrame:
         """The rows of one of the two tables that were written here, as opposed to read in place."""
-        own = [path for path in self.paths(table) if path.startswith(f"{self.path}/{table}/")]
-        return read_parquet(self.spark, _SCHEMAS[table], own)
+        return self._scan(table, _own_paths(self, table)).select(_SCHEMAS[table].names)
+
+    def players_among(self, names: DataFrame) -> DataFrame:
+        """A part of the players that has everyone named in the one column of ``names``."""
+        return self.search(names, PLAYERS)[0]
 
     def worn_in_teams_of(self, rows: DataFrame) -> DataFrame:
         """The numbers worn in the teams that occur in ``rows``, as in ``squads.worn_numbers``."""
-        if _WORN in self:
-            return matching(self.read(_WORN), rows, "equipo")
+        if WORN in self:
+            return matching(self.search(rows.select("equipo"), WORN)[0], rows, "equipo")
         return worn_numbers(matching(self.players(), rows, "equipo"), self.numbers())
 
     def held_by_teams_of(self, rows: DataFrame) -> DataFrame:
@@ -70,61 +102,129 @@ class Registry(Store):
             return read_parquet(self.spark, held.schema, [])
         return materialize(held)
 
-    def keep_worn_numbers(self) -> None:
-        """Keep each team's numbers as a table from now on, so that no commit joins for them."""
-        if _WORN not in self:
-            worn = worn_numbers(self.players(), self.numbers()).groupBy("equipo", "dorsal")
-            self.save(_WORN, worn.agg(F.sum("holders").alias("holders")))
+    def lay_out(self) -> None:
+        """Copy the opening tables in, laid out by key, unless that has been done."""
+        if not self.layout(PLAYERS):
+            with self.transaction() as changes:
+                _lay_out_by_size(changes)
+
+    def compact(self) -> None:
+        """Rewrite every table as one folder, all in one commit. No row changes."""
+        with self.transaction() as changes:
+            for table in changes.tables():
+                if table not in _KEYS and len(changes.paths(table)) > 1:
+                    changes.compact(table)
+            _lay_out_by_size(changes)
 
     def add_players(
         self,
         changes: Transaction,
         numbered: DataFrame,
         order: Sequence[str],
-        among: DataFrame | None = None,
+        extent: Row | None = None,
     ) -> None:
         """Append players and their ``dorsal`` to both tables, after all others and in ``order``.
 
-        Given a stored table that they are ``among``, the players are computed only once.
+        Given the :func:`extent_of` any rows that include them, the players are computed only once.
         """
+        extent = extent or numbered.agg(extent_of(order)).first()[0]
+        _make_room(changes, extent["rows"])
         last_seq = changes.mark(_LAST_SEQ)
-        if last_seq is None and self.paths(PLAYERS):
-            last_seq = self.players().agg(F.max("seq")).first()[0]
-        last_seq = last_seq or 0
-        arrivals, span = _with_arrival_offsets(numbered, order, among or numbered)
+        if last_seq is None:
+            last_seq = _greatest_seq(changes)
+        arrivals, span = _with_arrival_offsets(numbered, order, extent["bounds"])
         arrivals = arrivals.withColumn("seq", F.col("seq") + (last_seq + 1))
-        written = changes.append(PLAYERS, _conformed(arrivals, PLAYERS, "dorsal"))
+        changes.append(PLAYERS, _conformed(arrivals, PLAYERS, "dorsal"))
         changes.set_mark(_LAST_SEQ, last_seq + span)
-        self.add_numbers(changes, as_number_table(written, "equipo"))
+        self.add_numbers(changes, as_number_table(changes.last_appended(), "equipo"))
 
     def add_numbers(self, changes: Transaction, numbers: DataFrame) -> None:
         """Append ``(jugador, dorsal)`` rows, which must come with the player's ``equipo``."""
         changes.append(NUMBERS, _conformed(numbers, NUMBERS))
-        if _WORN in changes:
-            worn = numbers.selectExpr("equipo", "dorsal", "1L AS holders")
-            changes.append(_WORN, worn.where(F.isnotnull("equipo")))
+        if WORN in changes:
+            changes.append(WORN, _holders(numbers))
 
     def rewrite(self, changes: Transaction, table: str, rows: DataFrame) -> None:
         """Replace all rows of one of the two tables."""
-        changes.create(table, _SCHEMAS[table])
+        changes.create(table, _SCHEMAS[table], layout=changes.layout(table))
         changes.append(table, _conformed(rows, table))
-        changes.drop(_WORN)
+        changes.drop(WORN)
+
+
+def open_registry(spark: SparkSession, path: str) -> Registry:
+    """The registry in a folder. Unlike ``Registry``, this never creates one."""
+    if PLAYERS not in Store(spark, path):
+        raise FileNotFoundError(f"There is no registry in {path}")
+    return Registry(spark, path)
+
+
+def _own_paths(tables: Snapshot, table: str) -> list[str]:
+    return [path for path in tables.paths(table) if path.startswith(f"{tables.path}/{table}/")]
+
+
+def _greatest_seq(tables: Snapshot) -> int:
+    latest = tables.read(PLAYERS).select("seq").orderBy(F.desc("seq")).first()
+    return latest and latest["seq"] or 0
+
+
+def _lay_out_by_size(changes: Transaction) -> None:
+    rows, last_seq = changes.read(PLAYERS).agg(F.count("*"), F.max("seq")).first()
+    changes.set_mark(_LAST_SEQ, last_seq or 0)
+    _lay_out(changes, rows)
+
+
+def _lay_out(changes: Transaction, rows: int) -> None:
+    """Rewrite players and numbers in the buckets that suit so many rows."""
+    spark = changes.spark
+    for table in _ORIGINS:
+        paths, own = changes.paths(table), _own_paths(changes, table)
+        layout = KeyLayout(_KEYS[table], buckets_for(spark, rows))
+        changes.create(table, _SCHEMAS[table], layout=layout)
+        if paths:
+            opening = read_parquet(spark, TABLES[table], [p for p in paths if p not in own])
+            written = read_parquet(spark, _SCHEMAS[table], own)
+            changes.append(table, written.unionByName(opening, allowMissingColumns=True))
+    changes.set_mark(_MOST_PLAYERS, rows)
+    changes.drop(WORN)
+
+
+def _make_room(changes: Transaction, more_rows: int) -> None:
+    """Add buckets before a write needs them. They multiply, so a row is seldom rewritten."""
+    if layout := changes.layout(PLAYERS):
+        rows = changes.mark(_MOST_PLAYERS) + more_rows
+        changes.set_mark(_MOST_PLAYERS, rows)
+        if buckets_for(changes.spark, rows) >= _OUTGROWN * layout.buckets:
+            _lay_out(changes, rows)
+
+
+def _index_teams(changes: Transaction) -> None:
+    layout = KeyLayout(_KEYS[WORN], changes.layout(PLAYERS).buckets)
+    changes.create(WORN, _SCHEMAS[WORN], layout=layout)
+    if changes.paths(NUMBERS):
+        numbered = with_numbers(changes.read(PLAYERS), changes.read(NUMBERS), "inner")
+        changes.append(WORN, _holders(numbered))
+
+
+def _holders(numbered: DataFrame) -> DataFrame:
+    """Counted, a team of any size has no more rows than there are numbers."""
+    in_teams = numbered.where(F.isnotnull("equipo"))
+    return in_teams.groupBy("equipo", "dorsal").agg(F.count("*").alias("holders"))
 
 
 def _with_arrival_offsets(
-    rows: DataFrame, order: Sequence[str], among: DataFrame
+    rows: DataFrame, order: Sequence[str], bounds: Sequence[Sequence[int | None]]
 ) -> tuple[DataFrame, int]:
     """Set ``seq`` to distinct values from 0 that rise with ``order``, and return a bound on them.
 
     Gaps are allowed, so the integer columns can be read as the digits of one number, which takes
     no shuffle. Only values too far apart for that are sorted.
     """
-    bounds = among.agg(*(F.struct(F.min(name), F.max(name)) for name in order)).first()
     digits = {name: range(low or 0, (high or 0) + 1) for name, (low, high) in zip(order, bounds)}
     span = prod(values.stop - values.start for values in digits.values())
     if span > _WIDEST_SPAN:
-        rows = materialize(rows.orderBy(*order).withColumn("seq", F.monotonically_increasing_id()))
-        return rows, (rows.agg(F.max("seq")).first()[0] or 0) + 1
+        ranked = rows.orderBy(*order).withColumn("seq", F.monotonically_increasing_id())
+        ranked, seen = materialize_observed(ranked, last=F.zeroifnull(F.max("seq")))
+        return ranked, seen["last"] + 1
     offset = F.lit(0)
     for name, values in digits.items():
         offset = offset * len(values) + (F.col(name) - values.start)

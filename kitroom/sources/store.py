@@ -2,14 +2,18 @@
 
 Every write goes to a new subfolder that no reader knows of. A transaction ends by publishing one
 small manifest that lists the subfolders of every table, and readers go by the latest manifest.
-Work that stopped halfway is therefore never seen, and nothing is ever overwritten or removed.
-Appends are merged as they pile up, so a table lists few subfolders however long a stream runs.
+Work that stopped halfway is therefore never seen, and nothing is ever overwritten. Appends are
+merged as they pile up, so a table lists few subfolders however long a stream runs, and a run
+removes those of its own that have failed or have been superseded for a few commits.
 """
 
 import json
+import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
+from dataclasses import asdict
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +22,15 @@ from pyspark.sql.types import StructType
 
 from kitroom.folders import Folder
 from kitroom.operators.skew import matching
+from kitroom.session import retained_commits
+from kitroom.sources.layout import SLOT, KeyLayout
+from kitroom.sources.retention import OwnFolders
+
+LIVE, LEFTOVER, PENDING = "live", "leftover", "pending"
 
 _VERSION = "_version"
 _MERGE_FAN_IN = 8
+_SUBFOLDER = re.compile(r"(\d{8,})-[0-9a-f]{32}")
 
 
 def read_parquet(spark: SparkSession, schema: StructType | str, paths: Sequence[str]) -> DataFrame:
@@ -30,6 +40,16 @@ def read_parquet(spark: SparkSession, schema: StructType | str, paths: Sequence[
     return spark.read.schema(schema).parquet(*paths)
 
 
+class StoredFolder(NamedTuple):
+    """A table's subfolder. One that is ``pending`` belongs to a commit that may yet be made."""
+
+    table: str
+    path: str
+    state: str
+    files: int
+    bytes: int
+
+
 class Snapshot:
     """The tables that one manifest lists."""
 
@@ -37,6 +57,7 @@ class Snapshot:
         self.spark = spark
         self.path = path
         self.manifest = manifest
+        self._own = OwnFolders(spark, path)
 
     @property
     def version(self) -> int:
@@ -46,10 +67,23 @@ class Snapshot:
     def __contains__(self, table: str) -> bool:
         return table in self.manifest["tables"]
 
+    def tables(self) -> list[str]:
+        """The names of all tables."""
+        return list(self.manifest["tables"])
+
     def paths(self, table: str) -> list[str]:
         """Where a table's Parquet data lies."""
         return list(self.manifest["tables"][table]["paths"])
 
+    def schema(self, table: str) -> StructType:
+        """The columns of a table's files."""
+        return StructType.fromJson(self.manifest["tables"][table]["schema"])
+
+    def layout(self, table: str) -> KeyLayout | None:
+        """How a table is laid out, if it is by key."""
+        layout = self.manifest["tables"].get(table, {}).get("layout")
+        return layout and KeyLayout(**layout)
+
     def mark(self, name: str) -> int | None:
         """The last number set under this name."""
         return self.manifest["marks"].get(name)
@@ -68,11 +102,30 @@ class Snapshot:
         if table not in self and if_new is not None:
             return read_parquet(self.spark, if_new, [])
         entry = self.manifest["tables"][table]
-        rows = read_parquet(self.spark, StructType.fromJson(entry["schema"]), entry["paths"])
+        rows = self._scan(table, entry["paths"]).drop(SLOT)
         if only is not None:
             rows = matching(rows, only, *only.columns)
         return _latest(rows, entry["key"]).drop(_VERSION) if "key" in entry else rows
 
+    def search(self, keys: DataFrame, *tables: str) -> list[DataFrame]:
+        """Of tables that are laid out alike, the parts that can hold the one column of ``keys``.
+
+        A part has every row with such a key, and perhaps others; without a layout it has all.
+        """
+        layout = self.layout(tables[0])
+        if not layout or not all(map(self.paths, tables)):
+            return [self.read(table) for table in tables]
+        may_hold = layout.may_hold(keys)
+        return [self._scan(table, self.paths(table)).where(may_hold).drop(SLOT) for table in tables]
+
+    def _scan(self, table: str, paths: list[str], schema: StructType | None = None) -> DataFrame:
+        layout = self.layout(table)
+        read = layout.read if layout and paths else read_parquet
+        return read(self.spark, schema or self.schema(table), paths)
+
+    def _live_paths(self) -> set[str]:
+        return {path for table in self.tables() for path in self.paths(table)}
+
 
 class Transaction(Snapshot):
     """Changes to the tables of a store. It reads its own writes, which nobody else sees yet."""
@@ -80,24 +133,37 @@ class Transaction(Snapshot):
     def __init__(self, start: Snapshot):
         super().__init__(start.spark, start.path, deepcopy(start.manifest))
         self.manifest["version"] += 1
-
-    def create(self, table: str, schema: StructType, paths: Sequence[str] = ()) -> None:
-        """Start a table, empty or from Parquet data that stays where it is and is only read."""
-        self.manifest["tables"][table] = {"schema": schema.jsonValue(), "paths": list(paths)}
-
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table, creating it if need be, and return them as read from there."""
+        self._made: list[str] = []
+        self._appended: tuple[str, list[str], StructType] | None = None
+
+    def create(
+        self,
+        table: str,
+        schema: StructType,
+        paths: Sequence[str] = (),
+        layout: KeyLayout | None = None,
+    ) -> None:
+        """Start a table: from Parquet data that stays where it is, or empty and with any layout."""
+        entry = {"schema": schema.jsonValue(), "paths": list(paths)}
+        self.manifest["tables"][table] = entry | ({"layout": asdict(layout)} if layout else {})
+
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Add rows to a table, creating it if need be."""
         if table not in self:
             self.create(table, rows.schema)
-        entry, path = self.manifest["tables"][table], self._written(table, rows)
-        entry["paths"].append(path)
+        entry = self.manifest["tables"][table]
+        entry["paths"].append(self._written(table, rows))
         entry["appends"] = entry.get("appends", 0) + 1
+        self._appended = table, entry["paths"][-1:], rows.schema
         self._merge_newest(table)
-        return read_parquet(self.spark, rows.schema, [path])
+
+    def last_appended(self) -> DataFrame:
+        """The rows of the latest append as read from their files, with all columns they had."""
+        return self._scan(*self._appended).drop(SLOT)
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of a table."""
-        self.drop(table)
+        """Make ``rows`` the whole content of a table, which keeps its layout."""
+        self.create(table, rows.schema, layout=self.layout(table))
         self.append(table, rows)
 
     def upsert(self, table: str, rows: DataFrame, key: str) -> None:
@@ -110,24 +176,34 @@ class Transaction(Snapshot):
 
     def compact(self, table: str) -> None:
         """Rewrite a table that many small commits have fragmented. Its rows stay the same."""
-        rows, key = self.read(table).hint("rebalance"), self.manifest["tables"][table].get("key")
-        self.drop(table)
+        rows, key = self.read(table), self.manifest["tables"][table].get("key")
+        rows = rows if self.layout(table) else rows.hint("rebalance")
         if key is None:
-            self.append(table, rows)
+            self.replace(table, rows)
         else:
+            self.drop(table)
             self.upsert(table, rows, key)
 
     def drop(self, table: str) -> None:
-        """Take a table out of the store, if it is there. Its files stay."""
+        """Take a table out of the store, if it is there."""
         self.manifest["tables"].pop(table, None)
 
     def set_mark(self, name: str, value: int | None) -> None:
         """Commit a number along with the data, such as the last batch applied."""
         self.manifest["marks"][name] = value
 
+    def roll_back(self) -> None:
+        """Remove what this transaction has written."""
+        self._own.remove(self._made)
+
     def _written(self, table: str, rows: DataFrame) -> str:
         path = f"{self.path}/{table}/{self.version:08d}-{uuid4().hex}"
-        rows.write.parquet(path)
+        self._own.add(path, after_commit=self.version - 1)
+        self._made.append(path)
+        if layout := self.layout(table):
+            layout.write(rows, path)
+        else:
+            rows.write.parquet(path)
         return path
 
     def _merge_newest(self, table: str) -> None:
@@ -140,10 +216,18 @@ class Transaction(Snapshot):
         while appends % _MERGE_FAN_IN == 0:
             appends, newest = appends // _MERGE_FAN_IN, newest + _MERGE_FAN_IN - 1
         if newest > 1:
-            schema, paths = StructType.fromJson(entry["schema"]), entry["paths"]
-            rows = read_parquet(self.spark, schema, paths[-newest:])
-            rows = _latest(rows, entry["key"]) if "key" in entry else rows.hint("rebalance")
-            paths[-newest:] = [self._written(table, rows)]
+            paths = self._without_bulk(entry["paths"][-newest:])
+            rows = read_parquet(self.spark, self.schema(table), paths)
+            if "key" in entry:
+                rows = _latest(rows, entry["key"])
+            elif not self.layout(table):
+                rows = rows.hint("rebalance")
+            entry["paths"][-len(paths) :] = [self._written(table, rows)]
+
+    def _without_bulk(self, paths: list[str]) -> list[str]:
+        """Leave out an oldest folder that dwarfs the rest, lest a trickle rewrite a bulk load."""
+        oldest, *rest = (Folder(self.spark, path).usage()[1] for path in paths)
+        return paths[1:] if oldest > _MERGE_FAN_IN * sum(rest) else paths
 
 
 class Store(Snapshot):
@@ -158,15 +242,24 @@ class Store(Snapshot):
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
-        """Commit the block's changes if it ends normally.
+        """Commit the block's changes if it ends normally, and remove its files if it fails.
 
         If another writer has committed in the meantime, this raises ``FileExistsError`` and
         changes nothing.
         """
         changes = Transaction(self)
-        yield changes
-        self._manifests.publish_text(_manifest_name(changes.version), json.dumps(changes.manifest))
+        name = _manifest_name(changes.version)
+        try:
+            yield changes
+            if self._manifests.has(name):
+                raise FileExistsError(f"Another writer has made commit {name} of {self.path}")
+        except Exception:
+            changes.roll_back()
+            raise
+        # An error from here on may come after the commit took effect, so nothing is rolled back.
+        self._manifests.publish_text(name, json.dumps(changes.manifest))
         self.manifest = changes.manifest
+        self._own.expire(self._live_paths(), self.version, retained_commits(self.spark))
 
     def save(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace one table in a commit of its own, and read it from there."""
@@ -174,6 +267,29 @@ class Store(Snapshot):
             changes.replace(table, rows)
         return self.read(table)
 
+    def folders(self) -> list[StoredFolder]:
+        """Every table's subfolders, judged by nothing but the latest manifest and their names."""
+        listed = [
+            (table, name, int(numbered[1]))
+            for table in Folder(self.spark, self.path).subfolders()
+            for name in Folder(self.spark, f"{self.path}/{table}").subfolders()
+            if (numbered := _SUBFOLDER.fullmatch(name))
+        ]
+        latest = Store(self.spark, self.path)
+        live_names = {path.rpartition("/")[2] for path in latest._live_paths()}
+
+        def described(table: str, name: str, version: int) -> StoredFolder:
+            path = f"{self.path}/{table}/{name}"
+            unlisted = PENDING if version > latest.version else LEFTOVER
+            state = LIVE if name in live_names else unlisted
+            return StoredFolder(table, path, state, *Folder(self.spark, path).usage())
+
+        return [described(*entry) for entry in listed]
+
+    def sweep(self) -> None:
+        """Remove at once all leftovers that this run has made, even if a reader still has them."""
+        self._own.remove(folder.path for folder in self.folders() if folder.state == LEFTOVER)
+
 
 def _manifest_name(version: int) -> str:
     return f"{version:08d}.json"

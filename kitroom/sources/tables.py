@@ -8,15 +8,21 @@ from kitroom.sources.store import Store, read_parquet
 
 def table_paths(spark: SparkSession, data_dir: str, table: str) -> list[str]:
     """Where a table lies: in ``<table>.parquet``, unless an earlier job has stored it here."""
-    store = Store(spark, data_dir)
-    return store.paths(table) if table in store else [f"{store.path}/{table}.parquet"]
+    return _paths_in(Store(spark, data_dir), table)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One input table under its declared schema."""
-    return read_parquet(spark, TABLES[table], table_paths(spark, data_dir, table))
+    """One input table under its declared schema, and bucketed if a registry has laid it out."""
+    store = Store(spark, data_dir)
+    if store.layout(table):
+        return store.read(table).select(TABLES[table].names)
+    return read_parquet(spark, TABLES[table], _paths_in(store, table))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
     """Several input tables, in the order named."""
     return [read_table(spark, data_dir, table) for table in tables]
+
+
+def _paths_in(store: Store, table: str) -> list[str]:
+    return store.paths(table) if table in store else [f"{store.path}/{table}.parquet"]

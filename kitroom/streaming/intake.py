@@ -1,7 +1,8 @@
 """Streams into the registry.
 
 The stored tables are their state: names are unique across all teams, numbers within each, and
-neither ever expires. A new registry starts from the tables of ``data_dir``, or else empty.
+neither ever expires. A new registry starts from the tables of ``data_dir``, or else empty. It is
+laid out by key once, so that a small batch reads only the pages of its own names and teams.
 """
 
 from functools import partial
@@ -27,7 +28,7 @@ from kitroom.streaming.runner import for_each_batch, inbox_reader, read_feed, ru
 
 def _open_registry(spark: SparkSession, output: str, data_dir: str | None) -> Registry:
     registry = Registry(spark, output, data_dir)
-    registry.keep_worn_numbers()
+    registry.lay_out()
     return registry
 
 

@@ -24,6 +24,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.extraJavaOptions", SHORT_RUN_JVM)
         .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.buffer.pageSize", "1m")
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

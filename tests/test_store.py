@@ -3,11 +3,13 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from kitroom.schema import TABLES
 from kitroom.scratch import (
     CHECKPOINT_DIR,
     materialize,
+    materialize_observed,
     materialize_result,
     scratch_folder,
     scratch_scope,
@@ -68,6 +70,43 @@ def test_many_small_commits_leave_few_folders_and_the_same_rows(spark, tmp_path,
     assert values(store.read("latest"), "id") == list(range(13, 20))
 
 
+def test_a_trickle_of_commits_does_not_rewrite_a_bulk_load(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    store.save("log", spark.range(100_000))
+    bulk = store.paths("log")
+    for number in range(1, 9):
+        with store.transaction() as changes:
+            changes.append("log", spark.range(-number, 1 - number, numPartitions=1))
+    assert store.paths("log")[:1] == bulk and len(store.paths("log")) == 3
+    assert store.read("log").distinct().count() == store.read("log").count() == 100_008
+
+
+def test_superseded_folders_go_once_no_retained_commit_lists_them(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    versions = [store.save("table", spark.range(size)) for size in range(1, 11)]
+    assert [folder.state for folder in store.folders()] == ["leftover", "leftover", "live"]
+    assert [rows.count() for rows in versions[-3:]] == [8, 9, 10]
+
+
+def test_failed_and_refused_transactions_leave_no_files(spark, tmp_path):
+    quick, slow = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
+    quick.save("table", spark.range(1))
+    with pytest.raises(FileExistsError):
+        slow.save("table", spark.range(5))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        quick.save("table", spark.range(5).selectExpr("1 / id AS inverse"))
+    assert [folder.state for folder in quick.folders() if folder.files] == ["live"]
+
+
+@pytest.mark.parametrize("patience", [30, 0])
+def test_observed_aggregates_are_right_even_if_their_event_is_lost(spark, monkeypatch, patience):
+    monkeypatch.setattr("kitroom.observing._PATIENCE_SECONDS", patience)
+    aggregates = {"rows": F.count("*"), "last": F.max("id")}
+    assert materialize_observed(spark.range(5), **aggregates)[1] == {"rows": 5, "last": 4}
+    nothing = spark.range(5).join(spark.range(5).where("id < 0").distinct(), "id")
+    assert materialize_observed(nothing, **aggregates)[1] == {"rows": 0, "last": None}
+
+
 @pytest.mark.parametrize("arrivals", [[-5, 0, 7], [-(2**63), 0, 2**63 - 1]])
 def test_new_players_come_after_stored_ones_in_their_order_of_arrival(spark, tmp_path, arrivals):
     registry = Registry(spark, str(tmp_path))
