@@ -14,6 +14,7 @@ from kitroom.plans import (
     feeds,
     insights,
     loading,
+    lookups,
     numbering,
     reporting,
     team_report,
@@ -34,7 +35,7 @@ _OPTION_KINDS = {int: {"type": int}, int | None: {"type": int}, bool: {"action":
 
 def jobs() -> dict[str, Job]:
     """Every job of the registry by name."""
-    return jobs_in(*_BATCH, *_STREAMING, upkeep)
+    return jobs_in(*_BATCH, *_STREAMING, lookups, upkeep)
 
 
 def jobs_in(*modules: ModuleType) -> dict[str, Job]:

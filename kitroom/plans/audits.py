@@ -9,6 +9,7 @@ from kitroom.functions.rules import PLAYER_RULES
 from kitroom.operators import spellings, validation
 from kitroom.operators.identities import resolve_identities
 from kitroom.operators.records import convert_lines, is_record
+from kitroom.operators.scouting import reconcile
 from kitroom.operators.skew import spread
 from kitroom.operators.typos import with_suggestions
 from kitroom.schema import PLAYER_COLUMNS
@@ -97,6 +98,15 @@ def resolve_player_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reconcile_scout_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolve each scout report to a stored player, and show where it disagrees with the registry.
+
+    A report fits a player of any team whose folded name is within two edits, whose age is within a
+    year and height within 2 cm, and whose foot is the same. Unknown values prevent no fit.
+    """
+    return reconcile(*map(spread, read_tables(spark, data_dir, "scout_reports", "players")))
+
+
 def _as_records(rows: DataFrame, source: str, *key: str) -> DataFrame:
     return rows.select(
         F.lit(source).alias("source"),

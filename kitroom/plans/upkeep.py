@@ -1,12 +1,23 @@
 """Jobs that move or tidy a registry without changing what it says."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from kitroom.operators.batches import batch_starts, cut_at
 from kitroom.operators.skew import spread
-from kitroom.scratch import output_folder
+from kitroom.operators.squads import with_numbers
+from kitroom.scratch import materialize, output_folder, scratch_scope
 from kitroom.sources.exports import next_edition, read_players_csv, write_players_csv
-from kitroom.sources.store import Store
-from kitroom.sources.tables import read_table
+from kitroom.sources.registry import PLAYERS, Registry, extent_of, open_registry
+from kitroom.sources.store import LEFTOVER, Store, StoredFolder
+from kitroom.sources.tables import read_table, read_tables
+
+logger = logging.getLogger(__name__)
+
+_IMPORTED = "imported_up_to_seq"
+_FOLDERS = "table_name string, path string, state string, files bigint, bytes bigint"
 
 
 def csv_multiline_round_trip(
@@ -23,4 +34,67 @@ def compact_table(spark: SparkSession, store_dir: str, table: str) -> DataFrame:
     store = Store(spark, store_dir)
     with store.transaction() as changes:
         changes.compact(table)
+    store.sweep()
     return store.read(table)
+
+
+def import_registry(spark: SparkSession, source: str, output: str, commits: int = 1) -> DataFrame:
+    """Copy the players of a data folder, with their numbers, into a registry laid out by key.
+
+    They are stored in so many commits of rising ``seq``, and a second run takes only those beyond
+    the last commit. Numbers that name no player are left out. Returns all stored players.
+    """
+    registry = Registry(spark, output)
+    players, numbers = read_tables(spark, source, "players", "shirt_numbers")
+    if (imported := registry.mark(_IMPORTED)) is not None:
+        players = players.where(F.col("seq") > imported)
+    elif registry.paths(PLAYERS):
+        raise FileExistsError(f"{registry.path} already has players, and an import checks no names")
+    with scratch_scope(spark):
+        numbered = materialize(with_numbers(players, numbers))
+        for batch in cut_at(numbered, "seq", batch_starts(numbered, "seq", commits)):
+            extent = batch.agg(extent_of(["seq"])).first()[0]
+            if extent["rows"]:
+                with registry.transaction() as changes:
+                    registry.add_players(changes, batch, ["seq"], extent)
+                    changes.set_mark(_IMPORTED, max(*extent["bounds"]))
+    return with_numbers(*read_tables(spark, output, "players", "shirt_numbers"))
+
+
+def compact_registry(spark: SparkSession, registry_dir: str) -> DataFrame:
+    """Merge each table of a registry into one folder, and report files and bytes before and after.
+
+    All tables change in one commit and nothing is removed before it, so the registry is whole
+    wherever this stops. Leftovers of this run are then removed. Those of other runs stay, count as
+    ``bytes_left_over``, and are listed by ``list_stored_folders``.
+    """
+    registry = open_registry(spark, registry_dir)
+    before = registry.folders()
+    registry.compact()
+    registry.sweep()
+    after = registry.folders()
+    logger.info("Compacted %d files of %d bytes to %d of %d", *_usage(before), *_usage(after))
+
+    def report(table: str) -> tuple:
+        old, new = ([own for own in listed if own.table == table] for listed in (before, after))
+        left_over = sum(folder.bytes for folder in new if folder.state == LEFTOVER)
+        return table, *_usage(old), *_usage(new), left_over
+
+    return spark.createDataFrame(
+        [report(table) for table in sorted({folder.table for folder in before + after})],
+        """table_name string, files_before bigint, bytes_before bigint,
+           files_after bigint, bytes_after bigint, bytes_left_over bigint""",
+    )
+
+
+def list_stored_folders(spark: SparkSession, store_dir: str) -> DataFrame:
+    """List an output's subfolders as ``live``, ``leftover`` or ``pending``, with their sizes.
+
+    A leftover is superseded, or was never committed and no longer can be; it is safe to delete once
+    its readers have finished. A pending folder may belong to a writer that is still at work.
+    """
+    return spark.createDataFrame(list(map(tuple, Store(spark, store_dir).folders())), _FOLDERS)
+
+
+def _usage(folders: list[StoredFolder]) -> tuple[int, int]:
+    return sum(folder.files for folder in folders), sum(folder.bytes for folder in folders)

@@ -40,6 +40,7 @@ _FEED_TYPES = {"seq": LongType(), "sent_at": TimestampNTZType()}
 
 TABLES = {
     "players": columns(**PLAYER_TYPES, seq=LongType()),
+    "scout_reports": columns(seq=LongType(), **PLAYER_TYPES),
     "shirt_numbers": columns(jugador=StringType(), dorsal=IntegerType()),
     "roster_lines": columns(file_id=LongType(), line_no=LongType(), line=StringType()),
     "player_inserts": columns(**_FEED_TYPES, **PLAYER_TYPES),

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import timedelta
+from decimal import Decimal
 from os.path import commonprefix
 from unicodedata import category, normalize
 
@@ -124,6 +125,58 @@ def suggest_player_matches(tables):
         yield {"jugador": name, "n_rows": count, "candidates": len(near), "suggestion": least}
 
 
+def within_edits(one, other, edits):
+    if abs(len(one) - len(other)) > edits:
+        return False
+    shared = len(commonprefix([one, other]))
+    one, other = one[shared:], other[shared:]
+    ways = ((one[1:], other), (one, other[1:]), (one[1:], other[1:]))
+    return not (one and other) or any(within_edits(*way, edits - 1) for way in ways)
+
+
+def _known(row):
+    broken = {column for _, column in broken_rules(row)}
+    return {name: row[name] for name in COLUMNS if row[name] is not None and name not in broken}
+
+
+def _traits_fit(one, other):
+    def are_near(name, tolerance):
+        return name not in one or name not in other or abs(one[name] - other[name]) <= tolerance
+
+    feet = {side["pie"] for side in (one, other) if "pie" in side}
+    return are_near("edad", 1) and are_near("altura", Decimal("0.02")) and len(feet) < 2
+
+
+def reconcile_scout_reports(tables):
+    stored = [(fold(row["nombre"]), _known(row), row) for row in tables["players"]]
+    for report in tables["scout_reports"]:
+        name, known = fold(report["nombre"] or ""), _known(report)
+        alike = [(own, row) for own, traits, row in stored if own and _traits_fit(known, traits)]
+        rings = ([row for own, row in alike if within_edits(name, own, n)] for n in range(3))
+        nearest = next(filter(None, rings), []) if name else []
+        result = pick(report, "seq", "nombre", outcome="new", jugador=None, differs=None)
+        if not name:
+            result["outcome"] = "no_name"
+        elif len(nearest) == 1:
+            differs = [column for column, value in known.items() if value != nearest[0][column]]
+            result |= {"outcome": "matched", "jugador": nearest[0]["nombre"], "differs": differs}
+        elif nearest:
+            result["outcome"] = "ambiguous"
+        elif any(own == name for own, _, _ in stored):
+            result["outcome"] = "namesake"
+        yield result
+
+
+def lookup_players(tables):
+    stored = {row["nombre"]: row for row in numbered(tables)}
+    teams = grouped(complete(stored.values(), "equipo", "dorsal"), "equipo")
+    for name in {row["jugador"] for row in tables["number_requests"]} - {None}:
+        row = stored.get(name, {})
+        worn = sorted({mate["dorsal"] for mate in teams.get(row.get("equipo"), ())})
+        details = {column: row.get(column) for column in (*COLUMNS[1:], "dorsal")}
+        yield {"nombre": name, "found": bool(row), **details, "team_numbers": worn if row else None}
+
+
 def stream_violation_windows(tables):
     for day, rows in grouped(tables["player_inserts"], lambda row: row["sent_at"].date()).items():
         broken = [{rule for rule, _ in broken_rules(row)} for row in rows]

@@ -115,6 +115,19 @@ class _League:
             "dorsal": self.sometimes(self.random.randrange(1, 16), None, 0, 100, 150, 99),
         }
 
+    def scout_report(self, players):
+        """A stored player as misheard, with up to three slips in the name."""
+        row = self.random.choice(self.sometimes(players, players[: len(ODD_NAMES)], share=0.4))
+        name = list(row["nombre"])
+        for _ in range(self.random.choice([0, 0, 1, 2, 3])):
+            at = self.random.randrange(len(name) + 1)
+            name[at : at + self.random.randrange(2)] = self.random.choice(["", "7", "É", "😀"])
+        changes = [{"edad": row["edad"] + step} for step in (1, 2, 100)]
+        changes += [{"altura": (row["altura"] or 1) + Decimal(step) / 100} for step in (-2, 3, 300)]
+        changes += [{"pie": foot} for foot in (*FEET, "both")] + [dict.fromkeys(COLUMNS[1:])]
+        changes += [{"nombre": None}, {"equipo": self.team(), "valor_mercado": Decimal(-1)}]
+        return row | {"nombre": "".join(name)} | self.sometimes({}, *changes, share=0.7)
+
     def transfer(self):
         name = self.sometimes(self.random.choice(self.stored[:200]), "a", share=0.3)
         day = date(2023, 12, 15) + timedelta(days=self.random.randrange(30))
@@ -176,4 +189,5 @@ def odd_league(seed: int) -> dict[str, list[dict]]:
             for position, numbers in lists.items()
         ],
         "report_cutoffs": [{"cutoff_id": index, "dia": day} for index, day in enumerate(CUTOFFS)],
+        "scout_reports": league.numbered([league.scout_report(players) for _ in range(250)] * 2),
     }
