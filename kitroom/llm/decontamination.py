@@ -3,59 +3,29 @@
 A spaced seed hashes only the words under the ones of a fixed mask, so a substitution under a zero
 does not spoil it. Seeds of documents and benchmark items are joined, and around each hit the two
 word sequences are compared. The masks are chosen so that every overlap that counts has a hit.
+
+A stock phrase gives a seed that many items share. Its hits are not compared with each of them.
+Both sides instead extend it to a longer seed for every way in which an overlap can lie around it,
+and those meet only where there is one. So the work grows with documents plus items.
+
+Words are runs of letters and digits in lower case, and single characters of unspaced scripts.
 """
 
-from dataclasses import dataclass
-from itertools import combinations
+import json
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kitroom.llm.corpus import document_key, lookup_table, text_or_empty, whole_row
+from kitroom.llm.overlap_rule import OverlapRule, ones
 from kitroom.operators.skew import join_aggregate
-from kitroom.scratch import materialize, materialize_result
-
-_WORD = r"[\p{L}\p{N}\p{M}]+"
-
-
-def _ones(mask: str) -> list[int]:
-    return [step for step, bit in enumerate(mask) if bit == "1"]
+from kitroom.scratch import materialize, materialize_observed, materialize_result
 
-
-@dataclass(frozen=True)
-class OverlapRule:
-    """When a document counts as holding a benchmark item.
-
-    Words are runs of letters and digits, in lower case.
-
-    Attributes:
-        agreeing_words: so many words must agree, place by place, within one stretch. A shorter
-            item has to occur whole.
-        substitutions: how many other words of that stretch may differ.
-        min_item_words: items with fewer words are no evidence, and are ignored.
-        masks: the spaced seeds. They are refused if some overlap would escape them all.
-    """
-
-    agreeing_words: int = 13
-    substitutions: int = 3
-    min_item_words: int = 7
-    masks: tuple[str, ...] = ("1110111", "110010000111")
-
-    def __post_init__(self) -> None:
-        layouts = [set(range(self.min_item_words))] + [
-            set(range(self.agreeing_words + count)).difference(swapped)
-            for count in range(self.substitutions + 1)
-            for swapped in combinations(range(1, self.agreeing_words + count - 1), count)
-        ]
-        for agreeing in layouts:
-            seeds = ({at + step for step in _ones(mask)} for mask in self.masks for at in agreeing)
-            if not any(seed <= agreeing for seed in seeds):
-                raise ValueError(f"No mask finds an overlap that agrees at {sorted(agreeing)}")
-
-    @property
-    def stretch(self) -> int:
-        """The most words that an overlap needs to span."""
-        return self.agreeing_words + self.substitutions
+# Scripts without spaces between words: Thai and Lao, Burmese, Khmer, kana, and Han characters.
+_UNSPACED = r"฀-໿က-႟ក-៿぀-ヿ㐀-鿿\x{20000}-\x{323AF}"
+_WORD = rf"[a-z[\p{{L}}\p{{N}}\p{{M}}&&[^{_UNSPACED}]]]+|[\p{{L}}\p{{N}}]\p{{M}}*"
+_MOST_COMPARISONS_PER_HIT = 64
 
 
 def find_contamination(
@@ -63,104 +33,165 @@ def find_contamination(
 ) -> DataFrame:
     """Each ``doc_id``, whether it is ``contaminated``, and by which sorted ``item_ids``.
 
-    ``benchmark`` has ``item_id`` and ``text``. Null and empty texts overlap with nothing. An item
-    without an id contaminates, but is not listed.
+    ``benchmark`` has ``item_id`` and ``text``. ``overlap_words`` is how many words had to agree for
+    the longest of the items, by which hits on trivial ones can be told apart. Texts without words
+    overlap with nothing. An item without an id contaminates, but is not listed.
     """
     items = (
         _overlaps(docs, benchmark, rule)
+        .select("doc", "needed", F.explode_outer("item_ids").alias("item_id"))
         .groupBy("doc")
-        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+        .agg(
+            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+            F.max("needed").alias("overlap_words"),
+        )
     )
     return join_aggregate(docs.select(document_key()), items, "doc").select(
         "doc.doc_id",
         F.col("item_ids").isNotNull().alias("contaminated"),
         F.coalesce("item_ids", F.array()).alias("item_ids"),
+        F.zeroifnull("overlap_words").alias("overlap_words"),
     )
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
+    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule(), min_overlap: int = 1
 ) -> DataFrame:
-    """The rows of ``docs`` that :func:`find_contamination` finds clean."""
-    contaminated = lookup_table(_overlaps(docs, benchmark, rule).select("doc"))
+    """The rows of ``docs`` whose ``overlap_words`` stay below ``min_overlap``: the clean ones."""
+    found = _overlaps(docs, benchmark.select(F.lit(0).alias("item_id"), "text"), rule)
+    contaminated = lookup_table(found.where(F.col("needed") >= min_overlap).select("doc"))
     rows = docs.select(document_key(), whole_row())
     return rows.join(contaminated, "doc", "left_anti").select("row.*")
 
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Rows of a ``doc``, some ``item_ids`` that it holds, and the words ``needed`` for those."""
+
     def search(texts: DataFrame) -> DataFrame:
-        items = materialize(
-            benchmark.select("item_id", _words(), F.monotonically_increasing_id().alias("item"))
-        ).where(F.size("words") >= rule.min_item_words)
-        return _verified(materialize(_alignments(texts, items, rule)), texts, items, rule)
+        span = F.least(F.size("hashes"), F.lit(rule.stretch))
+        items = benchmark.select("item_id", _word_hashes()).withColumn("span", span)
+        items, seen = materialize_observed(items, spans=F.collect_set("span"))
+        spans = sorted(filter(None, seen["spans"])) or [rule.stretch]
+        masks = sorted({mask for span in spans for mask in rule.masks_for(span)})
+
+        passages = materialize(_passages(items, masks, spans, rule))
+        seeds, seen = materialize_observed(
+            passages.groupBy("seed").agg(F.count("*").alias("rivals")), most=F.max("rivals")
+        )
+        hits = _hits(texts, seeds, masks, rule)
+        if (seen["most"] or 0) <= _MOST_COMPARISONS_PER_HIT:
+            return _compared(hits, passages).distinct()
+        hits, is_common = materialize(hits), F.col("rivals") > _MOST_COMPARISONS_PER_HIT
+        common = passages.join(seeds.where(is_common), "seed", "left_semi")
+        found = _met_by_longer_seeds(hits.where(is_common), common, spans, rule)
+        return found.unionByName(_compared(hits.where(~is_common), passages)).distinct()
 
     return materialize_result(search, docs.select(document_key(), "text"))
 
 
-def _words() -> Column:
-    return F.regexp_extract_all(F.lower(text_or_empty()), F.lit(_WORD), 0).alias("words")
+def _word_hashes() -> Column:
+    words = F.regexp_extract_all(F.lower(text_or_empty()), F.lit(_WORD), 0)
+    return F.transform(words, lambda word: F.xxhash64(word)).alias("hashes")
 
 
-def _seeds(rows: DataFrame, key: str, masks: tuple[str, ...]) -> DataFrame:
-    """Every ``seed`` of each row's ``words``, with the position it starts ``at``."""
+def _context(rule: OverlapRule) -> Column:
+    """The words that can share a stretch with the one ``at`` a hit; null beyond the text."""
+    places = F.sequence(F.col("at") - rule.stretch + 1, F.col("at") + rule.stretch - 1)
+    return F.transform(places, lambda place: F.get("hashes", place)).alias("context")
+
+
+def _seeds(rows: DataFrame, masks: list[str]) -> DataFrame:
+    """Every ``seed`` of each row's ``hashes``, with its ``mask`` and the place it starts ``at``."""
     at, hashes = F.col("at"), F.col("hashes")
     seeds = [
         F.when(
             at + len(mask) <= F.size(hashes),
-            F.xxhash64(F.lit(number), *(hashes[at + step] for step in _ones(mask))),
+            F.xxhash64(F.lit(number), *(hashes[at + step] for step in ones(mask))),
         )
         for number, mask in enumerate(masks)
     ]
     # An outer explode keeps the optimizer from splitting each text again to test for emptiness.
     return (
-        rows.select(key, F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"))
-        .select(key, hashes, F.posexplode_outer(hashes).alias("at", "first_hash"))
-        .select(key, at, F.explode(F.array(*seeds)).alias("seed"))
+        rows.select("*", F.posexplode_outer(hashes).alias("at", "first_hash"))
+        .select(*rows.columns, at, F.posexplode(F.array(*seeds)).alias("mask", "seed"))
         .where(F.col("seed").isNotNull())
+        .withColumn("mask", F.lit(masks)[F.col("mask")])
     )
 
 
-def _alignments(texts: DataFrame, items: DataFrame, rule: OverlapRule) -> DataFrame:
-    """Each ``shift`` at which an item hits a document, and the words around the hits to compare."""
-    item_seeds = materialize(_seeds(items, "item", rule.masks).withColumnRenamed("at", "item_at"))
-    shift = F.col("shift")
-    begin = F.greatest(F.min("at") - rule.stretch, shift, F.lit(0))
+def _rule_table(spark: SparkSession, rows: Iterable[dict], fields: str) -> DataFrame:
+    """A table that follows from the rule alone, and so is safe to broadcast."""
+    listed = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{fields}>>")
+    return F.broadcast(spark.range(0, 1, numPartitions=1).select(F.inline(listed)))
+
+
+def _passages(items: DataFrame, masks: list[str], spans: list[int], rule: OverlapRule) -> DataFrame:
+    """Each distinct ``context`` of a seed in the benchmark, and the ``item_ids`` that have it."""
+    uses = (
+        {"span": span, "mask": mask, "needed": rule.needed(span)}
+        for span in spans
+        for mask in rule.masks_for(span)
+    )
+    uses = _rule_table(items.sparkSession, uses, "span: int, mask: string, needed: int")
     return (
-        _seeds(texts.select("doc", _words()), "doc", rule.masks)
-        .join(lookup_table(item_seeds), "seed")
-        .withColumn("shift", F.col("at") - F.col("item_at"))
-        .groupBy("doc", "item", shift)
-        .agg(begin.alias("begin"), (F.max("at") + rule.stretch - begin).alias("length"))
+        _seeds(items, masks)
+        .join(uses, ["span", "mask"])
+        .groupBy("seed", "mask", "span", "needed", _context(rule))
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
 
 
-def _verified(
-    alignments: DataFrame, texts: DataFrame, items: DataFrame, rule: OverlapRule
-) -> DataFrame:
-    per_document = alignments.groupBy("doc").agg(
-        F.collect_list(F.struct("item", "shift", "begin", "length")).alias("alignments")
+def _hits(texts: DataFrame, seeds: DataFrame, masks: list[str], rule: OverlapRule) -> DataFrame:
+    """The ``context`` of each place in a document that has one of the ``seeds``."""
+    every_seed = _seeds(texts.select("doc", _word_hashes()), masks).drop("hashes")
+    places = materialize(
+        every_seed.join(lookup_table(seeds), "seed")
+        .groupBy("doc")
+        .agg(F.collect_set(F.struct("at", "mask", "seed", "rivals")).alias("places"))
     )
-    suspects = texts.join(lookup_table(alignments.select("doc")), "doc", "left_semi")
-    begin, length = F.col("begin"), F.col("length")
-    excerpts = (
-        join_aggregate(suspects, per_document, "doc", how="inner")
-        .select("doc", _words(), "alignments")
-        .select("doc", "words", F.inline("alignments"))
-        .withColumn("excerpt", F.slice("words", begin + 1, length))
-        .drop("words")
+    suspects = texts.join(lookup_table(places.select("doc")), "doc", "left_semi")
+    return (
+        suspects.dropDuplicates(["doc"])
+        .join(places.hint("merge"), "doc")
+        .select("doc", _word_hashes(), "places")
+        .select("doc", "hashes", F.inline("places"))
+        .select("doc", "mask", "seed", "rivals", _context(rule))
     )
 
-    item_excerpt = F.slice("words", begin - F.col("shift") + 1, length)
-    is_equal = F.zip_with("excerpt", item_excerpt, lambda ours, theirs: ours == theirs)
-    places = F.array_compact(F.transform(is_equal, lambda equal, place: F.when(equal, place)))
-    needed = F.least(F.size("words"), F.lit(rule.agreeing_words))
-    starts = F.filter(
-        "places", lambda place, n: F.get("places", n + needed - 1) - place < rule.stretch
-    )
+
+def _compared(hits: DataFrame, passages: DataFrame) -> DataFrame:
+    is_equal = F.zip_with("context", "passage", lambda ours, theirs: ours == theirs)
+    agreeing = F.array_compact(F.transform(is_equal, lambda equal, place: F.when(equal, place)))
+    starts = "filter(agreeing, (place, n) -> get(agreeing, n + needed - 1) - place < span)"
     return (
-        excerpts.join(items, "item")
-        .withColumn("places", places)
-        .select("doc", "item_id", F.explode(starts))
-        .select("doc", "item_id")
-        .distinct()
+        hits.join(passages.withColumnRenamed("context", "passage"), "seed")
+        .withColumn("agreeing", agreeing)
+        .selectExpr("doc", "needed", "item_ids", f"explode(slice({starts}, 1, 1)) AS start")
+        .drop("start")
+    )
+
+
+def _met_by_longer_seeds(
+    hits: DataFrame, passages: DataFrame, spans: list[int], rule: OverlapRule
+) -> DataFrame:
+    """A longer seed covers all the words that must agree, so to share one is to overlap."""
+    layouts = (
+        {"span": span, "mask": mask, "layout": [place + rule.stretch - 1 for place in places]}
+        for span in spans
+        for mask, places in rule.layouts_around_seeds(span)
+    )
+    layouts = _rule_table(hits.sparkSession, layouts, "span: int, mask: string, layout: array<int>")
+    is_within_text = F.expr("isnotnull(context[layout[0]] ^ context[element_at(layout, -1)])")
+    longer = F.expr("xxhash64(span, layout, transform(layout, place -> context[place])) AS longer")
+
+    holders = (
+        passages.join(layouts, ["span", "mask"])
+        .where(is_within_text)
+        .groupBy(longer, "needed")
+        .agg(F.sort_array(F.flatten(F.collect_set("item_ids"))).alias("item_ids"))
+        .withColumn("holders", F.xxhash64("needed", "item_ids"))
     )
+    extended = hits.join(layouts, "mask").where(is_within_text).select("doc", longer)
+    met = join_aggregate(extended, holders.select("longer", "holders"), "longer", how="inner")
+    lists = holders.drop("longer").distinct()
+    return join_aggregate(met.select("doc", "holders").distinct(), lists, "holders").drop("holders")

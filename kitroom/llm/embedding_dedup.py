@@ -2,13 +2,17 @@
 
 A vector is described by its nearest sampled points, the pivots, in order, and is posted in the
 inverted lists of the first few. Vectors that meet in a list and share enough pivots have their
-cosine computed exactly. So no link is false, while a few in a thousand of those right at the
-threshold are missed.
+cosine computed exactly. So no link is false, while a few right at the threshold are missed.
+
+Nearness is judged from the centre of the sample, since embeddings often share a common direction.
+The closer they huddle, the less a link stands out, so the index tries itself on probes at the
+threshold and takes more lists and pivots until it finds enough of them.
 """
 
+import logging
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +23,12 @@ from kitroom.llm.arrays import common_counts
 from kitroom.llm.linking import Similarity, link_within_groups, with_classes
 from kitroom.scratch import materialize, materialize_result
 
+logger = logging.getLogger(__name__)
+
 _SCORES_AT_ONCE = 1 << 22
 _ROUNDING = 1e-12
+_PROBES = 1000
+_MOST_LISTS = 32
 
 
 @dataclass(frozen=True)
@@ -29,11 +37,12 @@ class PivotIndex:
 
     Attributes:
         pivots_per_root: pivots to draw per square root of the number of distinct vectors.
-        max_pivots: the bound on that sample, which is all that is collected and broadcast.
+        max_pivots: the bound on that sample. With a thousand probes, it is all that is collected.
         permutation_length: how many nearest pivots describe a vector.
         lists: under how many of these it is posted. More raise the recall and the shuffle.
         min_shared: how many describing pivots a candidate pair must have in common.
         tile_rows: a task compares at most about so many vectors with as many others at a time.
+        recall: the share of probes to be found. The values above are where the index starts from.
     """
 
     pivots_per_root: int = 8
@@ -42,6 +51,47 @@ class PivotIndex:
     lists: int = 4
     min_shared: int = 4
     tile_rows: int = 1536
+    recall: float = 0.95
+
+    def finer(self) -> "PivotIndex":
+        """More lists, and so many more pivots that about as few pairs meet in one."""
+        lists = max(self.lists * 3 // 2, 2)
+        return replace(
+            self,
+            pivots_per_root=2 * self.pivots_per_root,
+            permutation_length=self.permutation_length * lists // self.lists,
+            lists=lists,
+        )
+
+
+@dataclass(frozen=True)
+class _Pivots:
+    """The pivots for vectors of one length, as unit ``directions`` from the sample's ``centre``."""
+
+    centre: np.ndarray
+    directions: np.ndarray
+
+    @classmethod
+    def among(cls, points: np.ndarray, min_cosine: float) -> "_Pivots":
+        """Pivots keep as far apart as two vectors that are linked through a third usually are.
+
+        A crowd of near copies would otherwise get many, and noise would scatter it among them.
+        """
+        points = points.astype(np.float32)
+        centre = points.mean(axis=0)
+        offsets = _spread_out(points, min_cosine**2) - centre
+        return cls(centre, offsets / (np.linalg.norm(offsets, axis=1, keepdims=True) + _ROUNDING))
+
+    def nearest(self, points: np.ndarray, count: int) -> np.ndarray:
+        """The numbers of each unit vector's nearest pivots, in order."""
+        count, ranked = min(count, len(self.directions)), []
+        parts = len(points) * len(self.directions) // _SCORES_AT_ONCE + 1
+        for part in np.array_split(points.astype(np.float32), parts):
+            distances = (self.centre - part) @ self.directions.T
+            nearest = np.argpartition(distances, count - 1, axis=1)[:, :count]
+            order = np.argsort(np.take_along_axis(distances, nearest, axis=1), axis=1)
+            ranked.append(np.take_along_axis(nearest, order, axis=1))
+        return np.concatenate(ranked).astype(np.int32)
 
 
 def embedding_classes(
@@ -83,7 +133,7 @@ def embedding_classes(
             .groupBy("node")
             .agg(F.count("*").alias("copies"), F.first(embedding).alias("embedding"))
         )
-        posted = materialize(_posted(nodes, _pivots(nodes, min_cosine, index), index))
+        posted = materialize(_posted(nodes, *_fitted(nodes, min_cosine, index)))
         links = link_within_groups(posted, similarity, index.tile_rows)
         return with_classes(rows.drop("embedding"), links, "vec_id").drop("node")
 
@@ -97,22 +147,50 @@ def _dot(ours: Column, theirs: Column) -> Column:
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
-def _pivots(nodes: DataFrame, min_cosine: float, index: PivotIndex) -> dict[int, np.ndarray]:
-    """Unit pivots for each vector length, from a sample that depends only on the vectors.
-
-    Pivots keep twice the linking angle apart. A crowd of near copies would otherwise get many, and
-    noise would scatter its members among them.
-    """
+def _fitted(
+    nodes: DataFrame, min_cosine: float, index: PivotIndex
+) -> tuple[dict[int, _Pivots], PivotIndex]:
+    """Pivots for each vector length, and the shape of index that reaches the recall with them."""
     count = nodes.count()
-    wanted = min(index.max_pivots, index.pivots_per_root * math.isqrt(count))
-    draw = F.pmod(F.xxhash64("node"), F.lit(max(count, 1)))
-    sample = nodes.where(draw < wanted).orderBy("node").limit(index.max_pivots)
-    max_cosine = math.cos(min(2 * math.acos(min_cosine), math.pi / 2))
-    return {
-        length: _spread_out(_unit_rows(rows["embedding"]).astype(np.float32), max_cosine)
-        for batch in sample.select("embedding").toArrow().combine_chunks().to_batches()
-        for length, rows in _by_length(batch)
-    }
+    while True:
+        wanted = min(index.max_pivots, index.pivots_per_root * math.isqrt(count), (count + 1) // 2)
+        draw = F.pmod(F.xxhash64("node"), F.lit(max(count, 1)))
+        drawn = nodes.where(draw < 2 * (wanted + _PROBES)).orderBy("node").limit(wanted + _PROBES)
+        sample = drawn.select("embedding").toArrow()
+        pivots = {
+            length: _Pivots.among(points, min_cosine)
+            for length, points in _points_by_length(sample.slice(0, wanted))
+        }
+        found = [
+            _finds_partners(pivots[length], probes, min_cosine, index)
+            for length, probes in _points_by_length(sample.slice(wanted))
+            if length in pivots
+        ]
+        if not found or np.concatenate(found).mean() >= index.recall:
+            return pivots, index
+        if index.lists >= _MOST_LISTS:
+            logger.warning("Links at a cosine of %s are too faint to be found reliably", min_cosine)
+            return pivots, index
+        index = index.finer()
+
+
+def _points_by_length(sample: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+    for batch in sample.combine_chunks().to_batches():
+        yield from ((length, _unit_rows(rows["embedding"])) for length, rows in _by_length(batch))
+
+
+def _finds_partners(
+    pivots: _Pivots, probes: np.ndarray, min_cosine: float, index: PivotIndex
+) -> np.ndarray:
+    """Whether each probe would be compared with a partner that lies just at the threshold."""
+    aside = np.random.default_rng(0).normal(size=probes.shape)
+    aside -= (aside * probes).sum(axis=1, keepdims=True) * probes
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True) + _ROUNDING
+    partners = min_cosine * probes + math.sqrt(1 - min_cosine**2) * aside
+    ours, theirs = (pivots.nearest(side, index.permutation_length) for side in (probes, partners))
+    shared = ours[:, :, None] == theirs[:, None, :]
+    meet = shared[:, : index.lists, : index.lists].any(axis=(1, 2))
+    return meet & (shared.sum(axis=(1, 2)) >= min(index.min_shared, ours.shape[1]))
 
 
 def _spread_out(points: np.ndarray, max_cosine: float) -> np.ndarray:
@@ -125,7 +203,7 @@ def _spread_out(points: np.ndarray, max_cosine: float) -> np.ndarray:
     return points[~np.concatenate(crowded)]
 
 
-def _posted(nodes: DataFrame, pivots: dict[int, np.ndarray], index: PivotIndex) -> DataFrame:
+def _posted(nodes: DataFrame, pivots: dict[int, _Pivots], index: PivotIndex) -> DataFrame:
     """Add each vector's nearest ``pivots``, and as ``groups`` the lists that it is posted in.
 
     Vectors of a length too rare to have been sampled all go into one list.
@@ -135,12 +213,11 @@ def _posted(nodes: DataFrame, pivots: dict[int, np.ndarray], index: PivotIndex)
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for length, rows in _by_length(batch):
-                points = shared.value.get(length, np.ones((1, length), np.float32))
-                step = max(1, _SCORES_AT_ONCE // len(points))
-                for first in range(0, len(rows), step):
-                    part = rows.slice(first, step)
-                    nearest = _nearest(part["embedding"], points, index.permutation_length)
-                    yield part.append_column("pivots", nearest)
+                ranked = np.zeros((len(rows), 1), np.int32)
+                if own := shared.value.get(length):
+                    ranked = own.nearest(_unit_rows(rows["embedding"]), index.permutation_length)
+                starts = np.arange(len(rows) + 1) * ranked.shape[1]
+                yield rows.append_column("pivots", pa.ListArray.from_arrays(starts, ranked.ravel()))
 
     schema = nodes.withColumn("pivots", F.lit(None).cast("array<int>")).schema
     length = F.size("embedding").cast("long")
@@ -148,15 +225,6 @@ def _posted(nodes: DataFrame, pivots: dict[int, np.ndarray], index: PivotIndex)
     return nodes.mapInArrow(describe, schema).withColumns({"groups": lists, "n_bytes": length * 8})
 
 
-def _nearest(embeddings: pa.ListArray, pivots: np.ndarray, count: int) -> pa.ListArray:
-    count = min(count, len(pivots))
-    distances = -_unit_rows(embeddings).astype(np.float32) @ pivots.T
-    nearest = np.argpartition(distances, count - 1, axis=1)[:, :count]
-    order = np.argsort(np.take_along_axis(distances, nearest, axis=1), axis=1)
-    ranked = np.take_along_axis(nearest, order, axis=1).astype(np.int32)
-    return pa.ListArray.from_arrays(np.arange(len(ranked) + 1) * count, ranked.ravel())
-
-
 def _by_length(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
     lengths = batch["embedding"].value_lengths().to_numpy()
     return ((int(length), batch.filter(lengths == length)) for length in np.unique(lengths))

@@ -26,6 +26,7 @@ from kitroom.llm.token_store import read_tokens, tokenizer_file, write_tokens
 from kitroom.llm.toxicity import THRESHOLD, learn_lexicon, score_toxicity
 from kitroom.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls, train_url_model
 from kitroom.scratch import output_folder
+from kitroom.sources.exports import next_edition
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
@@ -84,8 +85,9 @@ def secret_report(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def token_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write all documents to a token store, and list what the files then hold."""
-    return store_and_verify_tokens(_documents(spark, data_dir), output_folder(spark, output))
+    """Write all documents to a new edition of ``<output>/tokens``, and list what it holds."""
+    path = next_edition(spark, f"{output_folder(spark, output)}/tokens")
+    return store_and_verify_tokens(_documents(spark, data_dir), path)
 
 
 def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:

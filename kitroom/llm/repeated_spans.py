@@ -6,8 +6,8 @@ fetched only for buckets with several different pieces, and each of these is suf
 and shallow, to find exactly where the repeats begin and end.
 
 A bucket too large for one task is split by the anchor's offset in the window. Windows with nearly
-the same offset have a longer part in common, which names a finer bucket. In the end that part is
-the whole window, so no bucket stays large.
+the same offset have a longer part in common, which names a finer bucket. In the finest, pieces can
+differ only in their first and last byte, which bounds their number. Every bucket is sorted.
 """
 
 import math
@@ -23,10 +23,17 @@ from kitroom.llm.anchored_pieces import MIN_WINDOW, PIECE_FIELDS, Windows
 from kitroom.llm.arrays import as_bytes, map_portions
 from kitroom.llm.corpus import document_key, text_or_empty
 from kitroom.operators.skew import join_aggregate
-from kitroom.scratch import materialize, materialize_result, release, release_shuffles
+from kitroom.scratch import (
+    materialize,
+    materialize_observed,
+    materialize_result,
+    release,
+    release_shuffles,
+)
 from kitroom.session import shuffle_partitions
 
 _PIECES_PER_SORT = 4000
+_FINEST_STRIDE = 2
 _OWNER = {"doc_id": pa.int64(), "text_hash": pa.int32()}
 _PIECES = pa.schema(_OWNER | dict.fromkeys(PIECE_FIELDS, pa.int64()))
 _RESULT = pa.schema(
@@ -67,15 +74,17 @@ def _spans(texts: DataFrame, windows: Windows, max_bucket: int) -> DataFrame:
     release_shuffles(texts.sparkSession)
     contested = _with_contexts(contested, texts)
 
-    found, is_large = [copied], F.col("rivals") > max_bucket
-    for stride in (math.isqrt(windows.leads), 1):
-        contested = materialize(contested)
+    found, stride, is_large = [copied], windows.leads, F.col("rivals") > max_bucket
+    while True:
+        contested, seen = materialize_observed(contested, large=F.count_if(is_large))
         release_shuffles(texts.sparkSession)
-        found.append(_sorted_repeats(contested.where(~is_large), windows))
-        if contested.where(is_large).isEmpty():
+        if not seen["large"] or stride <= _FINEST_STRIDE:
             break
+        found.append(_sorted_repeats(contested.where(~is_large), windows))
+        stride = max(math.isqrt(stride), _FINEST_STRIDE)
         copied, contested = _merge_equal(_split(contested.where(is_large), windows, stride))
         found.append(copied)
+    found.append(_sorted_repeats(contested, windows))
     return (
         reduce(DataFrame.unionByName, found)
         .groupBy(F.struct(*_OWNER).alias("doc"))
@@ -139,7 +148,7 @@ def _split(pieces: DataFrame, windows: Windows, stride: int) -> DataFrame:
     new_start = F.col("start") + lead - new_lead
     context = F.substring("context", lead - new_lead + 1, new_length)
     steps = F.sequence(F.floor(least_lead / stride), F.floor(lead / stride))
-    finer = pieces.withColumn("step", F.explode(steps)).select(
+    return pieces.withColumn("step", F.explode(steps)).select(
         *_OWNER,
         new_start.alias("start"),
         new_length.alias("length"),
@@ -149,7 +158,6 @@ def _split(pieces: DataFrame, windows: Windows, stride: int) -> DataFrame:
         F.xxhash64(context, new_lead).alias("digest"),
         context.alias("context"),
     )
-    return finer if stride > 1 else finer.withColumn("context", F.lit(None).cast("binary"))
 
 
 def _sorted_repeats(pieces: DataFrame, windows: Windows) -> DataFrame:

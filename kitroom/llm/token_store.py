@@ -3,28 +3,40 @@
 A store is a folder of shards in ascending ``doc_id`` order, with one row per document: ``doc_id``,
 ``shard``, ``offset`` (ids before it in its shard), ``n_tokens`` and ``ids``. Row groups and pages
 are small and indexed, so reading a few documents skips the pages of the others, and reading the
-layout touches no ids at all.
+layout touches no ids at all. A table of where each shard starts is written last, and commits it.
+
+Each task writes its shard with a Parquet writer of its own, because the writers of one JVM share
+their encoding settings: whichever was opened last decides for all.
 """
 
+import logging
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 from pathlib import Path
+from urllib.parse import quote
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kitroom.folders import Folder
 from kitroom.llm.arrays import limit_batch_bytes, portions
-from kitroom.llm.corpus import doc_id, lookup_table, text_or_empty
+from kitroom.llm.corpus import doc_id, text_or_empty
 from kitroom.llm.text_encoder import TextEncoder
-from kitroom.operators.skew import estimated_bytes
-from kitroom.scratch import materialize
-from kitroom.session import shuffle_partitions
+from kitroom.operators.skew import broadcast_if_small
+
+logger = logging.getLogger(__name__)
 
 _SCHEMA = "doc_id long, shard int, offset long, n_tokens long, ids array<int>"
+_IDS = "ids.list.element"
 _ORDER = ("doc_id", "tie_break")
+_SHARD_STARTS = "_index/shard_starts"
 
 
 @dataclass(frozen=True)
@@ -33,32 +45,45 @@ class TokenLayout:
 
     Attributes:
         encoding: ``dictionary`` or ``delta``. The other columns are always delta encoded.
-        shard_bytes: about how much stored input goes into one file. A shard encodes each of its
-            distinct words once, so larger shards are cheaper.
-        row_group_bytes: the unit of parallel reading.
+        shard_bytes: how much text goes into one file on average, or less if cores would be idle.
+            A shard encodes each of its distinct words once, so larger shards are cheaper.
+        row_group_bytes: the unit of parallel reading, at four bytes an id.
         page_bytes, page_rows: a page, the unit that the page index can skip, ends at either.
     """
 
     encoding: str = "dictionary"
-    shard_bytes: int = 48 << 20
+    shard_bytes: int = 64 << 20
     row_group_bytes: int = 16 << 20
     page_bytes: int = 256 << 10
     page_rows: int = 128
 
-    def writer_options(self) -> dict[str, str | int | bool]:
-        """The options for Spark's Parquet writer."""
+    def __post_init__(self) -> None:
         if self.encoding not in ("dictionary", "delta"):
             raise ValueError(f"Unknown encoding of token ids: {self.encoding}")
+
+    def arrow_options(self) -> dict:
+        """The options for Arrow's Parquet writer."""
+        by_dictionary = [_IDS] if self.encoding == "dictionary" else []
+        by_delta = {"doc_id", "shard", "offset", "n_tokens", _IDS}.difference(by_dictionary)
+        return {
+            "compression": "zstd",
+            "use_dictionary": by_dictionary,
+            "column_encoding": dict.fromkeys(by_delta, "DELTA_BINARY_PACKED"),
+            "data_page_size": self.page_bytes,
+            "max_rows_per_page": self.page_rows,
+            "write_page_index": True,
+        }
+
+    def spark_options(self) -> dict[str, str | int | bool]:
+        """The options for Spark's Parquet writer."""
         return {
             "compression": "zstd",
             "parquet.writer.version": "v2",
             "parquet.enable.dictionary": False,
-            "parquet.enable.dictionary#ids.list.element": self.encoding == "dictionary",
+            f"parquet.enable.dictionary#{_IDS}": self.encoding == "dictionary",
             "parquet.block.size": self.row_group_bytes,
             "parquet.page.size": self.page_bytes,
             "parquet.page.row.count.limit": self.page_rows,
-            "parquet.page.size.row.check.min": 1,
-            "parquet.page.size.row.check.max": self.page_rows,
         }
 
 
@@ -74,57 +99,115 @@ def write_tokens(
     end_id: int,
     layout: TokenLayout = TokenLayout(),
 ) -> None:
-    """Encode every text, append ``end_id``, and write a new store at ``path``.
+    """Encode every text, append ``end_id``, and write a store at ``path``, which must be new.
 
     A null text is empty, and so holds just the end id. Rows that share an id are all written, side
-    by side and in a fixed order. Null ids come first.
+    by side and in a fixed order. Null ids come first. On a file system that Arrow cannot open,
+    Spark writes the shards; their values are the same, but other writes can change their encoding.
     """
     spark = docs.sparkSession
+    folder = Folder(spark, path)
+    if folder.has("."):
+        raise FileExistsError(f"{folder.path} already exists")
     definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
+    location = quote(folder.path, safe=":/@")
 
-    def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, written = TextEncoder(definition.value), 0
-        for portion in portions(batches):
-            ids, bounds = encoder.encode(portion["text"])
-            ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
-            yield pa.record_batch(
-                {
-                    "doc_id": portion["doc_id"],
-                    "shard": portion["shard"],
-                    "offset": written + bounds[:-1],
-                    "n_tokens": np.diff(bounds),
-                    "ids": pa.ListArray.from_arrays(bounds, ids),
-                }
-            )
-            written += len(ids)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _encoded(batches, TextEncoder(definition.value), end_id)
+
+    def encode_and_write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _write_shard(encode(batches), location, layout)
 
     limit_batch_bytes(spark)
-    shards = min(estimated_bytes(docs) // layout.shard_bytes + 1, shuffle_partitions(spark))
-    (
-        docs.select(doc_id(), text_or_empty(), F.xxhash64(text_or_empty()).alias("tie_break"))
-        .repartitionByRange(max(shards, spark.sparkContext.defaultParallelism), *_ORDER)
-        .sortWithinPartitions(*_ORDER)
-        .withColumn("shard", F.spark_partition_id())
-        .mapInArrow(encode_shard, _SCHEMA)
-        .write.options(**layout.writer_options())
-        .parquet(path)
-    )
+    shards = _in_shards(docs, layout)
+    if _arrow_can_open(location):
+        sizes = shards.mapInArrow(encode_and_write, "shard int, n_tokens long")
+    else:
+        logger.warning("Spark writes %s; avoid other Parquet writes meanwhile", folder.path)
+        shards.mapInArrow(encode, _SCHEMA).write.options(**layout.spark_options()).parquet(path)
+        stored = spark.read.schema(_SCHEMA).parquet(path)
+        sizes = stored.groupBy("shard").agg(F.sum("n_tokens").alias("n_tokens"))
+    # This window has one row per file.
+    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("shard", F.zeroifnull(F.sum("n_tokens").over(before)).alias("first"))
+    starts.write.parquet(f"{path}/{_SHARD_STARTS}")
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """Each stored ``doc_id`` with its ``start`` in the whole stream, ``n_tokens`` and ``ids``.
 
-    Filters on ``doc_id`` reach the page index, and ``ids`` is read only if it is selected.
+    Filters on ``doc_id`` reach the page index, and ``ids`` is read only if it is selected. A store
+    whose writing did not finish is an error.
     """
-    stored = spark.read.schema(_SCHEMA).parquet(path)
-    # This window has one row per file.
-    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    shards = materialize(
-        stored.groupBy("shard")
-        .agg(F.sum("n_tokens").alias("n_tokens"))
-        .select("shard", F.zeroifnull(F.sum("n_tokens").over(before)).alias("shard_start"))
-    )
-    start = F.col("shard_start") + F.col("offset")
-    return stored.join(lookup_table(shards), "shard").select(
-        "doc_id", start.alias("start"), "n_tokens", "ids"
+    starts = broadcast_if_small(spark.read.parquet(f"{path}/{_SHARD_STARTS}"))
+    stored = spark.read.schema(_SCHEMA).parquet(path).join(starts, "shard")
+    return stored.selectExpr("doc_id", "first + offset AS start", "n_tokens", "ids")
+
+
+def _in_shards(docs: DataFrame, layout: TokenLayout) -> DataFrame:
+    texts = docs.select(doc_id(), text_or_empty())
+    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    return (
+        texts.withColumn("tie_break", F.xxhash64("text"))
+        .repartitionByRange(max(text_bytes // layout.shard_bytes + 1, cores), *_ORDER)
+        .sortWithinPartitions(*_ORDER)
+        .withColumn("shard", F.spark_partition_id())
     )
+
+
+def _arrow_can_open(location: str) -> bool:
+    try:
+        FileSystem.from_uri(location)
+    except (OSError, pa.ArrowException):
+        return False
+    return True
+
+
+def _encoded(
+    batches: Iterator[pa.RecordBatch], encoder: TextEncoder, end_id: int
+) -> Iterator[pa.RecordBatch]:
+    written = 0
+    for portion in portions(batches):
+        ids, bounds = encoder.encode(portion["text"])
+        ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+        yield pa.record_batch(
+            {
+                "doc_id": portion["doc_id"],
+                "shard": portion["shard"],
+                "offset": written + bounds[:-1],
+                "n_tokens": np.diff(bounds),
+                "ids": pa.ListArray.from_arrays(bounds, ids),
+            }
+        )
+        written += len(ids)
+
+
+def _write_shard(
+    batches: Iterator[pa.RecordBatch], location: str, layout: TokenLayout
+) -> Iterator[pa.RecordBatch]:
+    """Write under a name that readers ignore, and then rename. A retry gives the same file."""
+    if (first := next(batches, None)) is None:
+        return
+    files, folder = FileSystem.from_uri(location)
+    files.create_dir(folder)
+    draft, n_tokens = f"{folder}/.{uuid4().hex}.draft", 0
+    with pq.ParquetWriter(draft, first.schema, files, **layout.arrow_options()) as writer:
+        for group in _row_groups(chain([first], batches), layout.row_group_bytes // 4):
+            writer.write_table(group, row_group_size=len(group))
+            n_tokens += group["n_tokens"].to_numpy().sum()
+    files.move(draft, f"{folder}/shard-{first['shard'][0].as_py():08d}.parquet")
+    yield pa.record_batch({"shard": first["shard"][:1], "n_tokens": [n_tokens]})
+
+
+def _row_groups(batches: Iterator[pa.RecordBatch], n_tokens: int) -> Iterator[pa.Table]:
+    """Runs of whole documents, each ending with the one that brings it to so many ids."""
+    waiting = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*waiting, batch])
+        while (end := rows["n_tokens"].to_numpy().cumsum().searchsorted(n_tokens)) < len(rows):
+            yield rows.slice(0, end + 1)
+            rows = rows.slice(end + 1)
+        waiting = rows.to_batches() if len(rows) else []
+    if waiting:
+        yield pa.Table.from_batches(waiting)

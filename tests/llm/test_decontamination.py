@@ -1,5 +1,6 @@
 """Benchmark overlaps, against a comparison at every alignment."""
 
+import math
 import random
 import re
 from collections import defaultdict
@@ -7,7 +8,8 @@ from itertools import combinations
 
 import pytest
 
-from kitroom.llm import corpus
+from kitroom import scratch
+from kitroom.llm import corpus, decontamination
 from kitroom.llm.decontamination import OverlapRule, drop_contaminated, find_contamination
 from kitroom.llm.jobs import contamination_report
 from tests.llm.corpora import MANY_TASKS, documents, sample_table, words
@@ -18,26 +20,35 @@ def benchmark(spark, texts):
     return frame(spark, "item_id long, text string", enumerate(texts))
 
 
+def words_needed(item_words):
+    return math.ceil(min(len(item_words), 16) * 13 / 16)
+
+
 def holds(doc_words, item_words):
-    needed, by_shift = min(13, len(item_words)), defaultdict(list)
+    needed, by_shift = words_needed(item_words), defaultdict(list)
     for place, word in enumerate(item_words):
         for at in doc_words.get(word, ()):
             by_shift[at - place].append(place)
     pairs = (pair for places in by_shift.values() for pair in zip(places, places[needed - 1 :]))
-    return needed >= 7 and any(last - first < 16 for first, last in pairs)
+    return any(last - first < 16 for first, last in pairs)
 
 
 def compared_everywhere(docs, items):
     def split(text):
-        return re.findall(r"[^\W_]+", (text or "").lower())
+        return re.findall(r"[^\W_一-鿿]+|[一-鿿]", (text or "").lower())
 
     items = [(item["item_id"], split(item["text"])) for item in items]
     for doc in docs:
         places = defaultdict(list)
         for at, word in enumerate(split(doc["text"])):
             places[word].append(at)
-        found = sorted(item_id for item_id, item_words in items if holds(places, item_words))
-        yield {"doc_id": doc["doc_id"], "contaminated": bool(found), "item_ids": found}
+        found = {item_id: words_needed(own) for item_id, own in items if holds(places, own)}
+        yield {
+            "doc_id": doc["doc_id"],
+            "contaminated": bool(found),
+            "item_ids": sorted(found),
+            "overlap_words": max(found.values(), default=0),
+        }
 
 
 def test_the_sample_corpus_has_exactly_the_overlaps_found(spark):
@@ -57,13 +68,15 @@ def test_any_three_substitutions_are_seen_through_but_not_four(spark):
     assert values(clean, "text", order="doc_id") == texts[-2:]
 
 
-def test_repetitive_texts_and_odd_items_agree_without_any_broadcast(spark, monkeypatch):
+@pytest.mark.parametrize("comparisons", [64, 1])
+def test_repetitive_texts_and_odd_items_agree_without_broadcasts(spark, monkeypatch, comparisons):
     chance = random.Random(SEED)
+    monkeypatch.setattr(decontamination, "_MOST_COMPARISONS_PER_HIT", comparisons)
 
     def babble(count):
         return " ".join(chance.choices(["la", "li", "lo"], k=count))
 
-    items = benchmark(spark, [*map(babble, (0, 6, 7, 9, 13, 20, 90)), None])
+    items = benchmark(spark, [*map(babble, (0, 5, 6, 7, 9, 11, 13, 15, 20, 90)), None])
     docs = documents(spark, [babble(chance.randrange(60)) for _ in range(150)] + [None])
     expected = list(compared_everywhere(rows_of(docs), rows_of(items)))
     assert 10 < sum(row["contaminated"] for row in expected) < 140
@@ -72,6 +85,48 @@ def test_repetitive_texts_and_odd_items_agree_without_any_broadcast(spark, monke
         assert_same_rows(find_contamination(docs, items), expected)
 
 
+def test_no_item_is_too_short_and_no_script_too_dense(spark):
+    thirteen = words(random.Random(SEED), 13)
+    problem = "小明有十二个苹果，他给了小红五个，又从商店买了八个，请问他现在一共有多少个苹果？"
+    question = "Who wrote the first modern novel?"
+    items = [question, problem, " ".join(thirteen), "Yes", "Why not", "…"]
+    texts = [
+        "Quiz: who wrote the FIRST modern novel",
+        f"今天的作业是{problem.replace('五', '三')}答案在下面",
+        " ".join(["so", *thirteen[:6], "swapped", *thirteen[7:]]),
+        "yes, and why not",
+        "Who wrote the last ancient novel? Not why.",
+    ]
+    docs, items = documents(spark, texts), benchmark(spark, items)
+    found = sorted(find_contamination(docs, items).drop("contaminated").collect())
+    assert found == [(0, [0], 5), (1, [1], 13), (2, [2], 11), (3, [3, 4], 2), (4, [], 0)]
+    assert values(drop_contaminated(docs, items, min_overlap=3), "doc_id") == [3, 4]
+
+
+def test_a_stock_phrase_does_not_multiply_documents_by_items(spark, monkeypatch):
+    chance, phrase = random.Random(SEED), "which of the following is the best"
+    items, texts = ([" ".join([phrase, *words(chance, 9)]) for _ in range(n)] for n in (500, 1000))
+    texts += [items[7].replace("best", "worst"), " ".join(items[9].split()[:13])]
+    docs, items = documents(spark, texts), benchmark(spark, items)
+    sizes, store, compare = [], scratch._stored_at, decontamination._compared
+
+    def store_and_count(path, rows):
+        table = store(path, rows)
+        sizes.append(table.count())
+        return table
+
+    def compare_and_count(hits, passages):
+        sizes.append(hits.join(passages, "seed").count())
+        return compare(hits, passages)
+
+    monkeypatch.setattr(scratch, "_stored_at", store_and_count)
+    monkeypatch.setattr(decontamination, "_compared", compare_and_count)
+    expected = list(compared_everywhere(rows_of(docs), rows_of(items)))
+    assert [row["item_ids"] for row in expected if row["contaminated"]] == [[7], [9]]
+    assert_same_rows(find_contamination(docs, items), expected)
+    assert max(sizes) <= 6 * (1000 + 500)
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="No mask finds"):
         OverlapRule(masks=("111111",))

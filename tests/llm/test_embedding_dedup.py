@@ -3,7 +3,9 @@
 import math
 
 import numpy as np
+import pytest
 
+from kitroom.llm import embedding_dedup
 from kitroom.llm.embedding_dedup import PivotIndex, embedding_classes
 from kitroom.llm.jobs import embedding_duplicate_report
 from tests.llm.corpora import MANY_TASKS, by_id, least_reachable, sample_table
@@ -48,6 +50,24 @@ def test_pairs_just_above_the_threshold_are_recalled_and_none_below(spark):
     assert sum(row["n_links"] for row in found.values()) >= 0.98 * 4000
 
 
+@pytest.mark.parametrize("directions", [1, 8])
+def test_vectors_with_a_common_direction_give_few_candidates(spark, monkeypatch, directions):
+    chance, met, link = np.random.default_rng(SEED), [], embedding_dedup.link_within_groups
+    centres = np.tile(chance.normal(size=(directions, 96)), (15_000 // directions, 1))
+    base = at_cosine(chance, centres, math.sqrt(0.85))
+    rows = [*base, *at_cosine(chance, base[:1000], 0.9501)]
+
+    def count_and_link(posted, *arguments):
+        sizes = posted.selectExpr("explode(groups) AS list").groupBy("list").count()
+        met.extend(math.comb(size, 2) for _, size in sizes.collect())
+        return link(posted, *arguments)
+
+    monkeypatch.setattr(embedding_dedup, "link_within_groups", count_and_link)
+    found = embedding_classes(frame(spark, VECTORS, enumerate(row.tolist() for row in rows)))
+    assert found.where("component_id = vec_id - 15000").count() >= 0.9 * 1000
+    assert sum(met) < 0.05 * math.comb(len(rows), 2)
+
+
 def test_a_crowd_of_near_copies_is_counted_once_per_pair_across_tiles(spark):
     chance = np.random.default_rng(SEED)
     base = chance.normal(size=(600, 32))

@@ -2,14 +2,17 @@
 
 import random
 import struct
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from zlib import crc32
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
+from kitroom.llm import token_store
 from kitroom.llm.jobs import END_ID, TOKENIZER, token_report
 from kitroom.llm.text_encoder import TextEncoder
 from kitroom.llm.token_store import TokenLayout, read_tokens, tokenizer_file, write_tokens
@@ -73,3 +76,46 @@ def test_files_allow_selective_reads(spark, tmp_path, encoding, stored_as):
     one_length = read_tokens(spark, str(path)).where("doc_id = 7").select("n_tokens")
     plan = one_length._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(doc_id,7)" in plan and "ids#" not in plan
+
+
+def test_concurrent_writes_keep_their_encodings_in_every_row_group(spark, tmp_path):
+    docs = documents(spark, [doc["text"] for doc in sample_table("documents")])
+
+    def encodings_written(number, encoding):
+        path, layout = tmp_path / f"store {number}", TokenLayout(encoding, row_group_bytes=32 << 10)
+        write_tokens(docs, str(path), tokenizer_file(TOKENIZER), END_ID, layout)
+        return {
+            name
+            for file in map(pq.read_metadata, path.glob("*.parquet"))
+            for group in range(file.num_row_groups)
+            for name in file.row_group(group).column(4).encodings
+        } - {"PLAIN", "RLE"}
+
+    with ThreadPoolExecutor() as pool:
+        written = list(pool.map(encodings_written, range(4), ["dictionary", "delta"] * 2))
+    assert written == [{"RLE_DICTIONARY"}, {"DELTA_BINARY_PACKED"}] * 2
+
+
+def test_shards_follow_the_size_of_the_text_however_few_the_shuffle_partitions(spark, tmp_path):
+    docs, layout = documents(spark, ["ten bytes."] * 1950), TokenLayout(shard_bytes=1000)
+    write_tokens(docs, str(tmp_path / "store"), tokenizer_file(TOKENIZER), END_ID, layout)
+    assert len(list(tmp_path.glob("store/*.parquet"))) == 20
+
+
+def test_a_second_report_is_a_new_edition_and_a_store_is_never_overwritten(spark, output):
+    first, second = (token_report(spark, sample_dir(), output) for _ in range(2))
+    assert_same_rows(first, rows_of(second))
+    edition = f"{output}/tokens/00000002"
+    with pytest.raises(FileExistsError):
+        write_tokens(documents(spark, []), edition, tokenizer_file(TOKENIZER), END_ID)
+    Path(edition, "_index").rename(Path(edition, "_unfinished"))
+    with pytest.raises(AnalysisException):
+        read_tokens(spark, edition)
+
+
+def test_spark_writes_the_same_ids_where_arrow_cannot(spark, output, monkeypatch):
+    assert not token_store._arrow_can_open("unheard-of://host/store")
+    monkeypatch.setattr(token_store, "_arrow_can_open", lambda location: False)
+    docs = documents(spark, ["one text", None, "and another"])
+    write_tokens(docs, output, tokenizer_file(TOKENIZER), END_ID)
+    assert_same_rows(read_tokens(spark, output), encoded_whole(rows_of(docs)))
