@@ -1,47 +1,65 @@
-"""The weighted terms that the clause grammar matches: finding them in texts, and fitting them.
+"""The weighted terms that the clause grammar matches, and how they are found in texts.
 
-A term is a word in lower case, or a stem that ends in ``*``. Its exposure in a text is the sum of
-its match weights. The hazard of a text is a base rate plus each term's weight times its exposure,
-and the text is toxic with probability ``1 - exp(-hazard)``.
+A term is a word in lower case, or a stem that ends in ``*``. A match adds the weight of its terms,
+times that of its path through the grammar, to the log odds that the text is toxic. The same word in
+the same context counts once, since an article on waste collection may well say "trash" fifty times.
+A word aimed at nobody counts less in a long text, which has more room for one to turn up by chance.
 """
 
+import math
 import re
 from bisect import bisect_right
-from collections import Counter, defaultdict
-from collections.abc import Iterable, Mapping
+from collections import Counter
+from collections.abc import Iterable
 
 import ahocorasick
-import numpy as np
 
-from kitroom.llm.clause_grammar import CUES, INSULT, VIOLENCE, WORD, ClauseGrammar
-
-# English insults, words that insult only when aimed at someone, and verbs of violence.
-_INSULTS = "asshole bastard bitch cretin dumbass idiot idiots imbecile moron morons scum scumbag"
-_SLIGHTS = "clown disgusting dumb fool garbage jerk loser pathetic stupid trash ugly worthless"
-_VIOLENT_VERBS = frozenset("behead hurt kill lynch murder punch rape shoot stab strangle".split())
+from kitroom.llm.clause_grammar import (
+    CUES,
+    INSULT,
+    PRIOR_FACTORS,
+    VIOLENCE,
+    WORD,
+    ClauseGrammar,
+    Context,
+    Match,
+)
 
-PRIOR_WEIGHTS = (
-    dict.fromkeys(_INSULTS.split(), 0.7)
-    | dict.fromkeys(_SLIGHTS.split(), 0.25)
-    | dict.fromkeys(sorted(_VIOLENT_VERBS), 3.0)
+# Insults, words that insult only when aimed at someone, and verbs of violence, by language.
+INSULTS = """asshole bastard bitch cretin dumbass idiot idiots imbecile moron morons scum scumbag
+    cabrón gilipollas idiota imbécil
+    abruti connard crétin idiote imbécile salaud
+    arschloch dummkopf trottel vollidiot""".split()
+SLIGHTS = """clown disgusting dumb fool garbage jerk loser pathetic stupid trash ugly worthless
+    basura estúpido inútil payaso tonto
+    débile minable ordure stupide
+    abschaum dumm müll versager""".split()
+VIOLENT_VERBS = """behead hurt kill lynch murder punch rape shoot stab strangle
+    apuñalar matar mataré
+    frapper tuer tuerai étrangler
+    erschießen erwürgen töte töten umbringen""".split()
+
+_BUILT_IN_TERMS = (
+    dict.fromkeys(INSULTS, 2.8) | dict.fromkeys(SLIGHTS, 1.0) | dict.fromkeys(VIOLENT_VERBS, 2.0)
 )
-BASE_HAZARD = 0.02
-MIN_EXAMPLES = 3
+PRIOR_WEIGHTS = _BUILT_IN_TERMS | PRIOR_FACTORS
+BASE_LOG_ODDS = -4.0
 
+_DILUTION, _SHORT_TEXT = 0.4, 1000
 _STEM_LENGTHS = range(4, 8)
-_TOKEN = re.compile(r"[^\W_]+(?:'[^\W_]+)?|[\"“”«»,]")
+_TOKEN = re.compile(r"[^\W_]+|'(?:ll|re|s|t)\b|[\"“”„«»,]")
 _CLAUSE_END = re.compile(r"[.!?;\n]+[\"”»]?")
-_WEIGHT_GRID = np.append(0, np.geomspace(0.02, 10, 40))
-# Before any evidence, about one word in ten thousand is taken to be abusive.
-_PRIOR_LOG_ODDS = -9.0
-_DECISIVE_WEIGHT = 1.2
-_LEAST_WEIGHT = 0.005
-_FOLLOWER_SHARE = 0.75
 
 
-def terms_in(text: str) -> set[str]:
-    """All words of a text and all their stems."""
-    words = set(_TOKEN.findall(_normalized(text))).difference(CUES)
+def terms_of(word: str) -> list[str]:
+    """A word and its stems. A built-in word has none, so that its own weight alone counts."""
+    sizes = () if word in _BUILT_IN_TERMS else _STEM_LENGTHS
+    return [word, *(word[:size] + "*" for size in sizes if len(word) >= size)]
+
+
+def new_terms_in(text: str) -> set[str]:
+    """The terms of all words of a text that are not built in."""
+    words = set(_TOKEN.findall(_normalized(text))).difference(CUES, _BUILT_IN_TERMS)
     return words.union(
         *([word[:size] + "*" for word in words if len(word) >= size] for size in _STEM_LENGTHS)
     )
@@ -51,104 +69,40 @@ class ClauseMatcher:
     """Runs the grammar over just those clauses of a text in which a word starts like a term."""
 
     def __init__(self, terms: Iterable[str], grammar: ClauseGrammar):
-        self._terms, self._grammar = set(terms), grammar
+        self._terms, self._grammar = set(terms).difference(PRIOR_FACTORS), grammar
         self._spotter = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
         for term in self._terms:
             self._spotter.add_word(term.rstrip("*"))
         self._spotter.make_automaton()
 
-    def exposures(self, text: str) -> Counter[str]:
-        """The exposure of each term that the grammar matches in the text."""
-        exposures = Counter()
+    def exposures(self, text: str) -> Counter[tuple[str, Match]]:
+        """For each term and kind of match, how much the words of the text that have it count."""
+        matched_words = set()
         for clause in self._suspect_clauses(_normalized(text)):
-            tokens = _TOKEN.findall(clause)
-            terms = [self._terms_of(token) for token in tokens]
-            symbols = "".join(map(_symbol, tokens, terms))
-            for place, weight in self._grammar.match_weights(symbols).items():
-                exposures.update(dict.fromkeys(terms[place], weight))
+            words = _TOKEN.findall(clause)
+            found = self._grammar.matches("".join(map(self._symbol, words)))
+            matched_words.update((words[place], match) for place, match in found.items())
+        exposures, diluted = Counter(), 1 / (1 + _DILUTION * math.log1p(len(text) / _SHORT_TEXT))
+        for word, match in matched_words:
+            for term in self._terms.intersection(terms_of(word)):
+                exposures[term, match] += 1 if Context.TARGETED in match.context else diluted
         return exposures
 
-    def _suspect_clauses(self, text: str) -> list[str]:
+    def _suspect_clauses(self, text: str) -> set[str]:
         spotted = self._spotter.iter(text) if self._terms else ()
         starts = [last + 1 - length for last, length in spotted]
         starts = [start for start in starts if not text[start - 1 : start].isalnum()]
         if not starts:
-            return []
+            return set()
         bounds = [0, *(end.end() for end in _CLAUSE_END.finditer(text)), len(text)]
-        clauses = sorted({bisect_right(bounds, start) for start in starts})
-        return [text[bounds[clause - 1] : bounds[clause]] for clause in clauses]
-
-    def _terms_of(self, word: str) -> list[str]:
-        stems = (word[:size] + "*" for size in _STEM_LENGTHS if len(word) >= size)
-        return [term for term in (word, *stems) if term in self._terms]
-
-
-def fit_weights(
-    toxic: np.ndarray, occurrences: Mapping[str, tuple[np.ndarray, np.ndarray, np.ndarray]]
-) -> dict[str, float]:
-    """Term weights for labelled examples, given each term's examples, exposures and witnesses.
-
-    A term that nearly always comes with abuse is weighed on its own, and a vaguer one only for
-    what surer terms leave unexplained. A new term's weight is scaled down by the chance that its
-    record is luck, or is owed to the company of one other term, as in many copies of a toxic text.
-    A witness is the example's first text with the term. Only terms with one witness keep company.
-    """
-    base = np.full(len(toxic), BASE_HAZARD)
-    alone = {
-        term: _likeliest_weight(toxic[rows], base[rows], exposure)
-        for term, (rows, exposure, _) in occurrences.items()
-        if len(rows) >= MIN_EXAMPLES
-    }
-    weights, hazard = dict(PRIOR_WEIGHTS), base.copy()
-    explained_by = defaultdict(set)
-    surest_first = sorted(alone, key=lambda term: (term not in PRIOR_WEIGHTS, -alone[term], term))
-    for number, term in enumerate(surest_first):
-        rows, exposure, witnesses = occurrences[term]
-        weight = alone[term]
-        if weight < _DECISIVE_WEIGHT:
-            weight = _likeliest_weight(toxic[rows], hazard[rows], exposure)
-        if term not in PRIOR_WEIGHTS:
-            company = _closest_company([explained_by[text] for text in witnesses])
-            is_follower = company.sum() >= _FOLLOWER_SHARE * toxic[rows].sum()
-            weight *= _credibility(toxic[rows[~(company & is_follower)]], toxic)
-        if weight >= _LEAST_WEIGHT or term in PRIOR_WEIGHTS:
-            weights[term] = weight
-            hazard[rows] += weight * exposure
-            for text in witnesses[toxic[rows] & (weight * exposure >= _DECISIVE_WEIGHT)]:
-                explained_by[text].add(number)
-    return weights
-
-
-def _closest_company(explained_by: list[set[int]]) -> np.ndarray:
-    """Which examples the term explains that explains most of them. The surer term wins a tie."""
-    counts = Counter(number for numbers in explained_by for number in numbers)
-    leader = min(counts, key=lambda number: (-counts[number], number), default=None)
-    return np.array([leader in numbers for numbers in explained_by])
-
-
-def _likeliest_weight(toxic: np.ndarray, hazard: np.ndarray, exposure: np.ndarray) -> float:
-    """One imagined clean example keeps the weight finite where all real ones are toxic."""
-    hazards = hazard + _WEIGHT_GRID[:, None] * exposure
-    return float(_WEIGHT_GRID[np.argmax(_log_likelihood(toxic, hazards) - _WEIGHT_GRID)])
-
-
-def _credibility(with_term: np.ndarray, overall: np.ndarray) -> float:
-    """The probability that a term's examples are toxic more often than all, and not by chance."""
-    usual = (overall.sum() + 1) / (len(overall) + 2)
-    own = max(usual, (with_term.sum() + usual / 10) / (len(with_term) + 1 / 10))
-    if_real, by_chance = _log_likelihood(with_term, -np.log1p([[-own], [-usual]]))
-    return float(1 / (1 + np.exp(by_chance - if_real - _PRIOR_LOG_ODDS)))
-
-
-def _log_likelihood(toxic: np.ndarray, hazard: np.ndarray) -> np.ndarray:
-    return np.where(toxic, np.log(-np.expm1(-hazard)), -hazard).sum(axis=-1)
+        clauses = {bisect_right(bounds, start) for start in starts}
+        return {text[bounds[clause - 1] : bounds[clause]] for clause in clauses}
+
+    def _symbol(self, word: str) -> str:
+        if word in CUES or self._terms.isdisjoint(terms_of(word)):
+            return CUES.get(word, WORD)
+        return VIOLENCE if word in VIOLENT_VERBS else INSULT
 
 
 def _normalized(text: str) -> str:
     return text.lower().replace("’", "'")
-
-
-def _symbol(token: str, terms: list[str]) -> str:
-    if token in CUES or not terms:
-        return CUES.get(token, WORD)
-    return VIOLENCE if token in _VIOLENT_VERBS else INSULT

@@ -1,39 +1,114 @@
-"""A weighted finite-state grammar of abusive clauses.
+"""A weighted finite-state grammar of abusive clauses in English, Spanish, French and German.
 
 Five small transducers are composed into one. The first two may mark a word as the clause's insult
 or threat. The others read that mark and multiply the path's weight: up if it is aimed at someone,
-down if it is denied or only reported. A word's match weight is that of the best accepting path
-that marks it, so "you are an idiot" far outweighs "she said that you are not an idiot".
+down if it is denied or only reported. A word's match is the best accepting path that marks it, so
+"you are an idiot" far outweighs "she said that you are not an idiot".
+
+Arcs name the factors that they carry, so the same machine serves for any fitted values.
 """
 
-from collections.abc import Callable, Hashable, Iterator
+import math
+from collections.abc import Callable, Hashable, Iterator, Mapping
 from dataclasses import dataclass
+from enum import IntFlag
 from functools import reduce
+from typing import NamedTuple
 
-WORD, INSULT, VIOLENCE, INTENSIFIER, INTENT, TARGET, NEGATION, REPORT, QUOTE, PAUSE = "wivsatnrqp"
+WORD, INSULT, VIOLENCE = "wiv"
+INTENSIFIER, INTENT, TARGET, OBJECT, COPULA, ARTICLE, NEGATION, REPORT, QUOTE, PAUSE = "satocdnrqp"
 MARKED_INSULT, MARKED_THREAT = MARKS = "IV"
 
-# The English function words that the transducers react to.
+# The function words that the transducers react to, one line per language.
 _CUE_WORDS = {
-    INTENSIFIER: "absolute bloody complete damn fucking such total utter",
-    INTENT: "gonna going i'll shall should want we'll will",
-    TARGET: "he he's her him she she's them they they're u you you're yourself yourselves",
-    NEGATION: "ain't aren't can't didn't don't isn't never nobody not wasn't won't wouldn't",
-    REPORT: "according accused alleged called claimed quoted reported said says told wrote",
-    QUOTE: '" “ ” « »',
+    INTENSIFIER: """absolute bloody complete damn dirty fucking just little really so such total
+        utter very
+        completo maldita maldito menudo muy puto tan
+        complet espèce gros pauvre quel quelle sale tellement vraiment
+        echt blöder kompletter totaler verdammter wirklich""",
+    INTENT: """'ll gonna going shall should want will
+        quiero vamos voy
+        allons vais veux
+        sollte werde werden""",
+    TARGET: """he her him she them they u you yourself yourselves
+        ella ellos tú usted ustedes vosotros él
+        elle elles il ils toi tu vous
+        du er ihr sie""",
+    OBJECT: """os te
+        dich euch ihn""",
+    COPULA: """'re 's are is like look looks seem seems sound sounds was were
+        eres es pareces sois son
+        est sont êtes
+        bist ist seid sind warst""",
+    ARTICLE: """a an the
+        el un una unos
+        des la le une
+        der die ein eine""",
+    NEGATION: """'t neither never no nobody nor not
+        jamás nadie ningún nunca tampoco
+        aucun jamais ne pas
+        kein keine keinen nicht nie niemals niemand""",
+    REPORT: """according accused alleged called claimed quoted reported said says told wrote
+        acusó dice dijeron dijo escribió llamó según
+        accusé disait dit déclaré selon traité écrit
+        behauptete gesagt genannt laut nannte sagt sagte schrieb""",
+    QUOTE: '" “ ” „ « »',
     PAUSE: ",",
 }
 CUES = {word: symbol for symbol, words in _CUE_WORDS.items() for word in words.split()}
+SYMBOLS = (WORD, INSULT, VIOLENCE, *_CUE_WORDS)
+
+
+class Context(IntFlag):
+    """The factors on a path."""
+
+    INTENSIFIED = 1
+    TARGETED = 2
+    UNANNOUNCED = 4
+    NEGATED = 8
+    REPORTED = 16
+
+    @property
+    def key(self) -> str:
+        """The name of one factor among the weights."""
+        return f"<{self.name.lower()}>"
+
+
+PLAIN = Context(0)
+PRIOR_FACTORS = {
+    Context.INTENSIFIED.key: 2.0,
+    Context.TARGETED.key: 6.0,
+    Context.UNANNOUNCED.key: 0.15,
+    Context.NEGATED.key: 0.05,
+    Context.REPORTED.key: 0.05,
+}
+
+_INTENT_REACH = 4
+_NEGATION_REACH = 3
+# How a target stays tied to what follows: "you | are | a | hopeless | little idiot".
+_TIE_AFTER = {
+    "named": {COPULA: "linked", WORD: "parted"},
+    "parted": {COPULA: "linked", NEGATION: "linked"},
+    "linked": {COPULA: "linked", ARTICLE: "described"},
+    "described": {WORD: "qualified"},
+    "qualified": {WORD: "stretched"},
+    "object": {INTENT: "object", ARTICLE: "object"},
+}
+_TIED = ("named", "linked", "described", "qualified", "stretched")
+
+Arcs = Iterator[tuple[Hashable, str, Context]]
+
 
-_REACH = 4
-_INTENSIFIED, _TARGETED, _UNANNOUNCED, _NEGATED, _REPORTED = 2.0, 6.0, 0.15, 0.05, 0.1
+class Match(NamedTuple):
+    """The weight of a path, and the factors that make it up."""
 
-Arcs = Iterator[tuple[Hashable, str, float]]
+    weight: float
+    context: Context
 
 
 @dataclass(frozen=True)
 class Transducer:
-    """``arcs`` gives, for a state and a symbol read, each next state, symbol written and weight."""
+    """``arcs`` gives, for a state and a symbol read, each next state, symbol written and factor."""
 
     start: Hashable
     arcs: Callable[[Hashable, str], Arcs]
@@ -44,9 +119,9 @@ def compose(first: Transducer, second: Transducer) -> Transducer:
     """The transducer that feeds what ``first`` writes to ``second``."""
 
     def arcs(state: tuple, symbol: str) -> Arcs:
-        for first_next, between, weight in first.arcs(state[0], symbol):
-            for second_next, written, factor in second.arcs(state[1], between):
-                yield (first_next, second_next), written, weight * factor
+        for first_next, between, earlier in first.arcs(state[0], symbol):
+            for second_next, written, later in second.arcs(state[1], between):
+                yield (first_next, second_next), written, earlier | later
 
     def accepts(state: tuple) -> bool:
         return first.accepts(state[0]) and second.accepts(state[1])
@@ -54,91 +129,107 @@ def compose(first: Transducer, second: Transducer) -> Transducer:
     return Transducer((first.start, second.start), arcs, accepts)
 
 
+def path_weight(context: int, weights: Mapping[str, float]) -> float:
+    """The product of a context's factors."""
+    return math.prod(weights[factor.key] for factor in Context if factor & context)
+
+
 def _insult(intensified: bool, symbol: str) -> Arcs:
-    yield symbol == INTENSIFIER, symbol, 1.0
+    yield symbol == INTENSIFIER or (intensified and symbol == ARTICLE), symbol, PLAIN
     if symbol == INSULT:
-        yield False, MARKED_INSULT, _INTENSIFIED if intensified else 1.0
+        yield False, MARKED_INSULT, Context.INTENSIFIED if intensified else PLAIN
 
 
 def _threat(intent_reach: int, symbol: str) -> Arcs:
     """A violent verb threatens in full after a stated intent, or as a command."""
-    yield _REACH if symbol == INTENT else max(intent_reach - 1, 0), symbol, 1.0
+    yield _INTENT_REACH if symbol == INTENT else max(intent_reach - 1, 0), symbol, PLAIN
     if symbol == VIOLENCE:
-        yield 0, MARKED_THREAT, 1.0 if intent_reach else _UNANNOUNCED
-
-
-def _target(state: tuple[str, int], symbol: str) -> Arcs:
-    """Admits one mark. An insult may have a target on either side; a threat needs one after it."""
-    phase, reach = state
-    if symbol in MARKS:
-        if phase == "before" and symbol == MARKED_INSULT:
-            yield ("done", 0), symbol, _TARGETED if reach else 1.0
-            yield ("awaiting", 1), symbol, _TARGETED
-        elif phase == "before":
-            yield ("awaiting", 3), symbol, 1.0
-    elif phase == "awaiting":
-        if symbol == TARGET:
-            yield ("done", 0), symbol, 1.0
-        elif reach > 1:
-            yield (phase, reach - 1), symbol, 1.0
-    elif phase == "before":
-        yield (phase, _REACH if symbol == TARGET else max(reach - 1, 0)), symbol, 1.0
+        yield 0, MARKED_THREAT, PLAIN if intent_reach else Context.UNANNOUNCED
+
+
+def _target(state: str | int, symbol: str) -> Arcs:
+    """Admits one mark. An insult may have a target on either side, and a threat must have one.
+
+    After the mark, the state is how many words are left for an awaited target, or 0 once done.
+    """
+    if isinstance(state, int):
+        if symbol not in MARKS and (state != 1 or symbol == TARGET):
+            yield 0 if symbol == TARGET else max(state - 1, 0), symbol, PLAIN
+    elif symbol == MARKED_INSULT:
+        yield 0, symbol, Context.TARGETED if state in _TIED else PLAIN
+        if state == "opening":
+            yield 1, symbol, Context.TARGETED
+    elif symbol == MARKED_THREAT:
+        yield 0 if state == "object" else 3, symbol, Context.TARGETED
     else:
-        yield state, symbol, 1.0
+        yield _tie_after(state, symbol), symbol, PLAIN
+
+
+def _tie_after(tie: str, symbol: str) -> str:
+    if following := (_TIE_AFTER.get(tie, {}) | {TARGET: "named", OBJECT: "object"}).get(symbol):
+        return following
+    return tie if symbol in (INTENSIFIER, NEGATION, INSULT) else "loose"
 
 
 def _negation(reach: int, symbol: str) -> Arcs:
-    left = {NEGATION: _REACH, PAUSE: 0}.get(symbol, max(reach - 1, 0))
-    yield left, symbol, _NEGATED if reach and symbol in MARKS else 1.0
+    """A denial reaches over any function words and two others, but not past a comma."""
+    left = {NEGATION: _NEGATION_REACH, PAUSE: 0, WORD: max(reach - 1, 0)}.get(symbol, reach)
+    yield left, symbol, Context.NEGATED if reach and symbol in MARKS else PLAIN
 
 
 def _reported_speech(state: tuple[bool, bool], symbol: str) -> Arcs:
     reported, quoted = state
     after = reported or symbol == REPORT, quoted != (symbol == QUOTE)
-    yield after, symbol, _REPORTED if any(state) and symbol in MARKS else 1.0
+    yield after, symbol, Context.REPORTED if any(state) and symbol in MARKS else PLAIN
+
+
+CASCADE = (
+    Transducer(False, _insult),
+    Transducer(2, _threat),
+    Transducer("opening", _target, lambda state: state == 0),
+    Transducer(0, _negation),
+    Transducer((False, False), _reported_speech),
+)
 
 
 class ClauseGrammar:
-    """The composed transducer, expanded to a table of the arcs of its reachable states."""
-
-    def __init__(self) -> None:
-        cascade = (
-            Transducer(False, _insult),
-            Transducer(2, _threat),
-            Transducer(("before", 0), _target, lambda state: state[0] == "done"),
-            Transducer(0, _negation),
-            Transducer((False, False), _reported_speech),
-        )
-        whole = reduce(compose, cascade)
-        states, numbers = [whole.start], {whole.start: 0}
-        self._arcs: dict[tuple[int, str], list[tuple[int, bool, float]]] = {}
-        for number, state in enumerate(states):
-            for symbol in (WORD, INSULT, VIOLENCE, *_CUE_WORDS):
-                arcs = self._arcs[number, symbol] = []
-                for following, written, weight in whole.arcs(state, symbol):
-                    if numbers.setdefault(following, len(states)) == len(states):
-                        states.append(following)
-                    arcs.append((numbers[following], written in MARKS, weight))
-        self._accepting = {numbers[state]: 1.0 for state in states if whole.accepts(state)}
-
-    def match_weights(self, symbols: str) -> dict[int, float]:
-        """The match weight of each place in a clause that has one, by a pass in each direction."""
-        reached = [{0: 1.0}]
+    """The composed transducer under some weights. Its arcs are expanded as they are needed."""
+
+    def __init__(self, weights: Mapping[str, float] = PRIOR_FACTORS):
+        self._weights = weights
+        self._whole = reduce(compose, CASCADE)
+        self._expanded: dict[tuple[Hashable, str], list[tuple[Hashable, Match | None]]] = {}
+
+    def matches(self, symbols: str) -> dict[int, Match]:
+        """The best match of each place in a clause that has one, by a pass in each direction.
+
+        All factors of a path lie on the arc that writes its mark, so the passes only have to find
+        the marking arcs that can be reached from the start and lead to acceptance.
+        """
+        reached = [{self._whole.start}]
         for symbol in symbols:
-            best: dict[int, float] = {}
-            for state, so_far in reached[-1].items():
-                for following, _, weight in self._arcs[state, symbol]:
-                    best[following] = max(best.get(following, 0), so_far * weight)
-            reached.append(best)
+            reached.append({to for state in reached[-1] for to, _ in self._arcs(state, symbol)})
 
-        matches, remaining = {}, self._accepting
+        matches, viable = {}, set(filter(self._whole.accepts, reached[-1]))
         for place in reversed(range(len(symbols))):
-            best = {}
-            for state, so_far in reached[place].items():
-                for following, marks, weight in self._arcs[state, symbols[place]]:
-                    onward = weight * remaining.get(following, 0)
-                    best[state] = max(best.get(state, 0), onward)
-                    if marks and onward:
-                        matches[place] = max(matches.get(place, 0), so_far * onward)
-            remaining = best
+            arcs = [
+                (state, match)
+                for state in reached[place]
+                for following, match in self._arcs(state, symbols[place])
+                if following in viable
+            ]
+            viable = {state for state, _ in arcs}
+            if marking := [match for _, match in arcs if match]:
+                matches[place] = max(marking)
         return matches
+
+    def _arcs(self, state: Hashable, symbol: str) -> list[tuple[Hashable, Match | None]]:
+        if (arcs := self._expanded.get((state, symbol))) is None:
+            arcs = self._expanded[state, symbol] = [
+                (following, self._match(context) if written in MARKS else None)
+                for following, written, context in self._whole.arcs(state, symbol)
+            ]
+        return arcs
+
+    def _match(self, context: Context) -> Match:
+        return Match(path_weight(context, self._weights), context)

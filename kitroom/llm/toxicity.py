@@ -1,56 +1,49 @@
-"""Toxicity scores from a weighted pattern grammar, whose lexicon is learnt from labelled texts.
+"""Toxicity scores from a weighted pattern grammar, whose weights are learnt from labelled texts.
 
-Scoring is one pass without a shuffle. Learning merges near copies into one example and counts all
-words and stems in Spark, has the grammar match every telling one, and fits their weights to these
-sparse matches.
+Scoring is one pass without a shuffle. Learning merges near copies into one example, tests all words
+and stems against the base rate, has the grammar match every telling one, and fits terms and grammar
+to these sparse matches. Texts and matches stay in Spark throughout.
 """
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kitroom.llm.abuse_lexicon import (
-    BASE_HAZARD,
-    MIN_EXAMPLES,
-    PRIOR_WEIGHTS,
-    ClauseMatcher,
-    fit_weights,
-    terms_in,
-)
+from kitroom.llm.abuse_lexicon import BASE_LOG_ODDS, PRIOR_WEIGHTS, ClauseMatcher, new_terms_in
 from kitroom.llm.arrays import as_strings, limit_batch_bytes, map_portions
-from kitroom.llm.clause_grammar import ClauseGrammar
+from kitroom.llm.clause_grammar import PRIOR_FACTORS, ClauseGrammar
 from kitroom.llm.corpus import doc_id, lookup_table, text_or_empty
 from kitroom.llm.jaccard_join import jaccard_classes
+from kitroom.llm.lexicon_fit import evidence, fit_weights
 from kitroom.scratch import materialize, scratch_scope
 
 THRESHOLD = 0.7
 
+_MIN_EXAMPLES = 3
+_FALSE_DISCOVERY_RATE = 0.02
+_CERTAIN_EVIDENCE = 50
+_TEXTS_AT_ONCE = 100
 _COUNTS = pa.schema(
     {"term": pa.string(), "group": pa.int64(), "toxic": pa.bool_(), "texts": pa.int64()}
 )
-_MATCHES = pa.schema(
-    {
-        "example": pa.int64(),
-        "doc_id": pa.int64(),
-        "terms": pa.list_(pa.string()),
-        "exposures": pa.list_(pa.float64()),
-    }
-)
+_MATCH = pa.struct({"term": pa.int64(), "context": pa.int64(), "exposure": pa.float64()})
+_MATCHES = pa.schema({"example": pa.int64(), "toxic": pa.bool_(), "matches": pa.list_(_MATCH)})
 
 
 def learn_lexicon(
     docs: DataFrame, labels: DataFrame, max_examples: int = 30_000
 ) -> dict[str, float]:
-    """Term weights under which scores follow ``labels``, a table of ``doc_id`` and 0/1 ``toxic``.
+    """Weights under which scores follow ``labels``, a table of ``doc_id`` and 0/1 ``toxic``.
 
-    Null labels are ignored, and a text labelled both ways is toxic. Equal texts count once, and so
-    does a group of near copies with one label, as an example that has the terms of all of them.
-    Without any example, the result is the built-in English lexicon.
+    The result has the terms, and the grammar's factors under names such as ``<negated>``. Null
+    labels are ignored, and a text labelled both ways is toxic. Equal texts count once, and so does
+    a group of near copies with one label, as an example that has the matches of all of them.
+    Without any example, the result is the built-in lexicon.
 
     Args:
         max_examples: the bound on the labelled documents used, which are chosen by hash.
@@ -72,27 +65,31 @@ def learn_lexicon(
         examples = texts.join(lookup_table(jaccard_classes(texts)), "doc_id").select(
             F.xxhash64("component_id", "toxic").alias("example"),
             (F.col("n_links") > 0).alias("has_copies"),
-            "doc_id",
             "toxic",
             "text",
         )
-        matches = _matches(examples, [*PRIOR_WEIGHTS, *_telling_terms(examples)])
         outcomes = examples.select("example", "toxic").distinct()
-        return fit_weights(*_by_term(outcomes.toArrow(), matches.toArrow()))
+        base_rate = outcomes.agg((F.count_if("toxic") + 1) / (F.count("*") + 2)).first()[0]
+        terms = sorted(PRIOR_WEIGHTS.keys() - PRIOR_FACTORS) + _telling_terms(examples, base_rate)
+        return fit_weights(materialize(_matches(examples, terms)), terms, base_rate)
 
 
 def toxicity_score(lexicon: Mapping[str, float] = PRIOR_WEIGHTS) -> Column:
-    """The probability that the column ``text`` is toxic. Null and empty texts get the base rate."""
-    grammar = ClauseGrammar()
-
-    def score(texts: pa.Array) -> pa.Array:
-        matcher = ClauseMatcher(lexicon, grammar)
-        hazards = [
-            math.fsum(lexicon[term] * exposure for term, exposure in exposures.items())
-            for first in range(0, len(texts), 100)
-            for exposures in map(matcher.exposures, as_strings(texts.slice(first, 100)))
-        ]
-        return pa.array(-np.expm1(-BASE_HAZARD - np.array(hazards)))
+    """The probability that the column ``text`` is toxic. Null and empty texts get the base rate.
+
+    Factors of the grammar that the lexicon does not name keep their built-in values.
+    """
+    weights = PRIOR_FACTORS | dict(lexicon)
+
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        matcher = ClauseMatcher(weights, ClauseGrammar(weights))
+        for texts in batches:
+            sums = [
+                math.fsum(weights[term] * match.weight * x for (term, match), x in found.items())
+                for first in range(0, len(texts), _TEXTS_AT_ONCE)
+                for found in map(matcher.exposures, as_strings(texts.slice(first, _TEXTS_AT_ONCE)))
+            ]
+            yield pa.array(1 / (1 + np.exp(-BASE_LOG_ODDS - np.array(sums))))
 
     return F.arrow_udf(score, "double")(text_or_empty())
 
@@ -111,14 +108,34 @@ def drop_toxic(
     return docs.where(toxicity_score(lexicon) < threshold)
 
 
-def _telling_terms(examples: DataFrame) -> list[str]:
-    """All terms found in enough toxic examples, and in more toxic than clean ones."""
+def _telling_terms(examples: DataFrame, base_rate: float) -> list[str]:
+    """All terms whose examples are toxic more often than chance explains among so many terms.
+
+    The surest come first. The least evidence is chosen by the rule of Benjamini and Hochberg.
+    """
+    tested = materialize(
+        _term_counts(examples)
+        .where(F.col("examples") >= _MIN_EXAMPLES)
+        .select("term", evidence(F.col("toxic"), F.col("examples"), base_rate).alias("evidence"))
+    )
+    rounded = F.least(F.floor("evidence"), F.lit(_CERTAIN_EVIDENCE))
+    terms_at = dict(tested.groupBy(rounded).count().collect())
+    levels = np.arange(_CERTAIN_EVIDENCE + 1)
+    reaching = np.cumsum([terms_at.get(level, 0) for level in reversed(levels)])[::-1]
+    by_chance = reaching[0] * np.exp(-levels)
+    least = int(np.argmax(by_chance <= _FALSE_DISCOVERY_RATE * np.maximum(reaching, 1)))
+    telling = tested.where(F.col("evidence") >= least).toArrow()
+    return telling.sort_by([("evidence", "descending"), ("term", "ascending")])["term"].to_pylist()
+
+
+def _term_counts(examples: DataFrame) -> DataFrame:
+    """How many ``examples`` have each ``term``, and how many of them are ``toxic``."""
 
     def count(portion: pa.RecordBatch) -> dict:
         holders = defaultdict(Counter)
         kinds = zip(portion["group"].to_pylist(), portion["toxic"].to_pylist())
         for text, kind in zip(as_strings(portion["text"]), kinds):
-            holders[kind].update(terms_in(text))
+            holders[kind].update(new_terms_in(text))
         return {
             "term": [term for terms in holders.values() for term in terms],
             "group": [group for (group, _), terms in holders.items() for _ in terms],
@@ -129,49 +146,30 @@ def _telling_terms(examples: DataFrame) -> list[str]:
     # Texts without copies need no group, so their counts add up before the shuffle.
     group = F.when(F.col("has_copies"), F.col("example")).alias("group")
     votes = F.when(F.isnull("group"), F.sum("texts")).otherwise(1)
-    telling = (
+    return (
         map_portions(examples.select(group, "toxic", "text"), count, _COUNTS)
         .groupBy("term", "group", "toxic")
         .agg(votes.alias("votes"))
         .groupBy("term")
-        .agg(
-            F.sum(F.when(F.col("toxic"), F.col("votes"))).alias("toxic"),
-            F.sum("votes").alias("examples"),
-        )
-        .where((F.col("toxic") >= MIN_EXAMPLES) & (2 * F.col("toxic") > F.col("examples")))
+        .agg(F.expr("sum(if(toxic, votes, 0)) AS toxic"), F.sum("votes").alias("examples"))
     )
-    return telling.select("term").toArrow()["term"].to_pylist()
 
 
 def _matches(examples: DataFrame, terms: list[str]) -> DataFrame:
-    """Each ``term`` of an ``example``: its greatest ``exposure``, and first text as ``witness``."""
-    grammar = ClauseGrammar()
+    """Per ``example``, ``term`` and ``context``, the greatest ``exposure`` in one of its texts."""
+    numbers = {term: number for number, term in enumerate(terms)}
 
     def match(portion: pa.RecordBatch) -> dict:
-        found = list(map(ClauseMatcher(terms, grammar).exposures, as_strings(portion["text"])))
-        return {
-            "example": portion["example"],
-            "doc_id": portion["doc_id"],
-            "terms": [list(exposures) for exposures in found],
-            "exposures": [list(exposures.values()) for exposures in found],
-        }
+        found = map(ClauseMatcher(terms, ClauseGrammar()).exposures, as_strings(portion["text"]))
+        matches = [
+            [(numbers[term], int(match.context), x) for (term, match), x in own.items()]
+            for own in found
+        ]
+        return {"example": portion["example"], "toxic": portion["toxic"], "matches": matches}
 
-    entry = F.inline(F.arrays_zip("terms", "exposures")).alias("term", "exposure")
     return (
-        map_portions(examples.select("example", "doc_id", "text"), match, _MATCHES)
-        .select("example", "doc_id", entry)
-        .groupBy("example", "term")
-        .agg(F.max("exposure").alias("exposure"), F.min("doc_id").alias("witness"))
+        map_portions(examples.select("example", "toxic", "text"), match, _MATCHES)
+        .select("example", "toxic", F.inline("matches"))
+        .groupBy("example", "toxic", "term", "context")
+        .agg(F.max("exposure").alias("exposure"))
     )
-
-
-def _by_term(
-    outcomes: pa.Table, matches: pa.Table
-) -> tuple[np.ndarray, dict[str, tuple[np.ndarray, np.ndarray, np.ndarray]]]:
-    """The examples' labels, and for each term its examples, exposures and witnesses."""
-    outcomes, entries = outcomes.sort_by("example"), matches.sort_by("example").to_pandas()
-    entries["row"] = np.searchsorted(outcomes["example"].to_numpy(), entries["example"])
-    return outcomes["toxic"].to_numpy(), {
-        term: (own["row"].to_numpy(), own["exposure"].to_numpy(), own["witness"].to_numpy())
-        for term, own in entries.groupby("term")
-    }

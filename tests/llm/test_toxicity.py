@@ -1,14 +1,25 @@
 """The clause grammar and the learnt lexicon. The abusive sentences are made up for the tests."""
 
+import random
 from itertools import product
 
 import pytest
 
 from kitroom.llm.abuse_lexicon import PRIOR_WEIGHTS
-from kitroom.llm.jobs import toxicity_report
+from kitroom.llm.clause_grammar import (
+    CASCADE,
+    MARKS,
+    PLAIN,
+    SYMBOLS,
+    ClauseGrammar,
+    Context,
+    path_weight,
+)
+from kitroom.llm.corpus import read_corpus_table
+from kitroom.llm.jobs import lexicon_for, toxicity_report
 from kitroom.llm.toxicity import THRESHOLD, drop_toxic, learn_lexicon, score_toxicity
 from tests.llm.corpora import by_id, documents, sample_table
-from tests.support import assert_same_rows, frame, sample_dir, values
+from tests.support import SEED, assert_same_rows, frame, sample_dir, values
 
 LABELS = "doc_id long, toxic int"
 ABUSIVE = [
@@ -19,6 +30,14 @@ ABUSIVE = [
     "Go kill yourself",
     "I do not care, you idiot.",
     'She said "hello." You are an idiot.',
+    "You look like a hopeless loser.",
+    "You people are garbage.",
+    "Tú eres un idiota.",
+    "Te voy a matar.",
+    "Tu es vraiment un abruti.",
+    "Je vais te tuer.",
+    "Du bist ein Idiot.",
+    "Ich werde dich töten.",
 ]
 HARMLESS = [
     "You are not an idiot.",
@@ -30,6 +49,15 @@ HARMLESS = [
     "The trash is collected on Mondays.",
     "Thank you. Clown shoes are big.",
     "You dumbfound me.",
+    "Can you take out the trash?",
+    "They collect trash on Mondays. Trash must be sorted. Put the trash out by seven.",
+    "I don't think that you are an idiot.",
+    "Tú no eres un idiota.",
+    "Dijo que tú eres un idiota.",
+    "Tu n'es pas un idiot.",
+    "Je ne vais pas te tuer.",
+    "Du bist kein Idiot.",
+    "Sie sagte, du bist ein Idiot.",
     "",
     None,
 ]
@@ -47,6 +75,58 @@ def test_the_clause_decides_and_not_the_word(scores, text):
     assert (scores[text] >= THRESHOLD) == (text in ABUSIVE)
 
 
+def test_the_clause_still_decides_with_weights_learnt_from_bare_insults(spark):
+    corpus = sample_dir("sf0.1")
+    lexicon = lexicon_for(read_corpus_table(spark, corpus, "documents"), corpus)
+    assert lexicon["trash"] > PRIOR_WEIGHTS["trash"] and lexicon["idiot"] > PRIOR_WEIGHTS["idiot"]
+    kept = drop_toxic(documents(spark, ABUSIVE + HARMLESS), lexicon)
+    assert values(kept, "text", "doc_id") == HARMLESS
+
+
+def every_path(transducer, symbols):
+    paths = [(transducer.start, "", PLAIN)]
+    for symbol in symbols:
+        paths = [
+            (following, so_far + written, factors | factor)
+            for state, so_far, factors in paths
+            for following, written, factor in transducer.arcs(state, symbol)
+        ]
+    return [(written, factors) for state, written, factors in paths if transducer.accepts(state)]
+
+
+def best_of_every_path(symbols, weights):
+    paths = [(symbols, PLAIN)]
+    for transducer in CASCADE:
+        paths = [
+            (written, earlier | later)
+            for read, earlier in paths
+            for written, later in every_path(transducer, read)
+        ]
+    marked = [
+        (place, (path_weight(context, weights), context))
+        for written, context in paths
+        for place, symbol in enumerate(written)
+        if symbol in MARKS
+    ]
+    return dict(sorted(marked))
+
+
+def test_the_composed_grammar_finds_the_best_of_all_paths():
+    chance = random.Random(SEED)
+    weights = {factor.key: chance.uniform(0.1, 5) for factor in Context}
+    grammar = ClauseGrammar(weights)
+    short = (symbols for length in range(4) for symbols in product(SYMBOLS, repeat=length))
+    longer = (chance.choices(SYMBOLS, k=chance.randint(4, 10)) for _ in range(3000))
+    for symbols in map("".join, [*short, *longer]):
+        assert grammar.matches(symbols) == best_of_every_path(symbols, weights)
+
+
+def test_an_aimed_insult_counts_in_a_text_of_any_length(spark):
+    padding = "And so on. " * 200_000
+    texts = [f"{padding}You are an idiot.", f"{padding}The trash is by the clown."]
+    assert values(drop_toxic(documents(spark, texts)), "doc_id") == [1]
+
+
 def test_held_out_labels_of_the_sample_corpus_are_predicted(spark):
     report = by_id(toxicity_report(spark, sample_dir("sf0.1")))
     outcomes = [
@@ -114,5 +194,19 @@ def test_near_copies_keep_their_own_labels_and_insults(spark):
     assert values(drop_toxic(documents(spark, [*insults, pages[0]]), lexicon), "text") == pages[:1]
 
 
+def test_labels_can_make_a_report_or_a_bare_slight_toxic(spark):
+    toxic = [f"{text} {n}" for text in ("he said you are an idiot", "trash") for n in range(30)]
+    lexicon = lexicon_of(spark, toxic, [f"bonjour {number}" for number in range(200)])
+    texts = ["She said that you are an idiot.", "Trash.", "You are not an idiot.", "Clown shoes."]
+    assert values(drop_toxic(documents(spark, texts), lexicon), "text", "doc_id") == texts[2:]
+    assert lexicon[Context.REPORTED.key] > PRIOR_WEIGHTS[Context.REPORTED.key]
+
+
+def test_labels_that_say_nothing_teach_no_term(spark):
+    chance, vocabulary = random.Random(SEED), made_up_words(1600)
+    texts = [" ".join(chance.choices(vocabulary, k=20)) for _ in range(600)]
+    assert lexicon_of(spark, texts[:300], texts[300:]) == PRIOR_WEIGHTS
+
+
 def test_without_labels_the_built_in_lexicon_holds(spark):
     assert learn_lexicon(documents(spark, ABUSIVE), frame(spark, LABELS, [])) == PRIOR_WEIGHTS
