@@ -15,7 +15,7 @@ from kitroom.llm.arrays import as_strings, map_portions
 from kitroom.llm.contact_patterns import Span, pattern_spans
 from kitroom.llm.corpus import doc_id, text_or_empty
 from kitroom.llm.skip_chain import SkipChainTagger
-from kitroom.llm.starter_annotations import GIVEN_NAMES, starter_annotations
+from kitroom.llm.starter_annotations import starter_annotations, starter_classes
 
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 _RESULT = pa.schema({"doc_id": pa.int64(), "spans": pa.list_(_SPAN)})
@@ -50,13 +50,13 @@ def train_tagger(annotated: DataFrame, max_examples: int = 2000) -> SkipChainTag
     """
     rows = annotated.select(text_or_empty(), "spans").orderBy(F.xxhash64("text")).take(max_examples)
     spans = [[Span(**span.asDict()) for span in row["spans"] or []] for row in rows]
-    return SkipChainTagger.fit([row["text"] for row in rows], spans, GIVEN_NAMES)
+    return SkipChainTagger.fit([row["text"] for row in rows], spans, starter_classes())
 
 
 @cache
 def starter_tagger() -> SkipChainTagger:
     """A tagger that knows common ways to introduce a person, an address or an account."""
-    return SkipChainTagger.fit(*starter_annotations(), GIVEN_NAMES)
+    return SkipChainTagger.fit(*starter_annotations(), starter_classes())
 
 
 def _combined(by_format: list[Span], tagged: list[Span]) -> list[Span]:

@@ -1,94 +1,56 @@
 """A skip-chain conditional random field that tags names, street addresses and account numbers.
 
-Neighbouring tokens share one potential and distant tokens of the same form another, so a name that
-is plain to see once is also found where its context says nothing. All mentions of a form in a text
-are tied to the clearest one, so none is more than one skip edge from it. The edges close loops, and
-marginals are estimated by loopy belief propagation, over many texts at once.
+Neighbouring tokens share one potential. All mentions of a name in a text share another, with a node
+that stands for what they name, so any two are two skip edges apart. The edges close loops, and
+damped messages pass along them both ways until they settle. A name that is plain to see once is
+thus found where its context says nothing, and several faint cues add up.
+
+Repeats are not independent evidence, or two hundred that say next to nothing would outvote an
+introduction. So a name's spelling counts once, and each context less than the next clearer one.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 
+from kitroom.llm.arrays import offsets
+from kitroom.llm.belief_propagation import Edges, probabilities, propagate
 from kitroom.llm.contact_patterns import Span
-from kitroom.llm.token_graph import Alphabet, Tokens, template_offsets
+from kitroom.llm.token_graph import FORM_FEATURES, MentionFinder, Mentions, places_in
 
 LABELS = ("other", "person", "address", "account")
 
-_SWEEPS = 6
-_MIN_TEXTS_PER_WORD = 3
-_LEARNING_RATE = 0.6
-_PENALTY = 0.5
-
-
-class _Edges:
-    """Edges of one potential and their messages. At most one leaves or enters any token."""
-
-    def __init__(self, tails, heads, weights: np.ndarray, beliefs: np.ndarray):
-        self._tails, self._heads, self._beliefs = tails, heads, beliefs
-        self._potential = np.exp(weights - weights.max())
-        self._to_heads, self._to_tails = np.ones((2, *beliefs[:, tails].shape), np.float32)
-
-    def pass_messages(self) -> None:
-        """Send new messages along all edges and back, and update the beliefs in place."""
-        message = _normalized(self._potential.T @ self._at_tails())
-        self._beliefs[:, self._heads] *= message / self._to_heads
-        self._to_heads = message
-        message = _normalized(self._potential @ self._at_heads())
-        self._beliefs[:, self._tails] *= message / self._to_tails
-        self._to_tails = message
-
-    def gradient(self, truth: np.ndarray) -> np.ndarray:
-        """How often each pair of labels lies on these edges, less how often it is expected."""
-        tails, heads = _normalized(self._at_tails()), _normalized(self._at_heads())
-        totals = (tails * (self._potential @ heads)).sum(axis=0)
-        expected = self._potential * ((tails / totals) @ heads.T)
-        return truth[:, self._tails] @ truth[:, self._heads].T - expected
+_REPEAT_DISCOUNT, _NEGLIGIBLE_SHARE = 0.6, 0.1
+_MIN_USES_PER_FEATURE = 4
+_FIRST_SKIP_WEIGHT = 4.0
+_LEARNING_RATE = 0.5
+_PENALTY = 1.0
+_TRAINING_TOLERANCE = 0.1
 
-    def _at_tails(self) -> np.ndarray:
-        return self._beliefs[:, self._tails] / self._to_tails
 
-    def _at_heads(self) -> np.ndarray:
-        return self._beliefs[:, self._heads] / self._to_heads
+class Field(NamedTuple):
+    """The field over some texts.
 
-
-class _SkipEdges(_Edges):
-    """Edges from the mention likeliest to be personal data to all others that share its node.
-
-    Nothing is sent back. Repeats of a name are not independent evidence, and those that say next
-    to nothing would otherwise outvote its introduction, or persuade each other without one.
+    Attributes:
+        scores: per label, the log potential of each mention, and then of each shared node.
+        shares: how much each mention's form, and how much its context, has counted in that.
     """
 
-    def __init__(self, mentions, nodes, weights: np.ndarray, beliefs: np.ndarray):
-        super().__init__(mentions, mentions, weights, beliefs)
-        self._mentions, self._nodes, self._messages = mentions, nodes, self._to_heads
-        _, self._starts, self._sizes = np.unique(nodes, return_index=True, return_counts=True)
-
-    def pass_messages(self) -> None:
-        """Find each node's clearest mention anew, and update the others' beliefs in place."""
-        own = _normalized(self._beliefs[:, self._mentions] / self._messages)
-        ranked = np.lexsort((own[0], self._nodes))
-        clearest = np.repeat(ranked[self._starts], self._sizes - 1)
-        others = np.delete(ranked, self._starts)
-        self._tails, self._heads = self._mentions[clearest], self._mentions[others]
-        self._to_heads = _normalized(self._potential.T @ own[:, clearest])
-        self._to_tails, self._messages = np.ones_like(self._to_heads), np.ones_like(own)
-        self._messages[:, others] = self._to_heads
-        self._beliefs[:, self._mentions] = own * self._messages
-
-    def vouched_for(self, labels: np.ndarray, is_sure: np.ndarray) -> np.ndarray:
-        """The tokens whose clearest mention is sure of the label that they have too."""
-        return self._heads[is_sure[self._tails] & (labels[self._tails] == labels[self._heads])]
+    scores: np.ndarray
+    chain: Edges
+    skip: Edges
+    shares: np.ndarray
 
 
 @dataclass(frozen=True)
 class SkipChainTagger:
     """A trained field: weights per label and feature, and per pair of labels on either edge."""
 
-    alphabet: Alphabet
-    vocabulary: np.ndarray
-    given_names: np.ndarray
+    finder: MentionFinder
+    features: np.ndarray
     feature_weights: np.ndarray
     chain_weights: np.ndarray
     skip_weights: np.ndarray
@@ -98,79 +60,100 @@ class SkipChainTagger:
         cls,
         texts: Sequence[str],
         spans: Sequence[Sequence[Span]],
-        given_names: Sequence[str] = (),
-        steps: int = 80,
+        classes: Mapping[str, Sequence[str]],
+        steps: int = 60,
     ) -> "SkipChainTagger":
         """Train on texts and their spans by adaptive gradient ascent on the likelihood."""
-        alphabet = Alphabet()
-        tokens, names = Tokens(texts, alphabet), np.unique(Tokens(given_names, alphabet).form)[1:]
-        uses = np.unique(np.array([tokens.form, tokens.text], np.uint64), axis=1)
-        forms, text_counts = np.unique(uses[0], return_counts=True)
-        vocabulary = np.setdiff1d(forms[text_counts >= _MIN_TEXTS_PER_WORD], names)
-
-        widths = template_offsets(vocabulary)[-1], len(LABELS), len(LABELS)
-        weights = [np.zeros((len(LABELS), width), np.float32) for width in widths]
+        finder = MentionFinder(classes)
+        mentions = finder.find(texts)
+        features, uses = np.unique(mentions.features, return_counts=True)
+        features = features[uses >= _MIN_USES_PER_FEATURE]
+        mentions = mentions._replace(features=places_in(features, mentions.features))
+
+        same = np.eye(len(LABELS), dtype=np.float32)
+        by_feature = np.zeros((len(LABELS), len(features) + 1), np.float32)
+        weights = [by_feature, 0 * same, _FIRST_SKIP_WEIGHT * same]
         scales = [np.zeros_like(part) for part in weights]
-        tagger = cls(alphabet, vocabulary, names, *weights)
-        graph, truth = tokens.graph(vocabulary, names), _true_labels(tokens, spans)
+        tagger, truth = cls(finder, features, *weights), same[:, _true_labels(mentions, spans)]
         for step in range(steps):
             rate = _LEARNING_RATE * (1 - step / steps)
-            for part, scale, slope in zip(weights, scales, tagger._slopes(tokens, graph, truth)):
+            for part, scale, slope in zip(weights, scales, tagger._slopes(mentions, truth)):
                 slope = slope - _PENALTY * part
                 scale[:] = 0.9 * scale + slope**2
-                part += rate * slope / np.sqrt(scale + 0.1)
+                part += rate * slope / np.sqrt(scale + 1)
         return tagger
 
-    def tag(self, texts: Sequence[str], confidence: float = 0.8) -> list[list[Span]]:
+    def tag(self, texts: Sequence[str], confidence: float = 0.6) -> list[list[Span]]:
         """Each text's maximal runs of tokens whose likeliest label is one kind of personal data.
 
-        A run counts if that label's marginal reaches ``confidence`` on one of its tokens, or on the
-        clearest mention of one.
+        A run counts if that label's marginal reaches ``confidence`` on one of its tokens.
         """
-        tokens = Tokens(texts, self.alphabet)
-        marginals, _, skip = self._infer(tokens, tokens.graph(self.vocabulary, self.given_names))
-        labels, is_sure = marginals.argmax(axis=0), marginals.max(axis=0) >= confidence
-        is_sure[skip.vouched_for(labels, is_sure)] = True
-        changes = np.flatnonzero(np.diff(labels)) + 1
+        mentions = self.mentions(texts)
+        field = self.field(mentions)
+        beliefs = propagate(field.scores, (field.chain, field.skip))
+        marginals = probabilities(beliefs[:, : len(mentions.text)])
+        labels, sure = marginals.argmax(axis=0), offsets(marginals.max(axis=0) >= confidence)
+
+        firsts = np.flatnonzero(~mentions.follows | (np.diff(labels, prepend=-1) != 0))
+        ends = np.append(firsts, len(labels))[1:]
+        counts = (labels[firsts] > 0) & (sure[ends] > sure[firsts])
         found = [[] for _ in texts]
-        for first, last in zip(changes[:-1], changes[1:] - 1):
-            if labels[first] and is_sure[first : last + 1].any():
-                span = Span(LABELS[labels[first]], int(tokens.start[first]), int(tokens.end[last]))
-                found[tokens.text[first]].append(span)
+        for first, end in zip(firsts[counts], ends[counts]):
+            bounds = int(mentions.start[first]), int(mentions.end[end - 1])
+            found[mentions.text[first]].append(Span(LABELS[labels[first]], *bounds))
         return found
 
-    def _infer(self, tokens: Tokens, graph: tuple) -> tuple[np.ndarray, _Edges, _Edges]:
-        features, skips = graph
-        scores = sum(self.feature_weights.take(numbers, axis=1) for numbers in features)
-        # Border tokens are never personal data, so no message passes from one text to the next.
-        scores[1:, tokens.form == 0] = -np.inf
-        beliefs = np.exp(scores - scores.max(axis=0))
-        chain = _Edges(slice(-1), slice(1, None), self.chain_weights, beliefs)
-        skip = _SkipEdges(*skips, self.skip_weights, beliefs)
-        for _ in range(_SWEEPS):
-            for edges in (skip, chain):
-                edges.pass_messages()
-        return _normalized(beliefs), chain, skip
-
-    def _slopes(self, tokens: Tokens, graph: tuple, truth: np.ndarray) -> list[np.ndarray]:
-        marginals, chain, skip = self._infer(tokens, graph)
-        width = self.feature_weights.shape[1]
-        by_feature = [
-            sum(np.bincount(numbers, errors, width) for numbers in graph[0])
-            for errors in (truth - marginals).astype(np.float64)
-        ]
-        on_skips = skip.gradient(truth)
-        return [np.array(by_feature), chain.gradient(truth), on_skips + on_skips.T]
-
-
-def _true_labels(tokens: Tokens, spans: Sequence[Sequence[Span]]) -> np.ndarray:
-    labels = np.zeros(len(tokens.form), int)
-    bounds = np.searchsorted(tokens.text, np.arange(len(spans) + 1))
+    def mentions(self, texts: Sequence[str]) -> Mentions:
+        """The candidates of some texts, with the numbers of their features; 0 for unseen ones."""
+        return self.finder.find(texts, partial(places_in, self.features))
+
+    def field(self, mentions: Mentions) -> Field:
+        """The potentials that the weights give to these mentions."""
+        of_form, of_context = (
+            sum(self.feature_weights.take(numbers, axis=1) for numbers in templates)
+            for templates in np.split(mentions.features, [FORM_FEATURES])
+        )
+        entities = mentions.entities()
+        sizes = np.bincount(entities)
+        clarity = np.abs(of_context[1:].max(axis=0) - of_context[0])
+        ranks = np.argsort(np.lexsort((-clarity, entities))) - offsets(sizes)[entities]
+        shares = np.array([1 / sizes[entities], _REPEAT_DISCOUNT**ranks], np.float32)
+
+        repeated = np.flatnonzero(sizes[entities] > 1)
+        nodes = len(entities) + offsets(sizes > 1)[entities[repeated]]
+        scores = shares[0] * of_form + shares[1] * of_context
+        is_heard = shares[1] > _NEGLIGIBLE_SHARE
+        followers = np.flatnonzero(mentions.follows & (is_heard | np.roll(is_heard, 1)))
+        return Field(
+            np.pad(scores, [(0, 0), (0, np.count_nonzero(sizes > 1))]),
+            Edges(followers - 1, followers, self.chain_weights),
+            Edges(repeated, nodes, self.skip_weights),
+            shares,
+        )
+
+    def _slopes(self, mentions: Mentions, truth: np.ndarray) -> list[np.ndarray]:
+        """Agreement weighs the same for all labels, so that a mere repeat favours none."""
+        scores, chain, skip, shares = self.field(mentions)
+        beliefs = propagate(scores, (chain, skip), _TRAINING_TOLERANCE)
+        errors = truth - probabilities(beliefs[:, : truth.shape[1]])
+
+        by_feature = np.zeros(self.feature_weights.shape)
+        for templates, share in zip(np.split(mentions.features, [FORM_FEATURES]), shares):
+            for slopes, own in zip(by_feature, errors * share):
+                slopes += np.bincount(templates.ravel(), np.tile(own, len(templates)), len(slopes))
+        by_feature[:, 0] = 0
+        on_chain = truth[:, chain.tails] @ truth[:, chain.heads].T - chain.expected_pairs(beliefs)
+        votes = np.array([np.bincount(skip.heads, own[skip.tails]) for own in truth])
+        agreement = votes.max(axis=0).sum() - skip.expected_pairs(beliefs).trace()
+        same = np.eye(len(LABELS))
+        return [by_feature, on_chain * (1 - same), agreement * same]
+
+
+def _true_labels(mentions: Mentions, spans: Sequence[Sequence[Span]]) -> np.ndarray:
+    labels = np.zeros(len(mentions.text), int)
+    bounds = np.searchsorted(mentions.text, np.arange(len(spans) + 1))
     for own, text_spans in zip(map(slice, bounds[:-1], bounds[1:]), spans):
         for kind, start, end in text_spans:
-            labels[own][(tokens.end[own] > start) & (tokens.start[own] < end)] = LABELS.index(kind)
-    return np.eye(len(LABELS), dtype=np.float32)[:, labels]
-
-
-def _normalized(columns: np.ndarray) -> np.ndarray:
-    return columns / columns.sum(axis=0)
+            is_inside = (mentions.end[own] > start) & (mentions.start[own] < end)
+            labels[own][is_inside] = LABELS.index(kind)
+    return labels

@@ -1,157 +1,190 @@
 """Generated texts with marked personal data, to train a tagger where no annotated corpus exists.
 
-Every name, address and number in them is invented. Persons and other proper nouns take turns in
-the same neutral sentences, so that only a mention elsewhere in the text tells them apart.
+Every name, address and number in them is invented. Sentences come from a small grammar whose slots
+take any word of a class, so hardly two are alike. Persons and other proper nouns also take turns in
+the same neutral sentences, where only their spelling or a mention elsewhere tells them apart.
 """
 
 import random
+import re
 import string
 import unicodedata
+from functools import cache
 
 from kitroom.llm.contact_patterns import Span
-
-# Common given names in English, Spanish, French and German.
-GIVEN_NAMES = """
-    Alejandro Alice Amelia Andreas Anna Antonio Barbara Camille Carlos Carmen Charles Charlotte
-    Claire Daniel David Diego Elena Elizabeth Emily Emma François Gabriel George Hannah Isabel
-    Jacques James Jane Javier Jennifer Jessica John Jorge José Joseph Juan Julia Jürgen Karen Klaus
-    Laura Linda Louis Lucía Lukas Manuel María Marie Mary Matthew Michael Miguel Monika Nicolas
-    Oliver Olivia Pablo Patricia Paul Pedro Peter Pierre Richard Robert Sabine Sarah Sofía Sophie
-    Stefan Susan Thomas Ursula William Wolfgang
-""".split()
-
-_INTRODUCTIONS = (
-    "My name is {person}.|Dear {person},\n|Regards,\n{person}\n|Sincerely,\n{person}\n"
-    "|Please contact {person} for details.|Name: {person}\n|Signed by {person}."
-    "|Mr. {person} was there.|We met Mrs. {person} today.|Ask Ms. {person} about it."
-    "|Dr. {person} will see you.|The patient {person} is well.|Me llamo {person}."
-    "|Con la señora {person}.|Je m'appelle {person}.|Avec Madame {person}.|Mein Name ist {person}."
-    "|Mit Herr {person} und uns.|Frau {person} ist da.|{filler} {mailbox}@{word}.org {filler}."
-    "|Hi, this is {person} {filler}.|Professor {person} agreed.|Best regards,\n{person}\n"
-).split("|")
-_OTHER_NOUNS = (
-    "It is made in {thing}.|We use the {thing} library.|The city of {thing} is old."
-    "|Licensed under the {thing} {Word} License, Version {number}.0.|{thing} Inc. sells it."
-    "|See the {THING} {Word} {Word} on page {number}.|Welcome to {thing}!|{Word} {word} {thing}."
-).split("|")
-_NEUTRAL = (
-    "{it} was late.|Nobody had heard of {it}.|Later, {it} changed.|They liked {it} a lot."
-    "|What about {it}?|{it} {word} {word}.|{Word} {word} {it} {word}.|See {IT} above."
-).split("|")
-_DETAILS = (
-    "She lives at {address}.|Send it to {address}, please.|Address: {address}\n|{word} {address}."
-    "|Passport number {code} was lost.|Account no. {code} is closed.|SSN: {dashed}\n"
-    "|Her social security number is {dashed}.|IBAN {code}\n|Customer ID: {code}\n"
-).split("|")
-_DISTRACTIONS = (
-    "It took {number} days.|Build {serial} failed.|{Word} {word} {serial} {word}."
-    "|{filler} info@{word}.com {filler}.|{filler}.{number}@{word}{number}.{word}.com {word}."
-    '|{word} = "{serial}"|{WORD}! {WORD} {WORD}, {WORD}!!|{word} / {Word} & {word}* #{word}%'
-    "|{word} +{number} ({number}) {number}-{number} {word}.|{word} {number}.{number}.{number}."
-    "|{word} {Word} {word}, {word} {Word} {Word}.|{WORD} {WORD}-{WORD} {number}.0."
-    "|{stutter} {word}.|{stutter} {stutter}|{Word}.{word} {word}.|- **{Word} {word}**:"
-    "|{word} = {Word}{Word}.{word}{Word}({word}, {number})\n|Use `{word}_{word}` ({Word}, {word})."
-    "|It was {date} or so.|{word}: {date}\n|{word}-{word}-{word} {word}/{word}.|## {Word} {Word}\n"
-).split("|")
-_STREETS = (
-    "{number} {Word} Street|{number} {Word} Avenue|{number} {Word} {Word} Road|{number} {Word} Lane"
-    "|Calle {Word} {number}|{number} rue {Word}|{Word} Straße {number}"
-).split("|")
-_FUNCTION_WORDS = """
-    a and are as at be by for from in is it of on or that the this to was with con de del el en la
-    los no que y avec des du et le les une das der die ist mit und
-""".split()
-_LABEL_OF_SLOT = {
-    "person": "person",
-    "mailbox": "person",
-    "address": "address",
-    "code": "account",
-    "dashed": "account",
+from kitroom.llm.token_store import tokenizer_file
+from kitroom.llm.word_classes import word_classes
+
+_WORD_LIST = "byte_bpe_50k.json"
+_FREQUENT_WORDS = 6000
+
+# A slot names a rule, a word class or a value of the story. Written as {Slot} its first letter is
+# a capital, and as {SLOT} all are. Alternatives are set apart by bars.
+_RULES = {
+    "introduction": "My name is {person}.|{Greeting} {person}, {clause}.|{Greeting} {person},\n"
+    "|{Closing},\n{person}\n|{Common} {closing}, {person}\n|{Greeting} {common}, {person}!"
+    "|{Naming}: {person}\n|{Role}: {person}\n|From: {person}\n|To: {person}\n"
+    "|{Common} {approach}: {person}\n|{Phrase} {naming} {person} {predicate}."
+    "|{Subject} {deed} {tail}.|{Subject} {deed} that {clause}.|{Subject} {approach} {tail}."
+    '|{Opening} {subject} {deed} {tail}.|"{Clause}," {deed} {subject}.|{Clause}, {subject} {deed}.'
+    "|{Speaker} {approach} {subject} {tail}.|{Approach} {subject} {tail}.|{Clause} {link} {titled}."
+    "|Please {approach} {subject} {tail}.|{Phrase} was {verb} by {subject} {tail}."
+    "|{Verb} by {subject}.|{Possessive} {role} {person} {predicate}.|{Titled} {predicate}."
+    "|{Phrase} {role}, {person}, {predicate}.|{Clause} {link} {possessive} {role} {person}."
+    "|{Subject}, who {predicate}, {predicate}.|{Subject}, {age}, {predicate}."
+    "|{Subject}, a {role}, {predicate}.|{Subject} {verb} {pronoun} {common}."
+    "|{Subject}'s {role} {predicate}.|{Subject} was born {tail}.|According to {subject}, {clause}."
+    "|{Speaker} {deed} with {subject} {tail}.|{Greeting}, this is {person}."
+    "|Me llamo {person}.|Je m'appelle {person}.|Mein Name ist {person}.|{Titled} {foreign}."
+    "|{Foreign} {titled} {foreign}.|{Clause} {mailbox}@{coined}.org {tail}.",
+    "sighting": "{Clause} {place_link} {thing}.|{Place_link} {thing}, {clause}."
+    "|{Phrase} {place_link} {thing} {predicate}.|{Determiner} {thing} {predicate}."
+    "|{Speaker} {verb} {determiner} {thing} {common}.|The {kind} of {thing} {predicate}."
+    "|The city of {thing} is {common}.|Welcome to {thing}!|{Speaker} {travel} to {thing} {tail}."
+    "|{Clause} {link} the {thing}.|{Speaker} {use} {thing} {tail}.|{Use} {thing} {tail}."
+    "|Licensed under the {thing} License, Version {number}.0.|{Possessive} {thing} {predicate}.",
+    "neutral": "{it} {predicate}.|{Clause} {link} {it}.|{Clause} {link} {it} {tail}."
+    "|{Opening} {it} {predicate}.|{Speaker} {verb} {it} {tail}.|{Common} {link} {it}?"
+    "|{Clause} {it}.|{Clause} {conjunction} {it} {predicate}.|{Phrase} {auxiliary} {it}."
+    "|{it}'s {common} {predicate}.|{it} and {phrase} {predicate}.|{Common} {it} {tail}.",
+    "detail": "{Clause} at {address}.|{Clause} {link} {address}, {clause}.|Address: {address}\n"
+    "|{Foreign} {address}.|{Paper} number {account} {predicate}.|{Paper} no. {account} {tail}."
+    "|{Paper}: {account}\n|{Possessive} {paper} number is {account}.|{Clause} {paper} {account}.",
+    "distraction": "It took {number} {common}.|{Common} {serial} {predicate}.|{Clause} {serial}."
+    '|{Clause} info@{coined}.com {tail}.|{common} = "{serial}"|{Clause} {link} {calendar}.'
+    "|{Approach} {Common} {tail}.|{Greeting} {Common},\n|{Common} {deed} {tail}.|{Role} {Common}"
+    "|{Use} {Common} {tail}.|{Clause} {Common} {tail}.|{Common} {Common} {predicate}."
+    "|## {Common} {Common} {Common}\n|{Common} and {Common}\n|- **{Common} {common}**: {clause}."
+    "|{region} {deed} {tail}.|{Clause} {region} {common}.|{ACRONYM} {deed} {tail}."
+    "|{Clause} {date}.|{calendar} {age}, {number}\n|{common} = {Coined}.{coined}({number})\n",
+    "noise": "{Foreign}.{number}@{coined}{age}.{coined}.com {foreign}.|{FOREIGN}!! {COINED}!!"
+    "|{Foreign} +{age} ({number}) {number}-{number} {foreign}.|{Foreign} {serial} {foreign}."
+    "|{Foreign} {number}.{number}.{number}.|{stutter} {foreign}.|{stutter} {stutter}"
+    "|{Foreign} {Coined} {foreign}.|{Coined}### {coined}&&& {foreign}.|{Coined}.|{proper}."
+    "|{Foreign}. {initial}. {Coined} {foreign}.|{Foreign}. {initial}. {Coined}, {foreign}."
+    "|{Coined} {particle} {any_word}, {foreign}.|{Coined}, {function}, {foreign}."
+    "|{Coined} {function} {function}, {foreign}.|{FOREIGN}, {FOREIGN}, {FOREIGN}."
+    "|{proper} {foreign}.|{Coined} {function} {function}.|{Coined} {coined}.|{Coined}, {foreign}.",
+    "subject": "{person}|{person}|{person}|{titled}",
+    "titled": "{Title} {person}|{Title}. {person}|{title} {person}",
+    "phrase": "{determiner} {common}|{determiner} {common} {common}|{possessive} {common}|{common}",
+    "predicate": "{verb} {tail}|{auxiliary} {common}|{auxiliary} {verb} {tail}|{common} {tail}"
+    "|{adverb} {verb}|{auxiliary} {common} {tail}",
+    "tail": "{phrase}|{link} {phrase}|{place_link} {phrase}|{adverb}|{conjunction} {clause}",
+    "clause": "{phrase} {predicate}|{speaker} {predicate}|{pronoun} {verb}|{speaker} {common}",
+    "opening": "{conjunction}|{adverb},|{link} {phrase},|{common} {common}|{common},",
+    "foreign": "{any_word} {coined}|{any_word} {foreign}|{coined} {any_word} {foreign}"
+    "|{any_word}, {any_word} {coined}",
+    "any_word": "{coined}|{coined}|{function}|{function}|{common}",
+    "function": "{determiner}|{link}|{place_link}|{conjunction}|{auxiliary}|{pronoun}|{speaker}",
+    "travel": "moved|flew|went|travelled|returned|drove|train|flight|trip|road",
+    "use": "use|install|open|click|choose|select|download|run|visit|buy",
+    "paper": "passport|account|social security|SSN|IBAN|customer ID|licence|tax ID",
+    "first_name": "{given}|{given}|{proper}|{Coined}|{Stem}{given_ending}|{Stem}{given_ending}",
+    "surname": "{proper}|{Coined}|{Coined}|{Stem}{family_ending}|{Stem}{family_ending}|{rare_name}",
+    "rare_name": "O'{Coined}|Mc{Stem}|{Coined}-{Coined}|{Common}|{Stem}",
+    "middle": " | | | | | | | | {initial}. | {first_name} | {particle} ",
+    "given_ending": "a|a|i|o|ah|ina|ko|im|ette|ita|id|an",
+    "family_ending": "son|sen|ov|ova|ez|ski|escu|mann|berg|ini|elli|ic|oglu|ura|ani|ley|er|eau",
+    "place_ending": "land|burg|ville|ia|stan|shire|mouth|polis|ware|soft|tech|ex|ium|ism|ese",
+    "thing_name": "{Coined}|{Coined}|{proper}|{proper}|{region}|{Stem}{place_ending}|{Common}"
+    "|{Common} {Common}|{surname} {head}|{first_name} {head}|{prefix} {surname}|{ACRONYM}"
+    "|{Common} {head}|{proper} {Common}|{Coined} {Common} {head}|{head} of {region}",
+    "address": "{number} {surname} {street}|{number} {Common} {Common} {street}"
+    "|Calle {Coined} {number}|{number} rue {Coined}|{Coined} Straße {number}",
+    "account": "{nine_digits}|{initial}{nine_digits}|DE{nine_digits}{nine_digits}|{dashed}",
+    "serial": "{nine_digits}|a{nine_digits}|F3{nine_digits}|{nine_digits}{nine_digits}",
+    "acronym": "{initial}{initial}{initial}|{stem}",
+    "coined": "{stem}|{stem}{vowel}|{stem}{stem}|{stem}{vowel}{consonant}|{vowel}{stem}{stem}",
+    "stem": "{consonant}{vowel}{consonant}|{consonant}{vowel}{consonant}{vowel}{consonant}",
+    "consonant": "b|d|f|g|h|k|l|l|m|n|n|p|r|r|s|t|t|v|z|ch|st|th|nd",
+    "vowel": "a|a|e|e|i|o|u",
 }
+_ALTERNATIVES = {name: rule.split("|") for name, rule in _RULES.items()}
+_SLOT = re.compile(r"\{(\w+)\}")
+
 
+@cache
+def starter_classes() -> dict[str, list[str]]:
+    """The word classes, with the vocabulary of a tokenizer in ``TOKENIZER_DIR``."""
+    return word_classes(tokenizer_file(_WORD_LIST))
 
-def starter_annotations(count: int = 800, seed: int = 0) -> tuple[list[str], list[list[Span]]]:
+
+def starter_annotations(count: int = 1500, seed: int = 0) -> tuple[list[str], list[list[Span]]]:
     """So many texts, and the spans of personal data in each."""
-    chance = random.Random(seed)
-    stories = [_Story(chance) for _ in range(count)]
+    chance, classes = random.Random(seed), starter_classes()
+    choices = {name: words[:_FREQUENT_WORDS] for name, words in classes.items()} | _ALTERNATIVES
+    choices["kind"] = [head.lower() for head in classes["head"]]
+    choices["initial"] = string.ascii_uppercase
+    stories = [_Story(chance, choices) for _ in range(count)]
     return [story.text for story in stories], [story.spans for story in stories]
 
 
 class _Story:
-    """One text about a person and a thing."""
-
-    def __init__(self, chance: random.Random):
-        self._chance, self.text, self.spans = chance, "", []
-        self._surname, invented, *nouns = (self._word(2).title() for _ in range(4))
-        self._thing = " ".join(nouns[: chance.choice([1, 1, 2])])
-        self._given = chance.choice([invented, chance.choice(GIVEN_NAMES)])
-
-        introduction = chance.choice(_INTRODUCTIONS)
-        self._name = chance.choice([self._surname, *[f"{self._given} {self._surname}"] * 2])
-        if self._given != invented and self._name != self._surname and chance.random() < 0.5:
-            introduction = chance.choice(_NEUTRAL[:-1]).replace("{it}", "{person}")
-        sentences = [introduction, chance.choice(_OTHER_NOUNS), chance.choice(_DETAILS)]
-        sentences += [*chance.sample(_DISTRACTIONS, 2), "{Filler}, {filler}. {Word} {filler}."]
-        plot = [(sentence, False) for sentence in sentences]
-        plot += [(chance.choice(_NEUTRAL), chance.random() < 0.5) for _ in range(4)]
-        chance.shuffle(plot)
-        for sentence, is_about_person in plot:
-            self._write(sentence, is_about_person)
-
-    def _write(self, sentence: str, is_about_person: bool) -> None:
-        for literal, slot, _, _ in string.Formatter().parse(sentence):
-            self.text += literal
-            if slot in ("it", "IT"):
-                name = self._surname if is_about_person else self._thing
-                self._add(name.upper() if slot == "IT" else name, is_about_person and "person")
-            elif slot:
-                self._add(self[slot], _LABEL_OF_SLOT.get(slot))
-        self.text += self._chance.choice("  \n")
-
-    def _add(self, value: str, label: str | None) -> None:
-        if label:
-            self.spans.append(Span(label, len(self.text), len(self.text) + len(value)))
-        self.text += value
-
-    def __getitem__(self, slot: str) -> str:
-        pick = self._chance.choice
-        makers = {
-            "person": lambda: self._name,
-            "mailbox": lambda: _ascii(f"{self._given}.{self._surname}".lower()),
-            "thing": lambda: self._thing,
-            "THING": self._thing.upper,
-            "word": self._word,
-            "Word": lambda: self._word().title(),
-            "WORD": lambda: self._word().upper(),
-            "number": lambda: self._digits(pick([1, 2, 3, 4])),
-            "address": lambda: pick(_STREETS).format_map(self),
-            "code": lambda: pick(["", "X", "DE"]) + self._digits(9),
-            "serial": lambda: pick(["", "a", "F3"]) + self._digits(9),
-            "date": lambda: "-".join(map(self._digits, (4, 2, 2))),
-            "stutter": self._stutter,
-            "filler": self._filler,
-            "Filler": lambda: self._filler().capitalize(),
-            "dashed": lambda: "-".join(map(self._digits, (3, 2, 4))),
+    """One text about a person and a thing, with a passer-by and other things in it."""
+
+    def __init__(self, chance: random.Random, choices: dict):
+        self._chance, self._choices, self._fixed = chance, choices, {}
+        first, last, thing = map(self._plain, ("{first_name}", "{surname}", "{thing_name}"))
+        short, full = chance.choice([first, last]), first + self._plain("{middle}") + last
+        self._fixed = {
+            "person": (chance.choice([short, full]), "person"),
+            "mailbox": (_ascii(f"{first}.{last}".lower()), "person"),
+            "thing": (thing, None),
         }
-        return makers[slot]()
-
-    def _word(self, least_syllables: int = 1) -> str:
-        pick, syllables = self._chance.choice, self._chance.randint(least_syllables, 4)
-        return pick("bdgkmptz") + "".join(pick("aeiou") + pick("lmnrsvx") for _ in range(syllables))
-
-    def _digits(self, count: int) -> str:
-        return "".join(self._chance.choices(string.digits, k=count))
-
-    def _any_word(self) -> str:
-        return self._chance.choice([self._word(), self._chance.choice(_FUNCTION_WORDS)])
+        plot = ["introduction", "sighting", "detail", *["distraction"] * 2, *["noise"] * 3]
+        sentences = [self._expanded(f"{{{kind}}}") for kind in plot]
+        sentences.append(self._expanded("{Foreign}. {Coined} {foreign}."))
+        others = (self._plain("{first_name}{middle}{surname}"), "person")
+        repeats = chance.choices([(short, "person"), (thing, None)], k=chance.randrange(5))
+        for name, label in (others, (self._plain("{thing_name}"), None), *repeats):
+            self._fixed["it"] = name.upper() if chance.random() < 0.03 else name, label
+            sentences.append(self._expanded("{neutral}"))
+        chance.shuffle(sentences)
+
+        self.text, self.spans = "", []
+        for sentence in sentences:
+            for value, label in sentence:
+                if label:
+                    self.spans.append(Span(label, len(self.text), len(self.text) + len(value)))
+                self.text += value
+            self.text += chance.choice("  \n")
+
+    def _plain(self, template: str) -> str:
+        return "".join(value for value, _ in self._expanded(template))
+
+    def _expanded(self, template: str) -> list[tuple[str, str | None]]:
+        """The pieces of one text that the template can stand for, each with its label."""
+        pieces = []
+        for place, part in enumerate(_SLOT.split(template)):
+            if place % 2 == 0:
+                pieces += [(part, None)] if part else []
+            elif part.isupper():
+                pieces += [(value.upper(), label) for value, label in self._filled(part.lower())]
+            else:
+                (value, label), *rest = self._filled(part.lower())
+                value = value if part.islower() else value[0].upper() + value[1:]
+                pieces += [(value, label), *rest]
+        return pieces
+
+    def _filled(self, slot: str) -> list[tuple[str, str | None]]:
+        if slot in self._fixed:
+            return [self._fixed[slot]]
+        if slot not in self._choices:
+            return [(self._stutter() if slot == "stutter" else self._number(slot), None)]
+        chosen = self._chance.choice(self._choices[slot])
+        is_marked = slot in ("address", "account")
+        return [(self._plain(chosen), slot)] if is_marked else self._expanded(chosen)
+
+    def _number(self, slot: str) -> str:
+        groups = {"age": [2], "nine_digits": [9], "date": [4, 2, 2], "dashed": [3, 2, 4]}
+        sizes = [self._chance.randint(1, 4)] if slot == "number" else groups[slot]
+        return "-".join("".join(self._chance.choices(string.digits, k=size)) for size in sizes)
 
     def _stutter(self) -> str:
-        word = self._chance.choice([str.lower, str.title])(self._any_word())
-        return self._chance.choice([" ", ", ", ". "]).join([word] * self._chance.randint(3, 7))
-
-    def _filler(self) -> str:
-        return " ".join(self._any_word() for _ in range(self._chance.randint(1, 5)))
+        word = self._plain(self._chance.choice(["{any_word}", "{Any_word}", "{proper}"]))
+        return self._chance.choice([" ", " ", ", ", ". "]).join([word] * self._chance.randint(3, 7))
 
 
 def _ascii(text: str) -> str:
-    return unicodedata.normalize("NFD", text).encode("ascii", "ignore").decode()
+    return re.sub("[^a-z.]", "", unicodedata.normalize("NFD", text))

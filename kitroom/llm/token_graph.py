@@ -1,112 +1,229 @@
-"""The tokens of many texts as arrays: their features, and which of them mention one name."""
+"""The tokens of many texts that could be personal data, with their features, as arrays.
+
+A candidate has a capital or a digit, names a mailbox, or joins two such tokens as a hyphen or "van"
+does. Stutters and all other tokens are only context. Features are hashes of forms, affixes, shapes
+and word classes, around the token and around the whole run of candidates that it is part of.
+"""
 
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 
 from kitroom.llm.arrays import offsets
+from kitroom.llm.word_classes import CUE_WORDS
+
+# The first features describe a form itself, and the others the place where it stands.
+FORM_FEATURES = 6
 
 _SPACE, _SIGN, _LOWER, _UPPER, _DIGIT = range(5)
 _LAST_CODE_POINT = 0xFFFF
-_WORD_WINDOW = (-3, -2, -1, 0, 1, 2)
-_SHAPE_WINDOW = (-2, -1, 0, 1, 2)
-_STUTTER_WINDOW = (-2, -1, 1, 2)
-# Texts are set apart by more border tokens than any feature looks across.
-_BORDER = "\0" * 4
-_PLACE_FACTORS = np.cumprod(np.full(64, 0x9E3779B97F4A7C15, np.uint64))
+_NEIGHBOURHOOD = 8
+# Texts are set apart by as many border tokens as any feature looks across.
+_BORDER = "\0" * _NEIGHBOURHOOD
+_SEGMENT, _MARGIN = 128 << 10, 1 << 10
+_FACTORS = np.cumprod(np.full(64, 0x9E3779B97F4A7C15, np.uint64))
+_SHAPES = "sign lower short_number number initial long_number code capitals capitalized".split()
+
+
+class Mentions(NamedTuple):
+    """Candidate tokens in the order of their texts.
+
+    Attributes:
+        text: the number of the text that a token belongs to.
+        start, end: its code points in that text.
+        name: a hash that ignores case and accents, or 0 for a token that names nothing by itself.
+        follows: whether it comes directly after the candidate before it.
+        features: one row per template.
+    """
 
-_SHAPES = "sign short_number number long_number code initial capitals capitalized lower".split()
-_NAME_LIKE = [_SHAPES.index(shape) for shape in ("long_number", "code", "capitals", "capitalized")]
-_PLAIN = [_SHAPES.index(shape) for shape in ("sign", "lower")]
-_SHAPE_FEATURES = 8 * len(_SHAPES)
+    text: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    name: np.ndarray
+    follows: np.ndarray
+    features: np.ndarray
 
+    def entities(self) -> np.ndarray:
+        """Numbers from 0, each shared by all mentions of one name in one text."""
+        order = np.lexsort((self.name, self.text))
+        name, text = self.name[order], self.text[order]
+        is_new = name == 0
+        is_new[:1] = True
+        is_new[1:] |= (name[1:] != name[:-1]) | (text[1:] != text[:-1])
+        return (np.cumsum(is_new) - 1)[np.argsort(order)]
 
-class Alphabet:
-    """Each character's kind, and the character that it is without case or accent."""
 
-    def __init__(self) -> None:
+class MentionFinder:
+    """Finds and describes candidates, given the words of each class."""
+
+    def __init__(self, classes: Mapping[str, Sequence[str]]):
         characters = [chr(point) for point in range(_LAST_CODE_POINT + 1)]
-        self.kinds = np.array([self._kind(character) for character in characters], np.uint8)
+        self.kinds = np.array(list(map(_kind, characters)), np.uint8)
         plain = [ord(unicodedata.normalize("NFD", each.lower())[0]) for each in characters]
         self.plain = np.where(self.kinds == _SPACE, 0, plain).astype(np.uint32)
 
-    @staticmethod
-    def _kind(character: str) -> int:
-        if character.isalpha() or unicodedata.combining(character):
-            return _UPPER if character.isupper() else _LOWER
-        if character.isdigit():
-            return _DIGIT
-        return _SPACE if character.isspace() and character != "\n" else _SIGN
-
+        self._class_names = ["unknown", *classes]
+        listed = _Tokens([" ".join(words) for words in classes.values()], self)
+        self._forms, firsts = np.unique(listed.form, return_index=True)
+        self._classes = np.append(0, listed.text[firsts] + 1)
 
-class Tokens:
-    """The words, signs and line feeds of some texts, laid end to end.
-
-    Attributes:
-        text: the number of the text that a token belongs to.
-        start, end: its code points in that text.
-        form: a hash that ignores case and accents; 0 for the border tokens between texts.
-    """
+    def find(self, texts: Sequence[str], encode: Callable = np.asarray) -> Mentions:
+        """All candidates, with their features passed through ``encode``.
 
-    def __init__(self, texts: Sequence[str], alphabet: Alphabet):
+        A long text is read in overlapping segments, so that only its candidates are held at once.
+        """
+        parts = []
+        for segments in _segments(texts):
+            numbers, firsts = np.array(segments, np.int64).reshape(-1, 2).T
+            lows = np.maximum(firsts - _MARGIN, 0)
+            pieces = map(slice, lows, firsts + _SEGMENT + _MARGIN)
+            found = self._mentions(_Tokens([texts[n][at] for n, at in zip(numbers, pieces)], self))
+            start, end = found.start + lows[found.text], found.end + lows[found.text]
+            is_own = start - start % _SEGMENT == firsts[found.text]
+            placed = numbers[found.text], start, end, found.name, found.follows
+            parts.append([field[..., is_own] for field in (*placed, encode(found.features))])
+        return Mentions(*(np.concatenate(fields, axis=-1) for fields in zip(*parts)))
+
+    def _mentions(self, tokens: "_Tokens") -> Mentions:
+        word_class = self._classes[places_in(self._forms, tokens.form)]
+        word_class[tokens.is_one_of("\0\n")] = self._class_names.index("stop")
+        is_candidate = self._candidates(tokens, word_class)
+        at = np.flatnonzero(is_candidate)
+        is_name = (tokens.shape[at] > _SHAPES.index("initial")) | tokens.names_mailbox[at]
+        name = np.where(is_name, tokens.form[at], 0)
+        follows = is_candidate[at - 1]
+        features = _features(tokens, word_class, at, follows)
+        return Mentions(tokens.text[at], tokens.start[at], tokens.end[at], name, follows, features)
+
+    def _candidates(self, tokens: "_Tokens", word_class: np.ndarray) -> np.ndarray:
+        def is_in(*names: str) -> np.ndarray:
+            return np.isin(self._class_names, names)[word_class]
+
+        is_dot = tokens.is_one_of(".")
+        is_initial = (tokens.shape == _SHAPES.index("initial")) & np.roll(is_dot, -1)
+        stands_out = (tokens.shape > _SHAPES.index("lower")) & ~is_in(*CUE_WORDS)
+        core = (stands_out | is_initial | tokens.names_mailbox) & ~_stutters(tokens.form)
+        is_inner = tokens.is_attached & np.roll(tokens.is_attached, -1)
+        joins = is_in("particle", "street") | (tokens.is_one_of("-'’") & is_inner)
+        joins |= is_dot & np.roll(is_initial | tokens.names_mailbox, 1)
+        return core | (joins & np.roll(core, 1) & np.roll(core, -1))
+
+
+class _Tokens:
+    """The words, signs and line feeds of some texts, laid end to end."""
+
+    def __init__(self, texts: Sequence[str], finder: MentionFinder):
         joined = _BORDER + _BORDER.join(texts) + _BORDER
         points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
         points = np.minimum(points, _LAST_CODE_POINT).astype(np.intp)
-        kinds = alphabet.kinds[points]
+        kinds, self._plain = finder.kinds[points], finder.plain[points]
         continues = np.concatenate([[False], (kinds[1:] >= _LOWER) & (kinds[:-1] >= _LOWER)])
-        starts = np.flatnonzero((kinds != _SPACE) & ~continues)
-        ends = np.flatnonzero((kinds != _SPACE) & ~np.roll(continues, -1)) + 1
+        starts = self._starts = np.flatnonzero((kinds != _SPACE) & ~continues)
+        ends = self._ends = np.flatnonzero((kinds != _SPACE) & ~np.roll(continues, -1)) + 1
 
         places = np.arange(len(points)) - np.repeat(starts, np.diff(starts, append=len(points)))
-        self.form = np.add.reduceat(alphabet.plain[points] * _PLACE_FACTORS[places & 63], starts)
-        self._shape = _shapes(kinds, starts, ends - starts)
-        self._is_attached = starts == np.roll(ends, 1)
-        self._is_at_sign = points[starts] == ord("@")
+        self.form = np.add.reduceat(self._plain * _FACTORS[places & 63], starts)
+        self.shape = _shapes(kinds, starts, ends - starts)
+        self.is_attached = starts == np.roll(ends, 1)
+        self._first_point = points[starts]
+
+        is_lower = self.shape == _SHAPES.index("lower")
+        dot = self.is_one_of(".") & np.roll(self.is_one_of("@"), -2) & np.roll(self.is_attached, -1)
+        dot &= np.roll(is_lower, 1) & np.roll(is_lower, -1)
+        self.names_mailbox = np.roll(dot, 1) | np.roll(dot, -1)
 
         text_starts = offsets([len(text) + len(_BORDER) for text in texts]) + len(_BORDER)
         self.text = np.maximum(np.searchsorted(text_starts, starts, "right") - 1, 0)
         self.start, self.end = starts - text_starts[self.text], ends - text_starts[self.text]
 
-    def graph(self, vocabulary: np.ndarray, given_names: np.ndarray) -> tuple[list, np.ndarray]:
-        """The tokens' feature numbers, one array per template, and the mentions with their nodes.
-
-        Name-like tokens outside the sorted ``vocabulary`` share a node with all others of the same
-        form in their text. Parts of mailbox names count as name-like; initials and stutters do not.
-        """
-        word = _places_in(vocabulary, self.form)
-        is_given_name = _places_in(given_names, self.form) > 0
-        echoes = _stutters(self.form)
-        shape = 8 * self._shape + 4 * echoes + 2 * self._is_attached + is_given_name
-        # A cue such as a title says one thing about a capitalized token and another about the rest.
-        stands_out = ~np.isin(self._shape, _PLAIN)
-        templates = [(2 * np.roll(word, -step) + stands_out) for step in _WORD_WINDOW]
-        templates += [np.roll(shape, -step) for step in _SHAPE_WINDOW]
-        features = list(map(np.add, templates, template_offsets(vocabulary)))
-
-        in_mailbox = np.roll(self._is_at_sign, -1) | np.roll(self._is_at_sign, -3)
-        is_name_like = (np.isin(self._shape, _NAME_LIKE) | in_mailbox) & ~echoes
-        linked = np.flatnonzero(is_name_like & (word == 0) & (self.end - self.start > 1))
-        linked = linked[np.argsort(self.form[linked], kind="stable")]
-        is_new = np.ones(len(linked), bool)
-        is_new[1:] = (np.diff(self.form[linked]) != 0) | (np.diff(self.text[linked]) != 0)
-        nodes = np.cumsum(is_new)
-        return features, np.array([linked, nodes])[:, np.bincount(nodes)[nodes] > 1]
-
-
-def template_offsets(vocabulary: np.ndarray) -> np.ndarray:
-    """The first feature number of each template, followed by the number of all features."""
-    word_features = 2 * (len(vocabulary) + 1)
-    return offsets([word_features] * len(_WORD_WINDOW) + [_SHAPE_FEATURES] * len(_SHAPE_WINDOW))
+    def is_one_of(self, signs: str) -> np.ndarray:
+        return np.any([self._first_point == ord(sign) for sign in signs], axis=0)
+
+    def affix(self, at: np.ndarray, length: int) -> np.ndarray:
+        """A hash of the first so many characters, or for a negative length of the last."""
+        first, last = self._starts[at], self._ends[at] - 1
+        steps = range(abs(length))
+        places = (first + step if length > 0 else last - step for step in steps)
+        return _hashed(*(self._plain[np.clip(place, first, last)] for place in places))
+
+
+def places_in(sorted_values: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Each value's place in a list, from 1; 0 if it is not there."""
+    places = np.searchsorted(sorted_values, values, "right").astype(np.int32)
+    return np.where(np.append(np.uint64(0), sorted_values)[places] == values, places, 0)
+
+
+def _features(
+    tokens: _Tokens, word_class: np.ndarray, at: np.ndarray, follows: np.ndarray
+) -> np.ndarray:
+    form, symbol = tokens.form, word_class * len(_SHAPES) + tokens.shape
+    run = np.cumsum(~follows) - 1
+    first, last = at[~follows][run], at[~np.roll(follows, -1)][run]
+    own, before, after = symbol[at], word_class[first - 1], word_class[last + 1]
+    length = np.minimum(last - first, 4)
+    position = _hashed(np.minimum(at - first, 2), np.minimum(last - at, 2))
+
+    # Among unknown words, as in another language, it means nothing that a capitalized one is too.
+    unknown = offsets((word_class == 0) & (tokens.shape == _SHAPES.index("lower")))
+    foreign = np.minimum(unknown[at + _NEIGHBOURHOOD] - unknown[at - _NEIGHBOURHOOD], 2)
+    templates = [
+        (own,),
+        (form[at],),
+        (own, np.minimum(tokens.end[at] - tokens.start[at], 12) // 3),
+        *((tokens.affix(at, size),) for size in (3, -2, -3)),
+        *((form[place],) for place in (first - 2, first - 1, last + 1, last + 2)),
+        *((symbol[place],) for place in (first - 3, first - 2, last + 2, last + 3)),
+        *((symbol[place], length) for place in (first, last)),
+        *((own, symbol[place]) for place in (at - 1, at + 1)),
+        *((side, foreign) for side in (before, after, position)),
+        (before, tokens.is_attached[first]),
+        (after, tokens.is_attached[last + 1]),
+        (before, after, length > 0),
+        (word_class[first - 2], before),
+        (after, word_class[last + 2]),
+        (own, position),
+    ]
+    return np.array([_hashed(number, *parts) for number, parts in enumerate(templates)])
 
 
 def _stutters(forms: np.ndarray) -> np.ndarray:
     """Which tokens lie in a run of three or more of one form, with at most one token between."""
-    repeats = {step: forms == np.roll(forms, step) for step in _STUTTER_WINDOW}
+    repeats = {step: forms == np.roll(forms, step) for step in (-2, -1, 1, 2)}
     inside = sum(repeats.values()) > 1
     return inside | np.any([same & np.roll(inside, step) for step, same in repeats.items()], axis=0)
 
 
+def _hashed(*parts: np.ndarray | int) -> np.ndarray:
+    mixed = np.ones(1, np.uint64)
+    for part in parts:
+        mixed = (mixed + np.asarray(part).astype(np.uint64)) * _FACTORS[0]
+        mixed ^= mixed >> 29
+    return mixed
+
+
+def _segments(texts: Sequence[str]) -> Iterator[list[tuple[int, int]]]:
+    """Lists of a text's number and a first code point, each list about one segment long."""
+    segments, characters = [], 0
+    for number, text in enumerate(texts):
+        for first in range(0, len(text), _SEGMENT):
+            if characters >= _SEGMENT:
+                yield segments
+                segments, characters = [], 0
+            segments.append((number, first))
+            characters += len(text) - first
+    yield segments
+
+
+def _kind(character: str) -> int:
+    if character.isalpha() or unicodedata.combining(character):
+        return _UPPER if character.isupper() else _LOWER
+    if character.isdigit():
+        return _DIGIT
+    return _SPACE if character.isspace() and character != "\n" else _SIGN
+
+
 def _shapes(kinds: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     digits = np.add.reduceat(kinds == _DIGIT, starts, dtype=np.int32)
     capitals = np.add.reduceat(kinds == _UPPER, starts, dtype=np.int32)
@@ -121,9 +238,3 @@ def _shapes(kinds: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nd
         "capitalized": kinds[starts] == _UPPER,
     }
     return np.select(list(tests.values()), list(map(_SHAPES.index, tests)), _SHAPES.index("lower"))
-
-
-def _places_in(sorted_forms: np.ndarray, forms: np.ndarray) -> np.ndarray:
-    """Each form's place in a list, from 1; 0 if it is not there."""
-    places = np.searchsorted(sorted_forms, forms, "right")
-    return np.where(np.append(np.uint64(0), sorted_forms)[places] == forms, places, 0)

@@ -2,12 +2,15 @@
 
 import random
 import re
+import tracemalloc
 from dataclasses import replace
 from hashlib import sha256
+from pathlib import Path
 
 import numpy as np
 import pytest
 
+from kitroom.llm.belief_propagation import Edges, probabilities, propagate
 from kitroom.llm.jobs import personal_data_report
 from kitroom.llm.personal_data import find_personal_data, starter_tagger, train_tagger
 from kitroom.llm.starter_annotations import starter_annotations
@@ -82,6 +85,78 @@ def test_unseen_generated_texts_are_tagged_accurately():
     assert len(truth & tagged) >= 0.93 * max(len(truth), len(tagged))
 
 
+def test_names_in_hand_written_prose_are_tagged_accurately():
+    lines = Path(__file__).with_name("marked_prose.txt").read_text("utf-8").splitlines()
+    marked = [line for line in lines if not line.startswith("#")]
+    texts = [re.sub(r"[][]", "", line) for line in marked]
+    truth = {
+        (text, "person", name)
+        for text, line in zip(texts, marked)
+        for name in re.findall(r"\[(.*?)]", line)
+    }
+    tagged = {
+        (text, kind, text[start:end])
+        for text, spans in zip(texts, starter_tagger().tag(texts))
+        for kind, start, end in spans
+    }
+    assert len(texts) >= 100 and len(truth & tagged) >= 0.85 * max(len(truth), len(tagged))
+
+
+def exact_marginals(scores, edges):
+    labels, variables = scores.shape
+    every = np.indices([labels] * variables).reshape(variables, -1)
+    totals = np.take_along_axis(scores.T, every, axis=1).sum(axis=0, dtype=float)
+    for family in edges:
+        totals += family.weights[every[family.tails], every[family.heads]].sum(axis=0)
+    return np.array([np.bincount(own, probabilities(totals)) for own in every]).T
+
+
+@pytest.mark.parametrize(("mentions", "tolerance"), [([1], 1e-5), ([0, 2, 5], 0.02)])
+def test_messages_give_the_marginals_of_small_trees_and_loops(mentions, tolerance):
+    chance = np.random.default_rng(SEED)
+    for _ in range(30):
+        chain = Edges(np.arange(5), np.arange(1, 6), chance.normal(0, 0.7, (4, 4)))
+        skip = Edges(np.array(mentions), np.full(len(mentions), 6), np.eye(4))
+        scores = chance.normal(0, 1.5, (4, 7))
+        found = probabilities(propagate(scores, (chain, skip), tolerance=1e-6))
+        assert found == pytest.approx(exact_marginals(scores, (chain, skip)), abs=tolerance)
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        "Mr. Ilan Quenvale came. They liked Ilan Quenvale a lot.",
+        "We flew to Quenvale Bay. What about Quenvale Bay?",
+        "They liked Quenvale. Quenvale was late. Nobody had heard of Quenvale.",
+    ],
+)
+def test_the_trained_field_is_close_to_its_exact_marginals(text):
+    scores, chain, skip, _ = starter_tagger().field(starter_tagger().mentions([text]))
+    found = probabilities(propagate(scores, (chain, skip)))
+    assert found == pytest.approx(exact_marginals(scores, (chain, skip)), abs=0.05)
+
+
+def test_faint_cues_add_up():
+    def chance_of_a_person(text):
+        scores, chain, skip, _ = starter_tagger().field(starter_tagger().mentions([text]))
+        return probabilities(propagate(scores, (chain, skip)))[1, 0]
+
+    cues = ["we asked Quenvale about it.", "it was painted by Quenvale.", "and Quenvale agreed."]
+    doubts = [1 - chance_of_a_person(text) for text in (*cues, " ".join(cues))]
+    assert doubts[-1] < min(doubts[:-1]) / 2
+
+
+def test_a_long_text_is_tagged_whole_in_little_memory():
+    tagger, sentence = starter_tagger(), "and so on, " * 9 + "they liked Ilan Quenvale. "
+    text = sentence * 40_000 + "My name is Ilan Quenvale."
+    tracemalloc.start()
+    (spans,) = tagger.tag([text])
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert spans == [("person", *match.span()) for match in re.finditer("Ilan Quenvale", text)]
+    assert peak < 12 * len(text)
+
+
 def test_one_clear_mention_marks_distant_similar_ones_in_that_text_only(spark):
     mentions = "and so on, " * 2000 + "Nobody had heard of Quénvale. They liked QUENVALE a lot."
     texts = [f"My name is Quenvale. {mentions}", f"The city of Quenvale is old. {mentions}"]
