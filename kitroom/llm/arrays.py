@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-DOCUMENT_KEY = pa.struct({"doc_id": pa.int64(), "text_hash": pa.int32()})
+DOCUMENT_KEY = pa.struct({"doc_id": pa.int64(), "text_hash": pa.int64()})
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PORTION_BYTES = 4 << 20

@@ -29,8 +29,8 @@ def document_key() -> Column:
 
     It has exactly the type that it is read back in, or a join would cast it and shuffle anew.
     """
-    key = F.struct(doc_id(), F.hash("text"))
-    return key.cast("struct<doc_id: long, text_hash: int>").alias("doc")
+    key = F.struct(doc_id(), F.xxhash64("text"))
+    return key.cast("struct<doc_id: long, text_hash: long>").alias("doc")
 
 
 def whole_row() -> Column:

@@ -34,7 +34,7 @@ from kitroom.session import shuffle_partitions
 
 _PIECES_PER_SORT = 4000
 _FINEST_STRIDE = 2
-_OWNER = {"doc_id": pa.int64(), "text_hash": pa.int32()}
+_OWNER = {"doc_id": pa.int64(), "text_hash": pa.int64()}
 _PIECES = pa.schema(_OWNER | dict.fromkeys(PIECE_FIELDS, pa.int64()))
 _RESULT = pa.schema(
     {
@@ -177,7 +177,7 @@ def _sorted_repeats(pieces: DataFrame, windows: Windows) -> DataFrame:
     return (
         pieces.withColumn("lane", F.pmod("bucket", F.lit(lanes)))
         .groupBy("lane")
-        .applyInArrow(sort_lane, "doc_id long, text_hash int, start long, end long")
+        .applyInArrow(sort_lane, "doc_id long, text_hash long, start long, end long")
     )
 
 
