@@ -76,10 +76,11 @@ class _Pivots:
         """Pivots keep as far apart as two vectors that are linked through a third usually are.
 
         A crowd of near copies would otherwise get many, and noise would scatter it among them.
+        In a sample that huddles more closely than that, the better spaced half is kept.
         """
         points = points.astype(np.float32)
         centre = points.mean(axis=0)
-        offsets = _spread_out(points, min_cosine**2) - centre
+        offsets = _spread_out(points, min_cosine) - centre
         return cls(centre, offsets / (np.linalg.norm(offsets, axis=1, keepdims=True) + _ROUNDING))
 
     def nearest(self, points: np.ndarray, count: int) -> np.ndarray:
@@ -193,14 +194,16 @@ def _finds_partners(
     return meet & (shared.sum(axis=(1, 2)) >= min(index.min_shared, ours.shape[1]))
 
 
-def _spread_out(points: np.ndarray, max_cosine: float) -> np.ndarray:
+def _spread_out(points: np.ndarray, min_cosine: float) -> np.ndarray:
     """The points that are not too near an earlier one."""
     step = max(1, _SCORES_AT_ONCE // len(points))
-    crowded = [
-        np.tril(points[first : first + step] @ points.T > max_cosine, first - 1).any(axis=1)
-        for first in range(0, len(points), step)
-    ]
-    return points[~np.concatenate(crowded)]
+    nearest = np.concatenate(
+        [
+            np.tril(points[first : first + step] @ points.T, first - 1).max(axis=1)
+            for first in range(0, len(points), step)
+        ]
+    )
+    return points[nearest <= max(min_cosine**2, min(np.median(nearest), min_cosine))]
 
 
 def _posted(nodes: DataFrame, pivots: dict[int, _Pivots], index: PivotIndex) -> DataFrame:

@@ -68,6 +68,12 @@ def test_vectors_with_a_common_direction_give_few_candidates(spark, monkeypatch,
     assert sum(met) < 0.05 * math.comb(len(rows), 2)
 
 
+def test_pivots_are_spaced_by_the_spread_of_a_closely_huddled_sample():
+    chance = np.random.default_rng(SEED)
+    points = at_cosine(chance, np.tile(chance.normal(size=96), (1000, 1)), math.sqrt(0.92))
+    assert len(embedding_dedup._Pivots.among(points, 0.95).directions) >= 500
+
+
 def test_a_crowd_of_near_copies_is_counted_once_per_pair_across_tiles(spark):
     chance = np.random.default_rng(SEED)
     base = chance.normal(size=(600, 32))
