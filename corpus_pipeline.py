@@ -7,6 +7,7 @@ All stages but the last return the columns they were given, extra ones included.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kitroom.llm.arrays import limit_batch_bytes
 from kitroom.llm.corpus import read_corpus_table
 from kitroom.llm.decontamination import drop_contaminated
 from kitroom.llm.jaccard_join import drop_near_duplicates
@@ -18,11 +19,13 @@ from kitroom.scratch import materialize_result, output_folder, release
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what scores as toxic under a lexicon learnt from ``labels``. Null texts stay."""
+    limit_batch_bytes(spark)
     return drop_toxic(docs, lexicon_for(docs, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the least id, of each group of similar texts. Null texts stay."""
+    limit_batch_bytes(spark)
     return drop_near_duplicates(docs)
 
 
@@ -38,6 +41,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write every row, repeats included, to a new token store, and list its place and checksum."""
+    limit_batch_bytes(spark)
     return store_and_verify_tokens(docs, output_folder(spark))
 
 
