@@ -19,6 +19,7 @@ def limit_batch_bytes(spark: SparkSession) -> None:
     """Keep Arrow batches small from now on, unless the session has chosen a limit of its own.
 
     Ten thousand texts are tens of megabytes, which a task holds several times outside the heap.
+    Jobs call this for the session that they run in. Operators leave its settings alone.
     """
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, _PORTION_BYTES)
@@ -49,7 +50,6 @@ def map_portions(
         for portion in portions(batches, text_bytes):
             yield pa.RecordBatch.from_pydict(columns_of(portion), schema)
 
-    limit_batch_bytes(rows.sparkSession)
     return rows.mapInArrow(convert, from_arrow_schema(schema))
 
 
