@@ -4,12 +4,14 @@ import random
 from collections import Counter
 from itertools import accumulate
 
+from pyspark import TaskContext
+
 import corpus_pipeline
 from tests.llm.corpora import DOCUMENTS, edited, words
 from tests.support import SEED, frame, rows_of
 
 
-def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
+def write_faulty_corpus(spark, tmp_path):
     chance = random.Random(SEED)
     clean = {number: words(chance, 200) for number in range(10, 24)}
     item = words(chance, 30)
@@ -31,9 +33,36 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     for name, rows in tables.items():
         rows.write.parquet(str(tmp_path / f"{name}.parquet"))
 
-    stored = sorted(rows_of(corpus_pipeline.run(spark, str(tmp_path))), key=lambda r: r["start"])
+
+def stored_in_order(spark, folder):
+    return sorted(rows_of(corpus_pipeline.run(spark, str(folder))), key=lambda row: row["start"])
+
+
+def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
+    write_faulty_corpus(spark, tmp_path)
+    stored = stored_in_order(spark, tmp_path)
     copies = Counter(row["doc_id"] for row in stored)
     assert set(copies) <= set(clean) and list(copies) == sorted(copies)
     assert list(copies.values()) == [2] * 5 + [1] * 4
     ends = accumulate(row["n_tokens"] for row in stored[:-1])
     assert [row["start"] for row in stored] == [0, *ends]
+
+
+def test_tasks_that_are_lost_after_their_work_change_nothing(spark, tmp_path, monkeypatch):
+    write_faulty_corpus(spark, tmp_path)
+    undisturbed, frames = stored_in_order(spark, tmp_path), type(spark.range(0))
+    map_in_arrow = frames.mapInArrow
+
+    def losing_a_task(rows, convert, schema):
+        def convert_and_die(batches):
+            yield from convert(batches)
+            task = TaskContext.get()
+            if task.partitionId() == task.attemptNumber() == 0:
+                (tmp_path / f"lost-in-stage-{task.stageId()}").touch()
+                raise ConnectionError("The executor is gone")
+
+        return map_in_arrow(rows, convert_and_die, schema)
+
+    monkeypatch.setattr(frames, "mapInArrow", losing_a_task)
+    assert stored_in_order(spark, tmp_path) == undisturbed
+    assert len(list(tmp_path.glob("lost-in-stage-*"))) >= 5
