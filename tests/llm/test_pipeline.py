@@ -10,10 +10,12 @@ import corpus_pipeline
 from tests.llm.corpora import DOCUMENTS, edited, words
 from tests.support import SEED, frame, rows_of
 
+CLEAN_IDS = range(10, 24)
+
 
 def write_faulty_corpus(spark, tmp_path):
     chance = random.Random(SEED)
-    clean = {number: words(chance, 200) for number in range(10, 24)}
+    clean = {number: words(chance, 200) for number in CLEAN_IDS}
     item = words(chance, 30)
     faulty = {
         1: [*clean[10], "You", "idiot"],
@@ -42,7 +44,7 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     write_faulty_corpus(spark, tmp_path)
     stored = stored_in_order(spark, tmp_path)
     copies = Counter(row["doc_id"] for row in stored)
-    assert set(copies) <= set(clean) and list(copies) == sorted(copies)
+    assert set(copies) <= set(CLEAN_IDS) and list(copies) == sorted(copies)
     assert list(copies.values()) == [2] * 5 + [1] * 4
     ends = accumulate(row["n_tokens"] for row in stored[:-1])
     assert [row["start"] for row in stored] == [0, *ends]
