@@ -22,7 +22,7 @@ from kitroom.league import FALLBACK_NUMBERS, NO_POOL
 from kitroom.operators.records import RECORD_ORDER
 from kitroom.operators.skew import broadcast_if_small, forget_partitioning, matching
 from kitroom.schema import PLAYER_COLUMNS
-from kitroom.scratch import materialize, release
+from kitroom.scratch import materialize, materialize_observed, release
 
 LOADED = "loaded"
 BAD_RECORD = "bad_record"
@@ -35,7 +35,7 @@ _CLAIM = ("attempt", "refusal", "subject", "pool", "wanted", "in_pool", "spare")
 
 
 def file_outcomes(records: DataFrame, players: DataFrame, held: DataFrame) -> DataFrame:
-    """Per ``attempt``: its number of ``records``, its ``outcome`` and the ``cause`` of a refusal.
+    """Per ``attempt``: its ``records``, ``last_line``, ``outcome`` and the ``cause`` of a refusal.
 
     Args:
         records: every record of the files, from ``records.check_lines``.
@@ -45,7 +45,9 @@ def file_outcomes(records: DataFrame, players: DataFrame, held: DataFrame) -> Da
     defect = F.when(F.isnotnull("defect"), F.struct("line_no", "defect"))
     files = materialize(
         records.groupBy("attempt").agg(
-            F.count("*").alias("records"), F.min(defect).alias("first_bad")
+            F.count("*").alias("records"),
+            F.max("line_no").alias("last_line"),
+            F.min(defect).alias("first_bad"),
         )
     )
     is_sound = F.isnull("first_bad")
@@ -55,6 +57,7 @@ def file_outcomes(records: DataFrame, players: DataFrame, held: DataFrame) -> Da
     return files.join(_settle(claims), "attempt", "left").select(
         "attempt",
         "records",
+        "last_line",
         F.coalesce(F.when(~is_sound, BAD_RECORD), "outcome", F.lit(LOADED)).alias("outcome"),
         F.when(is_sound, F.col("cause")).otherwise(bad_line).alias("cause"),
     )
@@ -105,9 +108,10 @@ def _settle(claims: DataFrame) -> DataFrame:
     while True:
         shortages = materialize(_with_shortages(claims))
         release(*last_pass)
-        decisions, last_pass = materialize(_decide(shortages)), [shortages]
+        last_pass = [shortages]
+        decisions, seen = materialize_observed(_decide(shortages), open=F.count_if("is_open"))
         settled.append(decisions.where("NOT is_open"))
-        if decisions.where("is_open").isEmpty():
+        if not seen["open"]:
             release(shortages)
             return reduce(DataFrame.unionByName, settled)
         claims = _open_claims(shortages.selectExpr(*_CLAIM).join(decisions, "attempt"))

@@ -15,9 +15,9 @@ from kitroom.operators.allocation import allocate
 from kitroom.operators.file_admission import LOADED, file_outcomes, records_of
 from kitroom.operators.quoted_lines import join_quoted_lines
 from kitroom.operators.records import HEADER_LINE, RECORD_ORDER, check_lines
-from kitroom.scratch import materialize, materialize_result, scratch_scope
+from kitroom.scratch import materialize, materialize_result_observed, scratch_scope
 from kitroom.sources.deliveries import DeliveryFolder, with_ordinals
-from kitroom.sources.registry import Registry, extent_of
+from kitroom.sources.registry import Registry
 from kitroom.sources.store import Transaction
 
 DELIVERIES = "deliveries"
@@ -31,6 +31,10 @@ _LEDGER_SCHEMA = """
     attempt bigint, run int, file_name string, file_id bigint, bytes bigint, modified timestamp,
     records bigint, outcome string, cause string
 """
+_EXTENT_OF_FILES = """
+    struct(nvl(sum(records), 0) AS rows,
+           array(array(min(attempt), max(attempt)), array(0, max(last_line))) AS bounds)
+"""
 _LAST_ATTEMPT = "last_attempt"
 _LAST_RUN = "last_run"
 
@@ -187,9 +191,10 @@ def _take_in(registry: Registry, changes: Transaction, portion: Portion) -> None
     records = portion.records(lambda lines: check_lines(lines).drop("line", "malformed", "failed"))
     held = registry.held_by_teams_of(records)
     players = registry.players_among(records.select("nombre"))
-    files = materialize_result(file_outcomes, records, players, held)
+    files, seen = materialize_result_observed(
+        file_outcomes, records, players, held, extent=F.expr(_EXTENT_OF_FILES)
+    )
     loaded = records_of(files.where(F.col("outcome") == LOADED), records)
     numbered = allocate(loaded, RECORD_ORDER, held, all_fit=True)
-    extent = records.agg(extent_of(RECORD_ORDER)).first()[0]
-    registry.add_players(changes, numbered, RECORD_ORDER, extent)
+    registry.add_players(changes, numbered, RECORD_ORDER, seen["extent"])
     portion.enter(changes, files)

@@ -5,7 +5,7 @@ it a new registry starts empty, and a registry that already exists in ``output``
 ``multi_line`` and ``by_name`` are as in ``file_intake.LoadOptions``.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from kitroom.days import parse_day
@@ -38,10 +38,10 @@ from kitroom.plans.file_intake import (
     read_records,
 )
 from kitroom.schema import PLAYER_COLUMNS
-from kitroom.scratch import materialize, scratch_scope
+from kitroom.scratch import materialize_observed, scratch_scope
 from kitroom.sources.deliveries import DeliveryFolder
 from kitroom.sources.exports import next_edition, write_text
-from kitroom.sources.registry import NUMBERS, PLAYERS, Registry
+from kitroom.sources.registry import NUMBERS, PLAYERS, Registry, extent_of
 
 QUARANTINE = "quarantine"
 VIOLATIONS = "load_violations"
@@ -159,10 +159,10 @@ def load_sound_records(
     is_stored, shown = F.col("outcome") == "stored", ("nombre", "equipo", "outcome")
     with scratch_scope(spark):
         for portion in new_portions(registry, folder, LoadOptions(multi_line, by_name)):
-            decided = _outcomes_as_one_load(registry, portion, claims_name=F.isnull("defect"))
+            decided, extent = _judged_as_one_load(registry, portion, claims_name=F.isnull("defect"))
             refused = decided.where(~is_stored).select(*RECORD_PLACE, "line", *shown)
             with registry.transaction() as changes:
-                registry.add_players(changes, decided.where(is_stored), RECORD_ORDER)
+                registry.add_players(changes, decided.where(is_stored), RECORD_ORDER, extent)
                 changes.append(QUARANTINE, refused)
                 portion.enter(changes, _per_file(decided, SIFTED))
     return (
@@ -189,19 +189,23 @@ def load_all_or_nothing(
     with scratch_scope(spark), registry.transaction() as changes:
         changes.drop(VIOLATIONS)
         for portion in new_portions(registry, folder, LoadOptions(multi_line, by_name)):
-            decided = _outcomes_as_one_load(registry, portion, claims_name=~F.col("malformed"))
+            decided, extent = _judged_as_one_load(registry, portion, ~F.col("malformed"))
             changes.append(VIOLATIONS, record_violations(decided))
             if changes.read(VIOLATIONS).isEmpty():
-                registry.add_players(changes, decided, RECORD_ORDER)
+                registry.add_players(changes, decided, RECORD_ORDER, extent)
                 portion.enter(changes, _per_file(decided, LOADED))
     return registry.read(VIOLATIONS, if_new=_VIOLATION_SCHEMA)
 
 
-def _outcomes_as_one_load(registry: Registry, portion: Portion, claims_name: Column) -> DataFrame:
+def _judged_as_one_load(
+    registry: Registry, portion: Portion, claims_name: Column
+) -> tuple[DataFrame, Row]:
     records = portion.records(check_lines)
     held = registry.held_by_teams_of(records)
     players = registry.players_among(records.select("nombre"))
-    return materialize(record_outcomes(records, players, held, claims_name))
+    outcomes = record_outcomes(records, players, held, claims_name)
+    decided, seen = materialize_observed(outcomes, extent=extent_of(RECORD_ORDER))
+    return decided, seen["extent"]
 
 
 def _per_file(records: DataFrame, outcome: str) -> DataFrame:
