@@ -1,4 +1,4 @@
-"""Looking players up by name in a stored registry, without reading all of it."""
+"""Reading a stored registry by name: a few players without a scan, or all without a shuffle."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,3 +57,16 @@ def lookup_players(
     import_registry(spark, data_dir, output, commits)
     requests = read_table(spark, data_dir, "number_requests")
     return look_up(open_registry(spark, output), requests.select("jugador"))
+
+
+def join_players_numbers(
+    spark: SparkSession, data_dir: str, output: str | None = None, commits: int = 2
+) -> DataFrame:
+    """Import a data folder into a registry, and list from there who wears which number.
+
+    Both tables lie in the same buckets, so each task joins a few files and no row moves.
+    """
+    output = output_folder(spark, output)
+    import_registry(spark, data_dir, output, commits)
+    registry = open_registry(spark, output)
+    return with_numbers(registry.players().select(*PLAYER_COLUMNS), registry.numbers(), "inner")

@@ -9,7 +9,7 @@ ROWS_PER_BUCKET = "spark.kitroom.rowsPerBucket"
 
 _DEFAULTS = {
     MAX_GROUP_ROWS: 50_000,
-    MAX_LOOKUP_KEYS: 1000,
+    MAX_LOOKUP_KEYS: 100_000,
     RETAINED_COMMITS: 3,
     ROWS_PER_BUCKET: 2_000_000,
 }
@@ -44,7 +44,7 @@ def max_group_rows(spark: SparkSession) -> int:
 
 
 def max_lookup_keys(spark: SparkSession) -> int:
-    """Up to how many names or teams are looked up page by page, rather than by a scan."""
+    """The most names or teams that are ever looked up page by page, rather than by a scan."""
     return _setting(spark, MAX_LOOKUP_KEYS)
 
 

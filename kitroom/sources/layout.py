@@ -2,8 +2,8 @@
 
 A table is bucketed by its key, in Spark's own way: two tables with as many buckets join file by
 file. Within a file, rows are sorted by their *slot*, a number made of the bucket and the rest of
-the key's hash. No two buckets share a range of slots, so a filter on the slots of some keys passes
-the statistics of one row group, and one small page of it, per key and folder.
+the key's hash. A lookup opens only the files of its keys' buckets, where its filter on the slots
+passes the statistics of one row group, and one small page of it, per key and folder.
 """
 
 import posixpath
@@ -14,8 +14,9 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
+from kitroom.operators.skew import estimated_bytes
 from kitroom.session import max_lookup_keys, rows_per_bucket
 
 SLOT = "_slot"
@@ -25,6 +26,11 @@ _FEWEST_BUCKETS = 8
 _SMALL_PAGES = {"parquet.block.size": 8 << 20, "parquet.page.row.count.limit": 512}
 # Parquet tests a longer list against a page only by its least and its greatest value.
 _SLOTS_PER_LIST = 10
+_SLOTS_PER_PROBE = 500
+# Fetching one key's page costs about as much as scanning so many bytes. A few keys always repay it.
+_SCAN_BYTES_PER_KEY = 256 << 10
+_FEW_KEYS = 1000
+_BUCKET_OF_FILE = r"int(regexp_extract(_metadata.file_name, r'_(\d+)\.'))"
 
 
 def buckets_for(spark: SparkSession, rows: int) -> int:
@@ -58,26 +64,43 @@ class KeyLayout:
             """)
             return spark.table(name)
 
-    def may_hold(self, keys: DataFrame) -> Column:
-        """A filter for the scan that every row with one of the keys passes, and hardly any other.
+    def files(self, spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
+        """The same folders as plain files, of which a probe can leave out nearly all."""
+        slotted = StructType([*schema, StructField(SLOT, IntegerType())])
+        return spark.read.schema(slotted).parquet(*paths)
 
-        Only a bounded number of slots is collected. For more keys than that, all rows pass, and the
-        join that follows reads the table once without shuffling it.
+    def probes(self, keys: DataFrame, files: DataFrame) -> list[Column]:
+        """Filters on :meth:`files`. A row with one of the keys passes one, and hardly any other.
+
+        The larger the table, the more keys are worth it, up to a bound on the slots collected. For
+        more there are no probes, since a join then reads the table once without shuffling it.
         """
-        limit = max_lookup_keys(keys.sparkSession)
-        slots = keys.dropna().select(self._slot(*keys.columns).alias(SLOT)).distinct()
-        ordered = [slot for (slot,) in slots.orderBy(SLOT).take(limit + 1)]
-        return F.lit(True) if len(ordered) > limit else F.expr(_is_among(ordered))
+        repaid = max(_FEW_KEYS, estimated_bytes(files) // _SCAN_BYTES_PER_KEY)
+        limit = min(repaid, max_lookup_keys(keys.sparkSession))
+        slots = keys.dropna().select(self._slot(*keys.columns)).distinct()
+        ordered = sorted(slot for (slot,) in slots.take(limit + 1))
+        if len(ordered) > limit:
+            return []
+        firsts = range(0, max(len(ordered), 1), _SLOTS_PER_PROBE)
+        return [self._probe(ordered[first : first + _SLOTS_PER_PROBE]) for first in firsts]
+
+    def _probe(self, ordered: Sequence[int]) -> Column:
+        buckets = sorted({slot // (_SLOTS // self.buckets) for slot in ordered})
+        return F.expr(f"{_is_in(_BUCKET_OF_FILE, buckets)} AND {_is_among(ordered)}")
 
     def _slot(self, key: str) -> Column:
         bucket, rest = f"pmod(hash({key}), {self.buckets})", f"hash({key}) & {_SLOTS - 1}"
         return F.expr(f"int({bucket} * {_SLOTS // self.buckets} + ({rest}) div {self.buckets})")
 
 
+def _is_in(expression: str, numbers: Sequence[int]) -> str:
+    return f"{expression} IN ({', '.join(map(str, numbers))})" if numbers else "false"
+
+
 def _is_among(ordered: Sequence[int]) -> str:
     """A binary search, so that testing a page or a row takes a few steps for any number of keys."""
     if len(ordered) <= _SLOTS_PER_LIST:
-        return f"{SLOT} IN ({', '.join(map(str, ordered))})" if ordered else "false"
+        return _is_in(SLOT, ordered)
     half = len(ordered) // 2
     below, above = _is_among(ordered[:half]), _is_among(ordered[half:])
     return f"({SLOT} < {ordered[half]} AND {below} OR {SLOT} >= {ordered[half]} AND {above})"

@@ -13,6 +13,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import asdict
+from functools import reduce
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -113,10 +114,11 @@ class Snapshot:
         A part has every row with such a key, and perhaps others; without a layout it has all.
         """
         layout = self.layout(tables[0])
-        if not layout or not all(map(self.paths, tables)):
-            return [self.read(table) for table in tables]
-        may_hold = layout.may_hold(keys)
-        return [self._scan(table, self.paths(table)).where(may_hold).drop(SLOT) for table in tables]
+        if layout and all(map(self.paths, tables)):
+            files = [layout.files(self.spark, self.schema(own), self.paths(own)) for own in tables]
+            if probes := layout.probes(keys, files[0]):
+                return [reduce(DataFrame.union, map(own.where, probes)).drop(SLOT) for own in files]
+        return [self.read(table) for table in tables]
 
     def _scan(self, table: str, paths: list[str], schema: StructType | None = None) -> DataFrame:
         layout = self.layout(table)

@@ -167,6 +167,11 @@ def reconcile_scout_reports(tables):
         yield result
 
 
+def join_players_numbers(tables):
+    for row in complete(numbered(tables), "dorsal"):
+        yield {column: row[column] for column in (*COLUMNS, "dorsal")}
+
+
 def lookup_players(tables):
     stored = {row["nombre"]: row for row in numbered(tables)}
     teams = grouped(complete(stored.values(), "equipo", "dorsal"), "equipo")

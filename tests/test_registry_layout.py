@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from kitroom.operators.squads import with_numbers
-from kitroom.plans import feeds, lookups, transfers, upkeep
+from kitroom.plans import feeds, lookups, numbering, transfers, upkeep
 from kitroom.schema import TABLES
 from kitroom.session import MAX_LOOKUP_KEYS, ROWS_PER_BUCKET
 from kitroom.sources.registry import NUMBERS, PLAYERS, WORN, Registry
@@ -52,11 +52,16 @@ def add_squads(registry, first, last):
         registry.add_players(changes, squads(registry.spark, first, last), ["seq"])
 
 
+def scanned(rows, metric):
+    fresh = rows.select("*")
+    fresh.collect()
+    leaves = fresh._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(leaves.apply(n).metrics().apply(metric).value() for n in range(leaves.size()))
+
+
 def rows_decoded(scan):
     """How many rows come out of the files, before Spark's own filter sees them."""
-    scan.collect()
-    leaf = scan._jdf.queryExecution().executedPlan().collectLeaves().head()
-    return leaf.metrics().apply("numOutputRows").value()
+    return scanned(scan, "numOutputRows")
 
 
 def stored_tables(spark, output):
@@ -115,6 +120,37 @@ def test_each_of_many_names_costs_at_most_one_page(spark, output):
     assert rows_decoded(part) <= 40 * 512
 
 
+def test_one_name_opens_one_file_of_each_folder(spark, output):
+    registry = Registry(spark, output)
+    for first in (0, 1000):
+        add_squads(registry, first, first + 1000)
+    part = registry.players_among(frame(spark, "nombre string", [("Player 7",), (None,)]))
+    assert values(part, "nombre") == ["Player 7"]
+    assert (scanned(part, "numFiles"), scanned(registry.players(), "numFiles")) == (2, 16)
+
+
+def test_a_larger_registry_is_probed_for_more_names(spark, output, monkeypatch):
+    monkeypatch.setattr("kitroom.sources.layout._SCAN_BYTES_PER_KEY", 200)
+    registry, names = Registry(spark, output), squads(spark, 0, 1200).select("nombre")
+    add_squads(registry, 0, 2000)
+    assert registry.players_among(names).count() == 2000
+    add_squads(registry, 2000, 50_000)
+    assert values(registry.players_among(names), "nombre") == values(names, "nombre")
+    with settings(spark, {MAX_LOOKUP_KEYS: 1199}):
+        assert registry.players_among(names).count() == 50_000
+
+
+def test_jobs_on_a_registry_never_shuffle_by_name_and_give_the_same(spark, odd_dir, output):
+    with settings(spark, NO_BROADCASTS):
+        results = [lookups.join_players_numbers(spark, odd_dir, output)]
+        for job in (numbering.free_numbers, numbering.first_free_number):
+            results.append(job(spark, output))
+            assert_same_rows(results[-1], rows_of(job(spark, odd_dir)))
+        for rows in results:
+            plan = rows._jdf.queryExecution().executedPlan().toString()
+            assert "SortMergeJoin" in plan and "hashpartitioning(nombre" not in plan
+
+
 def test_players_and_numbers_of_several_commits_join_without_an_exchange(spark, tmp_path):
     output = str(tmp_path / "it's a registry")
     registry = Registry(spark, output)

@@ -66,6 +66,8 @@ def test_many_small_commits_leave_few_folders_and_the_same_rows(spark, tmp_path,
             changes.upsert("latest", row.selectExpr("id", "id % 7 AS key"), "key")
         assert len(store.paths("log")) - 1 == len(store.paths("latest")) <= 5
     assert store.paths("log")[0] == opening
+    stored = store.folders()
+    assert sum(f.bytes for f in stored) <= 3 * sum(f.bytes for f in stored if f.state == "live")
     assert values(store.read("log"), "id") == list(range(-1, 20))
     assert values(store.read("latest"), "id") == list(range(13, 20))
 
