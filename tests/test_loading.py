@@ -100,8 +100,11 @@ def test_a_refused_file_loads_once_corrected_and_a_resend_is_only_noted(spark, t
 
 
 def test_a_load_in_five_commits_joins_players_to_numbers_once(spark, tmp_path, monkeypatch):
-    joins, join = [], registry_module.worn_numbers
-    monkeypatch.setattr(registry_module, "worn_numbers", lambda *ts: joins.append(1) or join(*ts))
+    joins = []
+    for join in (registry_module.worn_numbers, registry_module.with_numbers):
+        monkeypatch.setattr(
+            registry_module, join.__name__, lambda *ts, join=join: joins.append(1) or join(*ts)
+        )
     opening = write_tables(
         tmp_path / "opening",
         players=[player(0)],
