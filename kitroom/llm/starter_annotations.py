@@ -37,6 +37,10 @@ _RULES = {
     "|{Speaker} {deed} with {subject} {tail}.|{Greeting}, this is {person}."
     "|Me llamo {person}.|Je m'appelle {person}.|Mein Name ist {person}.|{Titled} {foreign}."
     "|{Foreign} {titled} {foreign}.|{Clause} {mailbox}@{coined}.org {tail}.",
+    "doing": "{introduction}|{introduction}|{Speaker} {approach} {person} {tail}."
+    "|{Clause} {approach} {person} {tail}.|{person} {deed} {tail}.|{Clause} by {person}."
+    "|{person} {common} {pronoun} {common}.|{Speaker} {deed} {link} {person} {tail}."
+    "|{Titled} {foreign}.|{Function} {titled} {foreign}.",
     "sighting": "{Clause} {place_link} {thing}.|{Place_link} {thing}, {clause}."
     "|{Phrase} {place_link} {thing} {predicate}.|{Determiner} {thing} {predicate}."
     "|{Speaker} {verb} {determiner} {thing} {common}.|The {kind} of {thing} {predicate}."
@@ -121,7 +125,7 @@ def starter_annotations(count: int = 1500, seed: int = 0) -> tuple[list[str], li
 
 
 class _Story:
-    """One text about a person and a thing, with a passer-by and other things in it."""
+    """One text about a person and a thing, with passers-by and other things in it."""
 
     def __init__(self, chance: random.Random, choices: dict):
         self._chance, self._choices, self._fixed = chance, choices, {}
@@ -140,6 +144,9 @@ class _Story:
         for name, label in (others, (self._plain("{thing_name}"), None), *repeats):
             self._fixed["it"] = name.upper() if chance.random() < 0.03 else name, label
             sentences.append(self._expanded("{neutral}"))
+        for name in (*[short] * chance.randrange(3), self._plain("{first_name}")):
+            self._fixed["person"] = name, "person"
+            sentences.append(self._expanded("{doing}"))
         chance.shuffle(sentences)
 
         self.text, self.spans = "", []
