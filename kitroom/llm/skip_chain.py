@@ -6,7 +6,8 @@ damped messages pass along them both ways until they settle. A name that is plai
 thus found where its context says nothing, and several faint cues add up.
 
 Repeats are not independent evidence, or two hundred that say next to nothing would outvote an
-introduction. So a name's spelling counts once, and each context less than the next clearer one.
+introduction. So a name's spelling counts once. Its contexts count less and less, taken in turn from
+those that speak most for personal data and those that speak most against it.
 """
 
 from collections.abc import Mapping, Sequence
@@ -23,7 +24,7 @@ from kitroom.llm.token_graph import FORM_FEATURES, MentionFinder, Mentions, plac
 
 LABELS = ("other", "person", "address", "account")
 
-_REPEAT_DISCOUNT, _NEGLIGIBLE_SHARE = 0.6, 0.1
+_REPEAT_DISCOUNT, _NEGLIGIBLE_SHARE = 0.5, 0.1
 _MIN_USES_PER_FEATURE = 4
 _FIRST_SKIP_WEIGHT = 4.0
 _LEARNING_RATE = 0.5
@@ -115,8 +116,9 @@ class SkipChainTagger:
         )
         entities = mentions.entities()
         sizes = np.bincount(entities)
-        clarity = np.abs(of_context[1:].max(axis=0) - of_context[0])
-        ranks = np.argsort(np.lexsort((-clarity, entities))) - offsets(sizes)[entities]
+        doubt = of_context[0] - of_context[1:].max(axis=0)
+        places = np.argsort(np.lexsort((doubt, entities))) - offsets(sizes)[entities]
+        ranks = np.minimum(2 * places, 2 * (sizes[entities] - places) - 1)
         shares = np.array([1 / sizes[entities], _REPEAT_DISCOUNT**ranks], np.float32)
 
         repeated = np.flatnonzero(sizes[entities] > 1)

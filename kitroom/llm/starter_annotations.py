@@ -137,14 +137,16 @@ class _Story:
             "thing": (thing, None),
         }
         plot = ["introduction", "sighting", "detail", *["distraction"] * 2, *["noise"] * 3]
+        more_cues, neutral_repeats = chance.choice([(0, 1), (0, 4), (0, 6), (1, 1), (2, 0)])
+        plot += ["sighting"] * more_cues
         sentences = [self._expanded(f"{{{kind}}}") for kind in plot]
         sentences.append(self._expanded("{Foreign}. {Coined} {foreign}."))
         others = (self._plain("{first_name}{middle}{surname}"), "person")
-        repeats = chance.choices([(short, "person"), (thing, None)], k=chance.randrange(5))
+        repeats = chance.choices([(short, "person"), (thing, None)], k=neutral_repeats)
         for name, label in (others, (self._plain("{thing_name}"), None), *repeats):
             self._fixed["it"] = name.upper() if chance.random() < 0.03 else name, label
             sentences.append(self._expanded("{neutral}"))
-        for name in (*[short] * chance.randrange(3), self._plain("{first_name}")):
+        for name in (*[short] * more_cues, self._plain("{first_name}")):
             self._fixed["person"] = name, "person"
             sentences.append(self._expanded("{doing}"))
         chance.shuffle(sentences)
