@@ -3,31 +3,36 @@
 Names are never compared in pairs. Stored names are counted per *pattern*, and each unknown name
 adds up the patterns that fit it. A pattern is an edit, its offset, and a 128-bit hash of the
 text that both names have in common; every candidate fits exactly one.
+
+Spark takes exploded rows to be no larger than the table they come from, and would broadcast dozens
+of patterns for every name. All joins of exploded rows therefore ask for a shuffle.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kitroom.functions.names import without_character
-from kitroom.operators.skew import join_aggregate, matching
+from kitroom.operators.skew import join_aggregate
 from kitroom.scratch import materialize
 
 # How the stored name differs from the unknown one, as the difference of their lengths.
 _SHORTER, _REPLACED, _LONGER = _EDITS = (-1, 0, 1)
-_PARTS = 3
+_COARSE_PARTS, _FINE_PARTS = 3, 9
 _PATTERN = ("edit", "at", "common")
 
 
 def with_suggestions(unknown: DataFrame, name: str, players: DataFrame) -> DataFrame:
     """For distinct unknown names, count the ``candidates`` and add the least as ``suggestion``."""
+    plausible = _plausible_names(players, unknown, name, _COARSE_PARTS)
+    plausible = _plausible_names(plausible, unknown, name, _FINE_PARTS).orderBy("nombre")
     # Patterns carry a number in place of their name. Those of stored names rise with the name.
-    plausible = _plausible_names(players, unknown, name).orderBy("nombre")
     stored = materialize(plausible.withColumn("number", F.monotonically_increasing_id()))
     asked = materialize(unknown.withColumn("number", F.monotonically_increasing_id()))
     per_pattern = (
         _patterns(stored, "nombre", longer=_LONGER)
         .groupBy(*_PATTERN)
         .agg(F.count("*").alias("names"), F.min("number").alias("least"))
+        .hint("merge")
     )
     found = (
         join_aggregate(_patterns(asked, name, longer=_SHORTER), per_pattern, *_PATTERN, how="inner")
@@ -63,25 +68,27 @@ def _patterns(names: DataFrame, column: str, longer: int) -> DataFrame:
     )
 
 
-def _plausible_names(players: DataFrame, unknown: DataFrame, column: str) -> DataFrame:
-    """Stored names that equal an unknown one outside of one of their thirds.
+def _plausible_names(players: DataFrame, unknown: DataFrame, column: str, parts: int) -> DataFrame:
+    """Stored names that equal an unknown one outside of one of so many equal parts.
 
-    One edit touches one third, so this loses no candidate. It costs three hashes per stored name,
+    One edit touches one part, so this loses no candidate. It costs one hash per part of a name,
     where patterns cost two per character.
     """
 
     def outside_part(name: str, edit: Column | int = 0) -> Column:
         stored_length, part = F.length(name) + edit, F.col("part")
-        start = F.floor(stored_length * part / _PARTS)
-        end = F.floor(stored_length * (part + 1) / _PARTS)
+        start = F.floor(stored_length * part / parts)
+        end = F.floor(stored_length * (part + 1) / parts)
         before, after = F.left(name, start), F.right(name, stored_length - end)
         return F.xxhash64(stored_length, part, before, after).alias("key")
 
-    each_part = F.explode(F.lit(list(range(_PARTS))))
+    each_part = F.explode(F.lit(list(range(parts))))
     stored = players.withColumn("part", each_part).select("nombre", outside_part("nombre"))
     wanted = (
         unknown.withColumn("part", each_part)
         .withColumn("edit", F.explode(F.lit(list(_EDITS))))
         .select(outside_part(column, F.col("edit")))
+        .distinct()
+        .hint("merge")
     )
-    return matching(stored, wanted, "key").select("nombre").distinct()
+    return join_aggregate(stored, wanted, "key", how="left_semi").select("nombre").distinct()

@@ -106,6 +106,12 @@ def assert_same_rows(actual: DataFrame | Iterable[dict], expected: Iterable[dict
         )
 
 
+def explained(rows: DataFrame) -> str:
+    """The physical plan, with one paragraph of details for each of its steps."""
+    describe = rows.sparkSession._jvm.PythonSQLUtils.explainString
+    return describe(rows._jdf.queryExecution(), "formatted")
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: dict[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""
