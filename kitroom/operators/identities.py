@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from kitroom.functions.names import club_of, fold, without_character
 from kitroom.operators.components import connected_components
-from kitroom.operators.skew import join_aggregate
+from kitroom.operators.skew import join_aggregate, join_sparse, sieved
 from kitroom.schema import HEIGHT
 from kitroom.scratch import materialize, materialize_observed
 
@@ -46,9 +46,9 @@ def resolve_identities(records: DataFrame) -> DataFrame:
     described = materialize(records.withColumn("words", F.sort_array(words)))
     named = described.where(F.size("words") > 0)
     keys = materialize(_same_name_keys(named).unionByName(_slip_keys(named)))
-    links = materialize(_links(keys).where("a != b").distinct())
+    links = materialize(_links(keys).distinct())
     persons = _constrained_components(links).withColumnRenamed("node", "record_id")
-    return described.join(persons, "record_id", "left").select(
+    return join_sparse(described, persons, "record_id").select(
         *records.columns,
         F.coalesce("component", "record_id").alias("person_id"),
         F.coalesce("size", F.lit(1)).alias("records"),
@@ -66,7 +66,7 @@ def _constrained_components(links: DataFrame) -> DataFrame:
     allowed = F.expr(f"heights IS NULL OR exists(bands, band -> {in_band})")
     kept = placed.join(too_wide, "component").where(allowed).select("a", "b")
     whole = loose.join(too_wide, "component", "left_anti")
-    return whole.unionByName(connected_components(materialize(kept)))
+    return materialize(whole.unionByName(connected_components(materialize(kept))))
 
 
 def _height_bands(links: DataFrame) -> DataFrame:
@@ -104,19 +104,25 @@ def _links(keys: DataFrame) -> DataFrame:
     """
     leaders = (
         keys.groupBy("block", "key", "altura")
-        .agg(F.min("record_id").alias("b"))
+        .agg(F.min("record_id").alias("b"), F.count("*").alias("records"))
         .groupBy("block", "key")
-        .agg(F.collect_list(F.struct(F.col("altura").alias("height"), "b")).alias("leaders"))
+        .agg(
+            F.collect_list(F.struct(F.col("altura").alias("height"), "b")).alias("leaders"),
+            F.sum("records").alias("records"),
+        )
+        .where("records > 1")
     )
     near = f"filter(leaders, leader -> abs(leader.height - altura) <= {_HEIGHT_TOLERANCE})"
     offers = materialize(
-        join_aggregate(keys, leaders, "block", "key").selectExpr(
+        join_aggregate(keys, leaders, "block", "key", how="inner")
+        .selectExpr(
             "record_id AS a", "altura", f"inline(nvl2(altura, {near}, array(array_max(leaders))))"
         )
+        .where("a != b")
     )
     merit = F.struct(F.isnotnull("height"), "count", "b")
     unmeasured = (
-        offers.where("altura IS NULL AND a != b")
+        offers.where("altura IS NULL")
         .groupBy("a", "b", "height")
         .count()
         .groupBy("a")
@@ -135,12 +141,13 @@ def _key(rule: int, *values: str) -> str:
 def _with_company(rows: DataFrame, block: Column, differing: Column) -> DataFrame:
     """The rows whose block holds more than one value of ``differing``. Most records are alone."""
     blocked = rows.withColumn("block", F.xxhash64(block))
-    shared = (
+    shared = materialize(
         blocked.groupBy("block")
         .agg((F.min(F.xxhash64(differing)) < F.max(F.xxhash64(differing))).alias("is_shared"))
         .where("is_shared")
+        .select("block")
     )
-    return join_aggregate(blocked, shared, "block", how="left_semi")
+    return sieved(blocked, shared, "block").join(shared, "block", "left_semi")
 
 
 def _same_name_keys(named: DataFrame) -> DataFrame:
