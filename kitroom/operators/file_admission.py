@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kitroom.functions.number_sets import free_in_pool, free_in_range
+from kitroom.functions.number_sets import count_free, free_in_pool
 from kitroom.functions.positions import pool_of
 from kitroom.league import FALLBACK_NUMBERS, NO_POOL
 from kitroom.operators.records import RECORD_ORDER
@@ -87,7 +87,7 @@ def _name_claims(records: DataFrame, players: DataFrame) -> DataFrame:
 
 def _number_claims(records: DataFrame, held: DataFrame) -> DataFrame:
     """A team's spare units are its free fallback numbers."""
-    room = held.withColumn("spare", F.size(free_in_range(FALLBACK_NUMBERS)))
+    room = held.withColumn("spare", count_free(FALLBACK_NUMBERS))
     return (
         records.where(F.isnotnull("equipo"))
         .groupBy("equipo", pool_of("posicion").alias("pool"), "attempt")

@@ -5,16 +5,17 @@ running sum, so even such a file can be read by many tasks. Whether a record is
 sum over its lines, too, so the lines after a stray quote are never gathered.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kitroom.operators import windows
 from kitroom.operators.records import HEADER_LINE, is_record
-from kitroom.operators.skew import join_aggregate
+from kitroom.operators.skew import broadcast_if_few, join_aggregate
 from kitroom.schema import PLAYER_COLUMNS
 from kitroom.scratch import materialize
 
 _QUOTED_STRETCH = r'"[^"]*+"?'
+_MOST_BLOCKS_BROADCAST = 500_000
 
 
 def join_quoted_lines(lines: DataFrame) -> DataFrame:
@@ -24,8 +25,8 @@ def join_quoted_lines(lines: DataFrame) -> DataFrame:
     The first of them has an open quote and so proves malformed, even if it is the header.
     """
     in_file = ["file_name"], ["line_no"]
-    flips = F.regexp_count("line", F.lit('"')) % 2
-    counted = materialize(windows.over_groups(lines, *in_file, flipped=windows.running_sum(flips)))
+    flips = F.expr("""if(contains(line, '"'), regexp_count(line, '"') % 2, 0)""")
+    counted = _with_flips_so_far(lines, flips)
     starts_record = (F.col("flipped") - flips) % 2 == 0
     is_whole = starts_record & (flips == 0)
 
@@ -51,3 +52,24 @@ def join_quoted_lines(lines: DataFrame) -> DataFrame:
     single = counted.where(is_whole & is_record()).select(joined.columns)
     broken = pieces.where(~is_sound & (F.col("line") != "")).select(joined.columns)
     return single.unionByName(broken).unionByName(joined)
+
+
+def _with_flips_so_far(lines: DataFrame, flips: Column) -> DataFrame:
+    """Add ``flipped``, which is odd if the line ends inside quotes.
+
+    The running sum is taken over blocks of 64 lines, with one bit for each line and without its
+    text. Only blocks that begin inside quotes, or in which a line flips, are joined back.
+    """
+    blocked = lines.withColumn("block", F.shiftright("line_no", 6))
+    own_bit = F.when(flips == 1, F.expr("shiftleft(1L, int(line_no & 63))")).otherwise(0)
+    blocks = materialize(blocked.groupBy("file_name", "block").agg(F.bit_or(own_bit).alias("bits")))
+    so_far = windows.running_sum(F.bit_count("bits"))
+    quoted = materialize(
+        windows.over_groups(blocks, ["file_name"], ["block"], so_far=so_far)
+        .selectExpr("file_name", "block", "bits", "(so_far - bit_count(bits)) % 2 AS carried")
+        .where("bits != 0 OR carried = 1")
+    )
+    flipped = "nvl(carried + bit_count(shiftleft(bits, 63 - int(line_no & 63))), 0) AS flipped"
+    return blocked.join(
+        broadcast_if_few(quoted, _MOST_BLOCKS_BROADCAST), ["file_name", "block"], "left"
+    ).selectExpr(*lines.columns, flipped)

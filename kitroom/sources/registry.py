@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructType
 
-from kitroom.operators.skew import matching
+from kitroom.operators.skew import matching, narrowed
 from kitroom.operators.squads import as_number_table, held_numbers, with_numbers, worn_numbers
 from kitroom.schema import TABLES, columns
 from kitroom.scratch import materialize, materialize_observed
@@ -90,13 +90,13 @@ class Registry(Store):
         return self.search(names, PLAYERS)[0]
 
     def worn_in_teams_of(self, rows: DataFrame) -> DataFrame:
-        """The numbers worn in the teams that occur in ``rows``, as in ``squads.worn_numbers``."""
+        """``squads.worn_numbers`` of the teams that occur in ``rows``, and perhaps of others."""
         if WORN in self:
             return matching(self.search(rows.select("equipo"), WORN)[0], rows, "equipo")
-        return worn_numbers(matching(self.players(), rows, "equipo"), self.numbers())
+        return worn_numbers(narrowed(self.players(), rows, "equipo"), self.numbers())
 
     def held_by_teams_of(self, rows: DataFrame) -> DataFrame:
-        """The sets of numbers held by the teams that occur in ``rows``."""
+        """The sets of numbers held by the teams that occur in ``rows``, and perhaps others."""
         held = held_numbers(self.worn_in_teams_of(rows))
         if not self.paths(NUMBERS):
             return read_parquet(self.spark, held.schema, [])
