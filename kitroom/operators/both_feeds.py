@@ -15,8 +15,8 @@ from kitroom.operators.number_requests import (
     request_facts,
     request_outcomes,
 )
+from kitroom.operators.skew import narrowed
 from kitroom.operators.squads import held_numbers
-from kitroom.operators.windows import over_slices, row_number
 from kitroom.scratch import materialize, materialize_result
 
 
@@ -28,9 +28,12 @@ def outcomes_in_time_order(
     inserts = turns.where("NOT is_request").select("is_request", "feed_seq", *inserts.columns)
     requests = turns.where("is_request").select("is_request", "feed_seq", *requests.columns)
 
-    facts = request_facts(requests, players, numbers, worn_in)
+    requesters = narrowed(players, requests.selectExpr("jugador AS nombre"), "nombre")
+    teams = materialize(inserts.select("equipo").union(requesters.select("equipo")).distinct())
+    worn = materialize(worn_in(teams))
+
+    facts = request_facts(requests, players, numbers, lambda _: worn)
     rivals = contending_requests(facts).select("contest.equipo", "seq", "jugador", "dorsal")
-    worn = materialize(worn_in(inserts))
     decided = materialize_result(
         insert_outcomes, inserts, players, materialize(held_numbers(worn)), materialize(rivals)
     )
@@ -49,10 +52,9 @@ def outcomes_in_time_order(
 
 
 def _in_turn(inserts: DataFrame, requests: DataFrame) -> DataFrame:
-    """Both feeds, with their common order in ``seq`` and their own in ``feed_seq``."""
+    """Both feeds, with their common order in ``seq``, which has gaps, and their own in ``feed_seq``."""
     rows = inserts.withColumn("is_request", F.lit(False)).unionByName(
         requests.withColumn("is_request", F.lit(True)), allowMissingColumns=True
     )
-    rows = rows.withColumnRenamed("seq", "feed_seq").withColumn("feed", F.lit(0))
-    order = ["sent_at", "is_request", "feed_seq"]
-    return materialize(over_slices(rows, ["feed"], order, seq=row_number()).drop("feed"))
+    rows = rows.withColumnRenamed("seq", "feed_seq").orderBy("sent_at", "is_request", "feed_seq")
+    return materialize(rows.withColumn("seq", F.monotonically_increasing_id()))

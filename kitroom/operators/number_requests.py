@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kitroom.functions.rules import NUMBER_RULES, Rule, breaks_any
 from kitroom.league import SHIRT_NUMBERS
-from kitroom.operators.skew import first_rows, join_aggregate, matching
+from kitroom.operators.skew import first_rows, join_aggregate, narrowed, sieved
 from kitroom.operators.validation import violations
 from kitroom.scratch import materialize
 
@@ -26,16 +26,16 @@ def request_facts(
     requesters = materialize(
         requests.groupBy("jugador")
         .agg(F.min("seq").alias("first_seq"))
-        .join(matching(teams, requests, "jugador"), "jugador", "left")
-        .join(matching(own_numbers, requests, "jugador"), "jugador", "left")
+        .join(narrowed(teams, requests, "jugador"), "jugador", "left")
+        .join(narrowed(own_numbers, requests, "jugador"), "jugador", "left")
     )
+    with_teams = materialize(requests.join(requesters, "jugador", "left"))
     holders = (
-        worn_in(requesters)
+        sieved(worn_in(requesters), with_teams, "equipo", "dorsal")
         .groupBy("equipo", "dorsal")
         .agg(F.sum("holders").alias("holders"))
     )
     holds_it = F.col("own_number").eqNullSafe(F.col("dorsal")).cast("int")
-    with_teams = requests.join(requesters, "jugador", "left")
     return materialize(
         join_aggregate(with_teams, holders, "equipo", "dorsal").select(
             *requests.columns,
