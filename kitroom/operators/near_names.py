@@ -3,6 +3,7 @@
 Two edits touch at most two fifths of a stored name. With those cut out, what is left occurs
 unchanged in the other name, and its hash is the *block* in which the two meet. Where many names
 share a block, as after a common prefix, the same is done again to the text that was cut out.
+Blocks that no asked name falls into are sieved out before the stored names are shuffled.
 """
 
 from collections.abc import Sequence
@@ -12,6 +13,7 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kitroom.operators.skew import sieved
 from kitroom.scratch import materialize, materialize_observed
 
 MAX_EDITS = 2
@@ -45,6 +47,7 @@ def near_names(asked: DataFrame, stored: DataFrame) -> DataFrame:
     pairs = []
     while True:
         asked, stored = _cut(asked, _CUTS), _cut(stored, _STORED_CUTS)
+        stored = sieved(stored, asked, "block")
         crowded, seen = materialize_observed(_crowded_blocks(stored), blocks=F.count("*"))
         roomy = stored.join(crowded, "block", "left_anti").selectExpr("block", "name AS stored")
         pairs.append(asked.selectExpr("block", "name AS asked").join(roomy.hint("merge"), "block"))

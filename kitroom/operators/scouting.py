@@ -2,7 +2,8 @@
 
 Both sides are first reduced to distinct *profiles*: a folded name, an age, a height and a foot. So
 a person reported a million times is resolved once. Profiles are tried under their own name, and
-only those that fit nobody there look among the names one or two edits away.
+only those that fit nobody there look among the names one or two edits away. A stored
+profile carries just the number of a player's row, and only matched players are fetched in full.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from kitroom.functions.names import fold
 from kitroom.functions.rules import PLAYER_RULES, breaks_any
 from kitroom.operators.near_names import near_names
-from kitroom.operators.skew import join_aggregate
+from kitroom.operators.skew import join_aggregate, sieved
 from kitroom.schema import PLAYER_COLUMNS
 from kitroom.scratch import materialize
 
@@ -33,9 +34,11 @@ def reconcile(reports: DataFrame, players: DataFrame) -> DataFrame:
     """
     described = materialize(reports.select("seq", *PLAYER_COLUMNS, _profile().alias("profile")))
     stored = materialize(
-        players.select(_profile().alias("known"), F.struct(*PLAYER_COLUMNS).alias("player"))
-        .groupBy("known")
-        .agg(F.count("*").alias("bearers"), F.any_value("player").alias("player"))
+        players.select(
+            _profile().alias("known"),
+            F.struct(*PLAYER_COLUMNS).alias("player"),
+            F.monotonically_increasing_id().alias("row"),
+        )
     ).where("known.name != ''")
     profiles = materialize(described.select("profile").where("profile.name != ''").distinct())
 
@@ -49,9 +52,10 @@ def reconcile(reports: DataFrame, players: DataFrame) -> DataFrame:
         materialize(stored.select("known.name").distinct()),
     )
     asking = unresolved.withColumn("asked", F.col("profile.name"))
-    by_near_name = _nearest_fits(join_aggregate(asking, near, "asked", how="inner"), stored)
+    other_names = materialize(join_aggregate(asking, near, "asked", how="inner").drop("asked"))
+    by_near_name = materialize(_nearest_fits(other_names, stored))
     fits = by_own_name.where("nearest IS NOT NULL").unionByName(by_near_name)
-    return _with_outcomes(join_aggregate(described, fits, "profile"))
+    return _with_outcomes(join_aggregate(described, _with_players(fits, stored), "profile"))
 
 
 def _known(column: str) -> Column:
@@ -67,23 +71,37 @@ def _profile() -> Column:
 def _nearest_fits(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     """Per profile, the ``nearest`` fitting players, and whether it ``has_namesake``."""
     fits = F.expr(_FITS)
+    known = (
+        sieved(stored.withColumn("stored", F.col("known.name")), candidates, "stored")
+        .groupBy("known")
+        .agg(F.count("*").alias("bearers"), F.min("row").alias("row"))
+    )
     return (
-        candidates.join(stored, F.col("stored") == F.col("known.name"))
+        candidates.join(known.hint("merge"), F.col("stored") == F.col("known.name"))
         .groupBy("profile", "edits")
         .agg(
             F.sum(F.when(fits, F.col("bearers"))).alias("bearers"),
-            F.any_value(F.when(fits, F.col("player")), True).alias("player"),
+            F.min(F.when(fits, F.col("row"))).alias("row"),
         )
         .groupBy("profile")
         .agg(
-            F.expr("min(if(bearers > 0, struct(edits, bearers, player), NULL)) AS nearest"),
+            F.expr("min(if(bearers > 0, struct(edits, bearers, row), NULL)) AS nearest"),
             F.expr("min(edits) = 0 AS has_namesake"),
         )
     )
 
 
+def _with_players(fits: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add the ``player`` in the row that is ``nearest``, where there is one."""
+    found = fits.where("nearest IS NOT NULL").withColumn("row", F.col("nearest.row"))
+    players = sieved(stored.select("row", "player"), found, "row")
+    return found.join(players.hint("merge"), "row").unionByName(
+        fits.where("nearest IS NULL"), allowMissingColumns=True
+    )
+
+
 def _with_outcomes(reports: DataFrame) -> DataFrame:
-    is_matched, player = F.col("nearest.bearers") == 1, F.col("nearest.player")
+    is_matched, player = F.col("nearest.bearers") == 1, F.col("player")
     outcome = (
         F.when(F.coalesce("profile.name", F.lit("")) == "", "no_name")
         .when(is_matched, "matched")
