@@ -24,7 +24,7 @@ from kitroom.functions.positions import pool_numbers, pool_of
 from kitroom.league import FALLBACK_NUMBERS, NO_POOL, POOLS, SHIRT_NUMBERS
 from kitroom.operators import windows
 from kitroom.operators.allocation import first_candidate
-from kitroom.operators.skew import join_aggregate
+from kitroom.operators.skew import join_aggregate, join_sparse, narrowed
 from kitroom.operators.squads import with_numbers
 from kitroom.operators.transfers import with_previous_team
 from kitroom.scratch import materialize
@@ -74,11 +74,13 @@ def with_final_teams(players: DataFrame, last_moves: DataFrame) -> DataFrame:
         column: F.when(F.isnull("move"), F.col(column)).otherwise(F.col(f"move.{column}"))
         for column in ("equipo", "equipo_anterior")
     }
-    moved = players.join(last_moves.select("nombre", teams), "nombre", "left")
+    moved = join_sparse(players, last_moves.select("nombre", teams), "nombre")
     return moved.withColumns(final).drop("move")
 
 
 def _stays(players: DataFrame, numbers: DataFrame, transfers: DataFrame) -> DataFrame:
+    players = narrowed(players, transfers, "nombre")
+    numbers = narrowed(numbers, transfers.selectExpr("nombre AS jugador"), "jugador")
     stored = with_numbers(players, numbers).select(
         "nombre",
         pool_of("posicion").alias("pool"),
@@ -111,7 +113,8 @@ def _releases() -> Column:
 
 
 def _stored_releases(players: DataFrame, numbers: DataFrame, stays: DataFrame) -> DataFrame:
-    """Per team, the moment at which the last stored holder of each number leaves."""
+    """Per team with arrivals, the moment at which the last stored holder of each number leaves."""
+    players = narrowed(players, stays, "equipo")
     departures = stays.where(F.isnull("arrived_before")).select("nombre", "arrives")
     return (
         with_numbers(players.where(F.isnotnull("equipo")), numbers, "inner")
