@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kitroom.operators import windows
+from kitroom.operators.skew import join_aggregate
 from kitroom.operators.squads import with_numbers
 from kitroom.scratch import materialize
 
@@ -83,7 +84,7 @@ def apply_transfers(players: DataFrame, transfers: DataFrame) -> DataFrame:
         .otherwise(F.col("equipo_anterior"))
     )
     return (
-        players.join(states, "nombre", "left")
+        join_aggregate(players, states, "nombre")
         .withColumns({**changed, "equipo_anterior": previous_team})
         .select(*players.columns, F.zeroifnull("applied").alias("applied"))
     )

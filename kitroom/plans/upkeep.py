@@ -5,11 +5,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kitroom.folders import Folder
 from kitroom.operators.batches import batch_starts, cut_at
 from kitroom.operators.skew import spread
 from kitroom.operators.squads import with_numbers
-from kitroom.scratch import materialize, output_folder, scratch_scope
+from kitroom.scratch import output_folder, scratch_folder, scratch_scope
 from kitroom.sources.exports import next_edition, read_players_csv, write_players_csv
+from kitroom.sources.layout import SLOT, KeyLayout
 from kitroom.sources.registry import PLAYERS, Registry, extent_of, open_registry
 from kitroom.sources.store import LEFTOVER, Store, StoredFolder
 from kitroom.sources.tables import read_table, read_tables
@@ -51,7 +53,7 @@ def import_registry(spark: SparkSession, source: str, output: str, commits: int
     elif registry.paths(PLAYERS):
         raise FileExistsError(f"{registry.path} already has players, and an import checks no names")
     with scratch_scope(spark):
-        numbered = materialize(with_numbers(players, numbers))
+        numbered = _numbered_in_buckets(players, numbers, registry.reserve(players.count()))
         for batch in cut_at(numbered, "seq", batch_starts(numbered, "seq", commits)):
             extent = batch.agg(extent_of(["seq"])).first()[0]
             if extent["rows"]:
@@ -61,6 +63,17 @@ def import_registry(spark: SparkSession, source: str, output: str, commits: int
     return with_numbers(*read_tables(spark, output, "players", "shirt_numbers"))
 
 
+def _numbered_in_buckets(players: DataFrame, numbers: DataFrame, layout: KeyLayout) -> DataFrame:
+    """Players with their numbers as a scratch table. One shuffle serves the join and all writes."""
+    numbered = with_numbers(
+        players.repartition(layout.buckets, "nombre"),
+        numbers.repartition(layout.buckets, "jugador"),
+    )
+    folder = Folder(players.sparkSession, scratch_folder(players.sparkSession, "table")).path
+    layout.write(numbered, folder)
+    return layout.read(players.sparkSession, numbered.schema, [folder]).drop(SLOT)
+
+
 def compact_registry(spark: SparkSession, registry_dir: str) -> DataFrame:
     """Merge each table of a registry into one folder, and report files and bytes before and after.
 

@@ -108,8 +108,18 @@ class Registry(Store):
             with self.transaction() as changes:
                 _lay_out_by_size(changes)
 
+    def reserve(self, more_rows: int) -> KeyLayout:
+        """Add the buckets for so many more players now, rather than midway. Returns the layout."""
+        self.lay_out()
+        rows = self.mark(_MOST_PLAYERS)
+        if buckets_for(self.spark, rows + more_rows) > self.layout(PLAYERS).buckets:
+            with self.transaction() as changes:
+                _lay_out(changes, rows + more_rows)
+                changes.set_mark(_MOST_PLAYERS, rows)
+        return self.layout(PLAYERS)
+
     def compact(self) -> None:
-        """Rewrite every table as one folder, all in one commit. No row changes."""
+        """Make every table one folder, all in one commit. No row changes."""
         with self.transaction() as changes:
             for table in changes.tables():
                 if table not in _KEYS and len(changes.paths(table)) > 1:
@@ -174,18 +184,27 @@ def _lay_out_by_size(changes: Transaction) -> None:
 
 
 def _lay_out(changes: Transaction, rows: int) -> None:
-    """Rewrite players and numbers in the buckets that suit so many rows."""
+    """Make players and numbers one folder each, in the buckets that suit so many rows."""
     spark = changes.spark
+    buckets = buckets_for(spark, rows)
     for table in _ORIGINS:
+        if _is_compact(changes, table, buckets):
+            continue
         paths, own = changes.paths(table), _own_paths(changes, table)
-        layout = KeyLayout(_KEYS[table], buckets_for(spark, rows))
+        layout = KeyLayout(_KEYS[table], buckets)
         changes.create(table, _SCHEMAS[table], layout=layout)
         if paths:
             opening = read_parquet(spark, TABLES[table], [p for p in paths if p not in own])
             written = read_parquet(spark, _SCHEMAS[table], own)
             changes.append(table, written.unionByName(opening, allowMissingColumns=True))
     changes.set_mark(_MOST_PLAYERS, rows)
-    changes.drop(WORN)
+    if not _is_compact(changes, WORN, buckets):
+        changes.drop(WORN)
+
+
+def _is_compact(tables: Snapshot, table: str, buckets: int) -> bool:
+    is_laid_out = tables.layout(table) == KeyLayout(_KEYS[table], buckets)
+    return is_laid_out and len(tables.paths(table)) == 1
 
 
 def _make_room(changes: Transaction, more_rows: int) -> None:
