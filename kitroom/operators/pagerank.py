@@ -20,6 +20,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kitroom.operators.skew import not_matching
 from kitroom.scratch import materialize, release
 from kitroom.session import broadcast_limit, max_group_rows
 
@@ -43,21 +44,23 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
         )
         .withColumn("id", F.monotonically_increasing_id())
     )
-    node_count = nodes.count()
+    node_count, most_lanes = nodes.agg(F.count("*"), F.max("lanes")).first()
     if node_count == 0:
         return nodes.select("node", F.lit(0.0).alias("score"))
 
     by_broadcast = node_count * _BYTES_PER_SCORE <= broadcast_limit(spark)
-    placement = ["to_id"] if by_broadcast else ["id", "lane"]
+    # Without lanes, a step leaves the scores just where the next one needs them.
+    origin = ["id", "lane"] if most_lanes > 1 else ["id"]
+    placement = ["to_id"] if by_broadcast else origin
     stored_routes = materialize(_routes(links, nodes, damping))
-    routes, last_block = stored_routes.repartition(*placement).persist(), []
+    routes, last_block = _needed(stored_routes).repartition(*placement).persist(), []
     try:
         scores, error = nodes.select("id", "lanes", F.lit(1.0).alias("x")), float("inf")
         while error > tolerance:
             iterates = [scores]
             for _ in _STRIDES:
-                halfway = _step(routes, iterates[-1], by_broadcast)
-                iterates.append(materialize(_step(routes, halfway, by_broadcast)))
+                halfway = _step(routes, iterates[-1], origin, by_broadcast)
+                iterates.append(materialize(_step(routes, halfway, origin, by_broadcast)))
             block = materialize(_side_by_side(iterates))
             release(*iterates, *last_block)
             (scores, error), last_block = _extrapolate(block), [block]
@@ -84,12 +87,18 @@ def _routes(links: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
     )
 
 
-def _step(routes: DataFrame, scores: DataFrame, by_broadcast: bool) -> DataFrame:
+def _needed(routes: DataFrame) -> DataFrame:
+    """A weightless link only keeps its target among the scores, which any other link does too."""
+    weighted = routes.where("share != 0")
+    return weighted.unionByName(not_matching(routes.where("share = 0"), weighted, "to_id"))
+
+
+def _step(routes: DataFrame, scores: DataFrame, origin: list[str], by_broadcast: bool) -> DataFrame:
     if by_broadcast:
         flows = routes.join(F.broadcast(scores), "id")
     else:
         per_lane = scores.selectExpr("*", "explode(sequence(1, lanes)) AS lane")
-        flows = routes.join(per_lane.hint("shuffle_hash"), ["id", "lane"])
+        flows = routes.join(per_lane.hint("shuffle_hash"), origin)
     return flows.groupBy(F.expr("to_id AS id")).agg(
         F.expr("max(to_lanes) AS lanes"), F.expr("1 + sum(share * x) AS x")
     )
