@@ -203,8 +203,12 @@ def _lay_out(changes: Transaction, rows: int) -> None:
 
 
 def _is_compact(tables: Snapshot, table: str, buckets: int) -> bool:
-    is_laid_out = tables.layout(table) == KeyLayout(_KEYS[table], buckets)
-    return is_laid_out and len(tables.paths(table)) == 1
+    """The table is one folder in so many buckets, with no more files than buckets."""
+    layout = KeyLayout(_KEYS[table], buckets)
+    if tables.layout(table) != layout or len(tables.paths(table)) != 1:
+        return False
+    files = layout.files(tables.spark, tables.schema(table), tables.paths(table))
+    return len(files.inputFiles()) <= buckets
 
 
 def _make_room(changes: Transaction, more_rows: int) -> None:

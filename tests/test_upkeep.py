@@ -3,6 +3,7 @@
 from kitroom.plans import upkeep
 from kitroom.session import ROWS_PER_BUCKET
 from kitroom.sources.registry import NUMBERS, PLAYERS, WORN, Registry
+from kitroom.sources.tables import read_table
 from tests.support import player, settings, values, write_tables
 
 
@@ -13,10 +14,11 @@ def numbered_league(folder):
 
 
 def test_compaction_rewrites_only_the_fragmented_tables(spark, tmp_path, output):
-    upkeep.import_registry(spark, numbered_league(tmp_path / "in"), output, commits=2)
+    data_dir = numbered_league(tmp_path / "in")
+    upkeep.import_registry(spark, data_dir, output, commits=2)
     registry = Registry(spark, output)
     with registry.transaction() as changes:
-        registry.rewrite(changes, PLAYERS, registry.players())
+        registry.rewrite(changes, PLAYERS, read_table(spark, data_dir, PLAYERS))
     whole = registry.paths(PLAYERS), registry.paths(WORN)
     assert len(registry.paths(NUMBERS)) == 2
     registry.compact()
